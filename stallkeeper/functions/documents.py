@@ -1,54 +1,39 @@
-"""Typed access to JSON documents.
-
-A text is parsed once into a variant. Fields are then read by path with a declared type, so a
-field of the wrong type is null while its neighbours stay readable.
-"""
+"""Reading JSON strictly and writing it compactly."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import ColumnOrName, evaluate_once
-from stallkeeper.functions.money import MONEY
-from stallkeeper.functions.times import parse_iso
-
-_END_MARK = "end of the document"
-
-
-def with_document(rows: DataFrame, text: ColumnOrName, name: str = "document") -> DataFrame:
-    """Add the parsed `text` as a variant, null unless it is one complete JSON value.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first entry of an array whose second entry must be our end mark.
-    """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    document = F.when(is_complete, F.try_variant_get(name, "$[0]", "variant"))
-    return evaluate_once(evaluate_once(rows, name, enclosed), name, document)
-
+from stallkeeper.functions.columns import ColumnOrName, evaluate_once, is_true
 
-def value_at(document: ColumnOrName, path: str, data_type: str) -> Column:
-    """The value at a path such as `customer.email`. The empty path is the document itself."""
-    return F.try_variant_get(document, f"$.{path}" if path else "$", data_type)
+# The part of a document to read: a dict for an object, a one-entry list for an array, and `str`
+# for a value. Values are read as text, and an object or array in their place as its JSON text.
+Shape = dict | list | type[str]
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
-def text_at(document: ColumnOrName, path: str) -> Column:
-    return value_at(document, path, "string")
 
+def with_json(rows: DataFrame, text: ColumnOrName, shape: Shape, name: str = "document") -> DataFrame:
+    """Add the `shape` of the JSON in `text` as `name`, and `is_json`: the text is one complete JSON value.
 
-def list_at(document: ColumnOrName, path: str) -> Column:
-    return value_at(document, path, "array<variant>")
-
-
-def int_at(document: ColumnOrName, path: str) -> Column:
-    return text_at(document, path).try_cast("int")
-
-
-def money_at(document: ColumnOrName, path: str) -> Column:
-    return text_at(document, path).try_cast(MONEY)
+    Invalid text has no fields at all, while a part of the wrong shape is null by itself.
+    `from_json` is fast but blurs the two, so the few texts that it finds faulty are read again as
+    variants. Both parsers ignore what follows the first value, so the text is read inside an
+    envelope whose last field they must reach.
+    """
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"end_of_values":0}'))
+    envelope = {"values": [shape], "end_of_values": str}
+    parsed = F.col(name)
+    quick = F.from_json(enclosed, _type_of(envelope | {"faulty": str}), _STRICT)
+    careful = F.try_variant_get(F.try_parse_json(parsed["faulty"]), "$", _type_of(envelope))
+    rows = evaluate_once(rows, name, quick)
+    rows = evaluate_once(rows, name, F.when(parsed["faulty"].isNull(), parsed.dropFields("faulty")).otherwise(careful))
+    is_json = is_true(parsed["end_of_values"].isNotNull() & (F.array_size(parsed["values"]) == 1))
+    return rows.withColumns({name: F.when(is_json, F.get(parsed["values"], 0)), "is_json": is_json})
 
 
-def time_at(document: ColumnOrName, path: str) -> Column:
-    return parse_iso(text_at(document, path))
+def texts(*names: str) -> dict:
+    """The shape of an object with these values."""
+    return dict.fromkeys(names, str)
 
 
 def record(**fields: object) -> Column:
@@ -59,3 +44,9 @@ def record(**fields: object) -> Column:
 def json_text(value: Column) -> Column:
     """Compact JSON that keeps null fields."""
     return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC"})
+
+
+def _type_of(shape: Shape) -> str:
+    if isinstance(shape, dict):
+        return "struct<" + ", ".join(f"`{name}`: {_type_of(part)}" for name, part in shape.items()) + ">"
+    return f"array<{_type_of(shape[0])}>" if isinstance(shape, list) else "string"

@@ -1,9 +1,13 @@
 """Writing XML that is well-formed whatever the values hold."""
 
+from collections.abc import Iterator
+from itertools import groupby
+from xml.sax import saxutils
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import list_at, record, text_at, value_at
+from stallkeeper.functions.documents import record
 from stallkeeper.functions.text import fill, or_empty
 
 # A parser would read a bare carriage return back as a line feed.
@@ -11,9 +15,9 @@ _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
-def escape(value: Column | str) -> Column:
+def escape(value: Column) -> Column:
     """Element text. Null is empty, and characters that XML cannot carry become U+FFFD."""
-    text = F.regexp_replace(or_empty(F.lit(value)), _FORBIDDEN_IN_XML, "\ufffd")
+    text = F.regexp_replace(or_empty(value), _FORBIDDEN_IN_XML, "\ufffd")
     for character, entity in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
@@ -22,27 +26,32 @@ def escape(value: Column | str) -> Column:
 def xml_document(root: str, content: dict, namespace: str | None = None) -> Column:
     """Render nested dicts as elements. The leaves are columns or constant text."""
     opening = f'<{root} xmlns="{namespace}">' if namespace else f"<{root}>"
-    return F.concat(F.lit(opening), *_pieces(content), F.lit(f"</{root}>"))
+    pieces = []
+    for is_constant, run in groupby([opening, *_pieces(content), f"</{root}>"], lambda piece: isinstance(piece, str)):
+        pieces += [F.lit("".join(run))] if is_constant else run
+    return F.concat(*pieces)
 
 
-def json_as_xml(root: str, document: Column, depth: int = 6) -> Column:
-    """Render a parsed JSON document of any shape. List entries become `item` elements.
+def json_as_xml(root: str, text: Column, depth: int = 6) -> Column:
+    """Render a JSON text of any shape. List entries become `item` elements.
 
     What lies more than `depth` levels down is kept as JSON text.
     """
-    return fill(f"<{root}>{{}}</{root}>", _json_content(document, depth))
+    return fill(f"<{root}>{{}}</{root}>", _json_content(F.try_parse_json(text), depth))
 
 
-def _pieces(content: dict) -> list[Column]:
-    pieces = []
+def _pieces(content: dict) -> Iterator[Column | str]:
     for name, value in content.items():
-        inside = _pieces(value) if isinstance(value, dict) else [escape(value)]
-        pieces += [F.lit(f"<{name}>"), *inside, F.lit(f"</{name}>")]
-    return pieces
+        yield f"<{name}>"
+        if isinstance(value, dict):
+            yield from _pieces(value)
+        else:
+            yield saxutils.escape(value) if isinstance(value, str) else escape(value)
+        yield f"</{name}>"
 
 
 def _json_content(value: Column, depth: int) -> Column:
-    as_text = escape(text_at(value, ""))
+    as_text = escape(value.try_cast("string"))
     if depth == 0:
         return as_text
 
@@ -51,7 +60,7 @@ def _json_content(value: Column, depth: int) -> Column:
         return fill("<{}>{}</{}>", name, _json_content(child["value"], depth - 1), name)
 
     children = F.coalesce(
-        F.map_entries(value_at(value, "", "map<string,variant>")),
-        F.transform(list_at(value, ""), lambda entry: record(key="item", value=entry)),
+        F.map_entries(value.try_cast("map<string,variant>")),
+        F.transform(value.try_cast("array<variant>"), lambda entry: record(key="item", value=entry)),
     )
     return F.coalesce(F.array_join(F.transform(children, element), ""), as_text)

@@ -10,6 +10,11 @@ MONEY = "decimal(18,2)"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]{1,12}(\.[0-9]+)?\z"
 
 
+def as_money(number: ColumnOrName) -> Column:
+    """Read the text of a JSON number to cents."""
+    return as_column(number).try_cast(MONEY)
+
+
 def parse_decimal(text: ColumnOrName) -> Column:
     """Read a plain signed decimal, rounding half away from zero to cents."""
     text = as_column(text)

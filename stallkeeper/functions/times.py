@@ -29,13 +29,11 @@ def instant(moment: datetime) -> Column:
 def parse_iso(text: ColumnOrName) -> Column:
     """Read an ISO 8601 date or time. Without an offset it is UTC."""
     text = as_column(text)
-    with_seconds = F.regexp_replace(text, rf"({_ISO_DATE}[T ]\d\d:\d\d)(?!:)", "$1:00")
-    return (
-        F.when(with_seconds.rlike(rf"{_ISO_DATE}{_ISO_TIME}{_ISO_ZONE}\z"), with_seconds)
-        .when(with_seconds.rlike(rf"{_ISO_DATE}{_ISO_TIME}\z"), F.concat(with_seconds, F.lit("Z")))
-        .when(text.rlike(rf"{_ISO_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-        .try_cast("timestamp")
-    )
+    with_time = F.regexp_replace(text, rf"{_ISO_DATE}\z", "$0T00:00")
+    with_seconds = F.regexp_replace(with_time, rf"{_ISO_DATE}[T ]\d\d:\d\d(?!:)", "$0:00")
+    with_zone = F.regexp_replace(with_seconds, rf"{_ISO_DATE}{_ISO_TIME}\z", "$0Z")
+    is_complete = rf"{_ISO_DATE}{_ISO_TIME}{_ISO_ZONE}\z"
+    return F.when(text.rlike(is_complete), text).when(with_zone.rlike(is_complete), with_zone).try_cast("timestamp")
 
 
 def parse_ledger_time(text: ColumnOrName) -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import evaluate_once
 from stallkeeper.functions.money import parse_amount
 from stallkeeper.functions.text import is_filled
 from stallkeeper.functions.times import parse_ledger_time
@@ -21,7 +20,7 @@ def is_given(column: str) -> Column:
 
 def with_amounts(raw: DataFrame) -> DataFrame:
     """All ledger rows with `amount` as money. An unreadable amount is null and its row stays."""
-    return evaluate_once(raw, "amount", parse_amount("amount"))
+    return raw.withColumn("amount", parse_amount("amount"))
 
 
 def parse_ledger(raw: DataFrame) -> DataFrame:

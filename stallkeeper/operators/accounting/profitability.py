@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import evaluate_once
-from stallkeeper.functions.documents import money_at, record, text_at
-from stallkeeper.functions.money import MONEY, total, total_of_array
+from stallkeeper.functions.documents import record
+from stallkeeper.functions.money import MONEY, as_money, total, total_of_array
 from stallkeeper.operators.accounting.settlement import order_revenue
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.orders.documents import lines, parse_orders
@@ -17,8 +17,8 @@ def revenue_per_line(ledger: DataFrame, orders: DataFrame) -> DataFrame:
     Shares are cut to cents and the first line takes the remainder, so no cent is lost. An order
     without priced lines gives one row that is not `allocated`.
     """
-    entries = F.transform(lines(), lambda line: record(sku=text_at(line, "offer_sku"), price=money_at(line, "price")))
-    priced = parse_orders(orders).select("order_id", F.filter(entries, lambda line: line["price"] > 0).alias("lines"))
+    entries = F.transform(lines(), lambda line: record(sku=line["offer_sku"], price=as_money(line["price"])))
+    priced = parse_orders(orders, "order_lines").select("order_id", F.filter(entries, lambda line: line["price"] > 0).alias("lines"))
     settled = order_revenue(ledger).select("order_id", "net_revenue").join(priced, "order_id", "left")
 
     net = F.col("net_revenue")

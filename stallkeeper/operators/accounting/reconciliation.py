@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import evaluate_once, is_true, or_zero
-from stallkeeper.functions.documents import money_at
-from stallkeeper.functions.money import MONEY, parse_amount, total, total_of_array
+from stallkeeper.functions.columns import is_true, or_zero
+from stallkeeper.functions.money import MONEY, as_money, parse_amount, total, total_of_array
 from stallkeeper.operators.accounting.ledger import is_given, parse_ledger, with_amounts
 from stallkeeper.operators.accounting.settlement import SALE
 from stallkeeper.operators.core.sequences import Previous, scan
@@ -14,8 +13,8 @@ from stallkeeper.operators.orders.documents import lines, parse_orders
 
 def order_ledger_reconciliation(orders: DataFrame, raw: DataFrame) -> DataFrame:
     """What each order's lines are worth against what was booked for it, for orders on either side."""
-    worth = total_of_array(F.transform(lines(), lambda line: money_at(line, "price")))
-    ordered = parse_orders(orders).select("order_id", worth.alias("ordered"))
+    worth = total_of_array(F.transform(lines()["price"], as_money))
+    ordered = parse_orders(orders, "order_lines").select("order_id", worth.alias("ordered"))
     booked = (
         parse_ledger(raw.where(F.col("entry_type") == SALE))
         .groupBy("order_id")
@@ -65,7 +64,7 @@ def ledger_balance_breaks(raw: DataFrame) -> DataFrame:
     The ledger is one sequence. Each row looks up the last readable balance before it, and the rows
     that share this opening balance form a stretch that ends at the next readable one.
     """
-    rows = evaluate_once(with_amounts(raw.select("line_no", "amount", "balance")), "balance", parse_amount("balance"))
+    rows = with_amounts(raw).select("line_no", "amount", parse_amount("balance").alias("balance"))
     has_balance = F.col("balance").isNotNull()
     marked = rows.withColumn("mark", F.when(has_balance, F.struct("line_no", "balance")))
     stretches = (

@@ -10,37 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import is_true, or_zero
-from stallkeeper.functions.documents import int_at, money_at, text_at
 from stallkeeper.functions.text import fill
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.accounting.settlement import REFUND, SALE
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import RunningSum, scan
-from stallkeeper.operators.orders.documents import lines, parse_orders
+from stallkeeper.operators.orders import documents
 
 _FIGURES = ("log_unit_price", "log_units")
 
 
 def order_features(orders: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per order: `traits` such as its brands and province, its dearest unit price and its size."""
-    rows = parse_orders(orders).select(
-        "order_id",
-        "created_at",
-        text_at("document", "customer.shipping_address.state").alias("province"),
-        F.explode_outer(lines()).alias("line"),
-    )
-    rows = rows.withColumns(
-        {"sku": text_at("line", "offer_sku"), "price": money_at("line", "price_unit"), "units": int_at("line", "quantity")}
-    )
+    rows = documents.parse_orders(orders, "customer", "order_lines").withColumn("line", F.explode_outer(documents.lines()))
+    rows = rows.select("order_id", "created_at", documents.shipping_address()["state"].alias("province"), *documents.line_fields())
     products = listings.select(F.col("shop_sku").alias("sku"), "brand", "base_product_id", "is_active")
     traits = (F.collect_set(fill(name + "={}", name)) for name in ("brand", "base_product_id", "is_active", "province"))
     return (
-        lookup_join(rows.drop("line"), products, "sku", "left")
+        lookup_join(rows, products, "sku", "left")
         .groupBy("order_id", "created_at")
         .agg(
             F.concat(*traits).alias("traits"),
-            _log_size(F.max("price")).alias("log_unit_price"),
-            _log_size(F.sum("units")).alias("log_units"),
+            _log_size(F.max("price_unit")).alias("log_unit_price"),
+            _log_size(F.sum("quantity")).alias("log_units"),
         )
     )
 

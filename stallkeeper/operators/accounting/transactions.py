@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import money_at, text_at, time_at
-from stallkeeper.functions.money import format_amount
+from stallkeeper.functions.documents import texts, with_json
+from stallkeeper.functions.money import as_money, format_amount
 from stallkeeper.functions.text import empty_to_null, fill, is_filled, or_empty
-from stallkeeper.functions.times import format_ledger_time, instant
+from stallkeeper.functions.times import format_ledger_time, instant, parse_iso
 from stallkeeper.operators.accounting.ledger import NONE_MARK, is_given
 from stallkeeper.operators.accounting.settlement import revenue_totals
 from stallkeeper.operators.core.keyed import first_per_key
@@ -29,23 +29,29 @@ ENTRY_TYPES = {
     "REFUND_COMMISSION_VAT": "Commission tax refund",
 }
 
+_TRANSACTION = {
+    **texts("id", "type", "amount", "balance", "payment_state", "date_created", "last_updated"),
+    "entities": {"order": texts("id"), "order_line": texts("id"), "order_tax": texts("code")},
+}
+
 
 def latest_transactions(files: DataFrame) -> DataFrame:
     """Every transaction of the landed pages once, in its most recently updated version."""
-    delivered = landed.unnest_feed_pages(files, "transactions_page").select(
+    records = with_json(landed.unnest_feed_pages(files, "transactions_page"), "record", _TRANSACTION)
+    delivered = records.select(
         "file_id",
         "record_no",
-        text_at("document", "id").alias("transaction_id"),
-        text_at("document", "type").alias("transaction_type"),
-        money_at("document", "amount").alias("amount"),
-        money_at("document", "balance").alias("balance"),
-        text_at("document", "payment_state").alias("payment_state"),
-        time_at("document", "date_created").alias("created_at"),
-        time_at("document", "last_updated").alias("updated_at"),
-        text_at("document", "entities.order.id").alias("order_id"),
-        text_at("document", "entities.order_line.id").alias("order_line_id"),
-        text_at("document", "entities.order_tax.code").alias("tax_code"),
-        F.to_json("document").alias("raw_transaction"),
+        F.col("document.id").alias("transaction_id"),
+        F.col("document.type").alias("transaction_type"),
+        as_money("document.amount").alias("amount"),
+        as_money("document.balance").alias("balance"),
+        "document.payment_state",
+        parse_iso("document.date_created").alias("created_at"),
+        parse_iso("document.last_updated").alias("updated_at"),
+        F.col("document.entities.order.id").alias("order_id"),
+        F.col("document.entities.order_line.id").alias("order_line_id"),
+        F.col("document.entities.order_tax.code").alias("tax_code"),
+        F.col("record").alias("raw_transaction"),
     )
     newest_first = (F.desc_nulls_last("updated_at"), F.desc("file_id"), F.desc("record_no"))
     return first_per_key(delivered.where(is_filled("transaction_id")), "transaction_id", *newest_first)

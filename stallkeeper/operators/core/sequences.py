@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import ColumnOrName, or_zero
+from stallkeeper.operators.core.joins import fits_broadcast
 from stallkeeper.operators.core.slices import GROUP, PLACE, SLICE, slice_groups
 
 
@@ -132,4 +133,9 @@ def highest_id(name: str, *tables: DataFrame) -> int:
 
 def with_serial_ids(rows: DataFrame, name: str, order: list[ColumnOrName], taken: DataFrame) -> DataFrame:
     """Number `rows` in `order`, going on from the highest id in the column `name` of `taken`."""
-    return scan(rows, [], order, **{name: Position()}).withColumn(name, F.col(name) + highest_id(name, taken))
+    if fits_broadcast(rows):
+        # The usual run adds so few rows that slicing them would cost more than sorting them in one task.
+        numbered = rows.repartition(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
+    else:
+        numbered = scan(rows, [], order, **{name: Position()})
+    return numbered.withColumn(name, F.col(name) + highest_id(name, taken))

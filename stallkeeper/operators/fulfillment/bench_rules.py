@@ -8,6 +8,7 @@ the work order, or None while no session is open.
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Session = frozenset[int] | None
 
+NO_WORK_ORDER = -1
 STEP_COLUMNS = ("request", "slot", "label_ok", "required")
 SUMMARY_SCHEMA = """
     order_id string, slice int, scanned array<int>, if_closed array<int>,
@@ -34,14 +36,14 @@ _SUMMARY = pa.schema(
 )
 
 
-def answer(missing: Session, request: str | None, slot: int, label_ok: bool, required: int | None) -> tuple[Session, str]:
+def answer(missing: Session, request: str | None, slot: int, label_ok: bool, required: int) -> tuple[Session, str]:
     """The session after one request, and the result that the bench is shown."""
     if request is None:
         return missing, "bad_request"
     if request in ("start", "open"):
         if missing is not None:
             return missing, "conflict" if request == "start" else "resumed"
-        return (None, "not_found") if required is None else (frozenset(range(1, required + 1)), "started")
+        return (None, "not_found") if required == NO_WORK_ORDER else (frozenset(range(1, required + 1)), "started")
     if missing is None:
         return None, "not_started"
     if request == "scan":
@@ -60,10 +62,10 @@ def summarize_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     lacks, and what follows no longer depends on it. The scanned set only grows, so there is at
     most one such ending per required barcode, plus one.
     """
-    rows = (row for batch in batches for row in _rows(batch, "order_id", "slice", *STEP_COLUMNS))
-    for (order_id, number), events in groupby(rows, key=lambda row: row[:2]):
+    rows = (row for batch in batches for row in _rows(batch))
+    for (order_id, number), events in groupby(rows, key=itemgetter(0)):
         scanned, if_closed, endings = frozenset(), None, {}
-        for _, _, *step in events:
+        for _, step in events:
             if_closed = answer(if_closed, *step)[0]
             endings = {before: answer(session, *step)[0] for before, session in endings.items()}
             request, slot, label_ok, _ = step
@@ -94,9 +96,10 @@ def replay_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     current, missing = None, None
     for batch in batches:
         results, counts = [], []
-        for order_id, number, entering, *step in _rows(batch, "order_id", "slice", "entering", *STEP_COLUMNS):
-            if (order_id, number) != current:
-                current, missing = (order_id, number), _session(entering)
+        entering = batch.column("entering")
+        for index, (place, step) in enumerate(_rows(batch)):
+            if place != current:
+                current, missing = place, _session(entering[index].as_py())
             missing, result = answer(missing, *step)
             results.append(result)
             counts.append(None if missing is None else len(missing))
@@ -104,8 +107,12 @@ def replay_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield answered.append_column("missing", pa.array(counts, pa.int32()))
 
 
-def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
-    return zip(*(batch.column(name).to_pylist() for name in columns))
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
+    """Each row's order and slice, and its step. Going through NumPy is many times faster than `to_pylist`."""
+    order_ids, slices, *steps = (
+        batch.column(name).to_numpy(zero_copy_only=False).tolist() for name in ("order_id", "slice", *STEP_COLUMNS)
+    )
+    return zip(zip(order_ids, slices), zip(*steps))
 
 
 def _session(slots: list[int] | None) -> Session:

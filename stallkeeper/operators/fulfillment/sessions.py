@@ -107,7 +107,7 @@ def _steps(requests: DataFrame, requirements: DataFrame) -> DataFrame:
         F.when(F.col("order_id").isNotNull() & is_well_formed, kind).alias("request"),
         or_zero(F.array_position("barcodes", F.col("barcode"))).cast("int").alias("slot"),
         is_true("label_ok").alias("label_ok"),
-        F.array_size("barcodes").alias("required"),
+        F.coalesce(F.array_size("barcodes"), F.lit(bench_rules.NO_WORK_ORDER)).alias("required"),
     )
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import text_at
 from stallkeeper.operators.catalogue.products import variant_by_sku
 from stallkeeper.operators.core.joins import lookup_join
-from stallkeeper.operators.orders.documents import line_count, parse_orders
+from stallkeeper.operators.orders.documents import line_count, lines, parse_orders
 
 
 def order_requirements(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -17,8 +16,8 @@ def order_requirements(orders: DataFrame, products: DataFrame) -> DataFrame:
     listed = F.reverse(F.filter("variant.barcodes", lambda entry: entry["barcode"].isNotNull()))
     distinct = F.filter(listed, lambda entry, index: F.array_position(listed["barcode"], entry["barcode"]) == index + 1)
     variants = variant_by_sku(products).select("sku", F.coalesce(F.reverse(distinct), F.array()).alias("requires"))
-    first_lines = parse_orders(orders).select(
-        "order_id", text_at("document", "order_lines[0].offer_sku").alias("sku"), (line_count() > 0).alias("has_lines")
+    first_lines = parse_orders(orders, "order_lines").select(
+        "order_id", F.get(lines(), 0)["offer_sku"].alias("sku"), (line_count() > 0).alias("has_lines")
     )
     return lookup_join(first_lines, variants, "sku", "left")
 

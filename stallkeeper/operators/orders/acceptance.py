@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import json_text, record, text_at, with_document
+from stallkeeper.functions.documents import json_text, record, texts, with_json
 from stallkeeper.functions.text import fill
 from stallkeeper.operators.orders import calls as log
 from stallkeeper.operators.orders import documents, status
@@ -16,11 +16,11 @@ CANCELLED_STATE = "CANCELLED"
 
 def acceptance_requests(orders: DataFrame) -> DataFrame:
     """One request per order that accepts all of its lines."""
-    entries = F.transform(documents.lines(), lambda line: record(accepted=True, id=text_at(line, "order_line_id")))
+    entries = F.transform(documents.lines(), lambda line: record(accepted=True, id=line["order_line_id"]))
     body = json_text(record(order_lines=F.coalesce(entries, F.array())))
     request = log.request_columns(log.MARKETPLACE, log.ACCEPT_ORDER, fill("/orders/{}/accept", "order_id"), body)
     columns = {**request, "line_count": documents.line_count()}
-    return documents.parse_orders(orders).withColumns(columns).select("order_id", *columns)
+    return documents.parse_orders(orders, "order_lines").withColumns(columns).select("order_id", *columns)
 
 
 def acceptance_outcomes(queue: DataFrame, calls: DataFrame, max_polls: int = 3) -> DataFrame:
@@ -33,8 +33,8 @@ def acceptance_outcomes(queue: DataFrame, calls: DataFrame, max_polls: int = 3)
     accepts = materialize(accepts.select("order_id", "call_id", "is_success", "status_code"))
     polls = log.calls_after(calls, log.GET_ORDER_STATUS, accepts.where("is_success"), max_polls)
     state = F.col("last_state")
-    polls = with_document(polls, F.when(F.col("is_success"), F.col("response_body")))
-    polls = polls.withColumn("last_state", text_at("document", "order_state"))
+    polls = with_json(polls, F.when(F.col("is_success"), F.col("response_body")), texts("order_state"))
+    polls = polls.withColumn("last_state", F.col("document.order_state"))
     polled = log.until_decided(polls, state.isin(*ACCEPTED_STATES, CANCELLED_STATE), "last_state").drop("call_id")
 
     refused = ~F.col("is_success")

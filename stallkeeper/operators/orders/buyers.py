@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import text_at
 from stallkeeper.functions.text import is_filled
 from stallkeeper.functions.times import utc_month
 from stallkeeper.operators.core.graph import connected_components
 from stallkeeper.operators.core.joins import lookup_join
-from stallkeeper.operators.orders.documents import customer_id, parse_orders
+from stallkeeper.operators.orders.documents import customer_email, customer_id, parse_orders, shipping_address
 from stallkeeper.session import materialize
 
 _SUBTOTAL = "(all)"
@@ -21,7 +20,7 @@ def distinct_buyers(orders: DataFrame, sketch_bits: int = 14) -> DataFrame:
     The orders are read once into one sketch per cell, and the subtotals merge those sketches.
     The default size has a standard error of 0.8%.
     """
-    province = F.coalesce(text_at("document", "customer.shipping_address.state"), F.lit("unknown"))
+    province = F.coalesce(shipping_address()["state"], F.lit("unknown"))
     cells = (
         _orders_with_customer(orders)
         .groupBy(utc_month("created_at").alias("month"), province.alias("province"))
@@ -35,8 +34,8 @@ def distinct_buyers(orders: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
 def customer_identity_groups(orders: DataFrame) -> DataFrame:
     """Group the accounts that share a phone or an email, directly or through other accounts."""
-    digits = F.regexp_replace(text_at("document", "customer.shipping_address.phone"), "[^0-9]", "")
-    email = F.lower(F.trim(text_at("document", "customer.email")))
+    digits = F.regexp_replace(shipping_address()["phone"], "[^0-9]", "")
+    email = F.lower(F.trim(customer_email()))
     purchases = materialize(_orders_with_customer(orders).select("customer_id", digits.alias("phone"), email.alias("email")))
 
     roots = connected_components(_shared_contacts(purchases), "customer_id", "first_user")
@@ -51,7 +50,7 @@ def customer_identity_groups(orders: DataFrame) -> DataFrame:
 
 
 def _orders_with_customer(orders: DataFrame) -> DataFrame:
-    return parse_orders(orders).withColumn("customer_id", customer_id()).where(is_filled("customer_id"))
+    return parse_orders(orders, "customer").withColumn("customer_id", customer_id()).where(is_filled("customer_id"))
 
 
 def _shared_contacts(purchases: DataFrame) -> DataFrame:

@@ -1,68 +1,88 @@
-"""The fields and lines of order documents.
-
-The expressions read the column `document`, which `parse_orders` and the feed readers provide.
-"""
+"""The fields and lines of order documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import explode_numbered, or_zero
-from stallkeeper.functions.documents import int_at, list_at, money_at, text_at, time_at, value_at, with_document
-from stallkeeper.functions.text import is_filled
+from stallkeeper.functions.documents import texts, with_json
+from stallkeeper.functions.money import as_money
+from stallkeeper.functions.text import is_filled, quantity_of
+from stallkeeper.functions.times import parse_iso
+
+_ADDRESS = texts("firstname", "lastname", "street_1", "city", "state", "zip_code", "phone")
+_LINE = texts("order_line_id", "offer_sku", "quantity", "price_unit", "price")
+_ORDER = {
+    **texts("order_id", "order_state", "created_date", "shipping_deadline", "total_price"),
+    "customer": {**texts("customer_id", "email"), "shipping_address": _ADDRESS},
+    "order_lines": [_LINE],
+}
 
-_ADDRESS = """struct<
-    firstname: string, lastname: string, street_1: string, city: string, state: string, zip_code: string,
-    phone: string>"""
 
+def parse_orders(orders: DataFrame, *fields: str) -> DataFrame:
+    """Add `document` with some top-level `fields` of `raw_order_data`. It is null if that is not valid JSON.
 
-def parse_orders(orders: DataFrame) -> DataFrame:
-    """Add `document`, the parsed `raw_order_data`. It is null if that is missing or invalid."""
-    return with_document(orders, "raw_order_data")
+    Parsing is most of the cost of reading an order, and the parser skips what is not asked for.
+    """
+    return with_json(orders, "raw_order_data", {name: _ORDER[name] for name in fields})
 
 
 def lines() -> Column:
-    return list_at("document", "order_lines")
+    return F.col("document.order_lines")
 
 
 def line_count() -> Column:
     return or_zero(F.array_size(lines()))
 
 
+def line_contents(line: Column) -> Column:
+    """A line as labels print it."""
+    return quantity_of(line["quantity"].try_cast("int"), line["offer_sku"])
+
+
 def customer_id() -> Column:
-    return text_at("document", "customer.customer_id")
+    return F.col("document.customer.customer_id")
 
 
-def total_price() -> Column:
-    return money_at("document", "total_price")
+def customer_email() -> Column:
+    return F.col("document.customer.email")
 
 
 def shipping_address() -> Column:
-    """The address as a struct, null if the document has none."""
-    return value_at("document", "customer.shipping_address", _ADDRESS)
+    return F.col("document.customer.shipping_address")
+
+
+def shipping_deadline() -> Column:
+    return parse_iso("document.shipping_deadline")
+
+
+def total_price() -> Column:
+    return as_money("document.total_price")
 
 
 def explode_order_lines(orders: DataFrame) -> DataFrame:
-    """One row per line of each order, beside the order's own columns.
+    """One row per line of each order, with `line_no` and `ordered_at`, beside the order's own columns."""
+    parsed = parse_orders(orders, "created_date", "order_lines").withColumn("ordered_at", parse_iso("document.created_date"))
+    return explode_numbered(parsed, lines(), "line_no", "line").select(*orders.columns, "ordered_at", "line_no", *line_fields())
 
-    Spark extracts only the fields that a later step selects.
-    """
-    parsed = parse_orders(orders).withColumn("ordered_at", time_at("document", "created_date"))
-    fields = {
-        "order_line_id": text_at("line", "order_line_id"),
-        "sku": text_at("line", "offer_sku"),
-        "quantity": int_at("line", "quantity"),
-        "price_unit": money_at("line", "price_unit"),
-        "price": money_at("line", "price"),
-        "raw_line_data": F.to_json("line"),
-    }
-    return explode_numbered(parsed, lines(), "line_no", "line").withColumns(fields).drop("document", "line")
+
+def line_fields() -> list[Column]:
+    """The typed fields of the column `line`."""
+    return [
+        F.col("line.order_line_id"),
+        F.col("line.offer_sku").alias("sku"),
+        F.col("line.quantity").try_cast("int").alias("quantity"),
+        as_money("line.price_unit").alias("price_unit"),
+        as_money("line.price").alias("price"),
+    ]
 
 
 def order_line_table(orders: DataFrame, precedence: tuple[str, ...] = ("order_id",)) -> DataFrame:
-    """One row per line id. Where an id repeats, the first by `precedence` and then position wins."""
+    """One row per line id with the line's whole JSON. Of repeats, the first by `precedence` and position wins."""
+    whole = with_json(orders, "raw_order_data", {"order_lines": [str]})
+    parsed = with_json(explode_numbered(whole, lines(), "line_no", "raw_line_data"), "raw_line_data", _LINE, "line")
     details = F.struct("order_id", "line_no", "sku", "quantity", "price", "raw_line_data")
     return (
-        explode_order_lines(orders)
+        parsed.select("*", *line_fields())
         .where(is_filled("order_line_id"))
         .groupBy("order_line_id")
         .agg(F.min_by(details, F.struct(*precedence, "line_no")).alias("first"), F.count("*").alias("occurrences"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import or_zero
-from stallkeeper.functions.documents import text_at
+from stallkeeper.functions.documents import texts
 from stallkeeper.functions.text import is_filled
 from stallkeeper.operators.core.joins import lookup_join, narrowed_to, unseen
 from stallkeeper.operators.core.keyed import first_per_key
@@ -14,6 +14,8 @@ from stallkeeper.sources import landed
 # The marketplace's order state for an order that is paid and waits to be shipped.
 AWAITING_SHIPMENT = "SHIPPING"
 
+_LOG_RECORD = {**texts("order_id", "tracking_pin"), "order_details": texts("order_id")}
+
 
 def feed_orders_awaiting_shipment(files: DataFrame) -> DataFrame:
     """One row per order that the feed showed as awaiting shipment: its first such document.
@@ -64,7 +66,7 @@ def merge_deliveries(known: DataFrame, delivered: DataFrame, orders: DataFrame)
 def import_report(orders: DataFrame, imported: DataFrame) -> DataFrame:
     """The orders table after an import, marking the new orders and the page that each came from."""
     is_new = F.col("source_file_id").isNotNull()
-    facts = documents.parse_orders(orders).select(
+    facts = documents.parse_orders(orders, "total_price", "order_lines").select(
         "order_id", documents.total_price().alias("total_price"), documents.line_count().alias("line_count")
     )
     return facts.join(imported.select("order_id", "source_file_id"), "order_id", "left").select(
@@ -95,8 +97,8 @@ def pending_order_lines(pending: DataFrame) -> DataFrame:
 
 def clear_shipped(pending: DataFrame, label_logs: DataFrame) -> DataFrame:
     """The pending documents whose order has no label with a pin in the label log files."""
-    labels = landed.unnest_feed_pages(label_logs, "label_log").where(is_filled(text_at("document", "tracking_pin")))
-    labelled = labels.select(text_at("document", "order_id").alias("order_id")).distinct()
+    labels = landed.unnest_feed_pages(label_logs, "label_log", _LOG_RECORD)
+    labelled = labels.where(is_filled("record.tracking_pin")).select("record.order_id").distinct()
     return lookup_join(pending, labelled, "order_id", "left_anti").select(pending.columns)
 
 
@@ -108,7 +110,7 @@ def backfill_orders(
     A `migrated` document resets its order to pending. The accepted log then promotes pending
     orders only, and the label log makes any known order shipped. Logs never create orders.
     """
-    stored = documents.parse_orders(orders).select("order_id", F.struct(documents.total_price().alias("price")).alias("stored"))
+    stored = documents.parse_orders(orders, "total_price").select("order_id", F.struct(documents.total_price().alias("price")).alias("stored"))
     listed = migrated.select("order_id", F.struct(F.col("total_price").alias("price")).alias("listed"))
     known = (
         stored.join(listed, "order_id", "full")
@@ -136,18 +138,19 @@ def backfill_orders(
 
 
 def _order_records(files: DataFrame, kind: str) -> DataFrame:
-    return landed.unnest_feed_pages(files, kind).select(
+    records = landed.unnest_feed_pages(files, kind).withColumnRenamed("record", "raw_order_data")
+    return documents.parse_orders(records, "order_id", "order_state", "customer", "total_price").select(
         "file_id",
         "record_no",
         "landed_at",
-        text_at("document", "order_id").alias("order_id"),
-        text_at("document", "order_state").alias("order_state"),
-        documents.customer_id().alias("customer_id"),
+        "document.order_id",
+        "document.order_state",
+        documents.customer_id(),
         documents.total_price().alias("total_price"),
-        F.to_json("document").alias("raw_order_data"),
+        "raw_order_data",
     )
 
 
 def _logged(logs: DataFrame, kind: str, id_path: str) -> DataFrame:
-    order_ids = landed.unnest_feed_pages(logs, kind).select(text_at("document", id_path).alias("order_id"))
+    order_ids = landed.unnest_feed_pages(logs, kind, _LOG_RECORD).select(F.col(f"record.{id_path}").alias("order_id"))
     return order_ids.where(is_filled("order_id")).distinct().withColumn(f"in_{kind}", F.lit(True))

@@ -31,7 +31,7 @@ def order_overview(
         .groupBy(F.col("related_id").alias("order_id"))
         .agg(F.count("*").alias("failed_calls")),
     ]
-    overview = parse_orders(orders).select("order_id", customer_id().alias("customer_id"))
+    overview = parse_orders(orders, "customer").select("order_id", customer_id())
     for fact in facts:
         overview = overview.join(fact, "order_id", "left")
     figures = ("ledger_rows", "ledger_total", "threads", "messages", "failed_calls")

@@ -5,12 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import record, time_at
+from stallkeeper.functions.documents import record
 from stallkeeper.functions.times import instant, seconds_between, utc_date, utc_week
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import Previous, scan
 from stallkeeper.operators.orders import status
-from stallkeeper.operators.orders.documents import parse_orders
+from stallkeeper.operators.orders.documents import parse_orders, shipping_deadline
 from stallkeeper.operators.shipping.shipments import carrier
 
 _UNDONE = (status.SHIPMENT_CANCELLED, status.REFUND_REQUESTED)
@@ -77,7 +77,7 @@ def daily_status_backlog(history: DataFrame, first_day: date, last_day: date) ->
 
 def shipping_deadline_compliance(orders: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
     """Judge every order against the marketplace's shipping deadline."""
-    deadlines = parse_orders(orders).select("order_id", time_at("document", "shipping_deadline").alias("deadline"))
+    deadlines = parse_orders(orders, "shipping_deadline").select("order_id", shipping_deadline().alias("deadline"))
     progress = history.groupBy("order_id").agg(
         F.min(F.when(F.col("status") == status.SHIPPED, F.col("changed_at"))).alias("shipped_at"),
         status.of_latest_event("status"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import or_zero
-from stallkeeper.functions.documents import record, text_at
+from stallkeeper.functions.documents import record, texts
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.orders.documents import lines, parse_orders
 from stallkeeper.session import materialize
@@ -69,10 +69,10 @@ def shop_rules() -> list[Rule]:
 def checked_tables(orders: DataFrame, history: DataFrame, shipments: DataFrame, messages: DataFrame) -> Tables:
     """The stored tables, plus the order documents and their lines, parsed once for all rules."""
     documents = materialize(
-        parse_orders(orders).select(
+        parse_orders(orders, "order_lines").select(
             "order_id",
-            (F.col("raw_order_data").isNotNull() & F.col("document").isNull()).alias("is_invalid"),
-            F.transform(lines(), lambda line: text_at(line, "order_line_id")).alias("line_ids"),
+            (F.col("raw_order_data").isNotNull() & ~F.col("is_json")).alias("is_invalid"),
+            lines()["order_line_id"].alias("line_ids"),
         )
     )
     return {
@@ -108,7 +108,7 @@ def audit_json_files(files: DataFrame) -> DataFrame:
     Copies are found by SHA-256, so no body is shuffled.
     """
     judged = materialize(
-        landed.parse_json_files(files).select(
+        landed.parse_json_files(files, landed.JSON_KINDS, texts("id")).select(
             "file_id",
             "kind",
             "verdict",

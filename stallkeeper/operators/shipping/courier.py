@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import evaluate_once, exact_column, is_true, or_zero
-from stallkeeper.functions.documents import int_at, json_text, record, text_at, with_document
+from stallkeeper.functions.documents import json_text, record, texts, with_json
 from stallkeeper.functions.markup import json_as_xml
 from stallkeeper.functions.money import parse_decimal
-from stallkeeper.functions.text import decode_base64, fill, full_name, is_filled, or_empty, quantity_of, strip
+from stallkeeper.functions.text import decode_base64, fill, full_name, is_filled, or_empty, strip
 from stallkeeper.functions.times import in_utc
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.keyed import first_per_key
@@ -28,21 +28,23 @@ WEIGHT, LENGTH, WIDTH, HEIGHT = 2, 14, 10, 2
 # The outcomes that are no order status. All of them are logged as failures.
 LABEL_FAILED, PIN_CONFLICT, UPDATE_FAILED = "label_failed", "pin_conflict", "update_failed"
 
+_RESPONSE = {"return": {"error": str, "shipment": {"packages": [texts("barcode", "label")]}}}
+
 
 def consignments_from_orders(orders: DataFrame) -> DataFrame:
     """What the courier must know about each order. `attention` lists all of its lines."""
-    contents = F.transform(documents.lines(), lambda line: quantity_of(int_at(line, "quantity"), text_at(line, "offer_sku")))
-    return evaluate_once(documents.parse_orders(orders), "address", documents.shipping_address()).select(
+    address = documents.shipping_address()
+    return documents.parse_orders(orders, "customer", "order_lines", "total_price").select(
         F.lit("document").alias("source"),
         "order_id",
-        full_name("address.firstname", "address.lastname").alias("name"),
-        or_empty(F.array_join(contents, ", ")).alias("attention"),
-        or_empty("address.street_1").alias("street"),
-        or_empty("address.city").alias("city"),
-        or_empty("address.state").alias("province"),
-        or_empty("address.zip_code").alias("postal_code"),
-        or_empty("address.phone").alias("phone"),
-        or_empty(text_at("document", "customer.email")).alias("email"),
+        full_name(address["firstname"], address["lastname"]).alias("name"),
+        or_empty(F.array_join(F.transform(documents.lines(), documents.line_contents), ", ")).alias("attention"),
+        or_empty(address["street_1"]).alias("street"),
+        or_empty(address["city"]).alias("city"),
+        or_empty(address["state"]).alias("province"),
+        or_empty(address["zip_code"]).alias("postal_code"),
+        or_empty(address["phone"]).alias("phone"),
+        or_empty(documents.customer_email()).alias("email"),
         or_zero(documents.total_price()).alias("declared_value"),
     )
 
@@ -105,16 +107,15 @@ def courier_shipment_requests(consignments: DataFrame, sender: Sender, as_of: da
 
 
 def parse_courier_responses(calls: DataFrame) -> DataFrame:
-    """Add `tracking_pin`, `label_text` and the decoded label `content` of each answer's first package.
+    """Add the `tracking_pin` and the decoded label `content` of each answer's first package.
 
-    A refusal comes as a successful call that carries an error. All three are null for it.
+    A refusal comes as a successful call that carries an error. Both are null for it.
     """
-    parsed = with_document(calls, F.when(F.col("is_success"), F.col("response_body")))
-    barcode = text_at("document", "return.shipment.packages[0].barcode")
-    granted = ~is_filled(text_at("document", "return.error")) & is_filled(barcode)
-    parsed = evaluate_once(parsed, "tracking_pin", F.when(granted, barcode))
-    label = F.when(F.col("tracking_pin").isNotNull(), strip(text_at("document", "return.shipment.packages[0].label")))
-    return evaluate_once(evaluate_once(parsed, "label_text", label), "content", decode_base64("label_text"))
+    parsed = with_json(calls, F.when(F.col("is_success"), F.col("response_body")), _RESPONSE)
+    package = F.get("document.return.shipment.packages", 0)
+    granted = F.when(~is_filled("document.return.error") & is_filled(package["barcode"]), package)
+    labelled = evaluate_once(parsed.withColumn("tracking_pin", granted["barcode"]), "content", strip(granted["label"]))
+    return evaluate_once(labelled, "content", decode_base64("content")).drop("document", "is_json")
 
 
 def decode_labels(calls: DataFrame) -> DataFrame:
@@ -222,4 +223,4 @@ def _label_file() -> Column:
 
 
 def _response_xml() -> Column:
-    return json_as_xml("response", F.col("document")).alias("response_xml")
+    return json_as_xml("response", F.col("response_body")).alias("response_xml")

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import json_text, text_at
+from stallkeeper.functions.documents import json_text, texts
 from stallkeeper.functions.text import empty_to_null, full_name, is_filled, or_empty, quantity_of, strip
 from stallkeeper.functions.times import in_utc
 from stallkeeper.operators.core.joins import lookup_join
@@ -138,12 +138,9 @@ def export_history_rows(manifest: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def landed_export_history(files: DataFrame) -> DataFrame:
-    """The rows of the landed history files, laid out like `export_history_rows`."""
-    return landed.unnest_feed_pages(files, "manifest_history").select(
-        text_at("document", "Reference").alias("reference"),
-        text_at("document", "Import_Timestamp").alias("import_timestamp"),
-        F.to_json("document").alias("manifest_row"),
-    )
+    """The `reference` and `import_timestamp` of every row of the landed history files."""
+    records = landed.unnest_feed_pages(files, "manifest_history", texts("Reference", "Import_Timestamp"))
+    return records.select("record.*").toDF("reference", "import_timestamp")
 
 
 def already_exported(export: DataFrame, export_history: DataFrame) -> DataFrame:

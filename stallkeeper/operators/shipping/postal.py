@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import evaluate_once, is_true, or_zero
-from stallkeeper.functions.documents import int_at, text_at
+from stallkeeper.functions.columns import is_true, or_zero
 from stallkeeper.functions.markup import xml_document
-from stallkeeper.functions.text import fill, full_name, or_empty, quantity_of
+from stallkeeper.functions.text import fill, full_name, or_empty
 from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.orders import calls as log
 from stallkeeper.operators.orders import documents, status
@@ -25,20 +24,20 @@ VALIDATION_PROCESS = "ShippingLabelValidation"
 
 def postal_shipment_requests(orders: DataFrame, sender: Sender) -> DataFrame:
     """Each order's destination and XML request, or the `problem` that prevents one."""
-    first_line = quantity_of(int_at("document", "order_lines[0].quantity"), text_at("document", "order_lines[0].offer_sku"))
+    address = documents.shipping_address()
     destination = {
-        "name": full_name("address.firstname", "address.lastname"),
-        "company": first_line,
-        "street": or_empty("address.street_1"),
-        "city": or_empty("address.city"),
-        "province": or_empty("address.state"),
-        "postal_code": or_empty("address.zip_code"),
+        "name": full_name(address["firstname"], address["lastname"]),
+        "company": documents.line_contents(F.get(documents.lines(), 0)),
+        "street": or_empty(address["street_1"]),
+        "city": or_empty(address["city"]),
+        "province": or_empty(address["state"]),
+        "postal_code": or_empty(address["zip_code"]),
     }
-    problem = F.when(documents.line_count() == 0, "no_lines").when(F.col("address").isNull(), "no_address")
-    addressed = evaluate_once(documents.parse_orders(orders), "address", documents.shipping_address())
+    problem = F.when(documents.line_count() == 0, "no_lines").when(address.isNull(), "no_address")
     is_sound = F.col("problem").isNull()
     return (
-        addressed.withColumn("problem", problem)
+        documents.parse_orders(orders, "customer", "order_lines")
+        .withColumn("problem", problem)
         .select("order_id", "problem", *(F.when(is_sound, value).alias(name) for name, value in destination.items()))
         .withColumn("request_xml", F.when(is_sound, _request_xml(sender)))
     )
@@ -52,7 +51,7 @@ def postal_response_fields(calls: DataFrame) -> DataFrame:
 
 def validate_label_address(labels: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `postal_ok` and `name_ok` to parsed answers: the label goes to the order's recipient."""
-    recipients = documents.parse_orders(orders).select("order_id", documents.shipping_address().alias("address"))
+    recipients = documents.parse_orders(orders, "customer").select("order_id", documents.shipping_address().alias("address"))
     expected = recipients.select(
         "order_id",
         _comparable_postal_code("address.zip_code").alias("expected_postal_code"),

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import time_at
 from stallkeeper.functions.text import empty_to_null, fill, is_filled, strip
 from stallkeeper.functions.times import utc_date
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.orders import status
-from stallkeeper.operators.orders.documents import parse_orders
+from stallkeeper.operators.orders.documents import parse_orders, shipping_deadline
 from stallkeeper.operators.support.intents import STATUS_INQUIRY
 from stallkeeper.operators.support.messages import is_from_customer, of_last_person_message
 
@@ -63,7 +62,7 @@ def reply_drafts(
     borrowed = lookup_join(matches, past, "answer_id").select(
         "message_id", "answer_id", "similarity", _impersonal("past_answer").alias("past_answer")
     )
-    deadlines = parse_orders(orders).select("order_id", utc_date(time_at("document", "shipping_deadline")).alias("deadline"))
+    deadlines = parse_orders(orders, "shipping_deadline").select("order_id", utc_date(shipping_deadline()).alias("deadline"))
     questions = lookup_join(open_questions(messages), deadlines, "order_id", "left")
     known = with_order_facts(questions, history, shipments).join(borrowed, "message_id", "left")
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import explode_numbered
-from stallkeeper.functions.documents import list_at, text_at, time_at
+from stallkeeper.functions.documents import texts
 from stallkeeper.functions.text import is_filled
+from stallkeeper.functions.times import parse_iso
 from stallkeeper.operators.core.joins import having_key_in, unseen
 from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.sources import landed
@@ -17,6 +18,12 @@ MANUAL, AUTO_REPLY = "manual", "auto_reply"
 DELIVERY_ORDER = ["file_id", "thread_no", "message_no"]
 
 _PERSON = ("firstname", "lastname", "email")
+_THREAD = {
+    "id": str,
+    "topic": texts("value"),
+    "entities": [texts("id")],
+    "messages": [{**texts("id", "body", "date_created"), "from": texts("id", "type", *_PERSON)}],
+}
 
 
 def is_from_customer() -> Column:
@@ -34,25 +41,25 @@ def of_last_person_message(value: Column) -> Column:
 
 def flatten_threads(files: DataFrame) -> DataFrame:
     """One row per message of the landed thread pages. A message delivered twice appears twice."""
-    threads = landed.unnest_feed_pages(files, "threads_page").select(
+    threads = landed.unnest_feed_pages(files, "threads_page", _THREAD).select(
         "file_id",
         F.col("record_no").alias("thread_no"),
-        text_at("document", "id").alias("thread_id"),
-        text_at("document", "entities[0].id").alias("order_id"),
-        text_at("document", "topic.value").alias("subject"),
-        list_at("document", "messages").alias("messages"),
+        F.col("record.id").alias("thread_id"),
+        F.get("record.entities", 0)["id"].alias("order_id"),
+        F.col("record.topic.value").alias("subject"),
+        "record.messages",
     )
     return explode_numbered(threads, "messages", "message_no", "message").select(
         *DELIVERY_ORDER,
         "thread_id",
         "order_id",
         "subject",
-        text_at("message", "id").alias("external_message_id"),
-        text_at("message", "from.id").alias("sender_id"),
-        F.coalesce(F.lower(text_at("message", "from.type")), F.lit(CUSTOMER)).alias("sender_type"),
-        time_at("message", "date_created").alias("sent_at"),
-        text_at("message", "body").alias("body"),
-        *(text_at("message", f"from.{field}").alias(field) for field in _PERSON),
+        F.col("message.id").alias("external_message_id"),
+        F.col("message.from.id").alias("sender_id"),
+        F.coalesce(F.lower("message.from.type"), F.lit(CUSTOMER)).alias("sender_type"),
+        parse_iso("message.date_created").alias("sent_at"),
+        "message.body",
+        *(f"message.from.{field}" for field in _PERSON),
     )
 
 

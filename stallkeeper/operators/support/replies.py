@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import explode_numbered
-from stallkeeper.functions.documents import text_at
+from stallkeeper.functions.documents import texts
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import RunningSum, scan
@@ -43,13 +43,8 @@ def auto_reply_candidates(messages: DataFrame, as_of: datetime, delay: timedelta
 
 def staff_replies(files: DataFrame, messages: DataFrame, as_of: datetime) -> DataFrame:
     """Every record of the reply batches with its `outcome`, and its number in the thread if it is posted."""
-    records = landed.unnest_feed_pages(files, "reply_batch").select(
-        "file_id",
-        "record_no",
-        text_at("document", "thread_id").alias("thread_id"),
-        F.coalesce(text_at("document", "sender_id"), F.lit(DEFAULT_STAFF_ID)).alias("sender_id"),
-        text_at("document", "body").alias("body"),
-    )
+    batches = landed.unnest_feed_pages(files, "reply_batch", texts("thread_id", "sender_id", "body"))
+    records = batches.select("file_id", "record_no", "record.*").fillna(DEFAULT_STAFF_ID, ["sender_id"])
     threads = messages.groupBy("thread_id").agg(F.count("*").alias("stored"), *_thread_fields())
     outcome = F.when(F.col("body").isNull(), "no_body").when(F.col("stored").isNull(), "unknown_thread").otherwise("posted")
     judged = materialize(lookup_join(records, threads, "thread_id", "left").withColumn("outcome", outcome))

@@ -45,7 +45,7 @@ def export_courier_manifest(
     run.export("courier_manifest", partial(write_delimited, import_file))
     run.append("manifest_history", manifest.export_history_rows(import_file, run.as_of))
 
-    history = run.read("manifest_history").unionByName(manifest.landed_export_history(run.read_if_present("landed_files")))
+    history = run.read("manifest_history").drop("manifest_row").unionByName(manifest.landed_export_history(run.read_if_present("landed_files")))
     run.export("already_exported", partial(write_delimited, manifest.already_exported(export, history)))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallkeeper.operators.catalogue.products import commands_of
 from stallkeeper.operators.core.sequences import Position, scan
+from stallkeeper.plans import journal
 from stallkeeper.sources import files, filesystem, landed
 from stallkeeper.sources.warehouse import Run
 
@@ -24,9 +25,11 @@ def new_calls(run: Run, endpoint: str) -> DataFrame:
     return _beyond_cursor(run, endpoint, run.read("api_calls").where(F.col("endpoint") == endpoint), "call_id")
 
 
-def input_files(run: Run, kind: str, path: str | None) -> DataFrame:
-    """The files under `path` if one is given, and otherwise the newly landed files of the kind."""
-    return new_files(run, kind) if path is None else files_at(run.spark, kind, path)
+def json_files(run: Run, kind: str, path: str | None, id_field: str | None = None) -> DataFrame:
+    """The files under `path`, or else the newly landed ones of the kind. What is unusable is quarantined."""
+    found = new_files(run, kind) if path is None else files_at(run.spark, kind, path)
+    journal.quarantine_json(run, found, kind, id_field)
+    return found
 
 
 def all_files(run: Run, kind: str, path: str | None) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import text_at
-from stallkeeper.functions.text import is_filled
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.core.sequences import with_serial_ids
@@ -71,14 +69,9 @@ def quarantine(run: Run, rows: DataFrame) -> None:
     run.append("quarantine", stamped(run, rows.withColumns(absent)))
 
 
-def quarantine_json(run: Run, files: DataFrame, **id_paths: str) -> None:
-    """Set aside unreadable JSON files and, for each kind in `id_paths`, the records without an id there."""
-    rejects = landed.unreadable_json_files(files)
-    for kind, id_path in id_paths.items():
-        nameless = landed.unnest_feed_pages(files, kind).where(~is_filled(text_at("document", id_path)))
-        records = nameless.select("file_id", "kind", "record_no", F.lit("no_id").alias("reason"), F.to_json("document").alias("content"))
-        rejects = rejects.unionByName(records, allowMissingColumns=True)
-    quarantine(run, rejects)
+def quarantine_json(run: Run, files: DataFrame, kind: str, id_field: str | None = None) -> None:
+    """Set aside the unreadable JSON files of a kind and, if an `id_field` is named, the records without it."""
+    quarantine(run, landed.unusable_json(files, kind, id_field))
 
 
 def reject_commands(run: Run, commands: DataFrame) -> None:

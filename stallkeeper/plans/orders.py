@@ -9,7 +9,7 @@ from stallkeeper.functions.times import instant
 from stallkeeper.operators.core.joins import unseen
 from stallkeeper.operators.orders import acceptance, documents, intake, status
 from stallkeeper.plans import journal
-from stallkeeper.plans.inputs import all_files, input_files
+from stallkeeper.plans.inputs import all_files, json_files
 from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.session import materialize
 from stallkeeper.sources.files import write_json_texts
@@ -21,8 +21,7 @@ ACCEPTANCE_PROCESS = "OrderAcceptance"
 @job
 def import_orders(run: Run, pages_path: str | None = None) -> None:
     """Insert the feed's new orders that await shipment, and mark them accepted. Returns these orders."""
-    pages = input_files(run, "orders_page", pages_path)
-    journal.quarantine_json(run, pages, orders_page="order_id")
+    pages = json_files(run, "orders_page", pages_path, id_field="order_id")
     imported = run.save_result(intake.import_new_orders(run.read_if_present("shop_orders"), pages))
     run.append("shop_orders", imported.withColumns(dict.fromkeys(("created_at", "updated_at"), instant(run.as_of))))
     journal.append_run_summary(run, imported, succeeded=F.lit(True), failed=F.lit(False))
@@ -54,9 +53,8 @@ def migrate_legacy_orders(
     run: Run, pending_path: str | None = None, accepted_log_path: str | None = None, label_log_path: str | None = None
 ) -> None:
     """Move the old JSON order lists and logs into the orders, order lines and status tables."""
-    lists = input_files(run, "pending_orders", pending_path)
-    logs = input_files(run, "accepted_log", accepted_log_path).unionByName(input_files(run, "label_log", label_log_path))
-    journal.quarantine_json(run, lists.unionByName(logs), pending_orders="order_id")
+    lists = json_files(run, "pending_orders", pending_path, id_field="order_id")
+    logs = json_files(run, "accepted_log", accepted_log_path).unionByName(json_files(run, "label_log", label_log_path))
 
     orders, history = run.read_if_present("shop_orders"), run.read_if_present("order_status_history")
     pending = materialize(intake.pending_documents(lists))
@@ -78,10 +76,8 @@ def clear_shipped_orders(run: Run, pending_path: str | None = None, label_log_pa
     Without `pending_path`, the list is what earlier runs kept plus the newly landed files. The
     export `pending_orders` is rewritten only if something was removed.
     """
-    lists = input_files(run, "pending_orders", pending_path)
-    journal.quarantine_json(run, lists.unionByName(input_files(run, "label_log", label_log_path)))
-
-    pending = materialize(intake.pending_documents(lists))
+    json_files(run, "label_log", label_log_path)
+    pending = materialize(intake.pending_documents(json_files(run, "pending_orders", pending_path)))
     if pending_path is None:
         pending = pending.unionByName(run.read("pending_orders"))
     remaining = run.save_result(intake.clear_shipped(pending, all_files(run, "label_log", label_log_path)))

@@ -13,7 +13,7 @@ from stallkeeper.operators.core.joins import unseen
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.operators.support import answers, intents, messages, replies
 from stallkeeper.plans import journal
-from stallkeeper.plans.inputs import input_files
+from stallkeeper.plans.inputs import json_files
 from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.session import materialize
 from stallkeeper.settings import AutoReplies
@@ -26,7 +26,7 @@ INTENT_MODEL = "intent_model"
 @job
 def sync_messages(run: Run, pages_path: str | None = None) -> None:
     """Store the new messages of the thread feed, with their senders and conversations. Returns these messages."""
-    delivered = read_thread_pages(run, input_files(run, "threads_page", pages_path))
+    delivered = read_thread_pages(run, json_files(run, "threads_page", pages_path))
     append_customers(run, delivered)
     added = run.save_result(messages.merge_messages(run.read_if_present("support_messages"), delivered))
     _append_messages(run, added, messages.DELIVERY_ORDER)
@@ -35,7 +35,7 @@ def sync_messages(run: Run, pages_path: str | None = None) -> None:
 @job
 def merge_customer_directory(run: Run, pages_path: str | None = None) -> None:
     """Add a customer for each sender that the thread feed shows for the first time. Returns these."""
-    run.save_result(append_customers(run, messages.flatten_threads(input_files(run, "threads_page", pages_path))))
+    run.save_result(append_customers(run, messages.flatten_threads(json_files(run, "threads_page", pages_path))))
 
 
 @job
@@ -50,8 +50,7 @@ def send_auto_replies(run: Run, auto_replies: AutoReplies = AutoReplies()) -> No
 @job
 def post_staff_replies(run: Run, replies_path: str | None = None) -> None:
     """Post staff's replies to their conversations, which become read, and queue them for the marketplace."""
-    batches = input_files(run, "reply_batch", replies_path)
-    journal.quarantine_json(run, batches)
+    batches = json_files(run, "reply_batch", replies_path)
     judged = run.save_result(replies.staff_replies(batches, run.read("support_messages"), run.as_of))
 
     is_posted = F.col("outcome") == "posted"
@@ -90,8 +89,7 @@ def triage_messages(run: Run) -> None:
 
 
 def read_thread_pages(run: Run, pages: DataFrame) -> DataFrame:
-    """The messages of some thread pages. Unreadable pages and unstorable messages are quarantined."""
-    journal.quarantine_json(run, pages)
+    """The messages of some thread pages. Those that cannot be stored are quarantined."""
     delivered = materialize(messages.flatten_threads(pages))
     dropped = delivered.select(
         F.lit("threads_page").alias("kind"),

@@ -1,54 +1,81 @@
 """Reading the records out of landed files, which hold a whole feed page or file in `body`."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions import delimited
 from stallkeeper.functions.columns import evaluate_once, explode_numbered, is_true
-from stallkeeper.functions.documents import list_at, with_document
-
-# The field under which each kind of feed page keeps its records.
-PAGE_FIELDS = {"orders_page": "orders", "transactions_page": "data", "threads_page": "data"}
-# The kinds of file that are one JSON array.
-ARRAY_KINDS = ("pending_orders", "accepted_log", "label_log", "manifest_history", "reply_batch")
-JSON_KINDS = (*PAGE_FIELDS, *ARRAY_KINDS)
+from stallkeeper.functions.documents import Shape, texts, with_json
+from stallkeeper.functions.text import is_filled
+
+# The field under which each kind of JSON file keeps its records, or None if it is one array.
+RECORDS_FIELD = {
+    "orders_page": "orders",
+    "transactions_page": "data",
+    "threads_page": "data",
+    "pending_orders": None,
+    "accepted_log": None,
+    "label_log": None,
+    "manifest_history": None,
+    "reply_batch": None,
+}
+JSON_KINDS = tuple(RECORDS_FIELD)
 
 
 def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.where(F.col("kind").isin(*kinds))
 
 
-def parse_json_files(files: DataFrame) -> DataFrame:
-    """The JSON files with their `records` and a `verdict`: ok, empty, corrupt or wrong_shape."""
-    records = F.when(F.col("kind").isin(*ARRAY_KINDS), list_at("document", ""))
-    for kind, name in PAGE_FIELDS.items():
-        records = records.when(F.col("kind") == kind, list_at("document", name))
+def parse_json_files(files: DataFrame, kinds: Sequence[str], record: Shape) -> DataFrame:
+    """The JSON files of some kinds with their `records`, and a `verdict`: ok, empty, corrupt or wrong_shape."""
     verdict = (
         F.when(F.col("records").isNotNull(), "ok")
-        .when(F.col("document").isNotNull(), "wrong_shape")
+        .when(F.col("is_json"), "wrong_shape")
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "corrupt")
         .otherwise("empty")
     )
-    parsed = with_document(of_kind(files, *JSON_KINDS), "body")
-    return evaluate_once(parsed, "records", records).withColumn("verdict", verdict).drop("document")
+    layouts = []
+    for field in dict.fromkeys(RECORDS_FIELD[kind] for kind in kinds):
+        alike = of_kind(files, *(kind for kind in kinds if RECORDS_FIELD[kind] == field))
+        parsed = with_json(alike, "body", {field: [record]} if field else [record], "records")
+        layouts.append(parsed.withColumn("records", F.col("records")[field]) if field else parsed)
+    return reduce(DataFrame.unionByName, layouts).withColumn("verdict", verdict).drop("is_json")
 
 
-def unnest_feed_pages(files: DataFrame, kind: str) -> DataFrame:
-    """One row per record of the JSON files of one kind, with the parsed record in `document`.
+def unnest_feed_pages(files: DataFrame, kind: str, record: Shape = str) -> DataFrame:
+    """One row per `record` of the JSON files of one kind, by default as its whole JSON text.
 
     `file_id` and `record_no` give the order of delivery. A cut file gives no partial records.
     """
-    pages = with_document(of_kind(files, kind), "body", "page")
-    records = explode_numbered(pages, list_at("page", PAGE_FIELDS.get(kind, "")), "record_no", "document")
-    return records.select("file_id", "kind", "landed_at", "record_no", "document")
+    records = explode_numbered(parse_json_files(files, [kind], record), "records", "record_no", "record")
+    return records.select("file_id", "kind", "landed_at", "record_no", "record")
+
 
+def unusable_json(files: DataFrame, kind: str, id_field: str | None = None) -> DataFrame:
+    """The files of one kind that give no record list, and the records without `id_field` if one is named.
 
-def unreadable_json_files(files: DataFrame) -> DataFrame:
-    """The JSON files that give no record list, with the `reason` and their `content`."""
-    bad = parse_json_files(files).where(F.col("verdict") != "ok")
-    return bad.select("file_id", "kind", F.col("verdict").alias("reason"), F.col("body").alias("content"))
+    Each comes with the `reason` and its `content`. Only the few files with such a record are
+    parsed a second time, for its text.
+    """
+    judged = parse_json_files(files, [kind], texts(id_field or "id"))
+    ids = F.col("records")[id_field or "id"]
+    places = F.transform(ids, lambda value, index: F.when(F.lit(bool(id_field)) & ~is_filled(value), index))
+    judged = evaluate_once(judged, "nameless", F.array_compact(places))
+    faulty = judged.where((F.col("verdict") != "ok") | (F.size("nameless") > 0))
+
+    records = F.transform("nameless", lambda index: F.struct((index + 1).alias("record_no"), F.get("records", index).alias("record")))
+    rejects = parse_json_files(faulty, [kind], str).select("*", F.inline_outer(records))
+    is_record = F.col("record_no").isNotNull()
+    return rejects.select(
+        "file_id",
+        "kind",
+        "record_no",
+        F.when(is_record, "no_id").otherwise(F.col("verdict")).alias("reason"),
+        F.when(is_record, F.col("record")).otherwise(F.col("body")).alias("content"),
+    )
 
 
 def records_by_header(files: DataFrame, headers: Mapping[str, str], separator: str = ",") -> DataFrame:

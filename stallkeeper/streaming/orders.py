@@ -21,7 +21,7 @@ def stream_order_import(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
     """Insert orders that await shipment as feed pages land, each once and with one accepted event."""
 
     def store(run: Run, pages: DataFrame) -> None:
-        journal.quarantine_json(run, pages, orders_page="order_id")
+        journal.quarantine_json(run, pages, "orders_page", "order_id")
         delivered = materialize(intake.feed_orders_awaiting_shipment(pages))
         merged = materialize(intake.merge_deliveries(run.read("order_deliveries"), delivered, run.read_if_present("shop_orders")))
         run.upsert("order_deliveries", merged)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stallkeeper.operators.core.joins import having_key_in, unseen
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.operators.support import messages, replies
-from stallkeeper.plans import support
+from stallkeeper.plans import journal, support
 from stallkeeper.session import materialize
 from stallkeeper.settings import AutoReplies
 from stallkeeper.sources import landed
@@ -25,6 +25,7 @@ def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
     """
 
     def store(run: Run, pages: DataFrame) -> None:
+        journal.quarantine_json(run, pages, "threads_page")
         delivered = support.read_thread_pages(run, pages)
         support.append_customers(run, delivered)
         stored = run.read_if_present("support_messages")
