@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import explode_numbered, is_true, or_zero
-from stallkeeper.functions.documents import record
+from stallkeeper.functions.documents import record, texts, with_json
 from stallkeeper.functions.text import is_filled
 from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.core.keyed import first_per_key
@@ -23,6 +23,24 @@ def commands_of(commands: DataFrame, *kinds: str) -> DataFrame:
     return commands.where(F.col("command").isin(*kinds))
 
 
+def catalogue_from_documents(files: DataFrame) -> DataFrame:
+    """The catalogue table from hand-kept JSON arrays of `base_product` and `variants`, in file order.
+
+    These documents give a variant's barcodes as an object from component to barcode.
+    """
+    variant = {**texts("sku", "upc", "barcodes"), "attributes": texts(*ATTRIBUTES), "images": [str]}
+    documents = with_json(files, "body", [{"base_product": texts(*_PRODUCT_FIELDS), "variants": [variant]}])
+
+    def as_stored(given: Column) -> Column:
+        barcodes = F.map_entries(F.from_json(given["barcodes"], "map<string,string>"))
+        return F.struct(given["sku"], given["attributes"], given["upc"], given["images"], barcodes).cast(VARIANT)
+
+    rows = explode_numbered(documents, "document", "record_no", "product").select(
+        "file_id", "record_no", "product.base_product.*", F.transform("product.variants", as_stored).alias("variants")
+    )
+    return scan(materialize(rows), [], ["file_id", "record_no"], product_no=Position()).drop("file_id", "record_no")
+
+
 def flatten_catalogue(products: DataFrame) -> DataFrame:
     """One row per `variant` with its product's fields, its `sku` and its position `variant_no`."""
     variants = explode_numbered(products, "variants", "variant_no", "variant")

@@ -1,0 +1,90 @@
+"""The text on label PDFs, so that the pin can be checked on the files themselves.
+
+This covers what label printers write: plain objects, a flat list of pages, plain or deflated page
+contents, and one-byte fonts. It is no general PDF reader. A file that it cannot follow has no
+pages, and so fails the pin check as any unreadable label does.
+"""
+
+import sys
+import zlib
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stallkeeper.functions.columns import evaluate_once
+
+# Executors then need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# In this encoding every byte is one character, so patterns can be matched on binary data.
+_BYTES = "ISO-8859-1"
+
+_OBJECT = r"(?s)(?<!\d)(\d++)\s++\d++\s++obj\b(.*?)\bendobj\b"
+_POINTER = r"(\d++)\s++\d++\s++R\b"
+_PAGE_LIST = r"/Kids\s*+\[([^\]]*+)\]"
+_CONTENTS = r"/Contents\s*+(\[[^\]]*+\]|\d++\s++\d++\s++R)"
+_STREAM = r"(?s)\bstream\r?\n(.*)endstream"
+_STRING = r"(?s)\((?:[^\\()]++|\\.|\([^()]*+\))*+\)|(?<!<)<[0-9A-Fa-f\s]*+>"
+_STRING_PART = r"(?s)\\[0-7]{1,3}|\\\r\n|\\.|[^\\]++"
+
+# What follows a backslash in a string, and what the two stand for. Any other character stands for itself.
+_ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": "", "\r": "", "\r\n": ""}
+
+
+def with_label_pages(labels: DataFrame) -> DataFrame:
+    """Replace the PDF in `content` with `label_pages`, the text of each page in order. No row is shuffled."""
+    text = F.decode("content", _BYTES)
+    files = evaluate_once(labels, "numbers", F.regexp_extract_all(text, F.lit(_OBJECT), 1))
+    files = evaluate_once(files, "objects", F.regexp_extract_all(text, F.lit(_OBJECT), 2))
+
+    def contents(page: Column) -> Column:
+        streams = _objects_at(F.regexp_extract(page, _CONTENTS, 1))
+        return F.transform(streams, lambda stream: F.encode(F.regexp_extract(stream, _STREAM, 1), _BYTES))
+
+    pages = F.transform(_objects_at(F.regexp_extract(text, _PAGE_LIST, 1)), contents)
+    inflated = evaluate_once(files, "pages", F.arrow_udf(_inflate_pages, "array<binary>")(F.coalesce(pages, F.array())))
+    kept = (column for column in labels.columns if column != "content")
+    return inflated.select(*kept, F.transform("pages", _page_text).alias("label_pages"))
+
+
+def _objects_at(pointers: Column) -> Column:
+    """The objects that a text points to. Where a file was amended, the last version of each counts."""
+    numbers, objects = F.reverse("numbers"), F.reverse("objects")
+    wanted = F.regexp_extract_all(pointers, F.lit(_POINTER), 1)
+    return F.array_compact(F.transform(wanted, lambda number: F.get(objects, F.array_position(numbers, number).cast("int") - 1)))
+
+
+def _page_text(content: Column) -> Column:
+    """The strings that a page shows, joined with no separator as the pin check wants them."""
+    strings = F.regexp_extract_all(F.decode(content, _BYTES), F.lit(_STRING), 0)
+    return F.array_join(F.transform(strings, _string_value), "")
+
+
+def _string_value(string: Column) -> Column:
+    inside = F.substring(string, 2, F.length(string) - 2)
+    from_hex = F.decode(F.unhex(F.regexp_replace(inside, r"\s", "")), _BYTES)
+    unescaped = F.array_join(F.transform(F.regexp_extract_all(inside, F.lit(_STRING_PART), 0), _unescape), "")
+    return F.when(string.startswith("<"), from_hex).otherwise(unescaped)
+
+
+def _unescape(part: Column) -> Column:
+    code = F.substr(part, F.lit(2))
+    value = F.when(~part.startswith("\\"), part).when(code.rlike("[0-7]"), F.char(F.conv(code, 8, 10).cast("int")))
+    for character, meaning in _ESCAPES.items():
+        value = value.when(code == character, meaning)
+    return value.otherwise(code)
+
+
+def _inflate_pages(files: pa.Array) -> pa.Array:
+    """Join the content streams of each page. Spark has no function for zlib."""
+    pages = [[b"\n".join(map(_inflate, streams)) for streams in file] for file in files.to_pylist()]
+    return pa.array(pages, pa.list_(pa.binary()))
+
+
+def _inflate(stream: bytes) -> bytes:
+    try:
+        return zlib.decompress(stream)
+    except zlib.error:
+        return stream

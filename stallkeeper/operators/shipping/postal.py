@@ -9,6 +9,7 @@ from stallkeeper.functions.text import fill, full_name, or_empty
 from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.orders import calls as log
 from stallkeeper.operators.orders import documents, status
+from stallkeeper.operators.shipping.label_text import with_label_pages
 from stallkeeper.operators.shipping.postal_xml import FIELDS, parse_postal_responses
 from stallkeeper.settings import Sender
 
@@ -77,6 +78,19 @@ def label_content_validation(calls: DataFrame, orders: DataFrame) -> DataFrame:
     return checked.select("call_id", "order_id", "postal_ok", "name_ok", "pin_ok", _is_valid().alias("valid"))
 
 
+def label_file_validation(files: DataFrame) -> DataFrame:
+    """The pin check on label files: calls with their `response_body` and the PDF in `content`."""
+    checked = validate_label_text(with_label_pages(parse_postal_responses(files)))
+    return checked.select(
+        "call_id",
+        "order_id",
+        "tracking_pin",
+        F.size("label_pages").alias("pages"),
+        F.array_join("label_pages", "\f").alias("text"),
+        "pin_ok",
+    )
+
+
 def label_outcomes(queue: DataFrame, calls: DataFrame, max_attempts: int = 3) -> DataFrame:
     """The outcome of each queued order, decided by its first attempt that yielded a label.
 

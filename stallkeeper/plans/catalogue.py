@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from stallkeeper.operators.catalogue import forecast, inventory, offers, products
 from stallkeeper.operators.core.sequences import highest_id
 from stallkeeper.plans import journal
-from stallkeeper.plans.inputs import new_commands
+from stallkeeper.plans.inputs import files_at, new_commands
 from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.sources.files import read_json_documents, write_json_documents
 from stallkeeper.sources.schemas import TABLES
 from stallkeeper.sources.warehouse import Run
 
 
+@job
+def import_catalogue(run: Run, path: str) -> None:
+    """Make the hand-kept JSON catalogue at `path` the catalogue table. A file without products is an error."""
+    catalogue = products.catalogue_from_documents(files_at(run.spark, "catalogue", path))
+    if catalogue.isEmpty():
+        raise ValueError(f"{path} holds no readable list of products")
+    _write_catalogue(run, catalogue)
+
+
 @job
 def add_variants(run: Run, catalogue_path: str | None = None) -> None:
     """Apply the new add commands to the catalogue. Returns each command's outcome.

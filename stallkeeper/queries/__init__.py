@@ -1,16 +1,19 @@
-"""Every report, job and stream as a function of `(spark, data_dir)` that returns one DataFrame.
+"""Every report, job and stream as a function of `(spark, data)` that returns one DataFrame.
 
-`data_dir` holds a snapshot of the source tables. A job or a stream is given a trial run on it: it
-does all its work, in a new warehouse in scratch space, and the snapshot stays untouched.
+`data` is the folder of the source tables. A job or a stream is given a trial run on them: it does
+all its work, but in a new warehouse in scratch space. A report also accepts a `Warehouse`, and then
+sees what jobs have written there.
 
 Beside a query may lie a `.sql` file that states its result for DuckDB. The tests compare the two.
 """
 
+import inspect
+import pkgutil
 from collections.abc import Callable
 from datetime import UTC, datetime
-from importlib import resources
+from importlib import import_module, resources
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stallkeeper.session import scratch_folder
@@ -18,23 +21,48 @@ from stallkeeper.sources.tables import SourceTables
 from stallkeeper.sources.warehouse import Warehouse
 from stallkeeper.streaming.runner import Pace
 
+Data = str | SourceTables | Warehouse
+
 # The clock of a query that is given none. It is fixed so that results can be reproduced.
 DEFAULT_CLOCK = datetime(2025, 7, 1, tzinfo=UTC)
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """An empty warehouse on top of the snapshot. It lasts as long as the application."""
-    return Warehouse(SourceTables(spark, data_dir), scratch_folder(spark))
+def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
+    """The named tables, in the order given."""
+    tables = _tables(spark, data)
+    return [tables.read(name) for name in names]
+
 
+def trial_warehouse(spark: SparkSession, data: Data) -> Warehouse:
+    """An empty warehouse on top of the source tables. It lasts as long as the application."""
+    if isinstance(data, Warehouse):
+        raise ValueError("A trial run starts from source tables. To change a warehouse, run the job itself.")
+    return Warehouse(_tables(spark, data), scratch_folder(spark))
 
-def after_stream(start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
-    """A trial warehouse after a stream has worked through the whole snapshot."""
-    warehouse = trial_warehouse(spark, data_dir)
+
+def after_stream(start: Callable[..., StreamingQuery], spark: SparkSession, data: Data, as_of: datetime) -> Warehouse:
+    """A trial warehouse after a stream has worked through all of its source."""
+    warehouse = trial_warehouse(spark, data)
     start(warehouse, Pace(as_of=as_of)).awaitTermination()
     return warehouse
 
 
+def all_queries() -> list[Callable[..., DataFrame]]:
+    """The public functions of the packages below this one."""
+    packages = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return [
+        function
+        for package in packages
+        for name, function in vars(package).items()
+        if inspect.isfunction(function) and function.__module__ == package.__name__ and not name.startswith("_")
+    ]
+
+
 def sql_of(query: Callable) -> str | None:
     """The SQL statement of a query's result, if it has one."""
     statement = resources.files(query.__module__) / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
+
+
+def _tables(spark: SparkSession, data: Data) -> SourceTables | Warehouse:
+    return data if isinstance(data, SourceTables | Warehouse) else SourceTables(spark, data)

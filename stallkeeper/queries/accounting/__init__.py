@@ -4,78 +4,89 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallkeeper.operators.accounting import profitability, reconciliation, settlement
+from stallkeeper.operators.accounting import profitability, reconciliation, settlement, transactions
 from stallkeeper.operators.accounting.ledger import parse_ledger
 from stallkeeper.plans import accounting as jobs
-from stallkeeper.queries import DEFAULT_CLOCK, after_stream, trial_warehouse
-from stallkeeper.sources.tables import read_tables
+from stallkeeper.queries import DEFAULT_CLOCK, Data, after_stream, read_tables, trial_warehouse
 from stallkeeper.streaming.orders import stream_order_revenue
 
 
-def order_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_financials(spark: SparkSession, data: Data) -> DataFrame:
     """What each order earned after commission and refunds."""
-    return settlement.order_financials(parse_ledger(*read_tables(spark, data_dir, "ledger_entries")))
+    return settlement.order_financials(parse_ledger(*read_tables(spark, data, "ledger_entries")))
 
 
-def settlement_analysis(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def settlement_analysis(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Write every order's statement, and return the totals."""
-    return jobs.analyse_settlement(trial_warehouse(spark, data_dir), as_of)
+    return jobs.analyse_settlement(trial_warehouse(spark, data), as_of)
 
 
-def order_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_statements(spark: SparkSession, data: Data) -> DataFrame:
+    """Each order's statement as nested pages: its totals and its ledger rows in input order."""
+    (raw,) = read_tables(spark, data, "ledger_entries")
+    return settlement.order_statements(raw, settlement.order_financials(parse_ledger(raw)))
+
+
+def order_statement_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Each order's ledger rows with their effect on net revenue and its running total."""
-    return settlement.order_statement_lines(parse_ledger(*read_tables(spark, data_dir, "ledger_entries")))
+    return settlement.order_statement_lines(parse_ledger(*read_tables(spark, data, "ledger_entries")))
 
 
-def tax_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def tax_summary(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Sales tax collected by tax code, per month and in total."""
-    return jobs.summarize_taxes(trial_warehouse(spark, data_dir), as_of)
+    return jobs.summarize_taxes(trial_warehouse(spark, data), as_of)
 
 
-def ledger_file_ingest(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def ledger_file_ingest(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Load the ledger downloads, and list their records with what could not be read."""
-    records = jobs.ingest_ledger_files(trial_warehouse(spark, data_dir), as_of)
+    records = jobs.ingest_ledger_files(trial_warehouse(spark, data), as_of)
     return records.select("file_id", "record_no", "order_id", "entry_type", "description", "amount", "created_at", "problem")
 
 
-def transaction_feed_landing(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def transaction_feed_landing(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Collect the last 30 days of the transaction feed, each transaction once."""
-    return jobs.land_transactions(trial_warehouse(spark, data_dir), as_of).select(
+    return jobs.land_transactions(trial_warehouse(spark, data), as_of).select(
         "transaction_id", "transaction_type", "amount", "payment_state", "created_at", "order_id", "order_line_id", "tax_code"
     )
 
 
-def feed_settlement_analysis(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def normalize_api_ledger(spark: SparkSession, data: Data) -> DataFrame:
+    """The transaction feed in the columns and the wording of a ledger download."""
+    latest = transactions.latest_transactions(*read_tables(spark, data, "landed_files"))
+    return transactions.as_ledger_text(transactions.normalize_api_ledger(latest))
+
+
+def feed_settlement_analysis(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Turn the transaction feed into a ledger, and return each order's totals."""
-    return jobs.analyse_feed_settlement(trial_warehouse(spark, data_dir), as_of)
+    return jobs.analyse_feed_settlement(trial_warehouse(spark, data), as_of)
 
 
-def order_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_ledger_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """What each order is worth against what the marketplace booked for it."""
-    return reconciliation.order_ledger_reconciliation(*read_tables(spark, data_dir, "shop_orders", "ledger_entries"))
+    return reconciliation.order_ledger_reconciliation(*read_tables(spark, data, "shop_orders", "ledger_entries"))
 
 
-def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payout_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Each billing cycle's payout against its activity."""
-    return reconciliation.payout_reconciliation(*read_tables(spark, data_dir, "ledger_entries"))
+    return reconciliation.payout_reconciliation(*read_tables(spark, data, "ledger_entries"))
 
 
-def ledger_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_balance_breaks(spark: SparkSession, data: Data) -> DataFrame:
     """Where the printed balance does not follow from the amounts: rows were lost, doubled or altered."""
-    return reconciliation.ledger_balance_breaks(*read_tables(spark, data_dir, "ledger_entries"))
+    return reconciliation.ledger_balance_breaks(*read_tables(spark, data, "ledger_entries"))
 
 
-def sku_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_profitability(spark: SparkSession, data: Data) -> DataFrame:
     """Net revenue per product variant."""
-    raw, orders, listings = read_tables(spark, data_dir, "ledger_entries", "shop_orders", "shop_listings")
+    raw, orders, listings = read_tables(spark, data, "ledger_entries", "shop_orders", "shop_listings")
     return profitability.sku_profitability(parse_ledger(raw), orders, listings)
 
 
-def refund_risk_scores(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def refund_risk_scores(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Learn from past refunds, and give every order its probability of being refunded."""
-    return jobs.train_refund_risk(trial_warehouse(spark, data_dir), as_of)
+    return jobs.train_refund_risk(trial_warehouse(spark, data), as_of)
 
 
-def stream_order_financials(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def stream_order_financials(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each order's net revenue after the ledger has been streamed."""
-    return after_stream(stream_order_revenue, spark, data_dir, as_of).read("order_revenue")
+    return after_stream(stream_order_revenue, spark, data, as_of).read("order_revenue")

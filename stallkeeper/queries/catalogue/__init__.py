@@ -7,77 +7,76 @@ from pyspark.sql import DataFrame, SparkSession
 from stallkeeper.operators.catalogue import inventory, listings, offers, products
 from stallkeeper.operators.orders.documents import explode_order_lines
 from stallkeeper.plans import catalogue as jobs
-from stallkeeper.queries import DEFAULT_CLOCK, trial_warehouse
-from stallkeeper.sources.tables import read_tables
+from stallkeeper.queries import DEFAULT_CLOCK, Data, read_tables, trial_warehouse
 
 
-def catalogue_add_variants(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def catalogue_add_variants(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Apply the add commands to the catalogue, and return each one's outcome."""
-    return jobs.add_variants(trial_warehouse(spark, data_dir), as_of).drop("product_no")
+    return jobs.add_variants(trial_warehouse(spark, data), as_of).drop("product_no")
 
 
-def catalogue_update_attributes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def catalogue_update_attributes(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Apply the update commands to the catalogue, and return every variant's attributes afterwards."""
-    variants = jobs.update_attributes(trial_warehouse(spark, data_dir), as_of)
+    variants = jobs.update_attributes(trial_warehouse(spark, data), as_of)
     return variants.select("product_no", "variant_no", "variant.sku", "variant.attributes.*", "commands")
 
 
-def catalogue_variant_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_variant_list(spark: SparkSession, data: Data) -> DataFrame:
     """The catalogue as one row per variant, with the required fields that each lacks."""
-    return products.variant_list(*read_tables(spark, data_dir, "catalogue_products"))
+    return products.variant_list(*read_tables(spark, data, "catalogue_products"))
 
 
-def offer_upsert(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def offer_upsert(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Apply the offer commands, and return each SKU's price and stock."""
-    return jobs.apply_offers(trial_warehouse(spark, data_dir), as_of)
+    return jobs.apply_offers(trial_warehouse(spark, data), as_of)
 
 
-def offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each SKU's price and stock as periods of validity."""
-    return offers.offer_history(*read_tables(spark, data_dir, "catalogue_commands", "catalogue_products"))
+    return offers.offer_history(*read_tables(spark, data, "catalogue_commands", "catalogue_products"))
 
 
-def order_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_price_check(spark: SparkSession, data: Data) -> DataFrame:
     """Each order line's price against the offer in force when it was ordered."""
-    return offers.order_price_check(*read_tables(spark, data_dir, "shop_orders", "catalogue_commands"))
+    return offers.order_price_check(*read_tables(spark, data, "shop_orders", "catalogue_commands"))
 
 
-def stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_position(spark: SparkSession, data: Data) -> DataFrame:
     """Each SKU's stock less what was ordered since it was set, to find oversold ones."""
-    return offers.stock_position(*read_tables(spark, data_dir, "catalogue_commands", "shop_orders", "order_status_history"))
+    return offers.stock_position(*read_tables(spark, data, "catalogue_commands", "shop_orders", "order_status_history"))
 
 
-def inventory_master_load(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def inventory_master_load(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Load the new components and base products, and return each command's outcome and id."""
-    return jobs.load_inventory_masters(trial_warehouse(spark, data_dir), as_of).drop("reason")
+    return jobs.load_inventory_masters(trial_warehouse(spark, data), as_of).drop("reason")
 
 
-def component_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The proposed component names against the known components, to see duplicates before they are added."""
-    commands, listed = read_tables(spark, data_dir, "catalogue_commands", "shop_listings")
+    commands, listed = read_tables(spark, data, "catalogue_commands", "shop_listings")
     return inventory.lookup_components(commands, inventory.listed_components(listed))
 
 
-def shop_sku_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_sku_resolution(spark: SparkSession, data: Data) -> DataFrame:
     """Each order line's canonical variant and base product."""
-    return listings.resolve_shop_skus(*_lines_and_listings(spark, data_dir))
+    return listings.resolve_shop_skus(*_lines_and_listings(spark, data))
 
 
-def listing_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_price_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """How the listings of one variant sell against each other."""
-    return listings.listing_price_comparison(*_lines_and_listings(spark, data_dir))
+    return listings.listing_price_comparison(*_lines_and_listings(spark, data))
 
 
-def component_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_demand(spark: SparkSession, data: Data) -> DataFrame:
     """The components that each order needs."""
-    return inventory.component_demand(*_lines_and_listings(spark, data_dir))
+    return inventory.component_demand(*_lines_and_listings(spark, data))
 
 
-def component_demand_forecast(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def component_demand_forecast(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each component's demand in the next four weeks, with a backtest on the last four."""
-    return jobs.forecast_component_demand(trial_warehouse(spark, data_dir), as_of).drop("mean_units")
+    return jobs.forecast_component_demand(trial_warehouse(spark, data), as_of).drop("mean_units")
 
 
-def _lines_and_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    orders, listed = read_tables(spark, data_dir, "shop_orders", "shop_listings")
+def _lines_and_listings(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
+    orders, listed = read_tables(spark, data, "shop_orders", "shop_listings")
     return explode_order_lines(orders), listed

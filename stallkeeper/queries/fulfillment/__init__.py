@@ -6,30 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallkeeper.operators.fulfillment import work_orders as benches
 from stallkeeper.plans.fulfillment import replay_packing_sessions
-from stallkeeper.queries import DEFAULT_CLOCK, after_stream, trial_warehouse
-from stallkeeper.sources.tables import read_tables
+from stallkeeper.queries import DEFAULT_CLOCK, Data, after_stream, read_tables, trial_warehouse
 from stallkeeper.streaming.fulfillment import stream_packing_sessions
 
 
-def work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The barcodes that a bench must scan for each order."""
-    return benches.work_orders(_requirements(spark, data_dir))
+    return benches.work_orders(_requirements(spark, data))
 
 
-def fulfillment_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfillment_readiness(spark: SparkSession, data: Data) -> DataFrame:
     """Which begun orders have had every component scanned, and what the others lack."""
-    return benches.fulfillment_readiness(_requirements(spark, data_dir), *read_tables(spark, data_dir, "scan_events"))
+    return benches.fulfillment_readiness(_requirements(spark, data), *read_tables(spark, data, "scan_events"))
 
 
-def fulfillment_session_replay(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def fulfillment_session_replay(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The answer to every start, scan and finalize request."""
-    return replay_packing_sessions(trial_warehouse(spark, data_dir), as_of).drop("slot")
+    return replay_packing_sessions(trial_warehouse(spark, data), as_of).drop("slot")
 
 
-def stream_fulfillment_sessions(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def stream_fulfillment_sessions(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each order's packing sessions after the benches' requests have been streamed."""
-    return after_stream(stream_packing_sessions, spark, data_dir, as_of).read("packing_sessions").drop("last_finalize_id")
+    return after_stream(stream_packing_sessions, spark, data, as_of).read("packing_sessions").drop("last_finalize_id")
 
 
-def _requirements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return benches.order_requirements(*read_tables(spark, data_dir, "shop_orders", "catalogue_products"))
+def _requirements(spark: SparkSession, data: Data) -> DataFrame:
+    return benches.order_requirements(*read_tables(spark, data, "shop_orders", "catalogue_products"))

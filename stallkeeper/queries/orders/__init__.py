@@ -8,125 +8,124 @@ from stallkeeper.functions.times import in_utc
 from stallkeeper.operators.orders import acceptance, buyers, intake, monitoring, overview, status, timeline
 from stallkeeper.plans import orders as jobs
 from stallkeeper.plans.cycles import order_cycle
-from stallkeeper.queries import DEFAULT_CLOCK, after_stream, trial_warehouse
-from stallkeeper.sources.tables import read_tables
+from stallkeeper.queries import DEFAULT_CLOCK, Data, after_stream, read_tables, trial_warehouse
 from stallkeeper.streaming import orders as streams
 
 
-def order_import(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def order_import(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Import the feed's orders that await shipment, and return the merged orders table."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     imported = jobs.import_orders(warehouse, as_of)
     return intake.import_report(warehouse.read("shop_orders"), imported)
 
 
-def order_acceptance_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def order_acceptance_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Accept the pending orders, and return each one's outcome."""
-    return jobs.accept_orders(trial_warehouse(spark, data_dir), as_of).select("order_id", "outcome", "polls_used", "last_state")
+    return jobs.accept_orders(trial_warehouse(spark, data), as_of).select("order_id", "outcome", "polls_used", "last_state")
 
 
-def order_cycle_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def order_cycle_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Run acceptance, postal labels, tracking and message sync, and return what each did to each order."""
-    return order_cycle(trial_warehouse(spark, data_dir), as_of).report
+    return order_cycle(trial_warehouse(spark, data), as_of).report
 
 
-def legacy_order_migration(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def legacy_order_migration(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Migrate the old JSON order files, and return every order's status and document afterwards."""
-    return jobs.migrate_legacy_orders(trial_warehouse(spark, data_dir), as_of).drop("status_before")
+    return jobs.migrate_legacy_orders(trial_warehouse(spark, data), as_of).drop("status_before")
 
 
-def clear_shipped_orders(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def clear_shipped_orders(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Remove labelled orders from the pending list, and return the documents that stay."""
-    return jobs.clear_shipped_orders(trial_warehouse(spark, data_dir), as_of).drop("raw_order_data")
+    return jobs.clear_shipped_orders(trial_warehouse(spark, data), as_of).drop("raw_order_data")
 
 
-def order_line_table(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def order_line_table(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Build the order lines table from the order documents."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     jobs.build_order_lines(warehouse, as_of)
     return warehouse.read("order_lines").drop("raw_line_data")
 
 
-def acceptance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def acceptance_requests(spark: SparkSession, data: Data) -> DataFrame:
     """The request that accepts each pending order."""
-    queue = status.orders_pending_acceptance(*read_tables(spark, data_dir, "shop_orders", "order_status_history"))
+    queue = status.orders_pending_acceptance(*read_tables(spark, data, "shop_orders", "order_status_history"))
     return acceptance.acceptance_requests(queue).select("order_id", "path", "body", "line_count")
 
 
-def current_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_order_status(spark: SparkSession, data: Data) -> DataFrame:
     """Each order's newest status event."""
-    (history,) = read_tables(spark, data_dir, "order_status_history")
+    (history,) = read_tables(spark, data, "order_status_history")
     return status.latest_status(history, ("status", "notes", "changed_at", "history_id"))
 
 
-def order_work_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_work_queues(spark: SparkSession, data: Data) -> DataFrame:
     """The orders that wait for acceptance, for a label or for a tracking update."""
-    return status.order_work_queues(*read_tables(spark, data_dir, "shop_orders", "order_status_history", "shipments"))
+    return status.order_work_queues(*read_tables(spark, data, "shop_orders", "order_status_history", "shipments"))
 
 
-def order_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_overview(spark: SparkSession, data: Data) -> DataFrame:
     """One line per order for the service desk."""
     names = ("shop_orders", "order_status_history", "shipments", "ledger_entries", "support_messages", "api_calls")
-    return overview.order_overview(*read_tables(spark, data_dir, *names))
+    return overview.order_overview(*read_tables(spark, data, *names))
 
 
-def call_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_audit_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Daily counts of calls and failures per service and endpoint."""
-    return monitoring.call_audit_summary(*read_tables(spark, data_dir, "api_calls"))
+    return monitoring.call_audit_summary(*read_tables(spark, data, "api_calls"))
 
 
-def failure_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_review_queue(spark: SparkSession, data: Data) -> DataFrame:
     """The orders that need a person after a failed step."""
-    return monitoring.failure_review_queue(*read_tables(spark, data_dir, "order_status_history", "api_calls"))
+    return monitoring.failure_review_queue(*read_tables(spark, data, "order_status_history", "api_calls"))
 
 
-def api_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_outage_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """Outages of the marketplace and the carriers, as unbroken runs of failed calls."""
-    return monitoring.outage_episodes(*read_tables(spark, data_dir, "api_calls"))
+    return monitoring.outage_episodes(*read_tables(spark, data, "api_calls"))
 
 
-def status_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transition_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The moves between statuses with their durations, flagging those that no job makes."""
-    return timeline.status_transition_audit(*read_tables(spark, data_dir, "order_status_history"))
+    return timeline.status_transition_audit(*read_tables(spark, data, "order_status_history"))
 
 
-def daily_status_backlog(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def daily_status_backlog(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The orders in each status at the end of every day of the year so far."""
     yesterday = in_utc(as_of).date() - timedelta(days=1)
-    (history,) = read_tables(spark, data_dir, "order_status_history")
+    (history,) = read_tables(spark, data, "order_status_history")
     return timeline.daily_status_backlog(history, yesterday.replace(month=1, day=1), yesterday)
 
 
-def shipping_deadline_compliance(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def shipping_deadline_compliance(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Every order against its shipping deadline."""
-    return timeline.shipping_deadline_compliance(*read_tables(spark, data_dir, "shop_orders", "order_status_history"), as_of)
+    return timeline.shipping_deadline_compliance(*read_tables(spark, data, "shop_orders", "order_status_history"), as_of)
 
 
-def approx_time_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_time_to_ship(spark: SparkSession, data: Data) -> DataFrame:
     """The median and the tail of the time from acceptance to shipping, by week and carrier."""
-    return timeline.time_to_ship(*read_tables(spark, data_dir, "order_status_history", "shipments"))
+    return timeline.time_to_ship(*read_tables(spark, data, "order_status_history", "shipments"))
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct buyers by month and province, with subtotals."""
-    return buyers.distinct_buyers(*read_tables(spark, data_dir, "shop_orders"))
+    return buyers.distinct_buyers(*read_tables(spark, data, "shop_orders"))
 
 
-def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Buyer accounts grouped into households by shared phones and emails."""
-    return buyers.customer_identity_groups(*read_tables(spark, data_dir, "shop_orders"))
+    return buyers.customer_identity_groups(*read_tables(spark, data, "shop_orders"))
 
 
-def stream_order_import(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def stream_order_import(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The orders that streaming the feed inserts."""
-    return after_stream(streams.stream_order_import, spark, data_dir, as_of).read("order_deliveries").drop("record_no")
+    return after_stream(streams.stream_order_import, spark, data, as_of).read("order_deliveries").drop("record_no")
 
 
-def stream_order_queues(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def stream_order_queues(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each order's status and queue after the status log has been streamed."""
-    return after_stream(streams.stream_order_queues, spark, data_dir, as_of).read("order_queues")
+    return after_stream(streams.stream_order_queues, spark, data, as_of).read("order_queues")
 
 
-def stream_api_failure_rates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def stream_api_failure_rates(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each service's sliding failure rate after the call log has been streamed."""
-    return after_stream(streams.stream_failure_rates, spark, data_dir, as_of).read("failure_rates")
+    return after_stream(streams.stream_failure_rates, spark, data, as_of).read("failure_rates")

@@ -5,16 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stallkeeper.plans import upkeep
-from stallkeeper.queries import DEFAULT_CLOCK, trial_warehouse
+from stallkeeper.queries import DEFAULT_CLOCK, Data, trial_warehouse
 
 
-def constraint_violations(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def constraint_violations(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The rows that break a foreign key, unique, not-null or length rule."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     upkeep.check_constraints(warehouse, as_of)
     return warehouse.read("constraint_violations")
 
 
-def landed_json_audit(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def landed_json_audit(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Whether each landed JSON file is readable, of the right shape and not a second copy."""
-    return upkeep.audit_landed_json(trial_warehouse(spark, data_dir), as_of)
+    return upkeep.audit_landed_json(trial_warehouse(spark, data), as_of)

@@ -10,105 +10,118 @@ from stallkeeper.operators.shipping import export, manifest, postal, tracking
 from stallkeeper.plans import exports as export_jobs
 from stallkeeper.plans import shipping as jobs
 from stallkeeper.plans.cycles import courier_cycle
-from stallkeeper.queries import DEFAULT_CLOCK, trial_warehouse
+from stallkeeper.queries import DEFAULT_CLOCK, Data, read_tables, trial_warehouse
 from stallkeeper.settings import Sender
-from stallkeeper.sources.tables import read_tables
 
 
-def postal_label_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def postal_label_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Create and check postal labels for the shippable orders, and return each one's outcome."""
-    outcomes = jobs.create_postal_labels(trial_warehouse(spark, data_dir), as_of)
+    outcomes = jobs.create_postal_labels(trial_warehouse(spark, data), as_of)
     return outcomes.select("order_id", "outcome", "attempts", "tracking_pin", "label_url", "failed_process")
 
 
-def postal_shipment_requests(spark: SparkSession, data_dir: str, sender: Sender = Sender()) -> DataFrame:
+def postal_shipment_requests(spark: SparkSession, data: Data, sender: Sender = Sender()) -> DataFrame:
     """The postal carrier's XML request for each shippable order."""
-    queue = status.shippable_orders(*read_tables(spark, data_dir, "shop_orders", "order_status_history", "shipments"))
+    queue = status.shippable_orders(*read_tables(spark, data, "shop_orders", "order_status_history", "shipments"))
     return postal.postal_shipment_requests(queue, sender)
 
 
-def postal_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def postal_response_fields(spark: SparkSession, data: Data) -> DataFrame:
     """The postal carrier's logged XML answers as columns."""
-    return postal.postal_response_fields(*read_tables(spark, data_dir, "api_calls"))
+    return postal.postal_response_fields(*read_tables(spark, data, "api_calls"))
 
 
-def label_content_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_content_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Every fetched postal label checked against its order."""
-    return postal.label_content_validation(*read_tables(spark, data_dir, "api_calls", "shop_orders"))
+    return postal.label_content_validation(*read_tables(spark, data, "api_calls", "shop_orders"))
 
 
-def unused_postal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def unused_postal_labels(spark: SparkSession, data: Data) -> DataFrame:
     """Postal labels that were paid for but are on no shipment."""
-    return postal.unused_postal_labels(*read_tables(spark, data_dir, "api_calls", "shipments"))
+    return postal.unused_postal_labels(*read_tables(spark, data, "api_calls", "shipments"))
 
 
-def tracking_update_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def tracking_update_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Report the labelled shipments to the marketplace, and return each one's outcome."""
-    return jobs.update_tracking(trial_warehouse(spark, data_dir), as_of).drop("details", "call_ids")
+    return jobs.update_tracking(trial_warehouse(spark, data), as_of).drop("details", "call_ids")
 
 
-def tracking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracking_requests(spark: SparkSession, data: Data) -> DataFrame:
     """The marketplace's tracking update for each labelled shipment."""
-    queue = status.shipments_awaiting_tracking(*read_tables(spark, data_dir, "shipments", "order_status_history"))
+    queue = status.shipments_awaiting_tracking(*read_tables(spark, data, "shipments", "order_status_history"))
     return tracking.tracking_requests(queue).select("shipment_id", "order_id", "carrier", "path", "body")
 
 
-def courier_label_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def courier_label_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Create courier labels for the shippable orders, and return each one's outcome."""
-    outcomes = jobs.create_courier_labels(trial_warehouse(spark, data_dir), as_of)
+    outcomes = jobs.create_courier_labels(trial_warehouse(spark, data), as_of)
     return outcomes.select("order_id", "outcome", "tracking_pin", "label_file", F.size("events").alias("events_appended"))
 
 
-def courier_cycle_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def courier_cycle_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Import new orders, label everything shippable with the courier, and return each order's outcome."""
-    return courier_cycle(trial_warehouse(spark, data_dir), as_of).report
+    return courier_cycle(trial_warehouse(spark, data), as_of).report
 
 
-def courier_shipment_requests(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def run_summary(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """How many orders each stage of a courier cycle found, and how many of them succeeded and failed."""
+    warehouse = trial_warehouse(spark, data)
+    courier_cycle(warehouse, as_of)
+    return warehouse.read("run_summaries").drop("recorded_at")
+
+
+def courier_shipment_requests(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Write the courier's requests for orders and export rows, and return what each one ships."""
-    return jobs.request_courier_shipments(trial_warehouse(spark, data_dir), as_of)
+    return jobs.request_courier_shipments(trial_warehouse(spark, data), as_of)
 
 
-def courier_label_archive(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def courier_label_archive(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Archive the courier's labels and answers, and return the archive's index."""
-    return jobs.archive_courier_labels(trial_warehouse(spark, data_dir), as_of).drop("content")
+    return jobs.archive_courier_labels(trial_warehouse(spark, data), as_of).drop("content")
 
 
-def bulk_shipment_cancellation(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def bulk_shipment_cancellation(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Cancel the shipments named in the landed lists, and return each one's outcome."""
-    return jobs.cancel_shipments(trial_warehouse(spark, data_dir), as_of).drop("details", "call_ids")
+    return jobs.cancel_shipments(trial_warehouse(spark, data), as_of).drop("details", "call_ids")
 
 
-def cancellation_requests(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def cancellation_requests(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Write the cancellation requests, and return what became of each listed identifier."""
-    targets = jobs.request_cancellations(trial_warehouse(spark, data_dir), as_of)
+    targets = jobs.request_cancellations(trial_warehouse(spark, data), as_of)
     return targets.select("id_type", "identifier", "shipment_id", "disposition", "void_url", "refund_url")
 
 
-def order_export_file_ingest(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def order_export_file_ingest(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Load the landed order exports, and list their records."""
-    rows = export_jobs.ingest_order_exports(trial_warehouse(spark, data_dir), as_of)
+    rows = export_jobs.ingest_order_exports(trial_warehouse(spark, data), as_of)
     cells = ("order_number", "status", "offer_sku", "details", "quantity", "ship_zip", "ship_phone", "ship_info")
     return rows.select("file_id", "record_no", *cells, export.awaiting_shipment().alias("awaiting"))
 
 
-def export_label_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def export_label_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Label the export's awaiting rows with the courier, and return all rows with their new status."""
-    rows = export_jobs.label_order_export(trial_warehouse(spark, data_dir), as_of)
+    rows = export_jobs.label_order_export(trial_warehouse(spark, data), as_of)
     return rows.select("order_number", "order_line_no", "status", "tracking_number", "label_file")
 
 
-def courier_manifest_export(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def courier_manifest_export(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Write the courier's import file from the order export, and return the fields that vary by row."""
-    return export_jobs.export_courier_manifest(trial_warehouse(spark, data_dir), as_of)
+    return export_jobs.export_courier_manifest(trial_warehouse(spark, data), as_of)
+
+
+def remap_skus(spark: SparkSession, data: Data) -> DataFrame:
+    """Each export row's listed SKU beside the one that the manifest prints for it."""
+    rows, files = read_tables(spark, data, "order_export", "landed_files")
+    mapped = manifest.remap_skus(rows.withColumn("listed_sku", F.col("offer_sku")), manifest.sku_mapping(files))
+    return mapped.select("order_number", "order_line_no", "listed_sku", F.col("offer_sku").alias("printed_sku"))
 
 
-def address_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_mismatches(spark: SparkSession, data: Data) -> DataFrame:
     """Export rows whose shipping name or street differs from the billing one."""
-    return export.address_mismatches(*read_tables(spark, data_dir, "order_export"))
+    return export.address_mismatches(*read_tables(spark, data, "order_export"))
 
 
-def already_exported_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def already_exported_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Orders of the export that an earlier manifest held."""
-    rows, files = read_tables(spark, data_dir, "order_export", "landed_files")
+    rows, files = read_tables(spark, data, "order_export", "landed_files")
     return manifest.already_exported(rows, manifest.landed_export_history(files))

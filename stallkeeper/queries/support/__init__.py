@@ -9,99 +9,104 @@ from stallkeeper.functions.columns import is_true, or_zero
 from stallkeeper.operators.shipping.export import awaiting_order_ids
 from stallkeeper.operators.support import answers, inbox, messages, replies, similar
 from stallkeeper.plans import support as jobs
-from stallkeeper.queries import DEFAULT_CLOCK, after_stream, trial_warehouse
+from stallkeeper.queries import DEFAULT_CLOCK, Data, after_stream, read_tables, trial_warehouse
 from stallkeeper.settings import AutoReplies
-from stallkeeper.sources.tables import read_tables
 from stallkeeper.streaming import support as streams
 
 
-def message_sync(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def message_sync(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Sync the thread feed, and return every conversation with the number of messages it gained."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     gained = jobs.sync_messages(warehouse, as_of).groupBy("thread_id").agg(F.count("*").alias("new_messages"))
     threads = warehouse.read("support_conversations").drop("updated_at")
     return threads.join(gained, "thread_id", "left").withColumn("new_messages", or_zero("new_messages"))
 
 
-def thread_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def thread_feed_messages(spark: SparkSession, data: Data) -> DataFrame:
     """The thread feed as one row per delivered message."""
-    return messages.messages_with_sender(messages.flatten_threads(*read_tables(spark, data_dir, "landed_files")))
+    return messages.messages_with_sender(messages.flatten_threads(*read_tables(spark, data, "landed_files")))
 
 
-def customer_directory_merge(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def customer_directory_merge(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Add the feed's unseen senders to the customers, and return the merged directory."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     added = jobs.merge_customer_directory(warehouse, as_of).select("customer_id", F.lit(True).alias("is_new"))
     return warehouse.read("support_customers").join(added, "customer_id", "left").withColumn("is_new", is_true("is_new"))
 
 
 def auto_reply_run(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK, auto_replies: AutoReplies = AutoReplies()
+    spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK, auto_replies: AutoReplies = AutoReplies()
 ) -> DataFrame:
     """Send canned replies to waiting customers, and return who got which."""
-    sent = jobs.send_auto_replies(trial_warehouse(spark, data_dir), as_of, auto_replies=auto_replies)
+    sent = jobs.send_auto_replies(trial_warehouse(spark, data), as_of, auto_replies=auto_replies)
     return sent.drop("order_id", "subject")
 
 
-def manual_reply_posting(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def manual_reply_posting(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Post staff's replies, and return each one's outcome."""
-    return jobs.post_staff_replies(trial_warehouse(spark, data_dir), as_of).drop("order_id", "subject")
+    return jobs.post_staff_replies(trial_warehouse(spark, data), as_of).drop("order_id", "subject")
 
 
-def order_status_answers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def order_status_answers(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Answer the open questions about an order's status, or hand them to a person."""
-    return jobs.answer_status_questions(trial_warehouse(spark, data_dir), as_of)
+    return jobs.answer_status_questions(trial_warehouse(spark, data), as_of)
 
 
-def conversation_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_inbox(spark: SparkSession, data: Data) -> DataFrame:
     """Every conversation with a snippet of its newest message, most recently active first."""
-    return inbox.conversation_inbox(*read_tables(spark, data_dir, "support_messages"))
+    return inbox.conversation_inbox(*read_tables(spark, data, "support_messages"))
 
 
-def order_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_message(spark: SparkSession, data: Data) -> DataFrame:
+    """The whole newest message of every conversation."""
+    newest = inbox.latest_message(*read_tables(spark, data, "support_messages"))
+    return newest.select("thread_id", "message_id", "sender_type", "sent_at", "body")
+
+
+def order_conversations(spark: SparkSession, data: Data) -> DataFrame:
     """The conversations about orders that await shipment, for staff to read before packing."""
-    stored, export = read_tables(spark, data_dir, "support_messages", "order_export")
+    stored, export = read_tables(spark, data, "support_messages", "order_export")
     return inbox.conversations_for_orders(stored, awaiting_order_ids(export))
 
 
-def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_transcripts(spark: SparkSession, data: Data) -> DataFrame:
     """Every conversation's messages in reading order."""
-    return inbox.conversation_transcripts(*read_tables(spark, data_dir, "support_messages"))
+    return inbox.conversation_transcripts(*read_tables(spark, data, "support_messages"))
 
 
 def support_response_times(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK, auto_replies: AutoReplies = AutoReplies()
+    spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK, auto_replies: AutoReplies = AutoReplies()
 ) -> DataFrame:
     """How long customers waited for a person, against the delay after which the robot answers."""
-    return inbox.response_times(*read_tables(spark, data_dir, "support_messages"), as_of, auto_replies.delay)
+    return inbox.response_times(*read_tables(spark, data, "support_messages"), as_of, auto_replies.delay)
 
 
-def message_intent_triage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def message_intent_triage(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Learn intents from the labelled messages, and route every customer message."""
-    return jobs.train_intent_triage(trial_warehouse(spark, data_dir), as_of).drop("intent")
+    return jobs.train_intent_triage(trial_warehouse(spark, data), as_of).drop("intent")
 
 
-def similar_question_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_question_retrieval(spark: SparkSession, data: Data) -> DataFrame:
     """For each open question, a similar one that staff have answered."""
-    return similar.similar_questions(*read_tables(spark, data_dir, "support_messages"))
+    return similar.similar_questions(*read_tables(spark, data, "support_messages"))
 
 
-def reply_draft_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_draft_generation(spark: SparkSession, data: Data) -> DataFrame:
     """A draft answer to each open question, from its order's facts and a past answer."""
-    stored, *facts = read_tables(spark, data_dir, "support_messages", "shop_orders", "order_status_history", "shipments")
+    stored, *facts = read_tables(spark, data, "support_messages", "shop_orders", "order_status_history", "shipments")
     return answers.reply_drafts(stored, similar.similar_questions(stored), *facts)
 
 
-def stream_message_sync(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def stream_message_sync(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The messages that streaming the thread feed stores, each with the page it was taken from."""
-    warehouse = after_stream(streams.stream_message_sync, spark, data_dir, as_of)
+    warehouse = after_stream(streams.stream_message_sync, spark, data, as_of)
     pages = warehouse.read("message_deliveries").select("message_id", "file_id")
     return warehouse.read("support_messages").join(pages, "message_id").select(
         "external_message_id", "thread_id", "order_id", "sender_id", "sender_type", "sent_at", "body", "file_id"
     )
 
 
-def stream_auto_replies(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def stream_auto_replies(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The canned replies that are due after the messages have been streamed."""
-    decisions = after_stream(streams.stream_auto_replies, spark, data_dir, as_of).read("reply_decisions")
+    decisions = after_stream(streams.stream_auto_replies, spark, data, as_of).read("reply_decisions")
     return decisions.where(F.col("state") == replies.DUE).drop("state")

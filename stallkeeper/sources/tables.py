@@ -45,9 +45,3 @@ class SourceTables:
             folder, file_name = posixpath.split(location)
             location = posixpath.join(folder, f"{{{file_name}}}")
         return reader.parquet(location)
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The named source tables of a folder, in the order given."""
-    tables = SourceTables(spark, folder)
-    return [tables.read(name) for name in names]
