@@ -49,9 +49,8 @@ def daily_status_backlog(history: DataFrame, first_day: date, last_day: date) ->
     day in a group.
     """
     dated = history.withColumn("day", utc_date("changed_at")).where(F.col("day") <= F.lit(last_day))
-    day_ends = dated.groupBy("order_id", F.greatest("day", F.lit(first_day)).alias("day")).agg(
-        status.of_latest_event("status")
-    )
+    eve = F.date_sub(F.lit(first_day), 1)
+    day_ends = dated.groupBy("order_id", F.greatest("day", eve).alias("day")).agg(status.of_latest_event("status"))
     changes = day_ends.withColumn("before", F.lag("status").over(Window.partitionBy("order_id").orderBy("day")))
     arrival = record(status=F.col("status"), change=1, entered=1)
     departure = record(status=F.col("before"), change=-1, entered=0)
@@ -72,7 +71,7 @@ def daily_status_backlog(history: DataFrame, first_day: date, last_day: date) ->
     )
     days = levels.where(F.col("orders") > 0).withColumn("day", F.explode(F.sequence("since", "until")))
     entered = F.when(F.col("day") == F.col("since"), F.col("entered")).otherwise(0)
-    return days.select("day", "status", "orders", entered.alias("entered"))
+    return days.where(F.col("day") > eve).select("day", "status", "orders", entered.alias("entered"))
 
 
 def shipping_deadline_compliance(orders: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:

@@ -125,7 +125,7 @@ def carrier_manifest(rows: DataFrame, sender: Sender) -> DataFrame:
         "Post Dated Cheque 3": "",
         "Box Id": "",
     }
-    return rows.select(*(F.lit(value).cast("string").alias(header) for header, value in layout.items()))
+    return rows.select(*(or_empty(F.lit(value)).alias(header) for header, value in layout.items()))
 
 
 def export_history_rows(manifest: DataFrame, as_of: datetime) -> DataFrame:

@@ -15,7 +15,7 @@ SEND_TRACKING, NOT_SHIPPED_YET, HAND_TO_PERSON = "send_tracking", "not_shipped_y
 
 _LINE_BREAK_TAG = r"(?i)<br\s*/?>"
 _GREETING = r"(?iU)\A\s*(hello|hi|dear|bonjour)\b[^,.!\n]*[,.!\n]"
-_EMAIL_OR_LONG_NUMBER = r"(?<!\S)[^\s@]++@\S++|\b[A-Za-z]*+\d(?:[ ().-]{0,2}\d){4,}+[\w-]*+"
+_EMAIL_OR_LONG_NUMBER = r"(?<!\S)[^\s@]++@\S++|[+(]?\b[A-Za-z]*+\d(?:[ ().-]{0,2}\d){4,}+[\w-]*+"
 
 
 def open_questions(messages: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ ROBOT_ID, DEFAULT_STAFF_ID = "auto_reply_bot", "tech_01"
 # The states of a scheduled reply.
 DUE, WAITING, NOT_NEEDED = "due", "waiting", "not_needed"
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def auto_reply_candidates(messages: DataFrame, as_of: datetime, delay: timedelta) -> DataFrame:
     """The unread threads whose customer has waited for `delay`, with the `template` to send.
@@ -68,19 +70,32 @@ def as_messages(replies: DataFrame, message_type: str) -> DataFrame:
 
 
 def thread_activity(messages: DataFrame, delay: timedelta) -> DataFrame:
-    """Reduce each thread to one row per period of length `delay`. `messages` may be a stream.
+    """Reduce each thread to one row per period of length `delay`.
 
     Only a period's last message can go unanswered for `delay`, so this is all that the timers
     need. It merges in any order, and a thread's size is bounded by time rather than by traffic.
     """
-    timed = messages.where(is_from_person() & F.col("sent_at").isNotNull())
-    periods = timed.groupBy("thread_id", F.window("sent_at", f"{int(delay.total_seconds())} seconds")).agg(
-        F.min("sent_at").alias("first_sent_at"),
-        F.max(F.struct("sent_at", "message_id", is_from_customer().alias("is_customer"))).alias("last"),
-        F.count_if(is_from_customer()).alias("customer_messages"),
+    sent = F.unix_micros("sent_at")
+    singles = messages.where(is_from_person() & F.col("sent_at").isNotNull()).select(
+        "thread_id",
+        F.timestamp_micros(sent - F.pmod(sent, F.lit(delay // _MICROSECOND))).alias("period_start"),
+        F.col("sent_at").alias("first_sent_at"),
+        F.col("sent_at").alias("last_sent_at"),
+        F.col("message_id").alias("last_message_id"),
+        is_from_customer().alias("last_is_customer"),
+        is_from_customer().cast("int").alias("customer_messages"),
+    )
+    return merge_activity(singles)
+
+
+def merge_activity(activity: DataFrame) -> DataFrame:
+    """Combine the rows of `thread_activity` that cover the same period of a thread."""
+    periods = activity.groupBy("thread_id", "period_start").agg(
+        F.min("first_sent_at").alias("first_sent_at"),
+        F.max(F.struct("last_sent_at", "last_message_id", "last_is_customer")).alias("last"),
+        F.sum("customer_messages").alias("customer_messages"),
     )
-    last = (F.col(f"last.{field}").alias(f"last_{field}") for field in ("sent_at", "message_id", "is_customer"))
-    return periods.select("thread_id", F.col("window.start").alias("period_start"), "first_sent_at", *last, "customer_messages")
+    return periods.select("*", "last.*").drop("last")
 
 
 def reply_schedule(activity: DataFrame, as_of: datetime, delay: timedelta) -> DataFrame:
@@ -92,7 +107,7 @@ def reply_schedule(activity: DataFrame, as_of: datetime, delay: timedelta) -> Da
     by_period = Window.partitionBy("thread_id").orderBy("period_start")
     periods = activity.withColumns(
         {
-            "due_at": F.timestamp_micros(F.unix_micros("last_sent_at") + delay // timedelta(microseconds=1)),
+            "due_at": F.timestamp_micros(F.unix_micros("last_sent_at") + delay // _MICROSECOND),
             "next_sent_at": F.lead("first_sent_at").over(by_period),
             "asked": F.sum("customer_messages").over(by_period),
         }

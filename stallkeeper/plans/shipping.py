@@ -179,14 +179,13 @@ def _write_cancellation_requests(run: Run, targets: DataFrame, sender: Sender) -
     """Replace the requests, and report each identifier that names no shipment once."""
     requests = cancellation.cancellation_requests(targets, sender)
     run.replace("cancellation_requests", requests)
-    unmatched = targets.where(F.col("disposition") == "unmatched").select(
-        fill(cancellation.KIND_PREFIX + "{}", "id_type").alias("kind"), F.col("identifier").alias("record_key")
-    )
-    unreported = unseen(unmatched, run.read("quarantine"), ["kind", "record_key"])
-    _quarantine(run, unreported, F.col("kind"), "record_key", "no_such_shipment", "record_key")
+    unmatched = targets.where(F.col("disposition") == "unmatched")
+    _quarantine(run, unmatched, fill(cancellation.KIND_PREFIX + "{}", "id_type"), "identifier", "no_such_shipment", "identifier")
     return requests
 
 
 def _quarantine(run: Run, rows: DataFrame, kind: str | Column, key: str, reason: str | Column, content: str) -> None:
-    values = {"kind": F.lit(kind), "record_key": F.col(key), "reason": F.lit(reason), "content": F.col(content)}
-    journal.quarantine(run, rows.withColumns(values))
+    """Quarantine rows by a key column, leaving out those that an earlier run reported already."""
+    identity = {"kind": F.lit(kind), "record_key": F.col(key).cast("string"), "reason": F.lit(reason)}
+    entries = rows.withColumns({**identity, "content": F.col(content)})
+    journal.quarantine(run, unseen(entries, run.read("quarantine"), list(identity)))

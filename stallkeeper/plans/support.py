@@ -83,7 +83,7 @@ def train_intent_triage(run: Run, test_days: int = 30) -> None:
 @repeatable_job
 def triage_messages(run: Run) -> None:
     """Route the unlabelled customer messages with the saved intent model."""
-    model = PipelineModel.load(run.warehouse.export_location(INTENT_MODEL))
+    model = PipelineModel.load(run.saved_export(INTENT_MODEL))
     unlabelled = run.read("support_messages").where(messages.is_from_customer() & F.col("intent").isNull())
     run.save_result(intents.triage(unlabelled.select("message_id", "body"), model).drop("body"))
 

@@ -69,18 +69,21 @@ class Warehouse:
         """A table as of `commit`, by default the latest one."""
         commit = commit or self.latest_commit()
         if table in commit.replaced:
-            rows = self._read_folders(TABLES[table], [commit.replaced[table]])
+            rows = self.read_folders(TABLES[table], [commit.replaced[table]])
         elif table in SOURCE_TABLES and (not commit.folders(table) or self.source.has(table)):
             rows = self.source.read(table)
         else:
             rows = empty_frame(self.spark, TABLES[table])
         if table in commit.appended:
-            rows = rows.unionByName(self._read_folders(TABLES[table], commit.appended[table]))
+            rows = rows.unionByName(self.read_folders(TABLES[table], commit.appended[table]))
         if table in commit.upserted:
-            changes = self._read_folders(f"{TABLES[table]}, {_VERSION} int", commit.upserted[table])
+            changes = self.read_folders(f"{TABLES[table]}, {_VERSION} int", commit.upserted[table])
             rows = _apply_upserts(rows, changes, KEYS[table])
         return rows
 
+    def read_folders(self, schema: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.path, folders))
+
     def export_location(self, name: str) -> str | None:
         """The folder of the current version of an export or a model."""
         folder = self.latest_commit().exports.get(name)
@@ -97,10 +100,22 @@ class Warehouse:
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        return self.commit(number)
+
+    def commit(self, number: int) -> Commit:
         if number == 0:
             return Commit()
         return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
 
+    def appended_between(self, table: str, earlier: Commit, later: Commit) -> list[str]:
+        """The folders appended to a table after one commit and up to another, even if it was compacted since."""
+        if earlier.replaced.get(table) == later.replaced.get(table):
+            return later.appended.get(table, [])[len(earlier.appended.get(table, [])) :]
+        if later.number == earlier.number + 1:
+            return later.appended.get(table, [])
+        middle = self.commit((earlier.number + later.number) // 2)
+        return self.appended_between(table, earlier, middle) + self.appended_between(table, middle, later)
+
     def execute(
         self, job: str, run_id: str | None, as_of: datetime, work: Callable[["Run"], None]
     ) -> DataFrame | None:
@@ -116,6 +131,8 @@ class Warehouse:
             with scratch_scope(self.spark), ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
                 run = Run(self, commit, job, as_of, writers)
                 work(run)
+            if not run.has_changes():
+                return None
             commit = run.commit_after(self.latest_commit(), run_id)
             text = json.dumps(asdict(commit), indent=1)
             if not filesystem.create_text(self.spark, self._commit_path(commit.number), text):
@@ -126,9 +143,6 @@ class Warehouse:
     def _commit_path(self, number: int) -> str:
         return self.path(f"commits/{number:09d}.json")
 
-    def _read_folders(self, schema: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.path, folders))
-
 
 class Run:
     """One execution of a job. It reads the tables as they were when it began.
@@ -160,6 +174,21 @@ class Run:
     def read_if_present(self, table: str) -> DataFrame:
         return self.read(table) if self.has(table) else empty_frame(self.spark, TABLES[table])
 
+    def newly_appended(self, table: str) -> DataFrame:
+        """The rows that jobs have appended to a table since this job last took them."""
+        seen = self.warehouse.commit(self.cursor(table) or 0)
+        folders = self.warehouse.appended_between(table, seen, self._start)
+        if not folders:
+            return empty_frame(self.spark, TABLES[table])
+        self.move_cursor(table, self._start.number)
+        return self.warehouse.read_folders(TABLES[table], folders)
+
+    def saved_export(self, name: str) -> str:
+        """The folder of an export or a model that an earlier run must have written."""
+        if name not in self._start.exports:
+            raise LookupError(f"No run has written {name} yet")
+        return self.warehouse.path(self._start.exports[name])
+
     def cursor(self, name: str) -> int | None:
         """How far earlier runs of this job have read an input."""
         return self._start.cursors.get(f"{self.job}/{name}")
@@ -204,6 +233,9 @@ class Run:
         """Replace an output that is not a table. `write` is given the new folder."""
         self._changes.exports[name] = self._write(name, write)
 
+    def has_changes(self) -> bool:
+        return bool(self._writes or self._changes.cursors or self._changes.last_result[self.job])
+
     def commit_after(self, latest: Commit, run_id: str | None) -> Commit:
         """Wait for the writes, and return `latest` with this run's changes on top."""
         for write in self._writes:

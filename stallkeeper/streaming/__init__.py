@@ -1,4 +1,4 @@
-"""Streams that keep warehouse tables current as source files arrive.
+"""Streams that keep warehouse tables current as new rows arrive.
 
 Each function starts one stream and returns its query. None uses a watermark: the shop never
 drops a row for being late.

@@ -9,7 +9,7 @@ from stallkeeper.operators.fulfillment import sessions
 from stallkeeper.operators.fulfillment.work_orders import order_requirements
 from stallkeeper.session import materialize
 from stallkeeper.sources.warehouse import Run, Warehouse
-from stallkeeper.streaming.runner import Pace, start_stream
+from stallkeeper.streaming.runner import Pace, follow_table
 
 
 def stream_packing_sessions(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -19,14 +19,16 @@ def stream_packing_sessions(warehouse: Warehouse, pace: Pace = Pace()) -> Stream
     whole past of a hot order in one state record.
     """
 
-    def store(run: Run, events: DataFrame) -> None:
+    def store(run: Run, requests: DataFrame) -> None:
         earlier = run.read("bench_requests")
-        arrived = materialize(unseen(sessions.distinct_requests(events), earlier, "event_id"))
+        arrived = materialize(unseen(requests, earlier, "event_id"))
         run.append("bench_requests", arrived)
         orders = narrowed_to(run.read("shop_orders"), arrived, "order_id")
         stored = narrowed_to(run.read("packing_sessions"), arrived, "order_id")
         requirements = order_requirements(orders, run.read("catalogue_products"))
         run.upsert("packing_sessions", sessions.advance_sessions(stored, earlier, arrived, requirements))
 
-    events = warehouse.source.read_stream("scan_events", pace.files_per_batch).where(F.col("order_id").isNotNull())
-    return start_stream(warehouse, "stream_packing_sessions", events, store, pace)
+    def requests_of_orders(events: DataFrame) -> DataFrame:
+        return sessions.distinct_requests(events.where(F.col("order_id").isNotNull()))
+
+    return follow_table(warehouse, "stream_packing_sessions", "scan_events", requests_of_orders, store, pace)

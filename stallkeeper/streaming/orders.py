@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.accounting.ledger import parse_ledger
 from stallkeeper.operators.accounting.settlement import order_revenue
-from stallkeeper.operators.core.joins import narrowed_to
+from stallkeeper.operators.core.joins import having_key_in, narrowed_to
 from stallkeeper.operators.orders import intake, monitoring, status
 from stallkeeper.plans import journal
 from stallkeeper.plans.orders import mark_imported
 from stallkeeper.session import materialize
 from stallkeeper.sources import landed
 from stallkeeper.sources.warehouse import Run, Warehouse
-from stallkeeper.streaming.runner import Pace, start_stream
+from stallkeeper.streaming.runner import Pace, follow_table, keep_aggregate
 
 
 def stream_order_import(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -29,29 +29,32 @@ def stream_order_import(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
         run.upsert("shop_orders", merged.where(F.col("raw_order_data").isNotNull()).withColumns(times))
         mark_imported(run, merged.where("is_new"))
 
-    pages = landed.of_kind(warehouse.source.read_stream("landed_files", pace.files_per_batch), "orders_page")
-    return start_stream(warehouse, "stream_order_import", pages, store, pace)
+    return follow_table(
+        warehouse, "stream_order_import", "landed_files", lambda files: landed.of_kind(files, "orders_page"), store, pace
+    )
 
 
 def stream_order_queues(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each order's current status and work queue in `order_queues` as status events arrive."""
 
-    def store(run: Run, changed: DataFrame) -> None:
-        orders, shipments = (narrowed_to(run.read(table), changed, "order_id") for table in ("shop_orders", "shipments"))
-        run.upsert("order_queues", status.assign_queues(changed, orders, shipments))
+    def newest(events: DataFrame) -> DataFrame:
+        return status.latest_status(events, ("status", "changed_at", "history_id")).drop("events")
 
-    history = warehouse.source.read_stream("order_status_history", pace.files_per_batch)
-    current = status.latest_status(history, ("status", "changed_at", "history_id"))
-    return start_stream(warehouse, "stream_order_queues", current, store, pace)
+    def store(run: Run, arrived: DataFrame) -> None:
+        before = having_key_in(run.read("order_queues"), arrived, "order_id").drop("queue")
+        orders, shipments = (narrowed_to(run.read_if_present(table), arrived, "order_id") for table in ("shop_orders", "shipments"))
+        run.upsert("order_queues", status.assign_queues(newest(before.unionByName(arrived)), orders, shipments))
+
+    return follow_table(warehouse, "stream_order_queues", "order_status_history", newest, store, pace)
 
 
 def stream_order_revenue(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each order's net revenue in `order_revenue` as ledger rows arrive, however late a refund comes."""
     revenue = order_revenue(parse_ledger(warehouse.source.read_stream("ledger_entries", pace.files_per_batch)))
-    return start_stream(warehouse, "stream_order_revenue", revenue, lambda run, rows: run.upsert("order_revenue", rows), pace)
+    return keep_aggregate(warehouse, "stream_order_revenue", revenue, "order_revenue", pace)
 
 
 def stream_failure_rates(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each service's hourly failure rate, for every quarter hour, in `failure_rates`."""
     rates = monitoring.failure_rates(warehouse.source.read_stream("api_calls", pace.files_per_batch))
-    return start_stream(warehouse, "stream_failure_rates", rates, lambda run, rows: run.upsert("failure_rates", rows), pace)
+    return keep_aggregate(warehouse, "stream_failure_rates", rates, "failure_rates", pace)

@@ -1,15 +1,23 @@
-"""Running a stream so that every micro-batch is stored exactly once."""
+"""Running a stream so that every micro-batch is stored exactly once.
+
+Each batch is one run of the warehouse, identified by the batch number. Spark saves its progress
+only after the run is published. If it stops in between and replays the batch, the warehouse
+recognizes the finished run and stores nothing again.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallkeeper.session import materialize, scratch_scope
 from stallkeeper.sources.warehouse import Run, Warehouse
 
+_TICK = "_tick"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,24 +34,58 @@ class Pace:
         return self.as_of or datetime.now(UTC)
 
 
-def start_stream(
-    warehouse: Warehouse, name: str, changes: DataFrame, store: Callable[[Run, DataFrame], None], pace: Pace
+def keep_aggregate(warehouse: Warehouse, name: str, aggregate: DataFrame, table: str, pace: Pace) -> StreamingQuery:
+    """Upsert into `table` the rows of a streaming aggregation that each batch changes."""
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            # Also on a replay: an aggregation saves its state only when its output is read to the end.
+            changed = materialize(batch, warehouse.spark)
+            warehouse.execute(name, f"batch {batch_id}", pace.now(), lambda run: run.upsert(table, changed))
+
+    return _start(warehouse, name, aggregate, store_batch, pace)
+
+
+def follow_table(
+    warehouse: Warehouse,
+    name: str,
+    table: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    store: Callable[[Run, DataFrame], None],
+    pace: Pace,
+    when_idle: Callable[[Run], None] = lambda run: None,
 ) -> StreamingQuery:
-    """Hand each micro-batch of `changes` to `store`, as one run that is identified by the batch number.
+    """Hand `store` the new rows of a table, whether they came as source files or jobs appended them.
 
-    Spark saves its progress only after the run is published. If it stops in between and replays
-    the batch, the warehouse recognizes the finished run and stores nothing again.
+    `prepare` filters or reduces the rows first. If none is left, `when_idle` runs instead. One
+    tick per trigger makes Spark run a batch even when no source file has arrived.
     """
 
+    def work(run: Run, batch: DataFrame) -> None:
+        from_files = batch.where(F.col(_TICK).isNull()).drop(_TICK)
+        rows = materialize(prepare(run.newly_appended(table).unionByName(from_files, allowMissingColumns=True)))
+        if rows.isEmpty():
+            when_idle(run)
+        else:
+            store(run, rows)
+
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark):
-            # Also on a replay: an aggregation saves its state only when its output is read to the end.
-            rows = materialize(batch, warehouse.spark)
-            warehouse.execute(name, f"batch {batch_id}", pace.now(), lambda run: store(run, rows))
+        warehouse.execute(name, f"batch {batch_id}", pace.now(), lambda run: work(run, batch))
 
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    arriving = ticks.select(F.col("value").alias(_TICK))
+    if warehouse.source.has(table):
+        files = warehouse.source.read_stream(table, pace.files_per_batch)
+        arriving = arriving.unionByName(files, allowMissingColumns=True)
+    return _start(warehouse, name, arriving, store_batch, pace)
+
+
+def _start(
+    warehouse: Warehouse, name: str, rows: DataFrame, store_batch: Callable[[DataFrame, int], None], pace: Pace
+) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
-        changes.writeStream.outputMode("update")
+        rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path(f"streams/{name}"))
         .trigger(**trigger)
         .foreachBatch(store_batch)

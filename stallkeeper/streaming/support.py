@@ -1,6 +1,6 @@
 """Streams of the service desk."""
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from stallkeeper.session import materialize
 from stallkeeper.settings import AutoReplies
 from stallkeeper.sources import landed
 from stallkeeper.sources.warehouse import Run, Warehouse
-from stallkeeper.streaming.runner import Pace, start_stream
+from stallkeeper.streaming.runner import Pace, follow_table
 
 
 def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -29,15 +29,20 @@ def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
         delivered = support.read_thread_pages(run, pages)
         support.append_customers(run, delivered)
         stored = run.read_if_present("support_messages")
-        added = with_serial_ids(materialize(messages.merge_messages(stored, delivered)), "message_id", messages.DELIVERY_ORDER, stored)
-        changed = materialize(added.unionByName(messages.earlier_deliveries(run.read("message_deliveries"), delivered)))
+        fresh = materialize(messages.merge_messages(stored, delivered))
+        added = materialize(with_serial_ids(fresh, "message_id", messages.DELIVERY_ORDER, stored))
+        corrected = materialize(messages.earlier_deliveries(run.read("message_deliveries"), delivered))
+        changed = added.unionByName(corrected)
+        run.append("support_messages", added)
         run.upsert("message_deliveries", changed)
-        run.upsert("support_messages", changed)
-        current = stored.join(changed, "message_id", "left_anti").unionByName(changed.select(stored.columns))
-        support.update_conversations(run, current, changed)
+        if not corrected.isEmpty():
+            run.upsert("support_messages", corrected)
+            stored = stored.join(corrected, "message_id", "left_anti")
+        support.update_conversations(run, stored.unionByName(changed.select(stored.columns)), changed)
 
-    pages = landed.of_kind(warehouse.source.read_stream("landed_files", pace.files_per_batch), "threads_page")
-    return start_stream(warehouse, "stream_message_sync", pages, store, pace)
+    return follow_table(
+        warehouse, "stream_message_sync", "landed_files", lambda files: landed.of_kind(files, "threads_page"), store, pace
+    )
 
 
 def stream_auto_replies(warehouse: Warehouse, pace: Pace = Pace(), auto_replies: AutoReplies = AutoReplies()) -> StreamingQuery:
@@ -47,30 +52,23 @@ def stream_auto_replies(warehouse: Warehouse, pace: Pace = Pace(), auto_replies:
     stream also wakes up when no message arrives.
     """
 
-    def store(run: Run, changed: DataFrame) -> None:
-        if changed.isEmpty():
-            decisions = _lapsed(run.read("reply_decisions"), run.as_of)
-        else:
-            run.upsert("thread_activity", changed)
-            periods = having_key_in(run.read("thread_activity"), changed, "thread_id")
-            activity = unseen(periods, changed, ["thread_id", "period_start"]).unionByName(changed)
-            untouched = unseen(_lapsed(run.read("reply_decisions"), run.as_of), changed, "thread_id")
-            decisions = replies.reply_schedule(activity, run.as_of, auto_replies.delay).unionByName(untouched)
-        decisions = materialize(decisions)
-        if not decisions.isEmpty():
-            run.upsert("reply_decisions", decisions)
-
-    arriving = _with_heartbeat(warehouse.source.read_stream("support_messages", pace.files_per_batch))
-    return start_stream(warehouse, "stream_auto_replies", replies.thread_activity(arriving, auto_replies.delay), store, pace)
-
-
-def _lapsed(decisions: DataFrame, as_of: datetime) -> DataFrame:
-    """The stored waits that have run out by `as_of`."""
-    waiting = decisions.where(F.col("state") == replies.WAITING)
-    return waiting.withColumn("state", replies.reply_state(as_of)).where(F.col("state") == replies.DUE)
-
-
-def _with_heartbeat(arriving: DataFrame) -> DataFrame:
-    """Make every trigger run a batch, by adding one robot message that the timers ignore."""
-    ticks = arriving.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return arriving.unionByName(ticks.select(F.lit(messages.AUTO_REPLY).alias("message_type")), allowMissingColumns=True)
+    def store(run: Run, arrived: DataFrame) -> None:
+        before = having_key_in(run.read("thread_activity"), arrived, "thread_id")
+        activity = materialize(replies.merge_activity(before.unionByName(arrived)))
+        run.upsert("thread_activity", activity)
+        other_threads = unseen(_lapsed(run), arrived, "thread_id")
+        run.upsert("reply_decisions", replies.reply_schedule(activity, run.as_of, auto_replies.delay).unionByName(other_threads))
+
+    def let_waits_lapse(run: Run) -> None:
+        lapsed = _lapsed(run)
+        if not lapsed.isEmpty():
+            run.upsert("reply_decisions", lapsed)
+
+    reduce = partial(replies.thread_activity, delay=auto_replies.delay)
+    return follow_table(warehouse, "stream_auto_replies", "support_messages", reduce, store, pace, let_waits_lapse)
+
+
+def _lapsed(run: Run) -> DataFrame:
+    """The stored waits that have run out by the run's clock."""
+    waiting = run.read("reply_decisions").where(F.col("state") == replies.WAITING)
+    return waiting.withColumn("state", replies.reply_state(run.as_of)).where(F.col("state") == replies.DUE)

@@ -1,0 +1,27 @@
+"""Making a few rows take the plans that are meant for many."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest import mock
+
+from stallkeeper.operators.core import joins
+
+
+@contextmanager
+def session_setting(spark, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def plans_for_large_data(spark) -> Iterator[None]:
+    """Nothing counts as small enough to broadcast, and every uneven key counts as hot."""
+    with (
+        mock.patch.multiple(joins, _SAMPLE_SHARE=1.0, _FEWEST_SAMPLED_ROWS_OF_A_HOT_KEY=1),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield

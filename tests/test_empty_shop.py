@@ -1,0 +1,20 @@
+"""A shop on its first day: every query runs on tables without rows."""
+
+import pytest
+
+from stallkeeper.queries import all_queries
+from tests.shop import Shop
+from tests.side_by_side import for_selected_queries
+
+ROWS_OF_ZEROS = {"tax_summary": 1, "run_summary": 2}
+
+
+@pytest.fixture(scope="module")
+def row_counts(request, spark, tmp_path_factory):
+    shop = Shop(spark, tmp_path_factory.mktemp("empty_shop"))
+    return for_selected_queries(request, lambda query: query(spark, str(shop.source)).count())
+
+
+@pytest.mark.parametrize("query", all_queries(), ids=lambda query: query.__name__)
+def test_query_runs_on_empty_tables(row_counts, query):
+    assert row_counts[query].result() == ROWS_OF_ZEROS.get(query.__name__, 0)
