@@ -137,7 +137,9 @@ def _clock(arguments: argparse.Namespace) -> datetime:
 def _settings(arguments: argparse.Namespace) -> dict:
     """The parts of the shop's settings that the chosen function takes."""
     settings = Settings.from_toml(arguments.settings.read_text(encoding="utf-8")) if arguments.settings else Settings()
-    return {name: getattr(settings, name) for name in _SETTINGS if name in inspect.signature(arguments.target).parameters}
+    return {
+        name: getattr(settings, name) for name in _SETTINGS if name in inspect.signature(arguments.target).parameters
+    }
 
 
 def _own_options(job: Callable) -> list[inspect.Parameter]:
@@ -184,7 +186,9 @@ def _choices(commands, name: str, purpose: str, command: Callable, targets: Sequ
 
 def _add_common_options(parser: argparse.ArgumentParser, needs_warehouse: bool) -> None:
     parser.add_argument("--source", required=True, help="the folder of the source tables")
-    parser.add_argument("--location", action="append", default=[], metavar="TABLE=PATH", help="a source table that lies elsewhere")
+    parser.add_argument(
+        "--location", action="append", default=[], metavar="TABLE=PATH", help="a source table that lies elsewhere"
+    )
     parser.add_argument("--warehouse", required=needs_warehouse, help="the folder that jobs write to")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the clock in ISO 8601; by default, now")
     parser.add_argument("--settings", type=Path, help="a TOML file with the sender and the reply texts")

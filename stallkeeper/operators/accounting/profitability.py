@@ -18,7 +18,9 @@ def revenue_per_line(ledger: DataFrame, orders: DataFrame) -> DataFrame:
     without priced lines gives one row that is not `allocated`.
     """
     entries = F.transform(lines(), lambda line: record(sku=line["offer_sku"], price=as_money(line["price"])))
-    priced = parse_orders(orders, "order_lines").select("order_id", F.filter(entries, lambda line: line["price"] > 0).alias("lines"))
+    priced = parse_orders(orders, "order_lines").select(
+        "order_id", F.filter(entries, lambda line: line["price"] > 0).alias("lines")
+    )
     settled = order_revenue(ledger).select("order_id", "net_revenue").join(priced, "order_id", "left")
 
     net = F.col("net_revenue")

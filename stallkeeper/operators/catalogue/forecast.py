@@ -66,7 +66,9 @@ def _forecast(demand: DataFrame, components: DataFrame, first_week: date) -> Dat
     shop = past.agg(weighted, by_week.alias("by_week")).first()
 
     recent_mean = F.sum(F.when(age <= HORIZON_WEEKS, F.col("units"))) / HORIZON_WEEKS
-    levels = components.join(past.groupBy("component_id").agg(weighted, recent_mean.alias("mean")), "component_id", "left")
+    levels = components.join(
+        past.groupBy("component_id").agg(weighted, recent_mean.alias("mean")), "component_id", "left"
+    )
     share = or_zero("weighted") / (shop.weighted or 1.0)
     weeks = (
         record(week=first_week + timedelta(weeks=ahead), forecast_units=share * total)

@@ -49,7 +49,7 @@ def lookup_components(commands: DataFrame, components: DataFrame) -> DataFrame:
     return found.select("component_name", "requests", or_zero("candidates").alias("candidates"), "first.*")
 
 
-def judge_master_commands(commands: DataFrame, last_component_id: int, last_base_product_id: int) -> DataFrame:
+def assess_master_commands(commands: DataFrame, last_component_id: int, last_base_product_id: int) -> DataFrame:
     """Every component and base product command, with its `new_id` or the `reason` to reject it.
 
     Names may repeat. Ids go on from the last one of their kind, in the order of the commands.
@@ -59,7 +59,7 @@ def judge_master_commands(commands: DataFrame, last_component_id: int, last_base
         is_component,
         F.coalesce(_violation("component_name", NAME_WIDTH), _violation("component_type", COMPONENT_TYPE_WIDTH)),
     ).otherwise(F.coalesce(_violation("model", NAME_WIDTH), _violation("brand", BRAND_WIDTH, required=False)))
-    judged = commands_of(commands, COMPONENT, BASE_PRODUCT).select(
+    assessed = commands_of(commands, COMPONENT, BASE_PRODUCT).select(
         "command_id",
         F.col("command").alias("kind"),
         reason.isNull().alias("accepted"),
@@ -69,7 +69,7 @@ def judge_master_commands(commands: DataFrame, last_component_id: int, last_base
         reason.alias("reason"),
     )
     last_id = F.when(F.col("kind") == COMPONENT, last_component_id).otherwise(last_base_product_id)
-    numbered = scan(judged, ["kind", "accepted"], ["command_id"], new_id=Position())
+    numbered = scan(assessed, ["kind", "accepted"], ["command_id"], new_id=Position())
     return numbered.withColumn("new_id", F.when(F.col("accepted"), last_id + F.col("new_id")))
 
 

@@ -10,7 +10,9 @@ from stallkeeper.operators.core.joins import lookup_join
 
 def resolve_shop_skus(lines: DataFrame, listings: DataFrame) -> DataFrame:
     """Each order line with its canonical variant and base product, flagging inactive and unknown listings."""
-    resolution = F.when(F.col("variant_id").isNull(), "unknown").when(~F.col("is_active"), "inactive").otherwise("active")
+    resolution = (
+        F.when(F.col("variant_id").isNull(), "unknown").when(~F.col("is_active"), "inactive").otherwise("active")
+    )
     identity = ["variant_id", "internal_sku", "base_product_id", "model_name", "brand"]
     variants = listings.select(F.col("shop_sku").alias("sku"), "is_active", *identity)
     return lookup_join(lines, variants, "sku", "left").select(
@@ -23,7 +25,11 @@ def listing_price_comparison(lines: DataFrame, listings: DataFrame) -> DataFrame
     sales = (
         lines.where((F.col("quantity") > 0) & F.col("price").isNotNull())
         .groupBy(F.col("sku").alias("shop_sku"))
-        .agg(F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("units"), total("price").alias("revenue"))
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("quantity").alias("units"),
+            total("price").alias("revenue"),
+        )
     )
     listed = listings.select("shop_sku", "variant_id").join(sales, "shop_sku", "left")
     listed = listed.withColumns({name: or_zero(name) for name in ("orders", "units", "revenue")})

@@ -13,7 +13,7 @@ from stallkeeper.operators.orders.documents import explode_order_lines
 from stallkeeper.session import materialize
 
 
-def judge_offers(commands: DataFrame, products: DataFrame) -> DataFrame:
+def assess_offers(commands: DataFrame, products: DataFrame) -> DataFrame:
     """The offer commands with the `reason` to reject each, or null. Prices and stock have no range."""
     reason = (
         F.when(F.col("price").isNull() | F.col("stock").isNull(), "needs_price_and_stock")
@@ -38,7 +38,9 @@ def upsert_offers(offers: DataFrame, commands: DataFrame, products: DataFrame) -
 def offer_history(commands: DataFrame, products: DataFrame) -> DataFrame:
     """Each SKU's price and stock as gapless periods. A command that changes neither starts no period."""
     timed = _accepted(commands, products).where(F.col("issued_at").isNotNull())
-    moments = materialize(timed.groupBy("sku", "issued_at").agg(F.max_by(F.struct("price", "stock"), "command_id").alias("terms")))
+    moments = materialize(
+        timed.groupBy("sku", "issued_at").agg(F.max_by(F.struct("price", "stock"), "command_id").alias("terms"))
+    )
     compared = scan(moments, ["sku"], ["issued_at"], before=Previous("terms"))
     changes = materialize(compared.where(~F.col("terms").eqNullSafe(F.col("before"))).drop("before"))
     periods = scan(changes, ["sku"], ["issued_at"], version=Position(), valid_to=Following("issued_at"))
@@ -91,7 +93,7 @@ def stock_position(commands: DataFrame, orders: DataFrame, history: DataFrame) -
 
 
 def _accepted(commands: DataFrame, products: DataFrame) -> DataFrame:
-    return judge_offers(commands, products).where(F.col("reason").isNull())
+    return assess_offers(commands, products).where(F.col("reason").isNull())
 
 
 def _price_verdict(paid: Column, offered: Column) -> Column:

@@ -60,7 +60,9 @@ def variant_list(products: DataFrame) -> DataFrame:
     rows = products.select("*", F.posexplode_outer("variants").alias("index", "variant"))
     rows = rows.withColumn("variant_no", or_zero(F.col("index") + 1))
     missing = [F.when(F.col(name).isNull(), name) for name in ("product_id", "brand", "model", "variants")]
-    missing += [F.when((F.col("variant_no") > 0) & F.col("variant")[name].isNull(), name) for name in ("sku", "attributes")]
+    missing += [
+        F.when((F.col("variant_no") > 0) & F.col("variant")[name].isNull(), name) for name in ("sku", "attributes")
+    ]
     found = variant_by_sku(products).select(*_PLACE, F.lit(True).alias("is_first"))
     return rows.join(found, _PLACE, "left").select(
         *_PLACE,
@@ -75,7 +77,7 @@ def variant_list(products: DataFrame) -> DataFrame:
     )
 
 
-def judge_additions(products: DataFrame, commands: DataFrame) -> DataFrame:
+def assess_additions(products: DataFrame, commands: DataFrame) -> DataFrame:
     """The `outcome` of every add command, as if they were applied one after another.
 
     Two minima replace the loop. A product exists from the first command that can create it, and
@@ -88,7 +90,9 @@ def judge_additions(products: DataFrame, commands: DataFrame) -> DataFrame:
     placed = lookup_join(adds, known, "product_id", "left")
 
     exists = is_true(F.col("product_no").isNotNull() | (F.col("command_id") >= F.col("created_by")))
-    first_of_sku = placed.where(is_valid & exists).groupBy("product_id", "sku").agg(F.min("command_id").alias("command_id"))
+    first_of_sku = (
+        placed.where(is_valid & exists).groupBy("product_id", "sku").agg(F.min("command_id").alias("command_id"))
+    )
     added = materialize(unseen(first_of_sku, flatten_catalogue(stored), ["product_id", "sku"]))
     ranks = scan(added, ["product_id"], ["command_id"], rank=Position()).select("command_id", "rank")
 
@@ -113,7 +117,7 @@ def judge_additions(products: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def add_catalogue_variants(products: DataFrame, commands: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The catalogue after the commands that `judge_additions` accepted. New products go to its end."""
+    """The catalogue after the commands that `assess_additions` accepted. New products go to its end."""
     accepted = outcomes.where(F.col("variant_no").isNotNull()).select("command_id", "outcome", *_PLACE)
     additions = commands.join(accepted, "command_id")
     creators = additions.where(F.col("outcome") == PRODUCT_CREATED).select("command_id", *_PRODUCT_FIELDS)
@@ -133,7 +137,9 @@ def patch_variant_attributes(products: DataFrame, commands: DataFrame) -> DataFr
 
     An update changes only attributes that the variant already has, and the last value of each wins.
     """
-    last_values = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("command_id"))).alias(name) for name in ATTRIBUTES)
+    last_values = (
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("command_id"))).alias(name) for name in ATTRIBUTES
+    )
     patches = commands_of(commands, "update").groupBy("sku").agg(*last_values, F.count("*").alias("commands"))
     hits = variant_by_sku(products).select("sku", *_PLACE).join(patches, "sku").drop("sku")
 
@@ -147,7 +153,11 @@ def patch_variant_attributes(products: DataFrame, commands: DataFrame) -> DataFr
 def with_variants(products: DataFrame, variants: DataFrame) -> DataFrame:
     """Nest flattened `variants` back into their products. Products without any stay as they are."""
     nested = variants.groupBy("product_no").agg(_in_order(F.col("variant")).alias("nested"))
-    return products.join(nested, "product_no", "left").withColumn("variants", F.coalesce("nested", "variants")).drop("nested")
+    return (
+        products.join(nested, "product_no", "left")
+        .withColumn("variants", F.coalesce("nested", "variants"))
+        .drop("nested")
+    )
 
 
 def with_sku_check(commands: DataFrame, products: DataFrame) -> DataFrame:
@@ -163,7 +173,10 @@ def _known_products(stored: DataFrame, adds: DataFrame) -> DataFrame:
         F.min("command_id").alias("created_by"), F.min_by("brand", "command_id").alias("product_brand")
     )
     existing = stored.select(
-        "product_id", "product_no", F.col("brand").alias("product_brand"), F.array_size("variants").alias("stored_variants")
+        "product_id",
+        "product_no",
+        F.col("brand").alias("product_brand"),
+        F.array_size("variants").alias("stored_variants"),
     )
     known = existing.unionByName(unseen(creators, stored, "product_id"), allowMissingColumns=True)
     return known.withColumn("stored_variants", or_zero("stored_variants"))

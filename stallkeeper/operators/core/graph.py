@@ -39,5 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node that points at a smaller one has no other edge."""
     ends = F.array(record(node=F.col("high"), points=True), record(node=F.col("low"), points=False))
-    nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
+    nodes = (
+        edges.select(F.inline(ends)).groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
+    )
     return nodes.where(F.col("points") & (F.col("degree") > 1)).isEmpty()

@@ -135,7 +135,9 @@ def with_serial_ids(rows: DataFrame, name: str, order: list[ColumnOrName], taken
     """Number `rows` in `order`, going on from the highest id in the column `name` of `taken`."""
     if fits_broadcast(rows):
         # The usual run adds so few rows that slicing them would cost more than sorting them in one task.
-        numbered = rows.repartition(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
+        numbered = (
+            rows.repartition(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
+        )
     else:
         numbered = scan(rows, [], order, **{name: Position()})
     return numbered.withColumn(name, F.col(name) + highest_id(name, taken))

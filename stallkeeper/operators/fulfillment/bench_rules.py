@@ -74,7 +74,9 @@ def summarize_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             elif request == "finalize" and label_ok:
                 endings.setdefault(scanned, None)
         listed = [(_listed(before), _listed(session)) for before, session in endings.items()]
-        yield pa.record_batch([[order_id], [number], [_listed(scanned)], [_listed(if_closed)], [listed]], schema=_SUMMARY)
+        yield pa.record_batch(
+            [[order_id], [number], [_listed(scanned)], [_listed(if_closed)], [listed]], schema=_SUMMARY
+        )
 
 
 def chain_slices(summaries: pa.Table) -> pa.Table:
@@ -103,7 +105,9 @@ def replay_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             missing, result = answer(missing, *step)
             results.append(result)
             counts.append(None if missing is None else len(missing))
-        answered = batch.select(["event_id", "order_id", "slot"]).append_column("result", pa.array(results, pa.string()))
+        answered = batch.select(["event_id", "order_id", "slot"]).append_column(
+            "result", pa.array(results, pa.string())
+        )
         yield answered.append_column("missing", pa.array(counts, pa.int32()))
 
 

@@ -29,7 +29,9 @@ def classify_scans(requests: DataFrame, requirements: DataFrame) -> DataFrame:
         .applyInArrow(bench_rules.chain_slices, "order_id string, slice int, entering array<int>")
     )
     events = _in_event_order(sliced.with_carried(entering.withColumnRenamed("slice", SLICE)), "entering")
-    return events.mapInArrow(bench_rules.replay_slices, "event_id bigint, order_id string, slot int, result string, missing int")
+    return events.mapInArrow(
+        bench_rules.replay_slices, "event_id bigint, order_id string, slot int, result string, missing int"
+    )
 
 
 def session_summaries(answers: DataFrame) -> DataFrame:
@@ -64,7 +66,9 @@ def open_sessions(answers: DataFrame, requirements: DataFrame) -> DataFrame:
     in_session = F.filter("scans", lambda scan: scan["event_id"] > F.col("last_start_id"))
     scanned = F.coalesce(F.transform(in_session, lambda scan: F.get("requires", scan["slot"] - 1)), F.array())
     described = sessions.join(requirements, "order_id").join(scans, "order_id", "left")
-    return described.select("order_id", F.col("last_start_id").alias("started_event_id"), scanned.alias("scanned"), "missing")
+    return described.select(
+        "order_id", F.col("last_start_id").alias("started_event_id"), scanned.alias("scanned"), "missing"
+    )
 
 
 def advance_sessions(stored: DataFrame, earlier: DataFrame, arrived: DataFrame, requirements: DataFrame) -> DataFrame:

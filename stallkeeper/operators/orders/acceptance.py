@@ -44,8 +44,9 @@ def acceptance_outcomes(queue: DataFrame, calls: DataFrame, max_polls: int = 3)
         .when(refused | (F.col("attempt") == max_polls), status.ACCEPTANCE_FAILED)
         .otherwise(status.PENDING)
     )
-    details = F.when(refused, fill("The accept call was refused with status {}.", log.effective_status_code())).otherwise(
-        fill("State {} at poll {}.", F.coalesce(state, F.lit("unreadable")), "attempt")
+    details = F.coalesce(
+        F.when(refused, fill("The accept call was refused with status {}.", log.effective_status_code())),
+        fill("State {} at poll {}.", F.coalesce(state, F.lit("unreadable")), "attempt"),
     )
     answered = queue.select("order_id").join(accepts, "order_id", "left").join(polled, "order_id", "left")
     return answered.select(

@@ -36,7 +36,9 @@ def customer_identity_groups(orders: DataFrame) -> DataFrame:
     """Group the accounts that share a phone or an email, directly or through other accounts."""
     digits = F.regexp_replace(shipping_address()["phone"], "[^0-9]", "")
     email = F.lower(F.trim(customer_email()))
-    purchases = materialize(_orders_with_customer(orders).select("customer_id", digits.alias("phone"), email.alias("email")))
+    purchases = materialize(
+        _orders_with_customer(orders).select("customer_id", digits.alias("phone"), email.alias("email"))
+    )
 
     roots = connected_components(_shared_contacts(purchases), "customer_id", "first_user")
     members = materialize(
@@ -46,7 +48,9 @@ def customer_identity_groups(orders: DataFrame) -> DataFrame:
         .select("customer_id", F.coalesce("root", "customer_id").alias("group_id"), "orders")
     )
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("orders").alias("group_orders"))
-    return lookup_join(members, groups, "group_id").select("customer_id", "group_id", "group_size", "orders", "group_orders")
+    return lookup_join(members, groups, "group_id").select(
+        "customer_id", "group_id", "group_size", "orders", "group_orders"
+    )
 
 
 def _orders_with_customer(orders: DataFrame) -> DataFrame:

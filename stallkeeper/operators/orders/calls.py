@@ -60,12 +60,12 @@ def until_decided(attempts: DataFrame, decides: Column, *columns: str) -> DataFr
     Returns `columns` of the last attempt read, with its `attempt`, its `call_id`, whether it
     `decided`, and the `call_ids` of all attempts read.
     """
-    judged = attempts.withColumn("decided", F.coalesce(decides, F.lit(False)))
+    assessed = attempts.withColumn("decided", F.coalesce(decides, F.lit(False)))
     attempt = F.struct("attempt", "call_id", "decided", *columns)
     last_read = F.coalesce(
         F.min_by(attempt, F.when(F.col("decided"), F.col("attempt"))), F.max_by(attempt, "attempt")
     )
-    orders = judged.groupBy("order_id").agg(last_read.alias("last"), F.collect_list("call_id").alias("call_ids"))
+    orders = assessed.groupBy("order_id").agg(last_read.alias("last"), F.collect_list("call_id").alias("call_ids"))
     read = F.sort_array(F.filter("call_ids", lambda call_id: call_id <= F.col("last.call_id")))
     return orders.select("order_id", "last.*", read.alias("call_ids"))
 

@@ -50,7 +50,11 @@ def merge_deliveries(known: DataFrame, delivered: DataFrame, orders: DataFrame)
         "order_id", F.struct(*place, *details).alias("known"), F.col("deliveries").alias("known_deliveries")
     )
     stored = narrowed_to(orders.select("order_id"), delivered, "order_id").withColumn("is_stored", F.lit(True))
-    both = delivered.withColumnRenamed("landed_at", "accepted_at").join(earlier, "order_id", "left").join(stored, "order_id", "left")
+    both = (
+        delivered.withColumnRenamed("landed_at", "accepted_at")
+        .join(earlier, "order_id", "left")
+        .join(stored, "order_id", "left")
+    )
 
     this, is_new = F.struct(*place, *details), F.col("known").isNull()
     merged = both.where(~is_new | F.col("is_stored").isNull()).select(
@@ -110,11 +114,15 @@ def backfill_orders(
     A `migrated` document resets its order to pending. The accepted log then promotes pending
     orders only, and the label log makes any known order shipped. Logs never create orders.
     """
-    stored = documents.parse_orders(orders, "total_price").select("order_id", F.struct(documents.total_price().alias("price")).alias("stored"))
+    stored = documents.parse_orders(orders, "total_price").select(
+        "order_id", F.struct(documents.total_price().alias("price")).alias("stored")
+    )
     listed = migrated.select("order_id", F.struct(F.col("total_price").alias("price")).alias("listed"))
     known = (
         stored.join(listed, "order_id", "full")
-        .join(status.latest_status(history).select("order_id", F.col("status").alias("status_before")), "order_id", "left")
+        .join(
+            status.latest_status(history).select("order_id", F.col("status").alias("status_before")), "order_id", "left"
+        )
         .join(_logged(logs, "accepted_log", "order_id"), "order_id", "left")
         .join(_logged(logs, "label_log", "order_details.order_id"), "order_id", "left")
         .join(migrated_lines.groupBy("order_id").agg(F.count("*").alias("lines_loaded")), "order_id", "left")

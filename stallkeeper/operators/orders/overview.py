@@ -11,7 +11,12 @@ from stallkeeper.operators.orders.status import latest_status
 
 
 def order_overview(
-    orders: DataFrame, history: DataFrame, shipments: DataFrame, ledger: DataFrame, messages: DataFrame, calls: DataFrame
+    orders: DataFrame,
+    history: DataFrame,
+    shipments: DataFrame,
+    ledger: DataFrame,
+    messages: DataFrame,
+    calls: DataFrame,
 ) -> DataFrame:
     """Each order's buyer, status, shipment, money, conversations and failed calls.
 

@@ -27,8 +27,12 @@ FORESEEN_MOVES = {
 
 def status_transition_audit(history: DataFrame) -> DataFrame:
     """Count each kind of move between consecutive statuses, with its durations."""
-    events = history.select("order_id", "history_id", "status", "changed_at", F.struct("status", "changed_at").alias("event"))
-    moves = scan(events, ["order_id"], status.event_order(), before=Previous("event")).where(F.col("before").isNotNull())
+    events = history.select(
+        "order_id", "history_id", "status", "changed_at", F.struct("status", "changed_at").alias("event")
+    )
+    moves = scan(events, ["order_id"], status.event_order(), before=Previous("event")).where(
+        F.col("before").isNotNull()
+    )
     seconds = seconds_between("before.changed_at", "changed_at")
     counted = moves.groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count("*").alias("moves"),
@@ -36,7 +40,9 @@ def status_transition_audit(history: DataFrame) -> DataFrame:
         F.sum(seconds).alias("total_seconds"),
         F.max(seconds).alias("max_seconds"),
     )
-    checks = (F.when(F.col("from_status") == start, F.col("to_status").isin(*ends)) for start, ends in FORESEEN_MOVES.items())
+    checks = (
+        F.when(F.col("from_status") == start, F.col("to_status").isin(*ends)) for start, ends in FORESEEN_MOVES.items()
+    )
     foreseen = F.coalesce(*checks, F.lit(False)).alias("foreseen")
     return counted.select("from_status", "to_status", foreseen, "moves", "orders", "total_seconds", "max_seconds")
 
@@ -75,7 +81,7 @@ def daily_status_backlog(history: DataFrame, first_day: date, last_day: date) ->
 
 
 def shipping_deadline_compliance(orders: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
-    """Judge every order against the marketplace's shipping deadline."""
+    """Check every order against the marketplace's shipping deadline."""
     deadlines = parse_orders(orders, "shipping_deadline").select("order_id", shipping_deadline().alias("deadline"))
     progress = history.groupBy("order_id").agg(
         F.min(F.when(F.col("status") == status.SHIPPED, F.col("changed_at"))).alias("shipped_at"),
@@ -102,13 +108,20 @@ def time_to_ship(history: DataFrame, shipments: DataFrame, accuracy: int = 10_00
     They come from mergeable sketches, and their rank is off by at most 1 / `accuracy` of a group.
     """
     timed = history.where(F.col("changed_at").isNotNull())
-    accepted = timed.where(F.col("status") == status.ACCEPTED).groupBy("order_id").agg(F.min("changed_at").alias("accepted_at"))
+    accepted = (
+        timed.where(F.col("status") == status.ACCEPTED)
+        .groupBy("order_id")
+        .agg(F.min("changed_at").alias("accepted_at"))
+    )
     shipped = timed.where(F.col("status") == status.SHIPPED).select("order_id", "changed_at")
     durations = (
         lookup_join(shipped, accepted, "order_id")
         .where(F.col("changed_at") >= F.col("accepted_at"))
         .groupBy("order_id")
-        .agg(F.min(utc_week("accepted_at")).alias("week"), F.min(seconds_between("accepted_at", "changed_at")).alias("seconds"))
+        .agg(
+            F.min(utc_week("accepted_at")).alias("week"),
+            F.min(seconds_between("accepted_at", "changed_at")).alias("seconds"),
+        )
     )
     percents = (50, 90, 99)
     weekly = (

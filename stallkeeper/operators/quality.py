@@ -107,7 +107,7 @@ def audit_json_files(files: DataFrame) -> DataFrame:
 
     Copies are found by SHA-256, so no body is shuffled.
     """
-    judged = materialize(
+    assessed = materialize(
         landed.parse_json_files(files, landed.JSON_KINDS, texts("id")).select(
             "file_id",
             "kind",
@@ -116,7 +116,7 @@ def audit_json_files(files: DataFrame) -> DataFrame:
             F.sha2("body", 256).alias("digest"),
         )
     )
-    originals = judged.groupBy("kind", "digest").agg(F.min("file_id").alias("first_id"), F.count("*").alias("copies"))
-    compared = lookup_join(judged, originals.where(F.col("copies") > 1), ["kind", "digest"], "left")
+    originals = assessed.groupBy("kind", "digest").agg(F.min("file_id").alias("first_id"), F.count("*").alias("copies"))
+    compared = lookup_join(assessed, originals.where(F.col("copies") > 1), ["kind", "digest"], "left")
     copy_of = F.when(F.col("first_id") < F.col("file_id"), F.col("first_id"))
     return compared.select("file_id", "kind", "verdict", "records", copy_of.alias("copy_of"))

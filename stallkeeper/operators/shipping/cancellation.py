@@ -50,7 +50,9 @@ def cancellation_targets(resolved: DataFrame) -> DataFrame:
         .otherwise("request")
     )
     void_url = F.when(disposition == "request", F.substring_index("label_url", "/label", 1))
-    return resolved.withColumns({"disposition": disposition, "void_url": void_url, "refund_url": fill("{}/refund", void_url)})
+    return resolved.withColumns(
+        {"disposition": disposition, "void_url": void_url, "refund_url": fill("{}/refund", void_url)}
+    )
 
 
 def listed_shipments(targets: DataFrame) -> DataFrame:

@@ -88,7 +88,9 @@ def courier_shipment_requests(consignments: DataFrame, sender: Sender, as_of: da
         country=COUNTRY,
         phone=sender.phone,
     )
-    package = record(reported_weight=WEIGHT, length=LENGTH, width=WIDTH, height=HEIGHT, declared_value=F.col("declared_value"))
+    package = record(
+        reported_weight=WEIGHT, length=LENGTH, width=WIDTH, height=HEIGHT, declared_value=F.col("declared_value")
+    )
     shipment = record(
         order_id=F.col("order_id"),
         shipper_num=sender.courier_shipper_number,
@@ -120,7 +122,9 @@ def parse_courier_responses(calls: DataFrame) -> DataFrame:
 
 def decode_labels(calls: DataFrame) -> DataFrame:
     """Every shipment that the courier granted, with its label file if that decodes, and the answer as XML."""
-    granted = parse_courier_responses(log.calls_to(calls, log.PROCESS_SHIPMENT)).where(F.col("tracking_pin").isNotNull())
+    granted = parse_courier_responses(log.calls_to(calls, log.PROCESS_SHIPMENT)).where(
+        F.col("tracking_pin").isNotNull()
+    )
     return granted.select(
         "call_id",
         "order_id",
@@ -141,14 +145,20 @@ def courier_outcomes(queue: DataFrame, shipments: DataFrame, calls: DataFrame) -
     """
     attempts = parse_courier_responses(log.calls_of(calls, queue, log.PROCESS_SHIPMENT))
     is_usable = F.col("content").isNotNull()
-    attempts = attempts.select("order_id", "call_id", F.when(is_usable, F.col("tracking_pin")).alias("tracking_pin"), "content")
+    attempts = attempts.select(
+        "order_id", "call_id", F.when(is_usable, F.col("tracking_pin")).alias("tracking_pin"), "content"
+    )
     first_usable_or_last = (F.when(is_usable, F.col("call_id")).asc_nulls_last(), F.desc("call_id"))
     labels = materialize(first_per_key(attempts, "order_id", *first_usable_or_last))
     updates = log.calls_after(calls, log.SHIP_WITH_TRACKING, labels.where(F.col("tracking_pin").isNotNull()))
     answered = (
         queue.select("order_id")
         .join(mark_pin_conflicts(labels, shipments), "order_id", "left")
-        .join(updates.select("order_id", F.struct("call_id", "is_success", "status_code").alias("update")), "order_id", "left")
+        .join(
+            updates.select("order_id", F.struct("call_id", "is_success", "status_code").alias("update")),
+            "order_id",
+            "left",
+        )
     )
 
     outcome = (
@@ -160,7 +170,9 @@ def courier_outcomes(queue: DataFrame, shipments: DataFrame, calls: DataFrame) -
         .otherwise(UPDATE_FAILED)
     )
     is_labelled = is_usable & ~F.col("pin_conflict")
-    events = F.array_compact(F.array(F.when(is_labelled, status.LABEL_CREATED), F.when(outcome == status.SHIPPED, status.SHIPPED)))
+    events = F.array_compact(
+        F.array(F.when(is_labelled, status.LABEL_CREATED), F.when(outcome == status.SHIPPED, status.SHIPPED))
+    )
     details = (
         F.when(outcome == LABEL_FAILED, "The courier gave no usable label.")
         .when(outcome == PIN_CONFLICT, fill("Pin {} is already in use.", "tracking_pin"))
@@ -200,15 +212,19 @@ def update_order_export(export: DataFrame, results: DataFrame) -> DataFrame:
     If no label at all is usable, the courier is taken to be down and no row changes, so that the
     same export can be tried again.
     """
-    answers = results.select(F.col("order_id").alias("order_number"), F.struct("usable", "tracking_pin", "file_name").alias("answer"))
+    answers = results.select(
+        F.col("order_id").alias("order_number"), F.struct("usable", "tracking_pin", "file_name").alias("answer")
+    )
     outcome = F.when(
         order_export.awaiting_shipment(),
-        F.when(F.col("answer").isNull(), status.PENDING).when(F.col("answer.usable"), order_export.SHIPPED).otherwise(order_export.FAILED),
+        F.when(F.col("answer").isNull(), status.PENDING)
+        .when(F.col("answer.usable"), order_export.SHIPPED)
+        .otherwise(order_export.FAILED),
     )
-    judged = lookup_join(export, answers, "order_number", "left").withColumn("outcome", outcome)
+    assessed = lookup_join(export, answers, "order_number", "left").withColumn("outcome", outcome)
     shipped = F.col("outcome") == order_export.SHIPPED
     failed = (F.col("outcome") == order_export.FAILED) & is_true(results.agg(F.bool_or("usable")).scalar())
-    updated = judged.withColumns(
+    updated = assessed.withColumns(
         {
             "status": F.when(shipped | failed, F.col("outcome")).otherwise(F.col("status")),
             "tracking_number": F.when(shipped, F.col("answer.tracking_pin")).otherwise(F.col("tracking_number")),

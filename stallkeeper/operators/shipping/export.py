@@ -34,7 +34,9 @@ def awaiting_order_ids(export: DataFrame) -> DataFrame:
 def parse_export_files(files: DataFrame) -> DataFrame:
     """The records of the landed exports as text, with columns found by their header."""
     tab_separated, comma_separated = (
-        landed.records_by_header(landed.of_kind(files, kind).where(landed.has_header(_KEY_HEADER, separator)), EXPORT_HEADERS, separator)
+        landed.records_by_header(
+            landed.of_kind(files, kind).where(landed.has_header(_KEY_HEADER, separator)), EXPORT_HEADERS, separator
+        )
         for kind, separator in SEPARATORS.items()
     )
     return tab_separated.unionByName(comma_separated).select("file_id", "record_no", *EXPORT_HEADERS)
@@ -43,7 +45,8 @@ def parse_export_files(files: DataFrame) -> DataFrame:
 def unusable_export_files(files: DataFrame) -> DataFrame:
     """The landed exports that have no order number column."""
     tab_separated, comma_separated = (
-        landed.files_lacking(landed.of_kind(files, kind), _KEY_HEADER, separator) for kind, separator in SEPARATORS.items()
+        landed.files_lacking(landed.of_kind(files, kind), _KEY_HEADER, separator)
+        for kind, separator in SEPARATORS.items()
     )
     return tab_separated.unionByName(comma_separated)
 

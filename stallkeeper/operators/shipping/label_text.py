@@ -53,7 +53,9 @@ def _objects_at(pointers: Column) -> Column:
     """The objects that a text points to. Where a file was amended, the last version of each counts."""
     numbers, objects = F.reverse("numbers"), F.reverse("objects")
     wanted = F.regexp_extract_all(pointers, F.lit(_POINTER), 1)
-    return F.array_compact(F.transform(wanted, lambda number: F.get(objects, F.array_position(numbers, number).cast("int") - 1)))
+    return F.array_compact(
+        F.transform(wanted, lambda number: F.get(objects, F.array_position(numbers, number).cast("int") - 1))
+    )
 
 
 def _page_text(content: Column) -> Column:

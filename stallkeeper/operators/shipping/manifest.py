@@ -34,7 +34,9 @@ _CLEANED_FIELDS = {
 def sku_mapping(files: DataFrame) -> DataFrame:
     """Each offer SKU's `universal_sku` by the last row that names it. An empty target undoes a mapping."""
     rows = landed.records_by_header(landed.of_kind(files, "sku_mapping"), SKU_MAPPING_HEADERS)
-    last = first_per_key(rows.where(F.col("offer_sku").isNotNull()), "offer_sku", F.desc("file_id"), F.desc("record_no"))
+    last = first_per_key(
+        rows.where(F.col("offer_sku").isNotNull()), "offer_sku", F.desc("file_id"), F.desc("record_no")
+    )
     return last.select(*SKU_MAPPING_HEADERS)
 
 
@@ -49,7 +51,9 @@ def manifest_rows(export: DataFrame, as_of: datetime) -> DataFrame:
     return export.select(
         F.col("order_number").alias("reference"),
         quantity_of(strip("quantity"), strip("offer_sku")).alias("attention"),
-        full_name(empty_to_null(strip("ship_first_name")), empty_to_null(strip("ship_last_name"))).alias("delivery_name"),
+        full_name(
+            empty_to_null(strip("ship_first_name")), empty_to_null(strip("ship_last_name"))
+        ).alias("delivery_name"),
         *(or_empty(strip(column)).alias(name) for name, column in _CLEANED_FIELDS.items()),
         F.col("total_amount").alias("declared_value"),
         F.lit(f"{in_utc(as_of) + timedelta(days=1):%Y%m%d}").alias("shipping_date"),

@@ -52,7 +52,9 @@ def postal_response_fields(calls: DataFrame) -> DataFrame:
 
 def validate_label_address(labels: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `postal_ok` and `name_ok` to parsed answers: the label goes to the order's recipient."""
-    recipients = documents.parse_orders(orders, "customer").select("order_id", documents.shipping_address().alias("address"))
+    recipients = documents.parse_orders(orders, "customer").select(
+        "order_id", documents.shipping_address().alias("address")
+    )
     expected = recipients.select(
         "order_id",
         _comparable_postal_code("address.zip_code").alias("expected_postal_code"),
@@ -99,7 +101,13 @@ def label_outcomes(queue: DataFrame, calls: DataFrame, max_attempts: int = 3) ->
     attempts = parse_postal_responses(log.first_calls(calls, log.CREATE_SHIPMENT, queue, max_attempts))
     has_label = _was_fetched() & F.col("tracking_pin").isNotNull() & F.col("label_url").isNotNull()
     last_read = log.until_decided(
-        validate_label_text(attempts), has_label, "tracking_pin", "label_url", "destination_name", "postal_code", "pin_ok"
+        validate_label_text(attempts),
+        has_label,
+        "tracking_pin",
+        "label_url",
+        "destination_name",
+        "postal_code",
+        "pin_ok",
     )
     checked = validate_label_address(queue.select("order_id").join(last_read, "order_id", "left"), queue)
 
@@ -185,7 +193,10 @@ def _request_xml(sender: Sender) -> Column:
         "parcel-characteristics": PARCEL,
         "preferences": {"show-packing-instructions": "true", "show-postage-rate": "false"},
         "references": {"customer-ref-1": F.col("order_id")},
-        "settlement-info": {"paid-by-customer": sender.postal_paying_customer, "contract-id": sender.postal_contract_id},
+        "settlement-info": {
+            "paid-by-customer": sender.postal_paying_customer,
+            "contract-id": sender.postal_contract_id,
+        },
     }
     shipment = {
         "transmit-shipment": "true",

@@ -16,13 +16,17 @@ CARRIER_CODES = {log.POSTAL: "CPCL", log.COURIER: "CPAR"}
 
 def tracking_requests(shipments: DataFrame) -> DataFrame:
     """Add each shipment's `carrier` and its request, in the form and with the code of its own carrier."""
-    updates = {name: record(carrier_code=code, tracking_number=F.col("tracking_pin")) for name, code in CARRIER_CODES.items()}
+    updates = {
+        name: record(carrier_code=code, tracking_number=F.col("tracking_pin")) for name, code in CARRIER_CODES.items()
+    }
     is_postal = carrier() == log.POSTAL
     request = log.request_columns(
         log.MARKETPLACE,
         log.UPDATE_TRACKING,
         fill("/orders/{}/{}", "order_id", F.when(is_postal, "tracking").otherwise("ship")),
-        F.when(is_postal, json_text(updates[log.POSTAL])).otherwise(json_text(record(shipments=F.array(updates[log.COURIER])))),
+        F.when(is_postal, json_text(updates[log.POSTAL])).otherwise(
+            json_text(record(shipments=F.array(updates[log.COURIER])))
+        ),
     )
     return shipments.withColumns({"carrier": carrier(), **request})
 
@@ -30,7 +34,9 @@ def tracking_requests(shipments: DataFrame) -> DataFrame:
 def tracking_outcomes(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """The outcome of each queued shipment: shipped once the tracking update and then the ship call succeed."""
     answer = F.struct("call_id", "endpoint", "is_success", log.effective_status_code().alias("status_code"))
-    updates = materialize(log.first_calls(calls, log.UPDATE_TRACKING, queue).select("order_id", "call_id", answer.alias("update")))
+    updates = materialize(
+        log.first_calls(calls, log.UPDATE_TRACKING, queue).select("order_id", "call_id", answer.alias("update"))
+    )
     marks = log.calls_after(calls, log.MARK_AS_SHIPPED, updates.where("update.is_success"))
     answered = (
         queue.select("shipment_id", "order_id", "tracking_pin")

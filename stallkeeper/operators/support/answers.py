@@ -21,7 +21,9 @@ _EMAIL_OR_LONG_NUMBER = r"(?<!\S)[^\s@]++@\S++|[+(]?\b[A-Za-z]*+\d(?:[ ().-]{0,2
 def open_questions(messages: DataFrame) -> DataFrame:
     """The threads in which a customer wrote last, with that message and the thread's order."""
     last = of_last_person_message(F.struct("message_id", "sender_type", "intent", "firstname"))
-    threads = messages.groupBy("thread_id").agg(last.alias("last"), F.min_by("order_id", "message_id").alias("order_id"))
+    threads = messages.groupBy("thread_id").agg(
+        last.alias("last"), F.min_by("order_id", "message_id").alias("order_id")
+    )
     return threads.select("thread_id", "order_id", "last.*").where(is_from_customer())
 
 
@@ -62,7 +64,9 @@ def reply_drafts(
     borrowed = lookup_join(matches, past, "answer_id").select(
         "message_id", "answer_id", "similarity", _impersonal("past_answer").alias("past_answer")
     )
-    deadlines = parse_orders(orders, "shipping_deadline").select("order_id", utc_date(shipping_deadline()).alias("deadline"))
+    deadlines = parse_orders(orders, "shipping_deadline").select(
+        "order_id", utc_date(shipping_deadline()).alias("deadline")
+    )
     questions = lookup_join(open_questions(messages), deadlines, "order_id", "left")
     known = with_order_facts(questions, history, shipments).join(borrowed, "message_id", "left")
 
@@ -81,7 +85,15 @@ def reply_drafts(
         F.when(F.col("answer") == NOT_SHIPPED_YET, fill("Its shipping deadline is {}.", "deadline")),
     )
     return known.select(
-        "thread_id", "message_id", "order_id", "status", "tracking_pin", "answer_id", "similarity", basis.alias("basis"), draft.alias("draft")
+        "thread_id",
+        "message_id",
+        "order_id",
+        "status",
+        "tracking_pin",
+        "answer_id",
+        "similarity",
+        basis.alias("basis"),
+        draft.alias("draft"),
     )
 
 

@@ -39,13 +39,21 @@ def conversation_transcripts(messages: DataFrame, thread_ids: DataFrame | None =
     """The messages of all threads, or of `thread_ids`, numbered in reading order."""
     chosen = messages if thread_ids is None else having_key_in(messages, thread_ids, "thread_id")
     return scan(chosen, ["thread_id"], _reading_order(), position=Position()).select(
-        "message_id", "thread_id", "position", "sender_type", "sender_id", "body", format_iso("sent_at").alias("sent_at_iso")
+        "message_id",
+        "thread_id",
+        "position",
+        "sender_type",
+        "sender_id",
+        "body",
+        format_iso("sent_at").alias("sent_at_iso"),
     )
 
 
 def response_times(messages: DataFrame, as_of: datetime, limit: timedelta) -> DataFrame:
     """One row per wait: a run of customer messages, up to a technician's answer or else to `as_of`."""
-    talk = messages.where(F.col("sent_at").isNotNull() & F.col("sender_type").isin(CUSTOMER, TECHNICIAN) & is_from_person())
+    talk = messages.where(
+        F.col("sent_at").isNotNull() & F.col("sender_type").isin(CUSTOMER, TECHNICIAN) & is_from_person()
+    )
     turns = talk.withColumn("staff_turn", F.when(~is_from_customer(), F.struct("message_id", "sent_at", "sender_id")))
     waits = (
         scan(turns, ["thread_id"], ["sent_at", "message_id"], answer=Following("staff_turn"))

@@ -48,7 +48,9 @@ def train_intent_model(labelled: DataFrame) -> PipelineModel | None:
 def triage(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `predicted_intent`, `confidence` and `route`. Only confident status questions bypass staff."""
     if model is None:
-        scored = messages.withColumns({"predicted_intent": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        scored = messages.withColumns(
+            {"predicted_intent": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
     else:
         confidence = F.round(F.array_max(vector_to_array("probability")), 6)
         scored = model.transform(_with_terms(messages)).withColumn("confidence", confidence)

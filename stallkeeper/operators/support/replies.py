@@ -40,7 +40,9 @@ def auto_reply_candidates(messages: DataFrame, as_of: datetime, delay: timedelta
     template = F.when(sent == 0, 1).when((sent == 1) & (F.col("customer_messages") >= 2), 2)
     waiting = threads.where(F.col("is_unread") & (F.col("last_customer_at") <= instant(as_of - delay)))
     due = waiting.withColumns({"template": template, "sent_at": instant(as_of)}).where(F.col("template").isNotNull())
-    return due.select("thread_id", "template", "customer_messages", "last_customer_at", "sent_at", "order_id", "subject")
+    return due.select(
+        "thread_id", "template", "customer_messages", "last_customer_at", "sent_at", "order_id", "subject"
+    )
 
 
 def staff_replies(files: DataFrame, messages: DataFrame, as_of: datetime) -> DataFrame:
@@ -48,11 +50,13 @@ def staff_replies(files: DataFrame, messages: DataFrame, as_of: datetime) -> Dat
     batches = landed.unnest_feed_pages(files, "reply_batch", texts("thread_id", "sender_id", "body"))
     records = batches.select("file_id", "record_no", "record.*").fillna(DEFAULT_STAFF_ID, ["sender_id"])
     threads = messages.groupBy("thread_id").agg(F.count("*").alias("stored"), *_thread_fields())
-    outcome = F.when(F.col("body").isNull(), "no_body").when(F.col("stored").isNull(), "unknown_thread").otherwise("posted")
-    judged = materialize(lookup_join(records, threads, "thread_id", "left").withColumn("outcome", outcome))
+    outcome = (
+        F.when(F.col("body").isNull(), "no_body").when(F.col("stored").isNull(), "unknown_thread").otherwise("posted")
+    )
+    assessed = materialize(lookup_join(records, threads, "thread_id", "left").withColumn("outcome", outcome))
 
     is_posted = F.col("outcome") == "posted"
-    counted = judged.withColumn("posted", is_posted.cast("int"))
+    counted = assessed.withColumn("posted", is_posted.cast("int"))
     return scan(counted, ["thread_id"], ["file_id", "record_no"], rank=RunningSum("posted")).select(
         *records.columns,
         "outcome",
@@ -65,7 +69,9 @@ def staff_replies(files: DataFrame, messages: DataFrame, as_of: datetime) -> Dat
 
 def as_messages(replies: DataFrame, message_type: str) -> DataFrame:
     """Give replies the remaining columns of a stored message, except its id."""
-    unknown = dict.fromkeys(("external_message_id", "firstname", "lastname", "email", "intent"), F.lit(None).cast("string"))
+    unknown = dict.fromkeys(
+        ("external_message_id", "firstname", "lastname", "email", "intent"), F.lit(None).cast("string")
+    )
     return replies.withColumns({"sender_type": F.lit(TECHNICIAN), "message_type": F.lit(message_type), **unknown})
 
 
@@ -115,12 +121,16 @@ def reply_schedule(activity: DataFrame, as_of: datetime, delay: timedelta) -> Da
     lapses = F.col("last_is_customer") & (F.col("next_sent_at").isNull() | (F.col("next_sent_at") >= F.col("due_at")))
     lapse = F.struct("due_at", F.col("last_message_id").alias("message_id"))
     first_lapses = F.array(F.min(F.when(lapses, lapse)), F.min(F.when(lapses & (F.col("asked") >= 2), lapse)))
-    templates = explode_numbered(periods.groupBy("thread_id").agg(first_lapses.alias("lapses")), "lapses", "template", "lapse")
+    templates = explode_numbered(
+        periods.groupBy("thread_id").agg(first_lapses.alias("lapses")), "lapses", "template", "lapse"
+    )
     return templates.select("thread_id", "template", "lapse.*").withColumn("state", reply_state(as_of))
 
 
 def reply_state(as_of: datetime) -> Column:
-    return F.when(F.col("due_at") <= instant(as_of), DUE).when(F.col("due_at").isNotNull(), WAITING).otherwise(NOT_NEEDED)
+    return (
+        F.when(F.col("due_at") <= instant(as_of), DUE).when(F.col("due_at").isNotNull(), WAITING).otherwise(NOT_NEEDED)
+    )
 
 
 def _thread_fields() -> list[Column]:

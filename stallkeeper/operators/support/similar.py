@@ -64,7 +64,11 @@ def similar_questions(messages: DataFrame, threshold: float = 0.5, tolerance: fl
 def _wordings(turns: DataFrame) -> DataFrame:
     """One row per word set, with two of its messages that are from different threads if possible."""
     turn = F.struct("thread_id", "message_id", "answer_id")
-    grouped = turns.where(F.size("words") > 0).groupBy("wording", "words").agg(F.min(turn).alias("one"), F.max(turn).alias("other"))
+    grouped = (
+        turns.where(F.size("words") > 0)
+        .groupBy("wording", "words")
+        .agg(F.min(turn).alias("one"), F.max(turn).alias("other"))
+    )
     only_thread = F.when(F.col("one.thread_id") == F.col("other.thread_id"), F.col("one.thread_id"))
     return grouped.withColumn("only_thread", only_thread)
 
@@ -73,7 +77,9 @@ def _match(questions: DataFrame, answers: DataFrame, threshold: float, tolerance
     asked = materialize(_wordings(questions))
     guesses = materialize(_best(_scored(_bucket_candidates(asked, answers), asked, answers), threshold))
     goal = F.coalesce(F.col("similarity") + tolerance, F.lit(threshold)) - _FLOAT_SLACK
-    improvable = asked.join(guesses.select("wording", "similarity"), "wording", "left").withColumn("goal", goal).where(goal <= 1)
+    improvable = (
+        asked.join(guesses.select("wording", "similarity"), "wording", "left").withColumn("goal", goal).where(goal <= 1)
+    )
     better = _scored(_prefix_candidates(improvable, answers, threshold), asked, answers)
 
     match = F.when(F.col("one.thread_id") != F.col("thread_id"), F.col("one")).otherwise(F.col("other"))
@@ -83,7 +89,9 @@ def _match(questions: DataFrame, answers: DataFrame, threshold: float, tolerance
 
 def _bucket_candidates(asked: DataFrame, answers: DataFrame) -> DataFrame:
     """Pair each question with one answer from each bucket that it falls into."""
-    delegates = _buckets(answers).groupBy("bucket").agg(F.min_by("wording", F.xxhash64("wording", "bucket")).alias("candidate"))
+    delegates = (
+        _buckets(answers).groupBy("bucket").agg(F.min_by("wording", F.xxhash64("wording", "bucket")).alias("candidate"))
+    )
     return lookup_join(_buckets(asked), delegates, "bucket").select("wording", "candidate").distinct()
 
 
@@ -91,7 +99,9 @@ def _buckets(wordings: DataFrame) -> DataFrame:
     minhashes = [F.min(F.xxhash64(F.lit(seed), "word")).alias(f"minhash_{seed}") for seed in range(_MINHASHES)]
     signatures = wordings.select("wording", F.explode("words").alias("word")).groupBy("wording").agg(*minhashes)
     names = signatures.columns[1:]
-    bands = (F.xxhash64(*names[start : start + width]) for width in _BAND_WIDTHS for start in range(0, _MINHASHES, width))
+    bands = (
+        F.xxhash64(*names[start : start + width]) for width in _BAND_WIDTHS for start in range(0, _MINHASHES, width)
+    )
     return signatures.select("wording", F.explode(F.array(*bands)).alias("bucket"))
 
 
@@ -103,11 +113,15 @@ def _prefix_candidates(asked: DataFrame, answers: DataFrame, threshold: float) -
     join also drops a pair whose fingerprints differ in more bits than the sets may differ in words
     (Sandes et al., "Bitmap Filter", 2017). Neither test can lose a match.
     """
-    frequencies = materialize(answers.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency")))
+    frequencies = materialize(
+        answers.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
+    )
     size, remaining, goal = F.col("size"), F.col("remaining"), F.col("goal")
     probes = _ranked_words(asked, frequencies, "goal").where(remaining >= goal * size)
     postings = _ranked_words(answers, frequencies).where(remaining >= (threshold - _FLOAT_SLACK) * size)
-    postings = postings.select("word", *(F.col(name).alias(f"their_{name}") for name in postings.columns if name != "word"))
+    postings = postings.select(
+        "word", *(F.col(name).alias(f"their_{name}") for name in postings.columns if name != "word")
+    )
 
     both_sizes = size + F.col("their_size")
     must_share = goal / (1 + goal) * both_sizes
@@ -127,7 +141,9 @@ def _ranked_words(wordings: DataFrame, frequencies: DataFrame, *kept: str) -> Da
         .groupBy("wording", *kept)
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"].alias("words"), *fingerprints)
     )
-    rows = ranked.select("wording", *kept, *_FINGERPRINTS, F.size("words").alias("size"), F.posexplode("words").alias("index", "word"))
+    rows = ranked.select(
+        "wording", *kept, *_FINGERPRINTS, F.size("words").alias("size"), F.posexplode("words").alias("index", "word")
+    )
     return rows.withColumn("remaining", F.col("size") - F.col("index")).drop("index")
 
 
@@ -137,13 +153,21 @@ def _bit_in_part(part: int) -> Column:
 
 def _scored(pairs: DataFrame, asked: DataFrame, answers: DataFrame) -> DataFrame:
     """The exact similarity of each pair, leaving out those that lie within one thread."""
-    candidates = answers.withColumnsRenamed({"wording": "candidate", "words": "their_words", "only_thread": "their_thread"})
-    compared = lookup_join(pairs, candidates, "candidate").join(asked.select("wording", "words", "only_thread"), "wording")
+    candidates = answers.withColumnsRenamed(
+        {"wording": "candidate", "words": "their_words", "only_thread": "their_thread"}
+    )
+    compared = lookup_join(pairs, candidates, "candidate").join(
+        asked.select("wording", "words", "only_thread"), "wording"
+    )
     shared = F.size(F.array_intersect("words", "their_words"))
     similarity = shared / (F.size("words") + F.size("their_words") - shared)
-    across_threads = compared.where(F.col("only_thread").isNull() | ~F.col("only_thread").eqNullSafe(F.col("their_thread")))
+    across_threads = compared.where(
+        F.col("only_thread").isNull() | ~F.col("only_thread").eqNullSafe(F.col("their_thread"))
+    )
     return evaluate_once(across_threads, "similarity", similarity).select("wording", "similarity", "one", "other")
 
 
 def _best(scored: DataFrame, threshold: float) -> DataFrame:
-    return first_per_key(scored.where(F.col("similarity") >= threshold), "wording", F.desc("similarity"), "one.message_id")
+    return first_per_key(
+        scored.where(F.col("similarity") >= threshold), "wording", F.desc("similarity"), "one.message_id"
+    )

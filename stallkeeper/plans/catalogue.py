@@ -31,7 +31,7 @@ def add_variants(run: Run, catalogue_path: str | None = None) -> None:
     The catalogue is the JSON at `catalogue_path` or else the table. A missing one has no products.
     """
     catalogue, commands = _dataset(run, "catalogue_products", catalogue_path), new_commands(run, "add")
-    outcomes = run.save_result(products.judge_additions(catalogue, commands))
+    outcomes = run.save_result(products.assess_additions(catalogue, commands))
     reason = F.when(F.col("variant_no").isNull(), F.col("outcome"))
     journal.reject_commands(run, outcomes.withColumns({"command": F.lit("add"), "reason": reason}))
     _write_catalogue(run, products.add_catalogue_variants(catalogue, commands, outcomes))
@@ -51,7 +51,7 @@ def update_attributes(run: Run, catalogue_path: str | None = None) -> None:
 def apply_offers(run: Run, offers_path: str | None = None, catalogue_path: str | None = None) -> None:
     """Set price and stock from the new offer commands. Returns all offers as they are afterwards."""
     catalogue, commands = _dataset(run, "catalogue_products", catalogue_path), new_commands(run, "offer")
-    journal.reject_commands(run, offers.judge_offers(commands, catalogue))
+    journal.reject_commands(run, offers.assess_offers(commands, catalogue))
     current = run.save_result(offers.upsert_offers(_dataset(run, "offers", offers_path), commands, catalogue))
     run.replace("offers", current)
     run.export("offers", partial(write_json_documents, current))
@@ -64,20 +64,25 @@ def load_inventory_masters(run: Run) -> None:
     last_component = highest_id("component_id", inventory.listed_components(listings), run.read("components"))
     last_base_product = highest_id("base_product_id", listings, run.read("base_products"))
     commands = new_commands(run, inventory.COMPONENT, inventory.BASE_PRODUCT)
-    judged = run.save_result(inventory.judge_master_commands(commands, last_component, last_base_product))
+    assessed = run.save_result(inventory.assess_master_commands(commands, last_component, last_base_product))
 
-    accepted = judged.where("accepted")
+    accepted = assessed.where("accepted")
     components = accepted.where(F.col("kind") == inventory.COMPONENT)
     run.append("components", components.withColumnsRenamed({"new_id": "component_id", "detail": "component_type"}))
     models = accepted.where(F.col("kind") == inventory.BASE_PRODUCT)
-    run.append("base_products", models.withColumnsRenamed({"new_id": "base_product_id", "name": "model_name", "detail": "brand"}))
-    journal.reject_commands(run, judged.withColumns({"command": F.col("kind"), "sku": F.lit(None)}))
+    run.append(
+        "base_products",
+        models.withColumnsRenamed({"new_id": "base_product_id", "name": "model_name", "detail": "brand"}),
+    )
+    journal.reject_commands(run, assessed.withColumns({"command": F.col("kind"), "sku": F.lit(None)}))
 
 
 @repeatable_job
 def forecast_component_demand(run: Run) -> None:
     """Forecast each component's weekly demand, and report the backtest's error beside a plain mean's."""
-    weeks = run.save_result(forecast.demand_forecast(run.read("shop_orders"), run.read("shop_listings"), run.as_of.date()))
+    weeks = run.save_result(
+        forecast.demand_forecast(run.read("shop_orders"), run.read("shop_listings"), run.as_of.date())
+    )
     run.export("forecast_errors", partial(write_json_documents, forecast.backtest_errors(weeks)))
 
 

@@ -30,7 +30,11 @@ def ingest_order_exports(run: Run) -> None:
 
 @job
 def export_courier_manifest(
-    run: Run, sender: Sender = Sender(), export_path: str | None = None, separator: str = ",", mapping_path: str | None = None
+    run: Run,
+    sender: Sender = Sender(),
+    export_path: str | None = None,
+    separator: str = ",",
+    mapping_path: str | None = None,
 ) -> None:
     """Replace the courier's import file with the rows of the order export, and add them to the history.
 
@@ -45,12 +49,18 @@ def export_courier_manifest(
     run.export("courier_manifest", partial(write_delimited, import_file))
     run.append("manifest_history", manifest.export_history_rows(import_file, run.as_of))
 
-    history = run.read("manifest_history").drop("manifest_row").unionByName(manifest.landed_export_history(run.read_if_present("landed_files")))
+    history = (
+        run.read("manifest_history")
+        .drop("manifest_row")
+        .unionByName(manifest.landed_export_history(run.read_if_present("landed_files")))
+    )
     run.export("already_exported", partial(write_delimited, manifest.already_exported(export, history)))
 
 
 @job
-def label_order_export(run: Run, sender: Sender = Sender(), export_path: str | None = None, separator: str = "\t") -> None:
+def label_order_export(
+    run: Run, sender: Sender = Sender(), export_path: str | None = None, separator: str = "\t"
+) -> None:
     """Request courier labels for the export's awaiting rows, and write it back with statuses and pins.
 
     The export is replaced only if at least one row was shipped.
@@ -64,7 +74,9 @@ def label_order_export(run: Run, sender: Sender = Sender(), export_path: str | N
     store_courier_answers(run, usable, usable)
     updated = run.save_result(courier.update_order_export(export, results))
     outcome = F.col("outcome")
-    journal.append_run_summary(run, updated.where(outcome.isNotNull()), outcome == order_export.SHIPPED, outcome == order_export.FAILED)
+    journal.append_run_summary(
+        run, updated.where(outcome.isNotNull()), outcome == order_export.SHIPPED, outcome == order_export.FAILED
+    )
 
     if not usable.isEmpty():
         rows = updated.drop("label_file", "outcome")

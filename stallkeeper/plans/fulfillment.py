@@ -13,6 +13,8 @@ from stallkeeper.sources.warehouse import Run
 def replay_packing_sessions(run: Run) -> None:
     """Answer every request of the benches, and replace the tables of finalized and open sessions."""
     requirements = materialize(order_requirements(run.read("shop_orders"), run.read("catalogue_products")))
-    answers = run.save_result(sessions.classify_scans(sessions.distinct_requests(run.read("scan_events")), requirements))
+    answers = run.save_result(
+        sessions.classify_scans(sessions.distinct_requests(run.read("scan_events")), requirements)
+    )
     run.replace("finalized_sessions", answers.where(F.col("result") == "finalized"))
     run.replace("open_sessions", sessions.open_sessions(answers, requirements))

@@ -34,7 +34,9 @@ def json_files(run: Run, kind: str, path: str | None, id_field: str | None = Non
 
 def all_files(run: Run, kind: str, path: str | None) -> DataFrame:
     """The files under `path` if one is given, and otherwise every file of the kind that ever landed."""
-    return landed.of_kind(run.read_if_present("landed_files"), kind) if path is None else files_at(run.spark, kind, path)
+    return (
+        landed.of_kind(run.read_if_present("landed_files"), kind) if path is None else files_at(run.spark, kind, path)
+    )
 
 
 def files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
@@ -48,7 +50,10 @@ def files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
         nothing = {"landed_at": F.lit(None).cast("timestamp"), "body": F.lit(None).cast("string")}
         return spark.range(1, 2).toDF("file_id").withColumns({"kind": F.lit(kind), **nothing})
     return scan(found, [], ["path"], file_id=Position()).select(
-        "file_id", F.lit(kind).alias("kind"), F.col("modified_at").alias("landed_at"), F.col("content").cast("string").alias("body")
+        "file_id",
+        F.lit(kind).alias("kind"),
+        F.col("modified_at").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
     )
 
 

@@ -24,25 +24,35 @@ def append_status_events(run: Run, events: DataFrame, order: Sequence[str] = ("o
     is_ahead = F.col("changed_at").isNull() | (F.col("changed_at") > instant(run.as_of))
     ahead = status.latest_status(history.where(is_ahead), ("changed_at",))
     changed_at = F.when(F.col("events").isNull(), instant(run.as_of)).otherwise(F.col("changed_at"))
-    numbered = with_serial_ids(events, "history_id", list(order), history).select("history_id", "order_id", "status", "notes")
+    numbered = with_serial_ids(events, "history_id", list(order), history).select(
+        "history_id", "order_id", "status", "notes"
+    )
     run.append("order_status_history", numbered.join(ahead, "order_id", "left").withColumn("changed_at", changed_at))
 
 
 def append_outcome_events(run: Run, outcomes: DataFrame) -> None:
     """Make every `outcome` but pending its order's status."""
     decided = outcomes.where(F.col("outcome") != status.PENDING)
-    append_status_events(run, decided.select("order_id", F.col("outcome").alias("status"), F.col("details").alias("notes")))
+    append_status_events(
+        run, decided.select("order_id", F.col("outcome").alias("status"), F.col("details").alias("notes"))
+    )
 
 
 def append_call_audit(run: Run, outcomes: DataFrame, requests: DataFrame) -> None:
     """Record the calls in the outcomes' `call_ids`, each once and with the request that it answers."""
     used = unseen(outcomes.select(F.explode("call_ids").alias("call_id")), run.read("call_audit"), "call_id")
-    payloads = requests.select(F.col("order_id").alias("related_id"), "endpoint", F.col("body").alias("request_payload"))
-    calls = lookup_join(run.read("api_calls"), used, "call_id", "left_semi").join(payloads, ["related_id", "endpoint"], "left")
+    payloads = requests.select(
+        F.col("order_id").alias("related_id"), "endpoint", F.col("body").alias("request_payload")
+    )
+    calls = lookup_join(run.read("api_calls"), used, "call_id", "left_semi").join(
+        payloads, ["related_id", "endpoint"], "left"
+    )
     run.append("call_audit", stamped(run, calls.withColumn("status_code", effective_status_code())))
 
 
-def append_failures(run: Run, failed: DataFrame, process: str | Column, payloads: DataFrame, payload: str = "body") -> None:
+def append_failures(
+    run: Run, failed: DataFrame, process: str | Column, payloads: DataFrame, payload: str = "body"
+) -> None:
     """Record `failed` outcomes for a person to look at, each with its order's `payload` column.
 
     An order may fail again in a later run. That is a new failure only if it rests on a new call.
@@ -54,12 +64,16 @@ def append_failures(run: Run, failed: DataFrame, process: str | Column, payloads
         "payload",
         F.array_max("call_ids").alias("call_id"),
     )
-    run.append("process_failures", stamped(run, unseen(failures, run.read("process_failures"), ["process_name", "call_id"])))
+    run.append(
+        "process_failures", stamped(run, unseen(failures, run.read("process_failures"), ["process_name", "call_id"]))
+    )
 
 
 def append_run_summary(run: Run, rows: DataFrame, succeeded: Column, failed: Column) -> None:
     """Count the rows that the run found, and how many of them succeeded and failed. The rest are pending."""
-    counts = rows.agg(F.count("*").alias("found"), F.count_if(succeeded).alias("succeeded"), F.count_if(failed).alias("failed"))
+    counts = rows.agg(
+        F.count("*").alias("found"), F.count_if(succeeded).alias("succeeded"), F.count_if(failed).alias("failed")
+    )
     run.append("run_summaries", stamped(run, counts))
 
 

@@ -62,7 +62,9 @@ def migrate_legacy_orders(
     lines = unseen(intake.pending_order_lines(pending), run.read("order_lines"), "order_line_id")
     run.append("order_lines", lines)
     times = {"created_at": F.coalesce("created_at", instant(run.as_of)), "updated_at": instant(run.as_of)}
-    run.upsert("shop_orders", migrated.join(orders.select("order_id", "created_at"), "order_id", "left").withColumns(times))
+    run.upsert(
+        "shop_orders", migrated.join(orders.select("order_id", "created_at"), "order_id", "left").withColumns(times)
+    )
 
     report = run.save_result(intake.backfill_orders(orders, history, migrated, lines, logs))
     moved = report.where(~F.col("status").eqNullSafe(F.col("status_before")))
@@ -84,7 +86,9 @@ def clear_shipped_orders(run: Run, pending_path: str | None = None, label_log_pa
     if pending_path is None:
         run.replace("pending_orders", remaining)
     if remaining.count() < pending.count():
-        run.export("pending_orders", partial(write_json_texts, remaining.fillna("null", ["raw_order_data"]), "raw_order_data"))
+        run.export(
+            "pending_orders", partial(write_json_texts, remaining.fillna("null", ["raw_order_data"]), "raw_order_data")
+        )
 
 
 @repeatable_job

@@ -70,8 +70,12 @@ def update_tracking(run: Run) -> None:
 def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
     """Request a courier label for every shippable order, store label and shipment, and mark it shipped."""
     consignments = courier.consignments_from_orders(_shippable_orders(run))
-    requests = run.replace_and_read("courier_requests", courier.courier_shipment_requests(consignments, sender, run.as_of))
-    outcomes = run.save_result(courier.courier_outcomes(requests, run.read_if_present("shipments"), run.read("api_calls")))
+    requests = run.replace_and_read(
+        "courier_requests", courier.courier_shipment_requests(consignments, sender, run.as_of)
+    )
+    outcomes = run.save_result(
+        courier.courier_outcomes(requests, run.read_if_present("shipments"), run.read("api_calls"))
+    )
 
     labels = outcomes.where(F.col("tracking_pin").isNotNull()).withColumns(
         {
@@ -83,14 +87,20 @@ def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
         }
     )
     run.append("shipping_labels", labels)
-    updates = tracking.tracking_requests(labels).withColumn("endpoint", F.lit(log.SHIP_WITH_TRACKING)).select(requests.columns)
+    updates = (
+        tracking.tracking_requests(labels)
+        .withColumn("endpoint", F.lit(log.SHIP_WITH_TRACKING))
+        .select(requests.columns)
+    )
     run.replace("courier_tracking_requests", updates)
 
     has_failed = F.col("outcome").isin(courier.LABEL_FAILED, courier.PIN_CONFLICT, courier.UPDATE_FAILED)
     journal.append_call_audit(run, outcomes, requests.unionByName(updates))
     journal.append_failures(run, outcomes.where(has_failed), COURIER_PROCESS, requests)
     journal.append_run_summary(run, outcomes, F.col("outcome") == status.SHIPPED, has_failed)
-    events = explode_numbered(labels, "events", "step", "status").withColumn("notes", fill("Courier label {}.", "tracking_pin"))
+    events = explode_numbered(labels, "events", "step", "status").withColumn(
+        "notes", fill("Courier label {}.", "tracking_pin")
+    )
     journal.append_status_events(run, events, order=("order_id", "step"))
     _insert_shipments(run, labels)
 
@@ -98,10 +108,14 @@ def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
 @repeatable_job
 def request_courier_shipments(run: Run, sender: Sender = Sender()) -> None:
     """Write the courier requests for shippable orders and for export rows, without deciding any outcome."""
-    both = courier.consignments_from_orders(_shippable_orders(run)).unionByName(courier.consignments_from_export(run.read("order_export")))
+    both = courier.consignments_from_orders(_shippable_orders(run)).unionByName(
+        courier.consignments_from_export(run.read("order_export"))
+    )
     consignments = run.save_result(both)
     for source, table in (("document", "courier_requests"), ("export", "export_courier_requests")):
-        run.replace(table, courier.courier_shipment_requests(consignments.where(F.col("source") == source), sender, run.as_of))
+        run.replace(
+            table, courier.courier_shipment_requests(consignments.where(F.col("source") == source), sender, run.as_of)
+        )
 
 
 @job
@@ -121,7 +135,11 @@ def store_courier_answers(run: Run, answers: DataFrame, labels: DataFrame) -> No
 
 @job
 def request_cancellations(
-    run: Run, sender: Sender = Sender(), list_path: str | None = None, id_type: str = "shipment_id", column: str = "identifier"
+    run: Run,
+    sender: Sender = Sender(),
+    list_path: str | None = None,
+    id_type: str = "shipment_id",
+    column: str = "identifier",
 ) -> None:
     """Write the void and refund requests for the listed shipments, without deciding any outcome."""
     targets = run.save_result(_cancellation_targets(run, list_path, id_type, column))
@@ -130,7 +148,11 @@ def request_cancellations(
 
 @job
 def cancel_shipments(
-    run: Run, sender: Sender = Sender(), list_path: str | None = None, id_type: str = "shipment_id", column: str = "identifier"
+    run: Run,
+    sender: Sender = Sender(),
+    list_path: str | None = None,
+    id_type: str = "shipment_id",
+    column: str = "identifier",
 ) -> None:
     """Cancel the listed shipments: void each label, or ask for a refund if it was already handed over.
 
@@ -180,7 +202,9 @@ def _write_cancellation_requests(run: Run, targets: DataFrame, sender: Sender) -
     requests = cancellation.cancellation_requests(targets, sender)
     run.replace("cancellation_requests", requests)
     unmatched = targets.where(F.col("disposition") == "unmatched")
-    _quarantine(run, unmatched, fill(cancellation.KIND_PREFIX + "{}", "id_type"), "identifier", "no_such_shipment", "identifier")
+    _quarantine(
+        run, unmatched, fill(cancellation.KIND_PREFIX + "{}", "id_type"), "identifier", "no_such_shipment", "identifier"
+    )
     return requests
 
 

@@ -51,12 +51,17 @@ def send_auto_replies(run: Run, auto_replies: AutoReplies = AutoReplies()) -> No
 def post_staff_replies(run: Run, replies_path: str | None = None) -> None:
     """Post staff's replies to their conversations, which become read, and queue them for the marketplace."""
     batches = json_files(run, "reply_batch", replies_path)
-    judged = run.save_result(replies.staff_replies(batches, run.read("support_messages"), run.as_of))
+    assessed = run.save_result(replies.staff_replies(batches, run.read("support_messages"), run.as_of))
 
     is_posted = F.col("outcome") == "posted"
     content = json_text(F.struct("thread_id", "sender_id", "body"))
-    journal.quarantine(run, judged.where(~is_posted).withColumns({"kind": F.lit("reply_batch"), "reason": F.col("outcome"), "content": content}))
-    posted = replies.as_messages(judged.where(is_posted), messages.MANUAL)
+    journal.quarantine(
+        run,
+        assessed.where(~is_posted).withColumns(
+            {"kind": F.lit("reply_batch"), "reason": F.col("outcome"), "content": content}
+        ),
+    )
+    posted = replies.as_messages(assessed.where(is_posted), messages.MANUAL)
     _queue_outbound(run, _append_messages(run, posted, ["file_id", "record_no"]))
 
 
@@ -108,7 +113,9 @@ def append_customers(run: Run, delivered: DataFrame) -> DataFrame:
     if run.has("support_customers"):
         known = run.read("support_customers")
     else:
-        known = run.replace_and_read("support_customers", messages.stored_customers(run.read_if_present("support_messages")))
+        known = run.replace_and_read(
+            "support_customers", messages.stored_customers(run.read_if_present("support_messages"))
+        )
     added = messages.merge_customers(known, delivered)
     run.append("support_customers", added)
     return added

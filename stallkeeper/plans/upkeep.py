@@ -22,7 +22,9 @@ def land_files(run: Run, kind: str, path: str) -> None:
     found = read_whole_files(run.spark, path).withColumn("kind", F.lit(kind))
     identity = ["kind", "path", "modified_at"]
     fresh = unseen(found.select(identity), run.read("landed_paths"), identity)
-    numbered = run.save_result(with_serial_ids(fresh, "file_id", ["modified_at", "path"], run.read_if_present("landed_files")))
+    numbered = run.save_result(
+        with_serial_ids(fresh, "file_id", ["modified_at", "path"], run.read_if_present("landed_files"))
+    )
     run.append("landed_paths", numbered)
     contents = {"landed_at": instant(run.as_of), "body": F.col("content").cast("string")}
     run.append("landed_files", found.join(numbered, identity).withColumns(contents))
@@ -30,7 +32,7 @@ def land_files(run: Run, kind: str, path: str) -> None:
 
 @repeatable_job
 def audit_landed_json(run: Run) -> None:
-    """Judge every landed JSON file, and quarantine the newly landed ones that are not ok."""
+    """Check every landed JSON file, and quarantine the newly landed ones that are not ok."""
     audit = run.save_result(quality.audit_json_files(run.read("landed_files")))
     faults = audit.where(F.col("verdict") != "ok").select("file_id", F.col("verdict").alias("reason"))
     bad_files = lookup_join(new_files(run, *landed.JSON_KINDS), faults, "file_id")
@@ -42,7 +44,9 @@ def check_constraints(run: Run) -> None:
     """Replace the table of rows that break a key, unique, not-null or length rule, and the count per rule."""
     stored = (run.read(table) for table in ("shop_orders", "order_status_history", "shipments", "support_messages"))
     rules = quality.shop_rules()
-    violations = run.replace_and_read("constraint_violations", quality.constraint_violations(quality.checked_tables(*stored), rules))
+    violations = run.replace_and_read(
+        "constraint_violations", quality.constraint_violations(quality.checked_tables(*stored), rules)
+    )
     run.export("violations_per_rule", partial(write_json_documents, quality.violations_per_rule(violations, rules)))
 
 

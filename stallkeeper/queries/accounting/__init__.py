@@ -40,13 +40,22 @@ def tax_summary(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK
 def ledger_file_ingest(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Load the ledger downloads, and list their records with what could not be read."""
     records = jobs.ingest_ledger_files(trial_warehouse(spark, data), as_of)
-    return records.select("file_id", "record_no", "order_id", "entry_type", "description", "amount", "created_at", "problem")
+    return records.select(
+        "file_id", "record_no", "order_id", "entry_type", "description", "amount", "created_at", "problem"
+    )
 
 
 def transaction_feed_landing(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Collect the last 30 days of the transaction feed, each transaction once."""
     return jobs.land_transactions(trial_warehouse(spark, data), as_of).select(
-        "transaction_id", "transaction_type", "amount", "payment_state", "created_at", "order_id", "order_line_id", "tax_code"
+        "transaction_id",
+        "transaction_type",
+        "amount",
+        "payment_state",
+        "created_at",
+        "order_id",
+        "order_line_id",
+        "tax_code",
     )
 
 

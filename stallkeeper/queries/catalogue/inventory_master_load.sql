@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT command_id, command AS kind,
         coalesce(length(component_name) <= 255 AND length(component_type) <= 50, false) AS accepted,
         component_name AS name, component_type AS detail, nullif(nullif(specs, ''), '{}') AS specs,
@@ -14,4 +14,4 @@ WITH judged AS (
 SELECT * EXCLUDE (last_id),
     CASE WHEN accepted THEN greatest(last_id, 0) + row_number() OVER (PARTITION BY kind, accepted ORDER BY command_id) END
         AS new_id
-FROM judged
+FROM assessed

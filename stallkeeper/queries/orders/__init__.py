@@ -21,7 +21,9 @@ def order_import(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOC
 
 def order_acceptance_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Accept the pending orders, and return each one's outcome."""
-    return jobs.accept_orders(trial_warehouse(spark, data), as_of).select("order_id", "outcome", "polls_used", "last_state")
+    return jobs.accept_orders(trial_warehouse(spark, data), as_of).select(
+        "order_id", "outcome", "polls_used", "last_state"
+    )
 
 
 def order_cycle_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
@@ -98,7 +100,9 @@ def daily_status_backlog(spark: SparkSession, data: Data, as_of: datetime = DEFA
 
 def shipping_deadline_compliance(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Every order against its shipping deadline."""
-    return timeline.shipping_deadline_compliance(*read_tables(spark, data, "shop_orders", "order_status_history"), as_of)
+    return timeline.shipping_deadline_compliance(
+        *read_tables(spark, data, "shop_orders", "order_status_history"), as_of
+    )
 
 
 def approx_time_to_ship(spark: SparkSession, data: Data) -> DataFrame:

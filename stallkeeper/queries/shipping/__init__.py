@@ -55,7 +55,9 @@ def tracking_requests(spark: SparkSession, data: Data) -> DataFrame:
 def courier_label_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Create courier labels for the shippable orders, and return each one's outcome."""
     outcomes = jobs.create_courier_labels(trial_warehouse(spark, data), as_of)
-    return outcomes.select("order_id", "outcome", "tracking_pin", "label_file", F.size("events").alias("events_appended"))
+    return outcomes.select(
+        "order_id", "outcome", "tracking_pin", "label_file", F.size("events").alias("events_appended")
+    )
 
 
 def courier_cycle_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:

@@ -60,13 +60,15 @@ def unusable_json(files: DataFrame, kind: str, id_field: str | None = None) -> D
     Each comes with the `reason` and its `content`. Only the few files with such a record are
     parsed a second time, for its text.
     """
-    judged = parse_json_files(files, [kind], texts(id_field or "id"))
+    assessed = parse_json_files(files, [kind], texts(id_field or "id"))
     ids = F.col("records")[id_field or "id"]
     places = F.transform(ids, lambda value, index: F.when(F.lit(bool(id_field)) & ~is_filled(value), index))
-    judged = evaluate_once(judged, "nameless", F.array_compact(places))
-    faulty = judged.where((F.col("verdict") != "ok") | (F.size("nameless") > 0))
+    assessed = evaluate_once(assessed, "nameless", F.array_compact(places))
+    faulty = assessed.where((F.col("verdict") != "ok") | (F.size("nameless") > 0))
 
-    records = F.transform("nameless", lambda index: F.struct((index + 1).alias("record_no"), F.get("records", index).alias("record")))
+    records = F.transform(
+        "nameless", lambda index: F.struct((index + 1).alias("record_no"), F.get("records", index).alias("record"))
+    )
     rejects = parse_json_files(faulty, [kind], str).select("*", F.inline_outer(records))
     is_record = F.col("record_no").isNotNull()
     return rejects.select(

@@ -23,14 +23,21 @@ def stream_order_import(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
     def store(run: Run, pages: DataFrame) -> None:
         journal.quarantine_json(run, pages, "orders_page", "order_id")
         delivered = materialize(intake.feed_orders_awaiting_shipment(pages))
-        merged = materialize(intake.merge_deliveries(run.read("order_deliveries"), delivered, run.read_if_present("shop_orders")))
+        merged = materialize(
+            intake.merge_deliveries(run.read("order_deliveries"), delivered, run.read_if_present("shop_orders"))
+        )
         run.upsert("order_deliveries", merged)
         times = {"created_at": F.col("accepted_at"), "updated_at": instant(run.as_of)}
         run.upsert("shop_orders", merged.where(F.col("raw_order_data").isNotNull()).withColumns(times))
         mark_imported(run, merged.where("is_new"))
 
     return follow_table(
-        warehouse, "stream_order_import", "landed_files", lambda files: landed.of_kind(files, "orders_page"), store, pace
+        warehouse,
+        "stream_order_import",
+        "landed_files",
+        lambda files: landed.of_kind(files, "orders_page"),
+        store,
+        pace,
     )
 
 
@@ -42,7 +49,9 @@ def stream_order_queues(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
 
     def store(run: Run, arrived: DataFrame) -> None:
         before = having_key_in(run.read("order_queues"), arrived, "order_id").drop("queue")
-        orders, shipments = (narrowed_to(run.read_if_present(table), arrived, "order_id") for table in ("shop_orders", "shipments"))
+        orders, shipments = (
+            narrowed_to(run.read_if_present(table), arrived, "order_id") for table in ("shop_orders", "shipments")
+        )
         run.upsert("order_queues", status.assign_queues(newest(before.unionByName(arrived)), orders, shipments))
 
     return follow_table(warehouse, "stream_order_queues", "order_status_history", newest, store, pace)

@@ -41,11 +41,18 @@ def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
         support.update_conversations(run, stored.unionByName(changed.select(stored.columns)), changed)
 
     return follow_table(
-        warehouse, "stream_message_sync", "landed_files", lambda files: landed.of_kind(files, "threads_page"), store, pace
+        warehouse,
+        "stream_message_sync",
+        "landed_files",
+        lambda files: landed.of_kind(files, "threads_page"),
+        store,
+        pace,
     )
 
 
-def stream_auto_replies(warehouse: Warehouse, pace: Pace = Pace(), auto_replies: AutoReplies = AutoReplies()) -> StreamingQuery:
+def stream_auto_replies(
+    warehouse: Warehouse, pace: Pace = Pace(), auto_replies: AutoReplies = AutoReplies()
+) -> StreamingQuery:
     """Keep `reply_decisions` current: for each thread and template, when its canned reply is due.
 
     A late message may move or withdraw a decision. A wait runs out by the clock alone, so the
@@ -57,7 +64,10 @@ def stream_auto_replies(warehouse: Warehouse, pace: Pace = Pace(), auto_replies:
         activity = materialize(replies.merge_activity(before.unionByName(arrived)))
         run.upsert("thread_activity", activity)
         other_threads = unseen(_lapsed(run), arrived, "thread_id")
-        run.upsert("reply_decisions", replies.reply_schedule(activity, run.as_of, auto_replies.delay).unionByName(other_threads))
+        run.upsert(
+            "reply_decisions",
+            replies.reply_schedule(activity, run.as_of, auto_replies.delay).unionByName(other_threads),
+        )
 
     def let_waits_lapse(run: Run) -> None:
         lapsed = _lapsed(run)

@@ -17,9 +17,16 @@ from tests.shop import NOW, Shop, call, courier_label, landed, postal_error, pos
 
 _ORDERS = [f"o{number}" for number in range(150)] + ['o"quoted', " o1", "O1", "ö😀"]
 _SKUS = ["LAPTOP", "laptop", "LAPTOP ", "TABLET", "BARE", "PHONE", "", None]
-_TEXTS = ["plain", " padded\t", " no-break ", 'a "quote", a comma', "two\nlines", "back\\slash", "é😀" * 70, "", None]
+_TEXTS = ["plain", " padded\t", "\u00a0no-break\u00a0", 'a "quote", a comma', "two\nlines", "back\\slash", "é😀" * 70, "", None]
 _AMOUNTS = ["$10.00", "-$1,204.60", " $0.005 ", "-0.005", "$-3", "+7.1", "1e3", "nan", "12.", ".5", "5\n", "", None]
-_LEDGER_TIMES = ["Mar 4, 2025, 8:05 p.m.", "Jan 31, 2025, 12:00 a.m.", "Feb 30, 2025, 1:00 p.m.", "2025-03-04", "", None]
+_LEDGER_TIMES = [
+    "Mar 4, 2025, 8:05 p.m.",
+    "Jan 31, 2025, 12:00 a.m.",
+    "Feb 30, 2025, 1:00 p.m.",
+    "2025-03-04",
+    "",
+    None,
+]
 _PINS = [f"0{number}" for number in range(90)]
 
 
@@ -82,13 +89,17 @@ class OddShop:
 
     def json_text(self, value) -> str | None:
         text = json.dumps(value, ensure_ascii=self.one(True, False), indent=self.one(None, 1))
-        return self.usually(text, None, "", " \n", "<html>", "null", text[: len(text) // 2], f"{text} x", f"{text},{text}")
+        return self.usually(
+            text, None, "", " \n", "<html>", "null", text[: len(text) // 2], f"{text} x", f"{text},{text}"
+        )
 
     def csv_text(self, header: list[str], rows: list[list], separator: str = ",") -> str | None:
         text = io.StringIO()
         quoting = self.one(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
-        csv.writer(text, delimiter=separator, quoting=quoting, lineterminator=self.one("\n", "\r\n")).writerows([header, [], *rows])
-        return self.usually(self.one("", "﻿") + text.getvalue(), None, "")
+        csv.writer(
+            text, delimiter=separator, quoting=quoting, lineterminator=self.one("\n", "\r\n")
+        ).writerows([header, [], *rows])
+        return self.usually(self.one("", "\ufeff") + text.getvalue(), None, "")
 
     def ledger_entry(self) -> dict:
         return {
@@ -121,11 +132,15 @@ class OddShop:
             "street_1": self.one(*_TEXTS),
             "state": self.one("ON", "QC", None),
             "zip_code": self.usually("a1a 1a1"),
-            "phone": self.one(f"(555) 01{self.random.randrange(90):02}", f"55501{self.random.randrange(90):02}", "0000000", "911"),
+            "phone": self.one(
+                f"(555) 01{self.random.randrange(90):02}", f"55501{self.random.randrange(90):02}", "0000000", "911"
+            ),
         }
         customer = {
             "customer_id": self.usually(f"c{self.random.randrange(90)}", None, ""),
-            "email": self.one(f"a{self.random.randrange(60)}@x.example", f" A{self.random.randrange(60)}@X.example", "none"),
+            "email": self.one(
+                f"a{self.random.randrange(60)}@x.example", f" A{self.random.randrange(60)}@X.example", "none"
+            ),
             "shipping_address": self.misshapen(address),
         }
         document = {
@@ -140,11 +155,17 @@ class OddShop:
         return self.misshapen(document)
 
     def stored_order(self, order_id: str) -> dict:
-        return {"order_id": order_id, "raw_order_data": self.json_text(self.document(order_id)), "created_at": self.time()}
+        return {
+            "order_id": order_id,
+            "raw_order_data": self.json_text(self.document(order_id)),
+            "created_at": self.time(),
+        }
 
     def status_event(self) -> dict:
         queued = ("pending_acceptance", "accepted", "label_created") * 3
-        status = self.one(*queued, *FORESEEN_MOVES, "cancelled", "acceptance_failed", "shipping_failed", "Accepted", "é" * 51)
+        status = self.one(
+            *queued, *FORESEEN_MOVES, "cancelled", "acceptance_failed", "shipping_failed", "Accepted", "é" * 51
+        )
         return {"order_id": self.order_id(), "status": status, "notes": self.one(*_TEXTS), "changed_at": self.time()}
 
     def shipment(self, shipment_id: int, order_id: str) -> dict:
@@ -166,9 +187,24 @@ class OddShop:
             call(order_id, self.one("MarkAsShipped", "ShipWithTracking"), code=code),
             call(order_id, "GetOrderStatus", self.json_text(state), code),
             postal_label(order_id, pin, self.usually("Attn ANA WEISS", "Else", ""), label_pages=pages),
-            courier_label(order_id, self.usually(pin, "", None), self.one("JVBERg==", " JVBE\n", "JVBER", "", None), self.usually(None, "", "No")),
-            call(order_id, "VoidShipment", self.usually(postal_error("8064"), postal_error("1"), "<messages>", None), code),
-            call(order_id, "RequestShipmentRefund", self.one("<r><service-ticket-id>T1</service-ticket-id></r>", "OK"), code),
+            courier_label(
+                order_id,
+                self.usually(pin, "", None),
+                self.one("JVBERg==", " JVBE\n", "JVBER", "", None),
+                self.usually(None, "", "No"),
+            ),
+            call(
+                order_id,
+                "VoidShipment",
+                self.usually(postal_error("8064"), postal_error("1"), "<messages>", None),
+                code,
+            ),
+            call(
+                order_id,
+                "RequestShipmentRefund",
+                self.one("<r><service-ticket-id>T1</service-ticket-id></r>", "OK"),
+                code,
+            ),
         )
         return {**made, "network_error": self.usually(False, True, None), "called_at": self.time()}
 
@@ -216,9 +252,15 @@ class OddShop:
 
         def variant():
             barcodes = self.usually(self.some(barcode))
-            return self.usually({"sku": self.one(*_SKUS), "attributes": self.usually(self.attributes()), "barcodes": barcodes})
-
-        names = {"product_id": self.usually(f"p{self.random.randrange(8)}"), "brand": self.one(*_TEXTS), "model": self.one(*_TEXTS)}
+            return self.usually(
+                {"sku": self.one(*_SKUS), "attributes": self.usually(self.attributes()), "barcodes": barcodes}
+            )
+
+        names = {
+            "product_id": self.usually(f"p{self.random.randrange(8)}"),
+            "brand": self.one(*_TEXTS),
+            "model": self.one(*_TEXTS),
+        }
         return {**names, "variants": self.usually(self.some(variant))}
 
     def command(self) -> dict:
@@ -239,12 +281,26 @@ class OddShop:
 
     def listing(self, sku: str) -> dict:
         def component():
-            fields = {"name": self.one("ram", None), "component_type": self.one("RAM", "SSD", None), "quantity": self.one(1, 2, None)}
+            fields = {
+                "name": self.one("ram", None),
+                "component_type": self.one("RAM", "SSD", None),
+                "quantity": self.one(1, 2, None),
+            }
             return self.usually({"component_id": self.usually(self.one(1, 2, 3)), **fields})
 
         variant_id = self.one(1, 2)
-        identity = {"variant_id": variant_id, "internal_sku": f"V{variant_id}", "base_product_id": 9, "model_name": "One"}
-        return {"shop_sku": sku, "is_active": self.one(True, False, None), "components": self.usually(self.some(component, 5)), **identity}
+        identity = {
+            "variant_id": variant_id,
+            "internal_sku": f"V{variant_id}",
+            "base_product_id": 9,
+            "model_name": "One",
+        }
+        return {
+            "shop_sku": sku,
+            "is_active": self.one(True, False, None),
+            "components": self.usually(self.some(component, 5)),
+            **identity,
+        }
 
     def transaction(self) -> dict:
         return {
@@ -258,12 +314,26 @@ class OddShop:
 
     def thread(self) -> dict:
         def entry():
-            sender = {"id": self.usually(f"c{self.random.randrange(60)}", None, ""), "type": self.one("CUSTOMER", "Operator", None)}
-            fields = {"body": self.one(*_TEXTS), "date_created": self.iso_time(), "from": self.misshapen(sender | self.person())}
+            sender = {
+                "id": self.usually(f"c{self.random.randrange(60)}", None, ""),
+                "type": self.one("CUSTOMER", "Operator", None),
+            }
+            fields = {
+                "body": self.one(*_TEXTS),
+                "date_created": self.iso_time(),
+                "from": self.misshapen(sender | self.person()),
+            }
             return self.misshapen({"id": self.usually(f"m{self.random.randrange(560, 640)}", None, ""), **fields})
 
-        about = {"topic": {"value": self.one(*_TEXTS)}, "entities": self.misshapen(self.some(lambda: {"id": self.order_id()}))}
-        return {"id": self.usually(self.thread_id(), "new", None, ""), "messages": self.misshapen(self.some(entry, 5)), **about}
+        about = {
+            "topic": {"value": self.one(*_TEXTS)},
+            "entities": self.misshapen(self.some(lambda: {"id": self.order_id()})),
+        }
+        return {
+            "id": self.usually(self.thread_id(), "new", None, ""),
+            "messages": self.misshapen(self.some(entry, 5)),
+            **about,
+        }
 
     def landed_file(self) -> dict:
         def order_id():
@@ -275,9 +345,17 @@ class OddShop:
             "transactions_page": self.transaction,
             "threads_page": self.thread,
             "accepted_log": lambda: {"order_id": order_id()},
-            "label_log": lambda: {"order_id": order_id(), "order_details": {"order_id": order_id()}, "tracking_pin": self.one("1", "", None)},
+            "label_log": lambda: {
+                "order_id": order_id(),
+                "order_details": {"order_id": order_id()},
+                "tracking_pin": self.one("1", "", None),
+            },
             "manifest_history": lambda: {"Reference": order_id(), "Import_Timestamp": self.one(*_TEXTS)},
-            "reply_batch": lambda: {"thread_id": self.usually(self.thread_id(), None, "gone"), "sender_id": self.one("t", None), "body": self.one(*_TEXTS)},
+            "reply_batch": lambda: {
+                "thread_id": self.usually(self.thread_id(), None, "gone"),
+                "sender_id": self.one("t", None),
+                "body": self.one(*_TEXTS),
+            },
         }
         kind = self.one(*json_records, "cancel_by_", "sku_mapping", "ledger_csv", "export_tsv", "export_csv")
         if kind not in json_records:
@@ -288,14 +366,20 @@ class OddShop:
 
     def delimited_file(self, kind: str) -> dict:
         if kind == "cancel_by_":
-            id_type, names = self.one(("shipment_id", [*map(str, range(80)), "01"]), ("order_id", _ORDERS), ("tracking_pin", _PINS))
+            id_type, names = self.one(
+                ("shipment_id", [*map(str, range(80)), "01"]), ("order_id", _ORDERS), ("tracking_pin", _PINS)
+            )
             rows = self.some(lambda: [self.one(*_TEXTS), self.usually(self.one(*names))], 15)
             return landed(kind + id_type, self.csv_text(["reason", self.usually("identifier", "id")], rows))
         if kind == "sku_mapping":
             rows = self.some(lambda: [self.one(*_SKUS), self.one(*_TEXTS)])
             return landed(kind, self.csv_text(["Offer SKU", "universal-offer-SKU"], rows))
-        headers, make = (LEDGER_HEADERS, self.ledger_entry) if kind == "ledger_csv" else (EXPORT_HEADERS, self.export_row)
+        headers, make = (
+            (LEDGER_HEADERS, self.ledger_entry) if kind == "ledger_csv" else (EXPORT_HEADERS, self.export_row)
+        )
         columns = list(headers) if kind == "ledger_csv" else self.random.sample(list(headers), 20)
         rows = [[row.get(column) for column in columns] for row in self.some(make, 5)]
         rows = [self.usually(row, row[:-2], [*row, "extra"]) for row in rows]
-        return landed(kind, self.csv_text([headers[column] for column in columns], rows, "\t" if kind == "export_tsv" else ","))
+        return landed(
+            kind, self.csv_text([headers[column] for column in columns], rows, "\t" if kind == "export_tsv" else ",")
+        )

@@ -86,7 +86,9 @@ def records(rows: DataFrame) -> list[dict]:
 def values(rows: DataFrame, *columns: str) -> list:
     """Sorted rows as tuples, or as bare values if there is one column. Nulls sort first."""
     found = [tuple(row.values()) for row in records(rows.select(*columns) if columns else rows)]
-    found.sort(key=lambda row: [(value is not None, repr(value) if isinstance(value, list | dict) else value) for value in row])
+    found.sort(
+        key=lambda row: [(value is not None, repr(value) if isinstance(value, list | dict) else value) for value in row]
+    )
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
@@ -145,7 +147,9 @@ def postal_error(code: str) -> str:
     return f"<messages><message><code>{code}</code><description>Refused.</description></message></messages>"
 
 
-def courier_label(order_id: str | None, pin: str | None, label: str | None = "JVBERg==", error: str | None = None) -> dict:
+def courier_label(
+    order_id: str | None, pin: str | None, label: str | None = "JVBERg==", error: str | None = None
+) -> dict:
     shipment = {"id": 1, "packages": [{"barcode": pin, "label": label}]}
     return call(order_id, "ProcessShipment", {"return": {"error": error, "shipment": shipment}})
 
@@ -166,11 +170,19 @@ def message(thread_id: str, sender_type: str, age_hours: float | None, body: str
 
 def feed_message(message_id: str | None, sender_id: str | None = "buyer", age_hours: float = 5, **fields) -> dict:
     sender = {"id": sender_id, "type": "CUSTOMER" if sender_id == "buyer" else "TECHNICIAN", "firstname": "Ana"}
-    return {"id": message_id, "body": "Hello?", "date_created": hours_ago(age_hours).isoformat(), "from": sender, **fields}
+    return {
+        "id": message_id,
+        "body": "Hello?",
+        "date_created": hours_ago(age_hours).isoformat(),
+        "from": sender,
+        **fields,
+    }
 
 
 def thread_page(thread_id: str, *messages: dict) -> dict:
-    return {"data": [{"id": thread_id, "topic": {"value": "Help"}, "entities": [{"id": "A"}], "messages": list(messages)}]}
+    return {
+        "data": [{"id": thread_id, "topic": {"value": "Help"}, "entities": [{"id": "A"}], "messages": list(messages)}]
+    }
 
 
 def _as_text(body) -> str | None:

@@ -10,4 +10,6 @@ def for_selected_queries(request: pytest.FixtureRequest, work: Callable) -> dict
     """Do `work` for the `query` of every selected test that uses the requesting fixture."""
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        return {query: pool.submit(work, query) for query in dict.fromkeys(test.callspec.params["query"] for test in tests)}
+        return {
+            query: pool.submit(work, query) for query in dict.fromkeys(test.callspec.params["query"] for test in tests)
+        }

@@ -27,12 +27,20 @@ def add_one_by_one(products, commands):
         else:
             if not product:
                 fields = {name: command.get(name) for name in ("product_id", "brand", "model", "series", "description")}
-                outcome, product = "product_created", {"product_no": products[-1]["product_no"] + 1, **fields, "variants": []}
+                outcome, product = "product_created", {
+                    "product_no": products[-1]["product_no"] + 1,
+                    **fields,
+                    "variants": [],
+                }
                 products.append(product)
             attributes = {name: command[name] for name in ATTRIBUTES}
             variant = {"sku": command["sku"], "attributes": attributes, "upc": None, "images": None, "barcodes": None}
             product["variants"] = [*(product["variants"] or []), variant]
-            facts = (len(product["variants"]), product["brand"], sum(value is not None for value in attributes.values()))
+            facts = (
+                len(product["variants"]),
+                product["brand"],
+                sum(value is not None for value in attributes.values()),
+            )
         outcomes.append((command["command_id"], command["product_id"], command["sku"], outcome, *facts))
     return outcomes
 
@@ -60,16 +68,25 @@ def test_a_missing_catalogue_starts_empty_and_its_json_can_be_updated(shop):
     jobs.add_variants(shop.warehouse, NOW, catalogue_path=str(shop.folder / "missing.json"))
     jobs.update_attributes(shop.warehouse, NOW, catalogue_path=shop.warehouse.export_location("catalogue"))
     variants = [{"sku": "S", "attributes": {"ram": "16GB"}}]
-    assert shop.json_export("catalogue") == [{"product_no": 1, "product_id": "p", "brand": "Acme", "model": "One", "variants": variants}]
+    assert shop.json_export("catalogue") == [
+        {"product_no": 1, "product_id": "p", "brand": "Acme", "model": "One", "variants": variants}
+    ]
     assert shop.table("rejected_commands", "command_id", "reason") == [(3, "unknown_sku")]
 
 
 def test_a_hand_kept_catalogue_gives_work_orders(spark, shop):
-    variant = {"sku": "LAPTOP", "attributes": {"ram": "8GB"}, "barcodes": {"ssd": "SSD-1", "ram": "SAME", "charger": "SAME"}}
+    variant = {
+        "sku": "LAPTOP",
+        "attributes": {"ram": "8GB"},
+        "barcodes": {"ssd": "SSD-1", "ram": "SAME", "charger": "SAME"},
+    }
     path = shop.file("products.json", [{"base_product": {"product_id": "p", "brand": "Acme"}, "variants": [variant]}])
     jobs.import_catalogue(shop.warehouse, NOW, path=path)
     shop.add_orders("accepted", "A")
-    assert values(fulfillment.work_orders(spark, shop.warehouse), "barcode", "component") == [("SAME", "charger"), ("SSD-1", "ssd")]
+    assert values(fulfillment.work_orders(spark, shop.warehouse), "barcode", "component") == [
+        ("SAME", "charger"),
+        ("SSD-1", "ssd"),
+    ]
     with pytest.raises(ValueError, match="no readable list"):
         jobs.import_catalogue(shop.warehouse, NOW, path=shop.file("empty.json", []))
 
@@ -77,9 +94,13 @@ def test_a_hand_kept_catalogue_gives_work_orders(spark, shop):
 def test_offers_are_upserted_into_an_existing_file_and_a_replay_changes_nothing(spark, shop):
     shop.add("catalogue_products", {"variants": [{"sku": "S"}]})
     prices = [("S", "10"), ("unknown", "5"), ("S", "-1"), ("S", None)]
-    commands = [{"command": "offer", "sku": sku, "price": price and Decimal(price), "stock": 3} for sku, price in prices]
+    commands = [
+        {"command": "offer", "sku": sku, "price": price and Decimal(price), "stock": 3} for sku, price in prices
+    ]
     shop.add("catalogue_commands", *commands)
-    path = shop.file("offers.json", [{"sku": "S", "price": 99.99, "stock": 1}, {"sku": "other", "price": 7, "stock": 2}])
+    path = shop.file(
+        "offers.json", [{"sku": "S", "price": 99.99, "stock": 1}, {"sku": "other", "price": 7, "stock": 2}]
+    )
     expected = [("S", Decimal(-1), 3, 3, 2), ("other", Decimal(7), 2, None, 0)]
     assert values(jobs.apply_offers(shop.warehouse, NOW, offers_path=path)) == expected
     assert shop.table("rejected_commands", "command_id", "reason") == [(2, "unknown_sku"), (4, "needs_price_and_stock")]
@@ -91,7 +112,12 @@ def test_offers_are_upserted_into_an_existing_file_and_a_replay_changes_nothing(
 def test_master_rows_keep_their_ids_and_later_ones_go_on_from_there(shop):
     shop.add("shop_listings", {"shop_sku": "S", "base_product_id": 50, "components": [{"component_id": 7}]})
     component = {"command": "component", "component_name": "RAM", "component_type": "RAM", "specs": "{}"}
-    shop.add("catalogue_commands", component, {"command": "base_product", "model": "One"}, {**component, "component_type": None})
+    shop.add(
+        "catalogue_commands",
+        component,
+        {"command": "base_product", "model": "One"},
+        {**component, "component_type": None},
+    )
     jobs.load_inventory_masters(shop.warehouse, NOW)
     shop.add("catalogue_commands", component)
     jobs.load_inventory_masters(shop.warehouse, LATER)

@@ -14,14 +14,20 @@ from tests.shop import call, message, values
 @pytest.fixture
 def run(shop):
     def main(*arguments):
-        return cli.main([*arguments, "--source", str(shop.source), "--warehouse", shop.warehouse.root, "--as-of", "2025-07-01"])
+        return cli.main(
+            [*arguments, "--source", str(shop.source), "--warehouse", shop.warehouse.root, "--as-of", "2025-07-01"]
+        )
 
     return main
 
 
 def test_every_job_can_be_started():
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-    public = {job for module in modules for name, job in vars(module).items() if isinstance(job, Job) and name[0] != "_"}
+    modules = [
+        importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
+    ]
+    public = {
+        job for module in modules for name, job in vars(module).items() if isinstance(job, Job) and name[0] != "_"
+    }
     assert public <= set(cli.JOBS)
 
 
@@ -48,7 +54,9 @@ def test_reports_and_streams_see_what_jobs_wrote(spark, shop, run):
     run("run", "accept_orders")
     run("stream", "stream_order_queues")
     run("query", "order_work_queues", "--output", str(shop.folder / "queues"))
-    assert values(spark.read.parquet(str(shop.folder / "queues")), "queue") == shop.table("order_queues", "queue") == ["label"]
+    assert values(
+        spark.read.parquet(str(shop.folder / "queues")), "queue"
+    ) == shop.table("order_queues", "queue") == ["label"]
 
 
 def test_a_cycle_with_a_failed_stage_ends_with_an_error_code(shop, run):

@@ -19,7 +19,9 @@ def skewed(spark, count):
     """Rows of which a third have the key `hot`, a few have none, and most have no value."""
     number = F.col("id")
     key = F.when(number % 3 == 0, "hot").when(number % 11 > 0, (number % 997).cast("string"))
-    return spark.range(0, count, 1, 32).select("id", key.alias("key"), F.when(F.hash(number) % 150 == 0, number).alias("value"))
+    return spark.range(0, count, 1, 32).select(
+        "id", key.alias("key"), F.when(F.hash(number) % 150 == 0, number).alias("value")
+    )
 
 
 def largest_task_share(rows):
@@ -50,7 +52,15 @@ def test_scan_equals_plain_windows(spark, many_tasks, by, count):
         F.last("value", True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.first("value", True).over(window.rowsBetween(1, Window.unboundedFollowing)),
     )
-    found = scan(rows, by, order, position=Position(), so_far=RunningSum("value"), before=Previous("value"), after=Following("value"))
+    found = scan(
+        rows,
+        by,
+        order,
+        position=Position(),
+        so_far=RunningSum("value"),
+        before=Previous("value"),
+        after=Following("value"),
+    )
     assert values(found) == values(expected)
 
 
@@ -64,7 +74,9 @@ def test_a_hot_group_is_cut_evenly_even_if_all_its_times_are_equal(spark, many_t
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, large_data_plans, how):
     rows = skewed(spark, 3000)
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("5", 3), (None, 4), ("unused", 5)], "key string, found int")
+    lookup = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("5", 3), (None, 4), ("unused", 5)], "key string, found int"
+    )
     assert values(lookup_join(rows, lookup, "key", how)) == values(rows.join(lookup, "key", how))
 
 

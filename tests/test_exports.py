@@ -13,7 +13,13 @@ AWKWARD = 'Ring "twice", then\nC:\\door'
 
 
 def test_the_manifest_reads_back_intact_and_warns_about_a_second_export(shop):
-    row = {"order_number": "007", "quantity": " 2", "offer_sku": "LISTED", "ship_info": AWKWARD, "ship_first_name": "Ana\t"}
+    row = {
+        "order_number": "007",
+        "quantity": " 2",
+        "offer_sku": "LISTED",
+        "ship_info": AWKWARD,
+        "ship_first_name": "Ana\t",
+    }
     shop.add("order_export", row)
     shop.land("sku_mapping", "Offer SKU,universal-offer-SKU\nLISTED,OLD\nLISTED,UNIVERSAL\n")
     jobs.export_courier_manifest(shop.warehouse, NOW, sender=Sender(city="Pickupton"))
@@ -46,12 +52,14 @@ def test_a_missing_export_is_an_error(shop):
 
 def test_a_labelled_export_file_keeps_all_its_columns(shop):
     text = (
-        "﻿Unit no. (x)\tOrder number\tStatus\tTracking number\r\n"
+        "\ufeffUnit no. (x)\tOrder number\tStatus\tTracking number\r\n"
         '"a\t""b"""\tgood\tAwaiting shipment\t\r\n'
         " c \tbad\tAwaiting shipment\t\r\n"
         "d\tdone\tShipped\t0012\r\n"
     )
-    shop.add("api_calls", courier_label("good", "0034"), courier_label("bad", "0056", "?"), courier_label("done", "0078"))
+    shop.add(
+        "api_calls", courier_label("good", "0034"), courier_label("bad", "0056", "?"), courier_label("done", "0078")
+    )
     jobs.label_order_export(shop.warehouse, NOW, export_path=shop.file("orders.tsv", text))
     assert [tuple(row.values())[:4] for row in shop.csv_export("order_export", "\t")] == [
         ('a\t"b"', "good", "Shipped", "0034"),
@@ -73,9 +81,12 @@ def test_the_export_stays_as_it_is_when_no_label_succeeds(shop):
 
 def test_landed_exports_become_one_table_by_header_name(shop):
     shop.land("export_tsv", "Status\tOrder number\nShipped\t001\n", "Order no.\n002\n")
-    shop.land("export_csv", "﻿Order number,Other,Billing address street 1\r\n003,x, 1 Road \r\n")
+    shop.land("export_csv", "\ufeffOrder number,Other,Billing address street 1\r\n003,x, 1 Road \r\n")
     for clock in (NOW, LATER):
         jobs.ingest_order_exports(shop.warehouse, clock)
     assert shop.warehouse.read("order_export").columns == list(EXPORT_HEADERS)
-    assert shop.table("order_export", "order_number", "status", "bill_street_1") == [("001", "Shipped", None), ("003", None, " 1 Road ")]
+    assert shop.table("order_export", "order_number", "status", "bill_street_1") == [
+        ("001", "Shipped", None),
+        ("003", None, " 1 Road "),
+    ]
     assert shop.table("quarantine", "file_id", "reason") == [(2, "no column 'Order number'")]

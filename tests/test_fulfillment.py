@@ -25,7 +25,9 @@ def bench(shop):
     ]
     shop.add("catalogue_products", {"variants": variants})
     documents = {name: order(name, order_lines=[{"offer_sku": name}]) for name in (*REQUIRED, "unlisted")}
-    shop.add("shop_orders", *({"order_id": name, "raw_order_data": json.dumps(body)} for name, body in documents.items()))
+    shop.add(
+        "shop_orders", *({"order_id": name, "raw_order_data": json.dumps(body)} for name, body in documents.items())
+    )
     return shop
 
 
@@ -67,7 +69,9 @@ def replay_one_by_one(events):
             del scanned[name]
         else:
             result = "label_failed"
-        answers.append((event["event_id"], name, result, len(REQUIRED[name] - scanned[name]) if name in scanned else None))
+        answers.append(
+            (event["event_id"], name, result, len(REQUIRED[name] - scanned[name]) if name in scanned else None)
+        )
     return answers
 
 
@@ -95,7 +99,10 @@ def test_a_session_from_start_to_finish_and_the_next_one(bench):
         ("open", None, None, "started"),
         ("scan", "SSD", None, "success"),
     ]
-    bench.add("scan_events", *({"order_id": "hot", "event_type": kind, "barcode": code, "label_ok": ok} for kind, code, ok, _ in steps))
+    bench.add(
+        "scan_events",
+        *({"order_id": "hot", "event_type": kind, "barcode": code, "label_ok": ok} for kind, code, ok, _ in steps),
+    )
     answers = replay_packing_sessions(bench.warehouse, NOW)
     assert [result for _, result in values(answers, "event_id", "result")] == [step[-1] for step in steps]
     assert bench.table("finalized_sessions") == [("hot", 10)]

@@ -56,7 +56,13 @@ def test_ledger_times(apply):
 
 
 def test_iso_times_without_an_offset_are_utc(apply):
-    forms = ["2025-03-04T00:00:00Z", "2025-03-04T01:30:00.000+01:30", "2025-03-04 00:00:00", "2025-03-04T00:00", "2025-03-04"]
+    forms = [
+        "2025-03-04T00:00:00Z",
+        "2025-03-04T01:30:00.000+01:30",
+        "2025-03-04 00:00:00",
+        "2025-03-04T00:00",
+        "2025-03-04",
+    ]
     assert set(apply(times.parse_iso, forms)) == {datetime(2025, 3, 4, tzinfo=UTC)}
     assert set(apply(times.parse_iso, ["2025", "12:00", "now", "2025-02-30T00:00:00Z", "", None])) == {None}
 
@@ -69,7 +75,7 @@ def test_iso_text_has_six_fraction_digits(apply):
 
 def test_strip_removes_all_outer_white_space(apply):
     wide = "a" + " " * 200_000 + "b"
-    assert apply(text.strip, [" \t a b\n ", " ", wide]) == ["a b", "", wide]
+    assert apply(text.strip, [" \t\u00a0a b\n\u2003", " ", wide]) == ["a b", "", wide]
 
 
 def test_only_padded_standard_base64_decodes(apply):
@@ -119,7 +125,7 @@ def test_xml_gives_any_value_back(apply):
     inputs = [" A & B <c> ]]> \"'", "line\r\nbreak\t😀", "&amp;", ""]
     found = apply(lambda value: markup.xml_document("a", {"b": {"c": value}, "d": "<&>"}), [*inputs, "bell\a", None])
     roots = [ElementTree.fromstring(document) for document in found]
-    assert [root.findtext("b/c") for root in roots] == [*inputs, "bell�", ""]
+    assert [root.findtext("b/c") for root in roots] == [*inputs, "bell\ufffd", ""]
     assert roots[0].findtext("d") == "<&>"
 
 

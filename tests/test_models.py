@@ -30,14 +30,24 @@ def test_intents_are_recognized_and_the_saved_model_agrees(sample):
     assert sum(row["messages"] * row["accuracy"] for row in figures(sample, "intent_accuracy")) == pytest.approx(right)
     automatic = [row["intent"] == "order_status_inquiry" for row in tested if row["route"] == "automatic"]
     assert sum(automatic) >= 0.9 * len(automatic) > 0
-    assert values(support.triage_messages(sample, NOW)) == values(triaged.where("role = 'unlabelled'").drop("role", "intent"))
+    assert values(support.triage_messages(sample, NOW)) == values(
+        triaged.where("role = 'unlabelled'").drop("role", "intent")
+    )
 
 
 def test_held_out_labels_never_reach_the_intent_model(shop):
-    shop.add("support_messages", message("t", "customer", 1, "Where is it?", intent="only_in_the_test"), message("t", "customer", 1, ""))
-    assert values(support.train_intent_triage(shop.warehouse, NOW), "predicted_intent", "confidence", "route") == [(None, None, "person")] * 2
+    shop.add(
+        "support_messages",
+        message("t", "customer", 1, "Where is it?", intent="only_in_the_test"),
+        message("t", "customer", 1, ""),
+    )
+    assert values(
+        support.train_intent_triage(shop.warehouse, NOW), "predicted_intent", "confidence", "route"
+    ) == [(None, None, "person")] * 2
     shop.add("support_messages", message("t", "customer", None, "It is broken.", intent="complaint"))
-    assert values(support.train_intent_triage(shop.warehouse, NOW), "predicted_intent", "confidence") == [("complaint", 1)] * 3
+    assert values(
+        support.train_intent_triage(shop.warehouse, NOW), "predicted_intent", "confidence"
+    ) == [("complaint", 1)] * 3
 
 
 def test_refund_risk_ranks_and_is_calibrated(sample):
@@ -54,10 +64,15 @@ def test_refund_risk_ranks_and_is_calibrated(sample):
 
 def test_held_out_refunds_never_reach_the_risk_model(shop):
     ages = {"train": 90 * DAY, "test": 45 * DAY, "score": 1}
-    shop.add("shop_orders", *({"order_id": role, "raw_order_data": "{", "created_at": hours_ago(age)} for role, age in ages.items()))
+    shop.add(
+        "shop_orders",
+        *({"order_id": role, "raw_order_data": "{", "created_at": hours_ago(age)} for role, age in ages.items()),
+    )
     shop.add("ledger_entries", *({"order_id": role, "entry_type": "Order amount"} for role in ages))
     shop.add("ledger_entries", {"order_id": "test", "entry_type": "Order amount refund"})
-    assert values(accounting.train_refund_risk(shop.warehouse, NOW)) == [(role, role, role == "test", 0) for role in sorted(ages)]
+    assert values(accounting.train_refund_risk(shop.warehouse, NOW)) == [
+        (role, role, role == "test", 0) for role in sorted(ages)
+    ]
 
 
 def test_scoring_needs_a_trained_model(shop):
@@ -74,16 +89,26 @@ def test_the_forecast_beats_the_four_week_mean(sample):
 
 def test_the_backtest_extends_a_trend_and_sees_nothing_of_its_own_weeks(shop):
     bill = [{"component_id": 1, "quantity": 2}, {"component_id": 1}, {"component_id": None}]
-    shop.add("shop_listings", {"shop_sku": "S", "components": bill}, {"shop_sku": "unsold", "components": [{"component_id": 2}]})
+    shop.add(
+        "shop_listings",
+        {"shop_sku": "S", "components": bill},
+        {"shop_sku": "unsold", "components": [{"component_id": 2}]},
+    )
     first_backtest_week = NOW - timedelta(days=29)
     sold = {**{week: week + 11 for week in range(-10, 0)}, 0: 500}
     for week, quantity in sold.items():
-        document = order("any", order_lines=[{"offer_sku": "S", "quantity": quantity}, {"offer_sku": "S", "quantity": -9}])
+        document = order(
+            "any", order_lines=[{"offer_sku": "S", "quantity": quantity}, {"offer_sku": "S", "quantity": -9}]
+        )
         created_at = first_backtest_week + timedelta(weeks=week)
-        shop.add("shop_orders", {"order_id": str(week), "raw_order_data": json.dumps(document), "created_at": created_at})
+        shop.add(
+            "shop_orders", {"order_id": str(week), "raw_order_data": json.dumps(document), "created_at": created_at}
+        )
 
     weeks = values(catalogue.forecast_component_demand(shop.warehouse, NOW))
-    assert [row[:2] for row in weeks] == [(part, date(2025, 6, 2) + timedelta(weeks=n)) for part in (1, 2) for n in range(8)]
+    assert [row[:2] for row in weeks] == [
+        (part, date(2025, 6, 2) + timedelta(weeks=n)) for part in (1, 2) for n in range(8)
+    ]
     assert [row[2:4] for row in weeks[:8]] == [("backtest", 1500), *[("backtest", 0)] * 3, *[("future", None)] * 4]
     assert [row[4] for row in weeks[:4]] == pytest.approx([33, 36, 39, 42])
     assert {row[4] for row in weeks[8:]} == {0}

@@ -20,20 +20,36 @@ def statuses(warehouse):
 
 
 def polls(order_id, *states):
-    return [call(order_id, "AcceptOrder"), *(call(order_id, "GetOrderStatus", {"order_state": state}) for state in states)]
+    return [
+        call(order_id, "AcceptOrder"),
+        *(call(order_id, "GetOrderStatus", {"order_state": state}) for state in states),
+    ]
 
 
 def test_import_keeps_whole_documents_and_never_changes_a_stored_order(shop):
     shop.add_orders("shipped", "stored")
     new = order("new", undeclared={"kept": [1, None]})
-    page = {"orders": [order("stored", total_price=1), new, order("new", total_price=2), order("unpaid", order_state="X"), order("")]}
+    page = {
+        "orders": [
+            order("stored", total_price=1),
+            new,
+            order("new", total_price=2),
+            order("unpaid", order_state="X"),
+            order(""),
+        ]
+    }
     shop.land("orders_page", page, '{"orders": [')
     jobs.import_orders(shop.warehouse, NOW)
     assert shop.table("quarantine", "file_id", "record_no", "reason") == [(1, 5, "no_id"), (2, None, "corrupt")]
 
     assert jobs.import_orders(shop.warehouse, LATER, pages_path=shop.file("again.json", page)).isEmpty()
-    assert [json.loads(text) for _, text in shop.table("shop_orders", "order_id", "raw_order_data")] == [new, order("stored")]
-    assert shop.table("order_status_history", "history_id", "order_id", "status") == [(1, "stored", "shipped"), (2, "new", "accepted")]
+    assert [
+        json.loads(text) for _, text in shop.table("shop_orders", "order_id", "raw_order_data")
+    ] == [new, order("stored")]
+    assert shop.table("order_status_history", "history_id", "order_id", "status") == [
+        (1, "stored", "shipped"),
+        (2, "new", "accepted"),
+    ]
 
 
 def test_acceptance_records_outcomes_and_picks_pending_orders_up_later(shop):
@@ -56,7 +72,9 @@ def test_acceptance_records_outcomes_and_picks_pending_orders_up_later(shop):
         ("withdrawn", "cancelled", 1),
     ]
     request = '{"order_lines":[{"accepted":true,"id":"refused-1"}]}'
-    assert shop.table("process_failures", "related_id", "process_name", "payload")[1:] == [("refused", "OrderAcceptance", request)]
+    assert shop.table("process_failures", "related_id", "process_name", "payload")[1:] == [
+        ("refused", "OrderAcceptance", request)
+    ]
     assert ("refused", request, 500) in shop.table("call_audit", "related_id", "request_payload", "status_code")
     assert statuses(shop.warehouse)["waiting"] == "pending_acceptance"
 
@@ -72,10 +90,16 @@ def test_migration_from_files_leaves_tables_that_match_its_report(shop):
     shop.add_orders("cancelled", "listed", "untouched")
     shop.add("order_status_history", {"order_id": "listed", "status": "without a time"})
     shared_line = [{"order_line_id": "shared", "note": "kept"}]
-    listed = [order("new", order_lines=shared_line), order("listed", order_lines=shared_line), order("new", total_price=7)]
+    listed = [
+        order("new", order_lines=shared_line),
+        order("listed", order_lines=shared_line),
+        order("new", total_price=7),
+    ]
     paths = {
         "pending_path": shop.file("pending.json", listed),
-        "accepted_log_path": shop.file("accepted.json", [{"order_id": name} for name in ("new", "untouched", "unknown")]),
+        "accepted_log_path": shop.file(
+            "accepted.json", [{"order_id": name} for name in ("new", "untouched", "unknown")]
+        ),
         "label_log_path": str(shop.folder / "missing.json"),
     }
     report = jobs.migrate_legacy_orders(shop.warehouse, NOW, **paths)
@@ -104,9 +128,18 @@ def test_the_pending_list_is_rewritten_only_if_an_order_leaves_it(shop):
 def test_one_cycle_takes_an_order_all_the_way_whatever_the_times_in_its_history(shop):
     shop.add_orders("pending_acceptance", "timeless", "ahead")
     events = {"timeless": None, "ahead": LATER}
-    shop.add("order_status_history", *({"order_id": name, "status": "pending_acceptance", "changed_at": at} for name, at in events.items()))
+    shop.add(
+        "order_status_history",
+        *({"order_id": name, "status": "pending_acceptance", "changed_at": at} for name, at in events.items()),
+    )
     for name in events:
-        shop.add("api_calls", *polls(name, "SHIPPING"), postal_label(name, name), call(name, "UpdateTracking"), call(name, "MarkAsShipped"))
+        shop.add(
+            "api_calls",
+            *polls(name, "SHIPPING"),
+            postal_label(name, name),
+            call(name, "UpdateTracking"),
+            call(name, "MarkAsShipped"),
+        )
     shop.land("threads_page", thread_page("t1", feed_message("m1")))
 
     first, restarted = (cycles.order_cycle(shop.warehouse, NOW) for _ in range(2))
@@ -150,7 +183,10 @@ def test_shipping_percentiles_equal_those_of_a_plain_sort(spark, odd_shop):
     times = defaultdict(list)
     for order_id, status, at in odd_shop.table("order_status_history", "order_id", "status", "changed_at"):
         times[order_id, status] += [at] if at else []
-    carriers = {order_id: "postal" if url else "courier" for order_id, url in odd_shop.table("shipments", "order_id", "label_url")}
+    carriers = {
+        order_id: "postal" if url else "courier"
+        for order_id, url in odd_shop.table("shipments", "order_id", "label_url")
+    }
     groups = defaultdict(list)
     for (order_id, status), moments in times.items():
         shipped = [at for at in times.get((order_id, "shipped"), []) if moments and at >= moments[0]]

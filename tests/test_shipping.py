@@ -15,7 +15,9 @@ from tests.shop import LATER, NOW, call, courier_label, order, postal_error, pos
 
 
 def add_accepted(shop, documents):
-    shop.add("shop_orders", *({"order_id": name, "raw_order_data": json.dumps(body)} for name, body in documents.items()))
+    shop.add(
+        "shop_orders", *({"order_id": name, "raw_order_data": json.dumps(body)} for name, body in documents.items())
+    )
     shop.add("order_status_history", *({"order_id": name, "status": "accepted"} for name in documents))
 
 
@@ -32,19 +34,31 @@ def test_postal_requests_give_awkward_addresses_back(spark, shop):
         "homeless": order("homeless", customer={"shipping_address": "none"}),
     }
     add_accepted(shop, documents)
-    empty, homeless, odd = values(shipping.postal_shipment_requests(spark, shop.warehouse, Sender(postal_contract_id="42")))
+    empty, homeless, odd = values(
+        shipping.postal_shipment_requests(spark, shop.warehouse, Sender(postal_contract_id="42"))
+    )
     assert (empty, homeless) == (("empty", "no_lines", *[None] * 7), ("homeless", "no_address", *[None] * 7))
     assert odd[2:8] == ("A & <B>", "2x FIRST", " 1\r\nRoad ", "Ville 😀", "", "a1a 1a1")
 
     root = ElementTree.fromstring(odd[8])
-    assert tuple(leaf.text or "" for leaf in root.find("delivery-spec/destination").iter() if len(leaf) == 0) == odd[2:8]
-    fixed = {"service-code": "DOM.EP", "option-code": "DC", "weight": "1.8", "length": "35", "width": "25", "height": "5"}
+    assert tuple(
+        leaf.text or "" for leaf in root.find("delivery-spec/destination").iter() if len(leaf) == 0
+    ) == odd[2:8]
+    fixed = {
+        "service-code": "DOM.EP",
+        "option-code": "DC",
+        "weight": "1.8",
+        "length": "35",
+        "width": "25",
+        "height": "5",
+    }
     expected = {**fixed, "customer-ref-1": "odd", "contract-id": "42"}
     assert (root.tag, {name: root.findtext(f".//{name}") for name in expected}) == ("shipment", expected)
 
 
 def test_postal_answers_are_read_at_any_depth_and_in_any_namespace(spark, shop):
-    deep = """<?xml version="1.0" encoding="ISO-8859-1"?><p:r xmlns:p="urn:test"><!-- <tracking-pin>no</tracking-pin> -->
+    deep = """<?xml version="1.0" encoding="ISO-8859-1"?><p:r xmlns:p="urn:test">
+        <!-- <tracking-pin>no</tracking-pin> -->
         <sender><name>Shop</name><postal-zip-code>S</postal-zip-code></sender>
         <a><b><p:tracking-pin> 007 </p:tracking-pin><destination><name><![CDATA[Zoé & Co]]></name></destination></b></a>
         <link href="price" rel="price"/><link href='x?a=1&amp;b=2' rel='label'/><tracking-pin>second</tracking-pin>
@@ -108,7 +122,11 @@ def test_tracking_names_the_step_that_failed(shop):
     )
     for clock in (NOW, LATER):
         jobs.update_tracking(shop.warehouse, clock)
-    assert new_events(shop, after=4) == [("good", "shipped"), ("no_mark", "tracking_failed"), ("no_update", "tracking_failed")]
+    assert new_events(shop, after=4) == [
+        ("good", "shipped"),
+        ("no_mark", "tracking_failed"),
+        ("no_update", "tracking_failed"),
+    ]
     assert shop.table("process_failures", "process_name", "details") == [
         ("TrackingUpdate", "MarkAsShipped failed with status 400."),
         ("TrackingUpdate", "UpdateTracking failed with status 500."),
@@ -128,16 +146,24 @@ def test_a_failed_courier_label_is_tried_again_in_the_next_run(shop):
     )
     jobs.create_courier_labels(shop.warehouse, NOW, sender=Sender(city="Pickupton"))
     request = json.loads(shop.table("courier_requests", "order_id", "body")[0][1])
-    assert request["packages"] == [{"reported_weight": 2, "length": 14, "width": 10, "height": 2, "declared_value": 500}]
+    assert request["packages"] == [
+        {"reported_weight": 2, "length": 14, "width": 10, "height": 2, "declared_value": 500}
+    ]
     assert (request["pickup_address"]["city"], request["delivery_address"]["attention"]) == ("Pickupton", "1x LAPTOP")
 
     shop.add("api_calls", courier_label("refused", "K3"), call("refused", "ShipWithTracking", code=503))
     jobs.create_courier_labels(shop.warehouse, LATER)
     assert new_events(shop, after=3) == [("good", "label_created"), ("good", "shipped"), ("refused", "label_created")]
     assert shop.table("shipments", "shipment_id", "tracking_pin") == [(1, "K1"), (2, "K3")]
-    assert shop.table("shipping_labels", "file_name", "content") == [("good_K1.pdf", b"%PDF"), ("refused_K3.pdf", b"%PDF")]
+    assert shop.table("shipping_labels", "file_name", "content") == [
+        ("good_K1.pdf", b"%PDF"),
+        ("refused_K3.pdf", b"%PDF"),
+    ]
     assert shop.table("process_failures", "call_id", "related_id") == [(3, "refused"), (4, "taken"), (6, "refused")]
-    assert shop.table("run_summaries", "recorded_at", "found", "succeeded", "failed") == [(NOW, 3, 1, 2), (LATER, 2, 0, 2)]
+    assert shop.table("run_summaries", "recorded_at", "found", "succeeded", "failed") == [
+        (NOW, 3, 1, 2),
+        (LATER, 2, 0, 2),
+    ]
 
 
 def test_the_courier_archive_holds_each_granted_answer_once(shop):
@@ -163,7 +189,10 @@ def test_the_courier_archive_holds_each_granted_answer_once(shop):
 
 def test_cancellation_voids_or_asks_for_a_refund_and_a_rerun_skips_what_is_done(shop):
     names = ("voided", "handed_over", "refused", "unlisted")
-    shop.add("shipments", *({"order_id": name, "tracking_pin": f"0{name}", "label_url": f"u/{name}/label/0"} for name in names))
+    shop.add(
+        "shipments",
+        *({"order_id": name, "tracking_pin": f"0{name}", "label_url": f"u/{name}/label/0"} for name in names),
+    )
     shop.add(
         "api_calls",
         call("voided", "VoidShipment", code=204),
@@ -172,7 +201,12 @@ def test_cancellation_voids_or_asks_for_a_refund_and_a_rerun_skips_what_is_done(
         call("refused", "VoidShipment", postal_error("1234"), 400),
     )
     path = shop.file("list.csv", "why,pin no.\nx,0voided\nx,0voided\nx,0handed_over\nx,0refused\nx,\nx,unknown\n")
-    options = {"list_path": path, "id_type": "tracking_pin", "column": "pin no.", "sender": Sender(email="a&b@shop.example")}
+    options = {
+        "list_path": path,
+        "id_type": "tracking_pin",
+        "column": "pin no.",
+        "sender": Sender(email="a&b@shop.example"),
+    }
     jobs.cancel_shipments(shop.warehouse, NOW, **options)
     rerun = jobs.cancel_shipments(shop.warehouse, LATER, **options)
 
@@ -210,6 +244,8 @@ def test_text_is_read_from_label_pdfs_in_page_order(spark):
     }
     pdf = b"%PDF-1.4\n" + b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in objects.items())
     amended = pdf + b"6 0 obj\n<< >>\nstream\nBT (3\\\n4) Tj ET\nendstream\nendobj\n"
-    files = spark.createDataFrame([(1, amended), (2, pdf[:20]), (3, bytes(range(256))), (4, None)], "id int, content binary")
+    files = spark.createDataFrame(
+        [(1, amended), (2, pdf[:20]), (3, bytes(range(256))), (4, None)], "id int, content binary"
+    )
     pages = [row["label_pages"] for row in records(with_label_pages(files).orderBy("id"))]
     assert pages == [["Zoé (back\\door) (2)\nPIN 00", "1234"], [], [], []]

@@ -24,8 +24,17 @@ def test_sync_stores_each_message_once_and_never_renames_a_customer(shop):
     renamed = {**feed_message("m3", age_hours=1), "from": {"id": "buyer", "firstname": "Renamed"}}
     shop.land("threads_page", thread_page("new", question, renamed, feed_message("m4", "staff", age_hours=3)))
     assert values(jobs.sync_messages(shop.warehouse, LATER), "external_message_id") == ["m3", "m4"]
-    assert shop.table("support_messages", "message_id", "external_message_id") == [(1, "m0"), (2, "m1"), (3, "m3"), (4, "m4")]
-    assert shop.table("support_customers", "customer_id", "firstname") == [("buyer", "Ana"), ("known", None), ("staff", "Ana")]
+    assert shop.table("support_messages", "message_id", "external_message_id") == [
+        (1, "m0"),
+        (2, "m1"),
+        (3, "m3"),
+        (4, "m4"),
+    ]
+    assert shop.table("support_customers", "customer_id", "firstname") == [
+        ("buyer", "Ana"),
+        ("known", None),
+        ("staff", "Ana"),
+    ]
     assert shop.table("support_conversations", "thread_id", "status", "last_message_at", "messages", "updated_at") == [
         ("new", "read", hours_ago(3), 3, LATER),
         ("old", "unread", hours_ago(9), 1, NOW),
@@ -54,7 +63,10 @@ def test_a_thread_gets_one_canned_reply_per_run_and_stays_unread(shop):
     texts = AutoReplies(first_text="One", second_text="Two")
     for clock in (NOW, NOW, LATER):
         jobs.send_auto_replies(shop.warehouse, clock, auto_replies=texts)
-    assert shop.table("outbound_messages", "thread_id", "body", "recorded_at") == [("t", "One", NOW), ("t", "Two", LATER)]
+    assert shop.table("outbound_messages", "thread_id", "body", "recorded_at") == [
+        ("t", "One", NOW),
+        ("t", "Two", LATER),
+    ]
     stored = shop.table("support_messages", "message_id", "sender_type", "sender_id", "message_type")
     assert stored[2:] == [(number, "technician", "auto_reply_bot", "auto_reply") for number in (3, 4)]
     assert shop.table("support_conversations", "status", "last_message_at") == [("unread", LATER)]
@@ -62,11 +74,15 @@ def test_a_thread_gets_one_canned_reply_per_run_and_stays_unread(shop):
 
 def test_staff_replies_are_posted_once_and_make_the_thread_read(shop):
     shop.add("support_messages", message("t", "customer", 9, order_id="A"))
-    shop.land("reply_batch", [{"thread_id": "t", "body": "Done."}, {"thread_id": "t"}, {"thread_id": "gone", "body": ""}])
+    shop.land(
+        "reply_batch", [{"thread_id": "t", "body": "Done."}, {"thread_id": "t"}, {"thread_id": "gone", "body": ""}]
+    )
     for clock in (NOW, LATER):
         jobs.post_staff_replies(shop.warehouse, clock)
     assert shop.table("outbound_messages", "thread_id", "body") == [("t", "Done.")]
-    assert shop.table("support_messages", "message_id", "order_id", "sender_id", "message_type")[1:] == [(2, "A", "tech_01", "manual")]
+    assert shop.table("support_messages", "message_id", "order_id", "sender_id", "message_type")[1:] == [
+        (2, "A", "tech_01", "manual")
+    ]
     assert shop.table("support_conversations", "status", "last_message_at") == [("read", NOW)]
     assert shop.table("quarantine", "record_no", "reason") == [(2, "no_body"), (3, "unknown_thread")]
 
@@ -74,15 +90,24 @@ def test_staff_replies_are_posted_once_and_make_the_thread_read(shop):
 def test_a_status_question_is_answered_once(shop):
     shop.add_orders("shipped", "A")
     shop.add("shipments", {"order_id": "A", "tracking_pin": "0012"})
-    shop.add("support_messages", *(message(name, "customer", 1, order_id=name, intent="order_status_inquiry") for name in "AB"))
+    shop.add(
+        "support_messages",
+        *(message(name, "customer", 1, order_id=name, intent="order_status_inquiry") for name in "AB"),
+    )
     for clock in (NOW, LATER):
         jobs.answer_status_questions(shop.warehouse, clock)
-    assert shop.table("outbound_messages", "thread_id", "body") == [("A", "You can follow order A with tracking number 0012.")]
+    assert shop.table("outbound_messages", "thread_id", "body") == [
+        ("A", "You can follow order A with tracking number 0012.")
+    ]
 
 
 def test_transcripts_of_chosen_threads(spark, shop):
-    shop.add("support_messages", message("t", "customer", None), message("t", "customer", 1), message("other", "customer", 2))
-    transcripts = conversation_transcripts(shop.warehouse.read("support_messages"), spark.sql("SELECT 't' AS thread_id"))
+    shop.add(
+        "support_messages", message("t", "customer", None), message("t", "customer", 1), message("other", "customer", 2)
+    )
+    transcripts = conversation_transcripts(
+        shop.warehouse.read("support_messages"), spark.sql("SELECT 't' AS thread_id")
+    )
     assert values(transcripts, "position", "message_id") == [(1, 2), (2, 1)]
 
 
@@ -90,8 +115,12 @@ def assert_near_best_matches(stored, tolerance):
     """Compare the search with trying every pair."""
     threads = {}
     for row in records(stored.where("message_type <> 'auto_reply'").orderBy("message_id")):
-        threads.setdefault(row["thread_id"], []).append({**row, "words": set(re.findall(r"[^\W\d_]+", row["body"].lower()))})
-    questions = {turns[-1]["message_id"]: turns[-1] for turns in threads.values() if turns[-1]["sender_type"] == "customer"}
+        threads.setdefault(row["thread_id"], []).append(
+            {**row, "words": set(re.findall(r"[^\W\d_]+", row["body"].lower()))}
+        )
+    questions = {
+        turns[-1]["message_id"]: turns[-1] for turns in threads.values() if turns[-1]["sender_type"] == "customer"
+    }
     answered = {
         (turn["message_id"], after["message_id"]): turn
         for turns in threads.values()
@@ -126,9 +155,19 @@ def test_without_tolerance_the_match_is_the_best_and_never_from_the_own_thread(s
     rows = []
     for number in range(300):
         body = " 1,".join(generator.sample(vocabulary, generator.randrange(7)))
-        rows.append(message(f"t{number % 90}", generator.choice(["customer", "customer", "technician", "robot"]), 1, body))
-    for thread, answered_wording in (("own", "rare words here"), ("twin", None), ("second_best", "rare words there too here")):
-        rows += [message(thread, "customer", 1, answered_wording), message(thread, "technician", 1)] if answered_wording else []
+        rows.append(
+            message(f"t{number % 90}", generator.choice(["customer", "customer", "technician", "robot"]), 1, body)
+        )
+    for thread, answered_wording in (
+        ("own", "rare words here"),
+        ("twin", None),
+        ("second_best", "rare words there too here"),
+    ):
+        rows += (
+            [message(thread, "customer", 1, answered_wording), message(thread, "technician", 1)]
+            if answered_wording
+            else []
+        )
         rows.append(message(thread, "customer", 1, "Rare words, here!"))
     shop.add("support_messages", *rows)
     assert_near_best_matches(shop.warehouse.read("support_messages"), tolerance=0)
@@ -137,7 +176,10 @@ def test_without_tolerance_the_match_is_the_best_and_never_from_the_own_thread(s
 def test_a_draft_borrows_a_past_answer_without_the_other_customers_details(spark, shop):
     shop.add_orders("shipped", "A")
     shop.add("shipments", {"order_id": "A", "tracking_pin": "0012"})
-    past = "Hello Bea,<br />We traced 500000123-A as K0000099 within 2 days. We wrote to bea@post.example and (555) 555-0199."
+    past = (
+        "Hello Bea,<br />We traced 500000123-A as K0000099 within 2 days. "
+        "We wrote to bea@post.example and (555) 555-0199."
+    )
     shop.add(
         "support_messages",
         message("past", "customer", 9, "Where is my parcel?"),

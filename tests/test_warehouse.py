@@ -45,7 +45,10 @@ def test_one_failed_write_publishes_neither_tables_nor_cursors(shop):
 
     @job
     def load(run, fail):
-        run.append("finalized_sessions", new_files(run, "reply_batch").withColumnsRenamed({"kind": "order_id", "file_id": "event_id"}))
+        run.append(
+            "finalized_sessions",
+            new_files(run, "reply_batch").withColumnsRenamed({"kind": "order_id", "file_id": "event_id"}),
+        )
         run.append("finalized_sessions", sessions(run, "B").withColumn("event_id", F.assert_true(F.lit(not fail))))
 
     with pytest.raises(PySparkException):
