@@ -8,6 +8,7 @@ from stallkeeper.functions.money import total
 from stallkeeper.operators.accounting.ledger import with_amounts
 from stallkeeper.operators.orders.documents import customer_id, parse_orders
 from stallkeeper.operators.orders.status import latest_status
+from stallkeeper.operators.shipping.shipments import shipment_per_order
 
 
 def order_overview(
@@ -25,7 +26,7 @@ def order_overview(
     """
     facts = [
         latest_status(history).select("order_id", "status"),
-        shipments.select("order_id", "tracking_pin", F.col("status").alias("shipment_status")),
+        shipment_per_order(shipments).select("order_id", "tracking_pin", F.col("status").alias("shipment_status")),
         with_amounts(ledger)
         .groupBy("order_id")
         .agg(F.count("*").alias("ledger_rows"), total("amount").alias("ledger_total")),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import nulls_latest
+from stallkeeper.operators.shipping.shipments import shipment_per_order
 
 PENDING_ACCEPTANCE = "pending_acceptance"
 ACCEPTED = "accepted"
@@ -63,7 +64,7 @@ def assign_queues(current: DataFrame, orders: DataFrame, shipments: DataFrame) -
     )
     return (
         current.join(orders.select("order_id", F.lit(True).alias("is_stored")), "order_id", "left")
-        .join(shipments.select("order_id", "shipment_id", "tracking_pin"), "order_id", "left")
+        .join(shipment_per_order(shipments).select("order_id", "shipment_id", "tracking_pin"), "order_id", "left")
         .withColumn("queue", queue)
         .drop("is_stored")
     )
@@ -74,4 +75,5 @@ def order_work_queues(orders: DataFrame, history: DataFrame, shipments: DataFram
     current = latest_status(history, ("status", "changed_at"))
     waiting = current.where(F.col("status").isin(PENDING_ACCEPTANCE, ACCEPTED, LABEL_CREATED))
     queued = assign_queues(waiting, orders, shipments).where(F.col("queue").isNotNull())
-    return queued.select("order_id", "queue", F.col("changed_at").alias("since"), "shipment_id", "tracking_pin")
+    tracked = (F.when(F.col("queue") == "track", F.col(name)).alias(name) for name in ("shipment_id", "tracking_pin"))
+    return queued.select("order_id", "queue", F.col("changed_at").alias("since"), *tracked)

@@ -11,7 +11,7 @@ from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import Previous, scan
 from stallkeeper.operators.orders import status
 from stallkeeper.operators.orders.documents import parse_orders, shipping_deadline
-from stallkeeper.operators.shipping.shipments import carrier
+from stallkeeper.operators.shipping.shipments import carrier, shipment_per_order
 
 _UNDONE = (status.SHIPMENT_CANCELLED, status.REFUND_REQUESTED)
 
@@ -27,12 +27,8 @@ FORESEEN_MOVES = {
 
 def status_transition_audit(history: DataFrame) -> DataFrame:
     """Count each kind of move between consecutive statuses, with its durations."""
-    events = history.select(
-        "order_id", "history_id", "status", "changed_at", F.struct("status", "changed_at").alias("event")
-    )
-    moves = scan(events, ["order_id"], status.event_order(), before=Previous("event")).where(
-        F.col("before").isNotNull()
-    )
+    events = history.withColumn("event", F.struct("status", "changed_at"))
+    moves = scan(events, ["order_id"], status.event_order(), before=Previous("event")).dropna(subset=["before"])
     seconds = seconds_between("before.changed_at", "changed_at")
     counted = moves.groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count("*").alias("moves"),
@@ -125,7 +121,7 @@ def time_to_ship(history: DataFrame, shipments: DataFrame, accuracy: int = 10_00
     )
     percents = (50, 90, 99)
     weekly = (
-        durations.join(shipments.select("order_id", carrier().alias("carrier")), "order_id", "left")
+        durations.join(shipment_per_order(shipments).select("order_id", carrier().alias("carrier")), "order_id", "left")
         .groupBy("week", F.coalesce("carrier", F.lit("none")).alias("carrier"))
         .agg(
             F.count("*").alias("orders"),

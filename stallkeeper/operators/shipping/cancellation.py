@@ -7,6 +7,7 @@ from stallkeeper.functions.columns import is_true
 from stallkeeper.functions.documents import record
 from stallkeeper.functions.markup import xml_document
 from stallkeeper.functions.text import fill, is_filled
+from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.orders import calls as log
 from stallkeeper.operators.orders import status
@@ -38,7 +39,9 @@ def resolve_shipments(identifiers: DataFrame, shipments: DataFrame) -> DataFrame
     """Each identifier with every shipment that it names as exact text, or with nulls if there is none."""
     names = F.array(*(record(id_type=id_type, identifier=F.col(id_type).cast("string")) for id_type in ID_TYPES))
     named = shipments.select("shipment_id", "order_id", "status", "label_url", F.inline(names))
-    return identifiers.join(named, ["id_type", "identifier"], "left")
+    key = ["id_type", "identifier"]
+    matched = lookup_join(named, identifiers, key)
+    return matched.unionByName(unseen(identifiers, matched, key), allowMissingColumns=True)
 
 
 def cancellation_targets(resolved: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def label_outcomes(queue: DataFrame, calls: DataFrame, max_attempts: int = 3) ->
 def unused_postal_labels(calls: DataFrame, shipments: DataFrame) -> DataFrame:
     """Labels that were issued for a processed order but are on no shipment. Their postage can be reclaimed."""
     issued = parse_postal_responses(log.calls_to(calls, log.CREATE_SHIPMENT).where("is_success"))
-    processed = shipments.select("order_id", F.col("tracking_pin").isNotNull().alias("replaced"))
+    processed = shipments.groupBy("order_id").agg(F.bool_or(F.col("tracking_pin").isNotNull()).alias("replaced"))
     first_call = F.struct("order_id", F.col("called_at").alias("issued_at"), "label_url", "replaced")
     labels = (
         lookup_join(issued, processed, "order_id")

@@ -17,6 +17,11 @@ def carrier() -> Column:
     return F.when(is_filled("label_url"), log.POSTAL).otherwise(log.COURIER)
 
 
+def shipment_per_order(shipments: DataFrame) -> DataFrame:
+    """Each order's shipment. Files do not enforce that there is only one, so the newest counts."""
+    return first_per_key(shipments, "order_id", F.desc("shipment_id"))
+
+
 def mark_pin_conflicts(labels: DataFrame, shipments: DataFrame) -> DataFrame:
     """Add `pin_conflict` to new labels, one per order: a shipment or an earlier call has the pin."""
     claims = labels.where(F.col("tracking_pin").isNotNull()).select("order_id", "tracking_pin", "call_id")

@@ -8,6 +8,7 @@ from stallkeeper.functions.times import utc_date
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.orders import status
 from stallkeeper.operators.orders.documents import parse_orders, shipping_deadline
+from stallkeeper.operators.shipping.shipments import shipment_per_order
 from stallkeeper.operators.support.intents import STATUS_INQUIRY
 from stallkeeper.operators.support.messages import is_from_customer, of_last_person_message
 
@@ -29,9 +30,8 @@ def open_questions(messages: DataFrame) -> DataFrame:
 
 def with_order_facts(questions: DataFrame, history: DataFrame, shipments: DataFrame) -> DataFrame:
     """Add the order's `status` and `tracking_pin`, the kind of `answer` that they allow, and its `reply`."""
-    facts = status.latest_status(history).join(
-        shipments.select("order_id", "tracking_pin", F.col("status").alias("shipment_status")), "order_id", "full"
-    )
+    parcels = shipment_per_order(shipments).select("order_id", "tracking_pin", F.col("status").alias("shipment_status"))
+    facts = status.latest_status(history).join(parcels, "order_id", "full")
     is_under_way = F.col("status").isin(status.LABEL_CREATED, status.SHIPPED) & F.col("shipment_status").isNull()
     answer = (
         F.when(is_under_way & is_filled("tracking_pin"), SEND_TRACKING)

@@ -1,7 +1,8 @@
 """Finding, for each open question, a similar one that staff have answered.
 
-Similarity is the Jaccard index of two messages' word sets. Messages with the same words are
-searched once, as one wording, and the search takes two passes:
+Similarity is the Jaccard index of two messages' word sets. It depends only on a message's number of
+words and on those that the other side uses at all. So copies, and near copies that differ in a name
+or a typo, are searched once, as one *wording*. The search takes two passes:
 
 1. Each question is compared with one answer from each of its MinHash buckets. That is linear work,
    however crowded a bucket is, and it gives most questions a good match.
@@ -35,21 +36,26 @@ _FLOAT_SLACK = 1e-9
 def customer_turns(messages: DataFrame) -> DataFrame:
     """The customer messages that are open (last in their thread) or answered (next is a technician's).
 
-    `answer_id` is that technician's message, and null for an open one. The robot's replies do not count.
+    `answer_id` is that technician's message. The robot's replies do not count.
     """
     turns = messages.where(is_from_person()).withColumn("turn", F.struct("message_id", "sender_type"))
     followed = scan(turns, ["thread_id"], ["message_id"], next=Following("turn"))
-    kept = followed.where(is_from_customer() & (F.col("next").isNull() | (F.col("next.sender_type") == TECHNICIAN)))
-    word_set = F.sort_array(F.array_distinct(words("body")))
-    return kept.select("thread_id", "message_id", F.col("next.message_id").alias("answer_id"), word_set.alias("words"))
+    is_open = F.col("next").isNull()
+    return followed.where(is_from_customer() & (is_open | (F.col("next.sender_type") == TECHNICIAN))).select(
+        "thread_id",
+        "message_id",
+        is_open.alias("is_open"),
+        F.col("next.message_id").alias("answer_id"),
+        F.array_distinct(words("body")).alias("words"),
+    )
 
 
 def similar_questions(messages: DataFrame, threshold: float = 0.5, tolerance: float = 0.1) -> DataFrame:
     """Each open message with an answered one of another thread that is at least `threshold` similar, if any."""
-    wording = F.unhex(F.md5(F.array_join("words", " ")))
-    turns = materialize(customer_turns(messages).withColumn("wording", wording))
-    questions = turns.where(F.col("answer_id").isNull())
-    answers = materialize(_wordings(turns.where(F.col("answer_id").isNotNull())))
+    turns = materialize(customer_turns(messages))
+    worded = materialize(_with_wording(turns))
+    questions = worded.where("is_open")
+    answers = materialize(_wordings(worded.where(~F.col("is_open"))))
 
     matches = materialize(_match(questions, answers, threshold, tolerance))
     # A wording that several threads ask may be matched with one of those very threads. That
@@ -58,51 +64,73 @@ def similar_questions(messages: DataFrame, threshold: float = 0.5, tolerance: fl
     if not own.isEmpty():
         again = _match(questions.join(own, "message_id"), answers, threshold, tolerance)
         matches = matches.join(own, "message_id", "left_anti").unionByName(again)
-    return matches.select("message_id", F.col("match.message_id").alias("match_id"), "similarity", "match.answer_id")
+    found = turns.where("is_open").select("message_id").join(matches, "message_id", "left")
+    return found.select("message_id", F.col("match.message_id").alias("match_id"), "similarity", "match.answer_id")
+
+
+def _with_wording(turns: DataFrame) -> DataFrame:
+    """Keep each turn's `size` and the `words` that both sides use, rarest first. Turns without any drop out."""
+    single = turns.withColumn("size", F.size("words")).withColumn("word", F.explode("words")).drop("words")
+    pairs = F.count_if("is_open").cast("double") * F.count_if(~F.col("is_open"))
+    shared = materialize(single.groupBy("word").agg(pairs.alias("pairs")).where(F.col("pairs") > 0))
+    return (
+        lookup_join(single, shared, "word")
+        .groupBy("message_id", "thread_id", "is_open", "answer_id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("pairs", "word")))["word"].alias("words"))
+        .withColumn("wording", F.unhex(F.md5(F.concat_ws(" ", "size", "words"))))
+    )
 
 
 def _wordings(turns: DataFrame) -> DataFrame:
-    """One row per word set, with two of its messages that are from different threads if possible."""
+    """One row per wording, with two of its messages that are from different threads if possible."""
     turn = F.struct("thread_id", "message_id", "answer_id")
-    grouped = (
-        turns.where(F.size("words") > 0)
-        .groupBy("wording", "words")
-        .agg(F.min(turn).alias("one"), F.max(turn).alias("other"))
-    )
+    grouped = turns.groupBy("wording", "size", "words").agg(F.min(turn).alias("one"), F.max(turn).alias("other"))
     only_thread = F.when(F.col("one.thread_id") == F.col("other.thread_id"), F.col("one.thread_id"))
-    return grouped.withColumn("only_thread", only_thread)
+
+    hashed = evaluate_once(grouped, "hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    seeds = F.sequence(F.lit(1), F.lit(_MINHASHES))
+    minhashes = F.transform(seeds, lambda seed: F.array_min(F.transform("hashes", lambda h: F.xxhash64(h, seed))))
+    fingerprints = {name: _fingerprint(part) for part, name in enumerate(_FINGERPRINTS)}
+    return hashed.withColumns({"only_thread": only_thread, "minhashes": minhashes, **fingerprints}).drop("hashes")
+
+
+def _fingerprint(part: int) -> Column:
+    """One 64-bit part of a bit set in which each word sets one bit."""
+
+    def set_bit(bits: Column, word_hash: Column) -> Column:
+        bit = F.pmod(word_hash, F.lit(64 * len(_FINGERPRINTS))).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+        return F.when(F.floor(bit / 64) == part, bits.bitwiseOR(mask)).otherwise(bits)
+
+    return F.aggregate("hashes", F.lit(0).cast("bigint"), set_bit)
 
 
 def _match(questions: DataFrame, answers: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     asked = materialize(_wordings(questions))
     guesses = materialize(_best(_scored(_bucket_candidates(asked, answers), asked, answers), threshold))
+
     goal = F.coalesce(F.col("similarity") + tolerance, F.lit(threshold)) - _FLOAT_SLACK
-    improvable = (
-        asked.join(guesses.select("wording", "similarity"), "wording", "left").withColumn("goal", goal).where(goal <= 1)
-    )
-    better = _scored(_prefix_candidates(improvable, answers, threshold), asked, answers)
+    aiming = asked.join(guesses.select("wording", "similarity"), "wording", "left").withColumn("goal", goal)
+    better = _scored(_prefix_candidates(aiming.where(goal <= 1), answers, threshold), asked, answers)
 
     match = F.when(F.col("one.thread_id") != F.col("thread_id"), F.col("one")).otherwise(F.col("other"))
-    found = lookup_join(questions, _best(guesses.unionByName(better), threshold), "wording", "left")
+    found = lookup_join(questions, materialize(_best(guesses.unionByName(better), threshold)), "wording")
     return found.select("thread_id", "message_id", match.alias("match"), "similarity")
 
 
 def _bucket_candidates(asked: DataFrame, answers: DataFrame) -> DataFrame:
     """Pair each question with one answer from each bucket that it falls into."""
-    delegates = (
-        _buckets(answers).groupBy("bucket").agg(F.min_by("wording", F.xxhash64("wording", "bucket")).alias("candidate"))
-    )
-    return lookup_join(_buckets(asked), delegates, "bucket").select("wording", "candidate").distinct()
+    any_one = F.min_by("wording", F.xxhash64("wording", "bucket"))
+    delegates = _buckets(answers).groupBy("bucket").agg(any_one.alias("candidate"))
+    return materialize(lookup_join(_buckets(asked), delegates, "bucket").select("wording", "candidate").distinct())
 
 
 def _buckets(wordings: DataFrame) -> DataFrame:
-    minhashes = [F.min(F.xxhash64(F.lit(seed), "word")).alias(f"minhash_{seed}") for seed in range(_MINHASHES)]
-    signatures = wordings.select("wording", F.explode("words").alias("word")).groupBy("wording").agg(*minhashes)
-    names = signatures.columns[1:]
-    bands = (
-        F.xxhash64(*names[start : start + width]) for width in _BAND_WIDTHS for start in range(0, _MINHASHES, width)
-    )
-    return signatures.select("wording", F.explode(F.array(*bands)).alias("bucket"))
+    def bands(width: int) -> Column:
+        starts = F.sequence(F.lit(1), F.lit(_MINHASHES), F.lit(width))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice("minhashes", start, width)))
+
+    return wordings.select("wording", F.explode(F.concat(*map(bands, _BAND_WIDTHS))).alias("bucket"))
 
 
 def _prefix_candidates(asked: DataFrame, answers: DataFrame, threshold: float) -> DataFrame:
@@ -113,61 +141,37 @@ def _prefix_candidates(asked: DataFrame, answers: DataFrame, threshold: float) -
     join also drops a pair whose fingerprints differ in more bits than the sets may differ in words
     (Sandes et al., "Bitmap Filter", 2017). Neither test can lose a match.
     """
-    frequencies = materialize(
-        answers.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
-    )
-    size, remaining, goal = F.col("size"), F.col("remaining"), F.col("goal")
-    probes = _ranked_words(asked, frequencies, "goal").where(remaining >= goal * size)
-    postings = _ranked_words(answers, frequencies).where(remaining >= (threshold - _FLOAT_SLACK) * size)
-    postings = postings.select(
-        "word", *(F.col(name).alias(f"their_{name}") for name in postings.columns if name != "word")
-    )
+    probes = _prefix_words(asked, F.col("goal"), "goal")
+    postings = _prefix_words(answers, F.lit(threshold - _FLOAT_SLACK))
+    postings = postings.withColumnsRenamed({name: f"their_{name}" for name in postings.columns if name != "word"})
 
-    both_sizes = size + F.col("their_size")
-    must_share = goal / (1 + goal) * both_sizes
+    must_share = F.col("goal") / (1 + F.col("goal")) * (F.col("size") + F.col("their_size"))
+    may_differ = F.col("usable") + F.col("their_usable") - 2 * must_share
     differing = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"their_{name}"))) for name in _FINGERPRINTS))
-    is_possible = (F.least(remaining, "their_remaining") >= must_share) & (differing <= both_sizes - 2 * must_share)
+    is_possible = (F.least("remaining", "their_remaining") >= must_share) & (differing <= may_differ)
     pairs = lookup_join(probes, postings, "word").where(is_possible)
-    return pairs.select("wording", F.col("their_wording").alias("candidate")).distinct()
-
-
-def _ranked_words(wordings: DataFrame, frequencies: DataFrame, *kept: str) -> DataFrame:
-    """One row per word of each set, with how many words are `remaining` from it on, rarest first."""
-    single = wordings.select("wording", *kept, F.explode("words").alias("word"))
-    single = evaluate_once(single, "bit", F.pmod(F.xxhash64("word"), F.lit(64 * len(_FINGERPRINTS))).cast("int"))
-    fingerprints = (F.bit_or(_bit_in_part(part)).alias(name) for part, name in enumerate(_FINGERPRINTS))
-    ranked = (
-        lookup_join(single, frequencies, "word", "left")
-        .groupBy("wording", *kept)
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"].alias("words"), *fingerprints)
-    )
-    rows = ranked.select(
-        "wording", *kept, *_FINGERPRINTS, F.size("words").alias("size"), F.posexplode("words").alias("index", "word")
-    )
-    return rows.withColumn("remaining", F.col("size") - F.col("index")).drop("index")
+    return materialize(pairs.select("wording", F.col("their_wording").alias("candidate")).distinct())
 
 
-def _bit_in_part(part: int) -> Column:
-    return F.expr(f"IF(bit DIV 64 = {part}, shiftleft(1L, bit % 64), 0L)")
+def _prefix_words(wordings: DataFrame, similarity: Column, *kept: str) -> DataFrame:
+    """One row for each word after which enough are `remaining` to still reach `similarity`."""
+    facts = ("wording", "size", F.size("words").alias("usable"), *_FINGERPRINTS, *kept)
+    single = wordings.select(*facts, F.posexplode("words").alias("index", "word"))
+    counted = single.withColumn("remaining", F.col("usable") - F.col("index")).drop("index")
+    return counted.where(F.col("remaining") >= similarity * F.col("size"))
 
 
 def _scored(pairs: DataFrame, asked: DataFrame, answers: DataFrame) -> DataFrame:
     """The exact similarity of each pair, leaving out those that lie within one thread."""
-    candidates = answers.withColumnsRenamed(
-        {"wording": "candidate", "words": "their_words", "only_thread": "their_thread"}
-    )
-    compared = lookup_join(pairs, candidates, "candidate").join(
-        asked.select("wording", "words", "only_thread"), "wording"
-    )
-    shared = F.size(F.array_intersect("words", "their_words"))
-    similarity = shared / (F.size("words") + F.size("their_words") - shared)
-    across_threads = compared.where(
-        F.col("only_thread").isNull() | ~F.col("only_thread").eqNullSafe(F.col("their_thread"))
-    )
-    return evaluate_once(across_threads, "similarity", similarity).select("wording", "similarity", "one", "other")
+    facts = ("size", "words", "only_thread")
+    candidates = answers.select(F.col("wording").alias("candidate"), F.struct(*facts).alias("their"), "one", "other")
+    compared = lookup_join(lookup_join(pairs, candidates, "candidate"), asked.select("wording", *facts), "wording")
+    across_threads = compared.where(F.coalesce(F.col("only_thread") != F.col("their.only_thread"), F.lit(True)))
+    counted = evaluate_once(across_threads, "shared", F.size(F.array_intersect("words", "their.words")))
+    similarity = F.col("shared") / (F.col("size") + F.col("their.size") - F.col("shared"))
+    return counted.select("wording", similarity.alias("similarity"), "one", "other")
 
 
 def _best(scored: DataFrame, threshold: float) -> DataFrame:
-    return first_per_key(
-        scored.where(F.col("similarity") >= threshold), "wording", F.desc("similarity"), "one.message_id"
-    )
+    good = scored.where(F.col("similarity") >= threshold)
+    return first_per_key(good, "wording", F.desc("similarity"), "one.message_id")

@@ -24,30 +24,26 @@ def append_status_events(run: Run, events: DataFrame, order: Sequence[str] = ("o
     is_ahead = F.col("changed_at").isNull() | (F.col("changed_at") > instant(run.as_of))
     ahead = status.latest_status(history.where(is_ahead), ("changed_at",))
     changed_at = F.when(F.col("events").isNull(), instant(run.as_of)).otherwise(F.col("changed_at"))
-    numbered = with_serial_ids(events, "history_id", list(order), history).select(
-        "history_id", "order_id", "status", "notes"
-    )
-    run.append("order_status_history", numbered.join(ahead, "order_id", "left").withColumn("changed_at", changed_at))
+    numbered = with_serial_ids(events, "history_id", list(order), history)
+    rows = numbered.select("history_id", "order_id", "status", "notes").join(ahead, "order_id", "left")
+    run.append("order_status_history", rows.withColumn("changed_at", changed_at))
 
 
 def append_outcome_events(run: Run, outcomes: DataFrame) -> None:
     """Make every `outcome` but pending its order's status."""
     decided = outcomes.where(F.col("outcome") != status.PENDING)
-    append_status_events(
-        run, decided.select("order_id", F.col("outcome").alias("status"), F.col("details").alias("notes"))
-    )
+    append_status_events(run, decided.withColumnsRenamed({"outcome": "status", "details": "notes"}))
 
 
 def append_call_audit(run: Run, outcomes: DataFrame, requests: DataFrame) -> None:
     """Record the calls in the outcomes' `call_ids`, each once and with the request that it answers."""
     used = unseen(outcomes.select(F.explode("call_ids").alias("call_id")), run.read("call_audit"), "call_id")
-    payloads = requests.select(
-        F.col("order_id").alias("related_id"), "endpoint", F.col("body").alias("request_payload")
+    calls = lookup_join(run.read("api_calls"), used, "call_id", "left_semi")
+    payloads = requests.groupBy(F.col("order_id").alias("related_id"), "endpoint").agg(
+        F.min("body").alias("request_payload")
     )
-    calls = lookup_join(run.read("api_calls"), used, "call_id", "left_semi").join(
-        payloads, ["related_id", "endpoint"], "left"
-    )
-    run.append("call_audit", stamped(run, calls.withColumn("status_code", effective_status_code())))
+    audited = calls.join(payloads, ["related_id", "endpoint"], "left")
+    run.append("call_audit", stamped(run, audited.withColumn("status_code", effective_status_code())))
 
 
 def append_failures(
@@ -57,16 +53,12 @@ def append_failures(
 
     An order may fail again in a later run. That is a new failure only if it rests on a new call.
     """
-    failures = failed.join(payloads.select("order_id", F.col(payload).alias("payload")), "order_id", "left").select(
-        F.col("order_id").alias("related_id"),
-        F.lit(process).alias("process_name"),
-        "details",
-        "payload",
-        F.array_max("call_ids").alias("call_id"),
-    )
-    run.append(
-        "process_failures", stamped(run, unseen(failures, run.read("process_failures"), ["process_name", "call_id"]))
+    described = failed.join(payloads.groupBy("order_id").agg(F.min(payload).alias("payload")), "order_id", "left")
+    failures = described.withColumns(
+        {"related_id": F.col("order_id"), "process_name": F.lit(process), "call_id": F.array_max("call_ids")}
     )
+    new_failures = unseen(failures, run.read("process_failures"), ["process_name", "call_id"])
+    run.append("process_failures", stamped(run, new_failures))
 
 
 def append_run_summary(run: Run, rows: DataFrame, succeeded: Column, failed: Column) -> None:

@@ -194,7 +194,8 @@ def _cancellation_targets(run: Run, list_path: str | None, id_type: str, column:
         identifiers = cancellation.listed_identifiers(run.read("landed_files"), column)
     else:
         identifiers = read_identifiers(run.spark, list_path, column).withColumn("id_type", F.lit(id_type))
-    return cancellation.cancellation_targets(cancellation.resolve_shipments(identifiers, run.read("shipments")))
+    resolved = cancellation.resolve_shipments(materialize(identifiers), run.read("shipments"))
+    return cancellation.cancellation_targets(resolved)
 
 
 def _write_cancellation_requests(run: Run, targets: DataFrame, sender: Sender) -> DataFrame:

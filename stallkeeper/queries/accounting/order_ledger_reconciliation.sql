@@ -8,7 +8,8 @@ docs AS (
 ),
 ordered AS (
     SELECT order_id,
-        coalesce(list_sum([TRY_CAST(line ->> 'price' AS DECIMAL(18, 2)) FOR line IN json_extract(doc, '$.order_lines[*]')]), 0)
+        coalesce(list_sum([TRY_CAST(line ->> 'price' AS DECIMAL(18, 2))
+            FOR line IN json_extract(doc, '$.order_lines[*]')]), 0)
             AS ordered
     FROM docs
 ),

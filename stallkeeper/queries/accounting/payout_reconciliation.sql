@@ -5,7 +5,8 @@ WITH ledger AS (
 ),
 sorted AS (
     SELECT money, if(billing_cycle_date NOT IN ('', '-'), billing_cycle_date, 'unbilled') AS cycle,
-        CASE WHEN entry_type = 'Payment' THEN 'payout' WHEN order_id NOT IN ('', '-') THEN 'order' ELSE 'other' END AS sort
+        CASE WHEN entry_type = 'Payment' THEN 'payout' WHEN order_id NOT IN ('', '-') THEN 'order' ELSE 'other' END
+            AS sort
     FROM ledger
 )
 SELECT cycle, count(*) AS entries, count(*) - count(money) AS bad_amounts,

@@ -29,7 +29,8 @@ owners AS (
     GROUP BY line_id
 ),
 merged AS (
-    SELECT order_id, if(listed.doc IS NULL, status, 'pending_acceptance') AS reset, coalesce(listed.doc, docs.doc) AS final,
+    SELECT order_id, if(listed.doc IS NULL, status, 'pending_acceptance') AS reset,
+        coalesce(listed.doc, docs.doc) AS final,
         CASE WHEN listed.doc IS NULL THEN 'kept' WHEN docs.order_id IS NULL THEN 'inserted' ELSE 'replaced' END
             AS document_change
     FROM docs LEFT JOIN current USING (order_id) FULL JOIN listed USING (order_id)

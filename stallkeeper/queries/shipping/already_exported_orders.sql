@@ -3,7 +3,8 @@ WITH records AS (
     FROM (SELECT *, TRY_CAST(body AS JSON) -> '$[*]' AS items FROM landed_files WHERE kind = 'manifest_history')
 ),
 history AS (
-    SELECT doc ->> 'Reference' AS order_number, count(*) AS history_rows, max(doc ->> 'Import_Timestamp') AS last_imported
+    SELECT doc ->> 'Reference' AS order_number, count(*) AS history_rows,
+        max(doc ->> 'Import_Timestamp') AS last_imported
     FROM records
     GROUP BY 1
 )

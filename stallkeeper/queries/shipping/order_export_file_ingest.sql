@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT *, if(kind = 'export_tsv', chr(9), ',') AS sep, regexp_extract_all(ltrim(body, chr(65279)), '("[^"]*"|[^"\r\n])+') AS texts
+    SELECT *, if(kind = 'export_tsv', chr(9), ',') AS sep,
+        regexp_extract_all(ltrim(body, chr(65279)), '("[^"]*"|[^"\r\n])+') AS texts
     FROM landed_files
     WHERE kind IN ('export_tsv', 'export_csv')
 ),

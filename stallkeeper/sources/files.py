@@ -4,12 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stallkeeper.functions.columns import exact_column
 from stallkeeper.functions.text import is_filled
 from stallkeeper.sources import filesystem
-from stallkeeper.sources.schemas import EXPORT_HEADERS, LEDGER_HEADERS
+from stallkeeper.sources.schemas import EXPORT_HEADERS, LEDGER_HEADERS, column_types
 
 # Quotes are escaped by doubling, a backslash is an ordinary character, and cells are not trimmed.
 _DELIMITED = {
@@ -21,9 +20,8 @@ _DELIMITED = {
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in fields)
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """The columns of every table and file. Nothing is inferred from data."""
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 ATTRIBUTES = ("ram", "storage", "color", "processor")
 
 VARIANT = """struct<
@@ -189,3 +193,9 @@ EXPORT_HEADERS = {
 
 # The headers of a SKU mapping file.
 SKU_MAPPING_HEADERS = {"offer_sku": "Offer SKU", "universal_sku": "universal-offer-SKU"}
+
+
+@cache
+def column_types(schema: str) -> dict[str, str]:
+    """The SQL type of each column of a schema, in order."""
+    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}

@@ -25,17 +25,18 @@ from stallkeeper.functions.times import in_utc
 from stallkeeper.session import scratch_scope
 from stallkeeper.sources import filesystem
 from stallkeeper.sources.files import empty_frame
-from stallkeeper.sources.schemas import KEYS, SOURCE_TABLES, TABLES
+from stallkeeper.sources.schemas import KEYS, SOURCE_TABLES, TABLES, column_types
 from stallkeeper.sources.tables import SourceTables
 
 _log = logging.getLogger(__name__)
 
+_ATTEMPTS = 3
 _CONCURRENT_WRITES = 6
 _VERSION = "_version"
 
 
 class ConflictError(RuntimeError):
-    """Another run changed a table that this run relied on. Nothing was published; run it again."""
+    """Another run changed a table that this run relied on. Nothing was published."""
 
 
 @dataclass
@@ -122,23 +123,33 @@ class Warehouse:
         """Do `work`, publish what it wrote and return the result that it saved.
 
         If the job's last finished run had the same `run_id`, this is a restart: nothing is done
-        and that run's result is returned.
+        and that run's result is returned. A run that another one overtakes starts again from the
+        new tables, a few times at most.
         """
-        commit = self.latest_commit()
-        if run_id is not None and commit.last_run.get(job) == run_id:
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                result = self._attempt(job, run_id, as_of, work)
+                return self.spark.read.parquet(self.path(result)) if result else None
+            except ConflictError as conflict:
+                if not attempts_left:
+                    raise
+                _log.warning("%s; trying again", conflict)
+
+    def _attempt(self, job: str, run_id: str | None, as_of: datetime, work: Callable[["Run"], None]) -> str | None:
+        start = self.latest_commit()
+        if run_id is not None and start.last_run.get(job) == run_id:
             _log.info("%s has already finished run %s", job, run_id)
-        else:
-            with scratch_scope(self.spark), ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
-                run = Run(self, commit, job, as_of, writers)
-                work(run)
-            if not run.has_changes():
-                return None
-            commit = run.commit_after(self.latest_commit(), run_id)
-            text = json.dumps(asdict(commit), indent=1)
-            if not filesystem.create_text(self.spark, self._commit_path(commit.number), text):
-                raise ConflictError(f"{job}: another run took commit {commit.number}")
-        result = commit.last_result[job]
-        return self.spark.read.parquet(self.path(result)) if result else None
+            return start.last_result[job]
+        with scratch_scope(self.spark), ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
+            run = Run(self, start, job, as_of, writers)
+            work(run)
+        if not run.has_changes():
+            return None
+        commit = run.commit_after(self.latest_commit(), run_id)
+        text = json.dumps(asdict(commit), indent=1)
+        if not filesystem.create_text(self.spark, self._commit_path(commit.number), text):
+            raise ConflictError(f"{job}: another run took commit {commit.number}")
+        return commit.last_result[job]
 
     def _commit_path(self, number: int) -> str:
         return self.path(f"commits/{number:09d}.json")
@@ -268,8 +279,8 @@ class Run:
 
 def _conform(rows: DataFrame, table: str) -> DataFrame:
     """The table's columns in its order and types. A missing column fails here, not in a later read."""
-    fields = empty_frame(rows.sparkSession, TABLES[table]).schema
-    return rows.select(*(F.col(column.name).cast(column.dataType) for column in fields))
+    casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in column_types(TABLES[table]).items())
+    return rows.selectExpr(*casts)
 
 
 def _apply_upserts(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:

@@ -17,7 +17,17 @@ from tests.shop import NOW, Shop, call, courier_label, landed, postal_error, pos
 
 _ORDERS = [f"o{number}" for number in range(150)] + ['o"quoted', " o1", "O1", "ö😀"]
 _SKUS = ["LAPTOP", "laptop", "LAPTOP ", "TABLET", "BARE", "PHONE", "", None]
-_TEXTS = ["plain", " padded\t", "\u00a0no-break\u00a0", 'a "quote", a comma', "two\nlines", "back\\slash", "é😀" * 70, "", None]
+_TEXTS = [
+    "plain",
+    " padded\t",
+    "\u00a0no-break\u00a0",
+    'a "quote", a comma',
+    "two\nlines",
+    "back\\slash",
+    "é😀" * 70,
+    "",
+    None,
+]
 _AMOUNTS = ["$10.00", "-$1,204.60", " $0.005 ", "-0.005", "$-3", "+7.1", "1e3", "nan", "12.", ".5", "5\n", "", None]
 _LEDGER_TIMES = [
     "Mar 4, 2025, 8:05 p.m.",
@@ -232,7 +242,7 @@ class OddShop:
             "body": self.one(*_TEXTS[:-1]),
             "sent_at": self.time(),
             "message_type": self.usually("manual", "auto_reply"),
-            "intent": self.one("order_status_inquiry", "complaint", None),
+            "intent": self.one("order_status_inquiry", "complaint", "", None),
         }
 
     def scan_event(self) -> dict:

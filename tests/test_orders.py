@@ -86,6 +86,19 @@ def test_acceptance_records_outcomes_and_picks_pending_orders_up_later(shop):
     assert shop.table("run_summaries", "found", "succeeded", "failed") == [(1, 1, 0), (6, 3, 2)]
 
 
+def test_only_the_tracking_queue_shows_a_shipment_and_no_order_is_listed_twice(spark, shop):
+    shop.add_orders("pending_acceptance", "put_back")
+    shop.add_orders("accepted", "reserved", "shippable")
+    shop.add_orders("label_created", "labelled")
+    shop.add("shipments", *({"order_id": name} for name in ("put_back", "reserved", "labelled", "labelled")))
+    assert values(orders.order_work_queues(spark, shop.warehouse), "order_id", "queue", "shipment_id") == [
+        ("labelled", "track", 4),
+        ("put_back", "accept", None),
+        ("shippable", "label", None),
+    ]
+    assert orders.order_overview(spark, shop.warehouse).count() == 4
+
+
 def test_migration_from_files_leaves_tables_that_match_its_report(shop):
     shop.add_orders("cancelled", "listed", "untouched")
     shop.add("order_status_history", {"order_id": "listed", "status": "without a time"})

@@ -39,9 +39,8 @@ def test_shuffled_rows_in_several_batches_give_the_batch_result(file_by_file, od
     assert_same_rows(file_by_file[query].result(), run_sql(odd_shop.source, sql_of(query)))
 
 
-def test_a_crash_between_storing_a_batch_and_saving_progress_counts_nothing_twice(shop):
-    sale = {"order_id": "A", "entry_type": "Order amount", "amount": "$10"}
-    shop.add("ledger_entries", sale, {**sale, "order_id": "B"})
+def crash_after_storing(shop, start):
+    """Stop a stream after it has published its first batch, but before Spark has saved its progress."""
     store = shop.warehouse.execute
 
     def store_then_crash(*arguments):
@@ -49,13 +48,27 @@ def test_a_crash_between_storing_a_batch_and_saving_progress_counts_nothing_twic
         raise ConnectionError("made-up crash")
 
     with mock.patch.object(shop.warehouse, "execute", store_then_crash), pytest.raises(StreamingQueryException):
-        stream_order_revenue(shop.warehouse).awaitTermination()
+        start(shop.warehouse).awaitTermination()
+
+
+def test_a_replayed_batch_of_ledger_rows_counts_once(shop):
+    sale = {"order_id": "A", "entry_type": "Order amount", "amount": "$10"}
+    shop.add("ledger_entries", sale, {**sale, "order_id": "B"})
+    crash_after_storing(shop, stream_order_revenue)
     shop.add("ledger_entries", {**sale, "entry_type": "Order amount refund", "amount": "-$4"})
     stream_order_revenue(shop.warehouse).awaitTermination()
     assert shop.table("order_revenue") == [("A", 6, 2, 3, True), ("B", 10, 1, 2, False)]
     assert shop.warehouse.latest_commit().number == 2
 
 
+def test_a_replayed_batch_of_pages_counts_once(shop):
+    shop.land("orders_page", {"orders": [order("A")]})
+    crash_after_storing(shop, stream_order_import)
+    shop.land("orders_page", {"orders": [order("B")]})
+    stream_order_import(shop.warehouse).awaitTermination()
+    assert shop.table("order_deliveries", "order_id", "deliveries") == [("A", 1), ("B", 1)]
+
+
 def test_a_late_page_corrects_an_order_without_a_second_event(shop):
     for file_id, price in ((5, 50), (9, 90), (2, 20)):
         shop.add("landed_files", landed("orders_page", {"orders": [order("A", total_price=price)]}, file_id=file_id))

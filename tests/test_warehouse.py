@@ -93,17 +93,30 @@ def test_a_follower_gets_each_appended_row_once_across_a_compaction(shop):
     assert follow(shop.warehouse, NOW).isEmpty()
 
 
-def test_a_run_is_refused_only_if_a_table_it_read_has_changed(shop):
+def test_an_overtaken_run_starts_again_only_if_a_table_it_read_has_changed(shop):
+    seen = []
+
     @repeatable_job
     def overtaken(run, reads):
-        run.read(reads)
+        seen.append(run.read(reads).count())
         add_sessions(shop.warehouse, NOW, order_id=reads)
         run.append("finalized_sessions", sessions(run, "slow"))
 
     overtaken(shop.warehouse, NOW, reads="shipments")
+    overtaken(shop.warehouse, NOW, reads="finalized_sessions")
+    assert seen == [0, 2, 3]
+    assert shop.table("finalized_sessions", "order_id") == ["finalized_sessions", "shipments", "slow", "slow"]
+
+
+def test_a_run_that_is_always_overtaken_gives_up_and_publishes_nothing(shop):
+    @repeatable_job
+    def overtaken(run):
+        add_sessions(shop.warehouse, NOW, order_id=str(run.read("finalized_sessions").count()))
+        run.append("finalized_sessions", sessions(run, "slow"))
+
     with pytest.raises(ConflictError):
-        overtaken(shop.warehouse, NOW, reads="finalized_sessions")
-    assert shop.table("finalized_sessions", "order_id") == ["finalized_sessions", "shipments", "slow"]
+        overtaken(shop.warehouse, NOW)
+    assert shop.table("finalized_sessions", "order_id") == ["0", "1", "2"]
 
 
 def test_a_missing_source_table_is_an_error_and_may_lie_elsewhere(spark, shop):
