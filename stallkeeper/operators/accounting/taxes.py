@@ -25,4 +25,5 @@ def tax_summary(raw: DataFrame) -> DataFrame:
     sums = [total(F.when(condition, F.col("amount"))).alias(name) for name, condition in conditions.items()]
     monthly = rows.groupBy(utc_month(parse_ledger_time("creation_date")).alias("period")).agg(*sums)
     # A rollup would give no total for a ledger without tax rows.
-    return monthly.unionByName(rows.agg(F.lit("all").alias("period"), *sums))
+    overall = monthly.agg(F.lit("all").alias("period"), *(total(name).alias(name) for name in conditions))
+    return monthly.unionByName(overall)

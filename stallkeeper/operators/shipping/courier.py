@@ -67,7 +67,7 @@ def consignments_from_export(export: DataFrame) -> DataFrame:
 
 
 def courier_shipment_requests(consignments: DataFrame, sender: Sender, as_of: datetime) -> DataFrame:
-    """One request per consignment, in the courier's field names. The sender adds the credentials."""
+    """One request per consignment, in the courier's field names and spelling. It holds no credentials."""
     delivery = record(
         name=F.col("name"),
         attention=F.col("attention"),

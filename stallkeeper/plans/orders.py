@@ -86,9 +86,7 @@ def clear_shipped_orders(run: Run, pending_path: str | None = None, label_log_pa
     if pending_path is None:
         run.replace("pending_orders", remaining)
     if remaining.count() < pending.count():
-        run.export(
-            "pending_orders", partial(write_json_texts, remaining.fillna("null", ["raw_order_data"]), "raw_order_data")
-        )
+        run.export("pending_orders", partial(write_json_texts, remaining, "raw_order_data"))
 
 
 @repeatable_job

@@ -19,4 +19,5 @@ SELECT product_no, variant_no, sku,
     CASE WHEN old.color IS NOT NULL THEN coalesce(color, old.color) END AS color,
     CASE WHEN old.processor IS NOT NULL THEN coalesce(processor, old.processor) END AS processor,
     coalesce(commands, 0) AS commands
-FROM (SELECT *, variant.sku AS sku, variant.attributes AS old FROM variants) LEFT JOIN hits USING (product_no, variant_no)
+FROM (SELECT *, variant.sku AS sku, variant.attributes AS old FROM variants)
+LEFT JOIN hits USING (product_no, variant_no)

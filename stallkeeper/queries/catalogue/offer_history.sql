@@ -12,7 +12,8 @@ moments AS (
     QUALIFY command_id = max(command_id) OVER (PARTITION BY sku, issued_at)
 ),
 changes AS (
-    SELECT * FROM moments QUALIFY lag((price, stock)) OVER (PARTITION BY sku ORDER BY issued_at) IS DISTINCT FROM (price, stock)
+    SELECT * FROM moments
+    QUALIFY lag((price, stock)) OVER (PARTITION BY sku ORDER BY issued_at) IS DISTINCT FROM (price, stock)
 )
 SELECT sku, row_number() OVER by_time AS version, price, stock, issued_at AS valid_from,
     lead(issued_at) OVER by_time AS valid_to

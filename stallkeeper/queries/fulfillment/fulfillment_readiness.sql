@@ -10,7 +10,8 @@ found AS (
     QUALIFY row_number() OVER (PARTITION BY variant.sku ORDER BY product_no, variant_no) = 1
 ),
 events AS (
-    SELECT *, min(event_id) FILTER (event_type IN ('start', 'open')) OVER (PARTITION BY order_id) AS began FROM scan_events
+    SELECT *,
+        min(event_id) FILTER (event_type IN ('start', 'open')) OVER (PARTITION BY order_id) AS began FROM scan_events
 ),
 begun AS (
     SELECT order_id, coalesce(list(DISTINCT barcode) FILTER (event_type = 'scan' AND event_id > began), []) AS seen
@@ -19,7 +20,8 @@ begun AS (
     GROUP BY order_id
 ),
 compared AS (
-    SELECT order_id, list_sort(list_distinct([entry.barcode FOR entry IN coalesce(variant.barcodes, [])])) AS needed, seen
+    SELECT order_id, list_sort(list_distinct([entry.barcode FOR entry IN coalesce(variant.barcodes, [])])) AS needed,
+        seen
     FROM docs JOIN begun USING (order_id) JOIN found ON sku = (doc ->> '$.order_lines[0].offer_sku')
 )
 SELECT order_id, len(needed) AS required, len(needed) - len(missing) AS scanned, len(missing) = 0 AS ready,

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT *, TRY_CAST(body AS JSON) AS doc,
-        CASE WHEN kind = 'orders_page' THEN doc -> 'orders' WHEN kind LIKE '%page' THEN doc -> 'data' ELSE doc END AS items
+        CASE WHEN kind = 'orders_page' THEN doc -> 'orders' WHEN kind LIKE '%page' THEN doc -> 'data' ELSE doc END
+            AS items
     FROM landed_files
     WHERE kind IN (
         'orders_page', 'transactions_page', 'threads_page', 'pending_orders', 'accepted_log', 'label_log',

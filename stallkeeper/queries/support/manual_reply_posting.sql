@@ -8,7 +8,8 @@ assessed AS (
         CASE WHEN body IS NULL THEN 'no_body' WHEN stored IS NULL THEN 'unknown_thread' ELSE 'posted' END AS outcome,
         stored
     FROM records
-    LEFT JOIN (SELECT thread_id AS id, count(*) AS stored FROM support_messages GROUP BY 1) ON id = (doc ->> 'thread_id')
+    LEFT JOIN (SELECT thread_id AS id, count(*) AS stored FROM support_messages GROUP BY 1)
+        ON id = (doc ->> 'thread_id')
 )
 SELECT * EXCLUDE (stored), CASE WHEN outcome = 'posted' THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' END AS sent_at,
     CASE WHEN outcome = 'posted'

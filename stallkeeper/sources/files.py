@@ -73,8 +73,8 @@ def write_json_documents(rows: DataFrame, path: str, keep_nulls: bool = True) ->
 
 
 def write_json_texts(rows: DataFrame, column: str, path: str) -> None:
-    """Write a column of single-line JSON texts, unchanged, as JSON Lines into a new folder."""
-    rows.select(column).write.text(path)
+    """Write a column of JSON texts as JSON Lines into a new folder. In JSON, a bare line break is only layout."""
+    rows.select(F.coalesce(F.regexp_replace(column, r"[\r\n]", " "), F.lit("null"))).write.text(path)
 
 
 def write_delimited(

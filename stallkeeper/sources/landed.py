@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions import delimited
 from stallkeeper.functions.columns import evaluate_once, explode_numbered, is_true
-from stallkeeper.functions.documents import Shape, texts, with_json
+from stallkeeper.functions.documents import Shape, record, texts, with_json
 from stallkeeper.functions.text import is_filled
 
 # The field under which each kind of JSON file keeps its records, or None if it is one array.
@@ -29,8 +29,11 @@ def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.where(F.col("kind").isin(*kinds))
 
 
-def parse_json_files(files: DataFrame, kinds: Sequence[str], record: Shape) -> DataFrame:
-    """The JSON files of some kinds with their `records`, and a `verdict`: ok, empty, corrupt or wrong_shape."""
+def parse_json_files(files: DataFrame, kinds: Sequence[str], shape: Shape) -> DataFrame:
+    """The JSON files of some kinds with their `records`, each read as `shape`.
+
+    A file's `verdict` is ok, empty, corrupt or wrong_shape.
+    """
     verdict = (
         F.when(F.col("records").isNotNull(), "ok")
         .when(F.col("is_json"), "wrong_shape")
@@ -40,17 +43,17 @@ def parse_json_files(files: DataFrame, kinds: Sequence[str], record: Shape) -> D
     layouts = []
     for field in dict.fromkeys(RECORDS_FIELD[kind] for kind in kinds):
         alike = of_kind(files, *(kind for kind in kinds if RECORDS_FIELD[kind] == field))
-        parsed = with_json(alike, "body", {field: [record]} if field else [record], "records")
+        parsed = with_json(alike, "body", {field: [shape]} if field else [shape], "records")
         layouts.append(parsed.withColumn("records", F.col("records")[field]) if field else parsed)
     return reduce(DataFrame.unionByName, layouts).withColumn("verdict", verdict).drop("is_json")
 
 
-def unnest_feed_pages(files: DataFrame, kind: str, record: Shape = str) -> DataFrame:
+def unnest_feed_pages(files: DataFrame, kind: str, shape: Shape = str) -> DataFrame:
     """One row per `record` of the JSON files of one kind, by default as its whole JSON text.
 
     `file_id` and `record_no` give the order of delivery. A cut file gives no partial records.
     """
-    records = explode_numbered(parse_json_files(files, [kind], record), "records", "record_no", "record")
+    records = explode_numbered(parse_json_files(files, [kind], shape), "records", "record_no", "record")
     return records.select("file_id", "kind", "landed_at", "record_no", "record")
 
 
@@ -60,24 +63,19 @@ def unusable_json(files: DataFrame, kind: str, id_field: str | None = None) -> D
     Each comes with the `reason` and its `content`. Only the few files with such a record are
     parsed a second time, for its text.
     """
-    assessed = parse_json_files(files, [kind], texts(id_field or "id"))
-    ids = F.col("records")[id_field or "id"]
-    places = F.transform(ids, lambda value, index: F.when(F.lit(bool(id_field)) & ~is_filled(value), index))
-    assessed = evaluate_once(assessed, "nameless", F.array_compact(places))
-    faulty = assessed.where((F.col("verdict") != "ok") | (F.size("nameless") > 0))
-
-    records = F.transform(
-        "nameless", lambda index: F.struct((index + 1).alias("record_no"), F.get("records", index).alias("record"))
-    )
-    rejects = parse_json_files(faulty, [kind], str).select("*", F.inline_outer(records))
-    is_record = F.col("record_no").isNotNull()
-    return rejects.select(
-        "file_id",
-        "kind",
-        "record_no",
-        F.when(is_record, "no_id").otherwise(F.col("verdict")).alias("reason"),
-        F.when(is_record, F.col("record")).otherwise(F.col("body")).alias("content"),
+    parsed = parse_json_files(files, [kind], texts(id_field or "id"))
+    nameless = F.lit([]).cast("array<int>")
+    if id_field:
+        nameless = F.array_compact(F.transform("records", lambda one, index: F.when(~is_filled(one[id_field]), index)))
+    is_unreadable = F.col("verdict") != "ok"
+    faulty = evaluate_once(parsed, "nameless", nameless).where(is_unreadable | (F.size("nameless") > 0))
+
+    whole_file = F.array(record(record_no=None, reason=F.col("verdict"), content=F.col("body")))
+    single_records = F.transform(
+        "nameless", lambda index: record(record_no=index + 1, reason="no_id", content=F.get("records", index))
     )
+    rejects = F.inline(F.when(is_unreadable, whole_file).otherwise(single_records))
+    return parse_json_files(faulty, [kind], str).select("file_id", "kind", rejects)
 
 
 def records_by_header(files: DataFrame, headers: Mapping[str, str], separator: str = ",") -> DataFrame:

@@ -5,6 +5,7 @@ only after the run is published. If it stops in between and replays the batch, t
 recognizes the finished run and stores nothing again.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -16,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stallkeeper.session import materialize, scratch_scope
 from stallkeeper.sources.warehouse import Run, Warehouse
 
+_log = logging.getLogger(__name__)
+
 _TICK = "_tick"
 
 
@@ -77,6 +80,8 @@ def follow_table(
     if warehouse.source.has(table):
         files = warehouse.source.read_stream(table, pace.files_per_batch)
         arriving = arriving.unionByName(files, allowMissingColumns=True)
+    else:
+        _log.warning("%s does not exist; following only what jobs append", warehouse.source.location(table))
     return _start(warehouse, name, arriving, store_batch, pace)
 
 
