@@ -11,7 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from stallkeeper.functions.times import in_utc
-from stallkeeper.plans import accounting, catalogue, cycles, exports, fulfillment, orders, shipping, support, upkeep
+from stallkeeper.plans import (
+    accounting,
+    cancellations,
+    catalogue,
+    cycles,
+    exports,
+    fulfillment,
+    orders,
+    shipping,
+    support,
+    upkeep,
+)
 from stallkeeper.queries import all_queries
 from stallkeeper.session import build_session
 from stallkeeper.settings import Settings
@@ -36,8 +47,8 @@ JOBS = (
     shipping.create_courier_labels,
     shipping.request_courier_shipments,
     shipping.archive_courier_labels,
-    shipping.request_cancellations,
-    shipping.cancel_shipments,
+    cancellations.request_cancellations,
+    cancellations.cancel_shipments,
     exports.ingest_order_exports,
     exports.export_courier_manifest,
     exports.label_order_export,

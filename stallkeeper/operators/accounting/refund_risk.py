@@ -22,11 +22,11 @@ _FIGURES = ("log_unit_price", "log_units")
 
 def order_features(orders: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per order: `traits` such as its brands and province, its dearest unit price and its size."""
-    rows = documents.parse_orders(orders, "customer", "order_lines").withColumn(
-        "line", F.explode_outer(documents.lines())
-    )
-    rows = rows.select(
-        "order_id", "created_at", documents.shipping_address()["state"].alias("province"), *documents.line_fields()
+    province = documents.shipping_address()["state"].alias("province")
+    rows = (
+        documents.parse_orders(orders, "customer", "order_lines")
+        .withColumn("line", F.explode_outer(documents.lines()))
+        .select("order_id", "created_at", province, *documents.line_fields())
     )
     products = listings.select(F.col("shop_sku").alias("sku"), "brand", "base_product_id", "is_active")
     traits = (F.collect_set(fill(name + "={}", name)) for name in ("brand", "base_product_id", "is_active", "province"))

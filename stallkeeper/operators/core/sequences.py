@@ -126,18 +126,12 @@ def scan(rows: DataFrame, by: list[str], order: list[ColumnOrName], **measures:
     return sliced.with_carried(carried).withColumns(merged).drop(GROUP, PLACE, SLICE, *carry.values())
 
 
-def highest_id(name: str, *tables: DataFrame) -> int:
-    """The highest id in the column `name` of any of the tables, and at least 0."""
-    return max(0, *(table.agg(F.max(name)).first()[0] or 0 for table in tables))
-
-
 def with_serial_ids(rows: DataFrame, name: str, order: list[ColumnOrName], taken: DataFrame) -> DataFrame:
     """Number `rows` in `order`, going on from the highest id in the column `name` of `taken`."""
     if fits_broadcast(rows):
         # The usual run adds so few rows that slicing them would cost more than sorting them in one task.
-        numbered = (
-            rows.repartition(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
-        )
+        in_order = rows.repartition(1).sortWithinPartitions(*order)
+        numbered = in_order.withColumn(name, F.monotonically_increasing_id() + 1)
     else:
         numbered = scan(rows, [], order, **{name: Position()})
-    return numbered.withColumn(name, F.col(name) + highest_id(name, taken))
+    return numbered.withColumn(name, F.col(name) + taken.agg(or_zero(F.max(name))).scalar())

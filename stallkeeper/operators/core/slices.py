@@ -8,7 +8,7 @@ runs in parallel, and only the few groups that were cut need their slices stitch
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -79,7 +79,7 @@ def _struct(columns: list[ColumnOrName]) -> Column:
     return F.struct(*(as_column(column).alias(f"_{index}") for index, column in enumerate(columns)))
 
 
-def _sample_boundaries(ranks: DataFrame, slices: int) -> list:
+def _sample_boundaries(ranks: DataFrame, slices: int) -> list[Row]:
     """`slices - 1` evenly spaced ranks from a sample of fixed expected size, or none if it is empty."""
     share = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / max(ranks.count(), 1))
     sample = ranks.sample(fraction=share, seed=0).agg(F.sort_array(F.collect_list("rank")).alias("ranks"))

@@ -8,7 +8,7 @@ order's calls in one place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import ColumnOrName
+from stallkeeper.functions.columns import ColumnOrName, is_true
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.keyed import leading_per_key
 
@@ -60,7 +60,7 @@ def until_decided(attempts: DataFrame, decides: Column, *columns: str) -> DataFr
     Returns `columns` of the last attempt read, with its `attempt`, its `call_id`, whether it
     `decided`, and the `call_ids` of all attempts read.
     """
-    assessed = attempts.withColumn("decided", F.coalesce(decides, F.lit(False)))
+    assessed = attempts.withColumn("decided", is_true(decides))
     attempt = F.struct("attempt", "call_id", "decided", *columns)
     last_read = F.coalesce(
         F.min_by(attempt, F.when(F.col("decided"), F.col("attempt"))), F.max_by(attempt, "attempt")

@@ -61,12 +61,10 @@ def total_price() -> Column:
 
 def explode_order_lines(orders: DataFrame) -> DataFrame:
     """One row per line of each order, with `line_no` and `ordered_at`, beside the order's own columns."""
-    parsed = parse_orders(orders, "created_date", "order_lines").withColumn(
-        "ordered_at", parse_iso("document.created_date")
-    )
-    return explode_numbered(parsed, lines(), "line_no", "line").select(
-        *orders.columns, "ordered_at", "line_no", *line_fields()
-    )
+    parsed = parse_orders(orders, "created_date", "order_lines")
+    dated = parsed.withColumn("ordered_at", parse_iso("document.created_date"))
+    exploded = explode_numbered(dated, lines(), "line_no", "line")
+    return exploded.select(*orders.columns, "ordered_at", "line_no", *line_fields())
 
 
 def line_fields() -> list[Column]:

@@ -1,20 +1,31 @@
-"""Getting orders in: from the marketplace's feed, and once from the old JSON files."""
+"""Taking new orders from the marketplace's feed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import or_zero
-from stallkeeper.functions.documents import texts
 from stallkeeper.functions.text import is_filled
-from stallkeeper.operators.core.joins import lookup_join, narrowed_to, unseen
-from stallkeeper.operators.core.keyed import first_per_key
+from stallkeeper.operators.core.joins import narrowed_to, unseen
 from stallkeeper.operators.orders import documents, status
 from stallkeeper.sources import landed
 
 # The marketplace's order state for an order that is paid and waits to be shipped.
 AWAITING_SHIPMENT = "SHIPPING"
 
-_LOG_RECORD = {**texts("order_id", "tracking_pin"), "order_details": texts("order_id")}
+
+def order_records(files: DataFrame, kind: str) -> DataFrame:
+    """The order documents in the files of one kind, each whole and with its main fields."""
+    records = landed.unnest_feed_pages(files, kind).withColumnRenamed("record", "raw_order_data")
+    return documents.parse_orders(records, "order_id", "order_state", "customer", "total_price").select(
+        "file_id",
+        "record_no",
+        "landed_at",
+        "document.order_id",
+        "document.order_state",
+        documents.customer_id(),
+        documents.total_price().alias("total_price"),
+        "raw_order_data",
+    )
 
 
 def feed_orders_awaiting_shipment(files: DataFrame) -> DataFrame:
@@ -22,7 +33,7 @@ def feed_orders_awaiting_shipment(files: DataFrame) -> DataFrame:
 
     `deliveries` counts how often the feed showed it so.
     """
-    delivered = _order_records(files, "orders_page")
+    delivered = order_records(files, "orders_page")
     awaiting = delivered.where((F.col("order_state") == AWAITING_SHIPMENT) & is_filled("order_id"))
     first = F.struct("file_id", "record_no", "landed_at", "customer_id", "total_price", "raw_order_data")
     return (
@@ -81,84 +92,3 @@ def import_report(orders: DataFrame, imported: DataFrame) -> DataFrame:
         "total_price",
         "line_count",
     )
-
-
-def pending_documents(files: DataFrame) -> DataFrame:
-    """Every document of the old lists of pending orders, repeats included."""
-    listed = _order_records(files, "pending_orders")
-    return listed.select("file_id", "record_no", "order_id", "total_price", "raw_order_data")
-
-
-def last_pending_documents(pending: DataFrame) -> DataFrame:
-    """The last listed document of each order."""
-    return first_per_key(pending.where(is_filled("order_id")), "order_id", F.desc("file_id"), F.desc("record_no"))
-
-
-def pending_order_lines(pending: DataFrame) -> DataFrame:
-    """The lines of the listed documents. Unlike for documents, the first of an id wins."""
-    return documents.order_line_table(pending.where(is_filled("order_id")), precedence=("file_id", "record_no"))
-
-
-def clear_shipped(pending: DataFrame, label_logs: DataFrame) -> DataFrame:
-    """The pending documents whose order has no label with a pin in the label log files."""
-    labels = landed.unnest_feed_pages(label_logs, "label_log", _LOG_RECORD)
-    labelled = labels.where(is_filled("record.tracking_pin")).select("record.order_id").distinct()
-    return lookup_join(pending, labelled, "order_id", "left_anti").select(pending.columns)
-
-
-def backfill_orders(
-    orders: DataFrame, history: DataFrame, migrated: DataFrame, migrated_lines: DataFrame, logs: DataFrame
-) -> DataFrame:
-    """Every order's status and document after the old files are applied.
-
-    A `migrated` document resets its order to pending. The accepted log then promotes pending
-    orders only, and the label log makes any known order shipped. Logs never create orders.
-    """
-    stored = documents.parse_orders(orders, "total_price").select(
-        "order_id", F.struct(documents.total_price().alias("price")).alias("stored")
-    )
-    listed = migrated.select("order_id", F.struct(F.col("total_price").alias("price")).alias("listed"))
-    known = (
-        stored.join(listed, "order_id", "full")
-        .join(
-            status.latest_status(history).select("order_id", F.col("status").alias("status_before")), "order_id", "left"
-        )
-        .join(_logged(logs, "accepted_log", "order_id"), "order_id", "left")
-        .join(_logged(logs, "label_log", "order_details.order_id"), "order_id", "left")
-        .join(migrated_lines.groupBy("order_id").agg(F.count("*").alias("lines_loaded")), "order_id", "left")
-    )
-    is_listed = F.col("listed").isNotNull()
-    reset = F.when(is_listed, status.PENDING_ACCEPTANCE).otherwise(F.col("status_before"))
-    final = (
-        F.when(F.col("in_label_log"), status.SHIPPED)
-        .when(F.col("in_accepted_log") & (reset == status.PENDING_ACCEPTANCE), status.ACCEPTED)
-        .otherwise(reset)
-    )
-    change = F.when(~is_listed, "kept").when(F.col("stored").isNull(), "inserted").otherwise("replaced")
-    return known.select(
-        "order_id",
-        "status_before",
-        final.alias("status"),
-        change.alias("document_change"),
-        F.coalesce("listed", "stored")["price"].alias("total_price"),
-        or_zero("lines_loaded").alias("lines_loaded"),
-    )
-
-
-def _order_records(files: DataFrame, kind: str) -> DataFrame:
-    records = landed.unnest_feed_pages(files, kind).withColumnRenamed("record", "raw_order_data")
-    return documents.parse_orders(records, "order_id", "order_state", "customer", "total_price").select(
-        "file_id",
-        "record_no",
-        "landed_at",
-        "document.order_id",
-        "document.order_state",
-        documents.customer_id(),
-        documents.total_price().alias("total_price"),
-        "raw_order_data",
-    )
-
-
-def _logged(logs: DataFrame, kind: str, id_path: str) -> DataFrame:
-    order_ids = landed.unnest_feed_pages(logs, kind, _LOG_RECORD).select(F.col(f"record.{id_path}").alias("order_id"))
-    return order_ids.where(is_filled("order_id")).distinct().withColumn(f"in_{kind}", F.lit(True))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import nulls_latest
 from stallkeeper.operators.shipping.shipments import shipment_per_order
+from stallkeeper.session import materialize
 
 PENDING_ACCEPTANCE = "pending_acceptance"
 ACCEPTED = "accepted"
@@ -36,22 +37,22 @@ def latest_status(history: DataFrame, columns: tuple[str, ...] = ("status",)) ->
     return history.groupBy("order_id").agg(*map(of_latest_event, columns), F.count("*").alias("events"))
 
 
-def with_status(rows: DataFrame, history: DataFrame, status: str) -> DataFrame:
-    """The rows whose order currently has `status`. Having had it earlier does not count."""
-    return rows.join(latest_status(history).where(F.col("status") == status), "order_id", "left_semi")
+def orders_with_status(history: DataFrame, status: str) -> DataFrame:
+    """The ids of the orders that currently have `status`. Having had it earlier does not count."""
+    return latest_status(history).where(F.col("status") == status).select("order_id")
 
 
 def orders_pending_acceptance(orders: DataFrame, history: DataFrame) -> DataFrame:
-    return with_status(orders, history, PENDING_ACCEPTANCE)
+    return _queued(orders, orders_with_status(history, PENDING_ACCEPTANCE))
 
 
 def shippable_orders(orders: DataFrame, history: DataFrame, shipments: DataFrame) -> DataFrame:
     """Accepted orders without a shipment. A reservation that never got a pin counts as one."""
-    return with_status(orders, history, ACCEPTED).join(shipments, "order_id", "left_anti")
+    return _queued(orders, orders_with_status(history, ACCEPTED).join(shipments, "order_id", "left_anti"))
 
 
 def shipments_awaiting_tracking(shipments: DataFrame, history: DataFrame) -> DataFrame:
-    return with_status(shipments, history, LABEL_CREATED)
+    return _queued(shipments, orders_with_status(history, LABEL_CREATED))
 
 
 def assign_queues(current: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -77,3 +78,8 @@ def order_work_queues(orders: DataFrame, history: DataFrame, shipments: DataFram
     queued = assign_queues(waiting, orders, shipments).where(F.col("queue").isNotNull())
     tracked = (F.when(F.col("queue") == "track", F.col(name)).alias(name) for name in ("shipment_id", "tracking_pin"))
     return queued.select("order_id", "queue", F.col("changed_at").alias("since"), *tracked)
+
+
+def _queued(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """A queue is usually short. Once Spark knows its size, it need not shuffle the wide table to find it."""
+    return rows.join(materialize(order_ids), "order_id", "left_semi")

@@ -122,10 +122,8 @@ def parse_courier_responses(calls: DataFrame) -> DataFrame:
 
 def decode_labels(calls: DataFrame) -> DataFrame:
     """Every shipment that the courier granted, with its label file if that decodes, and the answer as XML."""
-    granted = parse_courier_responses(log.calls_to(calls, log.PROCESS_SHIPMENT)).where(
-        F.col("tracking_pin").isNotNull()
-    )
-    return granted.select(
+    answers = parse_courier_responses(log.calls_to(calls, log.PROCESS_SHIPMENT))
+    return answers.where(F.col("tracking_pin").isNotNull()).select(
         "call_id",
         "order_id",
         "tracking_pin",
@@ -143,22 +141,13 @@ def courier_outcomes(queue: DataFrame, shipments: DataFrame, calls: DataFrame) -
     `events` lists the statuses that the order passes through. A failed label gives none, so the
     order stays in the queue for the next run.
     """
-    attempts = parse_courier_responses(log.calls_of(calls, queue, log.PROCESS_SHIPMENT))
     is_usable = F.col("content").isNotNull()
-    attempts = attempts.select(
-        "order_id", "call_id", F.when(is_usable, F.col("tracking_pin")).alias("tracking_pin"), "content"
-    )
-    first_usable_or_last = (F.when(is_usable, F.col("call_id")).asc_nulls_last(), F.desc("call_id"))
-    labels = materialize(first_per_key(attempts, "order_id", *first_usable_or_last))
+    labels = materialize(_deciding_attempts(queue, calls))
     updates = log.calls_after(calls, log.SHIP_WITH_TRACKING, labels.where(F.col("tracking_pin").isNotNull()))
     answered = (
         queue.select("order_id")
         .join(mark_pin_conflicts(labels, shipments), "order_id", "left")
-        .join(
-            updates.select("order_id", F.struct("call_id", "is_success", "status_code").alias("update")),
-            "order_id",
-            "left",
-        )
+        .join(updates.select("order_id", F.struct("call_id", "is_success").alias("update")), "order_id", "left")
     )
 
     outcome = (
@@ -191,6 +180,18 @@ def courier_outcomes(queue: DataFrame, shipments: DataFrame, calls: DataFrame) -
     )
 
 
+def issued_labels(outcomes: DataFrame) -> DataFrame:
+    """The `courier_outcomes` that have a label, with the columns of a stored label and of a new shipment."""
+    columns = {
+        "call_id": F.array_min("call_ids"),
+        "file_name": F.col("label_file"),
+        "label_pdf_path": fill("labels/courier/{}", "label_file"),
+        "label_url": F.lit(None).cast("string"),
+        "pin_conflict": F.lit(False),
+    }
+    return outcomes.where(F.col("tracking_pin").isNotNull()).withColumns(columns)
+
+
 def export_label_results(export: DataFrame, calls: DataFrame) -> DataFrame:
     """The courier's first answer for each order that has an export row awaiting shipment."""
     awaiting = order_export.awaiting_order_ids(export)
@@ -234,6 +235,15 @@ def update_order_export(export: DataFrame, results: DataFrame) -> DataFrame:
     return updated.select(*map(exact_column, export.columns), "label_file", "outcome")
 
 
+def _deciding_attempts(queue: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each queued order's first attempt with a usable label, or else its last one, which then has no pin."""
+    is_usable = F.col("content").isNotNull()
+    attempts = parse_courier_responses(log.calls_of(calls, queue, log.PROCESS_SHIPMENT)).select(
+        "order_id", "call_id", F.when(is_usable, F.col("tracking_pin")).alias("tracking_pin"), "content"
+    )
+    return first_per_key(attempts, "order_id", F.when(is_usable, F.col("call_id")).asc_nulls_last(), F.desc("call_id"))
+
+
 def _label_file() -> Column:
     return fill("{}_{}.pdf", "order_id", "tracking_pin")
 

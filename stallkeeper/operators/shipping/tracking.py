@@ -11,23 +11,17 @@ from stallkeeper.operators.shipping.shipments import carrier
 from stallkeeper.session import materialize
 
 # The marketplace's code for each carrier.
-CARRIER_CODES = {log.POSTAL: "CPCL", log.COURIER: "CPAR"}
+POSTAL_CODE, COURIER_CODE = "CPCL", "CPAR"
 
 
-def tracking_requests(shipments: DataFrame) -> DataFrame:
+def tracking_requests(shipments: DataFrame, endpoint: str = log.UPDATE_TRACKING) -> DataFrame:
     """Add each shipment's `carrier` and its request, in the form and with the code of its own carrier."""
-    updates = {
-        name: record(carrier_code=code, tracking_number=F.col("tracking_pin")) for name, code in CARRIER_CODES.items()
-    }
     is_postal = carrier() == log.POSTAL
-    request = log.request_columns(
-        log.MARKETPLACE,
-        log.UPDATE_TRACKING,
-        fill("/orders/{}/{}", "order_id", F.when(is_postal, "tracking").otherwise("ship")),
-        F.when(is_postal, json_text(updates[log.POSTAL])).otherwise(
-            json_text(record(shipments=F.array(updates[log.COURIER])))
-        ),
-    )
+    code = F.when(is_postal, POSTAL_CODE).otherwise(COURIER_CODE)
+    update = record(carrier_code=code, tracking_number=F.col("tracking_pin"))
+    body = F.when(is_postal, json_text(update)).otherwise(json_text(record(shipments=F.array(update))))
+    path = fill("/orders/{}/{}", "order_id", F.when(is_postal, "tracking").otherwise("ship"))
+    request = log.request_columns(log.MARKETPLACE, endpoint, path, body)
     return shipments.withColumns({"carrier": carrier(), **request})
 
 

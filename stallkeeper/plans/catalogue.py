@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.operators.catalogue import forecast, inventory, offers, products
-from stallkeeper.operators.core.sequences import highest_id
 from stallkeeper.plans import journal
 from stallkeeper.plans.inputs import files_at, new_commands
 from stallkeeper.plans.jobs import job, repeatable_job
@@ -61,19 +60,20 @@ def apply_offers(run: Run, offers_path: str | None = None, catalogue_path: str |
 def load_inventory_masters(run: Run) -> None:
     """Append the new components and base products with fresh ids. Returns each command's outcome."""
     listings = run.read_if_present("shop_listings")
-    last_component = highest_id("component_id", inventory.listed_components(listings), run.read("components"))
-    last_base_product = highest_id("base_product_id", listings, run.read("base_products"))
+    last_component = _highest_id("component_id", inventory.listed_components(listings), run.read("components"))
+    last_base_product = _highest_id("base_product_id", listings, run.read("base_products"))
     commands = new_commands(run, inventory.COMPONENT, inventory.BASE_PRODUCT)
     assessed = run.save_result(inventory.assess_master_commands(commands, last_component, last_base_product))
 
-    accepted = assessed.where("accepted")
-    components = accepted.where(F.col("kind") == inventory.COMPONENT)
-    run.append("components", components.withColumnsRenamed({"new_id": "component_id", "detail": "component_type"}))
-    models = accepted.where(F.col("kind") == inventory.BASE_PRODUCT)
-    run.append(
-        "base_products",
-        models.withColumnsRenamed({"new_id": "base_product_id", "name": "model_name", "detail": "brand"}),
-    )
+    masters = {
+        "components": (inventory.COMPONENT, {"new_id": "component_id", "detail": "component_type"}),
+        "base_products": (
+            inventory.BASE_PRODUCT,
+            {"new_id": "base_product_id", "name": "model_name", "detail": "brand"},
+        ),
+    }
+    for table, (kind, column_names) in masters.items():
+        run.append(table, assessed.where(F.col("accepted") & (F.col("kind") == kind)).withColumnsRenamed(column_names))
     journal.reject_commands(run, assessed.withColumns({"command": F.col("kind"), "sku": F.lit(None)}))
 
 
@@ -86,6 +86,11 @@ def forecast_component_demand(run: Run) -> None:
     run.export("forecast_errors", partial(write_json_documents, forecast.backtest_errors(weeks)))
 
 
+def _highest_id(name: str, *tables: DataFrame) -> int:
+    """The highest id in the column `name` of any of the tables, and at least 0."""
+    return max(0, *(table.agg(F.max(name)).first()[0] or 0 for table in tables))
+
+
 def _dataset(run: Run, table: str, json_path: str | None) -> DataFrame:
     return run.read_if_present(table) if json_path is None else read_json_documents(run.spark, json_path, TABLES[table])
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallkeeper.operators.catalogue.products import commands_of
+from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import Position, scan
 from stallkeeper.plans import journal
+from stallkeeper.session import materialize
 from stallkeeper.sources import files, filesystem, landed
 from stallkeeper.sources.warehouse import Run
 
@@ -34,9 +36,15 @@ def json_files(run: Run, kind: str, path: str | None, id_field: str | None = Non
 
 def all_files(run: Run, kind: str, path: str | None) -> DataFrame:
     """The files under `path` if one is given, and otherwise every file of the kind that ever landed."""
-    return (
-        landed.of_kind(run.read_if_present("landed_files"), kind) if path is None else files_at(run.spark, kind, path)
-    )
+    if path is None:
+        return landed.of_kind(run.read_if_present("landed_files"), kind)
+    return files_at(run.spark, kind, path)
+
+
+def all_json_files(run: Run, kind: str, path: str | None, id_field: str | None = None) -> DataFrame:
+    """Like `all_files`. What is unusable is quarantined, but a landed file only by the first run that sees it."""
+    fresh = json_files(run, kind, path, id_field)
+    return all_files(run, kind, None) if path is None else fresh
 
 
 def files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
@@ -49,7 +57,8 @@ def files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
     if found is None or found.isEmpty():
         nothing = {"landed_at": F.lit(None).cast("timestamp"), "body": F.lit(None).cast("string")}
         return spark.range(1, 2).toDF("file_id").withColumns({"kind": F.lit(kind), **nothing})
-    return scan(found, [], ["path"], file_id=Position()).select(
+    numbers = materialize(scan(found.select("path"), [], ["path"], file_id=Position()))
+    return lookup_join(found, numbers, "path").select(
         "file_id",
         F.lit(kind).alias("kind"),
         F.col("modified_at").alias("landed_at"),

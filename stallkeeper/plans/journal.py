@@ -75,6 +75,15 @@ def quarantine(run: Run, rows: DataFrame) -> None:
     run.append("quarantine", stamped(run, rows.withColumns(absent)))
 
 
+def quarantine_once(
+    run: Run, rows: DataFrame, kind: str | Column, reason: str | Column, key: str, content: str
+) -> None:
+    """Set aside rows that are named by a `key` column, unless an earlier run did so for the same reason."""
+    identity = {"kind": F.lit(kind), "record_key": F.col(key).cast("string"), "reason": F.lit(reason)}
+    entries = rows.withColumns({**identity, "content": F.col(content)})
+    quarantine(run, unseen(entries, run.read("quarantine"), list(identity)))
+
+
 def quarantine_json(run: Run, files: DataFrame, kind: str, id_field: str | None = None) -> None:
     """Set aside the unreadable JSON files of a kind and, if an `id_field` is named, the records without it."""
     quarantine(run, landed.unusable_json(files, kind, id_field))

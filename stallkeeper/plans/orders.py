@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.core.joins import unseen
-from stallkeeper.operators.orders import acceptance, documents, intake, status
+from stallkeeper.operators.orders import acceptance, documents, intake, legacy, status
 from stallkeeper.plans import journal
-from stallkeeper.plans.inputs import all_files, json_files
+from stallkeeper.plans.inputs import all_json_files, json_files
 from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.session import materialize
 from stallkeeper.sources.files import write_json_texts
@@ -57,16 +57,15 @@ def migrate_legacy_orders(
     logs = json_files(run, "accepted_log", accepted_log_path).unionByName(json_files(run, "label_log", label_log_path))
 
     orders, history = run.read_if_present("shop_orders"), run.read_if_present("order_status_history")
-    pending = materialize(intake.pending_documents(lists))
-    migrated = intake.last_pending_documents(pending)
-    lines = unseen(intake.pending_order_lines(pending), run.read("order_lines"), "order_line_id")
+    pending = materialize(legacy.pending_documents(lists))
+    migrated = legacy.last_pending_documents(pending)
+    lines = unseen(legacy.pending_order_lines(pending), run.read("order_lines"), "order_line_id")
     run.append("order_lines", lines)
     times = {"created_at": F.coalesce("created_at", instant(run.as_of)), "updated_at": instant(run.as_of)}
-    run.upsert(
-        "shop_orders", migrated.join(orders.select("order_id", "created_at"), "order_id", "left").withColumns(times)
-    )
+    replacements = migrated.join(orders.select("order_id", "created_at"), "order_id", "left")
+    run.upsert("shop_orders", replacements.withColumns(times))
 
-    report = run.save_result(intake.backfill_orders(orders, history, migrated, lines, logs))
+    report = run.save_result(legacy.backfill_orders(orders, history, migrated, lines, logs))
     moved = report.where(~F.col("status").eqNullSafe(F.col("status_before")))
     journal.append_status_events(run, moved.withColumn("notes", F.lit("Migrated from the old order files.")))
 
@@ -78,11 +77,11 @@ def clear_shipped_orders(run: Run, pending_path: str | None = None, label_log_pa
     Without `pending_path`, the list is what earlier runs kept plus the newly landed files. The
     export `pending_orders` is rewritten only if something was removed.
     """
-    json_files(run, "label_log", label_log_path)
-    pending = materialize(intake.pending_documents(json_files(run, "pending_orders", pending_path)))
+    label_logs = all_json_files(run, "label_log", label_log_path)
+    pending = materialize(legacy.pending_documents(json_files(run, "pending_orders", pending_path)))
     if pending_path is None:
         pending = pending.unionByName(run.read("pending_orders"))
-    remaining = run.save_result(intake.clear_shipped(pending, all_files(run, "label_log", label_log_path)))
+    remaining = run.save_result(legacy.clear_shipped(pending, label_logs))
     if pending_path is None:
         run.replace("pending_orders", remaining)
     if remaining.count() < pending.count():

@@ -1,6 +1,6 @@
-"""Jobs that label orders, report tracking numbers and cancel shipments."""
+"""Jobs that label orders and report tracking numbers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import explode_numbered
@@ -9,14 +9,12 @@ from stallkeeper.operators.core.joins import unseen
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.operators.orders import calls as log
 from stallkeeper.operators.orders import status
-from stallkeeper.operators.shipping import cancellation, courier, postal, shipments, tracking
+from stallkeeper.operators.shipping import courier, postal, shipments, tracking
 from stallkeeper.plans import journal
-from stallkeeper.plans.inputs import new_calls, new_files
+from stallkeeper.plans.inputs import new_calls
 from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.session import materialize
 from stallkeeper.settings import Sender
-from stallkeeper.sources import landed
-from stallkeeper.sources.files import read_identifiers
 from stallkeeper.sources.warehouse import Run
 
 TRACKING_PROCESS = "TrackingUpdate"
@@ -35,7 +33,7 @@ def create_postal_labels(run: Run, sender: Sender = Sender(), max_attempts: int
     requests = drafts.where(F.col("problem").isNull()).withColumns(request)
     run.replace("postal_requests", requests)
     unusable = drafts.where(F.col("problem").isNotNull()).join(queue, "order_id")
-    _quarantine(run, unusable, "order", "order_id", F.col("problem"), "raw_order_data")
+    journal.quarantine_once(run, unusable, "order", F.col("problem"), key="order_id", content="raw_order_data")
 
     outcomes = run.save_result(postal.label_outcomes(queue, run.read("api_calls"), max_attempts))
     has_failed = F.col("outcome") == status.SHIPPING_FAILED
@@ -47,7 +45,8 @@ def create_postal_labels(run: Run, sender: Sender = Sender(), max_attempts: int
     path = F.when(~has_failed, fill(f"labels/postal/{{}}_{run.as_of:%Y%m%d%H%M%S}.pdf", "order_id"))
     decided = outcomes.where(F.col("outcome") != status.PENDING).withColumn("label_pdf_path", path)
     labels = materialize(shipments.mark_pin_conflicts(decided, run.read_if_present("shipments")))
-    _quarantine(run, labels.where("pin_conflict"), "postal_label", "order_id", "pin_in_use", "tracking_pin")
+    conflicts = labels.where("pin_conflict")
+    journal.quarantine_once(run, conflicts, "postal_label", "pin_in_use", key="order_id", content="tracking_pin")
     _insert_shipments(run, labels)
 
 
@@ -70,52 +69,32 @@ def update_tracking(run: Run) -> None:
 def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
     """Request a courier label for every shippable order, store label and shipment, and mark it shipped."""
     consignments = courier.consignments_from_orders(_shippable_orders(run))
-    requests = run.replace_and_read(
-        "courier_requests", courier.courier_shipment_requests(consignments, sender, run.as_of)
-    )
-    outcomes = run.save_result(
-        courier.courier_outcomes(requests, run.read_if_present("shipments"), run.read("api_calls"))
-    )
+    drafts = courier.courier_shipment_requests(consignments, sender, run.as_of)
+    requests = run.replace_and_read("courier_requests", drafts)
+    decided = courier.courier_outcomes(requests, run.read_if_present("shipments"), run.read("api_calls"))
+    outcomes = run.save_result(decided)
 
-    labels = outcomes.where(F.col("tracking_pin").isNotNull()).withColumns(
-        {
-            "call_id": F.array_min("call_ids"),
-            "file_name": F.col("label_file"),
-            "label_pdf_path": fill("labels/courier/{}", "label_file"),
-            "label_url": F.lit(None).cast("string"),
-            "pin_conflict": F.lit(False),
-        }
-    )
+    labels = courier.issued_labels(outcomes)
     run.append("shipping_labels", labels)
-    updates = (
-        tracking.tracking_requests(labels)
-        .withColumn("endpoint", F.lit(log.SHIP_WITH_TRACKING))
-        .select(requests.columns)
-    )
+    updates = tracking.tracking_requests(labels, log.SHIP_WITH_TRACKING).select(requests.columns)
     run.replace("courier_tracking_requests", updates)
 
     has_failed = F.col("outcome").isin(courier.LABEL_FAILED, courier.PIN_CONFLICT, courier.UPDATE_FAILED)
     journal.append_call_audit(run, outcomes, requests.unionByName(updates))
     journal.append_failures(run, outcomes.where(has_failed), COURIER_PROCESS, requests)
     journal.append_run_summary(run, outcomes, F.col("outcome") == status.SHIPPED, has_failed)
-    events = explode_numbered(labels, "events", "step", "status").withColumn(
-        "notes", fill("Courier label {}.", "tracking_pin")
-    )
-    journal.append_status_events(run, events, order=("order_id", "step"))
+    noted = labels.withColumn("notes", fill("Courier label {}.", "tracking_pin"))
+    journal.append_status_events(run, explode_numbered(noted, "events", "step", "status"), order=("order_id", "step"))
     _insert_shipments(run, labels)
 
 
 @repeatable_job
 def request_courier_shipments(run: Run, sender: Sender = Sender()) -> None:
     """Write the courier requests for shippable orders and for export rows, without deciding any outcome."""
-    both = courier.consignments_from_orders(_shippable_orders(run)).unionByName(
-        courier.consignments_from_export(run.read("order_export"))
-    )
-    consignments = run.save_result(both)
+    from_orders = courier.consignments_from_orders(_shippable_orders(run))
+    both = run.save_result(from_orders.unionByName(courier.consignments_from_export(run.read("order_export"))))
     for source, table in (("document", "courier_requests"), ("export", "export_courier_requests")):
-        run.replace(
-            table, courier.courier_shipment_requests(consignments.where(F.col("source") == source), sender, run.as_of)
-        )
+        run.replace(table, courier.courier_shipment_requests(both.where(F.col("source") == source), sender, run.as_of))
 
 
 @job
@@ -124,7 +103,9 @@ def archive_courier_labels(run: Run) -> None:
     granted = run.save_result(courier.decode_labels(new_calls(run, log.PROCESS_SHIPMENT)))
     store_courier_answers(run, granted, granted.where(F.col("content").isNotNull()))
     undecodable = granted.where(F.col("content").isNull())
-    _quarantine(run, undecodable, "courier_label", "call_id", "label_does_not_decode", "response_xml")
+    journal.quarantine_once(
+        run, undecodable, "courier_label", "label_does_not_decode", key="call_id", content="response_xml"
+    )
 
 
 def store_courier_answers(run: Run, answers: DataFrame, labels: DataFrame) -> None:
@@ -133,49 +114,6 @@ def store_courier_answers(run: Run, answers: DataFrame, labels: DataFrame) -> No
     run.append("shipping_labels", unseen(labels, run.read("shipping_labels"), ["call_id", "file_name"]))
 
 
-@job
-def request_cancellations(
-    run: Run,
-    sender: Sender = Sender(),
-    list_path: str | None = None,
-    id_type: str = "shipment_id",
-    column: str = "identifier",
-) -> None:
-    """Write the void and refund requests for the listed shipments, without deciding any outcome."""
-    targets = run.save_result(_cancellation_targets(run, list_path, id_type, column))
-    _write_cancellation_requests(run, targets, sender)
-
-
-@job
-def cancel_shipments(
-    run: Run,
-    sender: Sender = Sender(),
-    list_path: str | None = None,
-    id_type: str = "shipment_id",
-    column: str = "identifier",
-) -> None:
-    """Cancel the listed shipments: void each label, or ask for a refund if it was already handed over.
-
-    `column` of the CSV at `list_path` holds identifiers of `id_type`. Without a path, all landed
-    lists are read again, because a shipment stays pending until its answers are recorded.
-    """
-    targets = materialize(_cancellation_targets(run, list_path, id_type, column))
-    requests = _write_cancellation_requests(run, targets, sender)
-    outcomes = run.save_result(cancellation.cancellation_outcomes(targets, run.read("api_calls")))
-
-    changed = outcomes.where(cancellation.changes_status()).withColumnRenamed("details", "notes")
-    patches = changed.select("shipment_id", F.col("new_status").alias("status"), "notes")
-    run.upsert("shipments", shipments.patch_shipments(run.read("shipments"), patches))
-    refunds = requests.withColumns({"endpoint": F.lit(log.REQUEST_REFUND), "body": F.col("refund_body")})
-    journal.append_call_audit(run, outcomes, refunds)
-
-    outcome = F.col("outcome")
-    is_final = outcome.isin(*cancellation.ORDER_EVENTS)
-    journal.append_run_summary(run, outcomes, is_final, outcome.isin(cancellation.CANCELLATION_FAILED, "error"))
-    event = F.coalesce(*(F.when(outcome == final, name) for final, name in cancellation.ORDER_EVENTS.items()))
-    journal.append_status_events(run, changed.where(is_final).withColumn("status", event), order=("shipment_id",))
-
-
 def _shippable_orders(run: Run) -> DataFrame:
     orders = run.read("shop_orders").select("order_id", "raw_order_data")
     return status.shippable_orders(orders, run.read("order_status_history"), run.read_if_present("shipments"))
@@ -184,33 +122,3 @@ def _shippable_orders(run: Run) -> DataFrame:
 def _insert_shipments(run: Run, labels: DataFrame) -> None:
     rows = shipments.new_shipments(labels, run.as_of)
     run.append("shipments", with_serial_ids(rows, "shipment_id", ["order_id"], run.read_if_present("shipments")))
-
-
-def _cancellation_targets(run: Run, list_path: str | None, id_type: str, column: str) -> DataFrame:
-    if id_type not in cancellation.ID_TYPES:
-        raise ValueError(f"id_type must be one of {', '.join(cancellation.ID_TYPES)}")
-    if list_path is None:
-        journal.quarantine(run, landed.files_lacking(new_files(run, *cancellation.LIST_KINDS), column))
-        identifiers = cancellation.listed_identifiers(run.read("landed_files"), column)
-    else:
-        identifiers = read_identifiers(run.spark, list_path, column).withColumn("id_type", F.lit(id_type))
-    resolved = cancellation.resolve_shipments(materialize(identifiers), run.read("shipments"))
-    return cancellation.cancellation_targets(resolved)
-
-
-def _write_cancellation_requests(run: Run, targets: DataFrame, sender: Sender) -> DataFrame:
-    """Replace the requests, and report each identifier that names no shipment once."""
-    requests = cancellation.cancellation_requests(targets, sender)
-    run.replace("cancellation_requests", requests)
-    unmatched = targets.where(F.col("disposition") == "unmatched")
-    _quarantine(
-        run, unmatched, fill(cancellation.KIND_PREFIX + "{}", "id_type"), "identifier", "no_such_shipment", "identifier"
-    )
-    return requests
-
-
-def _quarantine(run: Run, rows: DataFrame, kind: str | Column, key: str, reason: str | Column, content: str) -> None:
-    """Quarantine rows by a key column, leaving out those that an earlier run reported already."""
-    identity = {"kind": F.lit(kind), "record_key": F.col(key).cast("string"), "reason": F.lit(reason)}
-    entries = rows.withColumns({**identity, "content": F.col(content)})
-    journal.quarantine(run, unseen(entries, run.read("quarantine"), list(identity)))

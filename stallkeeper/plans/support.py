@@ -55,12 +55,8 @@ def post_staff_replies(run: Run, replies_path: str | None = None) -> None:
 
     is_posted = F.col("outcome") == "posted"
     content = json_text(F.struct("thread_id", "sender_id", "body"))
-    journal.quarantine(
-        run,
-        assessed.where(~is_posted).withColumns(
-            {"kind": F.lit("reply_batch"), "reason": F.col("outcome"), "content": content}
-        ),
-    )
+    rejection = {"kind": F.lit("reply_batch"), "reason": F.col("outcome"), "content": content}
+    journal.quarantine(run, assessed.where(~is_posted).withColumns(rejection))
     posted = replies.as_messages(assessed.where(is_posted), messages.MANUAL)
     _queue_outbound(run, _append_messages(run, posted, ["file_id", "record_no"]))
 

@@ -9,6 +9,7 @@ from stallkeeper.operators.orders import status
 from stallkeeper.operators.shipping import export, manifest, postal, tracking
 from stallkeeper.plans import exports as export_jobs
 from stallkeeper.plans import shipping as jobs
+from stallkeeper.plans.cancellations import cancel_shipments, request_cancellations
 from stallkeeper.plans.cycles import courier_cycle
 from stallkeeper.queries import DEFAULT_CLOCK, Data, read_tables, trial_warehouse
 from stallkeeper.settings import Sender
@@ -84,12 +85,12 @@ def courier_label_archive(spark: SparkSession, data: Data, as_of: datetime = DEF
 
 def bulk_shipment_cancellation(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Cancel the shipments named in the landed lists, and return each one's outcome."""
-    return jobs.cancel_shipments(trial_warehouse(spark, data), as_of).drop("details", "call_ids")
+    return cancel_shipments(trial_warehouse(spark, data), as_of).drop("details", "call_ids")
 
 
 def cancellation_requests(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Write the cancellation requests, and return what became of each listed identifier."""
-    targets = jobs.request_cancellations(trial_warehouse(spark, data), as_of)
+    targets = request_cancellations(trial_warehouse(spark, data), as_of)
     return targets.select("id_type", "identifier", "shipment_id", "disposition", "void_url", "refund_url")
 
 

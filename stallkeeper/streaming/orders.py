@@ -20,25 +20,20 @@ from stallkeeper.streaming.runner import Pace, follow_table, keep_aggregate
 def stream_order_import(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Insert orders that await shipment as feed pages land, each once and with one accepted event."""
 
+    def order_pages(files: DataFrame) -> DataFrame:
+        return landed.of_kind(files, "orders_page")
+
     def store(run: Run, pages: DataFrame) -> None:
         journal.quarantine_json(run, pages, "orders_page", "order_id")
         delivered = materialize(intake.feed_orders_awaiting_shipment(pages))
-        merged = materialize(
-            intake.merge_deliveries(run.read("order_deliveries"), delivered, run.read_if_present("shop_orders"))
-        )
+        known, orders = run.read("order_deliveries"), run.read_if_present("shop_orders")
+        merged = materialize(intake.merge_deliveries(known, delivered, orders))
         run.upsert("order_deliveries", merged)
         times = {"created_at": F.col("accepted_at"), "updated_at": instant(run.as_of)}
         run.upsert("shop_orders", merged.where(F.col("raw_order_data").isNotNull()).withColumns(times))
         mark_imported(run, merged.where("is_new"))
 
-    return follow_table(
-        warehouse,
-        "stream_order_import",
-        "landed_files",
-        lambda files: landed.of_kind(files, "orders_page"),
-        store,
-        pace,
-    )
+    return follow_table(warehouse, "stream_order_import", "landed_files", order_pages, store, pace)
 
 
 def stream_order_queues(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:

@@ -24,6 +24,9 @@ def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
     turns up later, its version of the message replaces the stored one under the same id.
     """
 
+    def thread_pages(files: DataFrame) -> DataFrame:
+        return landed.of_kind(files, "threads_page")
+
     def store(run: Run, pages: DataFrame) -> None:
         journal.quarantine_json(run, pages, "threads_page")
         delivered = support.read_thread_pages(run, pages)
@@ -40,14 +43,7 @@ def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
             stored = stored.join(corrected, "message_id", "left_anti")
         support.update_conversations(run, stored.unionByName(changed.select(stored.columns)), changed)
 
-    return follow_table(
-        warehouse,
-        "stream_message_sync",
-        "landed_files",
-        lambda files: landed.of_kind(files, "threads_page"),
-        store,
-        pace,
-    )
+    return follow_table(warehouse, "stream_message_sync", "landed_files", thread_pages, store, pace)
 
 
 def stream_auto_replies(
@@ -63,11 +59,8 @@ def stream_auto_replies(
         before = having_key_in(run.read("thread_activity"), arrived, "thread_id")
         activity = materialize(replies.merge_activity(before.unionByName(arrived)))
         run.upsert("thread_activity", activity)
-        other_threads = unseen(_lapsed(run), arrived, "thread_id")
-        run.upsert(
-            "reply_decisions",
-            replies.reply_schedule(activity, run.as_of, auto_replies.delay).unionByName(other_threads),
-        )
+        rescheduled = replies.reply_schedule(activity, run.as_of, auto_replies.delay)
+        run.upsert("reply_decisions", rescheduled.unionByName(unseen(_lapsed(run), arrived, "thread_id")))
 
     def let_waits_lapse(run: Run) -> None:
         lapsed = _lapsed(run)

@@ -9,6 +9,7 @@ import pytest
 
 from stallkeeper.operators.shipping.label_text import with_label_pages
 from stallkeeper.plans import shipping as jobs
+from stallkeeper.plans.cancellations import cancel_shipments, request_cancellations
 from stallkeeper.queries import shipping
 from stallkeeper.settings import Sender
 from tests.shop import LATER, NOW, call, courier_label, order, postal_error, postal_label, records, values
@@ -207,8 +208,8 @@ def test_cancellation_voids_or_asks_for_a_refund_and_a_rerun_skips_what_is_done(
         "column": "pin no.",
         "sender": Sender(email="a&b@shop.example"),
     }
-    jobs.cancel_shipments(shop.warehouse, NOW, **options)
-    rerun = jobs.cancel_shipments(shop.warehouse, LATER, **options)
+    cancel_shipments(shop.warehouse, NOW, **options)
+    rerun = cancel_shipments(shop.warehouse, LATER, **options)
 
     assert values(rerun, "shipment_id", "outcome") == [(1, "skipped"), (2, "skipped"), (3, "cancellation_failed")]
     assert shop.table("shipments", "shipment_id", "status", "notes") == [
@@ -226,10 +227,10 @@ def test_cancellation_voids_or_asks_for_a_refund_and_a_rerun_skips_what_is_done(
 
 def test_a_list_without_the_identifier_column_is_reported(shop):
     shop.land("cancel_by_order_id", "id\nA\n")
-    jobs.request_cancellations(shop.warehouse, NOW)
+    request_cancellations(shop.warehouse, NOW)
     assert shop.table("quarantine", "file_id", "reason") == [(1, "no column 'identifier'")]
     with pytest.raises(ValueError, match="no column 'identifier'"):
-        jobs.cancel_shipments(shop.warehouse, NOW, list_path=shop.file("list.csv", "id\n1\n"))
+        cancel_shipments(shop.warehouse, NOW, list_path=shop.file("list.csv", "id\n1\n"))
 
 
 def test_text_is_read_from_label_pdfs_in_page_order(spark):
