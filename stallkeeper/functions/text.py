@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import ColumnOrName, as_column
 
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _BASE64 = r"\A[A-Za-z0-9+/]++={0,2}\z"
 
 
@@ -23,8 +23,8 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 
 def strip(text: ColumnOrName) -> Column:
-    """Remove outer Unicode white space. Spark's `trim` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    """Remove outer Unicode white space. By default, `trim` leaves tabs and no-break spaces."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def words(text: ColumnOrName) -> Column:

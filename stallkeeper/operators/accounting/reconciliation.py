@@ -67,8 +67,12 @@ def ledger_balance_breaks(raw: DataFrame) -> DataFrame:
     rows = with_amounts(raw).select("line_no", "amount", parse_amount("balance").alias("balance"))
     has_balance = F.col("balance").isNotNull()
     marked = rows.withColumn("mark", F.when(has_balance, F.struct("line_no", "balance")))
+    # Nearly every stretch is a single row that adds up. Those need not be shuffled again.
+    follows_opening = F.col("line_before") == F.col("opening.line_no")
+    is_sound = is_true(follows_opening & (F.col("opening.balance") + or_zero("amount") == F.col("balance")))
     stretches = (
-        scan(marked, [], ["line_no"], opening=Previous("mark"))
+        scan(marked, [], ["line_no"], opening=Previous("mark"), line_before=Previous("line_no"))
+        .where(~is_sound)
         .groupBy(F.col("opening.line_no").alias("previous_line_no"))
         .agg(
             F.max(F.when(has_balance, F.col("line_no"))).alias("line_no"),

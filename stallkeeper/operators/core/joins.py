@@ -14,7 +14,11 @@ _FEWEST_SAMPLED_ROWS_OF_A_HOT_KEY = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    The estimate starts from file sizes and takes no credit for filters. It does not see an
+    `explode` that copies columns, so materialize such rows first.
+    """
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
@@ -22,16 +26,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
     """Join `rows`, which may be skewed, to a `lookup` with few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are salted over as many tasks
-    as their share calls for, and only those keys' lookup rows are copied. Adaptive execution
-    cannot be relied on here: it does not split a join whose other side comes straight from an
-    aggregation. `how` is inner, left, left_semi or left_anti.
+    A small lookup is broadcast, and a large one gets a `salted_join`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat the copied lookup rows")
-    key = key_columns(key)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), key, _one_sided(how))
+    return salted_join(rows, lookup, key, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
+    """Spread the `rows` of each hot key over as many tasks as their share calls for.
+
+    Only those keys' `lookup` rows are copied. Adaptive execution cannot be relied on for this: it
+    does not split a join whose other side comes straight from an aggregation.
+    """
+    key, how = key_columns(key), _one_sided(how)
     key_hash = F.xxhash64(*(F.col(column).cast("string") for column in key))
     hot = _tasks_per_hot_key(rows, key_hash)
     if not hot:
@@ -45,8 +53,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner"
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
-    """The rows whose key occurs in `others`. Either side may be skewed."""
-    return lookup_join(rows, others.select(key_columns(key)).distinct(), key, "left_semi")
+    """The rows whose key occurs in `others`. Either side may be skewed.
+
+    When few keys are looked for in a large table, their range is pushed into the scan. Ids rise
+    over time, so a run on recent rows skips the older Parquet row groups.
+    """
+    columns = key_columns(key)
+    wanted = others.select(columns).distinct()
+    if fits_broadcast(wanted) and not fits_broadcast(rows):
+        (bounds,) = others.agg(F.min(columns[0]), F.max(columns[0])).toArrow().to_pylist()
+        rows = rows.where(F.col(columns[0]).between(*bounds.values()))
+    return lookup_join(rows, wanted, columns, "left_semi")
 
 
 def narrowed_to(stored: DataFrame, incoming: DataFrame, key: Key) -> DataFrame:
@@ -55,10 +72,9 @@ def narrowed_to(stored: DataFrame, incoming: DataFrame, key: Key) -> DataFrame:
     If the batch's keys fit a broadcast, the table is filtered by them, so that the join shuffles
     only rows that match. Otherwise it is returned as it is.
     """
-    asked = incoming.select(key_columns(key))
-    if fits_broadcast(stored) or not fits_broadcast(asked):
+    if fits_broadcast(stored) or not fits_broadcast(incoming.select(key_columns(key))):
         return stored
-    return stored.join(F.broadcast(asked.distinct()), key, "left_semi")
+    return having_key_in(stored, incoming, key)
 
 
 def unseen(incoming: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
@@ -66,6 +82,12 @@ def unseen(incoming: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
     return incoming.join(narrowed_to(stored.select(key_columns(key)), incoming, key).distinct(), key, "left_anti")
 
 
+def _one_sided(how: str) -> str:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would repeat the copied lookup rows")
+    return how
+
+
 def _tasks_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Estimate which keys hold more than one task's share. At most one key per task can."""
     tasks = shuffle_partitions(rows.sparkSession)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import ColumnOrName, is_true
-from stallkeeper.operators.core.joins import lookup_join
+from stallkeeper.operators.core.joins import having_key_in, lookup_join
 from stallkeeper.operators.core.keyed import leading_per_key
 
 # The services, and the endpoints under which their answers are logged.
@@ -38,8 +38,8 @@ def calls_to(calls: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def calls_of(calls: DataFrame, orders: DataFrame, *endpoints: str) -> DataFrame:
-    """The calls to some endpoints that belong to `orders`, which has a row per order."""
-    return lookup_join(calls_to(calls, *endpoints), orders.select("order_id"), "order_id", "left_semi")
+    """The calls to some endpoints that belong to `orders`."""
+    return having_key_in(calls_to(calls, *endpoints), orders, "order_id")
 
 
 def first_calls(calls: DataFrame, endpoint: str, orders: DataFrame, count: int = 1) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import nulls_latest
+from stallkeeper.operators.core.joins import having_key_in
 from stallkeeper.operators.shipping.shipments import shipment_per_order
 from stallkeeper.session import materialize
 
@@ -82,4 +83,4 @@ def order_work_queues(orders: DataFrame, history: DataFrame, shipments: DataFram
 
 def _queued(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
     """A queue is usually short. Once Spark knows its size, it need not shuffle the wide table to find it."""
-    return rows.join(materialize(order_ids), "order_id", "left_semi")
+    return having_key_in(rows, materialize(order_ids), "order_id")

@@ -14,13 +14,14 @@ So every question gets a match within the tolerance of its best one.
 
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import evaluate_once
 from stallkeeper.functions.text import words
-from stallkeeper.operators.core.joins import lookup_join
+from stallkeeper.operators.core.joins import lookup_join, salted_join
 from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import Following, scan
 from stallkeeper.operators.support.messages import TECHNICIAN, is_from_customer, is_from_person
@@ -30,9 +31,20 @@ _MINHASHES = 32
 # Wide bands catch near copies and narrow ones catch distant relatives.
 _BAND_WIDTHS = (2, 4, 8, 32)
 _FINGERPRINTS = [f"fingerprint_{part}" for part in range(4)]
+_POSTING_KEY = ["word", "size_class", "reach"]
+_SIZE_CLASS_RATIO = 1.15
+_REACH_STEPS = 20
 _FLOAT_SLACK = 1e-9
 
 
+class _Answers(NamedTuple):
+    """The answered wordings, and the tables in which the two passes look them up."""
+
+    wordings: DataFrame
+    delegates: DataFrame
+    postings: DataFrame
+
+
 def customer_turns(messages: DataFrame) -> DataFrame:
     """The customer messages that are open (last in their thread) or answered (next is a technician's).
 
@@ -55,7 +67,7 @@ def similar_questions(messages: DataFrame, threshold: float = 0.5, tolerance: fl
     turns = materialize(customer_turns(messages))
     worded = materialize(_with_wording(turns))
     questions = worded.where("is_open")
-    answers = materialize(_wordings(worded.where(~F.col("is_open"))))
+    answers = _index_answers(worded.where(~F.col("is_open")), threshold)
 
     matches = materialize(_match(questions, answers, threshold, tolerance))
     # A wording that several threads ask may be matched with one of those very threads. That
@@ -105,23 +117,34 @@ def _fingerprint(part: int) -> Column:
     return F.aggregate("hashes", F.lit(0).cast("bigint"), set_bit)
 
 
-def _match(questions: DataFrame, answers: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+def _index_answers(answered: DataFrame, threshold: float) -> _Answers:
+    wordings = materialize(_wordings(answered))
+    any_one = F.min_by("wording", F.xxhash64("wording", "bucket"))
+    delegates = _buckets(wordings).groupBy("bucket").agg(any_one.alias("candidate"))
+
+    reach = F.floor(F.col("remaining") / F.col("size") * _REACH_STEPS)
+    prefixes = _prefix_words(wordings, F.lit(threshold - _FLOAT_SLACK))
+    keyed = prefixes.withColumns({"size_class": _size_class(F.col("size")), "reach": reach})
+    postings = keyed.toDF(*(name if name in _POSTING_KEY else f"their_{name}" for name in keyed.columns))
+    return _Answers(wordings, materialize(delegates), materialize(postings))
+
+
+def _match(questions: DataFrame, answers: _Answers, threshold: float, tolerance: float) -> DataFrame:
     asked = materialize(_wordings(questions))
-    guesses = materialize(_best(_scored(_bucket_candidates(asked, answers), asked, answers), threshold))
+    neighbours = _scored(_bucket_candidates(asked, answers.delegates), asked, answers.wordings)
+    guesses = materialize(_best(neighbours, threshold))
 
     goal = F.coalesce(F.col("similarity") + tolerance, F.lit(threshold)) - _FLOAT_SLACK
     aiming = asked.join(guesses.select("wording", "similarity"), "wording", "left").withColumn("goal", goal)
-    better = _scored(_prefix_candidates(aiming.where(goal <= 1), answers, threshold), asked, answers)
+    better = _scored(_prefix_candidates(aiming.where(goal <= 1), answers.postings), asked, answers.wordings)
 
     match = F.when(F.col("one.thread_id") != F.col("thread_id"), F.col("one")).otherwise(F.col("other"))
     found = lookup_join(questions, materialize(_best(guesses.unionByName(better), threshold)), "wording")
     return found.select("thread_id", "message_id", match.alias("match"), "similarity")
 
 
-def _bucket_candidates(asked: DataFrame, answers: DataFrame) -> DataFrame:
+def _bucket_candidates(asked: DataFrame, delegates: DataFrame) -> DataFrame:
     """Pair each question with one answer from each bucket that it falls into."""
-    any_one = F.min_by("wording", F.xxhash64("wording", "bucket"))
-    delegates = _buckets(answers).groupBy("bucket").agg(any_one.alias("candidate"))
     return materialize(lookup_join(_buckets(asked), delegates, "bucket").select("wording", "candidate").distinct())
 
 
@@ -133,23 +156,30 @@ def _buckets(wordings: DataFrame) -> DataFrame:
     return wordings.select("wording", F.explode(F.concat(*map(bands, _BAND_WIDTHS))).alias("bucket"))
 
 
-def _prefix_candidates(asked: DataFrame, answers: DataFrame, threshold: float) -> DataFrame:
+def _prefix_candidates(asked: DataFrame, postings: DataFrame) -> DataFrame:
     """Pair each question with every answer that may reach its `goal`.
 
     With words ordered from rare to common, two sets that are similar enough must share a word early
     in both (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). The
-    join also drops a pair whose fingerprints differ in more bits than the sets may differ in words
-    (Sandes et al., "Bitmap Filter", 2017). Neither test can lose a match.
+    answers with a word are further split by their size and by how early they have it, and a
+    question looks only into the parts that can hold a match. The join also drops a pair whose
+    fingerprints differ in more bits than the sets may differ in words (Sandes et al., "Bitmap
+    Filter", 2017). None of these tests can lose a match.
     """
-    probes = _prefix_words(asked, F.col("goal"), "goal")
-    postings = _prefix_words(answers, F.lit(threshold - _FLOAT_SLACK))
-    postings = postings.withColumnsRenamed({name: f"their_{name}" for name in postings.columns if name != "word"})
+    size, remaining, goal = F.col("size"), F.col("remaining"), F.col("goal")
+    largest_partner = remaining * (1 + goal) / goal - size
+    probes = (
+        _prefix_words(asked, goal, "goal")
+        .withColumn("size_class", F.explode(F.sequence(_size_class(goal * size), _size_class(largest_partner))))
+        .withColumn("reach", F.explode(F.sequence(F.floor(goal * _REACH_STEPS), F.lit(_REACH_STEPS))))
+    )
 
-    must_share = F.col("goal") / (1 + F.col("goal")) * (F.col("size") + F.col("their_size"))
+    must_share = goal / (1 + goal) * (size + F.col("their_size"))
     may_differ = F.col("usable") + F.col("their_usable") - 2 * must_share
     differing = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"their_{name}"))) for name in _FINGERPRINTS))
     is_possible = (F.least("remaining", "their_remaining") >= must_share) & (differing <= may_differ)
-    pairs = lookup_join(probes, postings, "word").where(is_possible)
+    # A merge join keeps each key's postings side by side, which makes running through them much faster.
+    pairs = salted_join(probes, postings.hint("merge"), _POSTING_KEY).where(is_possible)
     return materialize(pairs.select("wording", F.col("their_wording").alias("candidate")).distinct())
 
 
@@ -161,6 +191,10 @@ def _prefix_words(wordings: DataFrame, similarity: Column, *kept: str) -> DataFr
     return counted.where(F.col("remaining") >= similarity * F.col("size"))
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(_SIZE_CLASS_RATIO, size))
+
+
 def _scored(pairs: DataFrame, asked: DataFrame, answers: DataFrame) -> DataFrame:
     """The exact similarity of each pair, leaving out those that lie within one thread."""
     facts = ("size", "words", "only_thread")

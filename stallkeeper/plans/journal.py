@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import instant
-from stallkeeper.operators.core.joins import lookup_join, unseen
+from stallkeeper.operators.core.joins import having_key_in, unseen
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.operators.orders import status
 from stallkeeper.operators.orders.calls import effective_status_code
@@ -38,7 +38,7 @@ def append_outcome_events(run: Run, outcomes: DataFrame) -> None:
 def append_call_audit(run: Run, outcomes: DataFrame, requests: DataFrame) -> None:
     """Record the calls in the outcomes' `call_ids`, each once and with the request that it answers."""
     used = unseen(outcomes.select(F.explode("call_ids").alias("call_id")), run.read("call_audit"), "call_id")
-    calls = lookup_join(run.read("api_calls"), used, "call_id", "left_semi")
+    calls = having_key_in(run.read("api_calls"), used, "call_id")
     payloads = requests.groupBy(F.col("order_id").alias("related_id"), "endpoint").agg(
         F.min("body").alias("request_payload")
     )

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import instant
 from stallkeeper.operators import quality
-from stallkeeper.operators.core.joins import lookup_join, unseen
+from stallkeeper.operators.core.joins import lookup_join, narrowed_to, unseen
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.plans import journal
 from stallkeeper.plans.inputs import new_files
 from stallkeeper.plans.jobs import repeatable_job
 from stallkeeper.sources import landed
 from stallkeeper.sources.files import read_whole_files, write_json_documents
+from stallkeeper.sources.schemas import FEED_TABLES
 from stallkeeper.sources.warehouse import Run
 
 
@@ -20,14 +21,12 @@ from stallkeeper.sources.warehouse import Run
 def land_files(run: Run, kind: str, path: str) -> None:
     """Add the new and the changed files under `path` to `landed_files`, oldest first."""
     found = read_whole_files(run.spark, path).withColumn("kind", F.lit(kind))
-    identity = ["kind", "path", "modified_at"]
+    identity = ["modified_at", "path", "kind"]
     fresh = unseen(found.select(identity), run.read("landed_paths"), identity)
-    numbered = run.save_result(
-        with_serial_ids(fresh, "file_id", ["modified_at", "path"], run.read_if_present("landed_files"))
-    )
+    numbered = run.save_result(with_serial_ids(fresh, "file_id", identity, run.read_if_present("landed_files")))
     run.append("landed_paths", numbered)
     contents = {"landed_at": instant(run.as_of), "body": F.col("content").cast("string")}
-    run.append("landed_files", found.join(numbered, identity).withColumns(contents))
+    run.append("landed_files", narrowed_to(found, numbered, identity).join(numbered, identity).withColumns(contents))
 
 
 @repeatable_job
@@ -53,4 +52,6 @@ def check_constraints(run: Run) -> None:
 @repeatable_job
 def compact_table(run: Run, table: str) -> None:
     """Rewrite a table that many runs have added to as one folder. Its rows stay the same."""
+    if table in FEED_TABLES and run.warehouse.source.has(table):
+        raise ValueError(f"{table} still grows in the source, and a compacted copy would hide its later files")
     run.replace(table, run.read(table).hint("rebalance"))

@@ -56,6 +56,9 @@ SOURCE_TABLES = {
     "landed_files": "file_id bigint, kind string, landed_at timestamp, body string",
 }
 
+# The source tables that keep growing. The others are only the state from which the jobs start.
+FEED_TABLES = ("ledger_entries", "api_calls", "scan_events", "catalogue_commands", "landed_files")
+
 _REQUESTS = "order_id string, service string, endpoint string, path string, body string"
 
 # The tables that only jobs write.

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stallkeeper.operators.core.graph import connected_components
-from stallkeeper.operators.core.joins import fits_broadcast, lookup_join, narrowed_to, unseen
+from stallkeeper.operators.core.joins import fits_broadcast, having_key_in, lookup_join, narrowed_to, unseen
 from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import Following, Position, Previous, RunningSum, scan, with_serial_ids
 from stallkeeper.operators.core.slices import SLICE, slice_groups
@@ -99,6 +99,16 @@ def test_a_large_table_is_narrowed_to_a_small_batch(spark):
     assert values(unseen(incoming, stored, "id"), "id") == [5_000_000, 5_000_001]
 
 
+def test_a_search_for_recent_keys_skips_old_files(spark, tmp_path):
+    spark.range(0, 80_000, 1, 8).write.parquet(str(tmp_path / "log"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):
+        found = having_key_in(spark.read.parquet(str(tmp_path / "log")), spark.range(79_998, 80_002), "id")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert values(found) == [(79_998,), (79_999,)]
+    file_scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert file_scan.metrics().apply("numOutputRows").value() <= 10_000
+
+
 def test_the_first_row_per_key_is_picked_before_the_shuffle(spark, capsys):
     first_per_key(skewed(spark, 100), "key", "id").explain()
     assert "Partial" in capsys.readouterr().out.partition("Exchange")[2]

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallkeeper.operators.support.inbox import conversation_transcripts
 from stallkeeper.operators.support.similar import similar_questions
@@ -173,6 +174,19 @@ def test_without_tolerance_the_match_is_the_best_and_never_from_the_own_thread(s
     assert_near_best_matches(shop.warehouse.read("support_messages"), tolerance=0)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
+    number, turn = F.col("id"), F.col("id") % 3
+    unique_name = F.translate(number.cast("string"), "0123456789", "qrstuvwxyz")
+    stored = spark.range(150_000).select(
+        number.alias("message_id"),
+        (number - turn).cast("string").alias("thread_id"),
+        F.when(turn == 1, "technician").otherwise("customer").alias("sender_type"),
+        F.lit("manual").alias("message_type"),
+        F.concat(F.lit("Where is my parcel? "), unique_name).alias("body"),
+    )
+    assert values(similar_questions(stored).groupBy("similarity").count()) == [(4 / 6, 50_000)]
+
+
 def test_a_draft_borrows_a_past_answer_without_the_other_customers_details(spark, shop):
     shop.add_orders("shipped", "A")
     shop.add("shipments", {"order_id": "A", "tracking_pin": "0012"})
