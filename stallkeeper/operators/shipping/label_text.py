@@ -1,8 +1,8 @@
 """The text on label PDFs, so that the pin can be checked on the files themselves.
 
 This covers what label printers write: plain objects, a flat list of pages, plain or deflated page
-contents, and one-byte fonts. It is no general PDF reader. A file that it cannot follow has no
-pages, and so fails the pin check as any unreadable label does.
+contents, and one-byte fonts. It is no general PDF reader. A file that it cannot follow yields no
+legible text, and so fails the pin check as any unreadable label does.
 """
 
 import sys

@@ -183,7 +183,11 @@ class Run:
         return self.warehouse.read(table, self._start)
 
     def read_if_present(self, table: str) -> DataFrame:
-        return self.read(table) if self.has(table) else empty_frame(self.spark, TABLES[table])
+        """For tables that a new shop does not have yet: a missing one is empty."""
+        if table in SOURCE_TABLES and not self.has(table):
+            _log.warning("%s does not exist and counts as empty", self.warehouse.source.location(table))
+            return empty_frame(self.spark, TABLES[table])
+        return self.read(table)
 
     def newly_appended(self, table: str) -> DataFrame:
         """The rows that jobs have appended to a table since this job last took them."""
