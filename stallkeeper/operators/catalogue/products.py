@@ -1,4 +1,8 @@
-"""The nested product catalogue, and staff's commands to add and update variants."""
+"""The nested product catalogue, and staff's commands to add and update variants.
+
+A product is one record with its list of variants. A list too long for that goes on in further
+records, which have the same `product_no`, no other product fields, and the number of `variants_before`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,8 @@ from stallkeeper.sources.schemas import ATTRIBUTES, VARIANT
 # The outcomes of add commands that change the catalogue.
 PRODUCT_CREATED, VARIANT_ADDED = "product_created", "variant_added"
 
+VARIANTS_PER_RECORD = 10_000
+
 _PLACE = ["product_no", "variant_no"]
 _PRODUCT_FIELDS = ("product_id", "brand", "model", "series", "description")
 
@@ -38,13 +44,15 @@ def catalogue_from_documents(files: DataFrame) -> DataFrame:
     rows = explode_numbered(documents, "document", "record_no", "product").select(
         "file_id", "record_no", "product.base_product.*", F.transform("product.variants", as_stored).alias("variants")
     )
-    return scan(materialize(rows), [], ["file_id", "record_no"], product_no=Position()).drop("file_id", "record_no")
+    numbered = scan(materialize(rows), [], ["file_id", "record_no"], product_no=Position())
+    return numbered.drop("file_id", "record_no").withColumn("variants_before", F.lit(None).cast("int"))
 
 
 def flatten_catalogue(products: DataFrame) -> DataFrame:
-    """One row per `variant` with its product's fields, its `sku` and its position `variant_no`."""
+    """One row per `variant` with its `product_no`, its position `variant_no` and its `sku`."""
+    position = F.col("variant_no") + or_zero("variants_before")
     variants = explode_numbered(products, "variants", "variant_no", "variant")
-    return variants.withColumn("sku", F.col("variant.sku")).drop("variants")
+    return variants.select("product_no", position.alias("variant_no"), "variant.sku", "variant")
 
 
 def variant_by_sku(products: DataFrame) -> DataFrame:
@@ -57,8 +65,9 @@ def variant_list(products: DataFrame) -> DataFrame:
 
     A product without variants is listed too, with `variant_no` 0.
     """
-    rows = products.select("*", F.posexplode_outer("variants").alias("index", "variant"))
-    rows = rows.withColumn("variant_no", or_zero(F.col("index") + 1))
+    heads = _first_records(products).withColumn("variants", F.array_size("variants"))
+    bare = heads.where(or_zero("variants") == 0).withColumn("variant_no", F.lit(0))
+    rows = lookup_join(flatten_catalogue(products), heads, "product_no").unionByName(bare, allowMissingColumns=True)
     missing = [F.when(F.col(name).isNull(), name) for name in ("product_id", "brand", "model", "variants")]
     missing += [
         F.when((F.col("variant_no") > 0) & F.col("variant")[name].isNull(), name) for name in ("sku", "attributes")
@@ -85,15 +94,15 @@ def assess_additions(products: DataFrame, commands: DataFrame) -> DataFrame:
     """
     adds = commands_of(commands, "add")
     is_valid = F.col("product_id").isNotNull() & F.col("sku").isNotNull()
-    stored = first_per_key(products.where(F.col("product_id").isNotNull()), "product_id", "product_no")
-    known = materialize(_known_products(stored, adds.where(is_valid)))
+    known = materialize(_known_products(products, adds.where(is_valid)))
     placed = lookup_join(adds, known, "product_id", "left")
 
     exists = is_true(F.col("product_no").isNotNull() | (F.col("command_id") >= F.col("created_by")))
     first_of_sku = (
         placed.where(is_valid & exists).groupBy("product_id", "sku").agg(F.min("command_id").alias("command_id"))
     )
-    added = materialize(unseen(first_of_sku, flatten_catalogue(stored), ["product_id", "sku"]))
+    stored_skus = lookup_join(flatten_catalogue(products), known, "product_no")
+    added = materialize(unseen(first_of_sku, stored_skus, ["product_id", "sku"]))
     ranks = scan(added, ["product_id"], ["command_id"], rank=Position()).select("command_id", "rank")
 
     is_added = F.col("rank").isNotNull()
@@ -124,12 +133,15 @@ def add_catalogue_variants(products: DataFrame, commands: DataFrame, outcomes: D
     created = with_serial_ids(materialize(creators), "product_no", ["command_id"], products).drop("command_id")
 
     variant = record(sku=F.col("sku"), attributes=F.struct(*ATTRIBUTES), upc=F.col("upc"), images=None, barcodes=None)
-    new_variants = additions.groupBy("product_id", "product_no").agg(_in_order(variant.cast(VARIANT)).alias("added"))
-    extended = products.join(new_variants.drop("product_id"), "product_no", "left").withColumn(
-        "variants", F.coalesce(F.concat("variants", "added"), "variants", "added")
+    numbers = created.select("product_id", F.col("product_no").alias("new_product_no"))
+    new_variants = lookup_join(additions, numbers, "product_id", "left").select(
+        F.coalesce("product_no", "new_product_no").alias("product_no"),
+        "variant_no",
+        "sku",
+        variant.cast(VARIANT).alias("variant"),
     )
-    fresh = created.join(new_variants.select("product_id", F.col("added").alias("variants")), "product_id")
-    return extended.drop("added").unionByName(fresh)
+    all_products = products.unionByName(created, allowMissingColumns=True)
+    return with_variants(all_products, flatten_catalogue(products).unionByName(new_variants))
 
 
 def patch_variant_attributes(products: DataFrame, commands: DataFrame) -> DataFrame:
@@ -152,12 +164,15 @@ def patch_variant_attributes(products: DataFrame, commands: DataFrame) -> DataFr
 
 def with_variants(products: DataFrame, variants: DataFrame) -> DataFrame:
     """Nest flattened `variants` back into their products. Products without any stay as they are."""
-    nested = variants.groupBy("product_no").agg(_in_order(F.col("variant")).alias("nested"))
-    return (
-        products.join(nested, "product_no", "left")
-        .withColumn("variants", F.coalesce("nested", "variants"))
-        .drop("nested")
-    )
+    index = F.col("variant_no") - 1
+    before = F.nullif(index - index % VARIANTS_PER_RECORD, F.lit(0)).cast("int").alias("variants_before")
+    in_order = F.sort_array(F.collect_list(F.struct("variant_no", "variant")))["variant"]
+    lists = variants.groupBy("product_no", before).agg(in_order.alias("variants"))
+
+    first_lists = _first_records(lists).withColumnRenamed("variants", "nested")
+    heads = _first_records(products).join(first_lists, "product_no", "left")
+    filled = heads.withColumn("variants", F.coalesce("nested", "variants")).drop("nested")
+    return filled.unionByName(lists.where(F.col("variants_before").isNotNull()), allowMissingColumns=True)
 
 
 def with_sku_check(commands: DataFrame, products: DataFrame) -> DataFrame:
@@ -166,22 +181,21 @@ def with_sku_check(commands: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(commands, skus, "sku", "left").withColumn("is_known_sku", is_true("is_known_sku"))
 
 
-def _known_products(stored: DataFrame, adds: DataFrame) -> DataFrame:
-    """The stored products, and those that commands will create along with the command that does."""
+def _first_records(products: DataFrame) -> DataFrame:
+    return products.where(F.col("variants_before").isNull()).drop("variants_before")
+
+
+def _known_products(products: DataFrame, adds: DataFrame) -> DataFrame:
+    """The first stored product of each id, and those that commands will create along with the command that does."""
+    stored = first_per_key(products.where(F.col("product_id").isNotNull()), "product_id", "product_no")
+    sizes = products.groupBy("product_no").agg(F.sum(F.array_size("variants")).alias("stored_variants"))
+    existing = stored.select(
+        "product_id", "product_no", F.col("brand").alias("product_brand")
+    ).join(sizes, "product_no")
+
     complete = adds.where(is_filled("brand") & is_filled("model"))
     creators = complete.groupBy("product_id").agg(
         F.min("command_id").alias("created_by"), F.min_by("brand", "command_id").alias("product_brand")
     )
-    existing = stored.select(
-        "product_id",
-        "product_no",
-        F.col("brand").alias("product_brand"),
-        F.array_size("variants").alias("stored_variants"),
-    )
-    known = existing.unionByName(unseen(creators, stored, "product_id"), allowMissingColumns=True)
+    known = existing.unionByName(unseen(creators, products, "product_id"), allowMissingColumns=True)
     return known.withColumn("stored_variants", or_zero("stored_variants"))
-
-
-def _in_order(variant: Column) -> Column:
-    """An aggregate: one product's variants as a list. A product is one document, so they must fit a row."""
-    return F.sort_array(F.collect_list(F.struct("variant_no", variant.alias("variant"))))["variant"]

@@ -96,5 +96,5 @@ def _dataset(run: Run, table: str, json_path: str | None) -> DataFrame:
 
 
 def _write_catalogue(run: Run, catalogue: DataFrame) -> None:
-    written = run.replace_and_read("catalogue_products", catalogue)
-    run.export("catalogue", partial(write_json_documents, written.orderBy("product_no"), keep_nulls=False))
+    in_order = run.replace_and_read("catalogue_products", catalogue).orderBy("product_no", "variants_before")
+    run.export("catalogue", partial(write_json_documents, in_order, keep_nulls=False))

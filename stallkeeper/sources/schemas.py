@@ -10,7 +10,7 @@ VARIANT = """struct<
     sku: string, attributes: struct<ram: string, storage: string, color: string, processor: string>,
     upc: string, images: array<string>, barcodes: array<struct<component: string, barcode: string>>>"""
 
-# The tables that the shop's other systems deliver.
+# The tables that the shop's other systems deliver. A column that their files lack reads as null.
 SOURCE_TABLES = {
     "ledger_entries": """
         line_no bigint, creation_date string, billing_cycle_date string, order_id string, order_ref string,
@@ -42,7 +42,7 @@ SOURCE_TABLES = {
         happened_at timestamp""",
     "catalogue_products": f"""
         product_no bigint, product_id string, brand string, model string, series string, description string,
-        variants array<{VARIANT}>""",
+        variants array<{VARIANT}>, variants_before int""",
     "catalogue_commands": """
         command_id bigint, issued_at timestamp, command string, sku string, product_id string, brand string,
         model string, series string, description string, upc string, ram string, storage string,

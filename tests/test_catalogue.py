@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from stallkeeper.plans import catalogue as jobs
-from stallkeeper.queries import fulfillment
+from stallkeeper.queries import catalogue, fulfillment
 from stallkeeper.sources.schemas import ATTRIBUTES
 from stallkeeper.sources.warehouse import Warehouse
 from tests.odd_shop import OddShop
@@ -46,7 +46,7 @@ def add_one_by_one(products, commands):
 
 
 def catalogue_of(shop):
-    return records(shop.warehouse.read("catalogue_products").orderBy("product_no"))
+    return records(shop.warehouse.read("catalogue_products").drop("variants_before").orderBy("product_no"))
 
 
 def test_adding_in_batches_equals_adding_one_by_one(shop, large_data_plans):
@@ -61,6 +61,22 @@ def test_adding_in_batches_equals_adding_one_by_one(shop, large_data_plans):
     assert set(shop.table("rejected_commands", "reason")) == {"invalid", "duplicate_sku", "needs_brand_model"}
 
 
+def test_a_long_variant_list_goes_on_in_further_records(spark, shop, monkeypatch):
+    monkeypatch.setattr("stallkeeper.operators.catalogue.products.VARIANTS_PER_RECORD", 2)
+    add = {"command": "add", "product_id": "p", "brand": "Acme", "model": "One", "ram": "8GB"}
+    for clock, skus in ((NOW, "abc"), (LATER, "cde")):
+        shop.add("catalogue_commands", *({**add, "sku": sku} for sku in skus))
+        outcomes = jobs.add_variants(shop.warehouse, clock)
+    assert values(outcomes, "sku", "variant_no") == [("c", None), ("d", 4), ("e", 5)]
+
+    shop.add("catalogue_commands", {"command": "update", "sku": "e", "ram": "16GB"})
+    jobs.update_attributes(shop.warehouse, LATER, catalogue_path=shop.warehouse.export_location("catalogue"))
+    written = [(part.get("variants_before"), len(part["variants"])) for part in shop.json_export("catalogue")]
+    assert written == [(None, 2), (2, 2), (4, 1)]
+    listed = values(catalogue.catalogue_variant_list(spark, shop.warehouse), "variant_no", "sku", "brand", "ram")
+    assert listed == [(number, sku, "Acme", "16GB" if sku == "e" else "8GB") for number, sku in enumerate("abcde", 1)]
+
+
 def test_a_missing_catalogue_starts_empty_and_its_json_can_be_updated(shop):
     add = {"command": "add", "product_id": "p", "sku": "S", "brand": "Acme", "model": "One", "ram": "8GB"}
     updates = [{"command": "update", "sku": sku, "ram": "16GB", "color": "Red"} for sku in ("S", "unknown")]
