@@ -118,6 +118,7 @@ def _fingerprint(part: int) -> Column:
 
 
 def _index_answers(answered: DataFrame, threshold: float) -> _Answers:
+    """A posting's `reach` is the highest similarity left if none of the rarer words is shared, in steps."""
     wordings = materialize(_wordings(answered))
     any_one = F.min_by("wording", F.xxhash64("wording", "bucket"))
     delegates = _buckets(wordings).groupBy("bucket").agg(any_one.alias("candidate"))
@@ -130,6 +131,7 @@ def _index_answers(answered: DataFrame, threshold: float) -> _Answers:
 
 
 def _match(questions: DataFrame, answers: _Answers, threshold: float, tolerance: float) -> DataFrame:
+    """Run both passes for the questions' wordings, and give each question its wording's best match."""
     asked = materialize(_wordings(questions))
     neighbours = _scored(_bucket_candidates(asked, answers.delegates), asked, answers.wordings)
     guesses = materialize(_best(neighbours, threshold))

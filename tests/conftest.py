@@ -5,8 +5,8 @@ import pytest
 
 from stallkeeper.session import build_session
 from tests.odd_shop import OddShop
-from tests.plans import plans_for_large_data
 from tests.shop import Shop
+from tests.tuning import plans_for_large_data
 
 
 @pytest.fixture(scope="session")

@@ -11,8 +11,8 @@ from stallkeeper.operators.core.joins import fits_broadcast, having_key_in, look
 from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import Following, Position, Previous, RunningSum, scan, with_serial_ids
 from stallkeeper.operators.core.slices import SLICE, slice_groups
-from tests.plans import session_setting
 from tests.shop import values
+from tests.tuning import session_setting
 
 
 def skewed(spark, count):

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from stallkeeper.operators.fulfillment import bench_rules
 from stallkeeper.plans.fulfillment import replay_packing_sessions
 from stallkeeper.streaming.fulfillment import stream_packing_sessions
-from tests.plans import session_setting
 from tests.shop import NOW, order, values
+from tests.tuning import session_setting
 
 REQUIRED = {"hot": {"RAM", "SSD"}, "single": {"RAM"}, "bare": set()}
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions import delimited, markup, money, text, times
 from stallkeeper.functions.documents import texts, with_json
-from tests.plans import session_setting
 from tests.shop import records
+from tests.tuning import session_setting
 
 
 @pytest.fixture
