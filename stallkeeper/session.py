@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.TemporaryFolder(spark, _shared_folder(spark)).location
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for one table. It lasts as long as the enclosing `scratch_scope`, or else the application."""
+    return f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what `materialize` writes inside this block when it ends, so a long-lived stream does not pile it up."""
@@ -54,14 +60,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, path: str | None = None) -> DataFrame:
     """Write `rows` to scratch space and read them back, in their own session unless another is given.
 
     This cuts the lineage, so rows that feed several later steps are computed once and survive
-    the loss of executors. It also gives the optimizer their real size.
+    the loss of executors. It also gives the optimizer their real size. To keep a result beyond a
+    `scratch_scope`, pass a `scratch_path` that was taken outside it.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -73,5 +80,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stallkeeper-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
