@@ -16,15 +16,19 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def read_bytes(spark: SparkSession, location: str) -> bytes:
     system, path = _resolve(spark, location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    return read_bytes(spark, location).decode()
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
     """Create a small file so that readers see all of it or nothing. False if it exists already."""
     system, path = _resolve(spark, location)
