@@ -9,7 +9,6 @@ from stallkeeper.functions.text import fill, full_name, or_empty
 from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.orders import calls as log
 from stallkeeper.operators.orders import documents, status
-from stallkeeper.operators.shipping.label_text import with_label_pages
 from stallkeeper.operators.shipping.postal_xml import FIELDS, parse_postal_responses
 from stallkeeper.settings import Sender
 
@@ -50,22 +49,18 @@ def postal_response_fields(calls: DataFrame) -> DataFrame:
     return parsed.select("call_id", "endpoint", "well_formed", *FIELDS)
 
 
-def validate_label_address(labels: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add `postal_ok` and `name_ok` to parsed answers: the label goes to the order's recipient."""
-    recipients = documents.parse_orders(orders, "customer").select(
-        "order_id", documents.shipping_address().alias("address")
-    )
-    expected = recipients.select(
-        "order_id",
-        _comparable_postal_code("address.zip_code").alias("expected_postal_code"),
-        F.upper(fill("{} {}", "address.firstname", "address.lastname")).alias("expected_name"),
-    )
+def with_recipient(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add the `expected_postal_code` and `expected_name` of each row's order."""
+    return lookup_join(rows, _recipients(orders), "order_id", "left")
+
+
+def validate_label_address(labels: DataFrame) -> DataFrame:
+    """Add `postal_ok` and `name_ok` to parsed answers `with_recipient`: the label goes to the right person."""
     checks = {
         "postal_ok": is_true(_comparable_postal_code("postal_code") == F.col("expected_postal_code")),
         "name_ok": is_true(F.upper("destination_name").contains(F.col("expected_name"))),
     }
-    checked = lookup_join(labels, expected, "order_id", "left").withColumns(checks)
-    return checked.drop("expected_postal_code", "expected_name")
+    return labels.withColumns(checks).drop("expected_postal_code", "expected_name")
 
 
 def validate_label_text(labels: DataFrame) -> DataFrame:
@@ -74,25 +69,12 @@ def validate_label_text(labels: DataFrame) -> DataFrame:
 
 
 def label_content_validation(calls: DataFrame, orders: DataFrame) -> DataFrame:
-    """All three checks for every label that was fetched."""
-    fetched = log.calls_to(calls, log.CREATE_SHIPMENT).where(_was_fetched())
-    checked = validate_label_address(validate_label_text(parse_postal_responses(fetched)), orders)
+    """All three checks for every label that was fetched. The join comes first, so its key sample parses no XML."""
+    fetched = with_recipient(log.calls_to(calls, log.CREATE_SHIPMENT).where(_was_fetched()), orders)
+    checked = validate_label_address(validate_label_text(parse_postal_responses(fetched)))
     return checked.select("call_id", "order_id", "postal_ok", "name_ok", "pin_ok", _is_valid().alias("valid"))
 
 
-def label_file_validation(files: DataFrame) -> DataFrame:
-    """The pin check on label files: calls with their `response_body` and the PDF in `content`."""
-    checked = validate_label_text(with_label_pages(parse_postal_responses(files)))
-    return checked.select(
-        "call_id",
-        "order_id",
-        "tracking_pin",
-        F.size("label_pages").alias("pages"),
-        F.array_join("label_pages", "\f").alias("text"),
-        "pin_ok",
-    )
-
-
 def label_outcomes(queue: DataFrame, calls: DataFrame, max_attempts: int = 3) -> DataFrame:
     """The outcome of each queued order, decided by its first attempt that yielded a label.
 
@@ -109,7 +91,7 @@ def label_outcomes(queue: DataFrame, calls: DataFrame, max_attempts: int = 3) ->
         "postal_code",
         "pin_ok",
     )
-    checked = validate_label_address(queue.select("order_id").join(last_read, "order_id", "left"), queue)
+    checked = validate_label_address(_recipients(queue).join(last_read, "order_id", "left"))
 
     created = F.col("decided") & _is_valid()
     failed_process = (
@@ -144,11 +126,11 @@ def label_outcomes(queue: DataFrame, calls: DataFrame, max_attempts: int = 3) ->
 
 def unused_postal_labels(calls: DataFrame, shipments: DataFrame) -> DataFrame:
     """Labels that were issued for a processed order but are on no shipment. Their postage can be reclaimed."""
-    issued = parse_postal_responses(log.calls_to(calls, log.CREATE_SHIPMENT).where("is_success"))
+    issued = log.calls_to(calls, log.CREATE_SHIPMENT).where("is_success")
     processed = shipments.groupBy("order_id").agg(F.bool_or(F.col("tracking_pin").isNotNull()).alias("replaced"))
     first_call = F.struct("order_id", F.col("called_at").alias("issued_at"), "label_url", "replaced")
     labels = (
-        lookup_join(issued, processed, "order_id")
+        parse_postal_responses(lookup_join(issued, processed, "order_id"))
         .where(F.col("tracking_pin").isNotNull())
         .groupBy("tracking_pin")
         .agg(F.min_by(first_call, "call_id").alias("first"), F.count("*").alias("calls"))
@@ -158,6 +140,15 @@ def unused_postal_labels(calls: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def _recipients(orders: DataFrame) -> DataFrame:
+    addressed = documents.parse_orders(orders, "customer").withColumn("address", documents.shipping_address())
+    return addressed.select(
+        "order_id",
+        _comparable_postal_code("address.zip_code").alias("expected_postal_code"),
+        F.upper(fill("{} {}", "address.firstname", "address.lastname")).alias("expected_name"),
+    )
+
+
 def _was_fetched() -> Column:
     return F.col("is_success") & F.col("label_pages").isNotNull()
 

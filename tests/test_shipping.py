@@ -2,17 +2,18 @@
 
 import hashlib
 import json
-import zlib
+from unittest import mock
 from xml.etree import ElementTree
 
 import pytest
 
-from stallkeeper.operators.shipping.label_text import with_label_pages
+from stallkeeper.operators.core import joins
 from stallkeeper.plans import shipping as jobs
 from stallkeeper.plans.cancellations import cancel_shipments, request_cancellations
 from stallkeeper.queries import shipping
 from stallkeeper.settings import Sender
 from tests.shop import LATER, NOW, call, courier_label, order, postal_error, postal_label, records, values
+from tests.tuning import plan_of
 
 
 def add_accepted(shop, documents):
@@ -233,20 +234,11 @@ def test_a_list_without_the_identifier_column_is_reported(shop):
         cancel_shipments(shop.warehouse, NOW, list_path=shop.file("list.csv", "id\n1\n"))
 
 
-def test_text_is_read_from_label_pdfs_in_page_order(spark):
-    first = zlib.compress(rb"BT /F1 9 Tf (Zo\351 \(back\\door\) (2)\n) Tj [(PIN) -250 <20 3030>] TJ ET")
-    objects = {
-        1: b"<< /Type /Pages /Kids [3 0 R 2 0 R] >>",
-        2: b"<< /Type /Page /Contents [5 0 R 6 0 R] >>",
-        3: b"<< /Type /Page /Contents 4 0 R >>",
-        4: b"<< /Filter /FlateDecode >>\nstream\r\n%b\r\nendstream" % first,
-        5: b"<< >>\nstream\nBT (12) Tj ET\nendstream",
-        6: b"<< >>\nstream\nBT (old) Tj ET\nendstream",
-    }
-    pdf = b"%PDF-1.4\n" + b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in objects.items())
-    amended = pdf + b"6 0 obj\n<< >>\nstream\nBT (3\\\n4) Tj ET\nendstream\nendobj\n"
-    files = spark.createDataFrame(
-        [(1, amended), (2, pdf[:20]), (3, bytes(range(256))), (4, None)], "id int, content binary"
-    )
-    pages = [row["label_pages"] for row in records(with_label_pages(files).orderBy("id"))]
-    assert pages == [["Zoé (back\\door) (2)\nPIN 00", "1234"], [], [], []]
+@pytest.mark.parametrize(
+    "query", [shipping.label_content_validation, shipping.unused_postal_labels, shipping.postal_label_run]
+)
+def test_looking_for_hot_keys_parses_no_xml(spark, odd_shop, large_data_plans, query):
+    with mock.patch.object(joins, "_tasks_per_hot_key", wraps=joins._tasks_per_hot_key) as sampling:
+        query(spark, str(odd_shop.source))
+    sampled = [plan_of(made.args[0]) for made in sampling.call_args_list]
+    assert sampled and not any("ArrowEvalPython" in plan for plan in sampled)

@@ -1,9 +1,11 @@
-"""Making a few rows take the plans that are meant for many."""
+"""Making a few rows take the plans that are meant for many, and looking at those plans."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import DataFrame, DataFrameWriter
+
 from stallkeeper.operators.core import joins
 
 
@@ -25,3 +27,20 @@ def plans_for_large_data(spark) -> Iterator[None]:
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
         yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plan of everything that is written inside the block."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def record_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", record_plan):
+        yield plans
