@@ -1,9 +1,11 @@
 """Reading JSON strictly and writing it compactly."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import ColumnOrName, evaluate_once, is_true
+from stallkeeper.functions.columns import ColumnOrName, as_column, evaluate_once, is_true
 
 # The part of a document to read: a dict for an object, a one-entry list for an array, and `str`
 # for a value. Values are read as text, and an object or array in their place as its JSON text.
@@ -11,24 +13,47 @@ Shape = dict | list | type[str]
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
+# No document can know this word, so none can forge the envelope or a marked number.
+_MARK = f"m{secrets.token_hex(8)}"
+# All up to the next number with a fraction or an exponent that is a value, skipping strings; and that number.
+_UP_TO_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_TOO_LONG_FOR_A_DOUBLE = r"\.(?<=[0-9]{12}\.)"
+
 
 def with_json(rows: DataFrame, text: ColumnOrName, shape: Shape, name: str = "document") -> DataFrame:
     """Add the `shape` of the JSON in `text` as `name`, and `is_json`: the text is one complete JSON value.
 
     Invalid text has no fields at all, while a part of the wrong shape is null by itself.
     `from_json` is fast but blurs the two, so the few texts that it finds faulty are read again as
-    variants. Both parsers ignore what follows the first value, so the text is read inside an
-    envelope whose last field they must reach.
+    variants. Both parsers ignore what follows the first value, so the text is read as the first
+    entry of an array, and the second must turn out to be our own mark.
     """
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"end_of_values":0}'))
-    envelope = {"values": [shape], "end_of_values": str}
-    parsed = F.col(name)
+    text = as_column(text)
+    quoted_fractions = F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')
+    exact = F.when(text.rlike(_TOO_LONG_FOR_A_DOUBLE), quoted_fractions).otherwise(text)
+    values = F.col(name)[_MARK]
+    marked_value, found_mark = _marked(shape, F.get(values, 1))
+    enclosed = F.concat(F.lit(f'{{"{_MARK}":['), exact, F.lit(f",{marked_value}]}}"))
+    envelope, faulty = {_MARK: [shape]}, F.col(name)["faulty"]
     quick = F.from_json(enclosed, _type_of(envelope | {"faulty": str}), _STRICT)
-    careful = F.try_variant_get(F.try_parse_json(parsed["faulty"]), "$", _type_of(envelope))
+    careful = F.try_variant_get(F.try_parse_json(faulty), "$", _type_of(envelope))
     rows = evaluate_once(rows, name, quick)
-    rows = evaluate_once(rows, name, F.when(parsed["faulty"].isNull(), parsed.dropFields("faulty")).otherwise(careful))
-    is_json = is_true(parsed["end_of_values"].isNotNull() & (F.array_size(parsed["values"]) == 1))
-    return rows.withColumns({name: F.when(is_json, F.get(parsed["values"], 0)), "is_json": is_json})
+    rows = evaluate_once(rows, name, F.when(faulty.isNull(), F.col(name).dropFields("faulty")).otherwise(careful))
+    is_json = is_true((found_mark == _MARK) & (F.array_size(values) == 2))
+    return rows.withColumns({name: F.when(is_json, F.get(values, 0)), "is_json": is_json})
+
+
+def protect_numbers(text: ColumnOrName) -> Column:
+    """Disguise fractions as strings. Parts read as JSON text would else be reprinted through doubles, 10.50 as 10.5."""
+    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+
+
+def restore_numbers(text: ColumnOrName) -> Column:
+    """Undo `protect_numbers` in a part of the document."""
+    return F.replace(F.replace(F.replace(text, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"')), F.lit(_MARK))
 
 
 def texts(*names: str) -> dict:
@@ -46,6 +71,18 @@ def json_text(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
+def _marked(shape: Shape, parsed: Column) -> tuple[str, Column]:
+    """A JSON value of this shape whose only leaf is the mark, and where that leaf is in the `parsed` value."""
+    if isinstance(shape, dict):
+        name, part = next(iter(shape.items()))
+        text, leaf = _marked(part, parsed[name])
+        return f'{{"{name}":{text}}}', leaf
+    if isinstance(shape, list):
+        text, leaf = _marked(shape[0], F.get(parsed, 0))
+        return f"[{text}]", leaf
+    return f'"{_MARK}"', parsed
+
+
 def _type_of(shape: Shape) -> str:
     if isinstance(shape, dict):
         return "struct<" + ", ".join(f"`{name}`: {_type_of(part)}" for name, part in shape.items()) + ">"

@@ -1,14 +1,21 @@
 """Writing XML that is well-formed whatever the values hold."""
 
+import json
+import re
+import sys
 from collections.abc import Iterator
 from itertools import groupby
 from xml.sax import saxutils
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import record
-from stallkeeper.functions.text import fill, or_empty
+from stallkeeper.functions.text import or_empty
+
+# Executors then need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A parser would read a bare carriage return back as a line feed.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -32,12 +39,16 @@ def xml_document(root: str, content: dict, namespace: str | None = None) -> Colu
     return F.concat(*pieces)
 
 
-def json_as_xml(root: str, text: Column, depth: int = 6) -> Column:
-    """Render a JSON text of any shape. List entries become `item` elements.
+def json_as_xml(root: str, text: Column) -> Column:
+    """Render a JSON text of any shape and depth. List entries become `item` elements, and invalid text null.
 
-    What lies more than `depth` levels down is kept as JSON text.
+    Column expressions cannot recurse, so this runs in Python on Arrow batches.
     """
-    return fill(f"<{root}>{{}}</{root}>", _json_content(F.try_parse_json(text), depth))
+
+    def render(texts: pa.Array) -> pa.Array:
+        return pa.array([_json_elements(root, text or "") for text in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(render, "string")(text)
 
 
 def _pieces(content: dict) -> Iterator[Column | str]:
@@ -50,17 +61,23 @@ def _pieces(content: dict) -> Iterator[Column | str]:
         yield f"</{name}>"
 
 
-def _json_content(value: Column, depth: int) -> Column:
-    as_text = escape(value.try_cast("string"))
-    if depth == 0:
-        return as_text
-
-    def element(child: Column) -> Column:
-        name = F.regexp_replace(child["key"], r"\A(?=[0-9.-]|\z)|[^A-Za-z0-9_.-]", "_")
-        return fill("<{}>{}</{}>", name, _json_content(child["value"], depth - 1), name)
-
-    children = F.coalesce(
-        F.map_entries(value.try_cast("map<string,variant>")),
-        F.transform(value.try_cast("array<variant>"), lambda entry: record(key="item", value=entry)),
-    )
-    return F.coalesce(F.array_join(F.transform(children, element), ""), as_text)
+def _json_elements(root: str, text: str) -> str | None:
+    try:
+        waiting = [(root, json.loads(text, parse_int=str, parse_float=str, object_pairs_hook=tuple))]
+    except (ValueError, RecursionError):
+        return None
+    pieces = []
+    while waiting:
+        match waiting.pop():
+            case str(closing_tag):
+                pieces.append(closing_tag)
+            case name, list(entries):
+                waiting.append((name, tuple(("item", entry) for entry in entries)))
+            case name, tuple(members):
+                pieces.append(f"<{name}>")
+                waiting += [f"</{name}>", *((re.sub(_UNFIT_IN_NAME, "_", key), value) for key, value in members[::-1])]
+            case name, value:
+                content = value if isinstance(value, str) else "" if value is None else json.dumps(value)
+                content = re.sub(_FORBIDDEN_IN_XML, "\ufffd", content).translate(str.maketrans(_ESCAPES))
+                pieces.append(f"<{name}>{content}</{name}>")
+    return "".join(pieces)

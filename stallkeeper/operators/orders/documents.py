@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import explode_numbered, or_zero
-from stallkeeper.functions.documents import texts, with_json
+from stallkeeper.functions.documents import protect_numbers, restore_numbers, texts, with_json
 from stallkeeper.functions.money import as_money
 from stallkeeper.functions.text import is_filled, quantity_of
 from stallkeeper.functions.times import parse_iso
@@ -80,8 +80,10 @@ def line_fields() -> list[Column]:
 
 def order_line_table(orders: DataFrame, precedence: tuple[str, ...] = ("order_id",)) -> DataFrame:
     """One row per line id with the line's whole JSON. Of repeats, the first by `precedence` and position wins."""
-    whole = with_json(orders, "raw_order_data", {"order_lines": [str]})
-    parsed = with_json(explode_numbered(whole, lines(), "line_no", "raw_line_data"), "raw_line_data", _LINE, "line")
+    protected = orders.withColumn("raw_order_data", protect_numbers("raw_order_data"))
+    whole = with_json(protected, "raw_order_data", {"order_lines": [str]})
+    split = explode_numbered(whole, lines(), "line_no", "entry")
+    parsed = with_json(split.withColumn("raw_line_data", restore_numbers("entry")), "raw_line_data", _LINE, "line")
     details = F.struct("order_id", "line_no", "sku", "quantity", "price", "raw_line_data")
     return (
         parsed.select("*", *line_fields())

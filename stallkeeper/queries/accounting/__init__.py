@@ -22,7 +22,7 @@ def settlement_analysis(spark: SparkSession, data: Data, as_of: datetime = DEFAU
 
 
 def order_statements(spark: SparkSession, data: Data) -> DataFrame:
-    """Each order's statement as nested pages: its totals and its ledger rows in input order."""
+    """Each order's statement as records: its totals, and then its ledger rows in input order."""
     (raw,) = read_tables(spark, data, "ledger_entries")
     return settlement.order_statements(raw, settlement.order_financials(parse_ledger(raw)))
 

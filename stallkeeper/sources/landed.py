@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions import delimited
 from stallkeeper.functions.columns import evaluate_once, explode_numbered, is_true
-from stallkeeper.functions.documents import Shape, record, texts, with_json
+from stallkeeper.functions.documents import Shape, protect_numbers, record, restore_numbers, texts, with_json
 from stallkeeper.functions.text import is_filled
 
 # The field under which each kind of JSON file keeps its records, or None if it is one array.
@@ -24,6 +24,8 @@ RECORDS_FIELD = {
 }
 JSON_KINDS = tuple(RECORDS_FIELD)
 
+_RECORDS_PER_RUN = 1000
+
 
 def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.where(F.col("kind").isin(*kinds))
@@ -53,7 +55,8 @@ def unnest_feed_pages(files: DataFrame, kind: str, shape: Shape = str) -> DataFr
 
     `file_id` and `record_no` give the order of delivery. A cut file gives no partial records.
     """
-    records = explode_numbered(parse_json_files(files, [kind], shape), "records", "record_no", "record")
+    parsed = _with_record_texts(files, kind) if shape is str else parse_json_files(files, [kind], shape)
+    records = explode_numbered(parsed, "records", "record_no", "record")
     return records.select("file_id", "kind", "landed_at", "record_no", "record")
 
 
@@ -75,7 +78,7 @@ def unusable_json(files: DataFrame, kind: str, id_field: str | None = None) -> D
         "nameless", lambda index: record(record_no=index + 1, reason="no_id", content=F.get("records", index))
     )
     rejects = F.inline(F.when(is_unreadable, whole_file).otherwise(single_records))
-    return parse_json_files(faulty, [kind], str).select("file_id", "kind", rejects)
+    return _with_record_texts(faulty, kind).select("file_id", "kind", rejects)
 
 
 def records_by_header(files: DataFrame, headers: Mapping[str, str], separator: str = ",") -> DataFrame:
@@ -106,8 +109,18 @@ def files_lacking(files: DataFrame, header: str, separator: str = ",") -> DataFr
     return lacking.select("file_id", "kind", reason.alias("reason"), F.col("body").alias("content"))
 
 
+def _with_record_texts(files: DataFrame, kind: str) -> DataFrame:
+    """`parse_json_files` with each record as compact JSON, in which numbers are written as they were."""
+    protected = files.withColumns({"original": F.col("body"), "body": protect_numbers("body")})
+    parsed = parse_json_files(protected, [kind], str).withColumn("body", F.col("original")).drop("original")
+    return evaluate_once(parsed, "records", F.transform("records", restore_numbers))
+
+
 def _records(files: DataFrame, indexes: Mapping[str, Column], separator: str) -> DataFrame:
     records = files.select("*", F.posexplode(delimited.split_records("body", separator)).alias("record_no", "record"))
-    records = evaluate_once(records.where(F.col("record_no") > 0), "cells", delimited.split_cells("record", separator))
+    # One task finds the records of a file. Splitting and typing them is the larger part, which all tasks share.
+    number = F.col("record_no")
+    spread = records.where(number > 0).repartition("file_id", F.floor(number / _RECORDS_PER_RUN))
+    records = evaluate_once(spread, "cells", delimited.split_cells("record", separator))
     values = (delimited.cell_value(F.get("cells", index)).alias(column) for column, index in indexes.items())
     return records.select("file_id", "kind", "record_no", "record", F.size("cells").alias("width"), *values)

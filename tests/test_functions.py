@@ -108,6 +108,8 @@ def test_invalid_json_has_no_fields(spark):
     whole = '{"id":"1","lines":[{"sku":"a"}]}'
     inputs = [whole[:cut] for cut in range(len(whole))] + [whole + tail for tail in (" x", "}", "]", "]}", ",1", whole)]
     inputs += [None, "{'id':'1'}", '{"x":NaN,"id":"1"}', '{"x":tru,"id":"1"}', '{"x":"a\tb","id":"1"}', '{"id":01}']
+    inputs += [whole + tail for tail in ('],"x":[1', ',{"id":"1"}],"x":[1', ',{"id":"1"}]} [')]
+    inputs += ['{1234567890123456.5:"1"}', '{"id":01234567890123456.5}']
     assert read_json(spark, inputs) == [{"is_json": False, "document": None}] * len(inputs)
 
 

@@ -4,6 +4,7 @@ import json
 import math
 from collections import defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 from stallkeeper.operators.orders.status import latest_status
 from stallkeeper.plans import cycles
@@ -52,6 +53,18 @@ def test_import_keeps_whole_documents_and_never_changes_a_stored_order(shop):
     ]
 
 
+def test_import_keeps_every_digit_of_a_number(spark, shop):
+    document = (
+        '{"order_id":"A","order_state":"SHIPPING","note":"\\":1.50,","total_price":1234567890123456.78,'
+        '"order_lines":[{"order_line_id":"1","price":10.50,"rates":[-0.10,1E2,3]}]}'
+    )
+    shop.land("orders_page", f'{{"orders": [{document}]}}')
+    assert values(jobs.import_orders(shop.warehouse, NOW), "total_price") == [Decimal("1234567890123456.78")]
+    assert shop.table("shop_orders", "raw_order_data") == [document]
+    jobs.build_order_lines(shop.warehouse, NOW)
+    assert shop.table("order_lines", "raw_line_data") == [document[document.rindex("{") : -2]]
+
+
 def test_acceptance_records_outcomes_and_picks_pending_orders_up_later(shop):
     shop.add_orders("pending_acceptance", "quick", "retried", "exhausted", "refused", "withdrawn", "waiting")
     shop.add(
