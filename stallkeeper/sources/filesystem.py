@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder. A missing one has none."""
+    system, path = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     system, path = _resolve(spark, location)
     stream = system.open(path)
@@ -38,11 +45,20 @@ def create_text(spark: SparkSession, location: str, text: str) -> bool:
         stream.write(text.encode())
     finally:
         stream.close()
-    return not system.exists(path) and system.rename(draft, path)
+    try:
+        if system.getScheme() != "file":
+            return not system.exists(path) and system.rename(draft, path)
+        # A local rename would overwrite what another process has just created, but a link cannot.
+        os.link(draft.toUri().getPath(), path.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        system.delete(draft, False)
 
 
 class TemporaryFolder:
-    """A newly made folder under `parent`. It is the only kind of path that the library ever removes."""
+    """A newly made folder under `parent`. It is the only kind of folder that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.location = f"{parent.rstrip('/')}/stallkeeper-{uuid.uuid4().hex}"

@@ -5,10 +5,12 @@ a commit file that lists the folders making up each table. So the tables of a ru
 or not at all, a crashed run leaves nothing that readers see, and no file is ever overwritten.
 
     <root>/commits/000000007.json
+    <root>/claims/<job>/<run>/7
     <root>/runs/<job>/<attempt>/<table>/part-*.parquet
 """
 
 import copy
+import hashlib
 import json
 import logging
 import uuid
@@ -108,6 +110,15 @@ class Warehouse:
             return Commit()
         return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
 
+    def commit_of(self, job: str, run_id: str) -> Commit | None:
+        """The commit that published a run, if it has finished.
+
+        A run notes the number that it is about to claim, so a crash on either side of the commit is told apart.
+        """
+        claims = filter(str.isdigit, filesystem.names_in(self.spark, self._claims_path(job, run_id)))
+        taken = (number for number in map(int, claims) if filesystem.exists(self.spark, self._commit_path(number)))
+        return next((commit for commit in map(self.commit, sorted(taken)) if commit.last_run.get(job) == run_id), None)
+
     def appended_between(self, table: str, earlier: Commit, later: Commit) -> list[str]:
         """The folders appended to a table after one commit and up to another, even if it was compacted since."""
         if earlier.replaced.get(table) == later.replaced.get(table):
@@ -122,7 +133,7 @@ class Warehouse:
     ) -> DataFrame | None:
         """Do `work`, publish what it wrote and return the result that it saved.
 
-        If the job's last finished run had the same `run_id`, this is a restart: nothing is done
+        If a finished run of the job had the same `run_id`, this is a restart: nothing is done
         and that run's result is returned. A run that another one overtakes starts again from the
         new tables, a few times at most.
         """
@@ -137,15 +148,17 @@ class Warehouse:
 
     def _attempt(self, job: str, run_id: str | None, as_of: datetime, work: Callable[["Run"], None]) -> str | None:
         start = self.latest_commit()
-        if run_id is not None and start.last_run.get(job) == run_id:
+        if run_id is not None and (finished := self.commit_of(job, run_id)):
             _log.info("%s has already finished run %s", job, run_id)
-            return start.last_result[job]
+            return finished.last_result[job]
         with scratch_scope(self.spark), ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
             run = Run(self, start, job, as_of, writers)
             work(run)
         if not run.has_changes():
             return None
         commit = run.commit_after(self.latest_commit(), run_id)
+        if run_id is not None:
+            filesystem.create_text(self.spark, f"{self._claims_path(job, run_id)}/{commit.number}", run_id)
         text = json.dumps(asdict(commit), indent=1)
         if not filesystem.create_text(self.spark, self._commit_path(commit.number), text):
             raise ConflictError(f"{job}: another run took commit {commit.number}")
@@ -154,6 +167,9 @@ class Warehouse:
     def _commit_path(self, number: int) -> str:
         return self.path(f"commits/{number:09d}.json")
 
+    def _claims_path(self, job: str, run_id: str) -> str:
+        return self.path(f"claims/{job}/{hashlib.sha256(run_id.encode()).hexdigest()[:24]}")
+
 
 class Run:
     """One execution of a job. It reads the tables as they were when it began.

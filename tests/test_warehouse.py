@@ -1,6 +1,7 @@
 """Runs publish all or nothing, restarts repeat nothing, and no run destroys anything."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ from stallkeeper.plans import upkeep
 from stallkeeper.plans.inputs import new_files
 from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.session import materialize, scratch_folder, scratch_scope
+from stallkeeper.sources import filesystem
 from stallkeeper.sources.tables import SourceTables
 from stallkeeper.sources.warehouse import ConflictError, Warehouse
 from tests.shop import LATER, NOW, values
@@ -41,6 +43,18 @@ def test_a_restart_returns_the_same_result_and_adds_nothing(shop):
     assert shop.table("finalized_sessions", "order_id") == ["A", "B", "B"]
 
 
+def test_repeating_an_earlier_run_after_others_adds_nothing(shop):
+    for clock, order_id in ((NOW, "A"), (LATER, "B"), (NOW, "A")):
+        assert values(add_sessions(shop.warehouse, clock, order_id=order_id), "order_id") == [order_id]
+    assert shop.table("finalized_sessions", "order_id") == ["A", "B"]
+
+
+def test_of_many_racing_writers_exactly_one_creates_a_file(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda text: filesystem.create_text(spark, str(tmp_path / "commit"), text), "abcdefgh"))
+    assert won.count(True) == 1 and filesystem.read_text(spark, str(tmp_path / "commit")) == "abcdefgh"[won.index(True)]
+
+
 def test_one_failed_write_publishes_neither_tables_nor_cursors(shop):
     shop.land("reply_batch", [])
 
