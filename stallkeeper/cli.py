@@ -67,10 +67,12 @@ JOBS = (
     support.train_intent_triage,
     support.triage_messages,
     catalogue.import_catalogue,
+    catalogue.export_catalogue,
     catalogue.add_variants,
     catalogue.update_attributes,
     catalogue.apply_offers,
     catalogue.load_inventory_masters,
+    catalogue.look_up_components,
     catalogue.forecast_component_demand,
     fulfillment.replay_packing_sessions,
     upkeep.land_files,

@@ -49,6 +49,31 @@ def lookup_components(commands: DataFrame, components: DataFrame) -> DataFrame:
     return found.select("component_name", "requests", or_zero("candidates").alias("candidates"), "first.*")
 
 
+def component_directory(listings: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The component that each name finds, among those of the listings and the `loaded` ones.
+
+    A listed component goes before a loaded one and an older before a newer, so loading more never
+    changes what a name finds.
+    """
+    entries = listings.select("shop_sku", F.posexplode("components").alias("place", "entry")).select("*", "entry.*")
+    first_entry = F.min(F.struct("component_id", "shop_sku", "place", "component_type", "specs"))
+    first_loaded = F.min(F.struct("command_id", "component_id", "component_type", "specs"))
+    stored = entries.dropna(subset=["component_id", "name"]).groupBy("name")
+    names = stored.agg(F.count_distinct("component_id").alias("stored_count"), first_entry.alias("stored")).join(
+        loaded.groupBy("name").agg(F.count("*").alias("loaded_count"), first_loaded.alias("loaded")), "name", "full"
+    )
+    is_stored = F.col("stored").isNotNull()
+    return names.withColumn("loaded", F.when(~is_stored, F.col("loaded"))).select(
+        "name",
+        or_zero("stored_count").alias("stored_count"),
+        or_zero("loaded_count").alias("loaded_count"),
+        F.col("stored.component_id").alias("stored_id"),
+        "loaded.command_id",
+        F.col("loaded.component_id").alias("new_id"),
+        *(F.coalesce(f"stored.{name}", f"loaded.{name}").alias(name) for name in ("component_type", "specs")),
+    )
+
+
 def assess_master_commands(commands: DataFrame, last_component_id: int, last_base_product_id: int) -> DataFrame:
     """Every component and base product command, with its `new_id` or the `reason` to reject it.
 

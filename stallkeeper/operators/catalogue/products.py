@@ -1,14 +1,15 @@
 """The nested product catalogue, and staff's commands to add and update variants.
 
-A product is one record with its list of variants. A list too long for that goes on in further
-records, which have the same `product_no`, no other product fields, and the number of `variants_before`.
+A record holds a product's fields and those of its variants that follow `variants_before` others. A
+source table may have each product whole in one record. Jobs write a record per variant, so that none
+grows with a popular product.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import explode_numbered, is_true, or_zero
-from stallkeeper.functions.documents import record, texts, with_json
+from stallkeeper.functions.documents import record
 from stallkeeper.functions.text import is_filled
 from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.core.keyed import first_per_key
@@ -19,33 +20,19 @@ from stallkeeper.sources.schemas import ATTRIBUTES, VARIANT
 # The outcomes of add commands that change the catalogue.
 PRODUCT_CREATED, VARIANT_ADDED = "product_created", "variant_added"
 
-VARIANTS_PER_RECORD = 10_000
+_COMMAND_FIELDS = ("product_id", "brand", "model", "series", "description")
+PRODUCT_FIELDS = (*_COMMAND_FIELDS, "base_image_url")
 
 _PLACE = ["product_no", "variant_no"]
-_PRODUCT_FIELDS = ("product_id", "brand", "model", "series", "description")
 
 
 def commands_of(commands: DataFrame, *kinds: str) -> DataFrame:
     return commands.where(F.col("command").isin(*kinds))
 
 
-def catalogue_from_documents(files: DataFrame) -> DataFrame:
-    """The catalogue table from hand-kept JSON arrays of `base_product` and `variants`, in file order.
-
-    These documents give a variant's barcodes as an object from component to barcode.
-    """
-    variant = {**texts("sku", "upc", "barcodes"), "attributes": texts(*ATTRIBUTES), "images": [str]}
-    documents = with_json(files, "body", [{"base_product": texts(*_PRODUCT_FIELDS), "variants": [variant]}])
-
-    def as_stored(given: Column) -> Column:
-        barcodes = F.map_entries(F.from_json(given["barcodes"], "map<string,string>"))
-        return F.struct(given["sku"], given["attributes"], given["upc"], given["images"], barcodes).cast(VARIANT)
-
-    rows = explode_numbered(documents, "document", "record_no", "product").select(
-        "file_id", "record_no", "product.base_product.*", F.transform("product.variants", as_stored).alias("variants")
-    )
-    numbered = scan(materialize(rows), [], ["file_id", "record_no"], product_no=Position())
-    return numbered.drop("file_id", "record_no").withColumn("variants_before", F.lit(None).cast("int"))
+def product_heads(products: DataFrame) -> DataFrame:
+    """The first record of each product."""
+    return products.where(or_zero("variants_before") == 0).drop("variants_before")
 
 
 def flatten_catalogue(products: DataFrame) -> DataFrame:
@@ -65,7 +52,7 @@ def variant_list(products: DataFrame) -> DataFrame:
 
     A product without variants is listed too, with `variant_no` 0.
     """
-    heads = _first_records(products).withColumn("variants", F.array_size("variants"))
+    heads = product_heads(products).withColumn("variants", F.array_size("variants"))
     bare = heads.where(or_zero("variants") == 0).withColumn("variant_no", F.lit(0))
     rows = lookup_join(flatten_catalogue(products), heads, "product_no").unionByName(bare, allowMissingColumns=True)
     missing = [F.when(F.col(name).isNull(), name) for name in ("product_id", "brand", "model", "variants")]
@@ -129,7 +116,7 @@ def add_catalogue_variants(products: DataFrame, commands: DataFrame, outcomes: D
     """The catalogue after the commands that `assess_additions` accepted. New products go to its end."""
     accepted = outcomes.where(F.col("variant_no").isNotNull()).select("command_id", "outcome", *_PLACE)
     additions = commands.join(accepted, "command_id")
-    creators = additions.where(F.col("outcome") == PRODUCT_CREATED).select("command_id", *_PRODUCT_FIELDS)
+    creators = additions.where(F.col("outcome") == PRODUCT_CREATED).select("command_id", *_COMMAND_FIELDS)
     created = with_serial_ids(materialize(creators), "product_no", ["command_id"], products).drop("command_id")
 
     variant = record(sku=F.col("sku"), attributes=F.struct(*ATTRIBUTES), upc=F.col("upc"), images=None, barcodes=None)
@@ -163,16 +150,13 @@ def patch_variant_attributes(products: DataFrame, commands: DataFrame) -> DataFr
 
 
 def with_variants(products: DataFrame, variants: DataFrame) -> DataFrame:
-    """Nest flattened `variants` back into their products. Products without any stay as they are."""
-    index = F.col("variant_no") - 1
-    before = F.nullif(index - index % VARIANTS_PER_RECORD, F.lit(0)).cast("int").alias("variants_before")
-    in_order = F.sort_array(F.collect_list(F.struct("variant_no", "variant")))["variant"]
-    lists = variants.groupBy("product_no", before).agg(in_order.alias("variants"))
-
-    first_lists = _first_records(lists).withColumnRenamed("variants", "nested")
-    heads = _first_records(products).join(first_lists, "product_no", "left")
-    filled = heads.withColumn("variants", F.coalesce("nested", "variants")).drop("nested")
-    return filled.unionByName(lists.where(F.col("variants_before").isNotNull()), allowMissingColumns=True)
+    """A record for each of the flattened `variants`, with its product's fields. Products without any stay as is."""
+    heads = materialize(product_heads(products))
+    single = variants.select(
+        "product_no", F.array("variant").alias("variants"), (F.col("variant_no") - 1).alias("variants_before")
+    )
+    bare = unseen(heads, variants, "product_no").withColumn("variants_before", F.lit(0))
+    return bare.unionByName(lookup_join(single, heads.drop("variants"), "product_no"))
 
 
 def with_sku_check(commands: DataFrame, products: DataFrame) -> DataFrame:
@@ -181,10 +165,6 @@ def with_sku_check(commands: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(commands, skus, "sku", "left").withColumn("is_known_sku", is_true("is_known_sku"))
 
 
-def _first_records(products: DataFrame) -> DataFrame:
-    return products.where(F.col("variants_before").isNull()).drop("variants_before")
-
-
 def _known_products(products: DataFrame, adds: DataFrame) -> DataFrame:
     """The first stored product of each id, and those that commands will create along with the command that does."""
     stored = first_per_key(products.where(F.col("product_id").isNotNull()), "product_id", "product_no")

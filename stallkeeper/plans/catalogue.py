@@ -2,34 +2,46 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.operators.catalogue import forecast, inventory, offers, products
+from stallkeeper.operators.catalogue import documents, forecast, inventory, offers, products
 from stallkeeper.plans import journal
-from stallkeeper.plans.inputs import files_at, new_commands
+from stallkeeper.plans.inputs import dataset_records, new_commands
 from stallkeeper.plans.jobs import job, repeatable_job
-from stallkeeper.sources.files import read_json_documents, write_json_documents
-from stallkeeper.sources.schemas import TABLES
+from stallkeeper.session import materialize
+from stallkeeper.sources.files import read_identifiers, write_json_arrays, write_json_documents
+from stallkeeper.sources.schemas import TABLES, column_types
 from stallkeeper.sources.warehouse import Run
 
 
 @job
 def import_catalogue(run: Run, path: str) -> None:
-    """Make the hand-kept JSON catalogue at `path` the catalogue table. A file without products is an error."""
-    catalogue = products.catalogue_from_documents(files_at(run.spark, "catalogue", path))
+    """Make the JSON catalogue at `path` the catalogue table.
+
+    An unreadable value is quarantined and left out. An unreadable file, or a path without any
+    product, is an error and leaves the catalogue as it was.
+    """
+    catalogue = _catalogue(run, path)
     if catalogue.isEmpty():
         raise ValueError(f"{path} holds no readable list of products")
     _write_catalogue(run, catalogue)
 
 
+@repeatable_job
+def export_catalogue(run: Run) -> None:
+    """Write the catalogue for outside tools, as JSON arrays of `base_product` and `variants`. Returns the documents."""
+    written = run.save_result(documents.product_documents(run.read_if_present("catalogue_products")))
+    run.export("catalogue_files", partial(write_json_arrays, written, "document", "position"))
+
+
 @job
 def add_variants(run: Run, catalogue_path: str | None = None) -> None:
     """Apply the new add commands to the catalogue. Returns each command's outcome.
 
     The catalogue is the JSON at `catalogue_path` or else the table. A missing one has no products.
     """
-    catalogue, commands = _dataset(run, "catalogue_products", catalogue_path), new_commands(run, "add")
+    catalogue, commands = _catalogue(run, catalogue_path), new_commands(run, "add")
     outcomes = run.save_result(products.assess_additions(catalogue, commands))
     reason = F.when(F.col("variant_no").isNull(), F.col("outcome"))
     journal.reject_commands(run, outcomes.withColumns({"command": F.lit("add"), "reason": reason}))
@@ -39,7 +51,7 @@ def add_variants(run: Run, catalogue_path: str | None = None) -> None:
 @job
 def update_attributes(run: Run, catalogue_path: str | None = None) -> None:
     """Apply the new update commands to the catalogue. Returns every variant as it is afterwards."""
-    catalogue, commands = _dataset(run, "catalogue_products", catalogue_path), new_commands(run, "update")
+    catalogue, commands = _catalogue(run, catalogue_path), new_commands(run, "update")
     checked = products.with_sku_check(commands, catalogue)
     journal.reject_commands(run, checked.withColumn("reason", F.when(~F.col("is_known_sku"), "unknown_sku")))
     variants = run.save_result(products.patch_variant_attributes(catalogue, commands))
@@ -49,9 +61,9 @@ def update_attributes(run: Run, catalogue_path: str | None = None) -> None:
 @job
 def apply_offers(run: Run, offers_path: str | None = None, catalogue_path: str | None = None) -> None:
     """Set price and stock from the new offer commands. Returns all offers as they are afterwards."""
-    catalogue, commands = _dataset(run, "catalogue_products", catalogue_path), new_commands(run, "offer")
+    catalogue, commands = _catalogue(run, catalogue_path), new_commands(run, "offer")
     journal.reject_commands(run, offers.assess_offers(commands, catalogue))
-    current = run.save_result(offers.upsert_offers(_dataset(run, "offers", offers_path), commands, catalogue))
+    current = run.save_result(offers.upsert_offers(_offers(run, offers_path), commands, catalogue))
     run.replace("offers", current)
     run.export("offers", partial(write_json_documents, current))
 
@@ -77,6 +89,18 @@ def load_inventory_masters(run: Run) -> None:
     journal.reject_commands(run, assessed.withColumns({"command": F.col("kind"), "sku": F.lit(None)}))
 
 
+@repeatable_job
+def look_up_components(run: Run, names_path: str | None = None, column: str = "name") -> None:
+    """Export the component that each name finds: the names in a CSV column at `names_path`, or else all.
+
+    Components that `load_inventory_masters` added are included. An unknown name finds nothing.
+    """
+    directory = inventory.component_directory(run.read_if_present("shop_listings"), run.read("components"))
+    if names_path is not None:
+        directory = directory.join(read_identifiers(run.spark, names_path, column).toDF("name"), "name", "left_semi")
+    run.export("found_components", partial(write_json_documents, run.save_result(directory)))
+
+
 @repeatable_job
 def forecast_component_demand(run: Run) -> None:
     """Forecast each component's weekly demand, and report the backtest's error beside a plain mean's."""
@@ -91,8 +115,31 @@ def _highest_id(name: str, *tables: DataFrame) -> int:
     return max(0, *(table.agg(F.max(name)).first()[0] or 0 for table in tables))
 
 
-def _dataset(run: Run, table: str, json_path: str | None) -> DataFrame:
-    return run.read_if_present(table) if json_path is None else read_json_documents(run.spark, json_path, TABLES[table])
+def _catalogue(run: Run, json_path: str | None) -> DataFrame:
+    if json_path is None:
+        return run.read_if_present("catalogue_products")
+    records = dataset_records(run.spark, "catalogue", json_path)
+    read = materialize(documents.read_products(records))
+    _account_for(run, json_path, read, records, F.col("is_product"), "no_product")
+    return materialize(documents.as_catalogue(read))
+
+
+def _offers(run: Run, json_path: str | None) -> DataFrame:
+    if json_path is None:
+        return run.read("offers")
+    records = dataset_records(run.spark, "offers", json_path)
+    read, has_sku = documents.read_offers(records), F.col("sku").isNotNull()
+    _account_for(run, json_path, read, records, has_sku, "no_sku")
+    return read.where(has_sku).select(*column_types(TABLES["offers"]))
+
+
+def _account_for(run: Run, path: str, read: DataFrame, records: DataFrame, is_usable: Column, reason: str) -> None:
+    """Quarantine the unreadable values and the unusable records. A file of nothing else is of another kind."""
+    if not read.groupBy("file_id").agg(F.bool_or(is_usable).alias("has_any")).where(~F.col("has_any")).isEmpty():
+        raise ValueError(f"{path} holds a file without a single usable record")
+    place = ["kind", "file_id", "record_no"]
+    unusable = records.join(read.where(~is_usable), place, "left_semi").select(*place, F.lit(reason), "record")
+    journal.quarantine(run, read.select(*place, F.inline("unreadable")).union(unusable))
 
 
 def _write_catalogue(run: Run, catalogue: DataFrame) -> None:

@@ -20,12 +20,18 @@ from stallkeeper.sources.warehouse import Run
 
 @job
 def ingest_order_exports(run: Run) -> None:
-    """Make the newly landed exports the `order_export` table. Without new rows the table stays as it is."""
+    """Keep the rows of all landed exports in the `order_export` table. Returns those of the new files.
+
+    The first rows take the place of the source table, and later ones are added to them. So the table
+    does not depend on how often the job runs.
+    """
     files = new_files(run, *order_export.SEPARATORS)
     journal.quarantine(run, order_export.unusable_export_files(files))
     rows = run.save_result(order_export.parse_export_files(files))
-    if not rows.isEmpty():
-        run.replace("order_export", rows)
+    if added := rows.count():
+        earlier = run.cursor("rows") or 0
+        (run.append if earlier else run.replace)("order_export", rows)
+        run.move_cursor("rows", earlier + added)
 
 
 @job

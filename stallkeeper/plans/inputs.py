@@ -29,11 +29,22 @@ def new_calls(run: Run, endpoint: str) -> DataFrame:
 
 def json_files(run: Run, kind: str, path: str | None, id_field: str | None = None) -> DataFrame:
     """The files under `path`, or else the newly landed ones of the kind. What is unusable is quarantined."""
-    found = new_files(run, kind) if path is None else files_at(run.spark, kind, path)
+    found = new_files(run, kind) if path is None else _json_files_at(run.spark, kind, path)
     journal.quarantine_json(run, found, kind, id_field)
     return found
 
 
+def dataset_records(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    """The records of a JSON dataset that a run is going to replace. A missing or empty one has none.
+
+    A file that cannot be read is an error, because the replacement would silently lack its records.
+    """
+    found = _json_files_at(spark, kind, path)
+    if not landed.parse_json_files(found, [kind], str).where(~F.col("verdict").isin("ok", "empty")).isEmpty():
+        raise ValueError(f"{path} holds a file that is neither a JSON array nor JSON Lines")
+    return materialize(landed.unnest_feed_pages(found, kind))
+
+
 def all_files(run: Run, kind: str, path: str | None) -> DataFrame:
     """The files under `path` if one is given, and otherwise every file of the kind that ever landed."""
     if path is None:
@@ -66,6 +77,12 @@ def files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
     )
 
 
+def _json_files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    """Like `files_at`. A kind that is one array may also come as JSON Lines, so a job can read its own export."""
+    found = files_at(spark, kind, path)
+    return found if landed.RECORDS_FIELD[kind] else found.withColumn("body", landed.lines_as_array(F.col("body")))
+
+
 def _beyond_cursor(run: Run, cursor: str, rows: DataFrame, serial_id: str) -> DataFrame:
     """Ids rise in order of arrival. The cursor is published together with the run's tables."""
     seen = run.cursor(cursor)

@@ -26,6 +26,14 @@ def catalogue_variant_list(spark: SparkSession, data: Data) -> DataFrame:
     return products.variant_list(*read_tables(spark, data, "catalogue_products"))
 
 
+def catalogue_round_trip(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Export the catalogue for outside tools, import those files, and return each product's document after that."""
+    warehouse = trial_warehouse(spark, data)
+    if not jobs.export_catalogue(warehouse, as_of).isEmpty():
+        jobs.import_catalogue(warehouse, as_of, path=warehouse.export_location("catalogue_files"))
+    return jobs.export_catalogue(warehouse, as_of)
+
+
 def offer_upsert(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Apply the offer commands, and return each SKU's price and stock."""
     return jobs.apply_offers(trial_warehouse(spark, data), as_of)
@@ -57,6 +65,13 @@ def component_lookup(spark: SparkSession, data: Data) -> DataFrame:
     return inventory.lookup_components(commands, inventory.listed_components(listed))
 
 
+def component_master_directory(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Load the new components, and return the one that each name finds afterwards."""
+    warehouse = trial_warehouse(spark, data)
+    jobs.load_inventory_masters(warehouse, as_of)
+    return jobs.look_up_components(warehouse, as_of)
+
+
 def shop_sku_resolution(spark: SparkSession, data: Data) -> DataFrame:
     """Each order line's canonical variant and base product."""
     return listings.resolve_shop_skus(*_lines_and_listings(spark, data))

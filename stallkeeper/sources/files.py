@@ -18,6 +18,9 @@ _DELIMITED = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# JSON files are read back whole, so they are kept small.
+_RECORDS_PER_FILE = 50_000
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items())
@@ -29,7 +32,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark does not list files of length zero.
     """
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     return files.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
 
@@ -57,24 +60,28 @@ def read_identifiers(spark: SparkSession, path: str, column: str) -> DataFrame:
     return rows.select(exact_column(column).alias("identifier")).where(is_filled("identifier")).distinct()
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The records of one JSON array file, or of a folder of JSON Lines such as jobs write.
-
-    A missing, empty or corrupt input gives no rows.
-    """
-    if not filesystem.exists(spark, path):
-        return empty_frame(spark, schema)
-    return spark.read.json(path, schema, multiLine=filesystem.is_file(spark, path), mode="DROPMALFORMED")
-
-
 def write_json_documents(rows: DataFrame, path: str, keep_nulls: bool = True) -> None:
     """Write rows as JSON Lines into a new folder."""
-    rows.write.option("timeZone", "UTC").json(path, ignoreNullFields=not keep_nulls)
+    rows.write.options(timeZone="UTC", maxRecordsPerFile=_RECORDS_PER_FILE).json(path, ignoreNullFields=not keep_nulls)
 
 
 def write_json_texts(rows: DataFrame, column: str, path: str) -> None:
     """Write a column of JSON texts as JSON Lines into a new folder. In JSON, a bare line break is only layout."""
-    rows.select(F.coalesce(F.regexp_replace(column, r"[\r\n]", " "), F.lit("null"))).write.text(path)
+    lines = rows.select(F.coalesce(F.regexp_replace(column, r"[\r\n]", " "), F.lit("null")))
+    lines.write.options(maxRecordsPerFile=_RECORDS_PER_FILE).text(path)
+
+
+def write_json_arrays(rows: DataFrame, column: str, position: str, path: str) -> None:
+    """Write a column of JSON texts into a new folder, as files that each hold one JSON array.
+
+    `position` must number the rows from 1. The paths of the files sort in that order.
+    """
+    index, last_index = F.col(position) - 1, rows.count() - 1
+    opens = index % _RECORDS_PER_FILE == 0
+    closes = ((index + 1) % _RECORDS_PER_FILE == 0) | (index == last_index)
+    line = F.concat(F.when(opens, "[").otherwise(""), column, F.when(closes, "]").otherwise(","))
+    parts = rows.withColumn("part", F.format_string("%09d", F.floor(index / _RECORDS_PER_FILE))).repartition("part")
+    parts.sortWithinPartitions("part", position).select("part", line).write.partitionBy("part").text(path)
 
 
 def write_delimited(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallkeeper.functions import delimited
 from stallkeeper.functions.columns import evaluate_once, explode_numbered, is_true
 from stallkeeper.functions.documents import Shape, protect_numbers, record, restore_numbers, texts, with_json
-from stallkeeper.functions.text import is_filled
+from stallkeeper.functions.text import is_filled, strip
 
 # The field under which each kind of JSON file keeps its records, or None if it is one array.
 RECORDS_FIELD = {
@@ -21,8 +21,11 @@ RECORDS_FIELD = {
     "label_log": None,
     "manifest_history": None,
     "reply_batch": None,
+    "catalogue": None,
+    "offers": None,
 }
-JSON_KINDS = tuple(RECORDS_FIELD)
+# The kinds that arrive in `landed_files`. The others are only ever given by path.
+JSON_KINDS = tuple(kind for kind in RECORDS_FIELD if kind not in ("catalogue", "offers"))
 
 _RECORDS_PER_RUN = 1000
 
@@ -31,6 +34,12 @@ def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.where(F.col("kind").isin(*kinds))
 
 
+def lines_as_array(body: Column) -> Column:
+    """JSON Lines, such as jobs export, as one JSON array. Text that is blank or opens an array stays as it is."""
+    joined = F.regexp_replace(strip(body), r"\n\s*", ",")
+    return F.when(body.rlike(r"\A\s*+[^\[]"), F.concat(F.lit("["), joined, F.lit("]"))).otherwise(body)
+
+
 def parse_json_files(files: DataFrame, kinds: Sequence[str], shape: Shape) -> DataFrame:
     """The JSON files of some kinds with their `records`, each read as `shape`.
 

@@ -42,7 +42,7 @@ SOURCE_TABLES = {
         happened_at timestamp""",
     "catalogue_products": f"""
         product_no bigint, product_id string, brand string, model string, series string, description string,
-        variants array<{VARIANT}>, variants_before int""",
+        base_image_url string, variants array<{VARIANT}>, variants_before int""",
     "catalogue_commands": """
         command_id bigint, issued_at timestamp, command string, sku string, product_id string, brand string,
         model string, series string, description string, upc string, ram string, storage string,

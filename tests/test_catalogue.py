@@ -1,5 +1,6 @@
 """Staff's commands to the catalogue, the offers and the inventory masters."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -46,7 +47,15 @@ def add_one_by_one(products, commands):
 
 
 def catalogue_of(shop):
-    return records(shop.warehouse.read("catalogue_products").drop("variants_before").orderBy("product_no"))
+    """Whole products, put together from their records."""
+    stored = shop.warehouse.read("catalogue_products").orderBy("product_no", "variants_before")
+    products = {}
+    for part in records(stored.drop("variants_before", "base_image_url")):
+        whole = products.setdefault(part["product_no"], part)
+        if whole is not part:
+            assert whole | {"variants": None} == part | {"variants": None}
+            whole["variants"] += part["variants"]
+    return list(products.values())
 
 
 def test_adding_in_batches_equals_adding_one_by_one(shop, large_data_plans):
@@ -61,20 +70,91 @@ def test_adding_in_batches_equals_adding_one_by_one(shop, large_data_plans):
     assert set(shop.table("rejected_commands", "reason")) == {"invalid", "duplicate_sku", "needs_brand_model"}
 
 
-def test_a_long_variant_list_goes_on_in_further_records(spark, shop, monkeypatch):
-    monkeypatch.setattr("stallkeeper.operators.catalogue.products.VARIANTS_PER_RECORD", 2)
+def test_every_record_of_a_product_with_very_many_variants_names_it(spark, shop):
     add = {"command": "add", "product_id": "p", "brand": "Acme", "model": "One", "ram": "8GB"}
-    for clock, skus in ((NOW, "abc"), (LATER, "cde")):
-        shop.add("catalogue_commands", *({**add, "sku": sku} for sku in skus))
+    for clock, skus in ((NOW, range(1, 10_000)), (LATER, range(9_999, 10_002))):
+        shop.add("catalogue_commands", *({**add, "sku": str(sku)} for sku in skus))
         outcomes = jobs.add_variants(shop.warehouse, clock)
-    assert values(outcomes, "sku", "variant_no") == [("c", None), ("d", 4), ("e", 5)]
+    assert values(outcomes, "variant_no", "sku") == [(None, "9999"), (10_000, "10000"), (10_001, "10001")]
 
-    shop.add("catalogue_commands", {"command": "update", "sku": "e", "ram": "16GB"})
+    shop.add("catalogue_commands", {"command": "update", "sku": "10001", "ram": "16GB"})
     jobs.update_attributes(shop.warehouse, LATER, catalogue_path=shop.warehouse.export_location("catalogue"))
-    written = [(part.get("variants_before"), len(part["variants"])) for part in shop.json_export("catalogue")]
-    assert written == [(None, 2), (2, 2), (4, 1)]
-    listed = values(catalogue.catalogue_variant_list(spark, shop.warehouse), "variant_no", "sku", "brand", "ram")
-    assert listed == [(number, sku, "Acme", "16GB" if sku == "e" else "8GB") for number, sku in enumerate("abcde", 1)]
+    expected = [(number, str(number), "Acme", "16GB" if number > 10_000 else "8GB") for number in range(1, 10_002)]
+    assert expected == [
+        (part["variants_before"] + 1, variant["sku"], part["brand"], variant["attributes"]["ram"])
+        for part in shop.json_export("catalogue")
+        for variant in part["variants"]
+    ]
+    listed = catalogue.catalogue_variant_list(spark, shop.warehouse)
+    assert values(listed, "variant_no", "sku", "brand", "ram") == expected
+
+
+def test_the_exported_catalogue_reads_back_unchanged(shop):
+    odd = OddShop(seed=3)
+    shop.add("catalogue_products", *odd.serial("product_no", 30, odd.product))
+    expected = catalogue_of(shop)
+    jobs.update_attributes(shop.warehouse, NOW)
+    jobs.update_attributes(shop.warehouse, LATER, catalogue_path=shop.warehouse.export_location("catalogue"))
+    assert catalogue_of(shop) == expected and shop.table("quarantine") == []
+
+
+def hand_kept(product):
+    variants = []
+    for stored in filter(None, product["variants"] or []):
+        attributes = {name: value for name, value in (stored["attributes"] or {}).items() if value is not None}
+        variants.append({"sku": stored["sku"], "attributes": attributes, "upc": stored["upc"]})
+        if stored["images"] is not None:
+            variants[-1]["images"] = stored["images"]
+        if stored["barcodes"] is not None:
+            barcodes = variants[-1]["barcodes"] = {}
+            for entry in filter(lambda entry: entry and entry["component"] is not None, stored["barcodes"]):
+                barcodes.pop(entry["component"], None)
+                barcodes[entry["component"]] = entry["barcode"]
+    base = {name: product[name] for name in ("product_id", "brand", "model", "series", "description")}
+    document = json.dumps({"base_product": base, "variants": variants}, separators=(",", ":"), ensure_ascii=False)
+    return product["product_id"], len(variants), document
+
+
+def test_the_round_trip_gives_each_products_hand_kept_document(spark, odd_shop, data_dir):
+    for folder in (odd_shop.source, data_dir / "sf0.01"):
+        stored = records(spark.read.parquet(str(folder / "catalogue_products.parquet")).orderBy("product_no"))
+        expected = [(position, *hand_kept(product)) for position, product in enumerate(stored, 1)]
+        assert values(catalogue.catalogue_round_trip(spark, str(folder))) == expected
+
+
+def test_a_hand_kept_file_can_be_updated_and_a_bad_value_costs_only_itself(shop):
+    base = {"product_id": "p", "brand": "A", "model": "M", "series": None, "description": None, "base_image_url": "u"}
+    variant = {"sku": "S", "attributes": {"ram": "8GB"}, "upc": "1", "barcodes": {"ssd": "B"}}
+    path = shop.file("products.json", [{"base_product": base, "variants": [{**variant, "images": 7}]}, 42])
+    shop.add("catalogue_commands", {"command": "update", "sku": "S", "ram": "16GB"})
+    jobs.update_attributes(shop.warehouse, NOW, catalogue_path=path)
+    (document,) = values(jobs.export_catalogue(shop.warehouse, NOW), "document")
+    assert json.loads(document) == {"base_product": base, "variants": [variant | {"attributes": {"ram": "16GB"}}]}
+    assert shop.table("quarantine", "reason", "content") == [("no_product", "42"), ("unreadable_images", "7")]
+
+
+@pytest.mark.parametrize("content", ['[{"base_product": {"product_id": "p"', [{"sku": "an offer"}]])
+def test_a_file_that_cannot_be_read_never_replaces_the_catalogue(shop, content):
+    shop.add("catalogue_products", {"product_id": "kept"})
+    with pytest.raises(ValueError, match="holds a file"):
+        jobs.add_variants(shop.warehouse, NOW, catalogue_path=shop.file("products.json", content))
+    assert shop.table("catalogue_products", "product_id") == ["kept"]
+
+
+def test_a_bad_value_in_the_offers_costs_only_itself(shop):
+    offers = [{"sku": "a", "price": 1, "stock": 2}, {"sku": "b", "price": 3, "stock": "n/a"}, {"price": 4}]
+    kept = jobs.apply_offers(shop.warehouse, NOW, offers_path=shop.file("offers.json", offers))
+    assert values(kept, "sku", "price", "stock") == [("a", 1, 2), ("b", 3, None)]
+    assert shop.table("quarantine", "reason", "content") == [("no_sku", '{"price":4}'), ("unreadable_stock", "n/a")]
+
+
+def test_a_loaded_component_is_found_by_name_unless_a_listed_one_has_it(shop):
+    shop.add("shop_listings", {"shop_sku": "S", "components": [{"component_id": 7, "name": "RAM"}]})
+    names = ("RAM", "Fan", "Fan", "Lid")
+    shop.add("catalogue_commands", *({"command": "component", "component_name": n, "component_type": n} for n in names))
+    jobs.load_inventory_masters(shop.warehouse, NOW)
+    found = jobs.look_up_components(shop.warehouse, NOW, names_path=shop.file("names.csv", "name\nFan\nRAM\nfan\n"))
+    assert values(found) == [("Fan", 0, 2, None, 2, 9, "Fan", None), ("RAM", 1, 1, 7, None, None, None, None)]
 
 
 def test_a_missing_catalogue_starts_empty_and_its_json_can_be_updated(shop):
@@ -83,9 +163,9 @@ def test_a_missing_catalogue_starts_empty_and_its_json_can_be_updated(shop):
     shop.add("catalogue_commands", add, *updates)
     jobs.add_variants(shop.warehouse, NOW, catalogue_path=str(shop.folder / "missing.json"))
     jobs.update_attributes(shop.warehouse, NOW, catalogue_path=shop.warehouse.export_location("catalogue"))
-    variants = [{"sku": "S", "attributes": {"ram": "16GB"}}]
+    variants, place = [{"sku": "S", "attributes": {"ram": "16GB"}}], {"variants_before": 0}
     assert shop.json_export("catalogue") == [
-        {"product_no": 1, "product_id": "p", "brand": "Acme", "model": "One", "variants": variants}
+        {"product_no": 1, "product_id": "p", "brand": "Acme", "model": "One", "variants": variants, **place}
     ]
     assert shop.table("rejected_commands", "command_id", "reason") == [(3, "unknown_sku")]
 

@@ -90,3 +90,11 @@ def test_landed_exports_become_one_table_by_header_name(shop):
         ("003", None, " 1 Road "),
     ]
     assert shop.table("quarantine", "file_id", "reason") == [(2, "no column 'Order number'")]
+
+
+def test_a_later_run_keeps_the_rows_of_earlier_files(shop):
+    shop.add("order_export", {"order_number": "superseded"})
+    for clock, number in ((NOW, "001"), (LATER, "002")):
+        shop.land("export_csv", f"Order number,Status\n{number},Awaiting shipment\n")
+        jobs.ingest_order_exports(shop.warehouse, clock)
+    assert shop.table("order_export", "order_number") == ["001", "002"]

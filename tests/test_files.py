@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from stallkeeper.plans.inputs import dataset_records
 from stallkeeper.sources import files
 from stallkeeper.sources.schemas import EXPORT_HEADERS
 from tests.shop import values
@@ -37,17 +38,33 @@ def test_delimited_cells_read_back_intact(spark, tmp_path, separator):
     assert values(files.read_order_export(spark, str(tmp_path / "out"), separator), *rows.columns) == values(rows)
 
 
+def read_back(spark, path):
+    found = values(dataset_records(spark, "offers", str(path)), "file_id", "record_no", "record")
+    return [json.loads(text) for *_, text in found]
+
+
 def test_json_documents_read_back_with_or_without_their_nulls(spark, tmp_path):
-    schema = "sku string, price decimal(18,2), images array<string>"
     rows = spark.sql("SELECT 'two\nlines' AS sku, CAST(NULL AS decimal(18,2)) AS price, array('a', NULL) AS images")
-    for keep_nulls in (True, False):
-        folder = tmp_path / str(keep_nulls)
-        files.write_json_documents(rows, str(folder), keep_nulls)
-        assert ("price" in json.loads(next(folder.glob("part-*")).read_text())) == keep_nulls
-        assert values(files.read_json_documents(spark, str(folder), schema)) == values(rows)
+    for keep_nulls, nulls in ((True, {"price": None}), (False, {})):
+        files.write_json_documents(rows, str(tmp_path / str(keep_nulls)), keep_nulls)
+        assert read_back(spark, tmp_path / str(keep_nulls)) == [{"sku": "two\nlines", "images": ["a", None], **nulls}]
+
+
+def test_every_file_of_a_long_list_is_a_json_array(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_RECORDS_PER_FILE", 2)
+    rows = spark.range(23, 0, -1).selectExpr("id", "to_json(struct(id)) AS text")
+    files.write_json_arrays(rows, "text", "id", str(tmp_path / "out"))
+    expected = [{"id": number} for number in range(1, 24)]
+    assert [one for part in sorted(tmp_path.rglob("part-*")) for one in json.loads(part.read_text())] == expected
+    assert read_back(spark, tmp_path / "out") == expected
+
+
+@pytest.mark.parametrize("content", [None, "", " \n", "[]"])
+def test_a_missing_or_empty_json_file_has_no_records(spark, shop, content):
+    assert read_back(spark, shop.folder / "missing.json" if content is None else shop.file("a.json", content)) == []
 
 
-@pytest.mark.parametrize("content", [None, "", "<html>", '[{"sku": "a"}, {"sku": "b'])
-def test_a_missing_empty_or_cut_json_file_has_no_rows(spark, shop, content):
-    path = str(shop.folder / "missing.json") if content is None else shop.file("offers.json", content)
-    assert values(files.read_json_documents(spark, path, "sku string")) == []
+@pytest.mark.parametrize("content", ["<html>", '[{"sku": "a"}, {"sku": "b', '{"sku": "a"}\n{"sku": "b'])
+def test_a_cut_json_file_is_an_error(spark, shop, content):
+    with pytest.raises(ValueError, match="neither a JSON array nor JSON Lines"):
+        read_back(spark, shop.file("offers.json", content))

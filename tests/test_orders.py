@@ -151,6 +151,16 @@ def test_the_pending_list_is_rewritten_only_if_an_order_leaves_it(shop):
     assert shop.table("quarantine", "kind", "reason") == [("label_log", "corrupt")]
 
 
+def test_a_second_run_on_the_rewritten_pending_list_removes_nothing_more(shop):
+    shop.land("label_log", [{"order_id": "A", "tracking_pin": "1"}])
+    listed = shop.file("pending.json", [None, order("A"), order("B"), order("C")])
+    jobs.clear_shipped_orders(shop.warehouse, NOW, pending_path=listed)
+    rewritten = shop.warehouse.export_location("pending_orders")
+    kept = jobs.clear_shipped_orders(shop.warehouse, LATER, pending_path=rewritten)
+    assert values(kept, "order_id") == [None, "B", "C"]
+    assert shop.warehouse.export_location("pending_orders") == rewritten and shop.table("quarantine") == []
+
+
 def test_one_cycle_takes_an_order_all_the_way_whatever_the_times_in_its_history(shop):
     shop.add_orders("pending_acceptance", "timeless", "ahead")
     events = {"timeless": None, "ahead": LATER}
