@@ -19,7 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A parser would read a bare carriage return back as a line feed.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uD800-\uDFFF\uFFFE\uFFFF]"
+_UNFIT_IN_NAME = r"\A(?=[0-9.-]|\Z)|[^A-Za-z0-9_.-]"
 
 
 def escape(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """Weekly demand per component, forecast for purchasing.
 
 A single component's weekly demand is too noisy to show a trend, but the shop's total is not. So
-the total is extended along a straight line, and each component gets its recent share of it.
+the total is extended along a damped line, and each component gets its recent share of it.
 """
 
 from datetime import date, timedelta
@@ -19,8 +19,7 @@ from stallkeeper.operators.orders.documents import explode_order_lines
 from stallkeeper.session import materialize
 
 HORIZON_WEEKS = 4
-_TREND_WEEKS = 16
-_SHARE_HALF_LIFE_WEEKS = 8
+_HALF_LIFE_WEEKS = 8
 
 
 def weekly_demand(orders: DataFrame, listings: DataFrame) -> DataFrame:
@@ -61,26 +60,34 @@ def backtest_errors(forecast: DataFrame) -> DataFrame:
 def _forecast(demand: DataFrame, components: DataFrame, first_week: date) -> DataFrame:
     age = F.col("age")
     past = demand.withColumn("age", (F.datediff(F.lit(first_week), "week") / 7).cast("int")).where(age > 0)
-    weighted = F.sum(F.col("units") * F.pow(0.5, age / _SHARE_HALF_LIFE_WEEKS)).alias("weighted")
-    by_week = F.array(*(or_zero(F.sum(F.when(age == weeks, F.col("units")))) for weeks in range(_TREND_WEEKS, 0, -1)))
-    shop = past.agg(weighted, by_week.alias("by_week")).first()
+    weighted = F.sum(F.col("units") * F.pow(0.5, age / _HALF_LIFE_WEEKS)).alias("weighted")
+    units_by_age = dict(past.groupBy("age").agg(F.sum("units")).collect())
+    shop_weighted = sum(units * 0.5 ** (weeks / _HALF_LIFE_WEEKS) for weeks, units in units_by_age.items())
 
     recent_mean = F.sum(F.when(age <= HORIZON_WEEKS, F.col("units"))) / HORIZON_WEEKS
     levels = components.join(
         past.groupBy("component_id").agg(weighted, recent_mean.alias("mean")), "component_id", "left"
     )
-    share = or_zero("weighted") / (shop.weighted or 1.0)
+    share = or_zero("weighted") / (shop_weighted or 1.0)
     weeks = (
         record(week=first_week + timedelta(weeks=ahead), forecast_units=share * total)
-        for ahead, total in enumerate(_extend_trend(shop.by_week))
+        for ahead, total in enumerate(_extend_trend(units_by_age))
     )
     return levels.select("component_id", or_zero("mean").alias("mean_units"), F.inline(F.array(*weeks)))
 
 
-def _extend_trend(totals: list[int]) -> list[float]:
-    """The next weeks on a line through the weeks since the first sale. A short history gives a flat line."""
-    history = np.trim_zeros(np.array(totals, dtype=float), "f")
-    if history.size == 0:
-        return [0.0] * HORIZON_WEEKS
-    line = np.polyfit(np.arange(history.size), history, deg=1 if history.size >= 2 * HORIZON_WEEKS else 0)
-    return np.polyval(line, history.size + np.arange(HORIZON_WEEKS)).clip(min=0).tolist()
+def _extend_trend(units_by_age: dict[int, int]) -> list[float]:
+    """The next weeks on a line through all weeks since the first sale, of which the recent ones weigh most.
+
+    The slope is damped by how little of the variation it explains, so that a short or noisy history
+    gives a nearly flat line.
+    """
+    ages = np.arange(1, max(units_by_age, default=1) + 1)
+    units, weights = np.array([units_by_age.get(age, 0) for age in ages]), 0.5 ** (ages / _HALF_LIFE_WEEKS)
+    centre, level = np.average(ages, weights=weights), np.average(units, weights=weights)
+    times, deviations = centre - ages, units - level
+    slope = weights @ (times * deviations) / (weights @ times**2 or 1)
+    evidence = max(len(ages) - 2, 0) * weights @ (slope * times) ** 2
+    noise = weights @ (deviations - slope * times) ** 2
+    damped = slope * evidence / (evidence + noise or 1)
+    return (level + damped * (centre + np.arange(HORIZON_WEEKS))).clip(min=0).tolist()

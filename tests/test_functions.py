@@ -137,3 +137,9 @@ def test_json_of_any_shape_becomes_xml(apply):
         "<r><_1_odd_key>&lt;</_1_odd_key><list><item><a>1.5</a></item><item><item>true</item></item>"
         "<item>x</item></list><none></none></r>"
     ]
+
+
+def test_json_of_any_depth_is_all_elements(apply):
+    body = '{"a":[' * 200 + "10.50" + "]}" * 200
+    expected = "<r>" + "<a><item>" * 200 + "10.50" + "</item></a>" * 200 + "</r>"
+    assert apply(lambda value: markup.json_as_xml("r", value), [body, body[:-1], None]) == [expected, None, None]
