@@ -20,6 +20,7 @@ from stallkeeper.plans import (
     fulfillment,
     orders,
     shipping,
+    statuses,
     support,
     upkeep,
 )
@@ -37,6 +38,7 @@ from stallkeeper.streaming.runner import Pace
 JOBS = (
     cycles.order_cycle,
     cycles.courier_cycle,
+    statuses.refresh_current_status,
     orders.import_orders,
     orders.accept_orders,
     orders.migrate_legacy_orders,
@@ -44,7 +46,9 @@ JOBS = (
     orders.build_order_lines,
     shipping.create_postal_labels,
     shipping.update_tracking,
+    shipping.request_followups,
     shipping.create_courier_labels,
+    shipping.follow_up_courier_updates,
     shipping.request_courier_shipments,
     shipping.archive_courier_labels,
     cancellations.request_cancellations,

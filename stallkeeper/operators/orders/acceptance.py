@@ -1,5 +1,7 @@
 """Accepting orders: the request to send, and what the marketplace's answers mean."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from stallkeeper.session import materialize
 ACCEPTED_STATES = ("WAITING_DEBIT_PAYMENT", "SHIPPING")
 CANCELLED_STATE = "CANCELLED"
 
+POLL_PAUSE = timedelta(seconds=60)
+
 
 def acceptance_requests(orders: DataFrame) -> DataFrame:
     """One request per order that accepts all of its lines."""
@@ -29,13 +33,14 @@ def acceptance_outcomes(queue: DataFrame, calls: DataFrame, max_polls: int = 3)
     A refused accept call fails at once. Otherwise the first poll with a settling state decides,
     and `max_polls` polls without one are a failure. Until then the order is pending.
     """
-    accepts = log.first_calls(calls, log.ACCEPT_ORDER, queue)
-    accepts = materialize(accepts.select("order_id", "call_id", "is_success", "status_code"))
+    accepts = log.first_calls(calls, log.ACCEPT_ORDER, queue).withColumnRenamed("called_at", "accept_called_at")
+    accepts = materialize(accepts.select("order_id", "call_id", "is_success", "status_code", "accept_called_at"))
     polls = log.calls_after(calls, log.GET_ORDER_STATUS, accepts.where("is_success"), max_polls)
     state = F.col("last_state")
     polls = with_json(polls, F.when(F.col("is_success"), F.col("response_body")), texts("order_state"))
     polls = polls.withColumn("last_state", F.col("document.order_state"))
-    polled = log.until_decided(polls, state.isin(*ACCEPTED_STATES, CANCELLED_STATE), "last_state").drop("call_id")
+    settles = state.isin(*ACCEPTED_STATES, CANCELLED_STATE)
+    polled = log.until_decided(polls, settles, "last_state", "called_at").drop("call_id")
 
     refused = ~F.col("is_success")
     outcome = (
@@ -56,4 +61,11 @@ def acceptance_outcomes(queue: DataFrame, calls: DataFrame, max_polls: int = 3)
         "last_state",
         details.alias("details"),
         F.array_compact(F.concat(F.array("call_id"), F.coalesce("call_ids", F.array()))).alias("call_ids"),
+        F.nvl2("attempt", "called_at", "accept_called_at").alias("last_called_at"),
     )
+
+
+def status_polls(outcomes: DataFrame) -> DataFrame:
+    """The next poll for each order whose accept call succeeded but whose `acceptance_outcomes` is still pending."""
+    waiting, path = outcomes.where(F.col("outcome") == status.PENDING), fill("/orders/{}", "order_id")
+    return log.followup_requests(waiting, log.GET_ORDER_STATUS, path, F.col("polls_used") + 1, POLL_PAUSE)

@@ -5,6 +5,8 @@ answers that it recorded. One stuck order can own much of the log, so no step ga
 order's calls in one place.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ PROCESS_SHIPMENT = "ProcessShipment"
 
 SERVER_ERROR = 500
 
+# The HTTP method of the endpoints that do not take PUT.
+_METHODS = {GET_ORDER_STATUS: "GET", CREATE_SHIPMENT: "POST", PROCESS_SHIPMENT: "POST"}
+
 
 def effective_status_code(code: ColumnOrName = "status_code") -> Column:
     """A call that got no answer counts as a server error."""
@@ -72,4 +77,22 @@ def until_decided(attempts: DataFrame, decides: Column, *columns: str) -> DataFr
 
 def request_columns(service: str, endpoint: str, path: str | Column, body: Column) -> dict[str, Column]:
     """The columns that all request tables have beside `order_id`."""
-    return {"service": F.lit(service), "endpoint": F.lit(endpoint), "path": F.lit(path), "body": body}
+    return {
+        "service": F.lit(service),
+        "endpoint": F.lit(endpoint),
+        "method": F.lit(_METHODS.get(endpoint, "PUT")),
+        "path": F.lit(path),
+        "body": body,
+        "attempt": F.lit(None).cast("int"),
+        "not_before": F.lit(None).cast("timestamp"),
+    }
+
+
+def followup_requests(waiting: DataFrame, endpoint: str, path: Column, attempt: Column, pause: timedelta) -> DataFrame:
+    """A marketplace request without a body for each order, due a `pause` after the last of its `call_ids`."""
+    request = request_columns(MARKETPLACE, endpoint, path, F.lit(None).cast("string")) | {
+        "attempt": attempt,
+        "not_before": F.timestamp_micros(F.unix_micros("last_called_at") + pause // timedelta(microseconds=1)),
+        "after_call_id": F.array_max("call_ids"),
+    }
+    return waiting.where(F.size("call_ids") > 0).withColumns(request).select("order_id", *request).distinct()

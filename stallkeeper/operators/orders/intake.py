@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import or_zero
+from stallkeeper.functions.documents import texts
 from stallkeeper.functions.text import is_filled
 from stallkeeper.operators.core.joins import narrowed_to, unseen
 from stallkeeper.operators.orders import documents, status
@@ -49,6 +50,19 @@ def import_new_orders(orders: DataFrame, files: DataFrame) -> DataFrame:
     return unseen(feed_orders_awaiting_shipment(files), orders, "order_id")
 
 
+def import_counts(pages: DataFrame, imported: DataFrame) -> DataFrame:
+    """One row: the documents `found`, those that `succeeded` in being `imported`, and those that `failed`.
+
+    A document without an id fails, and an unreadable page counts as one that does. The rest were
+    stored already or do not await shipment.
+    """
+    parsed = landed.parse_json_files(pages, ["orders_page"], texts("order_id"))
+    nameless = F.filter("records", lambda document: ~is_filled(document["order_id"]))
+    found, failed = (or_zero(F.sum(F.coalesce(F.array_size(listed), F.lit(1)))) for listed in ("records", nameless))
+    counts = parsed.agg(found.alias("found"), failed.alias("failed"))
+    return counts.withColumn("succeeded", imported.agg(F.count("*")).scalar())
+
+
 def merge_deliveries(known: DataFrame, delivered: DataFrame, orders: DataFrame) -> DataFrame:
     """Merge a batch of `feed_orders_awaiting_shipment` into what is `known` from earlier batches.
 

@@ -16,7 +16,7 @@ from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.orders import calls as log
 from stallkeeper.operators.orders import documents, status
 from stallkeeper.operators.shipping import export as order_export
-from stallkeeper.operators.shipping.shipments import mark_pin_conflicts
+from stallkeeper.operators.shipping.shipments import carrier, mark_pin_conflicts
 from stallkeeper.session import materialize
 from stallkeeper.settings import Sender
 
@@ -180,6 +180,40 @@ def courier_outcomes(queue: DataFrame, shipments: DataFrame, calls: DataFrame) -
     )
 
 
+def update_outcomes(labelled: DataFrame, calls: DataFrame) -> DataFrame:
+    """What the marketplace has answered since each courier shipment among the `labelled` ones got its label.
+
+    Any success ships the order. Until then, the last refusal is the shipment's failure.
+    """
+    queue = labelled.where(is_filled("tracking_pin") & (carrier() == log.COURIER))
+    queue = materialize(queue.select("shipment_id", "order_id", "tracking_pin"))
+    issued = with_json(log.calls_of(calls, queue, log.PROCESS_SHIPMENT).where("is_success"), "response_body", _RESPONSE)
+    pin = F.get("document.return.shipment.packages", 0)["barcode"].alias("tracking_pin")
+    label_calls = issued.groupBy("order_id", pin).agg(F.min("call_id").alias("label_call_id"))
+    starts = materialize(queue.join(label_calls, ["order_id", "tracking_pin"], "left"))
+
+    answers = lookup_join(log.calls_to(calls, log.SHIP_WITH_TRACKING), starts, "order_id")
+    refusal = F.struct("call_id", log.effective_status_code().alias("status_code"))
+    answered = (
+        answers.where(~is_true(F.col("call_id") <= F.col("label_call_id")))
+        .groupBy("shipment_id")
+        .agg(F.min(F.when(F.col("is_success"), F.col("call_id"))).alias("success_id"), F.max(refusal).alias("last"))
+    )
+    failure = F.when(F.col("success_id").isNull(), F.col("last"))
+    call_id = F.coalesce("success_id", failure["call_id"])
+    outcome = F.when(call_id.isNull(), status.PENDING).when(failure.isNull(), status.SHIPPED).otherwise(UPDATE_FAILED)
+    verb = F.when(outcome == UPDATE_FAILED, "refused").when(outcome == status.SHIPPED, "has")
+    return queue.join(answered, "shipment_id", "left").select(
+        *queue.columns,
+        outcome.alias("outcome"),
+        call_id.alias("call_id"),
+        failure["status_code"].alias("status_code"),
+        F.when(outcome == status.SHIPPED, status.SHIPPED).otherwise(status.LABEL_CREATED).alias("status_after"),
+        fill("The marketplace {} courier label {}.", verb, "tracking_pin").alias("details"),
+        F.array_compact(F.array(call_id)).alias("call_ids"),
+    )
+
+
 def issued_labels(outcomes: DataFrame) -> DataFrame:
     """The `courier_outcomes` that have a label, with the columns of a stored label and of a new shipment."""
     columns = {

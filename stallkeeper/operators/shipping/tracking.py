@@ -1,5 +1,7 @@
 """Telling the marketplace a shipment's tracking number."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def tracking_requests(shipments: DataFrame, endpoint: str = log.UPDATE_TRACKING)
 
 def tracking_outcomes(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """The outcome of each queued shipment: shipped once the tracking update and then the ship call succeed."""
-    answer = F.struct("call_id", "endpoint", "is_success", log.effective_status_code().alias("status_code"))
+    code = log.effective_status_code().alias("status_code")
+    answer = F.struct("call_id", "endpoint", "is_success", "called_at", code)
     updates = materialize(
         log.first_calls(calls, log.UPDATE_TRACKING, queue).select("order_id", "call_id", answer.alias("update"))
     )
@@ -57,4 +60,11 @@ def tracking_outcomes(queue: DataFrame, calls: DataFrame) -> DataFrame:
         failure["status_code"].alias("status_code"),
         details.alias("details"),
         F.array_compact(F.array("update.call_id", "mark.call_id")).alias("call_ids"),
+        last_step["called_at"].alias("last_called_at"),
     )
+
+
+def ship_requests(outcomes: DataFrame) -> DataFrame:
+    """The call that marks an order shipped, for each of the `tracking_outcomes` that waits for nothing else."""
+    waiting, path = outcomes.where(F.col("outcome") == status.PENDING), fill("/orders/{}/ship", "order_id")
+    return log.followup_requests(waiting, log.MARK_AS_SHIPPED, path, F.lit(1), timedelta(0))

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from stallkeeper.functions.times import in_utc
-from stallkeeper.sources.warehouse import Warehouse
+from stallkeeper.sources.warehouse import Commit, Warehouse
 
 
 class Job:
@@ -25,6 +25,10 @@ class Job:
         run_id = self._run_id(warehouse, as_of, options) if self._once else None
         return warehouse.execute(self.name, run_id, as_of, functools.partial(self._work, **options))
 
+    def commit(self, warehouse: Warehouse, as_of: datetime, **options) -> Commit | None:
+        """The state of the warehouse right after this run, if it has finished."""
+        return warehouse.commit_of(self.name, self._run_id(warehouse, as_of, options))
+
     def _run_id(self, warehouse: Warehouse, as_of: datetime, options: dict) -> str:
         arguments = inspect.signature(self._work).bind(None, **options)
         arguments.apply_defaults()

@@ -10,6 +10,7 @@ from stallkeeper.operators.core.joins import having_key_in, unseen
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.operators.orders import status
 from stallkeeper.operators.orders.calls import effective_status_code
+from stallkeeper.plans.statuses import history_tail, possibly_current_events
 from stallkeeper.sources import landed
 from stallkeeper.sources.warehouse import Run
 
@@ -20,11 +21,10 @@ def append_status_events(run: Run, events: DataFrame, order: Sequence[str] = ("o
     An event is stamped with the run's clock, unless its order already has one that counts as
     later: a time ahead of the clock, or no time at all. It then takes that time, and wins by its id.
     """
-    history = run.read_if_present("order_status_history")
     is_ahead = F.col("changed_at").isNull() | (F.col("changed_at") > instant(run.as_of))
-    ahead = status.latest_status(history.where(is_ahead), ("changed_at",))
+    ahead = status.latest_status(possibly_current_events(run).where(is_ahead), ("changed_at",))
     changed_at = F.when(F.col("events").isNull(), instant(run.as_of)).otherwise(F.col("changed_at"))
-    numbered = with_serial_ids(events, "history_id", list(order), history)
+    numbered = with_serial_ids(events, "history_id", list(order), history_tail(run))
     rows = numbered.select("history_id", "order_id", "status", "notes").join(ahead, "order_id", "left")
     run.append("order_status_history", rows.withColumn("changed_at", changed_at))
 

@@ -11,6 +11,7 @@ from stallkeeper.operators.orders import acceptance, documents, intake, legacy,
 from stallkeeper.plans import journal
 from stallkeeper.plans.inputs import all_json_files, json_files
 from stallkeeper.plans.jobs import job, repeatable_job
+from stallkeeper.plans.statuses import events_for_queue
 from stallkeeper.session import materialize
 from stallkeeper.sources.files import write_json_texts
 from stallkeeper.sources.warehouse import Run
@@ -24,7 +25,7 @@ def import_orders(run: Run, pages_path: str | None = None) -> None:
     pages = json_files(run, "orders_page", pages_path, id_field="order_id")
     imported = run.save_result(intake.import_new_orders(run.read_if_present("shop_orders"), pages))
     run.append("shop_orders", imported.withColumns(dict.fromkeys(("created_at", "updated_at"), instant(run.as_of))))
-    journal.append_run_summary(run, imported, succeeded=F.lit(True), failed=F.lit(False))
+    run.append("run_summaries", journal.stamped(run, intake.import_counts(pages, imported)))
     mark_imported(run, imported)
 
 
@@ -34,12 +35,19 @@ def mark_imported(run: Run, orders: DataFrame) -> None:
     journal.append_status_events(run, orders.select("order_id").withColumns(event))
 
 
+def acceptance_queue(run: Run) -> DataFrame:
+    return status.orders_pending_acceptance(run.read("shop_orders"), events_for_queue(run, status.PENDING_ACCEPTANCE))
+
+
 @job
 def accept_orders(run: Run, max_polls: int = 3) -> None:
-    """Request acceptance of every pending order, and record the outcomes that the answers so far decide."""
-    queue = status.orders_pending_acceptance(run.read("shop_orders"), run.read("order_status_history"))
-    requests = run.replace_and_read("acceptance_requests", acceptance.acceptance_requests(queue))
+    """Request acceptance of every pending order, and record the outcomes that the answers so far decide.
+
+    An order that the marketplace has taken but not yet confirmed gets its next status poll.
+    """
+    requests = run.replace_and_read("acceptance_requests", acceptance.acceptance_requests(acceptance_queue(run)))
     outcomes = run.save_result(acceptance.acceptance_outcomes(requests, run.read("api_calls"), max_polls))
+    run.append("acceptance_requests", acceptance.status_polls(outcomes))
 
     has_failed = F.col("outcome") == status.ACCEPTANCE_FAILED
     journal.append_call_audit(run, outcomes, requests)

@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from stallkeeper.functions.columns import explode_numbered
 from stallkeeper.functions.text import fill
 from stallkeeper.operators.core.joins import unseen
+from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import with_serial_ids
+from stallkeeper.operators.orders import acceptance, status
 from stallkeeper.operators.orders import calls as log
-from stallkeeper.operators.orders import status
 from stallkeeper.operators.shipping import courier, postal, shipments, tracking
 from stallkeeper.plans import journal
 from stallkeeper.plans.inputs import new_calls
 from stallkeeper.plans.jobs import job, repeatable_job
+from stallkeeper.plans.orders import acceptance_queue
+from stallkeeper.plans.statuses import events_for_queue
 from stallkeeper.session import materialize
 from stallkeeper.settings import Sender
 from stallkeeper.sources.warehouse import Run
 
 TRACKING_PROCESS = "TrackingUpdate"
 COURIER_PROCESS = "CourierLabelCreation"
+PIN_PROCESS = "TrackingPinAssignment"
 
 
 @job
@@ -47,17 +51,23 @@ def create_postal_labels(run: Run, sender: Sender = Sender(), max_attempts: int
     labels = materialize(shipments.mark_pin_conflicts(decided, run.read_if_present("shipments")))
     conflicts = labels.where("pin_conflict")
     journal.quarantine_once(run, conflicts, "postal_label", "pin_in_use", key="order_id", content="tracking_pin")
+    explained = conflicts.withColumn("details", fill("Pin {} is in use, so this shipment has none.", "tracking_pin"))
+    journal.append_failures(run, explained, PIN_PROCESS, queue, "raw_order_data")
     _insert_shipments(run, labels)
 
 
 @job
 def update_tracking(run: Run) -> None:
-    """Report the tracking number of every labelled shipment, and record which orders are now shipped."""
-    queue = materialize(status.shipments_awaiting_tracking(run.read("shipments"), run.read("order_status_history")))
+    """Report the tracking number of every labelled shipment, and record which orders are now shipped.
+
+    Once the marketplace has taken the number, the request to mark the order shipped follows.
+    """
+    queue = _labelled_shipments(run)
     requests = tracking.tracking_requests(queue)
     run.replace("tracking_requests", requests)
 
     outcomes = run.save_result(tracking.tracking_outcomes(queue, run.read("api_calls")))
+    run.append("tracking_requests", tracking.ship_requests(outcomes))
     has_failed = F.col("outcome") == status.TRACKING_FAILED
     journal.append_call_audit(run, outcomes, requests)
     journal.append_failures(run, outcomes.where(has_failed), TRACKING_PROCESS, requests)
@@ -65,6 +75,21 @@ def update_tracking(run: Run) -> None:
     journal.append_outcome_events(run, outcomes)
 
 
+@repeatable_job
+def request_followups(run: Run, max_polls: int = 3) -> None:
+    """Add the status polls and ship requests that are now due to the request tables. Returns all that are due.
+
+    It records no outcome, so it can run between two cycles as often as answers come in.
+    """
+    calls, waiting = run.read("api_calls"), materialize(acceptance_queue(run).select("order_id"))
+    polls = acceptance.status_polls(acceptance.acceptance_outcomes(waiting, calls, max_polls))
+    marks = tracking.ship_requests(tracking.tracking_outcomes(_labelled_shipments(run), calls))
+    due = run.save_result(polls.unionByName(marks))
+    for endpoint, table in ((log.GET_ORDER_STATUS, "acceptance_requests"), (log.MARK_AS_SHIPPED, "tracking_requests")):
+        listed = run.read(table)
+        run.append(table, unseen(due.where(F.col("endpoint") == endpoint), listed, ["order_id", "endpoint", "attempt"]))
+
+
 @job
 def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
     """Request a courier label for every shippable order, store label and shipment, and mark it shipped."""
@@ -88,6 +113,25 @@ def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
     _insert_shipments(run, labels)
 
 
+@job
+def follow_up_courier_updates(run: Run) -> None:
+    """Mark courier orders shipped whose marketplace answer came only after the run that stored their label.
+
+    The update is requested again for the orders that are still not shipped.
+    """
+    outcomes = run.save_result(courier.update_outcomes(_labelled_shipments(run), run.read("api_calls")))
+    by_courier = outcomes.withColumn("label_url", F.lit(None).cast("string"))
+    requests = tracking.tracking_requests(by_courier, log.SHIP_WITH_TRACKING)
+    is_shipped, has_failed = F.col("outcome") == status.SHIPPED, F.col("outcome") == courier.UPDATE_FAILED
+    run.replace("courier_followup_requests", requests.where(~is_shipped))
+
+    per_order = first_per_key(outcomes, "order_id", ~is_shipped, "shipment_id")
+    journal.append_call_audit(run, outcomes, requests)
+    journal.append_failures(run, per_order.where(has_failed), COURIER_PROCESS, requests)
+    journal.append_run_summary(run, outcomes, is_shipped, has_failed)
+    journal.append_outcome_events(run, per_order.where(is_shipped))
+
+
 @repeatable_job
 def request_courier_shipments(run: Run, sender: Sender = Sender()) -> None:
     """Write the courier requests for shippable orders and for export rows, without deciding any outcome."""
@@ -116,7 +160,12 @@ def store_courier_answers(run: Run, answers: DataFrame, labels: DataFrame) -> No
 
 def _shippable_orders(run: Run) -> DataFrame:
     orders = run.read("shop_orders").select("order_id", "raw_order_data")
-    return status.shippable_orders(orders, run.read("order_status_history"), run.read_if_present("shipments"))
+    return status.shippable_orders(orders, events_for_queue(run, status.ACCEPTED), run.read_if_present("shipments"))
+
+
+def _labelled_shipments(run: Run) -> DataFrame:
+    events = events_for_queue(run, status.LABEL_CREATED)
+    return materialize(status.shipments_awaiting_tracking(run.read("shipments"), events))
 
 
 def _insert_shipments(run: Run, labels: DataFrame) -> None:

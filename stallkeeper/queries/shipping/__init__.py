@@ -44,7 +44,13 @@ def unused_postal_labels(spark: SparkSession, data: Data) -> DataFrame:
 
 def tracking_update_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Report the labelled shipments to the marketplace, and return each one's outcome."""
-    return jobs.update_tracking(trial_warehouse(spark, data), as_of).drop("details", "call_ids")
+    return jobs.update_tracking(trial_warehouse(spark, data), as_of).drop("details", "call_ids", "last_called_at")
+
+
+def followup_request_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Write the status polls and mark-as-shipped requests that come next, and return them."""
+    due = jobs.request_followups(trial_warehouse(spark, data), as_of)
+    return due.select("order_id", "endpoint", "method", "path", "attempt", "after_call_id", "not_before")
 
 
 def tracking_requests(spark: SparkSession, data: Data) -> DataFrame:
@@ -61,6 +67,11 @@ def courier_label_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT
     )
 
 
+def courier_update_followup(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Mark labelled courier orders shipped by the marketplace's later answers, and return each one's outcome."""
+    return jobs.follow_up_courier_updates(trial_warehouse(spark, data), as_of).drop("details", "call_ids")
+
+
 def courier_cycle_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Import new orders, label everything shippable with the courier, and return each order's outcome."""
     return courier_cycle(trial_warehouse(spark, data), as_of).report

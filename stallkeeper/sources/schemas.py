@@ -59,7 +59,10 @@ SOURCE_TABLES = {
 # The source tables that keep growing. The others are only the state from which the jobs start.
 FEED_TABLES = ("ledger_entries", "api_calls", "scan_events", "catalogue_commands", "landed_files")
 
-_REQUESTS = "order_id string, service string, endpoint string, path string, body string"
+# A request that follows up on an answer has an `attempt`. It is to be sent once, and `not_before` that time.
+_REQUESTS = """
+    order_id string, service string, endpoint string, method string, path string, body string, attempt int,
+    not_before timestamp"""
 
 # The tables that only jobs write.
 JOB_TABLES = {
@@ -68,9 +71,11 @@ JOB_TABLES = {
     "tracking_requests": _REQUESTS,
     "courier_requests": _REQUESTS,
     "courier_tracking_requests": _REQUESTS,
+    "courier_followup_requests": _REQUESTS,
     "export_courier_requests": _REQUESTS,
     "cancellation_requests": """
         shipment_id bigint, order_id string, void_url string, refund_url string, refund_body string""",
+    "current_status": "order_id string, status string, changed_at timestamp, history_id bigint",
     "call_audit": """
         call_id bigint, service string, endpoint string, related_id string, request_payload string,
         response_body string, status_code int, is_success boolean, called_at timestamp, job string,
@@ -140,6 +145,7 @@ TABLES = {**SOURCE_TABLES, **JOB_TABLES}
 KEYS = {
     "shop_orders": ["order_id"],
     "shipments": ["shipment_id"],
+    "current_status": ["order_id"],
     "support_messages": ["message_id"],
     "support_conversations": ["thread_id"],
     "order_deliveries": ["order_id"],

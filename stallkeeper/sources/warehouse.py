@@ -220,9 +220,9 @@ class Run:
             raise LookupError(f"No run has written {name} yet")
         return self.warehouse.path(self._start.exports[name])
 
-    def cursor(self, name: str) -> int | None:
-        """How far earlier runs of this job have read an input."""
-        return self._start.cursors.get(f"{self.job}/{name}")
+    def cursor(self, name: str, of_job: str | None = None) -> int | None:
+        """How far earlier runs of this job, or of another one, have read an input."""
+        return self._start.cursors.get(f"{of_job or self.job}/{name}")
 
     def move_cursor(self, name: str, position: int) -> None:
         self._changes.cursors[f"{self.job}/{name}"] = position

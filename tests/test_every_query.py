@@ -6,7 +6,7 @@ from stallkeeper.queries import all_queries, sql_of
 from tests.shop import Shop
 from tests.side_by_side import for_selected_queries
 
-ROWS_OF_ZEROS = {"tax_summary": 1, "run_summary": 2}
+ROWS_OF_ZEROS = {"tax_summary": 1, "run_summary": 3}
 
 
 def each_of(queries):

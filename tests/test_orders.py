@@ -194,6 +194,16 @@ def test_a_failed_stage_is_reported_and_the_next_still_runs(spark, shop):
     assert cycle.failed_stages == ["import_orders"]
     assert values(cycle.report, "order_id", "status_after") == [("A", "label_created")]
     assert shop.table("process_failures", "related_id", "process_name") == [("import_orders", "Cycle")]
+    assert ("import_orders", 0, 1) in shop.table("run_summaries", "job", "succeeded", "failed")
+
+
+def test_the_import_summary_counts_delivered_inserted_and_rejected_documents(shop):
+    shop.add_orders("shipped", "stored")
+    shop.land("orders_page", {"orders": [order("new"), order("stored"), order(None)]})
+    jobs.import_orders(shop.warehouse, NOW)
+    shop.land("orders_page", "<html>", {"orders": []})
+    jobs.import_orders(shop.warehouse, LATER)
+    assert shop.table("run_summaries") == [("import_orders", NOW, 3, 1, 1), ("import_orders", LATER, 1, 0, 1)]
 
 
 def test_buyer_estimates_are_close_to_the_exact_counts(spark, data_dir, odd_shop):

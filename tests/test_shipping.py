@@ -108,6 +108,7 @@ def test_every_decided_order_gets_one_postal_shipment(shop):
     assert [(name, json.loads(body)) for name, body in failures] == [
         ("ShippingLabelCreation", order("unlucky")),
         ("ShippingLabelValidation", order("wrong")),
+        ("TrackingPinAssignment", order("reused")),
     ]
     assert shop.table("quarantine", "record_key", "reason") == [("empty", "no_lines"), ("reused", "pin_in_use")]
 
@@ -133,7 +134,10 @@ def test_tracking_names_the_step_that_failed(shop):
         ("TrackingUpdate", "MarkAsShipped failed with status 400."),
         ("TrackingUpdate", "UpdateTracking failed with status 500."),
     ]
-    assert shop.table("tracking_requests", "body") == ['{"carrier_code":"CPCL","tracking_number":"early_mark"}']
+    assert shop.table("tracking_requests", "path", "body") == [
+        ("/orders/early_mark/ship", None),
+        ("/orders/early_mark/tracking", '{"carrier_code":"CPCL","tracking_number":"early_mark"}'),
+    ]
     assert shop.table("call_audit", "call_id") == [2, 3, 4, 5, 6, 8]
 
 
