@@ -38,6 +38,7 @@ from stallkeeper.streaming.runner import Pace
 JOBS = (
     cycles.order_cycle,
     cycles.courier_cycle,
+    cycles.support_cycle,
     statuses.refresh_current_status,
     orders.import_orders,
     orders.accept_orders,
@@ -59,6 +60,7 @@ JOBS = (
     accounting.analyse_settlement,
     accounting.summarize_taxes,
     accounting.ingest_ledger_files,
+    accounting.settle_ledger_files,
     accounting.land_transactions,
     accounting.analyse_feed_settlement,
     accounting.train_refund_risk,
@@ -66,10 +68,12 @@ JOBS = (
     support.sync_messages,
     support.merge_customer_directory,
     support.send_auto_replies,
+    support.dispatch_reply_decisions,
     support.post_staff_replies,
     support.answer_status_questions,
     support.train_intent_triage,
     support.triage_messages,
+    support.answer_open_questions,
     catalogue.import_catalogue,
     catalogue.export_catalogue,
     catalogue.add_variants,
@@ -79,6 +83,7 @@ JOBS = (
     catalogue.look_up_components,
     catalogue.forecast_component_demand,
     fulfillment.replay_packing_sessions,
+    fulfillment.post_component_usage,
     upkeep.land_files,
     upkeep.audit_landed_json,
     upkeep.check_constraints,

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from stallkeeper.functions.money import parse_amount
 from stallkeeper.functions.text import is_filled
 from stallkeeper.functions.times import parse_ledger_time
+from stallkeeper.operators.core.joins import lookup_join, narrowed_to
+from stallkeeper.session import materialize
 from stallkeeper.sources import landed
 from stallkeeper.sources.schemas import LEDGER_HEADERS
 
@@ -28,13 +30,26 @@ def parse_ledger(raw: DataFrame) -> DataFrame:
     return with_amounts(raw.where(is_given("order_id")))
 
 
+def ledger_file_records(files: DataFrame) -> DataFrame:
+    """Every record of the landed ledger downloads as text, and whether it `fits` the 11 columns."""
+    records = landed.records_by_position(landed.of_kind(files, "ledger_csv"), list(LEDGER_HEADERS))
+    return records.withColumn("fits", F.col("width") == len(LEDGER_HEADERS)).drop("width")
+
+
+def find_copies(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each file's `digest`, and the earlier file, among these or the `loaded` ones, that it is a `copy_of`."""
+    digests = materialize(files.select("file_id", F.sha2("body", 256).alias("digest")))
+    firsts = digests.unionByName(narrowed_to(loaded, digests, "digest")).groupBy("digest").min("file_id")
+    compared = lookup_join(digests, firsts.toDF("digest", "first_id"), "digest", "left")
+    return compared.select("file_id", "digest", F.nullif("first_id", "file_id").alias("copy_of"))
+
+
 def parse_ledger_files(files: DataFrame) -> DataFrame:
     """Every record of the landed ledger downloads with its 11 columns typed, and its first `problem`.
 
     Cells cannot be told apart in a record of the wrong width, so it keeps only its raw `record`.
     """
-    records = landed.records_by_position(landed.of_kind(files, "ledger_csv"), list(LEDGER_HEADERS))
-    fits = F.col("width") == len(LEDGER_HEADERS)
+    records, fits = ledger_file_records(files), F.col("fits")
     cells = records.withColumns({column: F.when(fits, F.col(column)) for column in LEDGER_HEADERS})
     typed = cells.withColumns(
         {
@@ -51,4 +66,4 @@ def parse_ledger_files(files: DataFrame) -> DataFrame:
         .when(F.col("amount").isNull(), "bad_amount")
         .when(F.col("created_at").isNull(), "bad_time")
     )
-    return typed.withColumn("problem", problem).drop("creation_date", "width")
+    return typed.withColumn("problem", problem).drop("creation_date", "fits")

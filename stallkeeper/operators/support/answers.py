@@ -52,6 +52,17 @@ def order_status_answers(messages: DataFrame, history: DataFrame, shipments: Dat
     )
 
 
+def automatic_answers(questions: DataFrame, history: DataFrame, shipments: DataFrame) -> DataFrame:
+    """`with_order_facts` for triaged questions, of which only those surely about the order's status get a reply.
+
+    A label by hand, in `intent`, goes before the model's `route`.
+    """
+    is_automatic = F.coalesce(F.col("intent") == STATUS_INQUIRY, F.col("route") == "automatic")
+    answer = F.when(is_automatic, F.col("answer")).otherwise(HAND_TO_PERSON)
+    reply = F.when(is_automatic, F.col("reply"))
+    return with_order_facts(questions, history, shipments).withColumns({"answer": answer, "reply": reply})
+
+
 def reply_drafts(
     messages: DataFrame, matches: DataFrame, orders: DataFrame, history: DataFrame, shipments: DataFrame
 ) -> DataFrame:

@@ -14,11 +14,13 @@ from stallkeeper.operators.support.messages import TECHNICIAN, is_from_customer,
 from stallkeeper.session import materialize
 from stallkeeper.sources import landed
 
-# The sender ids of the robot, and of staff replies that name no sender.
-ROBOT_ID, DEFAULT_STAFF_ID = "auto_reply_bot", "tech_01"
+# The sender ids of canned replies, of answers about an order's status, and of staff replies that name no sender.
+ROBOT_ID, ASSISTANT_ID, DEFAULT_STAFF_ID = "auto_reply_bot", "status_assistant", "tech_01"
 
 # The states of a scheduled reply.
 DUE, WAITING, NOT_NEEDED = "due", "waiting", "not_needed"
+# The outcome of a due reply that nothing holds back.
+SENT = "sent"
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -29,13 +31,7 @@ def auto_reply_candidates(messages: DataFrame, as_of: datetime, delay: timedelta
     A thread gets template 1 first. It gets template 2 in a later run if the customer wrote at
     least twice, and nothing after that.
     """
-    threads = messages.groupBy("thread_id").agg(
-        of_last_person_message(is_from_customer()).alias("is_unread"),
-        F.count_if(~is_from_person()).alias("auto_replies"),
-        F.count_if(is_from_customer()).alias("customer_messages"),
-        F.max(F.when(is_from_customer(), F.col("sent_at"))).alias("last_customer_at"),
-        *_thread_fields(),
-    )
+    threads = _reply_facts(messages)
     sent = F.col("auto_replies")
     template = F.when(sent == 0, 1).when((sent == 1) & (F.col("customer_messages") >= 2), 2)
     waiting = threads.where(F.col("is_unread") & (F.col("last_customer_at") <= instant(as_of - delay)))
@@ -45,6 +41,24 @@ def auto_reply_candidates(messages: DataFrame, as_of: datetime, delay: timedelta
     )
 
 
+def judge_decisions(decisions: DataFrame, messages: DataFrame, as_of: datetime, delay: timedelta) -> DataFrame:
+    """The `outcome` of each due decision against its thread as it stands, and `sent_at` if it is to be sent.
+
+    A second template waits for the first, and both wait while the customer's last message is
+    fresh. So a thread gets at most one reply per run, and no template twice.
+    """
+    sent, template = F.col("auto_replies"), F.col("template")
+    outcome = (
+        F.when(sent >= template, "already_sent")
+        .when(~F.col("is_unread"), "answered")
+        .when((template > sent + 1) | (F.col("last_customer_at") > instant(as_of - delay)), "deferred")
+        .otherwise(SENT)
+    )
+    judged = decisions.join(_reply_facts(messages), "thread_id").withColumn("outcome", outcome)
+    sent_at = F.when(F.col("outcome") == SENT, instant(as_of)).alias("sent_at")
+    return judged.select("thread_id", "template", "due_at", "outcome", sent_at, "order_id", "subject")
+
+
 def staff_replies(files: DataFrame, messages: DataFrame, as_of: datetime) -> DataFrame:
     """Every record of the reply batches with its `outcome`, and its number in the thread if it is posted."""
     batches = landed.unnest_feed_pages(files, "reply_batch", texts("thread_id", "sender_id", "body"))
@@ -133,5 +147,15 @@ def reply_state(as_of: datetime) -> Column:
     )
 
 
+def _reply_facts(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("thread_id").agg(
+        of_last_person_message(is_from_customer()).alias("is_unread"),
+        F.count_if(~is_from_person()).alias("auto_replies"),
+        F.count_if(is_from_customer()).alias("customer_messages"),
+        F.max(F.when(is_from_customer(), F.col("sent_at"))).alias("last_customer_at"),
+        *_thread_fields(),
+    )
+
+
 def _thread_fields() -> list[Column]:
     return [F.min_by(column, "message_id").alias(column) for column in ("order_id", "subject")]

@@ -1,9 +1,12 @@
-"""The job that replays the packing benches' requests."""
+"""Jobs that replay the packing benches' requests and book what was packed."""
 
 from pyspark.sql import functions as F
 
-from stallkeeper.operators.fulfillment import sessions
+from stallkeeper.operators.catalogue.inventory import component_demand
+from stallkeeper.operators.core.joins import having_key_in, unseen
+from stallkeeper.operators.fulfillment import sessions, usage
 from stallkeeper.operators.fulfillment.work_orders import order_requirements
+from stallkeeper.operators.orders.documents import explode_order_lines
 from stallkeeper.plans.jobs import repeatable_job
 from stallkeeper.session import materialize
 from stallkeeper.sources.warehouse import Run
@@ -18,3 +21,27 @@ def replay_packing_sessions(run: Run) -> None:
     )
     run.replace("finalized_sessions", answers.where(F.col("result") == "finalized"))
     run.replace("open_sessions", sessions.open_sessions(answers, requirements))
+
+
+@repeatable_job
+def post_component_usage(run: Run) -> None:
+    """Book the components of the newly packed orders as withdrawals. Returns all withdrawals with running totals.
+
+    An order keeps the units that it was booked with, even if a bill of materials changes later. Its
+    place in the running totals follows the benches' requests, however late these arrive.
+    """
+    orders, events, listings = map(run.read, ("shop_orders", "scan_events", "shop_listings"))
+    requirements = materialize(order_requirements(orders, run.read("catalogue_products")))
+    answers = sessions.classify_scans(sessions.distinct_requests(events), requirements)
+    packed = materialize(usage.packed_orders(answers, events))
+
+    earlier = run.read("component_withdrawals").select("order_id", "component_id", "units")
+    unbooked = materialize(unseen(packed, earlier, "order_id"))
+    lines = explode_order_lines(having_key_in(orders, unbooked, "order_id"))
+    lines = materialize(lines.select("order_id", "line_no", "sku", "quantity"))
+    run.replace("unbooked_lines", usage.unbooked_lines(lines, listings))
+
+    units = earlier.unionByName(component_demand(lines, listings).drop("lines"))
+    booked = run.save_result(usage.with_running_totals(materialize(units.join(packed, "order_id"))))
+    run.replace("component_withdrawals", booked)
+    run.replace("component_usage", booked.groupBy("component_id").agg(F.sum("units").alias("units")))

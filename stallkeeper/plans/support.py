@@ -15,6 +15,7 @@ from stallkeeper.operators.support import answers, intents, messages, replies
 from stallkeeper.plans import journal
 from stallkeeper.plans.inputs import json_files
 from stallkeeper.plans.jobs import job, repeatable_job
+from stallkeeper.plans.statuses import possibly_current_events
 from stallkeeper.session import materialize
 from stallkeeper.settings import AutoReplies
 from stallkeeper.sources.files import write_json_documents
@@ -42,9 +43,18 @@ def merge_customer_directory(run: Run, pages_path: str | None = None) -> None:
 def send_auto_replies(run: Run, auto_replies: AutoReplies = AutoReplies()) -> None:
     """Send the first or second canned reply to customers who have waited too long. Their threads stay unread."""
     due = run.save_result(replies.auto_reply_candidates(run.read("support_messages"), run.as_of, auto_replies.delay))
-    body = F.when(F.col("template") == 1, auto_replies.first_text).otherwise(auto_replies.second_text)
-    canned = due.withColumns({"body": body, "sender_id": F.lit(replies.ROBOT_ID)})
-    _queue_outbound(run, _append_messages(run, replies.as_messages(canned, messages.AUTO_REPLY), ["thread_id"]))
+    _send_canned(run, due, auto_replies)
+
+
+@job
+def dispatch_reply_decisions(run: Run, auto_replies: AutoReplies = AutoReplies()) -> None:
+    """Send the canned replies that the auto reply stream found due. Returns the outcome of every due decision.
+
+    One that was sent before, by this job or by `send_auto_replies`, or that a person has overtaken, is skipped.
+    """
+    due = run.read("reply_decisions").where(replies.reply_state(run.as_of) == replies.DUE)
+    judged = run.save_result(replies.judge_decisions(due, run.read("support_messages"), run.as_of, auto_replies.delay))
+    _send_canned(run, judged.where(F.col("outcome") == replies.SENT), auto_replies)
 
 
 @job
@@ -89,6 +99,28 @@ def triage_messages(run: Run) -> None:
     run.save_result(intents.triage(unlabelled.select("message_id", "body"), model).drop("body"))
 
 
+@job
+def answer_open_questions(run: Run) -> None:
+    """Answer and close the open questions that surely ask for an order's status. Returns all open questions.
+
+    Intents that staff did not label come from the saved model, if there is one, and are stored apart
+    in `intent_predictions`.
+    """
+    stored = run.read_if_present("support_messages")
+    model = PipelineModel.load(run.saved_export(INTENT_MODEL)) if run.has_export(INTENT_MODEL) else None
+    waiting = materialize(answers.open_questions(stored))
+    texts = having_key_in(stored.select("message_id", "subject", "body"), waiting, "message_id")
+    triaged = materialize(intents.triage(waiting.join(texts, "message_id"), model).drop("body"))
+    run.upsert("intent_predictions", triaged.where(F.col("predicted_intent").isNotNull()))
+
+    facts = answers.automatic_answers(triaged, possibly_current_events(run), run.read_if_present("shipments"))
+    questions = run.save_result(facts.withColumn("closed", F.col("reply").isNotNull()))
+    written = {"body": F.col("reply"), "sender_id": F.lit(replies.ASSISTANT_ID), "sent_at": instant(run.as_of)}
+    closed = questions.where("closed").withColumns(written)
+    _append_messages(run, replies.as_messages(closed, messages.MANUAL), ["thread_id"])
+    _queue_outbound(run, unseen(closed, run.read("outbound_messages"), "message_id"))
+
+
 def read_thread_pages(run: Run, pages: DataFrame) -> DataFrame:
     """The messages of some thread pages. Those that cannot be stored are quarantined."""
     delivered = materialize(messages.flatten_threads(pages))
@@ -126,6 +158,12 @@ def update_conversations(run: Run, all_messages: DataFrame, touched: DataFrame)
         run.replace("support_conversations", messages.conversations(all_messages).withColumns(now))
 
 
+def _send_canned(run: Run, due: DataFrame, auto_replies: AutoReplies) -> None:
+    body = F.when(F.col("template") == 1, auto_replies.first_text).otherwise(auto_replies.second_text)
+    canned = due.withColumns({"body": body, "sender_id": F.lit(replies.ROBOT_ID)})
+    _queue_outbound(run, _append_messages(run, replies.as_messages(canned, messages.AUTO_REPLY), ["thread_id"]))
+
+
 def _append_messages(run: Run, added: DataFrame, order: list[str]) -> DataFrame:
     stored = run.read_if_present("support_messages")
     numbered = materialize(with_serial_ids(added, "message_id", order, stored).select(stored.columns))
@@ -135,5 +173,5 @@ def _append_messages(run: Run, added: DataFrame, order: list[str]) -> DataFrame:
 
 
 def _queue_outbound(run: Run, rows: DataFrame) -> None:
-    """`message_id` is the stored reply or, for a reply that is not stored, the question it answers."""
+    """`message_id` is the stored reply or, for an answer about an order's status, the question that it answers."""
     run.append("outbound_messages", journal.stamped(run, rows))

@@ -45,6 +45,11 @@ def ledger_file_ingest(spark: SparkSession, data: Data, as_of: datetime = DEFAUL
     )
 
 
+def ledger_file_settlement(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Add the ledger downloads to the stored ledger, and return each order's totals and what the files changed."""
+    return jobs.settle_ledger_files(trial_warehouse(spark, data), as_of)
+
+
 def transaction_feed_landing(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Collect the last 30 days of the transaction feed, each transaction once."""
     return jobs.land_transactions(trial_warehouse(spark, data), as_of).select(

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stallkeeper.operators.fulfillment import work_orders as benches
-from stallkeeper.plans.fulfillment import replay_packing_sessions
+from stallkeeper.plans.fulfillment import post_component_usage, replay_packing_sessions
 from stallkeeper.queries import DEFAULT_CLOCK, Data, after_stream, read_tables, trial_warehouse
 from stallkeeper.streaming.fulfillment import stream_packing_sessions
 
@@ -25,6 +25,11 @@ def fulfillment_session_replay(spark: SparkSession, data: Data, as_of: datetime
     return replay_packing_sessions(trial_warehouse(spark, data), as_of).drop("slot")
 
 
+def component_usage_posting(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Book the components of every packed order, and return the withdrawals with each component's running total."""
+    return post_component_usage(trial_warehouse(spark, data), as_of)
+
+
 def stream_fulfillment_sessions(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each order's packing sessions after the benches' requests have been streamed."""
     return after_stream(stream_packing_sessions, spark, data, as_of).read("packing_sessions").drop("last_finalize_id")

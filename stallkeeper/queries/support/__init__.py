@@ -9,6 +9,7 @@ from stallkeeper.functions.columns import is_true, or_zero
 from stallkeeper.operators.shipping.export import awaiting_order_ids
 from stallkeeper.operators.support import answers, inbox, messages, replies, similar
 from stallkeeper.plans import support as jobs
+from stallkeeper.plans.cycles import support_cycle
 from stallkeeper.queries import DEFAULT_CLOCK, Data, after_stream, read_tables, trial_warehouse
 from stallkeeper.settings import AutoReplies
 from stallkeeper.streaming import support as streams
@@ -44,6 +45,17 @@ def auto_reply_run(
     return sent.drop("order_id", "subject")
 
 
+def reply_decision_dispatch(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Stream the messages, send the canned replies that are due, and return each decision's outcome."""
+    warehouse = after_stream(streams.stream_auto_replies, spark, data, as_of)
+    return jobs.dispatch_reply_decisions(warehouse, as_of).drop("order_id", "subject")
+
+
+def support_automation_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Sync messages, answer the sure status questions, and return what became of every unread thread."""
+    return support_cycle(trial_warehouse(spark, data), as_of).report
+
+
 def manual_reply_posting(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Post staff's replies, and return each one's outcome."""
     return jobs.post_staff_replies(trial_warehouse(spark, data), as_of).drop("order_id", "subject")

@@ -101,6 +101,11 @@ JOB_TABLES = {
         file_id bigint, record_no int, created_at timestamp, billing_cycle_date date, order_id string,
         order_ref string, document_id string, quantity int, description string, entry_type string,
         amount decimal(18,2), payment_status string, balance decimal(18,2), problem string""",
+    "ledger_files": "file_id bigint, digest string",
+    "ledger_file_entries": """
+        file_id bigint, record_no int, creation_date string, billing_cycle_date string, order_id string,
+        order_ref string, document_id string, quantity string, description string, entry_type string,
+        amount string, payment_status string, balance string""",
     "shipping_labels": """
         call_id bigint, order_id string, tracking_pin string, file_name string, content binary""",
     "courier_responses": "call_id bigint, order_id string, response_xml string",
@@ -109,11 +114,17 @@ JOB_TABLES = {
     "support_conversations": """
         thread_id string, customer_id string, order_id string, subject string, last_message_at timestamp,
         status string, messages bigint, updated_at timestamp""",
+    "intent_predictions": "message_id bigint, predicted_intent string, confidence double",
     "outbound_messages": "thread_id string, body string, message_id bigint, job string, recorded_at timestamp",
     "offers": "sku string, price decimal(18,2), stock int, command_id bigint, updates bigint",
     "components": "component_id bigint, name string, component_type string, specs string, command_id bigint",
     "base_products": "base_product_id bigint, model_name string, brand string, command_id bigint",
     "finalized_sessions": "order_id string, event_id bigint",
+    "component_withdrawals": """
+        order_id string, component_id bigint, event_id bigint, booked_at timestamp, units bigint,
+        used_to_date bigint""",
+    "component_usage": "component_id bigint, units bigint",
+    "unbooked_lines": "order_id string, line_no int, sku string, reason string",
     "open_sessions": """
         order_id string, started_event_id bigint, scanned array<struct<component: string, barcode: string>>,
         missing int""",
@@ -148,6 +159,7 @@ KEYS = {
     "current_status": ["order_id"],
     "support_messages": ["message_id"],
     "support_conversations": ["thread_id"],
+    "intent_predictions": ["message_id"],
     "order_deliveries": ["order_id"],
     "message_deliveries": ["external_message_id"],
     "order_queues": ["order_id"],

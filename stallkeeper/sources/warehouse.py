@@ -214,9 +214,12 @@ class Run:
         self.move_cursor(table, self._start.number)
         return self.warehouse.read_folders(TABLES[table], folders)
 
+    def has_export(self, name: str) -> bool:
+        return name in self._start.exports
+
     def saved_export(self, name: str) -> str:
         """The folder of an export or a model that an earlier run must have written."""
-        if name not in self._start.exports:
+        if not self.has_export(name):
             raise LookupError(f"No run has written {name} yet")
         return self.warehouse.path(self._start.exports[name])
 

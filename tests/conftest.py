@@ -17,6 +17,7 @@ def spark():
         "spark.driver.memory": "6g",
         # The quick compiler alone suits a process that runs thousands of tiny, different plans.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
