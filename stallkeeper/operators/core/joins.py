@@ -1,9 +1,13 @@
 """Joins for logs in which one order, thread or SKU may own a third of the rows."""
 
 import math
+from functools import reduce
+from itertools import takewhile
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stallkeeper.operators.core.keyed import Key, key_columns
 from stallkeeper.session import shuffle_partitions
@@ -11,6 +15,7 @@ from stallkeeper.session import shuffle_partitions
 _SALT = "_salt"
 _SAMPLE_SHARE = 0.002
 _FEWEST_SAMPLED_ROWS_OF_A_HOT_KEY = 8
+_MOST_RANGES, _LONGEST_PREFIX = 32, 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -55,14 +60,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner"
 def having_key_in(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
     """The rows whose key occurs in `others`. Either side may be skewed.
 
-    When few keys are looked for in a large table, their range is pushed into the scan. Ids rise
-    over time, so a run on recent rows skips the older Parquet row groups.
+    When few keys are looked for in a large table, the ranges in which they cluster are pushed into
+    the scan. Ids rise over time, so a run on recent keys and a few old ones skips the Parquet row
+    groups before and between them.
     """
     columns = key_columns(key)
     wanted = others.select(columns).distinct()
     if fits_broadcast(wanted) and not fits_broadcast(rows):
-        (bounds,) = others.agg(F.min(columns[0]), F.max(columns[0])).toArrow().to_pylist()
-        rows = rows.where(F.col(columns[0]).between(*bounds.values()))
+        within = (F.col(columns[0]).between(low, high) for low, high in _key_ranges(wanted, columns[0]))
+        rows = rows.where(reduce(or_, within, F.lit(False)))
     return lookup_join(rows, wanted, columns, "left_semi")
 
 
@@ -82,6 +88,20 @@ def unseen(incoming: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
     return incoming.join(narrowed_to(stored.select(key_columns(key)), incoming, key).distinct(), key, "left_anti")
 
 
+def _key_ranges(keys: DataFrame, column: str) -> list[tuple]:
+    """Ranges that cover the keys: one for each prefix, of the greatest length that gives at most `_MOST_RANGES`."""
+    is_text = isinstance(keys.schema[column].dataType, StringType)
+    text = F.col(column) if is_text else F.lpad(F.col(column).cast("string"), _LONGEST_PREFIX, "0")
+    lengths = keys.dropna(subset=column).withColumn("_length", F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))))
+    by_prefix = lengths.groupBy("_length", F.left(text, "_length")).agg(F.min(column), F.max(column))
+    coarsest = by_prefix.orderBy("_length").limit((_LONGEST_PREFIX + 1) * (_MOST_RANGES + 1)).toArrow()
+    by_length = {}
+    for length, _, low, high in zip(*coarsest.to_pydict().values(), strict=True):
+        by_length.setdefault(length, []).append((low, high))
+    few_enough = takewhile(lambda ranges: len(ranges) <= _MOST_RANGES, map(by_length.get, sorted(by_length)))
+    return [[], *few_enough][-1]
+
+
 def _one_sided(how: str) -> str:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")

@@ -7,8 +7,9 @@ from stallkeeper.functions.columns import explode_numbered
 from stallkeeper.functions.documents import texts
 from stallkeeper.functions.text import is_filled
 from stallkeeper.functions.times import parse_iso
-from stallkeeper.operators.core.joins import having_key_in, unseen
+from stallkeeper.operators.core.joins import having_key_in, narrowed_to, unseen
 from stallkeeper.operators.core.keyed import first_per_key
+from stallkeeper.session import materialize
 from stallkeeper.sources import landed
 
 CUSTOMER, TECHNICIAN = "customer", "technician"
@@ -91,38 +92,68 @@ def merge_messages(messages: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def earlier_deliveries(known: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered messages that precede their `known` delivery, each with its stored `message_id`."""
-    places = known.select("external_message_id", "message_id", F.struct(*DELIVERY_ORDER).alias("known_place"))
+    places = narrowed_to(known, delivered, "external_message_id").select(
+        "external_message_id", "message_id", F.struct(*DELIVERY_ORDER).alias("known_place")
+    )
     again = first_deliveries(delivered).join(places, "external_message_id")
     return again.where(F.struct(*DELIVERY_ORDER) < F.col("known_place")).drop("known_place")
 
 
 def stored_customers(messages: DataFrame) -> DataFrame:
     """Everyone who sent a stored message, as they were named in their first one."""
-    return _senders(messages.where(is_from_person()), ["message_id"])
+    return _senders(messages.where(is_from_person()).withColumn("delivery", F.lit(None)), "message_id")
 
 
-def merge_customers(customers: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The customers to append: senders of any type whom the feed shows for the first time."""
-    return unseen(_senders(delivered, DELIVERY_ORDER), customers, "customer_id")
+def feed_customers(delivered: DataFrame) -> DataFrame:
+    """The senders of any type in the feed, as they were named in their first `delivery`."""
+    return _senders(delivered.withColumn("delivery", F.struct(*DELIVERY_ORDER)), "delivery")
 
 
-def conversations(messages: DataFrame) -> DataFrame:
-    """One row per thread. The first message fixes what it is about, and the last processed one its state."""
+def merge_customers(customers: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The customers to append: those whom the feed shows for the first time."""
+    return unseen(feed_customers(delivered), customers, "customer_id")
+
+
+def earlier_customers(customers: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The customers to correct: those whom a late page shows before the one that they were taken from."""
+    senders = feed_customers(delivered)
+    known = narrowed_to(customers, senders, "customer_id").select("customer_id", F.col("delivery").alias("known"))
+    return senders.join(known, "customer_id").where(F.col("delivery") < F.col("known")).drop("known")
+
+
+def conversations(messages: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """One row per thread. The first message fixes what it is about, and the last processed one its state.
+
+    Among themselves, the messages in `deliveries` count in the order of the feed, not of their arrival.
+    """
+    facts = F.struct("sender_id", "order_id", "subject", "sent_at", is_from_customer().alias("is_customer"))
+    first, last = F.min_by(facts, "message_id"), F.max_by(facts, "message_id")
+    last_person = of_last_person_message(facts)
+    if deliveries is not None:
+        places = deliveries.select("message_id", F.struct(*DELIVERY_ORDER).alias("place"))
+        messages, is_placed = messages.join(places, "message_id", "left"), F.col("place").isNotNull()
+        first = F.when(F.min_by(is_placed, "message_id"), F.min_by(facts, "place")).otherwise(first)
+        last = F.when(F.max_by(is_placed, "message_id"), F.max_by(facts, "place")).otherwise(last)
+        last_person = F.when(of_last_person_message(is_placed), F.max_by(facts, "place")).otherwise(last_person)
     return messages.groupBy("thread_id").agg(
-        F.min_by("sender_id", "message_id").alias("customer_id"),
-        F.min_by("order_id", "message_id").alias("order_id"),
-        F.min_by("subject", "message_id").alias("subject"),
-        F.max_by("sent_at", "message_id").alias("last_message_at"),
-        F.when(of_last_person_message(is_from_customer()), "unread").otherwise("read").alias("status"),
+        first["sender_id"].alias("customer_id"),
+        first["order_id"].alias("order_id"),
+        first["subject"].alias("subject"),
+        last["sent_at"].alias("last_message_at"),
+        F.when(last_person["is_customer"], "unread").otherwise("read").alias("status"),
         F.count("*").alias("messages"),
     )
 
 
-def merge_conversations(messages: DataFrame, touched: DataFrame) -> DataFrame:
+def merge_conversations(messages: DataFrame, touched: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """The conversations to upsert: those of the `touched` threads, from all their `messages`."""
-    return conversations(having_key_in(messages, touched, "thread_id"))
+    of_threads = having_key_in(messages, touched, "thread_id")
+    if deliveries is None:
+        return conversations(of_threads)
+    of_threads = materialize(of_threads.drop("body"))
+    return conversations(of_threads, narrowed_to(deliveries, of_threads, "message_id"))
 
 
-def _senders(messages: DataFrame, order: list[str]) -> DataFrame:
-    first = first_per_key(messages.where(is_filled("sender_id")), "sender_id", *order)
-    return first.select(F.col("sender_id").alias("customer_id"), *_PERSON)
+def _senders(messages: DataFrame, order: str) -> DataFrame:
+    first = first_per_key(messages.where(is_filled("sender_id")), "sender_id", order)
+    return first.select(F.col("sender_id").alias("customer_id"), *_PERSON, "delivery")

@@ -149,13 +149,19 @@ def append_customers(run: Run, delivered: DataFrame) -> DataFrame:
     return added
 
 
-def update_conversations(run: Run, all_messages: DataFrame, touched: DataFrame) -> None:
+def update_conversations(run: Run, all_messages: DataFrame, touched: DataFrame, deliveries: DataFrame | None) -> None:
     """Bring the `touched` threads up to date with `all_messages`. The first run builds the whole table."""
     now = {"updated_at": instant(run.as_of)}
-    if run.has("support_conversations"):
-        run.upsert("support_conversations", messages.merge_conversations(all_messages, touched).withColumns(now))
+    if not run.has("support_conversations"):
+        run.replace("support_conversations", messages.conversations(all_messages, deliveries).withColumns(now))
+        return
+    current = materialize(messages.merge_conversations(all_messages, touched, deliveries).withColumns(now))
+    if touched.select("thread_id").subtract(current.select("thread_id")).isEmpty():
+        run.upsert("support_conversations", current)
     else:
-        run.replace("support_conversations", messages.conversations(all_messages).withColumns(now))
+        # A correction has moved a thread's only message away. An upsert cannot remove its conversation.
+        others = unseen(run.read("support_conversations"), touched, "thread_id")
+        run.replace("support_conversations", others.unionByName(current))
 
 
 def _send_canned(run: Run, due: DataFrame, auto_replies: AutoReplies) -> None:
@@ -168,7 +174,8 @@ def _append_messages(run: Run, added: DataFrame, order: list[str]) -> DataFrame:
     stored = run.read_if_present("support_messages")
     numbered = materialize(with_serial_ids(added, "message_id", order, stored).select(stored.columns))
     run.append("support_messages", numbered)
-    update_conversations(run, stored.unionByName(numbered), numbered)
+    deliveries = run.read("message_deliveries") if run.has("message_deliveries") else None
+    update_conversations(run, stored.unionByName(numbered), numbered, deliveries)
     return numbered
 
 

@@ -32,9 +32,8 @@ def customer_directory_merge(spark: SparkSession, data: Data, as_of: datetime =
     """Add the feed's unseen senders to the customers, and return the merged directory."""
     warehouse = trial_warehouse(spark, data)
     added = jobs.merge_customer_directory(warehouse, as_of).select("customer_id", F.lit(True).alias("is_new"))
-    return (
-        warehouse.read("support_customers").join(added, "customer_id", "left").withColumn("is_new", is_true("is_new"))
-    )
+    directory = warehouse.read("support_customers").drop("delivery")
+    return directory.join(added, "customer_id", "left").withColumn("is_new", is_true("is_new"))
 
 
 def auto_reply_run(

@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or under a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small folder. A missing one has none."""
     system, path = _resolve(spark, folder)

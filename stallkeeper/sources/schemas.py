@@ -110,7 +110,9 @@ JOB_TABLES = {
         call_id bigint, order_id string, tracking_pin string, file_name string, content binary""",
     "courier_responses": "call_id bigint, order_id string, response_xml string",
     "manifest_history": "reference string, import_timestamp string, manifest_row string",
-    "support_customers": "customer_id string, firstname string, lastname string, email string",
+    "support_customers": """
+        customer_id string, firstname string, lastname string, email string,
+        delivery struct<file_id: bigint, thread_no: int, message_no: int>""",
     "support_conversations": """
         thread_id string, customer_id string, order_id string, subject string, last_message_at timestamp,
         status string, messages bigint, updated_at timestamp""",
@@ -159,6 +161,7 @@ KEYS = {
     "current_status": ["order_id"],
     "support_messages": ["message_id"],
     "support_conversations": ["thread_id"],
+    "support_customers": ["customer_id"],
     "intent_predictions": ["message_id"],
     "order_deliveries": ["order_id"],
     "message_deliveries": ["external_message_id"],

@@ -62,7 +62,7 @@ class Commit:
 class Warehouse:
     """The source tables together with everything that finished runs wrote under `root`."""
 
-    def __init__(self, source: SourceTables, root: str, max_upsert_layers: int = 100):
+    def __init__(self, source: SourceTables, root: str, max_upsert_layers: int = 24):
         self.source = source
         self.max_upsert_layers = max_upsert_layers
         self.spark = source.spark
@@ -243,15 +243,19 @@ class Run:
     def upsert(self, table: str, rows: DataFrame) -> None:
         """Insert or update rows by the table's key, once per run.
 
-        Only these rows are written, and readers lay them over the table. When many such layers
-        have piled up, they are folded into the table instead.
+        Only these rows are written, and readers lay them over the table. When many such layers have
+        piled up, the newest ones are merged, as far back as each is no larger than those after it
+        together. The table beneath them is never rewritten.
         """
         self._relied_on.add(table)
-        versioned = _conform(rows, table).withColumn(_VERSION, F.lit(self._start.number))
-        if len(self._start.upserted.get(table, [])) >= self.warehouse.max_upsert_layers:
-            self.replace(table, _apply_upserts(self.read(table), versioned, KEYS[table]))
-        else:
-            self._changes.upserted[table] = [self._write(table, versioned.write.parquet)]
+        changes = _conform(rows, table).withColumn(_VERSION, F.lit(self._start.number))
+        layers = self._start.upserted.get(table, [])
+        if len(layers) >= self.warehouse.max_upsert_layers:
+            sizes = [filesystem.size(self.spark, self.warehouse.path(layer)) for layer in layers]
+            kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(layers) - 1)
+            recent = self.warehouse.read_folders(f"{TABLES[table]}, {_VERSION} int", layers[kept:])
+            layers, changes = layers[:kept], _newest(recent.unionByName(changes), KEYS[table]).orderBy(KEYS[table])
+        self._changes.upserted[table] = [*layers, self._write(table, changes.write.parquet)]
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self._relied_on.add(table)
@@ -285,8 +289,7 @@ class Run:
             commit.upserted.pop(table, None)
         for table, folders in self._changes.appended.items():
             commit.appended.setdefault(table, []).extend(folders)
-        for table, folders in self._changes.upserted.items():
-            commit.upserted.setdefault(table, []).extend(folders)
+        commit.upserted |= self._changes.upserted
         commit.exports |= self._changes.exports
         commit.cursors |= self._changes.cursors
         commit.last_result |= self._changes.last_result
@@ -307,6 +310,9 @@ def _conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _apply_upserts(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    return _newest(changes, key).drop(_VERSION).unionByName(rows.join(changes, key, "left_anti"))
+
+
+def _newest(changes: DataFrame, key: list[str]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
-    newest = changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1).drop(_VERSION)
-    return newest.unionByName(rows.join(changes, key, "left_anti"))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

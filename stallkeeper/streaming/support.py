@@ -21,7 +21,8 @@ def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
     """Store each message once as thread pages land, and keep customers and conversations current.
 
     `message_deliveries` remembers the page that each message was taken from. If an earlier page
-    turns up later, its version of the message replaces the stored one under the same id.
+    turns up later, its version of the message replaces the stored one under the same id, and so does
+    its version of the sender. Apart from those ids, the tables are the same for any order of pages.
     """
 
     def thread_pages(files: DataFrame) -> DataFrame:
@@ -31,17 +32,25 @@ def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
         journal.quarantine_json(run, pages, "threads_page")
         delivered = support.read_thread_pages(run, pages)
         support.append_customers(run, delivered)
-        stored = run.read_if_present("support_messages")
+        renamed = materialize(messages.earlier_customers(run.read("support_customers"), delivered))
+        if not renamed.isEmpty():
+            run.upsert("support_customers", renamed)
+
+        stored, deliveries = run.read_if_present("support_messages"), run.read("message_deliveries")
         fresh = materialize(messages.merge_messages(stored, delivered))
         added = materialize(with_serial_ids(fresh, "message_id", messages.DELIVERY_ORDER, stored))
-        corrected = materialize(messages.earlier_deliveries(run.read("message_deliveries"), delivered))
+        corrected = materialize(messages.earlier_deliveries(deliveries, delivered))
         changed = added.unionByName(corrected)
         run.append("support_messages", added)
         run.upsert("message_deliveries", changed)
+
+        touched = changed.select("thread_id")
         if not corrected.isEmpty():
             run.upsert("support_messages", corrected)
-            stored = stored.join(corrected, "message_id", "left_anti")
-        support.update_conversations(run, stored.unionByName(changed.select(stored.columns)), changed)
+            touched = materialize(touched.union(having_key_in(stored, corrected, "message_id").select("thread_id")))
+            stored, deliveries = (rows.join(corrected, "message_id", "left_anti") for rows in (stored, deliveries))
+        stored, deliveries = (rows.unionByName(changed.select(rows.columns)) for rows in (stored, deliveries))
+        support.update_conversations(run, stored, touched, deliveries)
 
     return follow_table(warehouse, "stream_message_sync", "landed_files", thread_pages, store, pace)
 

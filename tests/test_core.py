@@ -99,14 +99,16 @@ def test_a_large_table_is_narrowed_to_a_small_batch(spark):
     assert values(unseen(incoming, stored, "id"), "id") == [5_000_000, 5_000_001]
 
 
-def test_a_search_for_recent_keys_skips_old_files(spark, tmp_path):
-    spark.range(0, 80_000, 1, 8).write.parquet(str(tmp_path / "log"))
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):
-        found = having_key_in(spark.read.parquet(str(tmp_path / "log")), spark.range(79_998, 80_002), "id")
+@pytest.mark.parametrize("key", ["id", "concat(400000000 + id, '-A')"])
+def test_a_search_for_recent_keys_and_an_old_one_skips_the_files_between(spark, tmp_path, key):
+    spark.range(0, 80_000, 1, 8).selectExpr("id", f"{key} AS key").write.parquet(str(tmp_path / "log"))
+    wanted = spark.range(79_900, 80_100).union(spark.range(1, 2)).selectExpr(f"{key} AS key")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10000"):
+        found = having_key_in(spark.read.parquet(str(tmp_path / "log")), wanted, "key")
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        assert values(found) == [(79_998,), (79_999,)]
+        assert [number for _, number in values(found)] == [1, *range(79_900, 80_000)]
     file_scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert file_scan.metrics().apply("numOutputRows").value() <= 10_000
+    assert file_scan.metrics().apply("numOutputRows").value() <= 20_000
 
 
 def test_the_first_row_per_key_is_picked_before_the_shuffle(spark, capsys):

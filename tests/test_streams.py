@@ -3,20 +3,25 @@
 The conversations are made up for the tests.
 """
 
+import re
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from stallkeeper.plans.jobs import repeatable_job
 from stallkeeper.queries import accounting, orders, sql_of, support
-from stallkeeper.streaming.orders import stream_order_import, stream_order_revenue
+from stallkeeper.streaming.orders import stream_order_import, stream_order_queues, stream_order_revenue
 from stallkeeper.streaming.runner import Pace
 from stallkeeper.streaming.support import stream_auto_replies, stream_message_sync
 from tests.duck import assert_same_rows, run_sql
-from tests.shop import NOW, feed_message, hours_ago, landed, message, order, thread_page
+from tests.shop import NOW, Shop, feed_message, hours_ago, landed, message, order, thread_page, values
 from tests.side_by_side import for_selected_queries
+from tests.tuning import session_setting, written_plans
 
 STREAM_QUERIES = [
     accounting.stream_order_financials,
@@ -93,6 +98,48 @@ def test_streamed_messages_keep_customers_and_conversations_current(shop):
     assert shop.table("support_customers", "customer_id") == ["buyer", "staff"]
 
 
+def test_messages_customers_and_conversations_are_the_same_for_any_order_of_pages(spark, tmp_path):
+    renamed = {"from": {"id": "buyer", "type": "CUSTOMER", "firstname": "Later"}}
+    pages = [
+        thread_page("t", feed_message("m1", age_hours=9), feed_message("m2", age_hours=8)),
+        thread_page("mistaken", feed_message("m1", **renamed)),
+        thread_page("t", feed_message("m3", "staff", age_hours=7)),
+    ]
+
+    def tables_after(arrivals):
+        shop = Shop(spark, tmp_path / "".join(map(str, arrivals)))
+        for number in arrivals:
+            shop.add("landed_files", landed("threads_page", pages[number], file_id=number))
+        stream_message_sync(shop.warehouse, Pace(files_per_batch=1, as_of=NOW)).awaitTermination()
+        stored = values(shop.warehouse.read("support_messages").drop("message_id"))
+        return stored, shop.table("support_customers"), shop.table("support_conversations")
+
+    with ThreadPoolExecutor() as pool:
+        in_order, *others = pool.map(tables_after, [(0, 1, 2), (2, 1, 0), (1, 0, 2)])
+    assert others == [in_order] * 2
+    assert in_order[2] == [("t", "buyer", "A", "Help", hours_ago(7), "read", 3, NOW)]
+
+
+def test_a_small_batch_reads_and_writes_little_of_a_large_stored_table(spark, shop):
+    @repeatable_job
+    def fill_queues(run):
+        columns = {"status": F.lit("accepted"), "changed_at": F.lit(hours_ago(9)), "queue": F.lit(None)}
+        many = spark.range(0, 200_000, 1, 20).selectExpr("concat(400000000 + id, '-A') AS order_id", "id AS history_id")
+        run.replace("order_queues", many.withColumns(columns))
+
+    fill_queues(shop.warehouse, NOW)
+    before = shop.warehouse.latest_commit()
+    names = ["400000001-A", "400199998-A", "400200005-A"]
+    shop.add("order_status_history", *({"order_id": name, "status": "shipped", "changed_at": NOW} for name in names))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100000"), written_plans() as plans:
+        stream_order_queues(shop.warehouse).awaitTermination()
+    (scan,) = re.findall(r"FileScan .*-order_queues\].*", "".join(plans))
+    assert sorted(set(re.findall(r"Equal\(order_id,(.*?)\)", scan))) == names
+    after = shop.warehouse.latest_commit()
+    assert after.replaced == before.replaced
+    assert values(shop.warehouse.read_folders("order_id string", after.upserted["order_queues"]), "order_id") == names
+
+
 def first_template(shop):
     return [state for template, state in shop.table("reply_decisions", "template", "state") if template == 1]
 

@@ -74,13 +74,14 @@ def test_one_failed_write_publishes_neither_tables_nor_cursors(shop):
     assert shop.table("finalized_sessions", "order_id") == ["B", "B", "reply_batch"]
 
 
-def test_upserts_lie_over_the_source_and_are_folded_in_when_they_pile_up(shop):
+def test_upserts_lie_over_the_source_and_are_merged_when_they_pile_up(shop):
     shop.add("shipments", {"order_id": "A"}, {"order_id": "B"})
     shop.warehouse.max_upsert_layers = 2
     for shipment_id, notes in [(1, "first"), (1, "second"), (3, "new"), (3, "newer")]:
         set_notes(shop.warehouse, NOW, shipment_id=shipment_id, notes=notes)
     assert shop.table("shipments", "shipment_id", "notes") == [(1, "second"), (2, None), (3, "newer")]
-    assert len(shop.warehouse.latest_commit().folders("shipments")) == 2
+    commit = shop.warehouse.latest_commit()
+    assert len(commit.folders("shipments")) <= 2 and "shipments" not in commit.replaced
     assert values(shop.warehouse.source.read("shipments"), "notes") == [None, None]
 
 
