@@ -6,14 +6,16 @@ or a typo, are searched once, as one *wording*. The search takes two passes:
 
 1. Each question is compared with one answer from each of its MinHash buckets. That is linear work,
    however crowded a bucket is, and it gives most questions a good match.
-2. An exact search looks for any answer that beats this match by more than the tolerance. The
-   better the first match, the fewer and rarer the words that have to be looked up.
+2. Banded MinHash looks for any answer that beats this match by more than the tolerance, comparing
+   all pairs that share a bucket. It starts with wide bands, which only near copies share, and goes on
+   to narrower ones. A question drops out once an answer that good would almost surely have turned up.
 
-So every question gets a match within the tolerance of its best one.
+A question thus only ever meets buckets in which even its best answer is rare. More answers mean better
+matches and earlier exits, so the work grows far more slowly than the number of all pairs.
 """
 
-from functools import reduce
-from operator import add
+import random
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,28 +23,24 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import evaluate_once
 from stallkeeper.functions.text import words
-from stallkeeper.operators.core.joins import lookup_join, salted_join
+from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import Following, scan
 from stallkeeper.operators.support.messages import TECHNICIAN, is_from_customer, is_from_person
 from stallkeeper.session import materialize
 
-_MINHASHES = 32
-# Wide bands catch near copies and narrow ones catch distant relatives.
-_BAND_WIDTHS = (2, 4, 8, 32)
-_FINGERPRINTS = [f"fingerprint_{part}" for part in range(4)]
-_POSTING_KEY = ["word", "size_class", "reach"]
-_SIZE_CLASS_RATIO = 1.15
-_REACH_STEPS = 20
-_FLOAT_SLACK = 1e-9
+_MINHASHES = 192
+_FIRST_PASS_WIDTHS = (*[2] * 16, *[4] * 8, *[8] * 4, 32)
+_WIDTHS, _BANDS = (32, 16, 10, 7, 5, 4, 3, 2, 1), 80
+# A pair that can expect to share this many buckets is missed about once in a hundred times.
+_SURE_COLLISIONS = 5
 
 
 class _Answers(NamedTuple):
-    """The answered wordings, and the tables in which the two passes look them up."""
+    """The answered wordings, and the one `candidate` that stands for each bucket in the first pass."""
 
     wordings: DataFrame
     delegates: DataFrame
-    postings: DataFrame
 
 
 def customer_turns(messages: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def similar_questions(messages: DataFrame, threshold: float = 0.5, tolerance: fl
     turns = materialize(customer_turns(messages))
     worded = materialize(_with_wording(turns))
     questions = worded.where("is_open")
-    answers = _index_answers(worded.where(~F.col("is_open")), threshold)
+    answers = _index_answers(worded.where(~F.col("is_open")))
 
     matches = materialize(_match(questions, answers, threshold, tolerance))
     # A wording that several threads ask may be matched with one of those very threads. That
@@ -81,14 +79,13 @@ def similar_questions(messages: DataFrame, threshold: float = 0.5, tolerance: fl
 
 
 def _with_wording(turns: DataFrame) -> DataFrame:
-    """Keep each turn's `size` and the `words` that both sides use, rarest first. Turns without any drop out."""
+    """Keep each turn's `size` and the `words` that both sides use. Turns without any drop out."""
     single = turns.withColumn("size", F.size("words")).withColumn("word", F.explode("words")).drop("words")
-    pairs = F.count_if("is_open").cast("double") * F.count_if(~F.col("is_open"))
-    shared = materialize(single.groupBy("word").agg(pairs.alias("pairs")).where(F.col("pairs") > 0))
+    sides = single.groupBy("word").agg((F.min("is_open") != F.max("is_open")).alias("on_both"))
     return (
-        lookup_join(single, shared, "word")
+        lookup_join(single, materialize(sides.where("on_both")), "word", "left_semi")
         .groupBy("message_id", "thread_id", "is_open", "answer_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("pairs", "word")))["word"].alias("words"))
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
         .withColumn("wording", F.unhex(F.md5(F.concat_ws(" ", "size", "words"))))
     )
 
@@ -101,104 +98,53 @@ def _wordings(turns: DataFrame) -> DataFrame:
 
     hashed = evaluate_once(grouped, "hashes", F.transform("words", lambda word: F.xxhash64(word)))
     seeds = F.sequence(F.lit(1), F.lit(_MINHASHES))
-    minhashes = F.transform(seeds, lambda seed: F.array_min(F.transform("hashes", lambda h: F.xxhash64(h, seed))))
-    fingerprints = {name: _fingerprint(part) for part, name in enumerate(_FINGERPRINTS)}
-    return hashed.withColumns({"only_thread": only_thread, "minhashes": minhashes, **fingerprints}).drop("hashes")
+    minhashes = F.transform(seeds, lambda seed: F.array_min(F.transform("hashes", lambda h: F.hash(h, seed))))
+    return hashed.withColumns({"only_thread": only_thread, "minhashes": minhashes}).drop("hashes")
 
 
-def _fingerprint(part: int) -> Column:
-    """One 64-bit part of a bit set in which each word sets one bit."""
-
-    def set_bit(bits: Column, word_hash: Column) -> Column:
-        bit = F.pmod(word_hash, F.lit(64 * len(_FINGERPRINTS))).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-        return F.when(F.floor(bit / 64) == part, bits.bitwiseOR(mask)).otherwise(bits)
-
-    return F.aggregate("hashes", F.lit(0).cast("bigint"), set_bit)
-
-
-def _index_answers(answered: DataFrame, threshold: float) -> _Answers:
-    """A posting's `reach` is the highest similarity left if none of the rarer words is shared, in steps."""
+def _index_answers(answered: DataFrame) -> _Answers:
     wordings = materialize(_wordings(answered))
     any_one = F.min_by("wording", F.xxhash64("wording", "bucket"))
-    delegates = _buckets(wordings).groupBy("bucket").agg(any_one.alias("candidate"))
-
-    reach = F.floor(F.col("remaining") / F.col("size") * _REACH_STEPS)
-    prefixes = _prefix_words(wordings, F.lit(threshold - _FLOAT_SLACK))
-    keyed = prefixes.withColumns({"size_class": _size_class(F.col("size")), "reach": reach})
-    postings = keyed.toDF(*(name if name in _POSTING_KEY else f"their_{name}" for name in keyed.columns))
-    return _Answers(wordings, materialize(delegates), materialize(postings))
+    delegates = _buckets(wordings, _FIRST_PASS_WIDTHS).groupBy("bucket").agg(any_one.alias("candidate"))
+    return _Answers(wordings, materialize(delegates))
 
 
 def _match(questions: DataFrame, answers: _Answers, threshold: float, tolerance: float) -> DataFrame:
     """Run both passes for the questions' wordings, and give each question its wording's best match."""
     asked = materialize(_wordings(questions))
-    neighbours = _scored(_bucket_candidates(asked, answers.delegates), asked, answers.wordings)
-    guesses = materialize(_best(neighbours, threshold))
-
-    goal = F.coalesce(F.col("similarity") + tolerance, F.lit(threshold)) - _FLOAT_SLACK
-    aiming = asked.join(guesses.select("wording", "similarity"), "wording", "left").withColumn("goal", goal)
-    better = _scored(_prefix_candidates(aiming.where(goal <= 1), answers.postings), asked, answers.wordings)
+    pairs = lookup_join(_buckets(asked, _FIRST_PASS_WIDTHS), answers.delegates, "bucket")
+    best = materialize(_best(_scored(pairs, asked, answers.wordings), threshold))
+
+    goal, surely_found = F.coalesce(F.col("similarity") + tolerance, F.lit(threshold)), float("inf")
+    is_attainable = goal * F.col("size") <= F.size("words") + 1e-9
+    for width in _WIDTHS:
+        aiming = asked.join(best.select("wording", "similarity"), "wording", "left")
+        probes = materialize(_buckets(aiming.where(is_attainable & (goal < surely_found)), [width] * _BANDS))
+        if probes.isEmpty():
+            break
+        indexed = _buckets(answers.wordings, [width] * _BANDS).withColumnRenamed("wording", "candidate")
+        better = _scored(lookup_join(indexed, probes, "bucket"), asked, answers.wordings)
+        best = materialize(_best(best.unionByName(better), threshold))
+        surely_found = (_SURE_COLLISIONS / _BANDS) ** (1 / width)
 
     match = F.when(F.col("one.thread_id") != F.col("thread_id"), F.col("one")).otherwise(F.col("other"))
-    found = lookup_join(questions, materialize(_best(guesses.unionByName(better), threshold)), "wording")
-    return found.select("thread_id", "message_id", match.alias("match"), "similarity")
-
-
-def _bucket_candidates(asked: DataFrame, delegates: DataFrame) -> DataFrame:
-    """Pair each question with one answer from each bucket that it falls into."""
-    return materialize(lookup_join(_buckets(asked), delegates, "bucket").select("wording", "candidate").distinct())
-
-
-def _buckets(wordings: DataFrame) -> DataFrame:
-    def bands(width: int) -> Column:
-        starts = F.sequence(F.lit(1), F.lit(_MINHASHES), F.lit(width))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice("minhashes", start, width)))
-
-    return wordings.select("wording", F.explode(F.concat(*map(bands, _BAND_WIDTHS))).alias("bucket"))
-
-
-def _prefix_candidates(asked: DataFrame, postings: DataFrame) -> DataFrame:
-    """Pair each question with every answer that may reach its `goal`.
-
-    With words ordered from rare to common, two sets that are similar enough must share a word early
-    in both (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). The
-    answers with a word are further split by their size and by how early they have it, and a
-    question looks only into the parts that can hold a match. The join also drops a pair whose
-    fingerprints differ in more bits than the sets may differ in words (Sandes et al., "Bitmap
-    Filter", 2017). None of these tests can lose a match.
-    """
-    size, remaining, goal = F.col("size"), F.col("remaining"), F.col("goal")
-    largest_partner = remaining * (1 + goal) / goal - size
-    probes = (
-        _prefix_words(asked, goal, "goal")
-        .withColumn("size_class", F.explode(F.sequence(_size_class(goal * size), _size_class(largest_partner))))
-        .withColumn("reach", F.explode(F.sequence(F.floor(goal * _REACH_STEPS), F.lit(_REACH_STEPS))))
-    )
-
-    must_share = goal / (1 + goal) * (size + F.col("their_size"))
-    may_differ = F.col("usable") + F.col("their_usable") - 2 * must_share
-    differing = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"their_{name}"))) for name in _FINGERPRINTS))
-    is_possible = (F.least("remaining", "their_remaining") >= must_share) & (differing <= may_differ)
-    # A merge join keeps each key's postings side by side, which makes running through them much faster.
-    pairs = salted_join(probes, postings.hint("merge"), _POSTING_KEY).where(is_possible)
-    return materialize(pairs.select("wording", F.col("their_wording").alias("candidate")).distinct())
+    return lookup_join(questions, best, "wording").select("thread_id", "message_id", match.alias("match"), "similarity")
 
 
-def _prefix_words(wordings: DataFrame, similarity: Column, *kept: str) -> DataFrame:
-    """One row for each word after which enough are `remaining` to still reach `similarity`."""
-    facts = ("wording", "size", F.size("words").alias("usable"), *_FINGERPRINTS, *kept)
-    single = wordings.select(*facts, F.posexplode("words").alias("index", "word"))
-    counted = single.withColumn("remaining", F.col("usable") - F.col("index")).drop("index")
-    return counted.where(F.col("remaining") >= similarity * F.col("size"))
+def _buckets(wordings: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """A `bucket` per wording and band. Each band is a fixed choice of as many MinHashes as its width."""
+    draw = random.Random(sum(widths))
+    bands = F.from_json(F.lit(str([draw.sample(range(_MINHASHES), width) for width in widths])), "array<array<int>>")
 
+    def bucket(band: Column) -> Column:
+        return F.xxhash64(F.transform(band, lambda index: F.col("minhashes")[index]))
 
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log(_SIZE_CLASS_RATIO, size))
+    return wordings.select("wording", F.explode(F.transform(bands, bucket)).alias("bucket"))
 
 
 def _scored(pairs: DataFrame, asked: DataFrame, answers: DataFrame) -> DataFrame:
     """The exact similarity of each pair, leaving out those that lie within one thread."""
+    pairs = materialize(pairs.select("wording", "candidate").distinct())
     facts = ("size", "words", "only_thread")
     candidates = answers.select(F.col("wording").alias("candidate"), F.struct(*facts).alias("their"), "one", "other")
     compared = lookup_join(lookup_join(pairs, candidates, "candidate"), asked.select("wording", *facts), "wording")

@@ -2,10 +2,12 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from stallkeeper.operators.support import similar
 from stallkeeper.operators.support.inbox import conversation_transcripts
 from stallkeeper.operators.support.similar import similar_questions
 from stallkeeper.plans import support as jobs
@@ -187,6 +189,23 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
     assert values(similar_questions(stored).groupBy("similarity").count()) == [(4 / 6, 50_000)]
 
 
+def test_compared_pairs_grow_nearly_linearly_on_a_small_shared_vocabulary(spark):
+    generator, vocabulary = random.Random(1), [one + other for one in "abcdefgh" for other in "stuvw"]
+
+    def compared_pairs(threads):
+        turns = [(thread, sender) for thread in range(threads) for sender in ("customer", "technician", "customer")]
+        rows = [
+            (number, str(thread), sender, "manual", " ".join(generator.sample(vocabulary, 12)))
+            for number, (thread, sender) in enumerate(turns)
+        ]
+        schema = "message_id long, thread_id string, sender_type string, message_type string, body string"
+        with mock.patch.object(similar, "_scored", wraps=similar._scored) as scoring:
+            similar_questions(spark.createDataFrame(rows, schema))
+        return sum(made.args[0].count() for made in scoring.call_args_list)
+
+    assert compared_pairs(4000) < 8**1.4 * compared_pairs(500)
+
+
 def test_a_draft_borrows_a_past_answer_without_the_other_customers_details(spark, shop):
     shop.add_orders("shipped", "A")
     shop.add("shipments", {"order_id": "A", "tracking_pin": "0012"})
