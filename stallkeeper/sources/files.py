@@ -9,6 +9,7 @@ from stallkeeper.functions.columns import exact_column
 from stallkeeper.functions.text import is_filled
 from stallkeeper.sources import filesystem
 from stallkeeper.sources.schemas import EXPORT_HEADERS, LEDGER_HEADERS, column_types
+from stallkeeper.sources.split_csv import read_split_csv
 
 # Quotes are escaped by doubling, a backslash is an ordinary character, and cells are not trimmed.
 _DELIMITED = {
@@ -37,10 +38,8 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger downloads as their 11 text columns. `file` and `row_in_file` sort them in input order."""
-    schema = ", ".join(f"{column} string" for column in LEDGER_HEADERS)
-    rows = spark.read.schema(schema).options(**_DELIMITED, multiLine=True).csv(path)
-    return rows.withColumns({"file": F.col("_metadata.file_path"), "row_in_file": F.monotonically_increasing_id()})
+    """Ledger downloads of any size as their 11 text columns. `line_no` sorts them in input order."""
+    return read_split_csv(spark, path, list(LEDGER_HEADERS))
 
 
 def read_order_export(spark: SparkSession, path: str, separator: str = "\t") -> DataFrame:

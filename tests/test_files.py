@@ -1,14 +1,18 @@
 """Files read back as they were written. The broken ones are made up for the tests."""
 
 import csv
+import io
 import json
+import random
 
 import pytest
 
 from stallkeeper.plans.inputs import dataset_records
 from stallkeeper.sources import files
 from stallkeeper.sources.schemas import EXPORT_HEADERS
+from stallkeeper.sources.split_csv import read_split_csv
 from tests.shop import values
+from tests.tuning import session_setting
 
 CELLS = [
     "007",
@@ -38,6 +42,20 @@ def test_delimited_cells_read_back_intact(spark, tmp_path, separator):
     assert values(files.read_order_export(spark, str(tmp_path / "out"), separator), *rows.columns) == values(rows)
 
 
+def test_a_csv_cut_into_many_splits_gives_the_records_of_a_plain_reader(spark, shop):
+    generator, expected = random.Random(0), []
+    for name, line_end in (("a.csv", "\r\n"), ("b.csv", "\n")):
+        cells = ["x", "", '17.3" wide', '"\n"', '",\n\n,"', '"a""\r\n""b"', '"q,"', '"\n"",""\n"']
+        lines = [",".join(generator.choices(cells, k=3)) for _ in range(300)]
+        text = line_end.join(["\ufeffa,b,c", *lines[:9], "", *lines[9:], 'x,y,"cut'])
+        shop.file(f"ledgers/{name}", text)
+        expected += [[cell or None for cell in row] for row in csv.reader(io.StringIO(text, newline="")) if row][1:]
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        assert spark.read.text(str(shop.folder / "ledgers")).rdd.getNumPartitions() > 4
+        found = values(read_split_csv(spark, str(shop.folder / "ledgers"), ["a", "b", "c"]))
+    assert [cells for _, *cells in found] == expected
+
+
 def read_back(spark, path):
     found = values(dataset_records(spark, "offers", str(path)), "file_id", "record_no", "record")
     return [json.loads(text) for *_, text in found]
