@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from stallkeeper.functions.columns import free_name
 from stallkeeper.operators.core.keyed import Key, key_columns
 from stallkeeper.session import shuffle_partitions
 
-_SALT = "_salt"
 _SAMPLE_SHARE = 0.002
 _FEWEST_SAMPLED_ROWS_OF_A_HOT_KEY = 8
 _MOST_RANGES, _LONGEST_PREFIX = 32, 20
@@ -52,9 +52,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner"
     tasks_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
     tasks = F.coalesce(F.try_element_at(tasks_by_hash, key_hash), F.lit(1))
     # The input partition spreads identical rows too, and unlike a random salt it is the same on a retry.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % tasks)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(copies, [*key, _SALT], how).drop(_SALT)
+    salt = free_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % tasks)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return salted.join(copies, [*key, salt], how).drop(salt)
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import ColumnOrName
+from stallkeeper.functions.columns import ColumnOrName, free_name
 
 Key = str | list[str]
 
@@ -24,4 +24,5 @@ def leading_per_key(rows: DataFrame, key: Key, order: list[ColumnOrName], count:
 
 def first_per_key(rows: DataFrame, key: Key, *order: ColumnOrName) -> DataFrame:
     """The first row of each key."""
-    return leading_per_key(rows, key, list(order), 1, "_number").drop("_number")
+    number = free_name(rows, "_number")
+    return leading_per_key(rows, key, list(order), 1, number).drop(number)
