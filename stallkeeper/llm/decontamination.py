@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import or_zero
-from stallkeeper.llm.documents import attach, document_key, free_name, with_fields
+from stallkeeper.functions.columns import free_name, or_zero
+from stallkeeper.llm.documents import attach, document_key, with_fields
 from stallkeeper.llm.positional_index import PositionalIndex, count_terms, terms_of
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.session import materialize, scratch_path, scratch_scope

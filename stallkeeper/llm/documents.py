@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stallkeeper.functions.columns import ColumnOrName, evaluate_once
+from stallkeeper.functions.columns import ColumnOrName, evaluate_once, free_name
 from stallkeeper.operators.core.joins import lookup_join
 
 
@@ -26,14 +26,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def free_name(rows: DataFrame, wanted: str) -> str:
-    """A name like `wanted` for a working column, which no column of `rows` has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct `result` as columns. It is computed once per row."""
     name = free_name(rows, "result")

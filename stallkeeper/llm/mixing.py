@@ -7,6 +7,7 @@ what it was. Each node of a tree settles all of its documents but one, which mov
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,24 @@ from stallkeeper.session import materialize, scratch_path, scratch_scope
 _WORD = r"\S+"
 
 
+@dataclass(frozen=True)
+class Mix:
+    """The sources share `budget_share` of the corpus's words by weight.
+
+    A target stops at `max_repeats` times the source's words, and the excess goes to the others. The same
+    `seed` gives the same mix. A node of the tree holds about `fan_in` documents, however large the source is.
+    """
+
+    budget_share: float = 1.0
+    max_repeats: int = 3
+    seed: int = 0
+    fan_in: int = 256
+
+    def __post_init__(self):
+        if self.budget_share < 0 or self.max_repeats < 0 or self.fan_in < 2:
+            raise ValueError("budget_share and max_repeats cannot be negative, and fan_in is at least 2")
+
+
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: the values of `cycle` in turn, by code point of the name and null last."""
     sources = materialize(docs.select("source").distinct())
@@ -31,40 +50,38 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: DataFrame,
-    *,
-    budget_share: float = 1.0,
-    max_repeats: int = 3,
-    seed: int = 0,
-    fan_in: int = 256,
-) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Decide how often each document goes into a mix of its `source` with others by `weights`.
 
-    The sources share `budget_share` of the corpus's words by weight. A target stops at `max_repeats`
-    times the source's words, and the excess goes to the others. Adds `size` (words), `source_size`,
-    `target`, `copies` and `taken` (`size` times `copies`). A source's taken words miss its target by
-    at most half of one document. The same `seed` gives the same mix. A node of the tree holds about
-    `fan_in` documents, however large the source is.
+    Adds `size` (words), `source_size`, `target`, `copies` and `taken` (`size` times `copies`). A
+    source's taken words miss its target by at most half of one document.
 
     Null is a source like any other. A source without a positive weight gives nothing, and one listed
     twice has the sum. A document without words gets no copies. Repeated rows are rounded together,
     as one document of their combined size.
     """
-    if budget_share < 0 or max_repeats < 0 or fan_in < 2:
-        raise ValueError("budget_share and max_repeats cannot be negative, and fan_in is at least 2")
+    return attach(docs, F.struct(document_key(), _source_key()), _plan(docs, weights, mix))
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """The mix itself: each row as often as `plan_mix` takes it, with `copy_no` counting from 1."""
+    taken = _plan(docs, weights, mix).where(F.col("copies") > 0).select("key", F.col("copies").alias("copy_no"))
+    counted = attach(docs, F.struct(document_key(), _source_key()), taken, "inner")
+    return counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copy_no")))
+
+
+def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     result_path = scratch_path(spark)
     with scratch_scope(spark):
         sized = docs.select(document_key(), _source_key(), size.alias("size"))
         sized = materialize(sized.groupBy("doc", "origin", "size").agg(F.sum("size").alias("words")))
-        sources = _targets(sized, weights, budget_share, max_repeats)
+        sources = _targets(sized, weights, mix.budget_share, mix.max_repeats)
         rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         rated = lookup_join(sized, sources, "origin").withColumn("rate", rate)
         largest = sources.agg(or_zero(F.max("documents"))).first()[0]
-        rounded_up = _round_pivotally(rated, largest, seed, fan_in).withColumn("extra", F.lit(1))
+        rounded_up = _round_pivotally(rated, largest, mix.seed, mix.fan_in).withColumn("extra", F.lit(1))
         copies = (F.floor("rate") + or_zero("extra")).cast("int")
         planned = rated.join(rounded_up, ["origin", "doc"], "left").select(
             F.struct("doc", "origin").alias("key"),
@@ -74,14 +91,7 @@ def plan_mix(
             copies.alias("copies"),
             (copies * F.col("size")).alias("taken"),
         )
-        planned = materialize(planned, path=result_path)
-    return attach(docs, F.struct(document_key(), _source_key()), planned)
-
-
-def repeat_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of `plan_mix` as often as it is taken, with `copy_no` counting from 1."""
-    taken = planned.where(F.col("copies") > 0)
-    return taken.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+        return materialize(planned, path=result_path)
 
 
 def _source_key() -> Column:

@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.llm.documents import attach, document_key, free_name, per_row, whole_text
+from stallkeeper.functions.columns import free_name
+from stallkeeper.llm.documents import attach, document_key, per_row, whole_text
 from stallkeeper.llm.hamming_trie import hamming_links
 from stallkeeper.operators.core.graph import connected_components
 from stallkeeper.operators.core.joins import lookup_join

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallkeeper.functions.columns import free_name
 from stallkeeper.functions.documents import record
-from stallkeeper.llm.documents import attach, free_name, let, per_row, store_compressed, whole_text, with_fields
+from stallkeeper.llm.documents import attach, let, per_row, store_compressed, whole_text, with_fields
 from stallkeeper.llm.html_outline import OUTLINE, outline
 from stallkeeper.llm.url_filter import host_of
 from stallkeeper.operators.core.joins import lookup_join

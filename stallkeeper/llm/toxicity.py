@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import evaluate_once, or_zero
-from stallkeeper.llm.documents import free_name, per_row, whole_text, with_fields
+from stallkeeper.functions.columns import evaluate_once, free_name, or_zero
+from stallkeeper.llm.documents import per_row, whole_text, with_fields
 from stallkeeper.llm.learning.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from stallkeeper.llm.learning.calibration import Calibration, fit_isotonic
 from stallkeeper.llm.learning.samples import as_matrix, at_most, labelled_sample

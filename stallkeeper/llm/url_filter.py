@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import evaluate_once, or_zero
+from stallkeeper.functions.columns import evaluate_once, free_name, or_zero
 from stallkeeper.functions.documents import record
-from stallkeeper.llm.documents import ascii_lower, attach, free_name, let, whole_text, with_fields
+from stallkeeper.llm.documents import ascii_lower, attach, let, whole_text, with_fields
 from stallkeeper.llm.learning.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from stallkeeper.llm.learning.samples import at_most
 from stallkeeper.session import materialize
