@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallkeeper.llm.decontamination import drop_contaminated
-from stallkeeper.llm.mixing import cycling_weights, plan_mix, repeat_copies
+from stallkeeper.llm.mixing import cycling_weights, mix_sources
 from stallkeeper.llm.pii import redact_personal_data, train_span_classifier
 from stallkeeper.llm.quality_ranking import drop_low_quality, train_on_labels
 from stallkeeper.llm.queries import QUALITY_LABELS, SOURCE_WEIGHTS, read_table
@@ -42,10 +42,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each copy that the mix takes, numbered by `copy_no`. Texts without words are not taken."""
-    mixed = repeat_copies(plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS)))
-    return mixed.drop("size", "source_size", "target", "copies", "taken")
+    return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
 STAGES = [
@@ -53,7 +52,7 @@ STAGES = [
     ("simhash_near_dedup", keep_one_per_group),
     ("benchmark_decontamination", keep_uncontaminated),
     ("pii_redaction", redact),
-    ("source_mixing", mix_sources),
+    ("source_mixing", mix),
 ]
 
 
