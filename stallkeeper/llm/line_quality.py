@@ -1,5 +1,6 @@
 """Quality rules: counts of length and repetition, and a CRF that tells content lines from boilerplate."""
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
@@ -24,11 +25,17 @@ _SYMBOLS = b"#*$%&|<>"
 # Words that are typical of legal notices and site furniture.
 _NOTICE_WORDS = ("©", "copyright", "rights reserved", "licen", "cookie", "privacy", "subscribe", "sign in", "://")
 
-LINE_FEATURES = ("constant", *SHAPE_FEATURES, "is_first", "is_last", "is_repeat", "is_repeated", "has_notice")
+LINE_FEATURES = (
+    "constant",
+    *SHAPE_FEATURES,
+    *(f"weighted_{name}" for name in SHAPE_FEATURES),
+    *("is_first", "is_last", "is_short_edge", "is_repeat", "is_repeated", "has_notice"),
+)
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_chars")
 _MEASURED = pa.struct([*((name, pa.int64()) for name in _COUNTS), ("boilerplate_lines", pa.list_(pa.int32()))])
 _LINES_PER_RUN = 32
+_SHORT_LINE_WORDS = 20
 
 
 @dataclass(frozen=True)
@@ -85,7 +92,7 @@ def label_lines(
     return texts.select(F.col("lines.line").alias("lines"), "lines.is_boilerplate")
 
 
-def train_line_labeller(examples: DataFrame, *, max_training_runs: int = 5_000, penalty: float = 0.1) -> ChainCrf:
+def train_line_labeller(examples: DataFrame, *, max_training_runs: int = 5_000, penalty: float = 0.3) -> ChainCrf:
     """Fit the CRF to `examples` of one document each: the arrays `lines` and `is_boilerplate`.
 
     Documents are cut into runs of 32 lines, of which up to `max_training_runs` are used. Without
@@ -107,11 +114,15 @@ def train_line_labeller(examples: DataFrame, *, max_training_runs: int = 5_000,
 
 
 def line_features(lines: list[str]) -> list[list[float]]:
-    """The `LINE_FEATURES` of a document's lines."""
+    """The `LINE_FEATURES` of a document's lines. The weighted ones let a long line's shape count for more."""
     occurrences, seen, features = Counter(lines), set(), []
     for number, line in enumerate(lines):
-        marks = (number == 0, number == len(lines) - 1, line in seen, occurrences[line] > 1, _has_notice(line))
-        features.append([1.0, *text_shape(line, line.split()), *map(float, marks)])
+        words = line.split()
+        shape, weight = text_shape(line, words), math.log1p(len(words))
+        is_first, is_last = number == 0, number == len(lines) - 1
+        place = (is_first, is_last, (is_first or is_last) and len(words) <= _SHORT_LINE_WORDS)
+        marks = (*place, line in seen, occurrences[line] > 1, _has_notice(line))
+        features.append([1.0, *shape, *(weight * math.sqrt(measure) for measure in shape), *map(float, marks)])
         seen.add(line)
     return features
 

@@ -83,8 +83,7 @@ def _load_tokenizer(content: bytes) -> SpanEncoder:
 
 def _load_pieces(content: bytes) -> SpanEncoder:
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
-    encode = processor.encode_as_immutable_proto
-    return lambda text: _as_arrays([(piece.begin, piece.end) for piece in encode(text).pieces])
+    return lambda text: _as_arrays(processor.encode_as_offset_mapping(text)["offsets"])
 
 
 def _as_arrays(spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallkeeper.llm import queries
-from stallkeeper.llm.url_filter import UrlRule, judge_urls, label_urls, lexical_features, match_rules, train_url_model
+from stallkeeper.llm.url_filter import (
+    SPAM_WORDS,
+    UrlRule,
+    judge_urls,
+    label_urls,
+    lexical_features,
+    match_rules,
+    train_url_model,
+)
 from tests.llm.corpus import VOCABULARY, by_id, frame
 from tests.shop import records, values
 
@@ -80,5 +88,5 @@ def test_without_labels_all_that_no_rule_blocks_is_allowed(spark):
 
 def test_on_the_sample_the_trees_block_spam_hosts_only(spark, sample_corpus):
     unruled = values(queries.url_verdicts(spark, sample_corpus).where("rule IS NULL"), "host", "verdict")
-    assert all((verdict == "block") == ("adult" in host) for host, verdict in unruled)
+    assert all((verdict == "block") == any(word in host for word in SPAM_WORDS) for host, verdict in unruled)
     assert {verdict for _, verdict in unruled} == {"allow", "block"}
