@@ -31,7 +31,7 @@ from stallkeeper.session import materialize
 
 _MINHASHES = 192
 _FIRST_PASS_WIDTHS = (*[2] * 16, *[4] * 8, *[8] * 4, 32)
-_WIDTHS, _BANDS = (32, 16, 10, 7, 5, 4, 3, 2, 1), 80
+_BANDS_BY_WIDTH = {24: 48, 14: 96, 9: 160, 6: 160, 5: 164, 3: 160, 1: 160}
 # A pair that can expect to share this many buckets is missed about once in a hundred times.
 _SURE_COLLISIONS = 5
 
@@ -117,15 +117,15 @@ def _match(questions: DataFrame, answers: _Answers, threshold: float, tolerance:
 
     goal, surely_found = F.coalesce(F.col("similarity") + tolerance, F.lit(threshold)), float("inf")
     is_attainable = goal * F.col("size") <= F.size("words") + 1e-9
-    for width in _WIDTHS:
+    for width, bands in _BANDS_BY_WIDTH.items():
         aiming = asked.join(best.select("wording", "similarity"), "wording", "left")
-        probes = materialize(_buckets(aiming.where(is_attainable & (goal < surely_found)), [width] * _BANDS))
+        probes = materialize(_buckets(aiming.where(is_attainable & (goal < surely_found)), [width] * bands))
         if probes.isEmpty():
             break
-        indexed = _buckets(answers.wordings, [width] * _BANDS).withColumnRenamed("wording", "candidate")
+        indexed = _buckets(answers.wordings, [width] * bands).withColumnRenamed("wording", "candidate")
         better = _scored(lookup_join(indexed, probes, "bucket"), asked, answers.wordings)
         best = materialize(_best(best.unionByName(better), threshold))
-        surely_found = (_SURE_COLLISIONS / _BANDS) ** (1 / width)
+        surely_found = (_SURE_COLLISIONS / bands) ** (1 / width)
 
     match = F.when(F.col("one.thread_id") != F.col("thread_id"), F.col("one")).otherwise(F.col("other"))
     return lookup_join(questions, best, "wording").select("thread_id", "message_id", match.alias("match"), "similarity")

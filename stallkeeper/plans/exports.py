@@ -92,5 +92,5 @@ def label_order_export(
 
 
 def _order_export(run: Run, path: str | None, separator: str) -> DataFrame:
-    """The export file at `path` or else the table. A file cannot be split, so it is parsed only once."""
+    """The export file at `path` or else the table. Several outputs use it, so it is parsed only once."""
     return run.read("order_export") if path is None else materialize(read_order_export(run.spark, path, separator))

@@ -39,7 +39,8 @@ def post_component_usage(run: Run) -> None:
     unbooked = materialize(unseen(packed, earlier, "order_id"))
     lines = explode_order_lines(having_key_in(orders, unbooked, "order_id"))
     lines = materialize(lines.select("order_id", "line_no", "sku", "quantity"))
-    run.replace("unbooked_lines", usage.unbooked_lines(lines, listings))
+    reported = unseen(run.read("unbooked_lines"), unbooked, "order_id")
+    run.replace("unbooked_lines", reported.unionByName(usage.unbooked_lines(lines, listings)))
 
     units = earlier.unionByName(component_demand(lines, listings).drop("lines"))
     booked = run.save_result(usage.with_running_totals(materialize(units.join(packed, "order_id"))))

@@ -94,7 +94,8 @@ def write_delimited(
 def _read_delimited(spark: SparkSession, path: str, separator: str, required: str) -> DataFrame:
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
-    rows = spark.read.options(**_DELIMITED, multiLine=True, sep=separator, enforceSchema=False).csv(path)
-    if required not in rows.columns:
-        raise ValueError(f"{path} has no column {required!r}; it has {rows.columns}")
-    return rows
+    names = spark.read.options(**_DELIMITED, multiLine=True, sep=separator).csv(path).columns
+    if required not in names:
+        raise ValueError(f"{path} has no column {required!r}; it has {names}")
+    cells = [f"cell_{index}" for index in range(len(names))]
+    return read_split_csv(spark, path, cells, separator, same_header=True).select(cells).toDF(*names)

@@ -12,7 +12,7 @@ from stallkeeper.plans import shipping as jobs
 from stallkeeper.plans.cancellations import cancel_shipments, request_cancellations
 from stallkeeper.queries import shipping
 from stallkeeper.settings import Sender
-from tests.shop import LATER, NOW, call, courier_label, order, postal_error, postal_label, records, values
+from tests.shop import LATER, NOW, call, courier_label, order, postal_error, postal_label, values
 from tests.tuning import plan_of
 
 
