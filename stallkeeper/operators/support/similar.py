@@ -18,7 +18,7 @@ import random
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import evaluate_once
@@ -135,11 +135,8 @@ def _buckets(wordings: DataFrame, widths: Sequence[int]) -> DataFrame:
     """A `bucket` per wording and band. Each band is a fixed choice of as many MinHashes as its width."""
     draw = random.Random(sum(widths))
     bands = F.from_json(F.lit(str([draw.sample(range(_MINHASHES), width) for width in widths])), "array<array<int>>")
-
-    def bucket(band: Column) -> Column:
-        return F.xxhash64(F.transform(band, lambda index: F.col("minhashes")[index]))
-
-    return wordings.select("wording", F.explode(F.transform(bands, bucket)).alias("bucket"))
+    chosen = ", ".join(f"minhashes[get(band, {place})]" for place in range(max(widths)))
+    return wordings.withColumn("band", F.explode(bands)).selectExpr("wording", f"xxhash64({chosen}) AS bucket")
 
 
 def _scored(pairs: DataFrame, asked: DataFrame, answers: DataFrame) -> DataFrame:
