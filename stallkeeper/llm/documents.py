@@ -41,11 +41,6 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left")
     return lookup_join(keyed, results.withColumnRenamed(result_key, name), name, how).drop(name)
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose key is not in the column `doc` of `unwanted`."""
-    return attach(docs, document_key(), unwanted.select("doc"), "left_anti")
-
-
 def store_compressed(rows: DataFrame, path: str) -> DataFrame:
     """Write a table that is about as large as the corpus to a new folder, and read it back."""
     rows.write.parquet(path, compression="zstd")

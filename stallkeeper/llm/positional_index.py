@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import ColumnOrName
+from stallkeeper.llm.document_filter import split_by_documents
 from stallkeeper.llm.documents import document_key, store_compressed, whole_text
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.session import materialize
@@ -17,8 +18,6 @@ _SEPARATORS = "".join(character for character in map(chr, range(128)) if not cha
 
 # After this many of its rarest terms, hardly a candidate of a phrase is left that is not a match.
 _SELECTIVE_TERMS = 3
-# The document filter has this many 64-bit words at most, which bounds its broadcast.
-_FILTER_WORDS = 2**21
 
 
 def terms_of(text: ColumnOrName) -> Column:
@@ -89,8 +88,8 @@ class PositionalIndex:
     def _intersect(self, candidates: DataFrame, steps: DataFrame, slop: int) -> DataFrame:
         """The candidates for which the index has every posting that `steps` expect."""
         expected = lookup_join(candidates, steps, "phrase_id").withColumn("position", F.col("start") + F.col("offset"))
-        lists = _smeared(_of_documents(self._lists_of(steps), expected), slop)
-        unmet = expected.join(lists, ["doc", "position", "term"], "left_anti")
+        lists, _ = split_by_documents(self._lists_of(steps), "doc", expected)
+        unmet = expected.join(_smeared(lists, slop), ["doc", "position", "term"], "left_anti")
         return candidates.join(unmet, ["phrase_id", "doc", "start"], "left_anti")
 
 
@@ -103,12 +102,3 @@ def _smeared(postings: DataFrame, slop: int) -> DataFrame:
     if not slop:
         return postings
     return postings.withColumn("position", F.explode(F.sequence(F.col("position") - slop, F.col("position") + slop)))
-
-
-def _of_documents(postings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, before any shuffle, most postings of documents that are not `wanted`, and none of the others."""
-    doc_hash = F.xxhash64("doc")
-    word, bit = F.pmod(F.shiftright(doc_hash, 6), F.lit(_FILTER_WORDS)), F.pmod(doc_hash, F.lit(64)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    return postings.join(F.broadcast(bitmap), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.llm.documents import attach, document_key, per_row, whole_text, without_documents
+from stallkeeper.llm.document_filter import without_documents
+from stallkeeper.llm.documents import attach, document_key, per_row, whole_text
 from stallkeeper.llm.learning.optimize import minimize, sigmoid
 from stallkeeper.llm.learning.samples import as_matrix, at_most, labelled_sample
 from stallkeeper.llm.text_shape import SHAPE_FEATURES, text_shape

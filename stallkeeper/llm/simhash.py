@@ -9,12 +9,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import free_name
+from stallkeeper.llm.document_filter import only_documents, without_documents
 from stallkeeper.llm.documents import attach, document_key, per_row, whole_text
 from stallkeeper.llm.hamming_trie import hamming_links
 from stallkeeper.operators.core.graph import connected_components
 from stallkeeper.operators.core.joins import lookup_join
-from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.session import materialize, scratch_path, scratch_scope
 
 _HASH_SEED = 42
@@ -50,17 +49,10 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distan
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One unchanged row for each group of `group_near_duplicates`: the one with the smallest id."""
-    firsts = _groups(docs, shingle_words, max_distance).where(F.col("doc") == F.col("first"))
-    key = free_name(docs, "doc")
-    keyed = docs.withColumn(key, document_key())
-
-    def rows_of(wanted: DataFrame) -> DataFrame:
-        return lookup_join(keyed, wanted.select(F.col("doc").alias(key)), key, "left_semi")
-
-    kept, repeated = rows_of(firsts.where(F.col("rows") == 1)), firsts.where(F.col("rows") > 1)
-    if not repeated.isEmpty():
-        kept = kept.union(first_per_key(rows_of(materialize(repeated)), key, F.to_json(F.struct("*"))))
-    return kept.drop(key)
+    groups, is_first = _groups(docs, shingle_words, max_distance), F.col("doc") == F.col("first")
+    unique = without_documents(docs, materialize(groups.where(~is_first | (F.col("rows") > 1)).select("doc")))
+    repeated = materialize(groups.where(is_first & (F.col("rows") > 1)).select("doc"))
+    return unique if repeated.isEmpty() else unique.union(only_documents(docs, repeated))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -79,5 +71,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         rooted = lookup_join(signed, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         rooted = materialize(rooted)
         precedence = F.struct(F.isnull("doc.doc_id"), "doc")
-        firsts = rooted.groupBy("root").agg(F.min(precedence)["doc"].alias("first"))
-        return materialize(lookup_join(rooted, firsts, "root").drop("root"), path=result_path)
+        firsts = rooted.groupBy("root").agg(F.min(precedence)["doc"].alias("first"), F.count("*").alias("members"))
+        shared = materialize(firsts.where(F.col("members") > 1).drop("members"))
+        grouped = lookup_join(rooted, shared, "root", "left").withColumn("first", F.coalesce("first", "doc"))
+        return materialize(grouped.drop("root"), path=result_path)
