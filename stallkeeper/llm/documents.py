@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from stallkeeper.functions.columns import ColumnOrName, evaluate_once, free_name
 from stallkeeper.operators.core.joins import lookup_join
 
+# Python objects take many times the room of Arrow data, so a task holds the results of only so many rows as such.
+ROWS_AT_ONCE = 64
+
 
 def document_key() -> Column:
     """The column `doc`: a small stand-in for a document that, as a struct, also joins when the id is null."""
@@ -52,7 +56,8 @@ def per_row(function: Callable, result_type: pa.DataType) -> Callable[..., Colum
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = (function(*(value.as_py() for value in row)) for row in zip(*columns, strict=True))
-        return pa.array(results, result_type, size=len(columns[0]))
+        starts = range(0, len(columns[0]) or 1, ROWS_AT_ONCE)
+        return pa.concat_arrays([pa.array(list(islice(results, ROWS_AT_ONCE)), result_type) for _ in starts])
 
     return F.arrow_udf(apply, from_arrow_type(result_type))
 

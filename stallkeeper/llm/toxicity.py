@@ -1,15 +1,18 @@
 """Scoring toxicity with gradient-boosted trees over dense features, calibrated by isotonic regression."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stallkeeper.functions.columns import evaluate_once, free_name, or_zero
-from stallkeeper.llm.documents import per_row, whole_text, with_fields
+from stallkeeper.llm.documents import ROWS_AT_ONCE, per_row, whole_text, with_fields
 from stallkeeper.llm.learning.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from stallkeeper.llm.learning.calibration import Calibration, fit_isotonic
 from stallkeeper.llm.learning.samples import as_matrix, at_most, labelled_sample
@@ -18,6 +21,7 @@ from stallkeeper.session import materialize, scratch_scope
 
 _FOLDS = 5
 _VECTOR = pa.list_(pa.float64())
+_SUPPORT = pa.schema({"stem": pa.string(), "support": pa.int64(), "fold": pa.int32(), "label": pa.int32()})
 
 # A document vouches fully for a stem that has this share of its words, and in proportion below that.
 _FULL_RATE = 0.01
@@ -79,10 +83,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _learn_stems(texts: DataFrame, max_stems: int) -> list[dict[str, int]]:
     """The tier of each telling stem: once without each fold, and last from all the texts."""
     documents = texts.groupBy("fold", "label").count().collect()
-    rates = F.explode(per_row(stem_rates, pa.map_(pa.string(), pa.float64()))("text")).alias("stem", "rate")
-    # Whole thousandths add up to the same sum in any order.
-    support = F.round(1000 * F.least(F.col("rate") / _FULL_RATE, F.lit(1))).cast("long")
-    by_fold = texts.select("fold", "label", rates).groupBy("stem", "fold", "label").agg(F.sum(support).alias("support"))
+    vouched = texts.mapInArrow(_support_of_stems, from_arrow_schema(_SUPPORT))
+    by_fold = vouched.groupBy("stem", "fold", "label").agg(F.sum("support").alias("support"))
 
     def tier(left_out: int) -> Column:
         toxic, clean = (
@@ -98,3 +100,16 @@ def _learn_stems(texts: DataFrame, max_stems: int) -> list[dict[str, int]]:
     tiers = by_fold.groupBy("stem").agg(F.array(*map(tier, range(_FOLDS + 1))).alias("tiers"))
     telling = tiers.where(F.array_max("tiers") > 0).orderBy(F.desc(F.array_max("tiers")), "stem").take(max_stems)
     return [{row.stem: row.tiers[fold] for row in telling if row.tiers[fold]} for fold in range(_FOLDS + 1)]
+
+
+def _support_of_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How far the texts of each fold and label vouch for each stem, in thousandths, which add up in any order."""
+    for batch in batches:
+        in_order = batch.sort_by([("fold", "ascending"), ("label", "ascending")]).to_struct_array()
+        for (fold, label), rows in groupby(in_order, lambda row: (row["fold"].as_py(), row["label"].as_py())):
+            while texts := [row["text"].as_py() for row in islice(rows, ROWS_AT_ONCE)]:
+                support = Counter()
+                for stem, rate in chain.from_iterable(map(stem_rates, texts)):
+                    support[stem] += round(1000 * min(rate / _FULL_RATE, 1))
+                columns = [list(support), list(support.values()), [fold] * len(support), [label] * len(support)]
+                yield pa.record_batch(columns, schema=_SUPPORT)
