@@ -10,7 +10,8 @@ from stallkeeper.llm.learning.optimize import sigmoid
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 # Labelers are not independent, and EM would take their agreement for certainty. These limits leave every one a say.
 _ACCURACY_LIMITS = (0.55, 0.95)
-_BASE_RATE_LIMITS = (0.1, 0.5)
+# An item that nobody votes for stays a "no", and one with good votes a "yes", however common its kind.
+_BASE_RATE_LIMITS = (0.2, 0.4)
 
 
 @dataclass(frozen=True)

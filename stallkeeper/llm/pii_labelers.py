@@ -24,7 +24,7 @@ _CANDIDATES = {
     ),
     "ssn": (_HAS_DIGIT, re.compile(r"\d(?<!\d\d)\d\d-\d\d-\d{4}(?!\d)")),
     "iban": (_HAS_DIGIT, re.compile(r"[A-Z](?<!\w\w)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?\b")),
-    "secret": (re.compile(r"[0-9_]|AKIA"), re.compile(r"(?<![\w-])(?=[\w-]{16})(?=AKIA|[\w-]*[\d_])[\w-]++", re.ASCII)),
+    "secret": (re.compile(r"[0-9_]|AKIA"), re.compile(r"(?<![\w-])(?=[\w-]{10})(?=AKIA|[\w-]*[\d_])[\w-]++", re.ASCII)),
     "name": (re.compile(""), re.compile(rf"{_WORD}(?: {_WORD}){{1,2}}\b")),
     "address": (_HAS_DIGIT, re.compile(rf"\d(?<!\d\d)\d{{0,4}}(?: {_WORD}){{1,3}} (?:{_STREET_TYPES})\b")),
 }
@@ -36,7 +36,7 @@ _STRICT_FORMATS = {
     "card": re.compile(r"(?:\d[ -]?){15,16}"),
     "phone": re.compile(r"[+(].*|\d{3}([.-])\d{3}\1\d{4}"),
     "ssn": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
-    "secret": re.compile(r"AKIA\w{16}|(?:[A-Za-z]+[_-]){0,3}(?=\D*\d)(?=\d*[A-Za-z])[A-Za-z\d]{20,}"),
+    "secret": re.compile(r"AKIA\w{16}|(?:[A-Za-z]+[_-]){0,3}(?=\D*\d)(?=\d*[A-Za-z])[A-Za-z\d]{16,}"),
     "address": re.compile(r"[1-9].*"),
 }
 
@@ -48,8 +48,8 @@ _GIVEN_NAMES = frozenset(
 )
 _SURNAMES = frozenset(
     """Anderson Bernard Brown Chen Davis Dubois Fernández Fischer García Garcia González Johnson Jones Khan Kim Lee
-    López Martin Martínez Miller Müller Nguyen Patel Rodríguez Schmidt Schneider Singh Smith Taylor Wang Weber Williams
-    Wilson""".split()
+    López Martin Martínez Miller Müller Nguyen Patel Rodríguez Schmidt Schneider Singh Smith Taylor Wang Weber
+    Williams Wilson""".split()
 )
 _KNOWN_BEGINNINGS = {
     "card": ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65"),
@@ -104,8 +104,10 @@ def _lead_in(name: str) -> int:
 
 
 def strict_format(span: Candidate) -> int:
-    pattern = _STRICT_FORMATS.get(span.kind)
-    return ABSTAIN if pattern is None else YES if pattern.fullmatch(span.text) else NO
+    # A short password may look like anything, so only its context can tell.
+    if span.kind not in _STRICT_FORMATS or (span.kind == "secret" and len(span.text) < 16):
+        return ABSTAIN
+    return YES if _STRICT_FORMATS[span.kind].fullmatch(span.text) else NO
 
 
 def valid_number(span: Candidate) -> int:

@@ -87,7 +87,8 @@ def test_em_recovers_planted_reliabilities_and_beats_the_majority(draw):
     votes = truth[:, None] * np.where(draw.random((20_000, 5)) < accuracies, 1, -1) * (draw.random((20_000, 5)) < 0.8)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(np.zeros(len(counts), int), patterns, counts, 1)
-    assert model.accuracies == pytest.approx(accuracies, abs=0.02) and model.base_rates == pytest.approx([0.3], abs=0.02)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.02)
+    assert model.base_rates == pytest.approx([0.3], abs=0.02)
     by_model, by_majority = model.posterior(np.zeros(20_000, int), votes) > 0.5, votes.sum(axis=1) > 0
     assert np.mean(by_model == (truth > 0)) > np.mean(by_majority == (truth > 0)) + 0.03
 

@@ -18,6 +18,7 @@ REDACTIONS = {
     "Mail ana [at] example [dot] org, phone (555) 010-0123 😀": "Mail [EMAIL], phone [PHONE] 😀",
     "Seen from 192.0.2.7 4111111111111111 5500005555555559": "Seen from [IP] [CARD] [CARD]",
     'token = "0f1e2d3c4b5a69788796a5b4c3d2e1f001122334"': 'token = "[SECRET]"',
+    "password: hunter2hunter2 for model XR200B4000": "password: [SECRET] for model XR200B4000",
     "Dear Maria Schmidt, we deliver to 12 Maple Street.": "Dear [NAME], we deliver to [ADDRESS].",
     "My SSN is 078-05-1120, my bank GB82 WEST 1234 5698 7654 32": "My SSN is [SSN], my bank [IBAN]",
     "+4111111111119@example.com": "[EMAIL]",

@@ -35,7 +35,7 @@ def tokenizer():
 def test_attribution_equals_looking_up_every_character(rule):
     draw = random.Random(rule)
     for _ in range(50):
-        cuts, borders = ([0, *sorted(pick), 40] for pick in (draw.sample(range(1, 40), 9), draw.choices(range(41), k=12)))
+        cuts, borders = [0, *sorted(draw.sample(range(1, 40), 9)), 40], [0, *sorted(draw.choices(range(41), k=12)), 40]
         section_of = np.repeat(range(13), np.diff(borders)).tolist()
         expected, crossing = np.zeros(13), 0
         for touched in (section_of[start:end] for start, end in zip(cuts, cuts[1:], strict=False)):
