@@ -144,3 +144,17 @@ def paragraph_token_counts(spark: SparkSession, folder: str, vocabulary_path: st
     docs = read_table(spark, folder, "documents")
     counted = count_tokens(docs, vocabulary_path or installed_vocabulary(), paragraph_sections())
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
+
+
+REPORTS = (
+    page_main_text,
+    url_verdicts,
+    quality_rule_verdicts,
+    quality_scores,
+    toxicity_scores,
+    near_duplicate_groups,
+    benchmark_contamination,
+    personal_data_spans,
+    paragraph_token_counts,
+    source_mix,
+)
