@@ -2,11 +2,14 @@
 
 import json
 import re
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
 from stallkeeper.plans import accounting, cycles, fulfillment, shipping, support
 from stallkeeper.queries import trial_warehouse
+from stallkeeper.queries.catalogue import component_demand
+from stallkeeper.queries.fulfillment import component_usage_posting, fulfillment_session_replay
 from stallkeeper.streaming.runner import Pace
 from stallkeeper.streaming.support import stream_auto_replies
 from tests.shop import LATER, NOW, call, courier_label, hours_ago, message, order, postal_label, records, values
@@ -155,3 +158,15 @@ def test_packed_orders_are_booked_once_in_the_order_of_packing(shop):
     assert shop.table("component_usage") == [(7, 8)]
     reasons = dict(shop.table("unbooked_lines", "line_no", "reason"))
     assert reasons == {2: "no_quantity", 3: "no_components", 4: "no_listing"}
+
+
+def test_the_sample_shops_withdrawals_follow_from_its_sessions_and_its_demand(spark, data_dir):
+    folder, packed_by, used, expected = str(data_dir / "sf0.01"), {}, Counter(), []
+    answers = fulfillment_session_replay(spark, folder).where("result = 'finalized'")
+    for event_id, order_id in values(answers, "event_id", "order_id"):
+        packed_by.setdefault(order_id, event_id)
+    demand = [row for row in values(component_demand(spark, folder)) if row[0] in packed_by]
+    for order_id, component_id, units, _ in sorted(demand, key=lambda row: packed_by[row[0]]):
+        used[component_id] += units
+        expected.append((order_id, component_id, packed_by[order_id], units, used[component_id]))
+    assert values(component_usage_posting(spark, folder).drop("booked_at")) == sorted(expected) != []
