@@ -5,7 +5,7 @@ from collections.abc import Callable
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -14,6 +14,7 @@ from stallkeeper.operators.core.joins import lookup_join
 
 # Python objects take many times the room of Arrow data, so a task holds the results of only so many rows as such.
 ROWS_AT_ONCE = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def document_key() -> Column:
@@ -52,7 +53,14 @@ def store_compressed(rows: DataFrame, path: str) -> DataFrame:
 
 
 def per_row(function: Callable, result_type: pa.DataType) -> Callable[..., Column]:
-    """A column function that calls `function` on Arrow batches, with one row at a time as Python objects."""
+    """A column function that calls `function` on Arrow batches, with one row at a time as Python objects.
+
+    Spark's default batches of long texts take hundreds of megabytes outside an executor's heap. So
+    unless the session sets a limit on their bytes, this gives it a small one. No result depends on it.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "4m")
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = (function(*(value.as_py() for value in row)) for row in zip(*columns, strict=True))
