@@ -1,9 +1,11 @@
 """Finding and removing training documents that hold passages of a benchmark. DataFrame functions only."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import free_name, or_zero
+from stallkeeper.functions.columns import or_zero
+from stallkeeper.functions.documents import record
+from stallkeeper.llm.document_filter import split_by_documents, without_documents
 from stallkeeper.llm.documents import attach, document_key, with_fields
 from stallkeeper.llm.positional_index import PositionalIndex, count_terms, terms_of
 from stallkeeper.operators.core.joins import lookup_join
@@ -23,24 +25,17 @@ def measure_contamination(
     A null or empty document is clean, and such an item has no window. Items that share an id count
     as one. An item without an id hits words but is not listed.
     """
-    hits = free_name(docs, "hits")
-    found = attach(docs, document_key(), _hits(docs, benchmark, window_words).withColumnRenamed("hits", hits))
-    report = F.struct(
-        count_terms("text").alias("n_words"),
-        or_zero(F.col(hits)["n_hit"]).alias("n_hit"),
-        F.coalesce(F.col(hits)["item_ids"], F.array()).alias("item_ids"),
-    )
-    measured = with_fields(found, report).drop(hits)
-    return measured.withColumn("contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), hit_percent))
+    return _measured(docs, _hits(docs, benchmark, window_words), hit_percent)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, hit_percent: int = 5
 ) -> DataFrame:
     """The rows, unchanged, that `measure_contamination` finds clean."""
-    hits = free_name(docs, "hits")
-    found = attach(docs, document_key(), _hits(docs, benchmark, window_words).withColumnRenamed("hits", hits))
-    return found.where(~_is_contaminated(or_zero(F.col(hits)["n_hit"]), count_terms("text"), hit_percent)).drop(hits)
+    hits = _hits(docs, benchmark, window_words)
+    suspects, _ = split_by_documents(docs.select(document_key(), "doc_id", "text"), "doc", hits)
+    contaminated = _measured(suspects, hits, hit_percent).where("contaminated").select("doc").distinct()
+    return without_documents(docs, materialize(contaminated))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -64,17 +59,21 @@ def window_occurrences(index: PositionalIndex, benchmark: DataFrame, window_word
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """`hits` (`n_hit`, `item_ids`) of each `doc` that has any. The index is freed once they are known."""
+    """`n_hit` and `item_ids` of each `doc` that has any. The index is freed once they are known."""
     spark = docs.sparkSession
     result_path = scratch_path(spark)
     with scratch_scope(spark):
         occurrences = window_occurrences(PositionalIndex.build(docs, scratch_path(spark)), benchmark, window_words)
         earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
         newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-        hits = F.struct(F.sum("newly_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-        per_document = occurrences.withColumn("newly_hit", newly_hit).groupBy("doc").agg(hits.alias("hits"))
-        return materialize(per_document, path=result_path)
+        totals = (F.sum("newly_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+        return materialize(occurrences.withColumn("newly_hit", newly_hit).groupBy("doc").agg(*totals), path=result_path)
 
 
-def _is_contaminated(n_hit: Column, n_words: Column, hit_percent: int) -> Column:
-    return (n_hit > 0) & (100 * n_hit >= hit_percent * n_words)
+def _measured(docs: DataFrame, hits: DataFrame, hit_percent: int) -> DataFrame:
+    """Words are counted before the join, so that it carries no text unless the caller asks for it."""
+    found = attach(with_fields(docs, record(n_words=count_terms("text"))), document_key(), hits)
+    n_hit = or_zero("n_hit")
+    contaminated = (n_hit > 0) & (100 * n_hit >= hit_percent * F.col("n_words"))
+    filled = {"n_hit": n_hit, "item_ids": F.coalesce("item_ids", F.array()), "contaminated": contaminated}
+    return found.withColumns(filled)
