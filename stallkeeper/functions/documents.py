@@ -17,7 +17,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _MARK = f"m{secrets.token_hex(8)}"
 # All up to the next number with a fraction or an exponent that is a value, skipping strings; and that number.
 _UP_TO_FRACTION = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r'\G((?:(?>[^"0-9-]+)|"(?:(?>[^"\\]+)|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
 )
 _TOO_LONG_FOR_A_DOUBLE = r"\.(?<=[0-9]{12}\.)"
@@ -27,21 +27,21 @@ def with_json(rows: DataFrame, text: ColumnOrName, shape: Shape, name: str = "do
     """Add the `shape` of the JSON in `text` as `name`, and `is_json`: the text is one complete JSON value.
 
     Invalid text has no fields at all, while a part of the wrong shape is null by itself.
-    `from_json` is fast but blurs the two, so the few texts that it finds faulty are read again as
-    variants. Both parsers ignore what follows the first value, so the text is read as the first
-    entry of an array, and the second must turn out to be our own mark.
+    `from_json` is fast but blurs the two, and prints a long decimal rounded, as 1.2345678901234568E15.
+    The few texts that it finds faulty or has rounded are read again as variants. Both parsers ignore
+    what follows the first value, so the text is read as the first entry of an array, and the second
+    must turn out to be our own mark.
     """
-    text = as_column(text)
-    quoted_fractions = F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')
-    exact = F.when(text.rlike(_TOO_LONG_FOR_A_DOUBLE), quoted_fractions).otherwise(text)
     values = F.col(name)[_MARK]
     marked_value, found_mark = _marked(shape, F.get(values, 1))
-    enclosed = F.concat(F.lit(f'{{"{_MARK}":['), exact, F.lit(f",{marked_value}]}}"))
-    envelope, faulty = {_MARK: [shape]}, F.col(name)["faulty"]
+    enclosed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{marked_value}]}}"))
+    envelope, parsed = {_MARK: [shape]}, F.col(name)
+    is_rounded = parsed.cast("string").contains("E1") & as_column(text).rlike(_TOO_LONG_FOR_A_DOUBLE)
+    is_sound = parsed["faulty"].isNull() & ~is_rounded
     quick = F.from_json(enclosed, _type_of(envelope | {"faulty": str}), _STRICT)
-    careful = F.try_variant_get(F.try_parse_json(faulty), "$", _type_of(envelope))
+    careful = F.try_variant_get(F.try_parse_json(enclosed), "$", _type_of(envelope))
     rows = evaluate_once(rows, name, quick)
-    rows = evaluate_once(rows, name, F.when(faulty.isNull(), F.col(name).dropFields("faulty")).otherwise(careful))
+    rows = evaluate_once(rows, name, F.when(is_sound, parsed.dropFields("faulty")).otherwise(careful))
     is_json = is_true((found_mark == _MARK) & (F.array_size(values) == 2))
     return rows.withColumns({name: F.when(is_json, F.get(values, 0)), "is_json": is_json})
 
