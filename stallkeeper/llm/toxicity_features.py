@@ -21,11 +21,13 @@ _SECOND_PERSON = frozenset(
 )
 # Digits and signs that are written in place of letters, and those letters.
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "*.-_")
-_STRETCHED = re.compile(r"(\w)\1\1+")
+_STRETCHED = re.compile(r"(\w)\1\1\1*")
 _EDGES = string.punctuation + "¡¿«»“”„‘’…"
 
 _STEM_LENGTHS = (3, 4, 5, 6, 8)
 _NEAR_WORDS = 4
+# A task remembers harmless tokens, so that it examines the common ones only once.
+_MOST_REMEMBERED, _LONGEST_REMEMBERED = 200_000, 20
 
 TIERS = 3
 FEATURES = (
@@ -70,7 +72,8 @@ class ToxicityFeatures:
 
     def __init__(self, lexicon: Lexicon):
         self._lexicon = lexicon
-        self._beginnings = {entry[:2].rstrip() for entry in (*lexicon.stems, *lexicon.seed_words)}
+        self._beginnings = {entry[: _STEM_LENGTHS[0]].rstrip() for entry in (*lexicon.stems, *lexicon.seed_words)}
+        self._harmless: set[str] = set()
 
     def __call__(self, text: str) -> list[float]:
         tokens = text.lower().split()
@@ -78,17 +81,20 @@ class ToxicityFeatures:
         # Index 0 is for the seed words; each tier also counts the words of the tiers above it.
         hits, distinct = [0] * (TIERS + 1), [set() for _ in range(TIERS + 1)]
         offensive, pronouns, masked = set(), set(), 0
-        for token, count in counts.items():
-            written = token.strip(_EDGES)
+        for token in set(counts) - self._harmless:
+            written, count = token.strip(_EDGES), counts[token]
             word = _unmasked(written)
             masked += count * (word != written)
             if word in _SECOND_PERSON:
                 pronouns.add(token)
-            if word[:2] in self._beginnings:
+            if word[: _STEM_LENGTHS[0]] in self._beginnings:
                 for index in self._lists_with(word):
                     hits[index] += count
                     distinct[index].add(word)
                     offensive.add(token)
+            is_harmless = word == written and token not in offensive and token not in pronouns
+            if is_harmless and len(token) <= _LONGEST_REMEMBERED and len(self._harmless) < _MOST_REMEMBERED:
+                self._harmless.add(token)
 
         words = max(len(tokens), 1)
         distances = _distances(tokens, offensive, pronouns)
@@ -115,7 +121,7 @@ def _unmasked(word: str) -> str:
     """The word behind spellings such as "1d10t", "i.d.i.o.t" and "idiooot"."""
     if not word.isalpha() and any(map(str.isalpha, word)):
         word = word.translate(_LOOKALIKES)
-    return _STRETCHED.sub(r"\1", word)
+    return _STRETCHED.sub(r"\1", word) if _STRETCHED.search(word) else word
 
 
 def _distances(tokens: list[str], sources: set[str], targets: set[str]) -> np.ndarray:
