@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.documents import record
 from stallkeeper.operators.core.joins import lookup_join
-from stallkeeper.session import materialize
+from stallkeeper.session import materialize, shuffle_partitions
 
 # A node pair is named by its trie, the path of its lower `node`, and the `flips` that lead to the other.
 _PAIR = ["rotation", "node", "flips"]
@@ -66,7 +66,8 @@ def _batches_by_depth(fingerprints: DataFrame, max_distance: int, keys_per_task:
         both_exist = (F.col("flips") == 0) | (F.min(path) != F.max(path))
         pairs = members.groupBy(_PAIR).agg(F.count("*").alias("keys"), both_exist.alias("both_exist"))
         crowded = materialize(pairs.where(F.col("keys") > keys_per_task))
-        batch = F.pmod(F.xxhash64(*_PAIR), F.lit(max(1, math.ceil(members.count() / blocks / keys_per_task))))
+        tasks = max(members.count() / keys_per_task, shuffle_partitions(members.sparkSession))
+        batch = F.pmod(F.xxhash64(*_PAIR), F.lit(math.ceil(tasks / blocks)))
         fitting = lookup_join(members, crowded.select(_PAIR), _PAIR, "left_anti")
         yield fitting.withColumns({"depth": F.lit(depth), "batch": batch})
 
