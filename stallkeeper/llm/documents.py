@@ -19,7 +19,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def document_key() -> Column:
     """The column `doc`: a small stand-in for a document that, as a struct, also joins when the id is null."""
-    return F.struct("doc_id", F.hash("text").alias("text_hash")).alias("doc")
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
 
 
 def whole_text(column: ColumnOrName = "text") -> Column:
