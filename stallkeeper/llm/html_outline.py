@@ -32,11 +32,15 @@ _FURNITURE_NAMES = frozenset(
 )
 # A class that starts with one of these describes an element without naming its part, as in "has-sidebar".
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+# An element is a list of links if it has this many, and no word outside them and its subheadings.
+_FEWEST_LISTED_LINKS = 3
+_SUBHEADINGS = _HEADINGS - {"h1"}
 
 _BLOCK = pa.struct([("text", pa.string()), ("in_article", pa.bool_()), ("is_furniture", pa.bool_())])
-# A subtree holds the blocks from `first` up to `end`. It `reads_as_content` if it is prose, or in or around an article.
+# A subtree holds the blocks from `first` up to `end`. It `may_be_content` if it is prose, lies in or around an
+# article, or is known by its place alone.
 _SUBTREE = pa.struct(
-    [("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("reads_as_content", pa.bool_())]
+    [("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("may_be_content", pa.bool_())]
 )
 OUTLINE = pa.struct([("blocks", pa.list_(_BLOCK)), ("subtrees", pa.list_(_SUBTREE))])
 
@@ -45,6 +49,8 @@ def outline(html: str) -> dict:
     """The `OUTLINE` of a page: its visible blocks in order, and the block elements that hold any.
 
     A subtree's hash covers its tags and texts but no attributes, which often vary from page to page.
+    A list of links outside an article is given once more, with a hash of its place: the tags and
+    class names that lead to it. That recurs even if the links, as under "latest posts", never do.
     Unclosed and stray tags are tolerated, and the time taken is linear at any depth of nesting.
     """
     reader = _OutlineReader()
@@ -57,10 +63,13 @@ def outline(html: str) -> dict:
 class _Element:
     tag: str
     digest: xxhash.xxh64
+    place: int = 0
+    links_before: int = 0
     first_block: int = 0
     in_article: bool = False
     in_furniture: bool = False
     in_title_area: bool = False
+    in_link: bool = False
     is_unseen: bool = False
 
 
@@ -73,6 +82,8 @@ class _OutlineReader(HTMLParser):
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._last_article_block = -1
+        self._last_worded_block = -1
+        self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -82,7 +93,8 @@ class _OutlineReader(HTMLParser):
             self._end_implied(tag)
         if tag not in _VOID and tag not in ("html", "head", "body"):
             self._depths.setdefault(tag, []).append(len(self._open))
-            self._open.append(self._describe(tag, dict(attrs)))
+            self._open.append(element := self._describe(tag, dict(attrs)))
+            self._links += tag == "a" and element.in_link and not element.is_unseen
 
     def handle_endtag(self, tag: str) -> None:
         # A late end tag of an inline element, as in <b><p>one</b> two</p>, does not end the block.
@@ -93,6 +105,8 @@ class _OutlineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
             self._pieces.append(data)
+            if not self._open[-1].in_link and any(map(str.isalnum, data)) and not self._innermost(_SUBHEADINGS):
+                self._last_worded_block = len(self.blocks)
 
     def close(self) -> None:
         super().close()
@@ -100,19 +114,22 @@ class _OutlineReader(HTMLParser):
         self._end_block()
 
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent, is_block = self._open[-1], tag in _BLOCKS
+        parent, is_block, names = self._open[-1], tag in _BLOCKS, _names(attributes)
         is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        parts = set() if is_article else (_FURNITURE & {tag}) | (_FURNITURE_NAMES & _names(attributes))
+        parts = set() if is_article else (_FURNITURE & {tag}) | (_FURNITURE_NAMES & names)
         # An article's own header holds its title, beside bylines and buttons.
         is_title_area = parent.in_article and parts == {"header"}
         return _Element(
             tag,
-            xxhash.xxh64(tag) if is_block else parent.digest,
-            len(self.blocks),
-            parent.in_article or is_article,
-            parent.in_furniture or (bool(parts) and not is_title_area),
-            (parent.in_title_area or is_title_area) and tag not in _HEADINGS,
-            parent.is_unseen or tag in _UNSEEN or "hidden" in attributes or (bool(parts) and not is_block),
+            digest=xxhash.xxh64(tag) if is_block else parent.digest,
+            place=xxhash.xxh64_intdigest(" ".join([tag, *sorted(names)]), parent.place) if is_block else parent.place,
+            links_before=self._links,
+            first_block=len(self.blocks),
+            in_article=parent.in_article or is_article,
+            in_furniture=parent.in_furniture or (bool(parts) and not is_title_area),
+            in_title_area=(parent.in_title_area or is_title_area) and tag not in _HEADINGS,
+            in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            is_unseen=parent.is_unseen or tag in _UNSEEN or "hidden" in attributes or (bool(parts) and not is_block),
         )
 
     def _innermost(self, tags) -> int:
@@ -134,11 +151,16 @@ class _OutlineReader(HTMLParser):
             element = self._open.pop()
             self._depths[element.tag].pop()
             if is_block and element.first_block < len(self.blocks):
-                digest = element.digest.digest()
-                self._open[-1].digest.update(digest)
-                is_content = element.tag in _PROSE or self._last_article_block >= element.first_block
-                subtree = (int.from_bytes(digest, signed=True), element.first_block, len(self.blocks), is_content)
-                self.subtrees.append(subtree)
+                self._add_subtree(element)
+
+    def _add_subtree(self, element: _Element) -> None:
+        digest, held = element.digest.digest(), (element.first_block, len(self.blocks))
+        self._open[-1].digest.update(digest)
+        touches_article = self._last_article_block >= element.first_block
+        self.subtrees.append((int.from_bytes(digest, signed=True), *held, touches_article or element.tag in _PROSE))
+        has_own_words = self._last_worded_block >= element.first_block
+        if self._links - element.links_before >= _FEWEST_LISTED_LINKS and not (has_own_words or touches_article):
+            self.subtrees.append((element.place - 2**63, *held, True))
 
     def _end_block(self) -> None:
         text, self._pieces = " ".join("".join(self._pieces).split()), []

@@ -19,7 +19,8 @@ class Recurrence:
     """On how many of a host's different pages a subtree must occur to be part of its template.
 
     Authors repeat and quote themselves, so paragraphs, headings and whatever lies in or around an
-    article need `min_content_share` of the pages. For the rest, `min_share` is enough.
+    article need `min_content_share` of the pages. So does a list of links of which only the place
+    recurs. For the rest, `min_share` is enough.
     """
 
     min_pages: int = 4
@@ -30,10 +31,11 @@ class Recurrence:
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """Replace the `html` of `pages` by their main `text`, and add `n_template_blocks`.
 
-    Element subtrees are hashed and counted per host of the `url`, and those that recur are deleted;
-    `n_template_blocks` counts the blocks of text that they held. Of what remains, blocks go that the
-    markup declares as menus, frames, adverts, forms or comments, because these may differ on every
-    page. If an article is marked, only its blocks stay. Blocks are joined by line breaks.
+    Element subtrees are hashed and counted per host of the `url`, and those that recur are deleted,
+    as are lists of changing links that recur in one place; `n_template_blocks` counts the blocks of
+    text that they held. Of what remains, blocks go that the markup declares as menus, frames, adverts,
+    forms or comments, because these may differ on every page. If an article is marked, only its
+    blocks stay. Blocks are joined by line breaks.
 
     Pages with the same content count once, so copies do not turn an article into a template. A page
     without a host has no template. Null, empty or textless HTML gives an empty text.
@@ -62,21 +64,21 @@ def site_templates(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
     # A null hash, which every page gets, counts the pages themselves in the same aggregation.
     with_page = F.array_append("subtrees", F.lit(None).cast(pages.schema["subtrees"].dataType.elementType))
     subtrees = pages.select("host", "content", F.inline(with_page))
-    counts = subtrees.groupBy("host", "hash", "reads_as_content").agg(F.count_distinct("content").alias("pages"))
+    counts = subtrees.groupBy("host", "hash", "may_be_content").agg(F.count_distinct("content").alias("pages"))
     counts = materialize(counts.where(F.col("pages") >= recurrence.min_pages))
 
     hosts = counts.where(F.col("hash").isNull()).select("host", F.col("pages").alias("host_pages"))
-    share = F.when(F.col("reads_as_content"), recurrence.min_content_share).otherwise(recurrence.min_share)
+    share = F.when(F.col("may_be_content"), recurrence.min_content_share).otherwise(recurrence.min_share)
     recurring = lookup_join(counts.where(F.col("hash").isNotNull()), hosts, "host")
     recurring = recurring.where(F.col("pages") / F.col("host_pages") >= share)
-    return recurring.groupBy("host").agg(F.collect_set(F.xxhash64("hash", "reads_as_content")).alias("template"))
+    return recurring.groupBy("host").agg(F.collect_set(F.xxhash64("hash", "may_be_content")).alias("template"))
 
 
 def _without_template(page: Column, template: Column) -> Column:
     """The blocks of a page that lie in no subtree of the template."""
 
     def is_template(subtree: Column) -> Column:
-        return F.array_contains(template, F.xxhash64(subtree["hash"], subtree["reads_as_content"]))
+        return F.array_contains(template, F.xxhash64(subtree["hash"], subtree["may_be_content"]))
 
     def numbers_in(subtree: Column) -> Column:
         return F.sequence(subtree["first"], subtree["end"] - 1)

@@ -44,6 +44,26 @@ def test_unmarked_subtrees_go_only_on_the_host_where_they_recur(spark, large_dat
     assert found == [*((f"Story {number}.", 3) for number in range(6)), ("Home\nShop\nStory 6.\nFollow us!", 0)]
 
 
+def links(number, count=3):
+    return "".join(f"<li><a href='/{number}/{place}'>Post {number}.{place}</a> »" for place in range(count))
+
+
+def test_unmarked_links_that_change_on_every_page_go_if_their_place_recurs(spark):
+    def page(number):
+        latest = f"<div class=box{number}><h3>Day {number}</h3><ul>{links(number, 3 + 9 * number)}</ul></div>"
+        return f"<div>{latest}<h1>Title {number}</h1><p>See <a href=/>story {number}</a></p></div>"
+
+    found = extract(spark, [("https://site.test/", page(number)) for number in range(5)])
+    assert found == [(f"Title {number}\nSee story {number}", 4 + 9 * number) for number in range(5)]
+
+
+def test_links_stay_in_an_article_and_where_only_some_pages_have_them(spark):
+    marked = [("https://a.test/", f"<article><p>Story {n}.</p><ul>{links(n)}</ul></article>") for n in range(5)]
+    unmarked = [("https://b.test/", f"<p>Story {n}.</p><ul>{links(n) * (n < 5)}</ul>") for n in range(10)]
+    whole = [(f"Story {n}.\nPost {n}.0 »\nPost {n}.1 »\nPost {n}.2 »", 0) for n in range(5)]
+    assert extract(spark, marked + unmarked) == [*whole, *whole, *((f"Story {n}.", 0) for n in range(5, 10))]
+
+
 def test_copies_and_often_quoted_lines_are_no_template(spark):
     copies = ["<div><p>The same story.</p></div>"] * 30
     quoting = [f"<article><p>Story {n}.</p>{'<p>A saying.</p>' * (n < 6)}<div>Share</div></article>" for n in range(12)]
