@@ -20,7 +20,6 @@ from stallkeeper.llm.learning.optimize import minimize, sigmoid
 from stallkeeper.llm.learning.samples import as_matrix
 from stallkeeper.llm.pii_labelers import LABELERS, candidates, features_of, votes_on
 from stallkeeper.llm.pii_patterns import KINDS, Span, certain_spans
-from stallkeeper.operators.core.keyed import leading_per_key
 from stallkeeper.session import materialize, scratch_scope
 
 _EXAMPLE = pa.struct([("kind", pa.int32()), ("votes", pa.list_(pa.int8())), ("features", pa.list_(pa.string()))])
@@ -58,22 +57,22 @@ class SpanClassifier:
 
 
 def train_span_classifier(
-    docs: DataFrame, *, max_training_spans: int = 20_000, max_spans_per_pattern: int = 500, penalty: float = 0.1
+    docs: DataFrame, *, max_training_spans: int = 20_000, spans_per_pattern: int = 500, penalty: float = 0.1
 ) -> SpanClassifier:
     """Learn from the unlabelled `docs`.
 
     The reliabilities rest on the votes on all candidates, which Spark counts by pattern; there are
     at most 3 ** `len(LABELERS)` patterns per kind. The classifier is fitted to up to
-    `max_training_spans` different candidates, with at most `max_spans_per_pattern` so that rare
-    patterns are not crowded out. A corpus without candidates gives a classifier that accepts none.
+    `max_training_spans` different candidates, with about `spans_per_pattern` of a common pattern so that
+    rare ones are not crowded out. A corpus without candidates gives a classifier that accepts none.
     """
     with scratch_scope(docs.sparkSession):
         found = docs.select(F.inline(per_row(_examples, pa.list_(_EXAMPLE))(whole_text())))
         examples = materialize(found.groupBy("kind", "votes", "features").agg(F.count("*").alias("spans")))
-        patterns = examples.groupBy("kind", "votes").agg(F.sum("spans").alias("spans")).sort("kind", "votes").toArrow()
-        shuffled = examples.withColumn("draw", F.xxhash64("features"))
-        in_turn = leading_per_key(shuffled, ["kind", "votes"], ["draw"], max_spans_per_pattern, "turn")
-        sample = in_turn.orderBy("turn", "draw").limit(max_training_spans).toArrow()
+        counts = (F.sum("spans").alias("spans"), F.count("*").alias("different"))
+        counted = materialize(examples.groupBy("kind", "votes").agg(*counts))
+        sample = _balanced_sample(examples, counted, spans_per_pattern, max_training_spans).toArrow()
+        patterns = counted.sort("kind", "votes").toArrow()
 
     model = fit_label_model(*_kinds_and_votes(patterns), patterns["spans"].to_numpy(), len(KINDS))
     weights = _fit_logistic(sample["features"].combine_chunks(), model.posterior(*_kinds_and_votes(sample)), penalty)
@@ -102,6 +101,17 @@ def _examples(text: str) -> list[tuple]:
     return [(KINDS.index(candidate.kind), votes, features_of(candidate, votes)) for candidate, votes in voted]
 
 
+def _balanced_sample(examples: DataFrame, patterns: DataFrame, per_pattern: int, bound: int) -> DataFrame:
+    """Up to `bound` examples, for which the vote patterns take turns.
+
+    An example's turn is the rank that its hash can expect among the `different` ones of its pattern.
+    That takes no sorting, so the examples of a common pattern never meet in one task.
+    """
+    sized = examples.join(F.broadcast(patterns.drop("spans")), ["kind", "votes"])
+    turn = F.pmod(F.xxhash64("features"), F.lit(2**53)) / 2**53 * F.col("different")
+    return sized.where(turn < per_pattern).orderBy(turn).limit(bound)
+
+
 def _kinds_and_votes(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return examples["kind"].to_numpy(), as_matrix(examples["votes"], len(LABELERS))
 

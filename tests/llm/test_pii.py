@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from stallkeeper.llm import queries
 from stallkeeper.llm.pii import find_personal_data, redact_personal_data, train_span_classifier
 from stallkeeper.llm.pii_patterns import certain_spans
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import VOCABULARY, by_id, documents, prose
 
 REDACTIONS = {
     "Write to ana.w@mail.example.com or call +1 (555) 010-0199.": "Write to [EMAIL] or call [PHONE].",
@@ -91,6 +91,16 @@ def test_a_corpus_without_candidates_leaves_the_certain_spans(spark):
     assert untrained.redacted("John Smith, 192.0.2.1") == "John Smith, [IP]"
 
 
+def test_a_common_vote_pattern_does_not_crowd_a_rare_one_out_of_training(spark):
+    texts = [*(f"{word} Theo Theo" for word in VOCABULARY), "We deliver to 12 Maple Street."]
+    one, other = (
+        train_span_classifier(documents(spark, texts).repartition(partitions), max_training_spans=12)
+        for partitions in (1, 7)
+    )
+    assert one == other and 1 <= sum(feature.startswith("name after") for feature in one.weights) < 12
+    assert one.redacted(texts[-1]) == "We deliver to [ADDRESS]." and one.redacted(texts[0]) == texts[0]
+
+
 def test_the_report_keeps_every_certain_span_and_adds_the_secrets(spark, sample_corpus):
     texts = pq.read_table(f"{sample_corpus}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     columns = ("n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
