@@ -11,6 +11,7 @@ from stallkeeper.operators.core.joins import having_key_in
 from stallkeeper.operators.orders import status
 from stallkeeper.plans.jobs import job
 from stallkeeper.session import materialize
+from stallkeeper.sources.layout import clustered
 from stallkeeper.sources.warehouse import Run
 
 _EVENT = ("status", "changed_at", "history_id")
@@ -24,7 +25,7 @@ def refresh_current_status(run: Run) -> None:
         return
     newest = status.latest_status(history_tail(run).where(F.col("history_id") <= last_id), _EVENT).drop("events")
     if _covered_id(run) is None:
-        run.replace("current_status", newest)
+        run.replace("current_status", clustered(newest, "current_status"))
     else:
         newest = materialize(newest)
         before = having_key_in(run.read("current_status"), newest, "order_id")

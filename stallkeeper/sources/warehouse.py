@@ -6,7 +6,7 @@ or not at all, a crashed run leaves nothing that readers see, and no file is eve
 
     <root>/commits/000000007.json
     <root>/claims/<job>/<run>/7
-    <root>/runs/<job>/<attempt>/<table>/part-*.parquet
+    <root>/runs/<job>/<attempt>/<table>/[day=<date>/]part-*.parquet
 """
 
 import copy
@@ -18,6 +18,7 @@ from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
@@ -27,6 +28,7 @@ from stallkeeper.functions.times import in_utc
 from stallkeeper.session import scratch_scope
 from stallkeeper.sources import filesystem
 from stallkeeper.sources.files import empty_frame
+from stallkeeper.sources.layout import write_table
 from stallkeeper.sources.schemas import KEYS, SOURCE_TABLES, TABLES, column_types
 from stallkeeper.sources.tables import SourceTables
 
@@ -85,7 +87,7 @@ class Warehouse:
         return rows
 
     def read_folders(self, schema: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.path, folders))
+        return self.spark.read.schema(schema).parquet(*map(self.path, folders), recursiveFileLookup=True)
 
     def export_location(self, name: str) -> str | None:
         """The folder of the current version of an export or a model."""
@@ -237,7 +239,7 @@ class Run:
         return self.spark.read.schema(rows.schema).parquet(self.warehouse.path(folder))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        folder = self._write(table, _conform(rows, table).write.parquet)
+        folder = self._write_table(table, _conform(rows, table))
         self._changes.appended.setdefault(table, []).append(folder)
 
     def upsert(self, table: str, rows: DataFrame) -> None:
@@ -255,11 +257,11 @@ class Run:
             kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(layers) - 1)
             recent = self.warehouse.read_folders(f"{TABLES[table]}, {_VERSION} int", layers[kept:])
             layers, changes = layers[:kept], _newest(recent.unionByName(changes), KEYS[table]).orderBy(KEYS[table])
-        self._changes.upserted[table] = [*layers, self._write(table, changes.write.parquet)]
+        self._changes.upserted[table] = [*layers, self._write_table(table, changes)]
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self._relied_on.add(table)
-        self._changes.replaced[table] = self._write(table, _conform(rows, table).write.parquet)
+        self._changes.replaced[table] = self._write_table(table, _conform(rows, table))
 
     def replace_and_read(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, wait for the write and return the new rows for further use."""
@@ -296,6 +298,9 @@ class Run:
         commit.last_run[self.job] = run_id
         return commit
 
+    def _write_table(self, table: str, rows: DataFrame) -> str:
+        return self._write(table, partial(write_table, rows, table))
+
     def _write(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{self._folder}/{len(self._writes)}-{name}"
         in_same_job_group = inheritable_thread_target(self.spark)(write)
