@@ -13,6 +13,10 @@ from stallkeeper.llm.url_filter import host_of
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.session import materialize, scratch_path
 
+_SUBTREE_KEY = ["host", "hash", "may_be_content"]
+# A template of up to this many subtrees is handed to its host's pages whole. No result depends on it.
+_MOST_HASHES_IN_A_ROW = 4096
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -20,7 +24,8 @@ class Recurrence:
 
     Authors repeat and quote themselves, so paragraphs, headings and whatever lies in or around an
     article need `min_content_share` of the pages. So does a list of links of which only the place
-    recurs. For the rest, `min_share` is enough.
+    recurs. For the rest, `min_pages` with different text of their own are enough on a host of any size,
+    and so is `min_share` of the pages. Nothing on fewer than `min_pages` is part of a template.
     """
 
     min_pages: int = 4
@@ -40,38 +45,76 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Pages with the same content count once, so copies do not turn an article into a template. A page
     without a host has no template. Null, empty or textless HTML gives an empty text.
     """
-    parsed, template, host = free_name(pages, "outline"), free_name(pages, "template"), host_of(whole_text("url"))
-    outlined = pages.withColumn(parsed, per_row(outline, OUTLINE)(whole_text("html"))).drop("html")
-    outlined = store_compressed(outlined, scratch_path(pages.sparkSession))
-    templates = materialize(site_templates(outlined.select(host.alias("host"), f"{parsed}.*"), recurrence))
-    paired = attach(outlined, host, templates.withColumnRenamed("template", template))
+    parsed, page, template = (free_name(pages, name) for name in ("outline", "page", "template"))
+    host = host_of(whole_text("url"))
+    added = {parsed: per_row(outline, OUTLINE)(whole_text("html")), page: F.monotonically_increasing_id()}
+    outlined = store_compressed(pages.withColumns(added).drop("html"), scratch_path(pages.sparkSession))
+    outlines = outlined.select(F.col(page).alias("page"), host.alias("host"), f"{parsed}.*")
+    templates = materialize(site_templates(outlines, recurrence))
+
+    # Small templates can be broadcast, so that no text moves. The others meet their pages on host and hash.
+    large = materialize(templates.groupBy("host").count().where(F.col("count") > _MOST_HASHES_IN_A_ROW).select("host"))
+    by_host = _hashes_by("host", lookup_join(templates, large, "host", "left_anti"), template)
+    paired = attach(attach(outlined, host, large, "left_anti"), host, by_host)
+    if not large.isEmpty():
+        found = _occurrences(lookup_join(outlines, large, "host", "left_semi"), templates)
+        by_page = _hashes_by("page", found, template)
+        paired = paired.unionByName(attach(attach(outlined, host, large, "left_semi"), F.col(page), by_page))
 
     def summarize(blocks: Column) -> Column:
         return record(text=_main_text(blocks), n_template_blocks=F.size(f"{parsed}.blocks") - F.size(blocks))
 
     remaining = _without_template(F.col(parsed), F.coalesce(template, F.array()))
-    return with_fields(paired, let(remaining, summarize)).drop(parsed, template)
+    return with_fields(paired, let(remaining, summarize)).drop(parsed, page, template)
 
 
 def site_templates(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """The `template` of each `host` that has one, as the hashes of its recurring subtrees.
+    """A row of `host`, `hash` and `may_be_content` for each subtree of a template, however many a host has.
 
-    Each must be on a fixed share of the host's pages, so a template is at most ten (1 / `min_share`)
-    times the size of an average page, however many pages the host has.
+    Where no article is marked, copies of a page with other adverts look like different pages. Subtrees
+    that owe their count to such pages are counted again, by what those say outside all that recurs.
     """
+    recurring = materialize(_recurring_subtrees(outlines, recurrence))
+    certain, doubtful = recurring.where("is_certain").select(_SUBTREE_KEY), recurring.where("NOT is_certain")
+    if doubtful.isEmpty():
+        return certain
+    doubted = materialize(_occurrences(outlines, doubtful))
+    pages = lookup_join(outlines, materialize(doubted.select("page").distinct()), "page", "left_semi")
+    pages = lookup_join(pages, _hashes_by("page", _occurrences(pages, recurring), "recurring"), "page")
+    own_text = _main_text(_without_template(F.struct("blocks", "subtrees"), F.col("recurring")))
+    beside = doubted.join(pages.select("page", F.xxhash64(own_text).alias("content")), "page")
+    counts = beside.groupBy(_SUBTREE_KEY).agg(F.count_distinct("content").alias("pages"))
+    return certain.union(counts.where(F.col("pages") >= recurrence.min_pages).select(_SUBTREE_KEY))
+
+
+def _recurring_subtrees(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """The subtrees on enough pages of a host. One `is_certain` by its share, or beside enough different articles."""
     content = F.xxhash64(_main_text(F.col("blocks"))).alias("content")
-    pages = outlines.where(F.col("host") != "").select("host", content, "subtrees")
+    marked = F.exists("blocks", lambda block: block["in_article"] & ~block["is_furniture"]).alias("marked")
+    pages = outlines.where(F.col("host") != "").select("host", content, marked, "subtrees")
     # A null hash, which every page gets, counts the pages themselves in the same aggregation.
     with_page = F.array_append("subtrees", F.lit(None).cast(pages.schema["subtrees"].dataType.elementType))
-    subtrees = pages.select("host", "content", F.inline(with_page))
-    counts = subtrees.groupBy("host", "hash", "may_be_content").agg(F.count_distinct("content").alias("pages"))
+    subtrees = pages.select("host", "content", "marked", F.inline(with_page))
+    different = subtrees.groupBy(*_SUBTREE_KEY, "content").agg(F.bool_or("marked").alias("marked"))
+    counts = different.groupBy(_SUBTREE_KEY).agg(F.count("*").alias("pages"), F.count_if("marked").alias("articles"))
     counts = materialize(counts.where(F.col("pages") >= recurrence.min_pages))
 
     hosts = counts.where(F.col("hash").isNull()).select("host", F.col("pages").alias("host_pages"))
     share = F.when(F.col("may_be_content"), recurrence.min_content_share).otherwise(recurrence.min_share)
+    has_share = F.col("pages") / F.col("host_pages") >= share
+    is_certain = has_share | (F.col("articles") >= recurrence.min_pages)
     recurring = lookup_join(counts.where(F.col("hash").isNotNull()), hosts, "host")
-    recurring = recurring.where(F.col("pages") / F.col("host_pages") >= share)
-    return recurring.groupBy("host").agg(F.collect_set(F.xxhash64("hash", "may_be_content")).alias("template"))
+    return recurring.where(has_share | ~F.col("may_be_content")).select(*_SUBTREE_KEY, is_certain.alias("is_certain"))
+
+
+def _occurrences(outlines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each of the `wanted` subtrees with every `page` of its host that has it."""
+    subtrees = outlines.select("page", "host", F.inline("subtrees")).select("page", *_SUBTREE_KEY)
+    return lookup_join(subtrees, wanted.select(_SUBTREE_KEY), _SUBTREE_KEY, "left_semi")
+
+
+def _hashes_by(key: str, subtrees: DataFrame, name: str) -> DataFrame:
+    return materialize(subtrees.groupBy(key).agg(F.collect_set(F.xxhash64("hash", "may_be_content")).alias(name)))
 
 
 def _without_template(page: Column, template: Column) -> Column:

@@ -4,8 +4,9 @@ import html
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
-from stallkeeper.llm import queries
+from stallkeeper.llm import queries, site_templates
 from stallkeeper.llm.site_templates import extract_main_text
 from tests.llm.corpus import by_id, frame
 
@@ -44,6 +45,27 @@ def test_unmarked_subtrees_go_only_on_the_host_where_they_recur(spark, large_dat
     assert found == [*((f"Story {number}.", 3) for number in range(6)), ("Home\nShop\nStory 6.\nFollow us!", 0)]
 
 
+def with_rotating_advert(story, number):
+    return f"<h1>On {story}</h1><div><p>Story {story}.</p></div><div>Try our offer number {number % 60} today</div>"
+
+
+@pytest.mark.parametrize("hashes_in_a_row", [60, 59], ids=["handed over whole", "joined"])
+def test_rotating_unmarked_blocks_go_however_large_the_host(spark, large_data_plans, monkeypatch, hashes_in_a_row):
+    monkeypatch.setattr(site_templates, "_MOST_HASHES_IN_A_ROW", hashes_in_a_row)
+    large = [("https://large.test/", with_rotating_advert(n, n)) for n in range(600)]
+    too_few = [("https://other.test/", with_rotating_advert(n, 0)) for n in range(3)]
+    assert extract(spark, large + too_few) == [
+        *((f"On {n}\nStory {n}.", 1) for n in range(600)),
+        *((f"On {n}\nStory {n}.\nTry our offer number 0 today", 0) for n in range(3)),
+    ]
+
+
+def test_copies_that_differ_only_in_rotating_blocks_keep_their_story(spark):
+    stories = [*range(240), *["copied"] * 8]
+    found = extract(spark, [("https://large.test/", with_rotating_advert(story, n)) for n, story in enumerate(stories)])
+    assert found == [(f"On {story}\nStory {story}.", 1) for story in stories]
+
+
 def links(number, count=3):
     return "".join(f"<li><a href='/{number}/{place}'>Post {number}.{place}</a> »" for place in range(count))
 
