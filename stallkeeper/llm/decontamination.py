@@ -1,6 +1,6 @@
 """Finding and removing training documents that hold passages of a benchmark. DataFrame functions only."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import or_zero
@@ -13,7 +13,7 @@ from stallkeeper.session import materialize, scratch_path, scratch_scope
 
 
 def measure_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, hit_percent: int = 5
+    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, hit_percent: int = 5, slop: int = 0
 ) -> DataFrame:
     """Compare `docs` with the items (`item_id`, `text`) of `benchmark`.
 
@@ -24,17 +24,21 @@ def measure_contamination(
 
     A null or empty document is clean, and such an item has no window. Items that share an id count
     as one. An item without an id hits words but is not listed.
+
+    Those columns always count exact occurrences. With `slop`, `n_near_hit`, `near_item_ids` and
+    `near_contaminated` are added, which also count occurrences whose words each lie up to `slop`
+    positions from their place. A word that was inserted among them is not hit.
     """
-    return _measured(docs, _hits(docs, benchmark, window_words), hit_percent)
+    return _measured(docs, _hits(docs, benchmark, window_words, slop), hit_percent)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, hit_percent: int = 5
+    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, hit_percent: int = 5, slop: int = 0
 ) -> DataFrame:
-    """The rows, unchanged, that `measure_contamination` finds clean."""
-    hits = _hits(docs, benchmark, window_words)
+    """The rows, unchanged, that `measure_contamination` finds clean. With `slop`, near occurrences count too."""
+    hits, verdict = _hits(docs, benchmark, window_words, slop), "near_contaminated" if slop else "contaminated"
     suspects, _ = split_by_documents(docs.select(document_key(), "doc_id", "text"), "doc", hits)
-    contaminated = _measured(suspects, hits, hit_percent).where("contaminated").select("doc").distinct()
+    contaminated = _measured(suspects, hits, hit_percent).where(verdict).select("doc").distinct()
     return without_documents(docs, materialize(contaminated))
 
 
@@ -49,31 +53,56 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def window_occurrences(index: PositionalIndex, benchmark: DataFrame, window_words: int, slop: int = 0) -> DataFrame:
     """Where windows occur: `doc`, `item_id` and the word positions from `start` up to `end`.
 
-    With `slop`, lightly reworded passages are found too; see `PositionalIndex.search`.
+    With `slop`, lightly reworded passages are found too, and `positions` and `is_exact` are added; see
+    `PositionalIndex.search` and `PositionalIndex.locate`.
     """
     windows = materialize(benchmark_windows(benchmark, window_words))
     phrases = materialize(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
     owners = lookup_join(windows, phrases, "terms").select("phrase_id", "item_id", F.size("terms").alias("length"))
-    matches = lookup_join(materialize(index.search(phrases, slop)), materialize(owners), "phrase_id")
-    return matches.select("doc", "item_id", "start", (F.col("start") + F.col("length")).alias("end"))
+    matches, located = materialize(index.search(phrases, slop)), []
+    if slop:
+        matches, located = materialize(index.locate(matches, phrases, slop)), ["positions", "is_exact"]
+    matches = lookup_join(matches, materialize(owners), "phrase_id")
+    return matches.select("doc", "item_id", "start", (F.col("start") + F.col("length")).alias("end"), *located)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """`n_hit` and `item_ids` of each `doc` that has any. The index is freed once they are known."""
+def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int) -> DataFrame:
+    """The hit words and the items of each `doc` that has any. The index is freed once they are known."""
+    if slop < 0:
+        raise ValueError(f"slop must not be negative: {slop}")
     spark = docs.sparkSession
     result_path = scratch_path(spark)
     with scratch_scope(spark):
-        occurrences = window_occurrences(PositionalIndex.build(docs, scratch_path(spark)), benchmark, window_words)
-        earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-        totals = (F.sum("newly_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-        return materialize(occurrences.withColumn("newly_hit", newly_hit).groupBy("doc").agg(*totals), path=result_path)
+        found = window_occurrences(PositionalIndex.build(docs, scratch_path(spark)), benchmark, window_words, slop)
+        if not slop:
+            return materialize(_exact_hits(found), path=result_path)
+        hits = _near_hits(found).join(_exact_hits(found.where("is_exact")), "doc", "left")
+        return materialize(hits, path=result_path)
+
+
+def _exact_hits(occurrences: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
+    totals = (F.sum("newly_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    return occurrences.withColumn("newly_hit", newly_hit).groupBy("doc").agg(*totals)
+
+
+def _near_hits(occurrences: DataFrame) -> DataFrame:
+    words = occurrences.select("doc", "item_id", F.explode("positions").alias("position"))
+    return words.groupBy("doc").agg(
+        F.size(F.collect_set("position")).cast("long").alias("n_near_hit"),
+        F.array_sort(F.collect_set("item_id")).alias("near_item_ids"),
+    )
 
 
 def _measured(docs: DataFrame, hits: DataFrame, hit_percent: int) -> DataFrame:
     """Words are counted before the join, so that it carries no text unless the caller asks for it."""
     found = attach(with_fields(docs, record(n_words=count_terms("text"))), document_key(), hits)
-    n_hit = or_zero("n_hit")
-    contaminated = (n_hit > 0) & (100 * n_hit >= hit_percent * F.col("n_words"))
-    filled = {"n_hit": n_hit, "item_ids": F.coalesce("item_ids", F.array()), "contaminated": contaminated}
-    return found.withColumns(filled)
+
+    def filled(count: str, items: str, verdict: str) -> dict[str, Column]:
+        n_hit = or_zero(count)
+        contaminated = (n_hit > 0) & (100 * n_hit >= hit_percent * F.col("n_words"))
+        return {count: n_hit, items: F.coalesce(items, F.array()), verdict: contaminated}
+
+    near = filled("n_near_hit", "near_item_ids", "near_contaminated") if "n_near_hit" in hits.columns else {}
+    return found.withColumns(filled("n_hit", "item_ids", "contaminated") | near)

@@ -72,6 +72,17 @@ class PositionalIndex:
             candidates = self._intersect(materialize(candidates), steps.where(ranks).drop("rank"), slop)
         return candidates.distinct()
 
+    def locate(self, matches: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+        """Add to the `matches` of a `search` the `positions` of the words that match, and whether each `is_exact`."""
+        numbered = F.posexplode("terms").alias("offset", "term")
+        terms = materialize(phrases.select("phrase_id", F.size("terms").alias("length"), numbered))
+        expected = lookup_join(matches, terms, "phrase_id").withColumn("position", F.col("start") + F.col("offset"))
+        lists, _ = split_by_documents(self._lists_of(terms), "doc", matches)
+        nearby = _smeared(lists.withColumn("found_at", F.col("position")), slop)
+        is_exact = F.count_if(F.col("found_at") == F.col("position")) == F.max("length")
+        by_match = expected.join(nearby, ["doc", "position", "term"]).groupBy("phrase_id", "doc", "start")
+        return by_match.agg(F.collect_set("found_at").alias("positions"), is_exact.alias("is_exact"))
+
     def _lists_of(self, terms: DataFrame) -> DataFrame:
         """The postings whose term hashes like one of `terms`. Numbers are much quicker to look up than strings."""
         wanted = materialize(terms.select(_term_hash()).distinct())

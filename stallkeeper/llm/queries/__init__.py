@@ -55,8 +55,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
-    measured = measure_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """How many words of each document lie in 13-word passages of the benchmark, and of which items.
+
+    The near columns also count passages whose words lie up to one position from their place.
+    """
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    measured = measure_contamination(docs, benchmark, slop=1)
     return measured.select(
         "doc_id",
         "n_words",
@@ -64,6 +68,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near_hit",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+        "near_contaminated",
     )
 
 

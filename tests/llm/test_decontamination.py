@@ -71,6 +71,18 @@ def test_a_document_goes_when_a_twentieth_of_it_is_hit(spark):
     assert values(drop_contaminated(docs, frame(spark, ITEMS, [(1, "Needle")])), "doc_id") == [1, 2]
 
 
+def test_slop_finds_reworded_passages_and_leaves_the_exact_columns_alone(spark):
+    words = [f"w{number}" for number in range(20)]
+    inserted, swapped = [*words[:10], "extra", *words[10:]], [*words[:9], words[10], words[9], *words[11:]]
+    docs = documents(spark, [*map(" ".join, (["a", *words, "z"], inserted, swapped, words[::-1])), None])
+    benchmark = frame(spark, ITEMS, [(7, " ".join(words))])
+    columns = ("n_hit", "item_ids", "contaminated", "n_near_hit", "near_item_ids", "near_contaminated")
+    hit, clean = (20, ["7"], True), (0, [], False)
+    found = by_id(measure_contamination(docs, benchmark, slop=1), *columns)
+    assert found == [hit + hit, clean + hit, clean + hit, clean + clean, clean + clean]
+    assert values(drop_contaminated(docs, benchmark, slop=1), "doc_id") == [3, 4]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert by_id(measure_contamination(documents(spark, ["a b"]), frame(spark, ITEMS, [])), "n_hit") == [0]
 
