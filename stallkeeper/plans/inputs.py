@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallkeeper.functions.documents import protect_numbers, restore_numbers, with_json
+from stallkeeper.functions.text import strip
 from stallkeeper.operators.catalogue.products import commands_of
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import Position, scan
@@ -37,12 +39,23 @@ def json_files(run: Run, kind: str, path: str | None, id_field: str | None = Non
 def dataset_records(spark: SparkSession, kind: str, path: str) -> DataFrame:
     """The records of a JSON dataset that a run is going to replace. A missing or empty one has none.
 
+    JSON Lines are read in splits and parsed line by line. Only a file that opens an array is read whole.
     A file that cannot be read is an error, because the replacement would silently lack its records.
     """
-    found = _json_files_at(spark, kind, path)
-    if not landed.parse_json_files(found, [kind], str).where(~F.col("verdict").isin("ok", "empty")).isEmpty():
+    if not filesystem.exists(spark, path):
+        return landed.unnest_feed_pages(files_at(spark, kind, path), kind)
+    lines = materialize(files.read_lines(spark, path).withColumn("text", strip("text")))
+    listed = materialize(_files_of(lines).withColumn("kind", F.lit(kind)))
+    parsed = materialize(_line_records(lookup_join(lines, listed.where("NOT is_array"), "file")))
+    is_readable = parsed.where("NOT is_json").isEmpty()
+    records = parsed.select("file_id", "kind", "landed_at", "record_no", "record")
+    if array_files := [row.file for row in listed.where("is_array").select("file").collect()]:
+        arrays = lookup_join(files.read_bodies(spark, path, array_files), listed, "file")
+        is_readable &= landed.parse_json_files(arrays, [kind], str).where("verdict = 'ok'").count() == len(array_files)
+        records = records.unionByName(materialize(landed.unnest_feed_pages(arrays, kind)))
+    if not is_readable:
         raise ValueError(f"{path} holds a file that is neither a JSON array nor JSON Lines")
-    return materialize(landed.unnest_feed_pages(found, kind))
+    return records
 
 
 def all_files(run: Run, kind: str, path: str | None) -> DataFrame:
@@ -83,6 +96,21 @@ def _json_files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
     return found if landed.RECORDS_FIELD[kind] else found.withColumn("body", landed.lines_as_array(F.col("body")))
 
 
+def _files_of(lines: DataFrame) -> DataFrame:
+    """Each `file` of the lines, numbered by name. It `is_array` if its first filled line opens one."""
+    opens_array = F.min_by(F.col("text").startswith("["), F.when(F.col("text") != "", F.col("place")))
+    described = (F.max("modified_at").alias("landed_at"), opens_array.eqNullSafe(True).alias("is_array"))
+    return scan(materialize(lines.groupBy("file").agg(*described)), [], ["file"], file_id=Position())
+
+
+def _line_records(lines: DataFrame) -> DataFrame:
+    """Each filled line as a `record` of compact JSON, with its `record_no` in its file and whether it `is_json`."""
+    filled = lines.where(F.col("text") != "").select("file_id", "kind", "landed_at", "place", "text")
+    numbered = scan(filled, ["file_id"], ["place"], record_no=Position())
+    parsed = with_json(numbered.withColumn("text", protect_numbers("text")), "text", str, "record")
+    return parsed.withColumn("record", restore_numbers("record")).drop("place", "text")
+
+
 def _beyond_cursor(run: Run, cursor: str, rows: DataFrame, serial_id: str) -> DataFrame:
     """Ids rise in order of arrival. The cursor is published together with the run's tables."""
     seen = run.cursor(cursor)

@@ -33,8 +33,24 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark does not list files of length zero.
     """
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return files.select("path", F.col("modificationTime").alias("modified_at"), "content")
+    return _binary_files(spark, path).select("path", F.col("modificationTime").alias("modified_at"), "content")
+
+
+def read_bodies(spark: SparkSession, path: str, wanted: list[str]) -> DataFrame:
+    """The whole `body` of each `wanted` `file` under `path`, named as in `read_lines`. No other file is opened."""
+    file = F.col("_metadata.file_path")
+    chosen = _binary_files(spark, path).where(file.isin(wanted))
+    return chosen.select(file.alias("file"), F.col("content").cast("string").alias("body"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` of each line under `path`, read in splits. `place` sorts the lines of a `file`."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
+        F.col("value").alias("text"),
+    )
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +107,10 @@ def write_delimited(
     named.write.options(**_DELIMITED, sep=separator, emptyValue="").csv(path)
 
 
+def _binary_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
 def _read_delimited(spark: SparkSession, path: str, separator: str, required: str) -> DataFrame:
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)

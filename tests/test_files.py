@@ -68,6 +68,19 @@ def test_json_documents_read_back_with_or_without_their_nulls(spark, tmp_path):
         assert read_back(spark, tmp_path / str(keep_nulls)) == [{"sku": "two\nlines", "images": ["a", None], **nulls}]
 
 
+def test_json_lines_too_large_for_one_value_are_read_in_splits_beside_an_array(spark, shop):
+    records = [f'{{"sku":"S{number}","price":10.50}}' for number in range(500)]
+    shop.file("offers/a 100%.json", '\n [{"sku": "first"},\n{"sku": "second"}]')
+    shop.file("offers/b.json", "\ufeff" + "\r\n".join([*records[:9], " ", *records[9:]]))
+    with (
+        session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "2000"),
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"),
+    ):
+        found = values(dataset_records(spark, "offers", str(shop.folder / "offers")), "file_id", "record_no", "record")
+    assert found[:2] == [(1, 1, '{"sku":"first"}'), (1, 2, '{"sku":"second"}')]
+    assert found[2:] == [(2, number, text) for number, text in enumerate(records, 1)]
+
+
 def test_every_file_of_a_long_list_is_a_json_array(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "_RECORDS_PER_FILE", 2)
     rows = spark.range(23, 0, -1).selectExpr("id", "to_json(struct(id)) AS text")
