@@ -15,7 +15,7 @@ from stallkeeper.llm.pii import find_personal_data, train_span_classifier
 from stallkeeper.llm.quality_ranking import grade_quality, train_on_labels
 from stallkeeper.llm.simhash import group_near_duplicates
 from stallkeeper.llm.site_templates import extract_main_text
-from stallkeeper.llm.token_counts import count_tokens, paragraph_sections
+from stallkeeper.llm.token_counts import count_tokens, sentence_sections
 from stallkeeper.llm.toxicity import score_toxicity, train_toxicity_model
 from stallkeeper.llm.url_filter import UrlRule, judge_urls, label_urls, train_url_model
 from stallkeeper.llm.vocabularies import installed_vocabulary
@@ -147,9 +147,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paragraph_token_counts(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
-    """The tokens of each document and of each of its paragraphs, by default under the installed byte-level BPE."""
+    """The tokens of each document and of its paragraphs' sentences, by default under the installed byte-level BPE."""
     docs = read_table(spark, folder, "documents")
-    counted = count_tokens(docs, vocabulary_path or installed_vocabulary(), paragraph_sections())
+    counted = count_tokens(docs, vocabulary_path or installed_vocabulary(), sentence_sections())
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
 
 

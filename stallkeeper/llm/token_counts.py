@@ -24,6 +24,8 @@ BorderRule = Literal["first", "last", "largest", "proportional"]
 
 _SECTION = pa.struct([("name", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("n_tokens", pa.float64())])
 _COUNTED = pa.struct([("n_tokens", pa.int64()), ("n_crossing", pa.int64()), ("sections", pa.list_(_SECTION))])
+# Up to the next word after a closing mark and blanks, or else to the end. An empty text is one empty sentence.
+_SENTENCE = r"(?s).+?(?:(?<=[.!?])\h++(?=\S)|\z)|\A\z"
 
 
 def paragraph_sections(text: ColumnOrName = "text") -> Column:
@@ -34,6 +36,21 @@ def paragraph_sections(text: ColumnOrName = "text") -> Column:
     )
 
 
+def sentence_sections(text: ColumnOrName = "text") -> Column:
+    """The sentences of `paragraph_sections`, each named as its paragraph and with the blanks that follow it.
+
+    Most vocabularies join a blank to the next word, so tokens cross these borders.
+    """
+
+    def sentences(name: str, texts: Column) -> Column:
+        parts = F.flatten(F.transform(texts, lambda paragraph: F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0)))
+        return F.transform(parts, lambda part: record(name=name, text=part))
+
+    paragraphs = paragraph_sections(text)["text"]
+    lead, body = F.slice(paragraphs, 1, 1), F.filter(paragraphs, lambda _, index: index > 0)
+    return F.concat(sentences("lead", lead), sentences("body", body))
+
+
 def field_sections(fields: Sequence[str], separator: str = "\n") -> Column:
     """The document that results from joining these columns. A separator belongs to the field before it."""
     endings = [*[separator] * (len(fields) - 1), ""]

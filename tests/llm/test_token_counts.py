@@ -81,6 +81,21 @@ def test_a_token_across_two_fields_goes_by_the_rule(spark):
         assert totals == pytest.approx({"title": title, "note": 3 - title, "body": 0})
 
 
+def test_the_report_gives_a_token_across_two_sentences_to_the_one_with_most_of_it(spark, tmp_path):
+    texts = ["Hello there. Good day!\nYes? No", *TEXTS, "Wait.   " + "long " * 50_000]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.paragraph_token_counts(spark, str(tmp_path)), "n_tokens", "n_crossing", "sections")
+    assert found[0][:2] == (10, 2)
+    assert [(part["name"], part["start"], part["n_tokens"]) for part in found[0][2]] == [
+        ("lead", 0, 3),
+        ("lead", 13, 4),
+        ("body", 23, 2),
+        ("body", 28, 1),
+    ]
+    for text, (n_tokens, _, sections) in zip(texts, found, strict=True):
+        assert sum(section["n_tokens"] for section in sections) == n_tokens and sections[-1]["end"] == len(text or "")
+
+
 def test_the_report_counts_what_another_library_counts(spark, sample_corpus, tokenizer):
     texts = pq.read_table(f"{sample_corpus}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     expected = [len(encoding) for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
