@@ -11,7 +11,7 @@ def main() -> None:
     choices = parser.add_subparsers(required=True, metavar="NAME")
     for report in REPORTS:
         choice = choices.add_parser(report.__name__, help=report.__doc__, description=report.__doc__)
-        choice.add_argument("source", help="the folder with the tables documents, pages, benchmark and labels")
+        choice.add_argument("source", help="the folder with the corpus tables, such as documents.parquet")
         choice.add_argument("output", help="a new folder for the result")
         choice.set_defaults(report=report)
     arguments = parser.parse_args()

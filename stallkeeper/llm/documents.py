@@ -52,15 +52,18 @@ def store_compressed(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def per_row(function: Callable, result_type: pa.DataType) -> Callable[..., Column]:
-    """A column function that calls `function` on Arrow batches, with one row at a time as Python objects.
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes at a time, unless it sets a limit of its own.
 
-    Spark's default batches of long texts take hundreds of megabytes outside an executor's heap. So
-    unless the session sets a limit on their bytes, this gives it a small one. No result depends on it.
+    Spark's default batches of long texts take hundreds of megabytes outside an executor's heap. The
+    entry points call this. No result depends on it.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "4m")
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
+def per_row(function: Callable, result_type: pa.DataType) -> Callable[..., Column]:
+    """A column function that calls `function` on Arrow batches, with one row at a time as Python objects."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = (function(*(value.as_py() for value in row)) for row in zip(*columns, strict=True))

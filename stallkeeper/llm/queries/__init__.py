@@ -1,6 +1,6 @@
 """Each corpus operator with its production settings, as a report over the tables in a folder.
 
-The folder holds `documents`, `pages`, `benchmark` and `labels`, each as `<name>.parquet`.
+The folder holds `documents`, `pages`, `benchmark`, `labels` and `conversations`, each as `<name>.parquet`.
 """
 
 from dataclasses import dataclass
@@ -8,11 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallkeeper.llm.conversation_repair import repair_conversations
 from stallkeeper.llm.decontamination import measure_contamination
+from stallkeeper.llm.documents import limit_arrow_batches
+from stallkeeper.llm.lexical_search import rank_documents
 from stallkeeper.llm.line_quality import apply_quality_rules, label_lines, train_line_labeller
 from stallkeeper.llm.mixing import cycling_weights, plan_mix
 from stallkeeper.llm.pii import find_personal_data, train_span_classifier
 from stallkeeper.llm.quality_ranking import grade_quality, train_on_labels
+from stallkeeper.llm.repeated_passages import find_repeated_passages
 from stallkeeper.llm.simhash import group_near_duplicates
 from stallkeeper.llm.site_templates import extract_main_text
 from stallkeeper.llm.token_counts import count_tokens, sentence_sections
@@ -51,6 +55,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables. Every report starts here, so this also readies the session for long texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
@@ -153,6 +159,28 @@ def paragraph_token_counts(spark: SparkSession, folder: str, vocabulary_path: st
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item."""
+    ranked = rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+    return ranked.select("item_id", "rank", "doc_id", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 50-byte string that an earlier document has is removed."""
+    return find_repeated_passages(read_table(spark, folder, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        F.col("n_repeated").alias("n_removed"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation with its roles in a legal order, the edits that took it there and the faults that it had."""
+    return repair_conversations(read_table(spark, folder, "conversations"))
+
+
 REPORTS = (
     page_main_text,
     url_verdicts,
@@ -164,4 +192,7 @@ REPORTS = (
     personal_data_spans,
     paragraph_token_counts,
     source_mix,
+    benchmark_search,
+    repeated_passage_removal,
+    repaired_conversations,
 )
