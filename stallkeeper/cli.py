@@ -76,6 +76,7 @@ JOBS = (
     support.answer_open_questions,
     catalogue.import_catalogue,
     catalogue.export_catalogue,
+    catalogue.apply_catalogue_commands,
     catalogue.add_variants,
     catalogue.update_attributes,
     catalogue.apply_offers,

@@ -1,23 +1,40 @@
 """The catalogue and the offers as JSON documents, in the layouts that staff, outside tools and earlier runs use.
 
 A hand-kept product is `{"base_product": {...}, "variants": [...]}`, with barcodes as an object from
-component to barcode. A record that a job exported has the columns of the catalogue table. Either is
-read value by value, and `unreadable` names the values that had to be left out.
+component to barcode. A record that a job exported holds one variant, and its place in `product_no` and
+`variants_before`. Either is read value by value, and `unreadable` names the values that had to be left out.
+
+Documents are open. Whatever the table's columns cannot hold stays in the `extras` of its level, and is
+written back as it came.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import is_true, or_zero
-from stallkeeper.functions.documents import json_text, record, texts, with_json
+from stallkeeper.functions.columns import evaluate_once, is_true, or_zero
+from stallkeeper.functions.documents import record, texts, with_json
+from stallkeeper.functions.members import (
+    array_entries,
+    extras_of,
+    last_of_each,
+    member_list,
+    members_of,
+    object_text,
+    or_null,
+    value_text,
+)
 from stallkeeper.functions.text import fill
 from stallkeeper.operators.catalogue.products import PRODUCT_FIELDS, flatten_catalogue, product_heads
+from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import Position, RunningSum, scan
 from stallkeeper.session import materialize
 from stallkeeper.sources.schemas import ATTRIBUTES, TABLES, VARIANT, column_types
 
+OFFER_FIELDS = ("sku", "price", "stock", "command_id", "updates")
+
 _BARCODES = "array<struct<component: string, barcode: string>>"
-_PRODUCT = texts("base_product", "variants", "product_no", "variants_before", *PRODUCT_FIELDS)
+_STRUCTURE = ("base_product", "variants", "product_no", "variants_before")
+_PRODUCT = texts(*_STRUCTURE, *PRODUCT_FIELDS)
 _VARIANT_PARTS = {"attributes": texts(*ATTRIBUTES), "images": [str]}
 
 
@@ -26,28 +43,41 @@ def read_products(records: DataFrame) -> DataFrame:
 
     Rows have the columns of the catalogue table, `unreadable`, and `is_product`: false for a record in neither layout.
     """
-    given = F.col("document")
-    parsed = with_json(records, "record", _PRODUCT)
-    parsed = with_json(parsed, given["base_product"], texts(*PRODUCT_FIELDS), "base")
-    parsed = with_json(parsed, given["variants"], [str], "entries")
-    rows = _with_variant(parsed.select("*", F.posexplode_outer("entries").alias("index", "entry")))
-
-    is_first = or_zero("index") == 0
-    parts = {"base_product": "base", "variants": "entries"}
-    of_product = (F.when(is_first, _if_lost(name, given[name], F.col(read))) for name, read in parts.items())
-    variants = F.when(F.col("index").isNotNull(), F.array("variant")).when(F.col("entries").isNotNull(), F.array())
-    return rows.select(
+    given, members, base = F.col("document"), F.col("members"), F.col("base")
+    parsed = evaluate_once(with_json(records, "record", _PRODUCT), "members", members_of("record"))
+    parsed = with_json(parsed, members["base_product"], texts(*PRODUCT_FIELDS), "base")
+    parsed = evaluate_once(parsed, "entries", array_entries(members["variants"]))
+
+    flat_fields = F.map_filter(members, lambda key, _: key.isin(*PRODUCT_FIELDS))
+    fields = {name: F.nvl2(base, base[name], given[name]) for name in PRODUCT_FIELDS}
+    base_members = F.nvl2(base, members_of(members["base_product"]), flat_fields)
+    lost = (_if_lost(name, given[name], read) for name, read in (("base_product", base), ("variants", F.col("entries"))))
+    products = parsed.select(
         "file_id",
         "kind",
         "record_no",
-        "index",
         given["product_no"].try_cast("bigint").alias("product_no"),
-        *(F.coalesce(F.col("base")[name], given[name]).alias(name) for name in PRODUCT_FIELDS),
-        variants.alias("variants"),
-        (or_zero(given["variants_before"].try_cast("int")) + or_zero("index")).alias("variants_before"),
+        *(value.alias(name) for name, value in fields.items()),
+        or_zero(given["variants_before"].try_cast("int")).alias("variants_before"),
+        F.nvl2(base, extras_of(members, *_STRUCTURE), extras_of(members, *_PRODUCT)).alias("extras"),
+        extras_of(base_members, **{name: value_text(value) for name, value in fields.items()}).alias("base_extras"),
         F.coalesce(*(given[name] for name in _PRODUCT)).isNotNull().alias("is_product"),
-        F.array_compact(F.concat(F.array(*of_product), "unreadable")).alias("unreadable"),
+        F.array(*lost).alias("lost_parts"),
+        F.col("entries").isNotNull().alias("has_list"),
+        "entries",
     )
+    # Computed as one value, so that nothing of a long product is parsed or copied again for each of its variants.
+    heads = evaluate_once(products, "head", F.struct(*products.drop("entries").columns))
+    rows = _with_variant(heads.select("head.*", F.posexplode_outer("entries").alias("index", "entry")))
+
+    lost_parts = F.when(or_zero("index") == 0, F.col("lost_parts")).otherwise(F.array())
+    columns = {
+        "variants": F.when(F.col("index").isNotNull(), F.array("variant")).when(F.col("has_list"), F.array()),
+        "variants_before": F.col("variants_before") + or_zero("index"),
+        "unreadable": F.array_compact(F.concat(lost_parts, "unreadable")),
+    }
+    place = ("file_id", "kind", "record_no", "index")
+    return rows.withColumns(columns).select(*place, *_catalogue_columns(), "is_product", "unreadable")
 
 
 def as_catalogue(read: DataFrame) -> DataFrame:
@@ -56,47 +86,105 @@ def as_catalogue(read: DataFrame) -> DataFrame:
     if not products.where(F.col("product_no").isNull()).isEmpty():
         counted = products.withColumn("begins", (F.col("variants_before") == 0).cast("int")).drop("product_no")
         products = scan(counted, [], ["file_id", "record_no", "index"], product_no=RunningSum("begins"))
-    return products.select(*column_types(TABLES["catalogue_products"]))
+    return products.select(*_catalogue_columns())
 
 
-def product_documents(products: DataFrame) -> DataFrame:
-    """Each product as a hand-kept `document`, with its `position` in the catalogue and its `variant_count`."""
+def catalogue_record() -> Column:
+    """A record of the catalogue table as JSON, without nulls.
+
+    The fields of a product with extras stay in its `base_product`, where no other key can clash with them.
+    """
+    is_plain = F.col("extras").isNull() & F.col("base_extras").isNull()
+    fields = {name: value_text(name) for name in PRODUCT_FIELDS}
+    variants = F.transform("variants", lambda variant: or_null(_variant_json(variant, hand_kept=False)))
+    return object_text(
+        "extras",
+        product_no=value_text("product_no"),
+        **{name: F.when(is_plain, text) for name, text in fields.items()},
+        base_product=F.when(~is_plain, object_text("base_extras", **fields)),
+        variants=fill("[{}]", F.array_join(variants, ",")),
+        variants_before=value_text("variants_before"),
+    )
+
+
+def product_pieces(products: DataFrame) -> DataFrame:
+    """The hand-kept document of each product, cut into a `text` per variant so that no row grows with a product.
+
+    The pieces of the product at `position` in the catalogue go by `piece_no`, from the one that `opens`
+    the document to the one that `closes` it.
+    """
     variants = flatten_catalogue(products).where(F.col("variant").isNotNull())
-    in_order = F.sort_array(F.collect_list(record(number=F.col("variant_no"), text=_variant_json(F.col("variant")))))
-    lists = variants.groupBy("product_no").agg(in_order["text"].alias("texts"))
-    heads = scan(materialize(product_heads(products).drop("variants")), [], ["product_no"], position=Position())
-
-    listed = F.coalesce("texts", F.array())
-    required = F.struct(*(name for name in PRODUCT_FIELDS if name != "base_image_url"))
-    base = _json_object(required, base_image_url=F.col("base_image_url"))
-    return heads.join(lists, "product_no", "left").select(
+    sizes = variants.groupBy("product_no").agg(
+        F.count("*").alias("variant_count"), F.min("variant_no").alias("first_no"), F.max("variant_no").alias("last_no")
+    )
+    fields = {name: or_null(value_text(name)) for name in PRODUCT_FIELDS}
+    base = object_text("base_extras", **fields | {"base_image_url": value_text("base_image_url")})
+    opening = F.concat(F.lit("{"), member_list("extras", base_product=base), F.lit(',"variants":[')).alias("opening")
+    heads = materialize(product_heads(products).select("product_no", "product_id", opening))
+    heads = materialize(scan(heads, [], ["product_no"], position=Position()).join(sizes, "product_no", "left"))
+
+    bare = heads.where(F.col("variant_count").isNull())
+    pieces = lookup_join(variants, heads, "product_no").unionByName(bare, allowMissingColumns=True)
+    opens, closes = (F.col("variant_no").eqNullSafe(F.col(end)) for end in ("first_no", "last_no"))
+    variant = _variant_json(F.col("variant"), hand_kept=True)
+    return pieces.select(
         "position",
         "product_id",
-        F.size(listed).cast("bigint").alias("variant_count"),
-        fill('{"base_product":{},"variants":[{}]}', base, F.array_join(listed, ",")).alias("document"),
+        or_zero("variant_count").alias("variant_count"),
+        or_zero("variant_no").alias("piece_no"),
+        opens.alias("opens"),
+        closes.alias("closes"),
+        F.concat_ws("", F.when(opens, F.col("opening")).otherwise(","), variant, F.when(closes, "]}")).alias("text"),
     )
 
 
+def whole_documents(pieces: DataFrame) -> DataFrame:
+    """The `product_pieces` of each product as one `document`."""
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "text")))["text"]
+    return pieces.groupBy("position", "product_id", "variant_count").agg(F.array_join(in_order, "").alias("document"))
+
+
 def read_offers(records: DataFrame) -> DataFrame:
     """The JSON texts in `record` with the columns of the offers table, and `unreadable`."""
-    given = F.col("document")
-    types = column_types(TABLES["offers"])
-    typed = {name: given[name].try_cast(kind) for name, kind in types.items()}
+    given, types = F.col("document"), column_types(TABLES["offers"])
+    typed = {name: given[name].try_cast(types[name]) for name in OFFER_FIELDS}
     unreadable = F.array_compact(F.array(*(_if_lost(name, given[name], value) for name, value in typed.items())))
-    return with_json(records, "record", texts(*types)).withColumns({**typed, "unreadable": unreadable})
+    extras = extras_of(members_of("record"), **{name: value_text(value) for name, value in typed.items()})
+    return with_json(records, "record", texts(*typed)).withColumns({**typed, "extras": extras, "unreadable": unreadable})
+
+
+def offer_record() -> Column:
+    """A row of the offers table as JSON."""
+    return object_text("extras", **{name: or_null(value_text(name)) for name in OFFER_FIELDS})
+
+
+def _catalogue_columns() -> list[str]:
+    return list(column_types(TABLES["catalogue_products"]))
 
 
 def _with_variant(entries: DataFrame) -> DataFrame:
     """Add the `variant` in the JSON text `entry`, and what of it is `unreadable`."""
-    given = F.col("fields")
+    given, parts, members = F.col("fields"), F.col("parts"), F.col("members")
     rows = with_json(entries, "entry", texts("sku", "upc", "barcodes", *_VARIANT_PARTS), "fields")
     rows = with_json(rows, "entry", {**_VARIANT_PARTS, "barcodes": [texts("component", "barcode")]}, "parts")
-    from_object = F.map_entries(F.from_json(given["barcodes"], "map<string, string>")).cast(_BARCODES)
-    barcodes = F.when(is_true(given["barcodes"].startswith("{")), from_object).otherwise(F.col("parts.barcodes"))
-    variant = F.struct(given["sku"], "parts.attributes", given["upc"], "parts.images", barcodes).cast(VARIANT)
+    rows = evaluate_once(rows, "members", members_of("entry"))
+
+    is_object = is_true(members["barcodes"].startswith("{"))
+    by_component = F.from_json(members["barcodes"], "map<string, string>")
+    barcodes = F.when(is_object, F.map_entries(by_component).cast(_BARCODES)).otherwise(parts["barcodes"])
+    written = {
+        "sku": value_text(given["sku"]),
+        "upc": value_text(given["upc"]),
+        "images": value_text(parts["images"]),
+        "barcodes": F.when(is_object, value_text(by_component)).otherwise(value_text(parts["barcodes"])),
+    }
+    attributes = {name: value_text(parts["attributes"][name]) for name in ATTRIBUTES}
+    extras = (extras_of(members, "attributes", **written), extras_of(members_of(members["attributes"]), **attributes))
+    variant = F.struct(given["sku"], parts["attributes"], given["upc"], parts["images"], barcodes, *extras)
+    typed = evaluate_once(rows, "variant", F.when(given.isNotNull(), variant.cast(VARIANT)))
+
     lost = (_if_lost(name, given[name], F.col("variant")[name]) for name in (*_VARIANT_PARTS, "barcodes"))
-    typed = rows.withColumn("variant", F.when(given.isNotNull(), variant))
-    return typed.withColumn("unreadable", F.array(_if_lost("variant", F.col("entry"), given), *lost))
+    return typed.withColumn("unreadable", F.array(_if_lost("variant", F.nullif("entry", F.lit("null")), given), *lost))
 
 
 def _if_lost(name: str, given: Column, read: Column) -> Column:
@@ -104,20 +192,16 @@ def _if_lost(name: str, given: Column, read: Column) -> Column:
     return F.when(given.isNotNull() & read.isNull(), record(reason=f"unreadable_{name}", content=given))
 
 
-def _variant_json(variant: Column) -> Column:
-    attributes = F.create_map(*(part for name in ATTRIBUTES for part in (F.lit(name), variant["attributes"][name])))
-    present = F.map_filter(attributes, lambda _, value: value.isNotNull())
-    backwards = F.reverse(variant["barcodes"])
-    last_entries = F.filter(backwards, lambda one, at: F.array_position(backwards["component"], one["component"]) > at)
-    return _json_object(
-        record(sku=variant["sku"], attributes=present, upc=variant["upc"]),
-        images=variant["images"],
-        barcodes=F.map_from_entries(F.reverse(last_entries)),
-    )
-
-
-def _json_object(required: Column, **optional: Column) -> Column:
-    """The fields of the struct `required`, nulls included, and then those `optional` ones that are not null."""
-    present = (F.when(value.isNotNull(), json_text(record(**{name: value}))) for name, value in optional.items())
-    members = (F.substring(text, 2, F.length(text) - 2) for text in (json_text(required), *present))
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+def _variant_json(variant: Column, hand_kept: bool) -> Column:
+    """A hand-kept variant always has a `sku`, a `upc` and `attributes`, and lists each component's last barcode."""
+    attributes = {name: value_text(variant["attributes"][name]) for name in ATTRIBUTES}
+    has_attributes = F.lit(hand_kept) | variant["attributes"].isNotNull()
+    known = {
+        "sku": value_text(variant["sku"]),
+        "attributes": F.when(has_attributes, object_text(variant["attribute_extras"], **attributes)),
+        **{name: value_text(variant[name]) for name in ("upc", "images", "barcodes")},
+    }
+    if hand_kept:
+        barcodes = F.map_from_entries(last_of_each(variant["barcodes"], "component"))
+        known |= {"sku": or_null(known["sku"]), "upc": or_null(known["upc"]), "barcodes": value_text(barcodes)}
+    return F.when(variant.isNotNull(), object_text(variant["extras"], **known))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import is_true, or_zero
+from stallkeeper.functions.members import without_members
 from stallkeeper.operators.catalogue.products import commands_of, with_sku_check
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.keyed import first_per_key
@@ -13,26 +14,39 @@ from stallkeeper.operators.orders.documents import explode_order_lines
 from stallkeeper.session import materialize
 
 
+def offer_fault(is_known_sku: Column) -> Column:
+    """The reason to reject an offer command, or null. Prices and stock have no range."""
+    is_incomplete = F.col("price").isNull() | F.col("stock").isNull()
+    return F.when(is_incomplete, "needs_price_and_stock").when(~is_known_sku, "unknown_sku")
+
+
 def assess_offers(commands: DataFrame, products: DataFrame) -> DataFrame:
-    """The offer commands with the `reason` to reject each, or null. Prices and stock have no range."""
-    reason = (
-        F.when(F.col("price").isNull() | F.col("stock").isNull(), "needs_price_and_stock")
-        .when(~F.col("is_known_sku"), "unknown_sku")
-    )
-    return with_sku_check(commands_of(commands, "offer"), products).withColumn("reason", reason)
+    """The offer commands with the `reason` to reject each, or null."""
+    checked = with_sku_check(commands_of(commands, "offer"), products)
+    return checked.withColumn("reason", offer_fault(F.col("is_known_sku")))
 
 
-def upsert_offers(offers: DataFrame, commands: DataFrame, products: DataFrame) -> DataFrame:
-    """The offers after the accepted commands. The last of a SKU wins, and one applied before is skipped."""
-    applied = offers.groupBy("sku").agg(F.max("command_id").alias("applied_id"))
-    accepted = lookup_join(_accepted(commands, products), applied, "sku", "left")
-    fresh = accepted.where(~is_true(F.col("command_id") <= F.col("applied_id"))).withColumn("updates", F.lit(1))
-    return (
-        offers.unionByName(fresh.select(offers.columns))
+def upsert_offers(offers: DataFrame, assessed: DataFrame) -> DataFrame:
+    """The `offers`, one per SKU, after those of the `assessed` offer commands that have no `reason` against them.
+
+    The last command of a SKU wins, and one applied before is skipped. It sets price and stock, and leaves
+    the offer's other fields alone.
+    """
+    applied = offers.select("sku", F.col("command_id").alias("applied_id"))
+    accepted = lookup_join(assessed.where(F.col("reason").isNull()), applied, "sku", "left")
+    terms = ("command_id", "price", "stock")
+    changes = (
+        accepted.where(~is_true(F.col("command_id") <= F.col("applied_id")))
         .groupBy("sku")
-        .agg(F.max(F.struct("command_id", "price", "stock")).alias("last"), or_zero(F.sum("updates")).alias("updates"))
-        .select("sku", "last.price", "last.stock", "last.command_id", "updates")
+        .agg(F.max(F.struct(*terms)).alias("last"), F.count("*").alias("new_updates"))
     )
+    is_set = F.col("last").isNotNull()
+    columns = {
+        **{name: F.when(is_set, F.col("last")[name]).otherwise(F.col(name)) for name in terms},
+        "updates": or_zero("updates") + or_zero("new_updates"),
+        "extras": without_members(F.col("extras"), **dict.fromkeys((*terms, "updates"), is_set)),
+    }
+    return offers.join(changes, "sku", "full").withColumns(columns).select(offers.columns)
 
 
 def offer_history(commands: DataFrame, products: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import explode_numbered, is_true, or_zero
 from stallkeeper.functions.documents import record
+from stallkeeper.functions.members import without_members
 from stallkeeper.functions.text import is_filled
 from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.core.keyed import first_per_key
@@ -23,7 +24,8 @@ PRODUCT_CREATED, VARIANT_ADDED = "product_created", "variant_added"
 _COMMAND_FIELDS = ("product_id", "brand", "model", "series", "description")
 PRODUCT_FIELDS = (*_COMMAND_FIELDS, "base_image_url")
 
-_PLACE = ["product_no", "variant_no"]
+# The columns that name a variant and give the order of the catalogue.
+PLACE = ["product_no", "variant_no"]
 
 
 def commands_of(commands: DataFrame, *kinds: str) -> DataFrame:
@@ -44,7 +46,7 @@ def flatten_catalogue(products: DataFrame) -> DataFrame:
 
 def variant_by_sku(products: DataFrame) -> DataFrame:
     """The variant that a lookup finds for each SKU: the first in the catalogue."""
-    return first_per_key(flatten_catalogue(products).where(F.col("sku").isNotNull()), "sku", *_PLACE)
+    return first_per_key(flatten_catalogue(products).where(F.col("sku").isNotNull()), "sku", *PLACE)
 
 
 def variant_list(products: DataFrame) -> DataFrame:
@@ -59,9 +61,9 @@ def variant_list(products: DataFrame) -> DataFrame:
     missing += [
         F.when((F.col("variant_no") > 0) & F.col("variant")[name].isNull(), name) for name in ("sku", "attributes")
     ]
-    found = variant_by_sku(products).select(*_PLACE, F.lit(True).alias("is_first"))
-    return rows.join(found, _PLACE, "left").select(
-        *_PLACE,
+    found = variant_by_sku(products).select(*PLACE, F.lit(True).alias("is_first"))
+    return rows.join(found, PLACE, "left").select(
+        *PLACE,
         "product_id",
         "brand",
         "model",
@@ -114,39 +116,56 @@ def assess_additions(products: DataFrame, commands: DataFrame) -> DataFrame:
 
 def add_catalogue_variants(products: DataFrame, commands: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The catalogue after the commands that `assess_additions` accepted. New products go to its end."""
-    accepted = outcomes.where(F.col("variant_no").isNotNull()).select("command_id", "outcome", *_PLACE)
+    return with_variants(*after_additions(products, commands, outcomes))
+
+
+def after_additions(products: DataFrame, commands: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All products, and all flattened variants with the command that each was `added_by`, if any."""
+    accepted = outcomes.where(F.col("variant_no").isNotNull()).select("command_id", "outcome", *PLACE)
     additions = commands.join(accepted, "command_id")
     creators = additions.where(F.col("outcome") == PRODUCT_CREATED).select("command_id", *_COMMAND_FIELDS)
     created = with_serial_ids(materialize(creators), "product_no", ["command_id"], products).drop("command_id")
 
-    variant = record(sku=F.col("sku"), attributes=F.struct(*ATTRIBUTES), upc=F.col("upc"), images=None, barcodes=None)
+    absent = dict.fromkeys(("images", "barcodes", "extras", "attribute_extras"))
+    variant = record(sku=F.col("sku"), attributes=F.struct(*ATTRIBUTES), upc=F.col("upc"), **absent)
     numbers = created.select("product_id", F.col("product_no").alias("new_product_no"))
     new_variants = lookup_join(additions, numbers, "product_id", "left").select(
         F.coalesce("product_no", "new_product_no").alias("product_no"),
         "variant_no",
         "sku",
         variant.cast(VARIANT).alias("variant"),
+        F.col("command_id").alias("added_by"),
     )
     all_products = products.unionByName(created, allowMissingColumns=True)
-    return with_variants(all_products, flatten_catalogue(products).unionByName(new_variants))
+    return all_products, flatten_catalogue(products).unionByName(new_variants, allowMissingColumns=True)
 
 
 def patch_variant_attributes(products: DataFrame, commands: DataFrame) -> DataFrame:
-    """Every `variant` after the update commands, with the number of `commands` that hit it.
+    """Every flattened `variant` after the update commands, which hit the first variant of their SKU."""
+    patches = merge_updates(commands_of(commands, "update"), ["sku"])
+    hits = variant_by_sku(products).select("sku", *PLACE).join(patches, "sku").drop("sku")
+    return apply_patches(flatten_catalogue(products), hits)
 
-    An update changes only attributes that the variant already has, and the last value of each wins.
-    """
+
+def merge_updates(updates: DataFrame, key: list[str]) -> DataFrame:
+    """One patch per `key`: the last value given for each attribute, and the number of `commands`."""
     last_values = (
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("command_id"))).alias(name) for name in ATTRIBUTES
     )
-    patches = commands_of(commands, "update").groupBy("sku").agg(*last_values, F.count("*").alias("commands"))
-    hits = variant_by_sku(products).select("sku", *_PLACE).join(patches, "sku").drop("sku")
+    return updates.groupBy(key).agg(*last_values, F.count("*").alias("commands"))
 
+
+def apply_patches(variants: DataFrame, patches: DataFrame) -> DataFrame:
+    """The flattened `variants` with the patch of their place applied, and the number of `commands` in it.
+
+    A patch changes only attributes that the variant already has, and nothing else of it.
+    """
     before = F.col("variant.attributes")
     after = record(**{name: F.when(before[name].isNotNull(), F.coalesce(name, before[name])) for name in ATTRIBUTES})
+    extras = without_members(F.col("variant.attribute_extras"), **{name: F.col(name).isNotNull() for name in ATTRIBUTES})
     variant = F.col("variant").withField("attributes", F.when(before.isNotNull(), after))
-    patched = flatten_catalogue(products).join(hits, _PLACE, "left")
-    return patched.select(*_PLACE, variant.alias("variant"), or_zero("commands").alias("commands"))
+    columns = {"variant": variant.withField("attribute_extras", extras), "commands": or_zero("commands")}
+    return variants.join(patches, PLACE, "left").withColumns(columns).drop(*ATTRIBUTES)
 
 
 def with_variants(products: DataFrame, variants: DataFrame) -> DataFrame:

@@ -65,6 +65,25 @@ class RunningSum(_Additive):
         return F.sum(self.column)
 
 
+@dataclass(frozen=True)
+class RunningMin(Measure):
+    """The least non-null value of a column up to and including the row."""
+
+    column: str
+
+    def within_slice(self, rows: WindowSpec) -> Column:
+        return F.min(self.column).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def summary(self) -> Column:
+        return F.min(self.column)
+
+    def carried(self, summary: str, slices: WindowSpec) -> Column:
+        return F.min(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def merge(self, within: Column, carried: Column) -> Column:
+        return F.least(within, carried)
+
+
 @dataclass(frozen=True)
 class _Neighbour(Measure):
     column: str
@@ -126,12 +145,14 @@ def scan(rows: DataFrame, by: list[str], order: list[ColumnOrName], **measures:
     return sliced.with_carried(carried).withColumns(merged).drop(GROUP, PLACE, SLICE, *carry.values())
 
 
+def numbered(rows: DataFrame, name: str, order: list[ColumnOrName]) -> DataFrame:
+    """Number all `rows` from 1 in `order`."""
+    if fits_broadcast(rows):
+        # The usual run has so few rows that slicing them would cost more than sorting them in one task.
+        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
+    return scan(rows, [], order, **{name: Position()})
+
+
 def with_serial_ids(rows: DataFrame, name: str, order: list[ColumnOrName], taken: DataFrame) -> DataFrame:
     """Number `rows` in `order`, going on from the highest id in the column `name` of `taken`."""
-    if fits_broadcast(rows):
-        # The usual run adds so few rows that slicing them would cost more than sorting them in one task.
-        in_order = rows.repartition(1).sortWithinPartitions(*order)
-        numbered = in_order.withColumn(name, F.monotonically_increasing_id() + 1)
-    else:
-        numbered = scan(rows, [], order, **{name: Position()})
-    return numbered.withColumn(name, F.col(name) + taken.agg(or_zero(F.max(name))).scalar())
+    return numbered(rows, name, order).withColumn(name, F.col(name) + taken.agg(or_zero(F.max(name))).scalar())

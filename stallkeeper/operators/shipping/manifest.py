@@ -32,11 +32,14 @@ _CLEANED_FIELDS = {
 
 
 def sku_mapping(files: DataFrame) -> DataFrame:
-    """Each offer SKU's `universal_sku` by the last row that names it. An empty target undoes a mapping."""
+    """The `last_mappings` of the landed mapping files."""
     rows = landed.records_by_header(landed.of_kind(files, "sku_mapping"), SKU_MAPPING_HEADERS)
-    last = first_per_key(
-        rows.where(F.col("offer_sku").isNotNull()), "offer_sku", F.desc("file_id"), F.desc("record_no")
-    )
+    return last_mappings(rows, "file_id", "record_no")
+
+
+def last_mappings(rows: DataFrame, *order: str) -> DataFrame:
+    """Each offer SKU's `universal_sku` by the last row that names it. An empty target undoes a mapping."""
+    last = first_per_key(rows.where(F.col("offer_sku").isNotNull()), "offer_sku", *map(F.desc, order))
     return last.select(*SKU_MAPPING_HEADERS)
 
 

@@ -66,7 +66,8 @@ def _cancellation_targets(run: Run, list_path: str | None, id_type: str, column:
         journal.quarantine(run, landed.files_lacking(new_files(run, *cancellation.LIST_KINDS), column))
         identifiers = cancellation.listed_identifiers(run.read("landed_files"), column)
     else:
-        identifiers = read_identifiers(run.spark, list_path, column).withColumn("id_type", F.lit(id_type))
+        set_aside = journal.quarantine_as(run, cancellation.KIND_PREFIX + id_type)
+        identifiers = read_identifiers(run.spark, list_path, column, set_aside).withColumn("id_type", F.lit(id_type))
     resolved = cancellation.resolve_shipments(materialize(identifiers), run.read("shipments"))
     return cancellation.cancellation_targets(resolved)
 

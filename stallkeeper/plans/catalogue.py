@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.operators.catalogue import documents, forecast, inventory, offers, products
+from stallkeeper.operators.catalogue.commands import aim_commands, catalogue_overview
+from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.plans import journal
 from stallkeeper.plans.inputs import dataset_records, new_commands
 from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.session import materialize
-from stallkeeper.sources.files import read_identifiers, write_json_arrays, write_json_documents
+from stallkeeper.sources.files import read_identifiers, write_json_arrays, write_json_documents, write_json_texts
 from stallkeeper.sources.schemas import TABLES, column_types
 from stallkeeper.sources.warehouse import Run
 
@@ -30,9 +32,34 @@ def import_catalogue(run: Run, path: str) -> None:
 
 @repeatable_job
 def export_catalogue(run: Run) -> None:
-    """Write the catalogue for outside tools, as JSON arrays of `base_product` and `variants`. Returns the documents."""
-    written = run.save_result(documents.product_documents(run.read_if_present("catalogue_products")))
-    run.export("catalogue_files", partial(write_json_arrays, written, "document", "position"))
+    """Write the catalogue for outside tools, as JSON arrays of `base_product` and `variants`.
+
+    Returns what was written, in a piece per variant.
+    """
+    pieces = run.save_result(documents.product_pieces(run.read_if_present("catalogue_products")))
+    run.export("catalogue_files", partial(write_json_arrays, pieces))
+
+
+@job
+def apply_catalogue_commands(run: Run, catalogue_path: str | None = None, offers_path: str | None = None) -> None:
+    """Apply the new add, update and offer commands in the order given. Returns every variant as it is afterwards.
+
+    An update or an offer finds a variant that was added before it, but none that is added later. Catalogue and
+    offers are the JSON at their paths or else the tables. Whatever no command sets is kept.
+    """
+    catalogue, stored_offers = _catalogue(run, catalogue_path), _offers(run, offers_path)
+    given = new_commands(run, "add", "update", "offer")
+    outcomes = materialize(products.assess_additions(catalogue, given))
+    _reject_additions(run, outcomes)
+    heads, variants = map(materialize, products.after_additions(catalogue, given, outcomes))
+
+    aimed = materialize(aim_commands(variants, given))
+    journal.reject_commands(run, aimed)
+    updates = products.commands_of(aimed, "update").where(F.col("reason").isNull())
+    variants = materialize(products.apply_patches(variants, products.merge_updates(updates, products.PLACE)))
+    _write_catalogue(run, products.with_variants(heads, variants))
+    current = _write_offers(run, offers.upsert_offers(stored_offers, products.commands_of(aimed, "offer")))
+    run.save_result(catalogue_overview(heads, variants, current))
 
 
 @job
@@ -43,8 +70,7 @@ def add_variants(run: Run, catalogue_path: str | None = None) -> None:
     """
     catalogue, commands = _catalogue(run, catalogue_path), new_commands(run, "add")
     outcomes = run.save_result(products.assess_additions(catalogue, commands))
-    reason = F.when(F.col("variant_no").isNull(), F.col("outcome"))
-    journal.reject_commands(run, outcomes.withColumns({"command": F.lit("add"), "reason": reason}))
+    _reject_additions(run, outcomes)
     _write_catalogue(run, products.add_catalogue_variants(catalogue, commands, outcomes))
 
 
@@ -62,10 +88,9 @@ def update_attributes(run: Run, catalogue_path: str | None = None) -> None:
 def apply_offers(run: Run, offers_path: str | None = None, catalogue_path: str | None = None) -> None:
     """Set price and stock from the new offer commands. Returns all offers as they are afterwards."""
     catalogue, commands = _catalogue(run, catalogue_path), new_commands(run, "offer")
-    journal.reject_commands(run, offers.assess_offers(commands, catalogue))
-    current = run.save_result(offers.upsert_offers(_offers(run, offers_path), commands, catalogue))
-    run.replace("offers", current)
-    run.export("offers", partial(write_json_documents, current))
+    assessed = offers.assess_offers(commands, catalogue)
+    journal.reject_commands(run, assessed)
+    run.save_result(_write_offers(run, offers.upsert_offers(_offers(run, offers_path), assessed)).drop("extras"))
 
 
 @job
@@ -97,7 +122,8 @@ def look_up_components(run: Run, names_path: str | None = None, column: str = "n
     """
     directory = inventory.component_directory(run.read_if_present("shop_listings"), run.read("components"))
     if names_path is not None:
-        directory = directory.join(read_identifiers(run.spark, names_path, column).toDF("name"), "name", "left_semi")
+        names = read_identifiers(run.spark, names_path, column, journal.quarantine_as(run, "component_names"))
+        directory = directory.join(names.toDF("name"), "name", "left_semi")
     run.export("found_components", partial(write_json_documents, run.save_result(directory)))
 
 
@@ -128,9 +154,12 @@ def _offers(run: Run, json_path: str | None) -> DataFrame:
     if json_path is None:
         return run.read("offers")
     records = dataset_records(run.spark, "offers", json_path)
-    read, has_sku = documents.read_offers(records), F.col("sku").isNotNull()
+    read, has_sku = materialize(documents.read_offers(records)), F.col("sku").isNotNull()
     _account_for(run, json_path, read, records, has_sku, "no_sku")
-    return read.where(has_sku).select(*column_types(TABLES["offers"]))
+    firsts = materialize(first_per_key(read.where(has_sku), "sku", "file_id", "record_no"))
+    repeats = read.where(has_sku).join(firsts, ["file_id", "record_no"], "left_anti")
+    journal.quarantine(run, repeats.withColumns({"reason": F.lit("repeated_sku"), "content": F.col("record")}))
+    return firsts.select(*column_types(TABLES["offers"]))
 
 
 def _account_for(run: Run, path: str, read: DataFrame, records: DataFrame, is_usable: Column, reason: str) -> None:
@@ -142,6 +171,17 @@ def _account_for(run: Run, path: str, read: DataFrame, records: DataFrame, is_us
     journal.quarantine(run, read.select(*place, F.inline("unreadable")).union(unusable))
 
 
+def _reject_additions(run: Run, outcomes: DataFrame) -> None:
+    reason = F.when(F.col("variant_no").isNull(), F.col("outcome"))
+    journal.reject_commands(run, outcomes.withColumns({"command": F.lit("add"), "reason": reason}))
+
+
 def _write_catalogue(run: Run, catalogue: DataFrame) -> None:
     in_order = run.replace_and_read("catalogue_products", catalogue).orderBy("product_no", "variants_before")
-    run.export("catalogue", partial(write_json_documents, in_order, keep_nulls=False))
+    run.export("catalogue", partial(write_json_texts, in_order, documents.catalogue_record()))
+
+
+def _write_offers(run: Run, current: DataFrame) -> DataFrame:
+    stored = run.replace_and_read("offers", current)
+    run.export("offers", partial(write_json_texts, stored, documents.offer_record()))
+    return stored

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from stallkeeper.operators.shipping import courier, manifest
 from stallkeeper.operators.shipping import export as order_export
 from stallkeeper.plans import journal
-from stallkeeper.plans.inputs import all_files, new_files
+from stallkeeper.plans.inputs import new_files
 from stallkeeper.plans.jobs import job
 from stallkeeper.plans.shipping import store_courier_answers
 from stallkeeper.session import materialize
 from stallkeeper.settings import Sender
-from stallkeeper.sources.files import read_order_export, write_delimited
-from stallkeeper.sources.schemas import EXPORT_HEADERS
+from stallkeeper.sources.files import has_content, read_named_columns, read_order_export, write_delimited
+from stallkeeper.sources.schemas import EXPORT_HEADERS, SKU_MAPPING_HEADERS
 from stallkeeper.sources.warehouse import Run
 
 
@@ -49,7 +49,7 @@ def export_courier_manifest(
     export = _order_export(run, export_path, separator)
     run.export("address_mismatches", partial(write_delimited, order_export.address_mismatches(export)))
 
-    mapping = manifest.sku_mapping(all_files(run, "sku_mapping", mapping_path))
+    mapping = _sku_mapping(run, mapping_path)
     rows = run.save_result(manifest.manifest_rows(manifest.remap_skus(export, mapping), run.as_of))
     import_file = manifest.carrier_manifest(rows, sender)
     run.export("courier_manifest", partial(write_delimited, import_file))
@@ -93,4 +93,14 @@ def label_order_export(
 
 def _order_export(run: Run, path: str | None, separator: str) -> DataFrame:
     """The export file at `path` or else the table. Several outputs use it, so it is parsed only once."""
-    return run.read("order_export") if path is None else materialize(read_order_export(run.spark, path, separator))
+    if path is None:
+        return run.read("order_export")
+    return materialize(read_order_export(run.spark, path, separator, journal.quarantine_as(run, "order_export")))
+
+
+def _sku_mapping(run: Run, path: str | None) -> DataFrame:
+    """The mapping in the CSV at `path`, or else in all landed files. A missing or empty one maps nothing."""
+    if path is not None and has_content(run.spark, path):
+        rows = read_named_columns(run.spark, path, SKU_MAPPING_HEADERS, journal.quarantine_as(run, "sku_mapping"))
+        return manifest.last_mappings(rows, "line_no")
+    return manifest.sku_mapping(run.read_if_present("landed_files").where(F.lit(path is None)))

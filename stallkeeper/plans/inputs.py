@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.documents import protect_numbers, restore_numbers, with_json
-from stallkeeper.functions.text import strip
 from stallkeeper.operators.catalogue.products import commands_of
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import Position, scan
 from stallkeeper.plans import journal
 from stallkeeper.session import materialize
-from stallkeeper.sources import files, filesystem, landed
+from stallkeeper.sources import files, landed
+from stallkeeper.sources.split_json import read_json_pages
 from stallkeeper.sources.warehouse import Run
 
 
@@ -36,79 +35,44 @@ def json_files(run: Run, kind: str, path: str | None, id_field: str | None = Non
     return found
 
 
-def dataset_records(spark: SparkSession, kind: str, path: str) -> DataFrame:
-    """The records of a JSON dataset that a run is going to replace. A missing or empty one has none.
+def all_json_files(run: Run, kind: str, path: str | None, id_field: str | None = None) -> DataFrame:
+    """The files under `path`, or else every file of the kind that ever landed.
 
-    JSON Lines are read in splits and parsed line by line. Only a file that opens an array is read whole.
-    A file that cannot be read is an error, because the replacement would silently lack its records.
+    What is unusable is quarantined, but a landed file only by the first run that sees it.
     """
-    if not filesystem.exists(spark, path):
-        return landed.unnest_feed_pages(files_at(spark, kind, path), kind)
-    lines = materialize(files.read_lines(spark, path).withColumn("text", strip("text")))
-    listed = materialize(_files_of(lines).withColumn("kind", F.lit(kind)))
-    parsed = materialize(_line_records(lookup_join(lines, listed.where("NOT is_array"), "file")))
-    is_readable = parsed.where("NOT is_json").isEmpty()
-    records = parsed.select("file_id", "kind", "landed_at", "record_no", "record")
-    if array_files := [row.file for row in listed.where("is_array").select("file").collect()]:
-        arrays = lookup_join(files.read_bodies(spark, path, array_files), listed, "file")
-        is_readable &= landed.parse_json_files(arrays, [kind], str).where("verdict = 'ok'").count() == len(array_files)
-        records = records.unionByName(materialize(landed.unnest_feed_pages(arrays, kind)))
-    if not is_readable:
-        raise ValueError(f"{path} holds a file that is neither a JSON array nor JSON Lines")
-    return records
-
-
-def all_files(run: Run, kind: str, path: str | None) -> DataFrame:
-    """The files under `path` if one is given, and otherwise every file of the kind that ever landed."""
-    if path is None:
-        return landed.of_kind(run.read_if_present("landed_files"), kind)
-    return files_at(run.spark, kind, path)
-
-
-def all_json_files(run: Run, kind: str, path: str | None, id_field: str | None = None) -> DataFrame:
-    """Like `all_files`. What is unusable is quarantined, but a landed file only by the first run that sees it."""
     fresh = json_files(run, kind, path, id_field)
-    return all_files(run, kind, None) if path is None else fresh
+    return landed.of_kind(run.read("landed_files"), kind) if path is None else fresh
 
 
-def files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
-    """The files under a path as rows of `landed_files`, numbered by name.
+def dataset_records(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    """The records of a JSON dataset that a run is going to replace. A missing or empty one has none.
 
-    A path that is missing or holds only empty files gives one file without a body, so that the
-    job reports it as it does any other empty file.
+    A file that cannot be read is an error, because the replacement would silently lack its records.
     """
-    found = files.read_whole_files(spark, path) if filesystem.exists(spark, path) else None
-    if found is None or found.isEmpty():
-        nothing = {"landed_at": F.lit(None).cast("timestamp"), "body": F.lit(None).cast("string")}
-        return spark.range(1, 2).toDF("file_id").withColumns({"kind": F.lit(kind), **nothing})
-    numbers = materialize(scan(found.select("path"), [], ["path"], file_id=Position()))
-    return lookup_join(found, numbers, "path").select(
-        "file_id",
-        F.lit(kind).alias("kind"),
-        F.col("modified_at").alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    pages = _json_files_at(spark, kind, path)
+    first_pages = landed.parse_json_files(pages.where("records_before = 0"), [kind], str)
+    if not first_pages.where(~F.col("verdict").isin("ok", "empty")).isEmpty():
+        raise ValueError(f"{path} holds a file that is neither a JSON array nor JSON Lines")
+    return landed.unnest_feed_pages(pages, kind)
 
 
 def _json_files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
-    """Like `files_at`. A kind that is one array may also come as JSON Lines, so a job can read its own export."""
-    found = files_at(spark, kind, path)
-    return found if landed.RECORDS_FIELD[kind] else found.withColumn("body", landed.lines_as_array(F.col("body")))
+    """The files under a path like rows of `landed_files`, numbered by name.
 
-
-def _files_of(lines: DataFrame) -> DataFrame:
-    """Each `file` of the lines, numbered by name. It `is_array` if its first filled line opens one."""
-    opens_array = F.min_by(F.col("text").startswith("["), F.when(F.col("text") != "", F.col("place")))
-    described = (F.max("modified_at").alias("landed_at"), opens_array.eqNullSafe(True).alias("is_array"))
-    return scan(materialize(lines.groupBy("file").agg(*described)), [], ["file"], file_id=Position())
-
-
-def _line_records(lines: DataFrame) -> DataFrame:
-    """Each filled line as a `record` of compact JSON, with its `record_no` in its file and whether it `is_json`."""
-    filled = lines.where(F.col("text") != "").select("file_id", "kind", "landed_at", "place", "text")
-    numbered = scan(filled, ["file_id"], ["place"], record_no=Position())
-    parsed = with_json(numbered.withColumn("text", protect_numbers("text")), "text", str, "record")
-    return parsed.withColumn("record", restore_numbers("record")).drop("place", "text")
+    A list may be of any size, and may also come as JSON Lines, so that a job can read its own export. A feed
+    page is one answer of the marketplace, and is read whole. A path that is missing or holds only
+    empty files gives one file without a body, so that the job reports it as it does any other empty file.
+    """
+    if not files.has_content(spark, path):
+        pages = spark.sql("SELECT 1L AS file_id, string(NULL) AS body, 0 AS records_before, timestamp(NULL) AS landed_at")
+    elif landed.RECORDS_FIELD[kind] is None:
+        pages = read_json_pages(spark, path)
+    else:
+        found = files.read_whole_files(spark, path)
+        numbers = materialize(scan(found.select("path"), [], ["path"], file_id=Position()))
+        contents = (F.col("content").cast("string").alias("body"), F.col("modified_at").alias("landed_at"))
+        pages = lookup_join(found, numbers, "path").select("file_id", *contents)
+    return pages.withColumn("kind", F.lit(kind))
 
 
 def _beyond_cursor(run: Run, cursor: str, rows: DataFrame, serial_id: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The logs that all jobs append to: statuses, audited calls, failures, summaries and rejects."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,11 @@ def quarantine(run: Run, rows: DataFrame) -> None:
     run.append("quarantine", stamped(run, rows.withColumns(absent)))
 
 
+def quarantine_as(run: Run, kind: str) -> Callable[[DataFrame], None]:
+    """For a file reader to hand its malformed records to."""
+    return lambda malformed: quarantine(run, malformed.withColumn("kind", F.lit(kind)))
+
+
 def quarantine_once(
     run: Run, rows: DataFrame, kind: str | Column, reason: str | Column, key: str, content: str
 ) -> None:

@@ -62,7 +62,8 @@ def migrate_legacy_orders(
 ) -> None:
     """Move the old JSON order lists and logs into the orders, order lines and status tables."""
     lists = json_files(run, "pending_orders", pending_path, id_field="order_id")
-    logs = json_files(run, "accepted_log", accepted_log_path).unionByName(json_files(run, "label_log", label_log_path))
+    accepted_log = json_files(run, "accepted_log", accepted_log_path)
+    logs = accepted_log.unionByName(json_files(run, "label_log", label_log_path), allowMissingColumns=True)
 
     orders, history = run.read_if_present("shop_orders"), run.read_if_present("order_status_history")
     pending = materialize(legacy.pending_documents(lists))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallkeeper.operators.catalogue import inventory, listings, offers, products
+from stallkeeper.operators.catalogue import documents, inventory, listings, offers, products
 from stallkeeper.operators.orders.documents import explode_order_lines
 from stallkeeper.plans import catalogue as jobs
 from stallkeeper.queries import DEFAULT_CLOCK, Data, read_tables, trial_warehouse
@@ -21,6 +21,11 @@ def catalogue_update_attributes(spark: SparkSession, data: Data, as_of: datetime
     return variants.select("product_no", "variant_no", "variant.sku", "variant.attributes.*", "commands")
 
 
+def catalogue_command_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Apply the add, update and offer commands in the order given, and return every variant with its offer."""
+    return jobs.apply_catalogue_commands(trial_warehouse(spark, data), as_of)
+
+
 def catalogue_variant_list(spark: SparkSession, data: Data) -> DataFrame:
     """The catalogue as one row per variant, with the required fields that each lacks."""
     return products.variant_list(*read_tables(spark, data, "catalogue_products"))
@@ -31,7 +36,7 @@ def catalogue_round_trip(spark: SparkSession, data: Data, as_of: datetime = DEFA
     warehouse = trial_warehouse(spark, data)
     if not jobs.export_catalogue(warehouse, as_of).isEmpty():
         jobs.import_catalogue(warehouse, as_of, path=warehouse.export_location("catalogue_files"))
-    return jobs.export_catalogue(warehouse, as_of)
+    return documents.whole_documents(jobs.export_catalogue(warehouse, as_of))
 
 
 def offer_upsert(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:

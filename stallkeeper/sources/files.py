@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import exact_column
+from stallkeeper.functions.columns import ColumnOrName
 from stallkeeper.functions.text import is_filled
 from stallkeeper.sources import filesystem
 from stallkeeper.sources.schemas import EXPORT_HEADERS, LEDGER_HEADERS, column_types
-from stallkeeper.sources.split_csv import read_split_csv
+from stallkeeper.sources.split_csv import OnMalformed, read_header, read_split_csv, refuse
 
 # Quotes are escaped by doubling, a backslash is an ordinary character, and cells are not trimmed.
 _DELIMITED = {
@@ -19,7 +19,7 @@ _DELIMITED = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# JSON files are read back whole, so they are kept small.
+# Outside tools read a JSON file whole, so files are kept small.
 _RECORDS_PER_FILE = 50_000
 
 
@@ -33,46 +33,46 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark does not list files of length zero.
     """
-    return _binary_files(spark, path).select("path", F.col("modificationTime").alias("modified_at"), "content")
+    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return found.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
 
-def read_bodies(spark: SparkSession, path: str, wanted: list[str]) -> DataFrame:
-    """The whole `body` of each `wanted` `file` under `path`, named as in `read_lines`. No other file is opened."""
-    file = F.col("_metadata.file_path")
-    chosen = _binary_files(spark, path).where(file.isin(wanted))
-    return chosen.select(file.alias("file"), F.col("content").cast("string").alias("body"))
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether any file under `path` holds a byte. None is opened."""
+    return filesystem.exists(spark, path) and not read_whole_files(spark, path).select("path").isEmpty()
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `text` of each line under `path`, read in splits. `place` sorts the lines of a `file`."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
-        F.col("value").alias("text"),
-    )
-
-
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str, on_malformed: OnMalformed = refuse) -> DataFrame:
     """Ledger downloads of any size as their 11 text columns. `line_no` sorts them in input order."""
-    return read_split_csv(spark, path, list(LEDGER_HEADERS))
+    return read_split_csv(spark, path, list(LEDGER_HEADERS), on_malformed=on_malformed)
 
 
-def read_order_export(spark: SparkSession, path: str, separator: str = "\t") -> DataFrame:
+def read_order_export(
+    spark: SparkSession, path: str, separator: str = "\t", on_malformed: OnMalformed = refuse
+) -> DataFrame:
     """An order export as text. Known headers become table columns and the others keep their names.
 
     All files under `path` must have the same header. Known columns that it lacks are null.
     """
-    rows = _read_delimited(spark, path, separator, required=EXPORT_HEADERS["order_number"])
-    rows = rows.withColumnsRenamed({header: column for column, header in EXPORT_HEADERS.items()})
+    rows, cells = _read_delimited(spark, path, separator, [EXPORT_HEADERS["order_number"]], on_malformed)
+    columns = {header: column for column, header in EXPORT_HEADERS.items()}
+    rows = rows.select(*(cell.alias(columns.get(header, header)) for header, cell in cells.items()))
     absent = [column for column in EXPORT_HEADERS if column not in rows.columns]
     return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
-def read_identifiers(spark: SparkSession, path: str, column: str) -> DataFrame:
+def read_named_columns(
+    spark: SparkSession, path: str, headers: Mapping[str, str], on_malformed: OnMalformed = refuse
+) -> DataFrame:
+    """The `line_no` of each CSV record, and one column per entry of `headers`. A missing header is an error."""
+    rows, cells = _read_delimited(spark, path, ",", list(headers.values()), on_malformed)
+    return rows.select("line_no", *(cells[header].alias(column) for column, header in headers.items()))
+
+
+def read_identifiers(spark: SparkSession, path: str, column: str, on_malformed: OnMalformed = refuse) -> DataFrame:
     """The distinct non-empty values of one CSV column, as `identifier`. A missing column is an error."""
-    rows = _read_delimited(spark, path, ",", required=column)
-    return rows.select(exact_column(column).alias("identifier")).where(is_filled("identifier")).distinct()
+    rows = read_named_columns(spark, path, {"identifier": column}, on_malformed)
+    return rows.select("identifier").where(is_filled("identifier")).distinct()
 
 
 def write_json_documents(rows: DataFrame, path: str, keep_nulls: bool = True) -> None:
@@ -80,23 +80,24 @@ def write_json_documents(rows: DataFrame, path: str, keep_nulls: bool = True) ->
     rows.write.options(timeZone="UTC", maxRecordsPerFile=_RECORDS_PER_FILE).json(path, ignoreNullFields=not keep_nulls)
 
 
-def write_json_texts(rows: DataFrame, column: str, path: str) -> None:
+def write_json_texts(rows: DataFrame, column: ColumnOrName, path: str) -> None:
     """Write a column of JSON texts as JSON Lines into a new folder. In JSON, a bare line break is only layout."""
     lines = rows.select(F.coalesce(F.regexp_replace(column, r"[\r\n]", " "), F.lit("null")))
     lines.write.options(maxRecordsPerFile=_RECORDS_PER_FILE).text(path)
 
 
-def write_json_arrays(rows: DataFrame, column: str, position: str, path: str) -> None:
-    """Write a column of JSON texts into a new folder, as files that each hold one JSON array.
+def write_json_arrays(pieces: DataFrame, path: str) -> None:
+    """Write JSON documents into a new folder, as files that each hold one JSON array.
 
-    `position` must number the rows from 1. The paths of the files sort in that order.
+    `position` numbers the documents from 1, and the paths of the files sort in that order. A document is the
+    `text` of its pieces by `piece_no`, from the one that `opens` it to the one that `closes` it. Each gets a line.
     """
-    index, last_index = F.col(position) - 1, rows.count() - 1
-    opens = index % _RECORDS_PER_FILE == 0
-    closes = ((index + 1) % _RECORDS_PER_FILE == 0) | (index == last_index)
-    line = F.concat(F.when(opens, "[").otherwise(""), column, F.when(closes, "]").otherwise(","))
-    parts = rows.withColumn("part", F.format_string("%09d", F.floor(index / _RECORDS_PER_FILE))).repartition("part")
-    parts.sortWithinPartitions("part", position).select("part", line).write.partitionBy("part").text(path)
+    index, opens, closes = F.col("position") - 1, F.col("opens"), F.col("closes")
+    is_first = index % _RECORDS_PER_FILE == 0
+    is_last = ((index + 1) % _RECORDS_PER_FILE == 0) | (index == pieces.where(opens).count() - 1)
+    line = F.concat_ws("", F.when(opens & is_first, "["), "text", F.when(closes & is_last, "]").when(closes, ","))
+    parts = pieces.withColumn("part", F.format_string("%09d", F.floor(index / _RECORDS_PER_FILE))).repartition("part")
+    parts.sortWithinPartitions("part", "position", "piece_no").select("part", line).write.partitionBy("part").text(path)
 
 
 def write_delimited(
@@ -107,15 +108,15 @@ def write_delimited(
     named.write.options(**_DELIMITED, sep=separator, emptyValue="").csv(path)
 
 
-def _binary_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-
-
-def _read_delimited(spark: SparkSession, path: str, separator: str, required: str) -> DataFrame:
+def _read_delimited(
+    spark: SparkSession, path: str, separator: str, required: list[str], on_malformed: OnMalformed
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The records, and their cell under each header."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
-    names = spark.read.options(**_DELIMITED, multiLine=True, sep=separator).csv(path).columns
-    if required not in names:
-        raise ValueError(f"{path} has no column {required!r}; it has {names}")
+    names = read_header(spark, path, separator)
+    if missing := [header for header in required if header not in names]:
+        raise ValueError(f"{path} has no column {missing[0]!r}; it has {names}")
     cells = [f"cell_{index}" for index in range(len(names))]
-    return read_split_csv(spark, path, cells, separator, same_header=True).select(cells).toDF(*names)
+    rows = read_split_csv(spark, path, cells, separator, same_header=True, on_malformed=on_malformed)
+    return rows, dict(zip(names, map(F.col, cells), strict=True))

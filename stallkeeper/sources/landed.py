@@ -1,4 +1,7 @@
-"""Reading the records out of landed files, which hold a whole feed page or file in `body`."""
+"""Reading the records out of landed files, which hold a whole feed page or file in `body`.
+
+A JSON file that was read by path may come as several rows, each with the number of `records_before` it.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions import delimited
-from stallkeeper.functions.columns import evaluate_once, explode_numbered, is_true
+from stallkeeper.functions.columns import evaluate_once, explode_numbered, is_true, or_zero
 from stallkeeper.functions.documents import Shape, protect_numbers, record, restore_numbers, texts, with_json
-from stallkeeper.functions.text import is_filled, strip
+from stallkeeper.functions.text import is_filled
 
 # The field under which each kind of JSON file keeps its records, or None if it is one array.
 RECORDS_FIELD = {
@@ -34,12 +37,6 @@ def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.where(F.col("kind").isin(*kinds))
 
 
-def lines_as_array(body: Column) -> Column:
-    """JSON Lines, such as jobs export, as one JSON array. Text that is blank or opens an array stays as it is."""
-    joined = F.regexp_replace(strip(body), r"\n\s*", ",")
-    return F.when(body.rlike(r"\A\s*+[^\[]"), F.concat(F.lit("["), joined, F.lit("]"))).otherwise(body)
-
-
 def parse_json_files(files: DataFrame, kinds: Sequence[str], shape: Shape) -> DataFrame:
     """The JSON files of some kinds with their `records`, each read as `shape`.
 
@@ -66,7 +63,7 @@ def unnest_feed_pages(files: DataFrame, kind: str, shape: Shape = str) -> DataFr
     """
     parsed = _with_record_texts(files, kind) if shape is str else parse_json_files(files, [kind], shape)
     records = explode_numbered(parsed, "records", "record_no", "record")
-    return records.select("file_id", "kind", "landed_at", "record_no", "record")
+    return records.select("file_id", "kind", "landed_at", _record_no(files), "record")
 
 
 def unusable_json(files: DataFrame, kind: str, id_field: str | None = None) -> DataFrame:
@@ -87,7 +84,8 @@ def unusable_json(files: DataFrame, kind: str, id_field: str | None = None) -> D
         "nameless", lambda index: record(record_no=index + 1, reason="no_id", content=F.get("records", index))
     )
     rejects = F.inline(F.when(is_unreadable, whole_file).otherwise(single_records))
-    return _with_record_texts(faulty, kind).select("file_id", "kind", rejects)
+    listed = _with_record_texts(faulty, kind).select("*", rejects)
+    return listed.select("file_id", "kind", _record_no(files), "reason", "content")
 
 
 def records_by_header(files: DataFrame, headers: Mapping[str, str], separator: str = ",") -> DataFrame:
@@ -118,6 +116,11 @@ def files_lacking(files: DataFrame, header: str, separator: str = ",") -> DataFr
     return lacking.select("file_id", "kind", reason.alias("reason"), F.col("body").alias("content"))
 
 
+def _record_no(files: DataFrame) -> Column:
+    before = or_zero("records_before") if "records_before" in files.columns else 0
+    return (F.col("record_no") + before).cast("int").alias("record_no")
+
+
 def _with_record_texts(files: DataFrame, kind: str) -> DataFrame:
     """`parse_json_files` with each record as compact JSON, in which numbers are written as they were."""
     protected = files.withColumns({"original": F.col("body"), "body": protect_numbers("body")})

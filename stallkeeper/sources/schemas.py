@@ -6,9 +6,11 @@ from pyspark.sql.types import StructType
 
 ATTRIBUTES = ("ram", "storage", "color", "processor")
 
+# The columns named `extras` keep what a JSON document holds beyond the others, as each key's JSON text.
 VARIANT = """struct<
     sku: string, attributes: struct<ram: string, storage: string, color: string, processor: string>,
-    upc: string, images: array<string>, barcodes: array<struct<component: string, barcode: string>>>"""
+    upc: string, images: array<string>, barcodes: array<struct<component: string, barcode: string>>,
+    extras: map<string, string>, attribute_extras: map<string, string>>"""
 
 # The tables that the shop's other systems deliver. A column that their files lack reads as null.
 SOURCE_TABLES = {
@@ -42,7 +44,8 @@ SOURCE_TABLES = {
         happened_at timestamp""",
     "catalogue_products": f"""
         product_no bigint, product_id string, brand string, model string, series string, description string,
-        base_image_url string, variants array<{VARIANT}>, variants_before int""",
+        base_image_url string, variants array<{VARIANT}>, variants_before int, extras map<string, string>,
+        base_extras map<string, string>""",
     "catalogue_commands": """
         command_id bigint, issued_at timestamp, command string, sku string, product_id string, brand string,
         model string, series string, description string, upc string, ram string, storage string,
@@ -118,7 +121,8 @@ JOB_TABLES = {
         status string, messages bigint, updated_at timestamp""",
     "intent_predictions": "message_id bigint, predicted_intent string, confidence double",
     "outbound_messages": "thread_id string, body string, message_id bigint, job string, recorded_at timestamp",
-    "offers": "sku string, price decimal(18,2), stock int, command_id bigint, updates bigint",
+    "offers": """
+        sku string, price decimal(18,2), stock int, command_id bigint, updates bigint, extras map<string, string>""",
     "components": "component_id bigint, name string, component_type string, specs string, command_id bigint",
     "base_products": "base_product_id bigint, model_name string, brand string, command_id bigint",
     "finalized_sessions": "order_id string, event_id bigint",

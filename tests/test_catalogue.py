@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from stallkeeper.operators.catalogue.documents import whole_documents
 from stallkeeper.plans import catalogue as jobs
 from stallkeeper.queries import catalogue, fulfillment
 from stallkeeper.sources.schemas import ATTRIBUTES
@@ -35,7 +36,8 @@ def add_one_by_one(products, commands):
                 }
                 products.append(product)
             attributes = {name: command[name] for name in ATTRIBUTES}
-            variant = {"sku": command["sku"], "attributes": attributes, "upc": None, "images": None, "barcodes": None}
+            absent = dict.fromkeys(("upc", "images", "barcodes", "extras", "attribute_extras"))
+            variant = {"sku": command["sku"], "attributes": attributes, **absent}
             product["variants"] = [*(product["variants"] or []), variant]
             facts = (
                 len(product["variants"]),
@@ -50,7 +52,7 @@ def catalogue_of(shop):
     """Whole products, put together from their records."""
     stored = shop.warehouse.read("catalogue_products").orderBy("product_no", "variants_before")
     products = {}
-    for part in records(stored.drop("variants_before", "base_image_url")):
+    for part in records(stored.drop("variants_before", "base_image_url", "extras", "base_extras")):
         whole = products.setdefault(part["product_no"], part)
         if whole is not part:
             assert whole | {"variants": None} == part | {"variants": None}
@@ -128,7 +130,7 @@ def test_a_hand_kept_file_can_be_updated_and_a_bad_value_costs_only_itself(shop)
     path = shop.file("products.json", [{"base_product": base, "variants": [{**variant, "images": 7}]}, 42])
     shop.add("catalogue_commands", {"command": "update", "sku": "S", "ram": "16GB"})
     jobs.update_attributes(shop.warehouse, NOW, catalogue_path=path)
-    (document,) = values(jobs.export_catalogue(shop.warehouse, NOW), "document")
+    (document,) = values(whole_documents(jobs.export_catalogue(shop.warehouse, NOW)), "document")
     assert json.loads(document) == {"base_product": base, "variants": [variant | {"attributes": {"ram": "16GB"}}]}
     assert shop.table("quarantine", "reason", "content") == [("no_product", "42"), ("unreadable_images", "7")]
 

@@ -47,7 +47,7 @@ def test_a_csv_cut_into_many_splits_gives_the_records_of_a_plain_reader(spark, s
     for name, line_end in (("a.csv", "\r\n"), ("b.csv", "\n")):
         cells = ["x", "", '17.3" wide', '"\n"', '",\n\n,"', '"a""\r\n""b"', '"q,"', '"\n"",""\n"']
         lines = [",".join(generator.choices(cells, k=3)) for _ in range(300)]
-        text = line_end.join(["\ufeffa,b,c", *lines[:9], "", *lines[9:], 'x,y,"cut'])
+        text = line_end.join(["\ufeffa,b,c", *lines[:9], "", *lines[9:]])
         shop.file(f"ledgers/{name}", text)
         expected += [[cell or None for cell in row] for row in csv.reader(io.StringIO(text, newline="")) if row][1:]
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
@@ -83,8 +83,9 @@ def test_json_lines_too_large_for_one_value_are_read_in_splits_beside_an_array(s
 
 def test_every_file_of_a_long_list_is_a_json_array(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "_RECORDS_PER_FILE", 2)
-    rows = spark.range(23, 0, -1).selectExpr("id", "to_json(struct(id)) AS text")
-    files.write_json_arrays(rows, "text", "id", str(tmp_path / "out"))
+    halves = "posexplode(array('{\"id\":', id || '}')) AS (piece_no, text)"
+    pieces = spark.range(23, 0, -1).selectExpr("id AS position", halves)
+    files.write_json_arrays(pieces.selectExpr("*", "piece_no = 0 AS opens", "NOT opens AS closes"), str(tmp_path / "out"))
     expected = [{"id": number} for number in range(1, 24)]
     assert [one for part in sorted(tmp_path.rglob("part-*")) for one in json.loads(part.read_text())] == expected
     assert read_back(spark, tmp_path / "out") == expected
