@@ -19,6 +19,7 @@ from stallkeeper.plans import (
     exports,
     fulfillment,
     orders,
+    requests,
     shipping,
     statuses,
     support,
@@ -38,7 +39,9 @@ from stallkeeper.streaming.runner import Pace
 JOBS = (
     cycles.order_cycle,
     cycles.courier_cycle,
+    cycles.status_intake_cycle,
     cycles.support_cycle,
+    statuses.take_in_status_events,
     statuses.refresh_current_status,
     orders.import_orders,
     orders.accept_orders,
@@ -47,11 +50,13 @@ JOBS = (
     orders.build_order_lines,
     shipping.create_postal_labels,
     shipping.update_tracking,
-    shipping.request_followups,
     shipping.create_courier_labels,
     shipping.follow_up_courier_updates,
     shipping.request_courier_shipments,
     shipping.archive_courier_labels,
+    requests.refresh_outbox,
+    requests.request_followups,
+    requests.request_label_retries,
     cancellations.request_cancellations,
     cancellations.cancel_shipments,
     exports.ingest_order_exports,
@@ -103,7 +108,7 @@ STREAMS = (
 
 _SETTINGS = ("sender", "auto_replies")
 _PROVIDED = ("run", "warehouse", "as_of", *_SETTINGS)
-_OPTION_TYPES = {"since": datetime.fromisoformat, "entry_types": json.loads}
+_OPTION_TYPES = {"since": datetime.fromisoformat, "event_time": datetime.fromisoformat, "entry_types": json.loads}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -135,7 +140,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(_warehouse(spark, arguments).read(arguments.name), arguments.output)
+    rows = _warehouse(spark, arguments).read(arguments.name, since=arguments.since, until=arguments.until)
+    _deliver(rows, arguments.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -193,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     table.set_defaults(command=_table)
     table.add_argument("name", choices=TABLES, metavar="NAME")
     table.add_argument("--output", help="a new folder for a Parquet copy; otherwise it is shown")
+    table.add_argument("--since", type=datetime.fromisoformat, help="of a dated log, only the rows from this time on")
+    table.add_argument("--until", type=datetime.fromisoformat, help="of a dated log, only the rows before this time")
     _add_common_options(table, needs_warehouse=True)
     return parser
 

@@ -21,17 +21,18 @@ Session = frozenset[int] | None
 NO_WORK_ORDER = -1
 STEP_COLUMNS = ("request", "slot", "label_ok", "required")
 SUMMARY_SCHEMA = """
-    order_id string, slice int, scanned array<int>, if_closed array<int>,
-    endings array<struct<scanned: array<int>, leaves: array<int>>>"""
+    order_id string, slice int, scanned array<int>, if_closed struct<leaves: array<int>, finalized: bigint>,
+    endings array<struct<scanned: array<int>, leaves: array<int>, finalized: bigint>>"""
 
 _SLOTS = pa.list_(pa.int32())
+_COURSE = {"leaves": _SLOTS, "finalized": pa.int64()}
 _SUMMARY = pa.schema(
     {
         "order_id": pa.string(),
         "slice": pa.int32(),
         "scanned": _SLOTS,
-        "if_closed": _SLOTS,
-        "endings": pa.list_(pa.struct({"scanned": _SLOTS, "leaves": _SLOTS})),
+        "if_closed": pa.struct(_COURSE),
+        "endings": pa.list_(pa.struct({"scanned": _SLOTS, **_COURSE})),
     }
 )
 
@@ -55,28 +56,49 @@ def answer(missing: Session, request: str | None, slot: int, label_ok: bool, req
     return (None, "finalized") if label_ok else (missing, "label_failed")
 
 
-def summarize_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each slice does to any session that enters it, without trying every possible session.
+def summarize(steps: Iterable[tuple]) -> dict:
+    """What a slice of an order's steps does to any session that enters it, without trying every possible session.
 
     An entering session ends at the first finalize before which the slice has scanned all that it
     lacks, and what follows no longer depends on it. The scanned set only grows, so there is at
     most one such ending per required barcode, plus one.
     """
+
+    def advance(course: tuple[Session, int], step: tuple) -> tuple[Session, int]:
+        session, result = answer(course[0], *step)
+        return session, course[1] + (result == "finalized")
+
+    def described(course: tuple[Session, int]) -> dict:
+        return {"leaves": _listed(course[0]), "finalized": course[1]}
+
+    scanned, if_closed, endings = frozenset(), (None, 0), {}
+    for step in steps:
+        if_closed = advance(if_closed, step)
+        endings = {before: advance(course, step) for before, course in endings.items()}
+        request, slot, label_ok, _ = step
+        if request == "scan" and slot:
+            scanned |= {slot}
+        elif request == "finalize" and label_ok:
+            endings.setdefault(scanned, (None, 1))
+    listed = [{"scanned": _listed(before), **described(course)} for before, course in endings.items()]
+    return {"scanned": _listed(scanned), "if_closed": described(if_closed), "endings": listed}
+
+
+def after_slice(summary: dict, missing: list[int] | None) -> tuple[list[int] | None, int]:
+    """What is missing after a slice that is entered with `missing`, and how many sessions it finalizes."""
+    endings = (ending for ending in summary["endings"] if set(missing).issubset(ending["scanned"]))
+    course = summary["if_closed"] if missing is None else next(endings, None)
+    if course is None:
+        return sorted(set(missing).difference(summary["scanned"])), 0
+    return course["leaves"], course["finalized"]
+
+
+def summarize_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`summarize` the sorted events of each slice."""
     rows = (row for batch in batches for row in _rows(batch))
     for (order_id, number), events in groupby(rows, key=itemgetter(0)):
-        scanned, if_closed, endings = frozenset(), None, {}
-        for _, step in events:
-            if_closed = answer(if_closed, *step)[0]
-            endings = {before: answer(session, *step)[0] for before, session in endings.items()}
-            request, slot, label_ok, _ = step
-            if request == "scan" and slot:
-                scanned |= {slot}
-            elif request == "finalize" and label_ok:
-                endings.setdefault(scanned, None)
-        listed = [(_listed(before), _listed(session)) for before, session in endings.items()]
-        yield pa.record_batch(
-            [[order_id], [number], [_listed(scanned)], [_listed(if_closed)], [listed]], schema=_SUMMARY
-        )
+        summary = {"order_id": order_id, "slice": number, **summarize(step for _, step in events)}
+        yield pa.RecordBatch.from_pylist([summary], _SUMMARY)
 
 
 def chain_slices(summaries: pa.Table) -> pa.Table:
@@ -84,12 +106,8 @@ def chain_slices(summaries: pa.Table) -> pa.Table:
     summaries = summaries.sort_by("slice")
     missing, entering = None, []
     for summary in summaries.to_pylist():
-        entering.append(_listed(missing))
-        if missing is None:
-            missing = _session(summary["if_closed"])
-        else:
-            ends = (_session(end["leaves"]) for end in summary["endings"] if missing.issubset(end["scanned"]))
-            missing = next(ends, missing.difference(summary["scanned"]))
+        entering.append(missing)
+        missing, _ = after_slice(summary, missing)
     return summaries.select(["order_id", "slice"]).append_column("entering", pa.array(entering, _SLOTS))
 
 

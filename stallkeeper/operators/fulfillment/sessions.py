@@ -48,7 +48,6 @@ def session_summaries(answers: DataFrame) -> DataFrame:
             missing.isNotNull().alias("in_progress"),
             missing.alias("missing"),
             F.max(F.when(F.col("result") == "started", F.col("event_id"))).alias("last_start_id"),
-            F.max(F.when(is_final, F.col("event_id"))).alias("last_finalize_id"),
         )
     )
 
@@ -71,33 +70,11 @@ def open_sessions(answers: DataFrame, requirements: DataFrame) -> DataFrame:
     )
 
 
-def advance_sessions(stored: DataFrame, earlier: DataFrame, arrived: DataFrame, requirements: DataFrame) -> DataFrame:
-    """The `stored` summaries of the orders that have newly `arrived` requests, brought up to date.
-
-    An order is replayed from its last finalize on, since nothing before that can change. Only a
-    request that arrives late, from before that point, makes its order start over.
-    """
-    news = arrived.groupBy("order_id").agg(F.min("event_id").alias("first_new_id"), F.count("*").alias("new_events"))
-    resumes = F.col("first_new_id") > F.col("last_finalize_id")
-    starts = materialize(
-        news.join(stored, "order_id", "left").select(
-            "order_id",
-            (or_zero("events") + F.col("new_events")).alias("all_events"),
-            F.when(resumes, F.col("last_finalize_id")).alias("settled_id"),
-            or_zero(F.when(resumes, F.col("finalized"))).alias("settled_sessions"),
-        )
-    )
-    unsettled = lookup_join(earlier, starts, "order_id").where(~is_true(F.col("event_id") <= F.col("settled_id")))
-    replayed = session_summaries(classify_scans(unsettled.select(arrived.columns).unionByName(arrived), requirements))
-    return replayed.join(starts, "order_id").select(
-        "order_id",
-        F.col("all_events").alias("events"),
-        (F.col("sessions") + F.col("settled_sessions")).alias("sessions"),
-        (F.col("finalized") + F.col("settled_sessions")).alias("finalized"),
-        "in_progress",
-        "missing",
-        F.coalesce("last_finalize_id", "settled_id").alias("last_finalize_id"),
-    )
+def request_blocks(events: DataFrame, requirements: DataFrame, ids_per_block: int) -> DataFrame:
+    """Each order's distinct requests as `steps` of the rules, in a row per `block` of ids, so that none is large."""
+    block = F.call_function("div", F.col("event_id"), F.lit(ids_per_block)).alias("block")
+    steps = F.collect_set(F.struct("event_id", "request", "slot", "label_ok")).alias("steps")
+    return _steps(events, requirements).groupBy("order_id", block, "required").agg(steps)
 
 
 def _steps(requests: DataFrame, requirements: DataFrame) -> DataFrame:

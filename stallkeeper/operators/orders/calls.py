@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import ColumnOrName, is_true
+from stallkeeper.functions.columns import ColumnOrName, is_true, or_zero
 from stallkeeper.operators.core.joins import having_key_in, lookup_join
 from stallkeeper.operators.core.keyed import leading_per_key
 
@@ -83,7 +83,7 @@ def request_columns(service: str, endpoint: str, path: str | Column, body: Colum
         "method": F.lit(_METHODS.get(endpoint, "PUT")),
         "path": F.lit(path),
         "body": body,
-        "attempt": F.lit(None).cast("int"),
+        "attempt": F.lit(1),
         "not_before": F.lit(None).cast("timestamp"),
     }
 
@@ -92,7 +92,31 @@ def followup_requests(waiting: DataFrame, endpoint: str, path: Column, attempt:
     """A marketplace request without a body for each order, due a `pause` after the last of its `call_ids`."""
     request = request_columns(MARKETPLACE, endpoint, path, F.lit(None).cast("string")) | {
         "attempt": attempt,
-        "not_before": F.timestamp_micros(F.unix_micros("last_called_at") + pause // timedelta(microseconds=1)),
+        "not_before": _after_pause(pause),
         "after_call_id": F.array_max("call_ids"),
     }
     return waiting.where(F.size("call_ids") > 0).withColumns(request).select("order_id", *request).distinct()
+
+
+def tries_so_far(calls: DataFrame) -> DataFrame:
+    """How many `tries` each order has had at each endpoint, the last being `after_call_id` at `last_called_at`.
+
+    A call that an earlier run carried over brings the `tries` up to then. One from the log has none, and counts once.
+    """
+    return calls.groupBy("order_id", "endpoint").agg(
+        (or_zero(F.max("tries")) + F.count_if(F.col("tries").isNull())).alias("tries"),
+        F.max("call_id").alias("after_call_id"),
+        F.max_by("called_at", "call_id").alias("last_called_at"),
+    )
+
+
+def retry_requests(requests: DataFrame, failed: DataFrame, calls: DataFrame, pause: timedelta) -> DataFrame:
+    """The `requests` of the `failed` orders that were tried, each under its next number and due after a `pause`."""
+    tried = tries_so_far(calls.withColumnRenamed("related_id", "order_id"))
+    again = requests.join(failed, "order_id", "left_semi").join(tried, ["order_id", "endpoint"])
+    numbered = again.withColumns({"attempt": F.col("tries") + 1, "not_before": _after_pause(pause)})
+    return numbered.select(*requests.columns, "after_call_id")
+
+
+def _after_pause(pause: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros("last_called_at") + pause // timedelta(microseconds=1))

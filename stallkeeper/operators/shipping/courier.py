@@ -1,6 +1,6 @@
 """Courier labels, for stored orders and for rows of the marketplace's order export."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ WEIGHT, LENGTH, WIDTH, HEIGHT = 2, 14, 10, 2
 # The outcomes that are no order status. All of them are logged as failures.
 LABEL_FAILED, PIN_CONFLICT, UPDATE_FAILED = "label_failed", "pin_conflict", "update_failed"
 
+RETRY_PAUSE = timedelta(minutes=30)
+
 _RESPONSE = {"return": {"error": str, "shipment": {"packages": [texts("barcode", "label")]}}}
 
 
@@ -139,7 +141,7 @@ def courier_outcomes(queue: DataFrame, shipments: DataFrame, calls: DataFrame) -
     """The outcome of each queued order, from its first usable label and the marketplace update after it.
 
     `events` lists the statuses that the order passes through. A failed label gives none, so the
-    order stays in the queue for the next run.
+    order stays in the queue for the next run. No call but the `deciding_ids` can matter to a later outcome.
     """
     is_usable = F.col("content").isNotNull()
     labels = materialize(_deciding_attempts(queue, calls))
@@ -177,16 +179,22 @@ def courier_outcomes(queue: DataFrame, shipments: DataFrame, calls: DataFrame) -
         events.alias("events"),
         details.alias("details"),
         F.array_compact(F.array("call_id", F.when(is_labelled, F.col("update.call_id")))).alias("call_ids"),
+        F.array_compact(F.array("call_id", "update.call_id")).alias("deciding_ids"),
     )
 
 
-def update_outcomes(labelled: DataFrame, calls: DataFrame) -> DataFrame:
-    """What the marketplace has answered since each courier shipment among the `labelled` ones got its label.
+def courier_shipments(shipments: DataFrame) -> DataFrame:
+    """The shipments that have a courier's label."""
+    labelled = shipments.where(is_filled("tracking_pin") & (carrier() == log.COURIER))
+    return labelled.select("shipment_id", "order_id", "tracking_pin")
+
+
+def update_outcomes(queue: DataFrame, calls: DataFrame) -> DataFrame:
+    """What the marketplace has answered since each of some `courier_shipments` got its label.
 
-    Any success ships the order. Until then, the last refusal is the shipment's failure.
+    Any success ships the order. Until then, the last refusal is the shipment's failure. No call but the
+    `deciding_ids` can matter to a later outcome.
     """
-    queue = labelled.where(is_filled("tracking_pin") & (carrier() == log.COURIER))
-    queue = materialize(queue.select("shipment_id", "order_id", "tracking_pin"))
     issued = with_json(log.calls_of(calls, queue, log.PROCESS_SHIPMENT).where("is_success"), "response_body", _RESPONSE)
     pin = F.get("document.return.shipment.packages", 0)["barcode"].alias("tracking_pin")
     label_calls = issued.groupBy("order_id", pin).agg(F.min("call_id").alias("label_call_id"))
@@ -203,7 +211,7 @@ def update_outcomes(labelled: DataFrame, calls: DataFrame) -> DataFrame:
     call_id = F.coalesce("success_id", failure["call_id"])
     outcome = F.when(call_id.isNull(), status.PENDING).when(failure.isNull(), status.SHIPPED).otherwise(UPDATE_FAILED)
     verb = F.when(outcome == UPDATE_FAILED, "refused").when(outcome == status.SHIPPED, "has")
-    return queue.join(answered, "shipment_id", "left").select(
+    return starts.join(answered, "shipment_id", "left").select(
         *queue.columns,
         outcome.alias("outcome"),
         call_id.alias("call_id"),
@@ -211,6 +219,7 @@ def update_outcomes(labelled: DataFrame, calls: DataFrame) -> DataFrame:
         F.when(outcome == status.SHIPPED, status.SHIPPED).otherwise(status.LABEL_CREATED).alias("status_after"),
         fill("The marketplace {} courier label {}.", verb, "tracking_pin").alias("details"),
         F.array_compact(F.array(call_id)).alias("call_ids"),
+        F.array_compact(F.array("label_call_id", call_id)).alias("deciding_ids"),
     )
 
 

@@ -1,5 +1,7 @@
 """Postal labels: the request, the checks of a label against its order, and the outcome."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,15 @@ SERVICE_CODE = "DOM.EP"
 OPTION_CODE = "DC"
 PARCEL = {"weight": "1.8", "dimensions": {"length": "35", "width": "25", "height": "5"}}
 
+RETRY_PAUSE = timedelta(seconds=60)
+
 # The names under which failures are logged.
 CREATION_PROCESS = "ShippingLabelCreation"
 VALIDATION_PROCESS = "ShippingLabelValidation"
 
 
-def postal_shipment_requests(orders: DataFrame, sender: Sender) -> DataFrame:
-    """Each order's destination and XML request, or the `problem` that prevents one."""
+def postal_shipment_requests(orders: DataFrame, sender: Sender, *kept: str) -> DataFrame:
+    """Each order's destination and XML request, or the `problem` that prevents one, beside its `kept` columns."""
     address = documents.shipping_address()
     destination = {
         "name": full_name(address["firstname"], address["lastname"]),
@@ -38,7 +42,8 @@ def postal_shipment_requests(orders: DataFrame, sender: Sender) -> DataFrame:
     return (
         documents.parse_orders(orders, "customer", "order_lines")
         .withColumn("problem", problem)
-        .select("order_id", "problem", *(F.when(is_sound, value).alias(name) for name, value in destination.items()))
+        .withColumns({name: F.when(is_sound, value) for name, value in destination.items()})
+        .select("order_id", *kept, "problem", *destination)
         .withColumn("request_xml", F.when(is_sound, _request_xml(sender)))
     )
 

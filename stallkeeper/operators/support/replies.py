@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import explode_numbered
+from stallkeeper.functions.columns import is_true
 from stallkeeper.functions.documents import texts
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.core.joins import lookup_join
+from stallkeeper.operators.core.keyed import leading_per_key
 from stallkeeper.operators.core.sequences import RunningSum, scan
 from stallkeeper.operators.support.messages import TECHNICIAN, is_from_customer, is_from_person, of_last_person_message
 from stallkeeper.session import materialize
@@ -22,8 +23,6 @@ DUE, WAITING, NOT_NEEDED = "due", "waiting", "not_needed"
 # The outcome of a due reply that nothing holds back.
 SENT = "sent"
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def auto_reply_candidates(messages: DataFrame, as_of: datetime, delay: timedelta) -> DataFrame:
     """The unread threads whose customer has waited for `delay`, with the `template` to send.
@@ -89,56 +88,23 @@ def as_messages(replies: DataFrame, message_type: str) -> DataFrame:
     return replies.withColumns({"sender_type": F.lit(TECHNICIAN), "message_type": F.lit(message_type), **unknown})
 
 
-def thread_activity(messages: DataFrame, delay: timedelta) -> DataFrame:
-    """Reduce each thread to one row per period of length `delay`.
+def telling_messages(messages: DataFrame, delay_micros: int) -> DataFrame:
+    """The messages that the timers of canned replies need, each with the time it was `sent` in microseconds.
 
-    Only a period's last message can go unanswered for `delay`, so this is all that the timers
-    need. It merges in any order, and a thread's size is bounded by time rather than by traffic.
+    Of a period as long as the delay, only the last message can go unanswered for so long, and only the first can
+    be the answer to an earlier one. The customer's first two tell which template a lapse earns. So a thread's
+    size is bounded by time rather than by traffic, and reducing batch by batch loses nothing.
     """
-    sent = F.unix_micros("sent_at")
-    singles = messages.where(is_from_person() & F.col("sent_at").isNotNull()).select(
+    timed = messages.where(is_from_person() & F.col("sent_at").isNotNull()).select(
         "thread_id",
-        F.timestamp_micros(sent - F.pmod(sent, F.lit(delay // _MICROSECOND))).alias("period_start"),
-        F.col("sent_at").alias("first_sent_at"),
-        F.col("sent_at").alias("last_sent_at"),
-        F.col("message_id").alias("last_message_id"),
-        is_from_customer().alias("last_is_customer"),
-        is_from_customer().cast("int").alias("customer_messages"),
-    )
-    return merge_activity(singles)
-
-
-def merge_activity(activity: DataFrame) -> DataFrame:
-    """Combine the rows of `thread_activity` that cover the same period of a thread."""
-    periods = activity.groupBy("thread_id", "period_start").agg(
-        F.min("first_sent_at").alias("first_sent_at"),
-        F.max(F.struct("last_sent_at", "last_message_id", "last_is_customer")).alias("last"),
-        F.sum("customer_messages").alias("customer_messages"),
-    )
-    return periods.select("*", "last.*").drop("last")
-
-
-def reply_schedule(activity: DataFrame, as_of: datetime, delay: timedelta) -> DataFrame:
-    """Both templates of each thread, with the moment at which each is due and its `state` at `as_of`.
-
-    A customer's message lapses when nobody writes for `delay`. Template 1 is due at the first
-    lapse, and template 2 at the first lapse from the customer's second message on.
-    """
-    by_period = Window.partitionBy("thread_id").orderBy("period_start")
-    periods = activity.withColumns(
-        {
-            "due_at": F.timestamp_micros(F.unix_micros("last_sent_at") + delay // _MICROSECOND),
-            "next_sent_at": F.lead("first_sent_at").over(by_period),
-            "asked": F.sum("customer_messages").over(by_period),
-        }
-    )
-    lapses = F.col("last_is_customer") & (F.col("next_sent_at").isNull() | (F.col("next_sent_at") >= F.col("due_at")))
-    lapse = F.struct("due_at", F.col("last_message_id").alias("message_id"))
-    first_lapses = F.array(F.min(F.when(lapses, lapse)), F.min(F.when(lapses & (F.col("asked") >= 2), lapse)))
-    templates = explode_numbered(
-        periods.groupBy("thread_id").agg(first_lapses.alias("lapses")), "lapses", "template", "lapse"
+        F.unix_micros("sent_at").alias("sent"),
+        "message_id",
+        is_true(is_from_customer()).alias("is_customer"),
     )
-    return templates.select("thread_id", "template", "lapse.*").withColumn("state", reply_state(as_of))
+    message, period = F.struct("sent", "message_id", "is_customer"), F.col("sent") - F.pmod("sent", F.lit(delay_micros))
+    ends = timed.groupBy("thread_id", period).agg(F.array(F.min(message), F.max(message)).alias("ends"))
+    openers = leading_per_key(timed.where("is_customer"), "thread_id", ["sent", "message_id"], 2, "number")
+    return ends.select("thread_id", F.inline("ends")).unionByName(openers.drop("number")).distinct()
 
 
 def reply_state(as_of: datetime) -> Column:

@@ -50,7 +50,7 @@ def cancel_shipments(
     patches = changed.select("shipment_id", F.col("new_status").alias("status"), "notes")
     run.upsert("shipments", shipments.patch_shipments(run.read("shipments"), patches))
     refunds = requests.withColumns({"endpoint": F.lit(log.REQUEST_REFUND), "body": F.col("refund_body")})
-    journal.append_call_audit(run, outcomes, refunds)
+    journal.append_call_audit(run, outcomes, refunds, run.read("api_calls"))
 
     outcome = F.col("outcome")
     is_final = outcome.isin(*cancellation.ORDER_EVENTS)

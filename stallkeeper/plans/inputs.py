@@ -28,6 +28,12 @@ def new_calls(run: Run, endpoint: str) -> DataFrame:
     return _beyond_cursor(run, endpoint, run.read("api_calls").where(F.col("endpoint") == endpoint), "call_id")
 
 
+def newly_written(run: Run, table: str) -> DataFrame:
+    """The rows that jobs have added to a table since this job last ran. Its first column is its serial id."""
+    written = run.warehouse.read_stored(table, run.start.stored(table))
+    return _beyond_cursor(run, table, written, written.columns[0]) if table in run.start.tables else written
+
+
 def json_files(run: Run, kind: str, path: str | None, id_field: str | None = None) -> DataFrame:
     """The files under `path`, or else the newly landed ones of the kind. What is unusable is quarantined."""
     found = new_files(run, kind) if path is None else _json_files_at(run.spark, kind, path)

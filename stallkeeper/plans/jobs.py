@@ -15,16 +15,21 @@ from stallkeeper.sources.warehouse import Commit, Warehouse
 class Job:
     """Called as `job(warehouse, as_of, **options)`. Returns the result that the run saved, if any."""
 
-    def __init__(self, work: Callable[..., None], once: bool):
+    def __init__(self, work: Callable[..., None], once: bool, occasion: str = ""):
         functools.update_wrapper(self, work)
         self.name = work.__name__
         self._work = work
         self._once = once
+        self._occasion = occasion
 
     def __call__(self, warehouse: Warehouse, as_of: datetime, **options) -> DataFrame | None:
         run_id = self._run_id(warehouse, as_of, options) if self._once else None
         return warehouse.execute(self.name, run_id, as_of, functools.partial(self._work, **options))
 
+    def on(self, occasion: str) -> "Job":
+        """The same job, for which only a run on the same `occasion` is a restart, even at the same clock."""
+        return Job(self._work, self._once, occasion)
+
     def commit(self, warehouse: Warehouse, as_of: datetime, **options) -> Commit | None:
         """The state of the warehouse right after this run, if it has finished."""
         return warehouse.commit_of(self.name, self._run_id(warehouse, as_of, options))
@@ -33,7 +38,7 @@ class Job:
         arguments = inspect.signature(self._work).bind(None, **options)
         arguments.apply_defaults()
         digest = hashlib.sha256(repr((warehouse.source, arguments.arguments)).encode()).hexdigest()
-        return f"{in_utc(as_of).isoformat()} {digest[:12]}"
+        return f"{in_utc(as_of).isoformat()} {digest[:12]} {self._occasion}".rstrip()
 
 
 def job(work: Callable[..., None]) -> Job:

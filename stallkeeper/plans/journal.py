@@ -1,44 +1,54 @@
 """The logs that all jobs append to: statuses, audited calls, failures, summaries and rejects."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.core.joins import having_key_in, unseen
-from stallkeeper.operators.core.sequences import with_serial_ids
+from stallkeeper.operators.core.sequences import numbered
 from stallkeeper.operators.orders import status
 from stallkeeper.operators.orders.calls import effective_status_code
-from stallkeeper.plans.statuses import history_tail, possibly_current_events
+from stallkeeper.plans.statuses import possibly_current_events, save_numbering, store_delivered_events
 from stallkeeper.sources import landed
+from stallkeeper.sources.shared_history import HISTORY
 from stallkeeper.sources.warehouse import Run
 
 
-def append_status_events(run: Run, events: DataFrame, order: Sequence[str] = ("order_id",)) -> None:
-    """Append `order_id`, `status` and `notes` to the history so that each event becomes the current one.
+def append_status_events(
+    run: Run, events: DataFrame, order: Sequence[str] = ("order_id",), event_time: datetime | None = None
+) -> None:
+    """Append `order_id`, `status` and `notes` to the history so that each event becomes the current one. Once per run.
 
-    An event is stamped with the run's clock, unless its order already has one that counts as
-    later: a time ahead of the clock, or no time at all. It then takes that time, and wins by its id.
+    An event is stamped with `event_time` or else the run's clock, unless its order already has one that counts as
+    later: a time ahead of that, or no time at all. It then takes that time, and wins by its id.
     """
-    is_ahead = F.col("changed_at").isNull() | (F.col("changed_at") > instant(run.as_of))
-    ahead = status.latest_status(possibly_current_events(run).where(is_ahead), ("changed_at",))
-    changed_at = F.when(F.col("events").isNull(), instant(run.as_of)).otherwise(F.col("changed_at"))
-    numbered = with_serial_ids(events, "history_id", list(order), history_tail(run))
-    rows = numbered.select("history_id", "order_id", "status", "notes").join(ahead, "order_id", "left")
-    run.append("order_status_history", rows.withColumn("changed_at", changed_at))
-
-
-def append_outcome_events(run: Run, outcomes: DataFrame) -> None:
+    numbering, time = store_delivered_events(run), event_time or run.as_of
+    is_ahead = F.col("changed_at").isNull() | (F.col("changed_at") > instant(time))
+    ahead = status.latest_status(possibly_current_events(run, since=time).where(is_ahead), ("changed_at",))
+    own = {
+        "history_id": F.col("history_id") + numbering.last_id,
+        "changed_at": F.when(F.col("events").isNull(), instant(time)).otherwise(F.col("changed_at")),
+        "delivered_id": F.lit(None),
+        "job": F.lit(run.job),
+    }
+    rows = numbered(events, "history_id", list(order)).select("history_id", "order_id", "status", "notes")
+    run.append(HISTORY, rows.join(ahead, "order_id", "left").withColumns(own))
+    save_numbering(run, numbering._replace(last_id=numbering.last_id + events.count()))
+
+
+def append_outcome_events(run: Run, outcomes: DataFrame, event_time: datetime | None = None) -> None:
     """Make every `outcome` but pending its order's status."""
     decided = outcomes.where(F.col("outcome") != status.PENDING)
-    append_status_events(run, decided.withColumnsRenamed({"outcome": "status", "details": "notes"}))
+    append_status_events(run, decided.withColumnsRenamed({"outcome": "status", "details": "notes"}), event_time=event_time)
 
 
-def append_call_audit(run: Run, outcomes: DataFrame, requests: DataFrame) -> None:
-    """Record the calls in the outcomes' `call_ids`, each once and with the request that it answers."""
+def append_call_audit(run: Run, outcomes: DataFrame, requests: DataFrame, calls: DataFrame) -> None:
+    """Record those of the `calls` that are in the outcomes' `call_ids`, each once and with the request that it answers."""
     used = unseen(outcomes.select(F.explode("call_ids").alias("call_id")), run.read("call_audit"), "call_id")
-    calls = having_key_in(run.read("api_calls"), used, "call_id")
+    calls = having_key_in(calls, used, "call_id")
     payloads = requests.groupBy(F.col("order_id").alias("related_id"), "endpoint").agg(
         F.min("body").alias("request_payload")
     )

@@ -1,5 +1,6 @@
 """Jobs that bring orders in and accept them."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.core.joins import unseen
-from stallkeeper.operators.orders import acceptance, documents, intake, legacy, status
+from stallkeeper.operators.orders import documents, intake, legacy, status
 from stallkeeper.plans import journal
+from stallkeeper.plans.exchanges import acceptance_exchange
 from stallkeeper.plans.inputs import all_json_files, json_files
 from stallkeeper.plans.jobs import job, repeatable_job
-from stallkeeper.plans.statuses import events_for_queue
+from stallkeeper.plans.requests import update_outbox
 from stallkeeper.session import materialize
 from stallkeeper.sources.files import write_json_texts
 from stallkeeper.sources.warehouse import Run
@@ -35,25 +37,24 @@ def mark_imported(run: Run, orders: DataFrame) -> None:
     journal.append_status_events(run, orders.select("order_id").withColumns(event))
 
 
-def acceptance_queue(run: Run) -> DataFrame:
-    return status.orders_pending_acceptance(run.read("shop_orders"), events_for_queue(run, status.PENDING_ACCEPTANCE))
-
-
 @job
-def accept_orders(run: Run, max_polls: int = 3) -> None:
+def accept_orders(run: Run, max_polls: int = 3, event_time: datetime | None = None) -> None:
     """Request acceptance of every pending order, and record the outcomes that the answers so far decide.
 
-    An order that the marketplace has taken but not yet confirmed gets its next status poll.
+    An order that the marketplace has taken but not yet confirmed gets its next status poll. The status events
+    bear `event_time`, by default the clock.
     """
-    requests = run.replace_and_read("acceptance_requests", acceptance.acceptance_requests(acceptance_queue(run)))
-    outcomes = run.save_result(acceptance.acceptance_outcomes(requests, run.read("api_calls"), max_polls))
-    run.append("acceptance_requests", acceptance.status_polls(outcomes))
+    exchange = acceptance_exchange(run, max_polls, run.save_result)
+    requests, outcomes = exchange.first_requests, exchange.outcomes
+    run.replace("acceptance_requests", exchange.requests())
 
     has_failed = F.col("outcome") == status.ACCEPTANCE_FAILED
-    journal.append_call_audit(run, outcomes, requests)
+    journal.append_call_audit(run, outcomes, requests, exchange.answers.calls)
     journal.append_failures(run, outcomes.where(has_failed), ACCEPTANCE_PROCESS, requests)
     journal.append_run_summary(run, outcomes, F.col("outcome").isin(status.ACCEPTED, status.CANCELLED), has_failed)
-    journal.append_outcome_events(run, outcomes)
+    journal.append_outcome_events(run, outcomes, event_time)
+    exchange.answers.carry_over(outcomes.where(F.col("outcome") == status.PENDING))
+    update_outbox(run, exchange)
 
 
 @job

@@ -8,14 +8,14 @@ from stallkeeper.functions.text import fill
 from stallkeeper.operators.core.joins import unseen
 from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import with_serial_ids
-from stallkeeper.operators.orders import acceptance, status
 from stallkeeper.operators.orders import calls as log
+from stallkeeper.operators.orders import status
 from stallkeeper.operators.shipping import courier, postal, shipments, tracking
-from stallkeeper.plans import journal
+from stallkeeper.plans import exchanges, journal
+from stallkeeper.plans.answers import COURIER_UPDATE, Answers
 from stallkeeper.plans.inputs import new_calls
 from stallkeeper.plans.jobs import job, repeatable_job
-from stallkeeper.plans.orders import acceptance_queue
-from stallkeeper.plans.statuses import events_for_queue
+from stallkeeper.plans.requests import update_outbox
 from stallkeeper.session import materialize
 from stallkeeper.settings import Sender
 from stallkeeper.sources.warehouse import Run
@@ -29,19 +29,17 @@ PIN_PROCESS = "TrackingPinAssignment"
 def create_postal_labels(run: Run, sender: Sender = Sender(), max_attempts: int = 3) -> None:
     """Request a postal label for every shippable order, check the labels issued, and record the outcomes.
 
-    Every decided order gets a shipment, also after a failure, so that it is not labelled twice.
+    An order that got no usable label is requested again under the next number. Every decided order gets a
+    shipment, also after a failure, so that it is not labelled twice.
     """
-    queue = materialize(_shippable_orders(run))
-    drafts = postal.postal_shipment_requests(queue, sender)
-    request = log.request_columns(log.POSTAL, log.CREATE_SHIPMENT, "/shipment", F.col("request_xml"))
-    requests = drafts.where(F.col("problem").isNull()).withColumns(request)
-    run.replace("postal_requests", requests)
-    unusable = drafts.where(F.col("problem").isNotNull()).join(queue, "order_id")
+    exchange = exchanges.postal_exchange(run, sender, max_attempts, save=run.save_result)
+    queue, outcomes = exchange.queue, exchange.outcomes
+    run.replace("postal_requests", exchange.requests())
+    unusable = queue.where(F.col("problem").isNotNull())
     journal.quarantine_once(run, unusable, "order", F.col("problem"), key="order_id", content="raw_order_data")
 
-    outcomes = run.save_result(postal.label_outcomes(queue, run.read("api_calls"), max_attempts))
     has_failed = F.col("outcome") == status.SHIPPING_FAILED
-    journal.append_call_audit(run, outcomes, requests)
+    journal.append_call_audit(run, outcomes, exchange.first_requests, exchange.answers.calls)
     journal.append_failures(run, outcomes.where(has_failed), F.col("failed_process"), queue, "raw_order_data")
     journal.append_run_summary(run, outcomes, F.col("outcome") == status.LABEL_CREATED, has_failed)
     journal.append_outcome_events(run, outcomes)
@@ -54,6 +52,8 @@ def create_postal_labels(run: Run, sender: Sender = Sender(), max_attempts: int
     explained = conflicts.withColumn("details", fill("Pin {} is in use, so this shipment has none.", "tracking_pin"))
     journal.append_failures(run, explained, PIN_PROCESS, queue, "raw_order_data")
     _insert_shipments(run, labels)
+    exchange.answers.carry_over(outcomes.where(F.col("outcome") == status.PENDING))
+    update_outbox(run, exchange)
 
 
 @job
@@ -62,42 +62,30 @@ def update_tracking(run: Run) -> None:
 
     Once the marketplace has taken the number, the request to mark the order shipped follows.
     """
-    queue = _labelled_shipments(run)
-    requests = tracking.tracking_requests(queue)
-    run.replace("tracking_requests", requests)
+    exchange = exchanges.tracking_exchange(run, run.save_result)
+    requests, outcomes = exchange.first_requests, exchange.outcomes
+    run.replace("tracking_requests", exchange.requests())
 
-    outcomes = run.save_result(tracking.tracking_outcomes(queue, run.read("api_calls")))
-    run.append("tracking_requests", tracking.ship_requests(outcomes))
     has_failed = F.col("outcome") == status.TRACKING_FAILED
-    journal.append_call_audit(run, outcomes, requests)
+    journal.append_call_audit(run, outcomes, requests, exchange.answers.calls)
     journal.append_failures(run, outcomes.where(has_failed), TRACKING_PROCESS, requests)
     journal.append_run_summary(run, outcomes, F.col("outcome") == status.SHIPPED, has_failed)
     journal.append_outcome_events(run, outcomes)
-
-
-@repeatable_job
-def request_followups(run: Run, max_polls: int = 3) -> None:
-    """Add the status polls and ship requests that are now due to the request tables. Returns all that are due.
-
-    It records no outcome, so it can run between two cycles as often as answers come in.
-    """
-    calls, waiting = run.read("api_calls"), materialize(acceptance_queue(run).select("order_id"))
-    polls = acceptance.status_polls(acceptance.acceptance_outcomes(waiting, calls, max_polls))
-    marks = tracking.ship_requests(tracking.tracking_outcomes(_labelled_shipments(run), calls))
-    due = run.save_result(polls.unionByName(marks))
-    for endpoint, table in ((log.GET_ORDER_STATUS, "acceptance_requests"), (log.MARK_AS_SHIPPED, "tracking_requests")):
-        listed = run.read(table)
-        run.append(table, unseen(due.where(F.col("endpoint") == endpoint), listed, ["order_id", "endpoint", "attempt"]))
+    exchange.answers.carry_over(outcomes.where(F.col("outcome") == status.PENDING))
+    update_outbox(run, exchange)
 
 
 @job
 def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
-    """Request a courier label for every shippable order, store label and shipment, and mark it shipped."""
-    consignments = courier.consignments_from_orders(_shippable_orders(run))
-    drafts = courier.courier_shipment_requests(consignments, sender, run.as_of)
-    requests = run.replace_and_read("courier_requests", drafts)
-    decided = courier.courier_outcomes(requests, run.read_if_present("shipments"), run.read("api_calls"))
-    outcomes = run.save_result(decided)
+    """Request a courier label for every shippable order, store label and shipment, and mark it shipped.
+
+    An order that got no usable label is requested again under the next number.
+    """
+    exchange = exchanges.courier_exchange(run, sender, save=run.save_result)
+    requests, outcomes = exchange.first_requests, exchange.outcomes
+    run.replace("courier_requests", exchange.requests())
+    unlabelled = outcomes.where(F.col("tracking_pin").isNull())
+    exchange.answers.carry_over(unlabelled.withColumn("call_ids", F.col("deciding_ids")))
 
     labels = courier.issued_labels(outcomes)
     run.append("shipping_labels", labels)
@@ -105,7 +93,7 @@ def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
     run.replace("courier_tracking_requests", updates)
 
     has_failed = F.col("outcome").isin(courier.LABEL_FAILED, courier.PIN_CONFLICT, courier.UPDATE_FAILED)
-    journal.append_call_audit(run, outcomes, requests.unionByName(updates))
+    journal.append_call_audit(run, outcomes, requests.unionByName(updates), exchange.answers.calls)
     journal.append_failures(run, outcomes.where(has_failed), COURIER_PROCESS, requests)
     journal.append_run_summary(run, outcomes, F.col("outcome") == status.SHIPPED, has_failed)
     noted = labels.withColumn("notes", fill("Courier label {}.", "tracking_pin"))
@@ -119,23 +107,27 @@ def follow_up_courier_updates(run: Run) -> None:
 
     The update is requested again for the orders that are still not shipped.
     """
-    outcomes = run.save_result(courier.update_outcomes(_labelled_shipments(run), run.read("api_calls")))
+    queue = courier.courier_shipments(exchanges.labelled_shipments(run))
+    answers = Answers(run, COURIER_UPDATE, queue)
+    outcomes = run.save_result(courier.update_outcomes(queue, answers.calls))
     by_courier = outcomes.withColumn("label_url", F.lit(None).cast("string"))
     requests = tracking.tracking_requests(by_courier, log.SHIP_WITH_TRACKING)
     is_shipped, has_failed = F.col("outcome") == status.SHIPPED, F.col("outcome") == courier.UPDATE_FAILED
     run.replace("courier_followup_requests", requests.where(~is_shipped))
 
     per_order = first_per_key(outcomes, "order_id", ~is_shipped, "shipment_id")
-    journal.append_call_audit(run, outcomes, requests)
+    journal.append_call_audit(run, outcomes, requests, answers.calls)
     journal.append_failures(run, per_order.where(has_failed), COURIER_PROCESS, requests)
     journal.append_run_summary(run, outcomes, is_shipped, has_failed)
     journal.append_outcome_events(run, per_order.where(is_shipped))
+    unshipped = outcomes.join(per_order.where(is_shipped), "order_id", "left_anti")
+    answers.carry_over(unshipped.withColumn("call_ids", F.col("deciding_ids")))
 
 
 @repeatable_job
 def request_courier_shipments(run: Run, sender: Sender = Sender()) -> None:
     """Write the courier requests for shippable orders and for export rows, without deciding any outcome."""
-    from_orders = courier.consignments_from_orders(_shippable_orders(run))
+    from_orders = courier.consignments_from_orders(exchanges.shippable_orders(run))
     both = run.save_result(from_orders.unionByName(courier.consignments_from_export(run.read("order_export"))))
     for source, table in (("document", "courier_requests"), ("export", "export_courier_requests")):
         run.replace(table, courier.courier_shipment_requests(both.where(F.col("source") == source), sender, run.as_of))
@@ -158,16 +150,6 @@ def store_courier_answers(run: Run, answers: DataFrame, labels: DataFrame) -> No
     run.append("shipping_labels", unseen(labels, run.read("shipping_labels"), ["call_id", "file_name"]))
 
 
-def _shippable_orders(run: Run) -> DataFrame:
-    orders = run.read("shop_orders").select("order_id", "raw_order_data")
-    return status.shippable_orders(orders, events_for_queue(run, status.ACCEPTED), run.read_if_present("shipments"))
-
-
-def _labelled_shipments(run: Run) -> DataFrame:
-    events = events_for_queue(run, status.LABEL_CREATED)
-    return materialize(status.shipments_awaiting_tracking(run.read("shipments"), events))
-
-
 def _insert_shipments(run: Run, labels: DataFrame) -> None:
     rows = shipments.new_shipments(labels, run.as_of)
     run.append("shipments", with_serial_ids(rows, "shipment_id", ["order_id"], run.read_if_present("shipments")))

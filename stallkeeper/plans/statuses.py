@@ -4,14 +4,15 @@
 so that table and the events after that id always give the true status, however old the table is.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.operators.core.joins import having_key_in
 from stallkeeper.operators.orders import status
-from stallkeeper.plans.jobs import job
+from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.session import materialize
-from stallkeeper.sources.layout import clustered
+from stallkeeper.sources.shared_history import HISTORY, Numbering
 from stallkeeper.sources.warehouse import Run
 
 _EVENT = ("status", "changed_at", "history_id")
@@ -24,34 +25,68 @@ def refresh_current_status(run: Run) -> None:
     if last_id is None or last_id == _covered_id(run):
         return
     newest = status.latest_status(history_tail(run).where(F.col("history_id") <= last_id), _EVENT).drop("events")
-    if _covered_id(run) is None:
-        run.replace("current_status", clustered(newest, "current_status"))
-    else:
+    if _covered_id(run) is not None:
         newest = materialize(newest)
-        before = having_key_in(run.read("current_status"), newest, "order_id")
-        run.upsert("current_status", status.latest_status(before.unionByName(newest), _EVENT))
+        newest = status.latest_status(run.look_up("current_status", newest).unionByName(newest), _EVENT)
+    run.upsert("current_status", newest)
     run.move_cursor("history_id", last_id)
 
 
-def history_tail(run: Run) -> DataFrame:
+@repeatable_job
+def take_in_status_events(run: Run) -> None:
+    """Store the status events that other systems have delivered since the last run, each under an id of its own.
+
+    Returns the last `delivered_id` and the newest time, `newest_micros`, of all that were ever delivered.
+    """
+    save_numbering(run, store_delivered_events(run))
+    seen = run.cursor("delivered_id")
+    delivered = run.warehouse.source.read(HISTORY)
+    fresh = delivered if seen is None else delivered.where(F.col("history_id") > seen)
+    highest = {"delivered_id": F.max("history_id"), "newest_micros": F.unix_micros(F.max("changed_at"))}
+    marks = fresh.agg(*(F.greatest(value, F.lit(run.cursor(name))).alias(name) for name, value in highest.items()))
+    for name, position in run.save_result(marks).first().asDict().items():
+        if position is not None:
+            run.move_cursor(name, position)
+
+
+def store_delivered_events(run: Run) -> Numbering:
+    """Store the outside events that follow a job's own, so that more can be numbered after them. Save what this returns."""
+    numbering = Numbering.from_cursors(run.start.cursors)
+    if numbering is None:
+        last_id = history_tail(run).agg(F.coalesce(F.max("history_id"), F.lit(-1))).first()[0]
+        return Numbering(last_id, last_id, max(last_id, 0))
+    delivered = run.read_if_present(HISTORY).where(F.col("history_id") >= numbering.last_id + 1)
+    stored, last_id = delivered.agg(F.max("delivered_id"), F.max("history_id")).first()
+    if stored is None:
+        return numbering
+    run.append(HISTORY, delivered)
+    return Numbering(numbering.unchanged, stored, last_id)
+
+
+def save_numbering(run: Run, numbering: Numbering) -> None:
+    for name, position in numbering._asdict().items():
+        run.move_cursor(name, position, owner=HISTORY)
+
+
+def history_tail(run: Run, since: datetime | None = None) -> DataFrame:
     """The history from the last event that `current_status` covers. Older files are skipped by their id ranges."""
-    history, covered = run.read_if_present("order_status_history"), _covered_id(run)
+    history, covered = run.read_if_present(HISTORY, since), _covered_id(run)
     return history if covered is None else history.where(F.col("history_id") >= covered)
 
 
 def events_for_queue(run: Run, queue_status: str) -> DataFrame:
     """Enough of the history to tell which orders now have `queue_status`."""
     if _covered_id(run) is None:
-        return run.read("order_status_history")
+        return run.read(HISTORY)
     current, recent = run.read("current_status"), materialize(history_tail(run).select("order_id", *_EVENT))
-    queued, moved = current.where(F.col("status") == queue_status), having_key_in(current, recent, "order_id")
+    queued, moved = current.where(F.col("status") == queue_status), run.look_up("current_status", recent)
     return recent.unionByName(queued).unionByName(moved)
 
 
-def possibly_current_events(run: Run) -> DataFrame:
-    """Every order's newest event, among a few older ones."""
-    return history_tail(run).select("order_id", *_EVENT).unionByName(run.read("current_status"))
+def possibly_current_events(run: Run, since: datetime | None = None) -> DataFrame:
+    """Every order's newest event, among a few older ones. Those before `since` may be left out."""
+    return history_tail(run, since).select("order_id", *_EVENT).unionByName(run.read("current_status"))
 
 
 def _covered_id(run: Run) -> int | None:
-    return run.cursor("history_id", of_job=refresh_current_status.name)
+    return run.cursor("history_id", owner=refresh_current_status.name)

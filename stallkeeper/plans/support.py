@@ -155,13 +155,9 @@ def update_conversations(run: Run, all_messages: DataFrame, touched: DataFrame,
     if not run.has("support_conversations"):
         run.replace("support_conversations", messages.conversations(all_messages, deliveries).withColumns(now))
         return
-    current = materialize(messages.merge_conversations(all_messages, touched, deliveries).withColumns(now))
-    if touched.select("thread_id").subtract(current.select("thread_id")).isEmpty():
-        run.upsert("support_conversations", current)
-    else:
-        # A correction has moved a thread's only message away. An upsert cannot remove its conversation.
-        others = unseen(run.read("support_conversations"), touched, "thread_id")
-        run.replace("support_conversations", others.unionByName(current))
+    # A thread whose only message a correction has moved away is touched but has no conversation, and so is removed.
+    current = messages.merge_conversations(all_messages, touched, deliveries).withColumns(now)
+    run.upsert("support_conversations", current, retracted=touched.select("thread_id").distinct())
 
 
 def _send_canned(run: Run, due: DataFrame, auto_replies: AutoReplies) -> None:

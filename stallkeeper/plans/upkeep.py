@@ -13,8 +13,6 @@ from stallkeeper.plans.inputs import new_files
 from stallkeeper.plans.jobs import repeatable_job
 from stallkeeper.sources import landed
 from stallkeeper.sources.files import read_whole_files, write_json_documents
-from stallkeeper.sources.layout import clustered
-from stallkeeper.sources.schemas import FEED_TABLES
 from stallkeeper.sources.warehouse import Run
 
 
@@ -52,7 +50,5 @@ def check_constraints(run: Run) -> None:
 
 @repeatable_job
 def compact_table(run: Run, table: str) -> None:
-    """Rewrite a table that many runs have added to as one folder, in key order. Its rows stay the same."""
-    if table in FEED_TABLES and run.warehouse.source.has(table):
-        raise ValueError(f"{table} still grows in the source, and a compacted copy would hide its later files")
-    run.replace(table, clustered(run.read(table), table))
+    """Rewrite what many runs have appended to a table as a few files in key order. Its rows stay the same."""
+    run.compact(table)

@@ -9,6 +9,7 @@ Beside a query may lie a `.sql` file that states its result for DuckDB. The test
 
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from datetime import UTC, datetime
 from importlib import import_module, resources
@@ -59,9 +60,13 @@ def all_queries() -> list[Callable[..., DataFrame]]:
 
 
 def sql_of(query: Callable) -> str | None:
-    """The SQL statement of a query's result, if it has one."""
+    """The SQL statement of a query's result, if it has one. In its file, `FROM {name}` reads another query's result."""
     statement = resources.files(query.__module__) / f"{query.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    if not statement.is_file():
+        return None
+    others = {other.__name__: other for other in all_queries()}
+    text = statement.read_text(encoding="utf-8")
+    return re.sub(r"(?<=FROM )\{(\w+)\}", lambda name: f"(\n{sql_of(others[name[1]])})", text)
 
 
 def _tables(spark: SparkSession, data: Data) -> SourceTables | Warehouse:

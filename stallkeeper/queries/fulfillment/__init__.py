@@ -32,7 +32,7 @@ def component_usage_posting(spark: SparkSession, data: Data, as_of: datetime = D
 
 def stream_fulfillment_sessions(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each order's packing sessions after the benches' requests have been streamed."""
-    return after_stream(stream_packing_sessions, spark, data, as_of).read("packing_sessions").drop("last_finalize_id")
+    return after_stream(stream_packing_sessions, spark, data, as_of).read("packing_sessions")
 
 
 def _requirements(spark: SparkSession, data: Data) -> DataFrame:

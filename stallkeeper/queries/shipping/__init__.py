@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallkeeper.operators.orders import status
 from stallkeeper.operators.shipping import export, manifest, postal, tracking
 from stallkeeper.plans import exports as export_jobs
+from stallkeeper.plans import requests
 from stallkeeper.plans import shipping as jobs
 from stallkeeper.plans.cancellations import cancel_shipments, request_cancellations
 from stallkeeper.plans.cycles import courier_cycle
@@ -49,10 +50,23 @@ def tracking_update_run(spark: SparkSession, data: Data, as_of: datetime = DEFAU
 
 def followup_request_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Write the status polls and mark-as-shipped requests that come next, and return them."""
-    due = jobs.request_followups(trial_warehouse(spark, data), as_of)
+    due = requests.request_followups(trial_warehouse(spark, data), as_of)
     return due.select("order_id", "endpoint", "method", "path", "attempt", "after_call_id", "not_before")
 
 
+def label_retry_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Write the next numbered label request of each order whose carrier gave no usable label, and return them."""
+    due = requests.request_label_retries(trial_warehouse(spark, data), as_of)
+    carrier = F.col("service").alias("carrier")
+    return due.select("order_id", carrier, "endpoint", "attempt", "after_call_id", "not_before")
+
+
+def request_outbox_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Write the sender's outbox, and return every request of a queued order as answered, open or blocked."""
+    outbox = requests.refresh_outbox(trial_warehouse(spark, data), as_of)
+    return outbox.select("order_id", "endpoint", "attempt", "state", "call_id")
+
+
 def tracking_requests(spark: SparkSession, data: Data) -> DataFrame:
     """The marketplace's tracking update for each labelled shipment."""
     queue = status.shipments_awaiting_tracking(*read_tables(spark, data, "shipments", "order_status_history"))
@@ -69,7 +83,8 @@ def courier_label_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT
 
 def courier_update_followup(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Mark labelled courier orders shipped by the marketplace's later answers, and return each one's outcome."""
-    return jobs.follow_up_courier_updates(trial_warehouse(spark, data), as_of).drop("details", "call_ids")
+    outcomes = jobs.follow_up_courier_updates(trial_warehouse(spark, data), as_of)
+    return outcomes.drop("details", "call_ids", "deciding_ids")
 
 
 def courier_cycle_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:

@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallkeeper.sources import filesystem
 
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **_ROCKSDB_STATE,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -36,6 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_for_keyed_state(spark: SparkSession) -> SparkSession:
+    """A session like `spark` that keeps stream state in RocksDB, which map state and timers require."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | _ROCKSDB_STATE).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session starts out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -24,8 +24,12 @@ _RECORDS_PER_FILE = 50_000
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
+    return spark.sql(f"SELECT {', '.join(null_columns(schema))} WHERE false")
+
+
+def null_columns(schema: str) -> list[str]:
+    """A SQL expression for each column of a schema."""
+    return [f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items()]
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -17,10 +17,9 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in a file or under a folder."""
+def make_folder(spark: SparkSession, location: str) -> None:
     system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
+    system.mkdirs(path)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -1,10 +1,13 @@
 """How a table's rows lie in its Parquet files, so that a filter on ids, keys or times skips most of them."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.times import utc_date
-from stallkeeper.sources.schemas import KEYS
+from stallkeeper.functions.times import in_utc, instant, utc_date
+from stallkeeper.sources.files import empty_frame
+from stallkeeper.sources.schemas import KEYS, TABLES, column_types
 
 # The logs that get a folder per UTC day, with the time that dates a row.
 _DATED_BY = {"order_status_history": "changed_at", "call_audit": "recorded_at", "process_failures": "recorded_at"}
@@ -15,7 +18,6 @@ _SORTED_BY = {
     "order_status_history": ["history_id"],
     "call_audit": ["call_id"],
     "process_failures": ["call_id"],
-    "bench_requests": ["event_id"],
     "landed_files": ["file_id"],
 }
 
@@ -28,6 +30,34 @@ def write_table(rows: DataFrame, table: str, path: str) -> None:
     rows.write.parquet(path, partitionBy=list(folders))
 
 
+def read_table(
+    spark: SparkSession,
+    table: str,
+    home: str,
+    paths: list[str],
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """One scan of some `paths` below a table's `home` folder. Of a log, only the days of the period are opened."""
+    if not paths:
+        return empty_frame(spark, TABLES[table])
+    if table not in _DATED_BY:
+        return spark.read.schema(TABLES[table]).parquet(*paths, recursiveFileLookup=True)
+    rows, day = spark.read.schema(f"{TABLES[table]}, day date").option("basePath", home).parquet(*paths), F.col("day")
+    rows = rows.where(day.isNull() | (day >= in_utc(since).date())) if since else rows
+    rows = rows.where(day <= in_utc(until).date()) if until else rows
+    return rows.select(*column_types(TABLES[table]))
+
+
+def in_period(rows: DataFrame, table: str, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The rows of a log from `since` up to `until`. As everywhere, a row without a time counts as the newest."""
+    if (since or until) and table not in _DATED_BY:
+        raise ValueError(f"Only these tables can be read by time: {', '.join(_DATED_BY)}")
+    if since:
+        rows = rows.where(F.col(_DATED_BY[table]).isNull() | (F.col(_DATED_BY[table]) >= instant(since)))
+    return rows.where(F.col(_DATED_BY[table]) < instant(until)) if until else rows
+
+
 def clustered(rows: DataFrame, table: str) -> DataFrame:
     """Deal `rows` out evenly, so that each file will hold one narrow range of the table's days and keys."""
     order = [*_partition_columns(table).values(), *_SORTED_BY.get(table, [])]

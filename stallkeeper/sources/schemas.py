@@ -20,7 +20,8 @@ SOURCE_TABLES = {
         payment_status string, balance string""",
     "shop_orders": "order_id string, raw_order_data string, created_at timestamp, updated_at timestamp",
     "order_status_history": """
-        history_id bigint, order_id string, status string, notes string, changed_at timestamp""",
+        history_id bigint, order_id string, status string, notes string, changed_at timestamp,
+        delivered_id bigint, job string""",
     "shipments": """
         shipment_id bigint, order_id string, tracking_pin string, label_pdf_path string, label_url string,
         status string, notes string, created_at timestamp""",
@@ -59,14 +60,14 @@ SOURCE_TABLES = {
     "landed_files": "file_id bigint, kind string, landed_at timestamp, body string",
 }
 
-# The source tables that keep growing. The others are only the state from which the jobs start.
-FEED_TABLES = ("ledger_entries", "api_calls", "scan_events", "catalogue_commands", "landed_files")
-
-# A request that follows up on an answer has an `attempt`. It is to be sent once, and `not_before` that time.
+# A request is to be sent once for its order, endpoint and `attempt`, and `not_before` that time.
 _REQUESTS = """
     order_id string, service string, endpoint string, method string, path string, body string, attempt int,
     not_before timestamp"""
 
+# A waiting order with a call that its outcome depends on, if any, and its number of `tries` at that endpoint.
+_AWAITING = SOURCE_TABLES["api_calls"].replace("related_id", "order_id") + ", tries bigint"
+
 # The tables that only jobs write.
 JOB_TABLES = {
     "acceptance_requests": _REQUESTS,
@@ -76,6 +77,13 @@ JOB_TABLES = {
     "courier_tracking_requests": _REQUESTS,
     "courier_followup_requests": _REQUESTS,
     "export_courier_requests": _REQUESTS,
+    "request_outbox": f"{_REQUESTS}, state string, call_id bigint",
+    "open_requests": _REQUESTS,
+    "awaiting_acceptance": _AWAITING,
+    "awaiting_postal_label": _AWAITING,
+    "awaiting_tracking": _AWAITING,
+    "awaiting_courier_label": _AWAITING,
+    "awaiting_courier_update": _AWAITING,
     "cancellation_requests": """
         shipment_id bigint, order_id string, void_url string, refund_url string, refund_body string""",
     "current_status": "order_id string, status string, changed_at timestamp, history_id bigint",
@@ -146,14 +154,9 @@ JOB_TABLES = {
     "failure_rates": """
         window_start timestamp, service string, calls bigint, failed bigint, failure_rate double,
         alert boolean""",
-    "thread_activity": """
-        thread_id string, period_start timestamp, first_sent_at timestamp, last_sent_at timestamp,
-        last_message_id bigint, last_is_customer boolean, customer_messages bigint""",
     "reply_decisions": "thread_id string, template int, due_at timestamp, message_id bigint, state string",
-    "bench_requests": "event_id bigint, order_id string, event_type string, barcode string, label_ok boolean",
     "packing_sessions": """
-        order_id string, events bigint, sessions bigint, finalized bigint, in_progress boolean, missing int,
-        last_finalize_id bigint""",
+        order_id string, events bigint, sessions bigint, finalized bigint, in_progress boolean, missing int""",
 }
 
 TABLES = {**SOURCE_TABLES, **JOB_TABLES}
@@ -172,7 +175,6 @@ KEYS = {
     "order_queues": ["order_id"],
     "order_revenue": ["order_id"],
     "failure_rates": ["window_start", "service"],
-    "thread_activity": ["thread_id", "period_start"],
     "reply_decisions": ["thread_id", "template"],
     "packing_sessions": ["order_id"],
 }

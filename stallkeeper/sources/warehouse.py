@@ -1,93 +1,130 @@
-"""Where jobs write: plain Parquet folders, published by one small commit file per run.
+"""Where jobs write: plain Parquet files, published by one small commit file per run.
 
-A run writes everything under a folder of its own. Only when all writes have succeeded does it add
-a commit file that lists the folders making up each table. So the tables of a run change together
-or not at all, a crashed run leaves nothing that readers see, and no file is ever overwritten.
+A run writes everything to folders of its own. Only when all writes have succeeded does it add
+a commit file that lists the folders and files making up each table. So the tables of a run change together
+or not at all, a crashed run leaves nothing that readers see, and no file is ever overwritten. Reading a
+table is a scan of what the commit lists, and nothing is merged on the way.
 
     <root>/commits/000000007.json
     <root>/claims/<job>/<run>/7
-    <root>/runs/<job>/<attempt>/<table>/[day=<date>/]part-*.parquet
+    <root>/tables/<table>/run=<attempt>/[day=<date>/ or key_range=<number>/]part-*.parquet
+    <root>/runs/<job>/<attempt>/<result or export>/
 """
 
-import copy
+import contextvars
 import hashlib
 import json
 import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import in_utc
-from stallkeeper.session import scratch_scope
-from stallkeeper.sources import filesystem
+from stallkeeper.operators.core.joins import having_key_in
+from stallkeeper.session import materialize, scratch_scope
+from stallkeeper.sources import filesystem, layout
 from stallkeeper.sources.files import empty_frame
-from stallkeeper.sources.layout import write_table
+from stallkeeper.sources.key_ranges import KeyRange, rows_per_range, write_ranges
 from stallkeeper.sources.schemas import KEYS, SOURCE_TABLES, TABLES, column_types
+from stallkeeper.sources.shared_history import HISTORY, Numbering
 from stallkeeper.sources.tables import SourceTables
 
 _log = logging.getLogger(__name__)
 
 _ATTEMPTS = 3
 _CONCURRENT_WRITES = 6
-_VERSION = "_version"
+_FILE_NAME = "_metadata.file_name"
 
 
 class ConflictError(RuntimeError):
     """Another run changed a table that this run relied on. Nothing was published."""
 
 
+@dataclass(frozen=True)
+class Stored:
+    """What runs have written of a table, relative to the root: whole `folders`, and files that are key `ranges`.
+
+    The table also has the rows of its source, unless it `replaces_source`. An update moves the source files
+    that it touches into the ranges, and they are then `superseded`.
+    """
+
+    folders: list[str] = field(default_factory=list)
+    ranges: list[KeyRange] = field(default_factory=list)
+    replaces_source: bool = False
+    superseded: list[str] = field(default_factory=list)
+
+
 @dataclass
 class Commit:
-    """The state of the warehouse after a run. Folders are relative to its root."""
+    """The state of the warehouse after a run."""
 
     number: int = 0
-    replaced: dict[str, str] = field(default_factory=dict)
-    appended: dict[str, list[str]] = field(default_factory=dict)
-    upserted: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, Stored] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
     cursors: dict[str, int] = field(default_factory=dict)
     last_run: dict[str, str | None] = field(default_factory=dict)
     last_result: dict[str, str | None] = field(default_factory=dict)
 
-    def folders(self, table: str) -> list[str]:
-        base = [self.replaced[table]] if table in self.replaced else []
-        return base + self.appended.get(table, []) + self.upserted.get(table, [])
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        saved = json.loads(text)
+        for name, parts in saved["tables"].items():
+            saved["tables"][name] = Stored(**parts | {"ranges": list(map(KeyRange._make, parts["ranges"]))})
+        return cls(**saved)
+
+    def stored(self, table: str) -> Stored:
+        return self.tables.get(table, Stored())
+
+    def as_numbered(self, table: str, source_rows: DataFrame) -> DataFrame:
+        """Rows of a source table as they count in the warehouse; see `shared_history`."""
+        numbering = Numbering.from_cursors(self.cursors) if table == HISTORY else None
+        return numbering.without_stored(source_rows) if numbering else source_rows
 
 
 class Warehouse:
-    """The source tables together with everything that finished runs wrote under `root`."""
+    """The source tables together with everything that finished runs wrote under `root`.
+
+    A table with a key is cut into ranges of at most about `rows_per_range`.
+    """
 
-    def __init__(self, source: SourceTables, root: str, max_upsert_layers: int = 24):
+    def __init__(self, source: SourceTables, root: str, rows_per_range: int = 1_000_000):
         self.source = source
-        self.max_upsert_layers = max_upsert_layers
+        self.rows_per_range = rows_per_range
         self.spark = source.spark
         self.root = str(root).rstrip("/")
 
-    def read(self, table: str, commit: Commit | None = None) -> DataFrame:
-        """A table as of `commit`, by default the latest one."""
+    def read(
+        self, table: str, commit: Commit | None = None, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """A table as of `commit`, by default the latest one. Of a dated log, a period can be read alone."""
         commit = commit or self.latest_commit()
-        if table in commit.replaced:
-            rows = self.read_folders(TABLES[table], [commit.replaced[table]])
-        elif table in SOURCE_TABLES and (not commit.folders(table) or self.source.has(table)):
-            rows = self.source.read(table)
-        else:
-            rows = empty_frame(self.spark, TABLES[table])
-        if table in commit.appended:
-            rows = rows.unionByName(self.read_folders(TABLES[table], commit.appended[table]))
-        if table in commit.upserted:
-            changes = self.read_folders(f"{TABLES[table]}, {_VERSION} int", commit.upserted[table])
-            rows = _apply_upserts(rows, changes, KEYS[table])
-        return rows
-
-    def read_folders(self, schema: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.path, folders), recursiveFileLookup=True)
+        stored = commit.stored(table)
+        rows = self.read_stored(table, stored, since, until)
+        if table in SOURCE_TABLES and (table not in commit.tables or self.shows_source(table, stored)):
+            delivered = commit.as_numbered(table, self.source_rows(table, stored))
+            rows = delivered.unionByName(rows) if table in commit.tables else delivered
+        return layout.in_period(rows, table, since, until)
+
+    def read_stored(
+        self, table: str, stored: Stored, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        paths = [self.path(part) for part in (*stored.folders, *(one.file for one in stored.ranges))]
+        return layout.read_table(self.spark, table, self.path(f"tables/{table}"), paths, since, until)
+
+    def shows_source(self, table: str, stored: Stored) -> bool:
+        return not stored.replaces_source and self.source.has(table)
+
+    def source_rows(self, table: str, stored: Stored) -> DataFrame:
+        rows = self.source.read(table)
+        return rows.where(~F.col(_FILE_NAME).isin(stored.superseded)) if stored.superseded else rows
 
     def export_location(self, name: str) -> str | None:
         """The folder of the current version of an export or a model."""
@@ -110,7 +147,7 @@ class Warehouse:
     def commit(self, number: int) -> Commit:
         if number == 0:
             return Commit()
-        return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
+        return Commit.from_json(filesystem.read_text(self.spark, self._commit_path(number)))
 
     def commit_of(self, job: str, run_id: str) -> Commit | None:
         """The commit that published a run, if it has finished.
@@ -121,15 +158,6 @@ class Warehouse:
         taken = (number for number in map(int, claims) if filesystem.exists(self.spark, self._commit_path(number)))
         return next((commit for commit in map(self.commit, sorted(taken)) if commit.last_run.get(job) == run_id), None)
 
-    def appended_between(self, table: str, earlier: Commit, later: Commit) -> list[str]:
-        """The folders appended to a table after one commit and up to another, even if it was compacted since."""
-        if earlier.replaced.get(table) == later.replaced.get(table):
-            return later.appended.get(table, [])[len(earlier.appended.get(table, [])) :]
-        if later.number == earlier.number + 1:
-            return later.appended.get(table, [])
-        middle = self.commit((earlier.number + later.number) // 2)
-        return self.appended_between(table, earlier, middle) + self.appended_between(table, middle, later)
-
     def execute(
         self, job: str, run_id: str | None, as_of: datetime, work: Callable[["Run"], None]
     ) -> DataFrame | None:
@@ -174,7 +202,7 @@ class Warehouse:
 
 
 class Run:
-    """One execution of a job. It reads the tables as they were when it began.
+    """One execution of a job. It reads the tables as they were at the commit `start`.
 
     Writes start at once and go on in the background, so independent outputs share the cluster.
     """
@@ -182,96 +210,97 @@ class Run:
     def __init__(self, warehouse: Warehouse, start: Commit, job: str, as_of: datetime, writers: ThreadPoolExecutor):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.start = start
         self.job = job
         self.as_of = in_utc(as_of)
-        self._start = start
-        self._folder = f"runs/{job}/{self.as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        self._attempt = f"{self.as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self._changes = Commit(last_result={job: None})
+        self._appended: dict[str, list[str]] = {}
+        self._rewritten: dict[str, Future[Stored]] = {}
         self._relied_on: set[str] = set()
         self._writers = writers
         self._writes: list[Future] = []
 
     def has(self, table: str) -> bool:
         self._relied_on.add(table)
-        return bool(self._start.folders(table)) or self.warehouse.source.has(table)
+        return table in self.start.tables or self.warehouse.source.has(table)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, since: datetime | None = None) -> DataFrame:
         """A missing source table is an error. A table that no job has written yet is empty."""
         self._relied_on.add(table)
-        return self.warehouse.read(table, self._start)
+        return self.warehouse.read(table, self.start, since)
 
-    def read_if_present(self, table: str) -> DataFrame:
+    def read_if_present(self, table: str, since: datetime | None = None) -> DataFrame:
         """For tables that a new shop does not have yet: a missing one is empty."""
         if table in SOURCE_TABLES and not self.has(table):
             _log.warning("%s does not exist and counts as empty", self.warehouse.source.location(table))
             return empty_frame(self.spark, TABLES[table])
-        return self.read(table)
+        return self.read(table, since)
 
-    def newly_appended(self, table: str) -> DataFrame:
-        """The rows that jobs have appended to a table since this job last took them."""
-        seen = self.warehouse.commit(self.cursor(table) or 0)
-        folders = self.warehouse.appended_between(table, seen, self._start)
-        if not folders:
-            return empty_frame(self.spark, TABLES[table])
-        self.move_cursor(table, self._start.number)
-        return self.warehouse.read_folders(TABLES[table], folders)
+    def look_up(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table whose key is among the `wanted`. Only the files of their ranges are opened."""
+        self._relied_on.add(table)
+        stored = self.start.stored(table)
+        if len(stored.ranges) > 1:
+            stored = replace(stored, ranges=[stored.ranges[at] for at in rows_per_range(wanted, table, stored.ranges)])
+        narrowed = replace(self.start, tables={table: stored}) if table in self.start.tables else self.start
+        return having_key_in(self.warehouse.read(table, narrowed), wanted, KEYS[table])
 
     def has_export(self, name: str) -> bool:
-        return name in self._start.exports
+        return name in self.start.exports
 
     def saved_export(self, name: str) -> str:
         """The folder of an export or a model that an earlier run must have written."""
         if not self.has_export(name):
             raise LookupError(f"No run has written {name} yet")
-        return self.warehouse.path(self._start.exports[name])
+        return self.warehouse.path(self.start.exports[name])
 
-    def cursor(self, name: str, of_job: str | None = None) -> int | None:
-        """How far earlier runs of this job, or of another one, have read an input."""
-        return self._start.cursors.get(f"{of_job or self.job}/{name}")
+    def cursor(self, name: str, owner: str | None = None) -> int | None:
+        """How far earlier runs have read an input. A cursor is this job's, unless another job or a table owns it."""
+        return self.start.cursors.get(f"{owner or self.job}/{name}")
 
-    def move_cursor(self, name: str, position: int) -> None:
-        self._changes.cursors[f"{self.job}/{name}"] = position
+    def move_cursor(self, name: str, position: int, owner: str | None = None) -> None:
+        self._changes.cursors[f"{owner or self.job}/{name}"] = position
 
     def save_result(self, rows: DataFrame) -> DataFrame:
         """Write what the job returns, and read it back for the outputs that derive from it."""
-        folder = self._changes.last_result[self.job] = f"{self._folder}/result"
-        rows.write.parquet(self.warehouse.path(folder))
-        return self.spark.read.schema(rows.schema).parquet(self.warehouse.path(folder))
+        folder = self._changes.last_result[self.job] = f"runs/{self.job}/{self._attempt}/result"
+        return materialize(rows, self.spark, path=self.warehouse.path(folder))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        folder = self._write_table(table, _conform(rows, table))
-        self._changes.appended.setdefault(table, []).append(folder)
+        folder = self._new_folder(table)
+        self._in_background(partial(layout.write_table, _conform(rows, table), table, self.warehouse.path(folder)))
+        self._appended.setdefault(table, []).append(folder)
 
-    def upsert(self, table: str, rows: DataFrame) -> None:
-        """Insert or update rows by the table's key, once per run.
+    def upsert(self, table: str, rows: DataFrame, retracted: DataFrame | None = None) -> None:
+        """Insert or update `rows` by the table's key, and remove the other rows whose key is `retracted`.
 
-        Only these rows are written, and readers lay them over the table. When many such layers have
-        piled up, the newest ones are merged, as far back as each is no larger than those after it
-        together. The table beneath them is never rewritten.
+        Only the key ranges that these fall into are written again.
         """
-        self._relied_on.add(table)
-        changes = _conform(rows, table).withColumn(_VERSION, F.lit(self._start.number))
-        layers = self._start.upserted.get(table, [])
-        if len(layers) >= self.warehouse.max_upsert_layers:
-            sizes = [filesystem.size(self.spark, self.warehouse.path(layer)) for layer in layers]
-            kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(layers) - 1)
-            recent = self.warehouse.read_folders(f"{TABLES[table]}, {_VERSION} int", layers[kept:])
-            layers, changes = layers[:kept], _newest(recent.unionByName(changes), KEYS[table]).orderBy(KEYS[table])
-        self._changes.upserted[table] = [*layers, self._write_table(table, changes)]
+        self._rewrite(table, partial(self._merge, table, self.start.stored(table), _conform(rows, table), retracted))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._relied_on.add(table)
-        self._changes.replaced[table] = self._write_table(table, _conform(rows, table))
+        rows, nothing = _conform(rows, table), Stored(replaces_source=True)
+        self._rewrite(table, partial(self._merge if table in KEYS else self._write_whole, table, nothing, rows))
 
     def replace_and_read(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, wait for the write and return the new rows for further use."""
         self.replace(table, rows)
-        self._writes[-1].result()
-        return self.warehouse.read(table, self._changes)
+        return self.warehouse.read_stored(table, self._rewritten[table].result())
+
+    def compact(self, table: str) -> None:
+        """Move the folders that runs have appended to a table into its key ranges, or else into one folder."""
+        stored = self.start.stored(table)
+        if table in KEYS:
+            self.upsert(table, empty_frame(self.spark, TABLES[table]))
+        else:
+            rows = layout.clustered(self.warehouse.read_stored(table, stored), table)
+            self._rewrite(table, partial(self._write_whole, table, stored, rows))
 
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Replace an output that is not a table. `write` is given the new folder."""
-        self._changes.exports[name] = self._write(name, write)
+        folder = self._changes.exports[name] = f"runs/{self.job}/{self._attempt}/{len(self._writes)}-{name}"
+        self._in_background(partial(write, self.warehouse.path(folder)))
 
     def has_changes(self) -> bool:
         return bool(self._writes or self._changes.cursors or self._changes.last_result[self.job])
@@ -280,44 +309,66 @@ class Run:
         """Wait for the writes, and return `latest` with this run's changes on top."""
         for write in self._writes:
             write.result()
-        stale = [table for table in self._relied_on if latest.folders(table) != self._start.folders(table)]
-        if stale or latest.last_run.get(self.job) != self._start.last_run.get(self.job):
+        stale = [table for table in self._relied_on if latest.tables.get(table) != self.start.tables.get(table)]
+        if stale or latest.last_run.get(self.job) != self.start.last_run.get(self.job):
             raise ConflictError(f"{self.job} was overtaken by another run; changed tables: {sorted(stale)}")
-        commit = copy.deepcopy(latest)
-        commit.number += 1
-        for table, folder in self._changes.replaced.items():
-            commit.replaced[table] = folder
-            commit.appended.pop(table, None)
-            commit.upserted.pop(table, None)
-        for table, folders in self._changes.appended.items():
-            commit.appended.setdefault(table, []).extend(folders)
-        commit.upserted |= self._changes.upserted
-        commit.exports |= self._changes.exports
-        commit.cursors |= self._changes.cursors
-        commit.last_result |= self._changes.last_result
-        commit.last_run[self.job] = run_id
-        return commit
-
-    def _write_table(self, table: str, rows: DataFrame) -> str:
-        return self._write(table, partial(write_table, rows, table))
-
-    def _write(self, name: str, write: Callable[[str], None]) -> str:
-        folder = f"{self._folder}/{len(self._writes)}-{name}"
+        tables = latest.tables | {table: write.result() for table, write in self._rewritten.items()}
+        for table, folders in self._appended.items():
+            before = tables.get(table, Stored())
+            tables[table] = replace(before, folders=before.folders + folders)
+        return Commit(
+            number=latest.number + 1,
+            tables=tables,
+            exports=latest.exports | self._changes.exports,
+            cursors=latest.cursors | self._changes.cursors,
+            last_run=latest.last_run | {self.job: run_id},
+            last_result=latest.last_result | self._changes.last_result,
+        )
+
+    def _rewrite(self, table: str, write: Callable[..., Stored]) -> None:
+        if table in self._rewritten:
+            raise ValueError(f"A run can replace or update {table} only once")
+        self._relied_on.add(table)
+        self._rewritten[table] = self._in_background(partial(write, folder=self._new_folder(table)))
+
+    def _write_whole(self, table: str, before: Stored, rows: DataFrame, *, folder: str) -> Stored:
+        layout.write_table(rows, table, self.warehouse.path(folder))
+        return replace(before, folders=[folder])
+
+    def _merge(
+        self, table: str, before: Stored, rows: DataFrame, retracted: DataFrame | None = None, *, folder: str
+    ) -> Stored:
+        """An anti-join and a union over the touched ranges. Appended folders and touched source files join them."""
+        warehouse, key, rows = self.warehouse, KEYS[table], materialize(rows)
+        changed = rows.select(key) if retracted is None else rows.select(key).union(retracted.select(key))
+        joining, files = warehouse.read_stored(table, Stored(before.folders)), []
+        if warehouse.shows_source(table, before):
+            source = warehouse.source_rows(table, before)
+            touched = having_key_in(source.select(*key, _FILE_NAME), changed, key).select("file_name").distinct()
+            files = [row.file_name for row in touched.collect()]
+            joining = joining.unionByName(source.where(F.col(_FILE_NAME).isin(files)))
+
+        sizes = rows_per_range(changed.union(joining.select(key)), table, before.ranges)
+        if not sizes:
+            return before
+        opened = {at: before.ranges[at] for at in sizes if before.ranges}
+        sizes |= {at: sizes[at] + one.rows for at, one in opened.items()}
+        earlier = joining.unionByName(warehouse.read_stored(table, Stored(ranges=list(opened.values()))))
+        kept = earlier.join(changed.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key"), "left_anti")
+        limit, root = warehouse.rows_per_range, warehouse.root
+        ranges = write_ranges(kept.unionByName(rows), table, before.ranges, sizes, limit, root, folder)
+        return replace(before, folders=[], ranges=ranges, superseded=before.superseded + files)
+
+    def _new_folder(self, table: str) -> str:
+        return f"tables/{table}/run={self._attempt}-{len(self._writes)}"
+
+    def _in_background(self, write: Callable) -> Future:
         in_same_job_group = inheritable_thread_target(self.spark)(write)
-        self._writes.append(self._writers.submit(in_same_job_group, self.warehouse.path(folder)))
-        return folder
+        self._writes.append(self._writers.submit(contextvars.copy_context().run, in_same_job_group))
+        return self._writes[-1]
 
 
 def _conform(rows: DataFrame, table: str) -> DataFrame:
     """The table's columns in its order and types. A missing column fails here, not in a later read."""
     casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in column_types(TABLES[table]).items())
     return rows.selectExpr(*casts)
-
-
-def _apply_upserts(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    return _newest(changes, key).drop(_VERSION).unionByName(rows.join(changes, key, "left_anti"))
-
-
-def _newest(changes: DataFrame, key: list[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
-    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -1,5 +1,5 @@
 """Streams that keep warehouse tables current as new rows arrive.
 
-Each function starts one stream and returns its query. None uses a watermark: the shop never
-drops a row for being late.
+Each function starts one stream and returns its query. The shop never drops a row for being late, so the
+only watermark is that of the clock, which drives the timers.
 """

@@ -4,31 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallkeeper.operators.core.joins import narrowed_to, unseen
+from stallkeeper.operators.core.joins import narrowed_to
 from stallkeeper.operators.fulfillment import sessions
 from stallkeeper.operators.fulfillment.work_orders import order_requirements
 from stallkeeper.session import materialize
 from stallkeeper.sources.warehouse import Run, Warehouse
-from stallkeeper.streaming.runner import Pace, follow_table
+from stallkeeper.streaming import bench_state
+from stallkeeper.streaming.runner import Feed, Pace, keep_in_state
+
+# This bounds an entry of the state. It must not change while a stream's checkpoint is in use.
+_IDS_PER_BLOCK = 2**15
 
 
 def stream_packing_sessions(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each order's packing session in `packing_sessions` as the benches' requests arrive.
 
-    The requests are kept in a table and not in keyed stream state, where a late one would need the
-    whole past of a hot order in one state record.
+    The result is that of a replay in the order of the ids, however the requests arrive. A scan is held against
+    the work order as it stands when the scan comes in.
     """
 
-    def store(run: Run, requests: DataFrame) -> None:
-        earlier = run.read("bench_requests")
-        arrived = materialize(unseen(requests, earlier, "event_id"))
-        run.append("bench_requests", arrived)
-        orders = narrowed_to(run.read("shop_orders"), arrived, "order_id")
-        stored = narrowed_to(run.read("packing_sessions"), arrived, "order_id")
-        requirements = order_requirements(orders, run.read("catalogue_products"))
-        run.upsert("packing_sessions", sessions.advance_sessions(stored, earlier, arrived, requirements))
-
-    def requests_of_orders(events: DataFrame) -> DataFrame:
-        return sessions.distinct_requests(events.where(F.col("order_id").isNotNull()))
-
-    return follow_table(warehouse, "stream_packing_sessions", "scan_events", requests_of_orders, store, pace)
+    def blocks(run: Run, events: DataFrame) -> DataFrame:
+        orders = narrowed_to(run.read("shop_orders"), events, "order_id")
+        requirements = materialize(order_requirements(orders, run.read("catalogue_products")))
+        return sessions.request_blocks(events.where(F.col("order_id").isNotNull()), requirements, _IDS_PER_BLOCK)
+
+    def follow(arriving: DataFrame) -> DataFrame:
+        summaries = arriving.groupBy("order_id", "block").transformWithState(
+            bench_state.BlockSummaries(), bench_state.SUMMARY_SCHEMA, "append", "none"
+        )
+        return summaries.groupBy("order_id").transformWithState(
+            bench_state.OrderSessions(), bench_state.SESSION_SCHEMA, "append", "none"
+        )
+
+    feed = Feed("scan_events", bench_state.FEED_SCHEMA, blocks)
+    return keep_in_state(warehouse, "stream_packing_sessions", feed, follow, "packing_sessions", pace)

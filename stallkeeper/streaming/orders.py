@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stallkeeper.functions.times import instant
 from stallkeeper.operators.accounting.ledger import parse_ledger
 from stallkeeper.operators.accounting.settlement import order_revenue
-from stallkeeper.operators.core.joins import having_key_in, narrowed_to
+from stallkeeper.operators.core.joins import narrowed_to
 from stallkeeper.operators.orders import intake, monitoring, status
 from stallkeeper.plans import journal
 from stallkeeper.plans.orders import mark_imported
@@ -43,7 +43,7 @@ def stream_order_queues(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
         return status.latest_status(events, ("status", "changed_at", "history_id")).drop("events")
 
     def store(run: Run, arrived: DataFrame) -> None:
-        before = having_key_in(run.read("order_queues"), arrived, "order_id").drop("queue")
+        before = run.look_up("order_queues", arrived).drop("queue")
         orders, shipments = (
             narrowed_to(run.read_if_present(table), arrived, "order_id") for table in ("shop_orders", "shipments")
         )

@@ -6,15 +6,22 @@ recognizes the finished run and stores nothing again.
 """
 
 import logging
+import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallkeeper.session import materialize, scratch_scope
+from stallkeeper.functions.times import instant
+from stallkeeper.plans.inputs import newly_written
+from stallkeeper.session import materialize, scratch_scope, session_for_keyed_state
+from stallkeeper.sources import filesystem
+from stallkeeper.sources.files import null_columns
+from stallkeeper.sources.schemas import TABLES
 from stallkeeper.sources.warehouse import Run, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -37,16 +44,66 @@ class Pace:
         return self.as_of or datetime.now(UTC)
 
 
-def keep_aggregate(warehouse: Warehouse, name: str, aggregate: DataFrame, table: str, pace: Pace) -> StreamingQuery:
-    """Upsert into `table` the rows of a streaming aggregation that each batch changes."""
+@dataclass(frozen=True)
+class Feed:
+    """What keyed state is fed with: rows of `schema`, which `prepare` makes from each batch of a `table`."""
+
+    table: str
+    schema: str
+    prepare: Callable[[Run, DataFrame], DataFrame]
+
+
+def keep_aggregate(
+    warehouse: Warehouse, name: str, changes: DataFrame, table: str, pace: Pace, mode: str = "update"
+) -> StreamingQuery:
+    """Upsert into `table` the rows that a stateful stream, such as an aggregation, changes in each batch."""
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            # Also on a replay: an aggregation saves its state only when its output is read to the end.
+            # Also on a replay: a stream saves its state only when its output is read to the end.
             changed = materialize(batch, warehouse.spark)
-            warehouse.execute(name, f"batch {batch_id}", pace.now(), lambda run: run.upsert(table, changed))
+            if not changed.isEmpty():
+                warehouse.execute(name, f"batch {batch_id}", pace.now(), lambda run: run.upsert(table, changed))
+
+    return _start(warehouse, name, changes, store_batch, pace, mode)
+
+
+def keep_in_state(
+    warehouse: Warehouse, name: str, feed: Feed, follow: Callable[[DataFrame], DataFrame], table: str, pace: Pace
+) -> StreamingQuery:
+    """Have `follow` keep a feed in Spark's keyed state, and upsert what it emits into `table`.
+
+    These are two queries in a row. The first writes the feed to an inbox folder. It works on whole batches, so
+    it can reduce hot keys, look things up in the tables as they are now, and add what jobs have written. After a
+    crash it may write a batch twice, so the state must ignore what it has seen.
+    """
+    inbox = warehouse.path(f"inboxes/{name}")
+    filesystem.make_folder(warehouse.spark, inbox)
+
+    def deliver(run: Run, rows: DataFrame) -> None:
+        feed.prepare(run, rows).write.parquet(inbox, mode="append")
+
+    feeder = follow_table(warehouse, f"{name}_feed", feed.table, lambda rows: rows, deliver, pace)
+    try:
+        if not pace.every:
+            feeder.awaitTermination()
+        reader = session_for_keyed_state(warehouse.spark).readStream.schema(feed.schema)
+        limits = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+        changes = follow(reader.options(**limits).parquet(inbox))
+        return _FedQuery(keep_aggregate(warehouse, name, changes, table, pace, "append"), feeder)
+    except BaseException:
+        feeder.stop()
+        raise
 
-    return _start(warehouse, name, aggregate, store_batch, pace)
+
+def with_clock(rows: DataFrame, pace: Pace) -> DataFrame:
+    """Make the stream's watermark follow the clock, so that event-time timers fire while no row is ever late.
+
+    Each trigger adds one row of nulls.
+    """
+    clock = instant(pace.as_of) if pace.as_of else F.current_timestamp()
+    ticks = _ticks(rows.sparkSession).withColumn(_TICK, clock).withWatermark(_TICK, "0 seconds").drop(_TICK)
+    return rows.unionByName(ticks, allowMissingColumns=True)
 
 
 def follow_table(
@@ -56,43 +113,74 @@ def follow_table(
     prepare: Callable[[DataFrame], DataFrame],
     store: Callable[[Run, DataFrame], None],
     pace: Pace,
-    when_idle: Callable[[Run], None] = lambda run: None,
 ) -> StreamingQuery:
     """Hand `store` the new rows of a table, whether they came as source files or jobs appended them.
 
-    `prepare` filters or reduces the rows first. If none is left, `when_idle` runs instead. One
-    tick per trigger makes Spark run a batch even when no source file has arrived.
+    `prepare` filters or reduces the rows first. One tick per trigger makes Spark run a batch even when no source
+    file has arrived.
     """
 
     def work(run: Run, batch: DataFrame) -> None:
-        from_files = batch.where(F.col(_TICK).isNull()).drop(_TICK)
-        rows = materialize(prepare(run.newly_appended(table).unionByName(from_files, allowMissingColumns=True)))
-        if rows.isEmpty():
-            when_idle(run)
-        else:
+        from_files = run.start.as_numbered(table, batch.where(F.col(_TICK).isNull()).drop(_TICK))
+        rows = materialize(prepare(newly_written(run, table).unionByName(from_files)))
+        if not rows.isEmpty():
             store(run, rows)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         warehouse.execute(name, f"batch {batch_id}", pace.now(), lambda run: work(run, batch))
 
-    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    arriving = ticks.select(F.col("value").alias(_TICK))
+    arriving = _ticks(warehouse.spark).selectExpr(_TICK, *null_columns(TABLES[table]))
     if warehouse.source.has(table):
         files = warehouse.source.read_stream(table, pace.files_per_batch)
         arriving = arriving.unionByName(files, allowMissingColumns=True)
     else:
         _log.warning("%s does not exist; following only what jobs append", warehouse.source.location(table))
-    return _start(warehouse, name, arriving, store_batch, pace)
+    return _start(warehouse, name, arriving, store_batch, pace, "update")
+
+
+class _FedQuery(StreamingQuery):
+    """A query that stops and fails together with the one that feeds it."""
+
+    def __init__(self, query: StreamingQuery, feeder: StreamingQuery):
+        super().__init__(query._jsq)
+        self._feeder = feeder
+
+    @property
+    def isActive(self) -> bool:
+        return super().isActive and not self._feeder.exception()
+
+    def exception(self) -> Exception | None:
+        return super().exception() or self._feeder.exception()
+
+    def stop(self) -> None:
+        self._feeder.stop()
+        super().stop()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        deadline = time.monotonic() + (timeout or math.inf)
+        while self.isActive:
+            if time.monotonic() > deadline:
+                return False
+            time.sleep(0.05)
+        self.stop()
+        if failure := self.exception():
+            raise failure
+        return True
+
+
+def _ticks(spark: SparkSession) -> DataFrame:
+    counter = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return counter.select(F.col("value").alias(_TICK))
 
 
 def _start(
-    warehouse: Warehouse, name: str, rows: DataFrame, store_batch: Callable[[DataFrame, int], None], pace: Pace
+    warehouse: Warehouse, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], pace: Pace, mode: str
 ) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
+        rows.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.path(f"streams/{name}"))
         .trigger(**trigger)
-        .foreachBatch(store_batch)
+        .foreachBatch(store)
         .start()
     )

@@ -1,12 +1,13 @@
 """Streams of the service desk."""
 
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallkeeper.operators.core.joins import having_key_in, unseen
+from stallkeeper.functions.times import instant
+from stallkeeper.operators.core.joins import having_key_in
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.operators.support import messages, replies
 from stallkeeper.plans import journal, support
@@ -14,7 +15,8 @@ from stallkeeper.session import materialize
 from stallkeeper.settings import AutoReplies
 from stallkeeper.sources import landed
 from stallkeeper.sources.warehouse import Run, Warehouse
-from stallkeeper.streaming.runner import Pace, follow_table
+from stallkeeper.streaming.reply_timers import DECISION_SCHEMA, FEED_SCHEMA, ReplyTimers
+from stallkeeper.streaming.runner import Feed, Pace, follow_table, keep_in_state, with_clock
 
 
 def stream_message_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -60,27 +62,18 @@ def stream_auto_replies(
 ) -> StreamingQuery:
     """Keep `reply_decisions` current: for each thread and template, when its canned reply is due.
 
-    A late message may move or withdraw a decision. A wait runs out by the clock alone, so the
-    stream also wakes up when no message arrives.
+    A late message may move or withdraw a decision. A wait runs out by its thread's timer, also when no
+    message arrives.
     """
+    delay = auto_replies.delay // timedelta(microseconds=1)
 
-    def store(run: Run, arrived: DataFrame) -> None:
-        before = having_key_in(run.read("thread_activity"), arrived, "thread_id")
-        activity = materialize(replies.merge_activity(before.unionByName(arrived)))
-        run.upsert("thread_activity", activity)
-        rescheduled = replies.reply_schedule(activity, run.as_of, auto_replies.delay)
-        run.upsert("reply_decisions", rescheduled.unionByName(unseen(_lapsed(run), arrived, "thread_id")))
+    def telling(run: Run, arrived: DataFrame) -> DataFrame:
+        return replies.telling_messages(arrived, delay).withColumn("clock", F.unix_micros(instant(run.as_of)))
 
-    def let_waits_lapse(run: Run) -> None:
-        lapsed = _lapsed(run)
-        if not lapsed.isEmpty():
-            run.upsert("reply_decisions", lapsed)
+    def follow(arriving: DataFrame) -> DataFrame:
+        by_thread = with_clock(arriving, pace).groupBy("thread_id")
+        decisions = by_thread.transformWithState(ReplyTimers(delay), DECISION_SCHEMA, "append", "eventTime")
+        return decisions.withColumn("due_at", F.timestamp_micros("due"))
 
-    reduce = partial(replies.thread_activity, delay=auto_replies.delay)
-    return follow_table(warehouse, "stream_auto_replies", "support_messages", reduce, store, pace, let_waits_lapse)
-
-
-def _lapsed(run: Run) -> DataFrame:
-    """The stored waits that have run out by the run's clock."""
-    waiting = run.read("reply_decisions").where(F.col("state") == replies.WAITING)
-    return waiting.withColumn("state", replies.reply_state(run.as_of)).where(F.col("state") == replies.DUE)
+    feed = Feed("support_messages", FEED_SCHEMA, telling)
+    return keep_in_state(warehouse, "stream_auto_replies", feed, follow, "reply_decisions", pace)

@@ -116,7 +116,9 @@ def test_a_hot_order_cut_into_many_slices_replays_as_in_one_piece(spark, bench,
         assert values(replay_packing_sessions(bench.warehouse, NOW).drop("slot")) == replay_one_by_one(events)
 
 
-def test_the_stream_follows_sessions_through_restarts_and_late_requests(bench):
+@pytest.mark.parametrize("ids_per_block", [2**15, 16])
+def test_the_stream_follows_sessions_through_restarts_and_late_requests(bench, monkeypatch, ids_per_block):
+    monkeypatch.setattr("stallkeeper.streaming.fulfillment._IDS_PER_BLOCK", ids_per_block)
     events = random_events(400)
     late, on_time = events[5::40], [event for number, event in enumerate(events) if number % 40 != 5]
     arrived = {}
@@ -124,8 +126,7 @@ def test_the_stream_follows_sessions_through_restarts_and_late_requests(bench):
         bench.add("scan_events", *batch)
         stream_packing_sessions(bench.warehouse).awaitTermination()
         arrived |= {event["event_id"]: event for event in batch}
-        stored = bench.warehouse.read("packing_sessions").drop("last_finalize_id")
-        assert values(stored) == summarize(replay_one_by_one(arrived.values()))
+        assert bench.table("packing_sessions") == summarize(replay_one_by_one(arrived.values()))
 
 
 STEPS = st.tuples(st.sampled_from(["start", "scan", "scan", "finalize", None]), st.integers(0, 2), st.booleans())

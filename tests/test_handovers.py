@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
-from stallkeeper.plans import accounting, cycles, fulfillment, shipping, support
+from stallkeeper.plans import accounting, cycles, fulfillment, requests, shipping, support
 from stallkeeper.queries import trial_warehouse
 from stallkeeper.queries.catalogue import component_demand
 from stallkeeper.queries.fulfillment import component_usage_posting, fulfillment_session_replay
@@ -80,7 +80,7 @@ def test_each_poll_is_requested_once_until_one_decides(shop):
     shop.add_orders("pending_acceptance", "A", "unsent")
     shop.add("api_calls", call("A", "AcceptOrder", called_at=NOW))
     for state in ("WAITING_ACCEPTANCE", None, "SHIPPING", None):
-        due = shipping.request_followups(shop.warehouse, NOW)
+        due = requests.request_followups(shop.warehouse, NOW)
         if state:
             shop.add("api_calls", call("A", "GetOrderStatus", {"order_state": state}))
     assert due.isEmpty()

@@ -1,5 +1,6 @@
 """Stored rows lie so that a run on a few keys or days reads little."""
 
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from stallkeeper.plans import upkeep
 from stallkeeper.plans.jobs import repeatable_job
 from tests.shop import NOW, values
-from tests.tuning import session_setting
+from tests.tuning import plan_of, rows_scanned, session_setting
 
 
 def append(shop, table, rows):
@@ -19,25 +20,17 @@ def append(shop, table, rows):
     fill(shop.warehouse, NOW)
 
 
-def rows_scanned(rows) -> int:
-    """How many rows Parquet hands to Spark, after it has skipped what it can."""
-    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        rows.collect()
-        return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
-
-
 def events(spark, count):
     """One event a minute from the start of 1970, shuffled. The first has no time."""
     columns = ("id AS history_id", "'A' AS order_id", "'accepted' AS status", "'' AS notes")
+    columns += ("NULL AS delivered_id", "NULL AS job")
     return spark.range(count).repartition(3).selectExpr(*columns, "timestamp_seconds(nullif(id, 0) * 60) AS changed_at")
 
 
 def test_the_history_has_a_folder_per_utc_day_and_a_time_filter_reads_only_its_days(spark, shop):
     with session_setting(spark, "spark.sql.session.timeZone", "America/Toronto"):
         append(shop, "order_status_history", events(spark, 3 * 1440))
-    stored = shop.warehouse.read_folders(
-        "history_id long, changed_at timestamp", shop.warehouse.latest_commit().folders("order_status_history")
-    )
+    stored = shop.warehouse.read("order_status_history")
     days = ["1970-01-01", "1970-01-02", "1970-01-03", "__HIVE_DEFAULT_PARTITION__"]
     assert {Path(file).parent.name for file in stored.inputFiles()} == {f"day={day}" for day in days}
     assert rows_scanned(stored.where(F.col("changed_at") >= datetime(1970, 1, 3, tzinfo=UTC))) == 1440
@@ -45,6 +38,17 @@ def test_the_history_has_a_folder_per_utc_day_and_a_time_filter_reads_only_its_d
     assert sorted(values(shop.warehouse.read("order_status_history"), "history_id")) == list(range(3 * 1440))
 
 
+def test_a_period_prunes_the_day_folders_of_all_runs(spark, shop):
+    for _ in range(2):
+        append(shop, "order_status_history", events(spark, 4 * 1440))
+    noon, evening = (datetime(1970, 1, 2, hour, tzinfo=UTC) for hour in (12, 18))
+    period = shop.warehouse.read("order_status_history", since=noon, until=evening)
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 1970-01-02[^\]]*day#\d+ <= 1970-01-02", plan_of(period))
+    assert values(period, "history_id") == sorted([*range(36 * 60, 42 * 60)] * 2)
+    undated = shop.warehouse.read("order_status_history", since=NOW)
+    assert values(undated, "history_id") == [0, 0] and rows_scanned(undated) == 2
+
+
 def test_an_empty_append_leaves_a_dated_log_readable(spark, shop):
     append(shop, "order_status_history", events(spark, 0))
     assert shop.table("order_status_history") == []

@@ -6,22 +6,25 @@ The conversations are made up for the tests.
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
 from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stallkeeper.plans.jobs import repeatable_job
 from stallkeeper.queries import accounting, orders, sql_of, support
 from stallkeeper.streaming.orders import stream_order_import, stream_order_queues, stream_order_revenue
+from stallkeeper.streaming.reply_timers import first_lapses, telling_messages
 from stallkeeper.streaming.runner import Pace
 from stallkeeper.streaming.support import stream_auto_replies, stream_message_sync
 from tests.duck import assert_same_rows, run_sql
 from tests.shop import NOW, Shop, feed_message, hours_ago, landed, message, order, thread_page, values
 from tests.side_by_side import for_selected_queries
-from tests.tuning import session_setting, written_plans
+from tests.tuning import plan_of, session_setting, written_plans
 
 STREAM_QUERIES = [
     accounting.stream_order_financials,
@@ -127,17 +130,43 @@ def test_a_small_batch_reads_and_writes_little_of_a_large_stored_table(spark, sh
         many = spark.range(0, 200_000, 1, 20).selectExpr("concat(400000000 + id, '-A') AS order_id", "id AS history_id")
         run.replace("order_queues", many.withColumns(columns))
 
+    shop.warehouse.rows_per_range = 20_000
     fill_queues(shop.warehouse, NOW)
     before = shop.warehouse.latest_commit()
     names = ["400000001-A", "400199998-A", "400200005-A"]
     shop.add("order_status_history", *({"order_id": name, "status": "shipped", "changed_at": NOW} for name in names))
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100000"), written_plans() as plans:
         stream_order_queues(shop.warehouse).awaitTermination()
-    (scan,) = re.findall(r"FileScan .*-order_queues\].*", "".join(plans))
-    assert sorted(set(re.findall(r"Equal\(order_id,(.*?)\)", scan))) == names
-    after = shop.warehouse.latest_commit()
-    assert after.replaced == before.replaced
-    assert values(shop.warehouse.read_folders("order_id string", after.upserted["order_queues"]), "order_id") == names
+    scans = re.findall(r"FileScan .*\((\d+) paths\).*/tables/order_queues/(.*)", "".join(plans))
+    assert {paths for paths, _ in scans} == {"2"}
+    assert sorted(set(re.findall(r"Equal\(order_id,(.*?)\)", scans[0][1]))) == names
+    earlier, later = (set(commit.stored("order_queues").ranges) for commit in (before, shop.warehouse.latest_commit()))
+    assert len(earlier) == 20 and len(earlier - later) == len(later - earlier) == 2
+
+    queues = shop.warehouse.read("order_queues")
+    assert not re.search("Join|Window|Exchange|Union", plan_of(queues))
+    assert values(queues.where("status = 'shipped'"), "order_id") == names and queues.count() == 200_001
+
+
+def test_an_emptied_thread_is_retracted_from_its_own_range_alone(shop):
+    shop.warehouse.rows_per_range = 50
+    shop.add("support_messages", *(message(f"t{number:03d}", "customer", 9) for number in range(300)))
+    ranges = []
+    for file_id, thread_id in ((5, "mistaken"), (4, "t299")):
+        shop.add("landed_files", landed("threads_page", thread_page(thread_id, feed_message("m1")), file_id=file_id))
+        stream_message_sync(shop.warehouse).awaitTermination()
+        ranges.append(set(shop.warehouse.latest_commit().stored("support_conversations").ranges))
+    assert shop.table("support_conversations", "thread_id") == [f"t{number:03d}" for number in range(300)]
+    assert len(ranges[0]) > 10 and len(ranges[0] - ranges[1]) == 2
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.integers(-9, 30), st.integers(0, 3)), max_size=8), max_size=5))
+def test_the_telling_messages_of_any_batches_give_the_lapses_of_all(batches):
+    batches, kept = [[(sent, number, number > 0) for sent, number in batch] for batch in batches], []
+    for batch in batches:
+        kept = telling_messages([*kept, *telling_messages(batch, 4)], 4)
+    assert first_lapses(kept, 4) == first_lapses(sorted({one for batch in batches for one in batch}), 4)
 
 
 def first_template(shop):
@@ -157,24 +186,26 @@ def test_a_wait_lapses_by_the_clock_alone_and_a_late_answer_withdraws_it(shop):
     assert len(query.recentProgress) == 2
 
 
-@dataclass(frozen=True)
-class MovingPace(Pace):
-    clocks: list = field(default_factory=list)
-
-    def now(self):
-        return self.clocks[-1]
+def test_a_trigger_in_which_no_wait_runs_out_leaves_the_decisions_alone(shop):
+    shop.add("support_messages", message("t", "customer", 4))
+    stream_auto_replies(shop.warehouse, Pace(as_of=hours_ago(2))).awaitTermination()
+    before = shop.warehouse.latest_commit()
+    with mock.patch.object(shop.warehouse, "read_stored", wraps=shop.warehouse.read_stored) as reads:
+        stream_auto_replies(shop.warehouse, Pace(as_of=hours_ago(1))).awaitTermination()
+    assert shop.warehouse.latest_commit() == before
+    assert {read.args[0] for read in reads.call_args_list} == {"support_messages"}
 
 
 def test_a_running_stream_wakes_up_without_new_messages(shop):
-    shop.add("support_messages", message("t", "customer", 4))
-    pace = MovingPace(every="200 milliseconds", clocks=[hours_ago(1)])
-    query = stream_auto_replies(shop.warehouse, pace)
+    asked_at = datetime.now(UTC) - timedelta(hours=4, seconds=-15)
+    shop.add("support_messages", message("t", "customer", None) | {"sent_at": asked_at})
+    stream_auto_replies(shop.warehouse, Pace(as_of=asked_at)).awaitTermination()
+    assert first_template(shop) == ["waiting"]
+    query = stream_auto_replies(shop.warehouse, Pace(every="1 second"))
     try:
-        for clock, state in ((hours_ago(1), "waiting"), (NOW, "due")):
-            pace.clocks.append(clock)
-            deadline = time.monotonic() + 120
-            while first_template(shop) != [state]:
-                assert query.isActive and time.monotonic() < deadline
-                time.sleep(0.2)
+        deadline = time.monotonic() + 120
+        while first_template(shop) != ["due"]:
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+        assert datetime.now(UTC) >= asked_at + timedelta(hours=4)
     finally:
         query.stop()

@@ -1,7 +1,5 @@
 """Landing files and checking data. The broken files are made up for the tests."""
 
-import pytest
-
 from stallkeeper.plans import orders, upkeep
 from tests.shop import LATER, NOW, order
 
@@ -18,9 +16,11 @@ def test_dropped_files_land_once_and_feed_the_jobs(shop):
     assert shop.table("shop_orders", "order_id") == ["A", "B"]
 
 
-def test_a_table_that_still_grows_in_the_source_is_not_compacted(shop):
-    with pytest.raises(ValueError, match="still grows"):
-        upkeep.compact_table(shop.warehouse, NOW, table="landed_files")
+def test_a_source_table_can_go_on_growing_after_a_compaction(shop):
+    shop.land("reply_batch", "first")
+    upkeep.compact_table(shop.warehouse, NOW, table="landed_files")
+    shop.land("reply_batch", "second")
+    assert shop.table("landed_files", "body") == ["first", "second"]
 
 
 def test_bad_json_files_are_quarantined_once_with_their_body(shop):

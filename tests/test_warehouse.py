@@ -1,23 +1,27 @@
 """Runs publish all or nothing, restarts repeat nothing, and no run destroys anything."""
 
+import random
+import re
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from stallkeeper.plans import upkeep
-from stallkeeper.plans.inputs import new_files
+from stallkeeper.plans.inputs import new_files, newly_written
 from stallkeeper.plans.jobs import job, repeatable_job
 from stallkeeper.session import materialize, scratch_folder, scratch_scope
 from stallkeeper.sources import filesystem
 from stallkeeper.sources.tables import SourceTables
 from stallkeeper.sources.warehouse import ConflictError, Warehouse
 from tests.shop import LATER, NOW, values
+from tests.tuning import plan_of
 
 
 def sessions(run, *order_ids):
@@ -74,15 +78,44 @@ def test_one_failed_write_publishes_neither_tables_nor_cursors(shop):
     assert shop.table("finalized_sessions", "order_id") == ["B", "B", "reply_batch"]
 
 
-def test_upserts_lie_over_the_source_and_are_merged_when_they_pile_up(shop):
+def test_an_upsert_supersedes_only_the_source_files_that_it_touches(shop):
     shop.add("shipments", {"order_id": "A"}, {"order_id": "B"})
-    shop.warehouse.max_upsert_layers = 2
+    shop.add("shipments", {"shipment_id": 7, "notes": "apart"})
     for shipment_id, notes in [(1, "first"), (1, "second"), (3, "new"), (3, "newer")]:
         set_notes(shop.warehouse, NOW, shipment_id=shipment_id, notes=notes)
-    assert shop.table("shipments", "shipment_id", "notes") == [(1, "second"), (2, None), (3, "newer")]
-    commit = shop.warehouse.latest_commit()
-    assert len(commit.folders("shipments")) <= 2 and "shipments" not in commit.replaced
-    assert values(shop.warehouse.source.read("shipments"), "notes") == [None, None]
+    shop.add("shipments", {"shipment_id": 8, "notes": "later"})
+    expected = [(1, "second"), (2, None), (3, "newer"), (7, "apart"), (8, "later")]
+    assert shop.table("shipments", "shipment_id", "notes") == expected
+    assert shop.warehouse.latest_commit().stored("shipments").superseded == ["part-00000.parquet"]
+    assert not re.search("Join|Window|Exchange", plan_of(shop.warehouse.read("shipments")))
+    assert values(shop.warehouse.source.read("shipments"), "notes") == [None, None, "apart", "later"]
+
+
+def test_random_upserts_appends_and_retractions_keep_the_ranges_apart_and_small(spark, shop):
+    @repeatable_job
+    def change(run, upserted, retracted, appended):
+        def rows(entries):
+            given = spark.createDataFrame([(*key, value) for key, value in entries], "thread_id string, template int, message_id long")
+            return given.selectExpr("*", "NULL AS due_at", "NULL AS state").coalesce(1)
+
+        run.upsert("reply_decisions", rows(upserted.items()), rows((key, None) for key in retracted))
+        run.append("reply_decisions", rows(appended.items()))
+
+    shop.warehouse.rows_per_range = 20
+    draw, expected = random.Random(0), {}
+    keys = [(name, template) for name in (None, "", "é", "😀", "\uffff", *map(str, range(60))) for template in (1, 2)]
+    for step, count in enumerate((15, 70, 3, 0, 40)):
+        upserted, retracted = dict.fromkeys(draw.sample(keys, count), step), draw.sample(keys, 25)
+        appended = {(f"{step}-appended", 1): step}
+        change(shop.warehouse, NOW, upserted=upserted, retracted=retracted, appended=appended)
+        expected = {key: value for key, value in expected.items() if key not in retracted} | upserted | appended
+        stored = shop.table("reply_decisions", "thread_id", "template", "message_id")
+        assert len(stored) == len(expected) and {row[:2]: row[2] for row in stored} == expected
+
+    ranges = shop.warehouse.latest_commit().stored("reply_decisions").ranges
+    files = [pq.ParquetFile(shop.warehouse.path(one.file)).read()["thread_id"].to_pylist() for one in ranges]
+    in_order = [(name is not None, name) for names in files for name in names]
+    assert in_order == sorted(in_order) and len(files) > 3 and max(map(len, files)) <= 20
 
 
 def test_compaction_keeps_the_rows_and_earlier_commits_stay_readable(shop):
@@ -91,21 +124,24 @@ def test_compaction_keeps_the_rows_and_earlier_commits_stay_readable(shop):
     add_sessions(shop.warehouse, NOW, order_id="B")
     upkeep.compact_table(shop.warehouse, NOW, table="finalized_sessions")
     assert shop.table("finalized_sessions", "order_id") == ["A", "B"]
-    assert len(shop.warehouse.latest_commit().folders("finalized_sessions")) == 1
+    assert len(shop.warehouse.latest_commit().stored("finalized_sessions").folders) == 1
     assert values(shop.warehouse.read("finalized_sessions", first), "order_id") == ["A"]
 
 
 def test_a_follower_gets_each_appended_row_once_across_a_compaction(shop):
     @repeatable_job
     def follow(run):
-        run.save_result(run.newly_appended("finalized_sessions"))
+        run.save_result(newly_written(run, "landed_files"))
 
-    add_sessions(shop.warehouse, NOW)
-    assert values(follow(shop.warehouse, NOW), "order_id") == ["A"]
-    add_sessions(shop.warehouse, NOW, order_id="B")
-    upkeep.compact_table(shop.warehouse, NOW, table="finalized_sessions")
-    add_sessions(shop.warehouse, NOW, order_id="C")
-    assert values(follow(shop.warehouse, NOW), "order_id") == ["B", "C"]
+    def land(body):
+        upkeep.land_files(shop.warehouse, NOW, kind="reply_batch", path=shop.file(f"{body}.txt", body))
+
+    land("A")
+    assert values(follow(shop.warehouse, NOW), "body") == ["A"]
+    land("B")
+    upkeep.compact_table(shop.warehouse, NOW, table="landed_files")
+    land("C")
+    assert values(follow(shop.warehouse, NOW), "body") == ["B", "C"]
     assert follow(shop.warehouse, NOW).isEmpty()
 
 

@@ -33,6 +33,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame, folder: str = "") -> int:
+    """How many rows the Parquet scans of a folder hand to Spark, after they have skipped what they can."""
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        rows = rows.select("*")
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    own = (scan for scan in scans if "FileScan" in scan.toString() and folder in scan.toString())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The physical plan of everything that is written inside the block."""
