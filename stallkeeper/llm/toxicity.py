@@ -42,12 +42,12 @@ def train_toxicity_model(
     *,
     seed_words: Iterable[str] = SEED_WORDS,
     max_training_documents: int = 20_000,
-    max_stems: int = 20_000,
     boosting: Boosting = Boosting(),
 ) -> ToxicityModel:
     """Learn from up to `max_training_documents` that `labels` (`doc_id`, `label`: 1 for toxic) cover.
 
-    The lexicon takes up to `max_stems` word stems that are much denser in toxic documents. A document
+    The lexicon takes every word stem that is much denser in toxic documents. A document can vouch for
+    no more than 500 stems in all, so the sample bounds the lexicon however long its texts are. A document
     would always look toxic under a lexicon that it helped to make, so the trees see its features under
     a lexicon from the other folds, and the calibration sees margins of trees from the other folds.
     Copies of a text count once. With one label only, every score is that label; with none, 0.
@@ -55,7 +55,7 @@ def train_toxicity_model(
     with scratch_scope(docs.sparkSession):
         texts = labelled_sample(docs, labels, max_training_documents).select("text", "label").distinct()
         texts = materialize(texts.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS))))
-        *without_fold, lexicon = (Lexicon(frozenset(seed_words), stems) for stems in _learn_stems(texts, max_stems))
+        *without_fold, lexicon = (Lexicon(frozenset(seed_words), stems) for stems in _learn_stems(texts))
         extractors = [ToxicityFeatures(lexicon) for lexicon in without_fold]
         vector = per_row(lambda text, fold: extractors[fold](text), _VECTOR)("text", "fold")
         sample = at_most(texts.select("label", "fold", vector.alias("features")), max_training_documents).toArrow()
@@ -80,7 +80,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(evaluate_once(described, working, margin), F.struct(score.alias("score"))).drop(working)
 
 
-def _learn_stems(texts: DataFrame, max_stems: int) -> list[dict[str, int]]:
+def _learn_stems(texts: DataFrame) -> list[dict[str, int]]:
     """The tier of each telling stem: once without each fold, and last from all the texts."""
     documents = texts.groupBy("fold", "label").count().collect()
     vouched = texts.mapInArrow(_support_of_stems, from_arrow_schema(_SUPPORT))
@@ -98,7 +98,7 @@ def _learn_stems(texts: DataFrame, max_stems: int) -> list[dict[str, int]]:
         return sum(((toxic >= vouching) & (lift >= times)).cast("int") for vouching, times in _TIER_EVIDENCE)
 
     tiers = by_fold.groupBy("stem").agg(F.array(*map(tier, range(_FOLDS + 1))).alias("tiers"))
-    telling = tiers.where(F.array_max("tiers") > 0).orderBy(F.desc(F.array_max("tiers")), "stem").take(max_stems)
+    telling = tiers.where(F.array_max("tiers") > 0).collect()
     return [{row.stem: row.tiers[fold] for row in telling if row.tiers[fold]} for fold in range(_FOLDS + 1)]
 
 

@@ -52,3 +52,13 @@ def graded_texts(count: int, first_seed: int = 0) -> tuple[list[str], list[int]]
     seeds = range(first_seed, first_seed + count)
     quality = [int(seed % 5 > 0) for seed in seeds]
     return [(prose if seed % 5 else junk)(seed, 60 + seed % 7 * 30) for seed in seeds], quality
+
+
+def margin_by_hand(trees, features) -> float:
+    """Walk each of some boosted trees down to its leaf."""
+    total = trees.base
+    for node in trees.trees:
+        while not isinstance(node, float):
+            node = node.below if features[node.feature] <= node.threshold else node.above
+        total += node
+    return total

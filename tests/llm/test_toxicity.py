@@ -1,13 +1,15 @@
 """Toxicity on held-out texts. The insults here are made up for the tests."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from stallkeeper.llm import queries
 from stallkeeper.llm.toxicity import score_toxicity, train_toxicity_model
-from stallkeeper.llm.toxicity_features import FEATURES, SEED_WORDS, Lexicon, ToxicityFeatures
-from tests.llm.corpus import by_id, documents, labels, prose
+from stallkeeper.llm.toxicity_features import FEATURES, SEED_WORDS, Lexicon, ToxicityFeatures, stem_rates
+from tests.llm.corpus import by_id, documents, labels, margin_by_hand, prose
 from tests.shop import values
 
 
@@ -74,3 +76,22 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
     outcomes = values(scored.where("held_out"), "toxic", "predicted")
     caught, missed, wronged = (outcomes.count(pair) for pair in ((1, 1), (1, 0), (0, 1)))
     assert caught / (caught + missed) > 0.9 and caught / (caught + wronged) > 0.95
+
+
+def test_the_lexicon_and_the_report_equal_plain_loops(spark, sample_corpus):
+    docs = queries.read_table(spark, sample_corpus, "documents")
+    known = queries.TOXICITY_LABELS.training_labels(spark, sample_corpus)
+    model, examples = train_toxicity_model(docs, known), set(values(docs.join(known, "doc_id"), "text", "label"))
+    support, sizes = [Counter(), Counter()], Counter(label for _, label in examples)
+    for text, label in examples:
+        support[label].update({stem: round(1000 * min(rate / 0.01, 1)) for stem, rate in stem_rates(text)})
+
+    def tier(stem):
+        clean, toxic = (counts[stem] / 1000 for counts in support)
+        lift = toxic / (clean + 1) * (sizes[0] / sizes[1])
+        return sum(toxic >= vouching and lift >= times for vouching, times in ((1.5, 8), (3, 16), (6, 50)))
+
+    assert model.lexicon.stems == {stem: tier(stem) for stem in support[1] if tier(stem)} != {}
+    margins = [margin_by_hand(model.trees, ToxicityFeatures(model.lexicon)(text)) for text in by_id(docs, "text")]
+    expected = np.interp(margins, *zip(*model.calibration.knots, strict=True))
+    assert by_id(queries.toxicity_scores(spark, sample_corpus), "score") == pytest.approx(expected.tolist())
