@@ -18,15 +18,12 @@ from stallkeeper.llm.learning.optimize import minimize, sigmoid
 from stallkeeper.llm.learning.samples import as_matrix, at_most, labelled_sample
 from stallkeeper.llm.text_shape import SHAPE_FEATURES, text_shape
 from stallkeeper.operators.core.joins import lookup_join
+from stallkeeper.operators.core.sequences import Previous, RunningSum, scan
 from stallkeeper.session import materialize
 
 _MEASURES = (*SHAPE_FEATURES, "repeated_pair_share", "repeated_line_share")
 FEATURES = (*_MEASURES, *(f"root_of_{name}" for name in _MEASURES))
 
-# Quantiles are counted over all documents, on a grid of strengths with at most 2 * _GRID_REACH + 1 cells.
-_CELLS_PER_UNIT = 256
-_GRID_REACH = 128 * _CELLS_PER_UNIT
-
 
 def quality_features(text: str) -> list[float]:
     """The `FEATURES` of a text. Square roots let a linear model tell "a little" from "none"."""
@@ -97,17 +94,28 @@ def grade_quality(
 
     `reject` is the quantile below which documents are rejected. Give labels (`doc_id`, `label`) in its
     place to use the quantile that agrees with most of them; without any, nothing is rejected.
-    Strengths within the same 1/256 tie, and a tie across the quantile is accepted. `score` is the
+    Quantiles are exact. Equal strengths tie, and a tie across the quantile is accepted. `score` is the
     strength mapped to between 0 and 1, such that exactly the accepted documents reach `pass_mark`.
     A text without words is ranked like any other, by features that are all zero.
     """
-    return attach(docs, document_key(), _grades(docs, ranker, reject, pass_mark))
+    ranked, levels, threshold = _rank(docs, ranker, reject)
+    accepted = F.col("strength") >= threshold
+    score = 1 / (1 + F.exp(threshold - F.col("strength")) * (1 - pass_mark) / pass_mark)
+    passing, failing = F.greatest(score, F.lit(pass_mark)), F.least(score, F.lit(math.nextafter(pass_mark, 0)))
+    grades = lookup_join(ranked, levels.select("strength", "quantile"), "strength").select(
+        "doc",
+        "strength",
+        "quantile",
+        accepted.alias("accepted"),
+        F.when(accepted, passing).otherwise(failing).alias("score"),
+    )
+    return attach(docs, document_key(), grades)
 
 
 def drop_low_quality(docs: DataFrame, ranker: QualityRanker, reject: float | DataFrame) -> DataFrame:
     """The rows, unchanged, that `grade_quality` accepts."""
-    rejected = _grades(docs, ranker, reject, pass_mark=0.5).where(~F.col("accepted"))
-    return without_documents(docs, materialize(rejected.select("doc")))
+    ranked, _, threshold = _rank(docs, ranker, reject)
+    return without_documents(docs, materialize(ranked.where(F.col("strength") < threshold).select("doc")))
 
 
 def _features(text: Column) -> Column:
@@ -133,53 +141,36 @@ def _fit(features: np.ndarray, better: np.ndarray, worse: np.ndarray, penalty: f
     return QualityRanker(tuple(weights.tolist()), float(-weights @ centre))
 
 
-def _grades(docs: DataFrame, ranker: QualityRanker, reject: float | DataFrame, pass_mark: float) -> DataFrame:
-    ranked = docs.select(document_key(), ranker.strength(whole_text()).alias("strength"))
-    place = F.greatest(F.lit(-_GRID_REACH), F.least(F.lit(_GRID_REACH), F.col("strength") * _CELLS_PER_UNIT))
-    ranked = materialize(ranked.groupBy("doc", "strength").agg(F.count("*").alias("rows")))
-    ranked = ranked.withColumn("cell", F.floor(place))
-    cells = _count_cells(ranked, reject if isinstance(reject, DataFrame) else None)
-    rows = cells["rows"].to_numpy()
-    quantiles = np.concatenate([[0], rows.cumsum()]) / max(rows.sum(), 1)
-    share = quantiles[_fewest_errors(cells)] if isinstance(reject, DataFrame) else reject
-    threshold = _threshold(cells["cell"].to_pylist(), int(np.searchsorted(quantiles[1:], share, side="right")))
+def _rank(docs: DataFrame, ranker: QualityRanker, reject: float | DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Each `doc`'s `strength`, each strength's `quantile`, and the least strength that is accepted."""
+    strengths = docs.select(document_key(), ranker.strength(whole_text()).alias("strength"))
+    ranked = materialize(strengths.groupBy("doc", "strength").agg(F.count("*").alias("rows")))
+    counted = materialize(_count_levels(ranked, reject if isinstance(reject, DataFrame) else None))
+    rows, balance, strongest = counted.agg(F.sum("rows"), F.sum("balance"), F.max("strength")).first()
+
+    running = {"rows_through": RunningSum("rows"), "errors": RunningSum("balance"), "weaker": Previous("strength")}
+    below = {"quantile": (F.col("rows_through") - F.col("rows")) / rows, "errors": F.col("errors") - F.col("balance")}
+    levels = materialize(scan(counted, [], ["strength"], **running).withColumns(below))
+    if isinstance(reject, DataFrame):
+        # Of the cuts that contradict the fewest labels, that in the widest gap wins.
+        gap = F.col("strength") - F.col("weaker")
+        first = levels.where(F.col("errors") <= balance).orderBy("errors", gap.desc_nulls_first(), "strength").first()
+    else:
+        first = levels.where(F.col("rows_through") / rows > reject).orderBy("strength").first()
 
-    accepted = F.col("cell") >= threshold
-    score = 1 / (1 + F.exp((threshold - place) / _CELLS_PER_UNIT) * (1 - pass_mark) / pass_mark)
-    passing, failing = F.greatest(score, F.lit(pass_mark)), F.least(score, F.lit(math.nextafter(pass_mark, 0)))
-    grid = docs.sparkSession.createDataFrame(pa.table({"cell": cells["cell"], "quantile": quantiles[:-1]}))
-    return ranked.join(F.broadcast(grid), "cell").select(
-        "doc",
-        "strength",
-        "quantile",
-        accepted.alias("accepted"),
-        F.when(accepted, passing).otherwise(failing).alias("score"),
-    )
+    if first is None:
+        return ranked, levels, (strongest or 0) + 1
+    if first.weaker is None:
+        return ranked, levels, first.strength
+    return ranked, levels, max((first.weaker + first.strength) / 2, math.nextafter(first.weaker, math.inf))
 
 
-def _count_cells(ranked: DataFrame, labels: DataFrame | None) -> pa.Table:
-    """The occupied cells in order, with their `rows` and the `balance` of good less bad labels."""
+def _count_levels(ranked: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Each strength that occurs, with its `rows` and its `balance` of good less bad labels."""
     if labels is None:
         voted = ranked.withColumn("vote", F.lit(0))
     else:
         vote = F.when(F.col("label") == 1, 1).when(F.col("label") == 0, -1)
         votes = labels.groupBy("doc_id").agg(F.sum(vote).alias("vote"))
-        voted = lookup_join(ranked.select("doc.doc_id", "cell", "rows"), votes, "doc_id", "left").fillna(0, "vote")
-    cells = voted.groupBy("cell").agg(F.sum("rows").alias("rows"), F.sum("vote").alias("balance"))
-    return cells.toArrow().sort_by("cell")
-
-
-def _fewest_errors(cells: pa.Table) -> int:
-    """How many cells to reject to contradict the fewest labels. Among equals, the cut in the widest gap wins."""
-    errors = np.concatenate([[0], cells["balance"].to_numpy().cumsum()])
-    gaps = np.diff(cells["cell"].to_numpy(), prepend=-np.inf, append=np.inf)
-    return int(np.lexsort((-gaps, errors))[0])
-
-
-def _threshold(cells: list[int], rejected: int) -> int:
-    """The lowest accepted cell: halfway between the rejected documents and the others."""
-    if rejected == 0:
-        return min(cells, default=0)
-    if rejected == len(cells):
-        return cells[-1] + 1
-    return (cells[rejected - 1] + cells[rejected] + 1) // 2
+        voted = lookup_join(ranked.select("doc.doc_id", "strength", "rows"), votes, "doc_id", "left").fillna(0, "vote")
+    return voted.groupBy("strength").agg(F.sum("rows").alias("rows"), F.sum("vote").alias("balance"))

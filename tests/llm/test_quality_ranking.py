@@ -1,7 +1,9 @@
 """Learning a ranking from pairs, and cutting it at a quantile. The junk is made up for the tests."""
 
 import zlib
+from bisect import bisect_left
 
+import numpy as np
 import pytest
 
 from stallkeeper.llm import queries
@@ -10,6 +12,7 @@ from stallkeeper.llm.quality_ranking import (
     QualityRanker,
     drop_low_quality,
     grade_quality,
+    quality_features,
     train_on_labels,
     train_on_preferences,
 )
@@ -70,3 +73,26 @@ def test_held_out_labels_never_reach_training(spark, sample_corpus, split):
     trained_on = values(split.training_labels(spark, sample_corpus), "doc_id")
     folds = {zlib.crc32(str(doc_id).encode()) % split.folds for doc_id in trained_on}
     assert folds == set(range(split.folds)) - {split.held_out_fold}
+
+
+@pytest.mark.parametrize("scale", [1e-9, 1e9])
+def test_the_cut_is_that_of_a_plain_sort_however_close_or_far_the_strengths(spark, scale):
+    ranker = QualityRanker(tuple(scale * weight for weight in LONGER_IS_BETTER.weights), 0.0)
+    graded = grade_quality(documents(spark, ["a " * words for words in range(1, 201)]), ranker, 0.365)
+    assert by_id(graded, "quantile", "accepted") == [(rank / 200, rank >= 73) for rank in range(200)]
+
+
+def test_the_report_equals_a_plain_sort_and_a_try_of_every_cut(spark, sample_corpus):
+    docs = queries.read_table(spark, sample_corpus, "documents")
+    known = queries.QUALITY_LABELS.training_labels(spark, sample_corpus)
+    weights, labelled = train_on_labels(docs, known).weights, values(known)
+    strengths = {doc_id: np.dot(weights, quality_features(text)) for doc_id, text in values(docs, "doc_id", "text")}
+    in_order = sorted(strengths.values())
+
+    def merit(rank):
+        errors = sum((strengths[doc_id] >= in_order[rank]) != label for doc_id, label in labelled)
+        return -errors, in_order[rank] - in_order[rank - 1]
+
+    cut = in_order[max(range(1, len(in_order)), key=merit)]
+    expected = [(bisect_left(in_order, value) / len(in_order), int(value >= cut)) for value in strengths.values()]
+    assert by_id(queries.quality_scores(spark, sample_corpus), "quantile", "predicted") == expected
