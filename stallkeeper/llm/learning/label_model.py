@@ -21,9 +21,12 @@ class LabelModel:
     accuracies: np.ndarray
     base_rates: np.ndarray
 
+    def log_odds(self, groups: np.ndarray, votes: np.ndarray) -> np.ndarray:
+        return log_odds(self.base_rates)[groups] + votes @ log_odds(self.accuracies)
+
     def posterior(self, groups: np.ndarray, votes: np.ndarray) -> np.ndarray:
         """The probability of "yes" for items with these rows of votes: 1, -1, or 0 to abstain."""
-        return sigmoid(_log_odds(self.base_rates)[groups] + votes @ _log_odds(self.accuracies))
+        return sigmoid(self.log_odds(groups, votes))
 
 
 def fit_label_model(
@@ -44,5 +47,5 @@ def fit_label_model(
     return model
 
 
-def _log_odds(probabilities: np.ndarray) -> np.ndarray:
+def log_odds(probabilities: np.ndarray) -> np.ndarray:
     return np.log(probabilities / (1 - probabilities))

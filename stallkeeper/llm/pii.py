@@ -1,11 +1,13 @@
 """Finding and redacting personal data by weak supervision (Ratner et al. 2016), with no hand labels.
 
 Labelers vote on candidate spans. Expectation-maximization over the votes of the whole corpus tells
-how far each can be trusted, and the resulting soft labels train the classifier that has the last word.
+how far each can be trusted. The final classifier starts from that model's log odds, and learns from its
+soft labels what a span's shape and context add. So what the corpus never showed is judged by its votes.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +17,40 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.documents import record
 from stallkeeper.llm.documents import per_row, whole_text, with_fields
-from stallkeeper.llm.learning.label_model import fit_label_model
+from stallkeeper.llm.learning.label_model import LabelModel, fit_label_model, log_odds
 from stallkeeper.llm.learning.optimize import minimize, sigmoid
 from stallkeeper.llm.learning.samples import as_matrix
-from stallkeeper.llm.pii_labelers import LABELERS, candidates, features_of, votes_on
+from stallkeeper.llm.pii_labelers import LABELERS, Candidate, candidates, features_of, votes_on
 from stallkeeper.llm.pii_patterns import KINDS, Span, certain_spans
 from stallkeeper.session import materialize, scratch_scope
 
 _EXAMPLE = pa.struct([("kind", pa.int32()), ("votes", pa.list_(pa.int8())), ("features", pa.list_(pa.string()))])
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("certain", pa.bool_())])
+# Shape and context can shift the log odds by about as much as one more labeler, and so overrule no clear vote.
+_MOST_CORRECTION = 1.5
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Logistic `weights` by feature, and for inspection the estimated `reliabilities` by labeler."""
+    """Log odds by kind and per vote of each labeler, `weights` by feature, and for inspection the `reliabilities`."""
 
+    kind_odds: Mapping[str, float]
+    vote_odds: tuple[float, ...]
     weights: Mapping[str, float]
     reliabilities: Mapping[str, float]
 
+    def log_odds(self, candidate: Candidate) -> float:
+        voted = self.kind_odds[candidate.kind] + sum(map(mul, self.vote_odds, votes_on(candidate)))
+        correction = sum(self.weights.get(feature, 0) for feature in features_of(candidate))
+        return voted + max(-_MOST_CORRECTION, min(correction, _MOST_CORRECTION))
+
     def spans(self, text: str) -> list[Span]:
         """All certain spans, and the accepted candidates that cover anything more, by start and kind."""
         spans, covered = [], bytearray(len(text))
         accepted = (
             Span(candidate.kind, candidate.start, candidate.end, False)
             for candidate in candidates(text)
-            if sum(self.weights.get(feature, 0) for feature in features_of(candidate, votes_on(candidate))) > 0
+            if self.log_odds(candidate) > 0
         )
         for span in (*certain_spans(text), *accepted):
             if span.certain or 0 in covered[span.start : span.end]:
@@ -64,7 +75,7 @@ def train_span_classifier(
     The reliabilities rest on the votes on all candidates, which Spark counts by pattern; there are
     at most 3 ** `len(LABELERS)` patterns per kind. The classifier is fitted to up to
     `max_training_spans` different candidates, with about `spans_per_pattern` of a common pattern so that
-    rare ones are not crowded out. A corpus without candidates gives a classifier that accepts none.
+    rare ones are not crowded out. A corpus without candidates gives a classifier that trusts all labelers alike.
     """
     with scratch_scope(docs.sparkSession):
         found = docs.select(F.inline(per_row(_examples, pa.list_(_EXAMPLE))(whole_text())))
@@ -75,9 +86,12 @@ def train_span_classifier(
         patterns = counted.sort("kind", "votes").toArrow()
 
     model = fit_label_model(*_kinds_and_votes(patterns), patterns["spans"].to_numpy(), len(KINDS))
-    weights = _fit_logistic(sample["features"].combine_chunks(), model.posterior(*_kinds_and_votes(sample)), penalty)
-    names = (labeler.__name__ for labeler in LABELERS)
-    return SpanClassifier(weights, dict(zip(names, model.accuracies.tolist(), strict=True)))
+    return SpanClassifier(
+        kind_odds=dict(zip(KINDS, log_odds(model.base_rates).tolist(), strict=True)),
+        vote_odds=tuple(log_odds(model.accuracies).tolist()),
+        weights=_fit_correction(sample, model, penalty),
+        reliabilities=dict(zip((labeler.__name__ for labeler in LABELERS), model.accuracies.tolist(), strict=True)),
+    )
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
@@ -97,8 +111,7 @@ def redact_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFra
 
 
 def _examples(text: str) -> list[tuple]:
-    voted = ((candidate, votes_on(candidate)) for candidate in candidates(text))
-    return [(KINDS.index(candidate.kind), votes, features_of(candidate, votes)) for candidate, votes in voted]
+    return [(KINDS.index(span.kind), votes_on(span), features_of(span)) for span in candidates(text)]
 
 
 def _balanced_sample(examples: DataFrame, patterns: DataFrame, per_pattern: int, bound: int) -> DataFrame:
@@ -116,14 +129,23 @@ def _kinds_and_votes(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return examples["kind"].to_numpy(), as_matrix(examples["votes"], len(LABELERS))
 
 
-def _fit_logistic(features: pa.ListArray, soft_labels: np.ndarray, penalty: float) -> dict[str, float]:
-    """Logistic regression on lists of feature names, against the probability that each row is positive."""
+def _fit_correction(examples: pa.Table, model: LabelModel, penalty: float) -> dict[str, float]:
+    """Logistic weights by feature, on top of the model's log odds and against its soft labels.
+
+    Each example is shown once for each of its votes, with that vote hidden. The features thus learn to stand
+    in for a labeler that abstains, as a gazetteer does on an unknown name.
+    """
+    kinds, votes = _kinds_and_votes(examples)
+    shown, hidden = np.nonzero(votes)
+    soft_labels = model.posterior(kinds, votes)[shown]
+    starts = model.log_odds(kinds, votes)[shown] - votes[shown, hidden] * log_odds(model.accuracies)[hidden]
+    features = examples["features"].combine_chunks().take(shown)
     encoded = pc.list_flatten(features).dictionary_encode()
     rows, columns, names = pc.list_parent_indices(features).to_numpy(), encoded.indices.to_numpy(), encoded.dictionary
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = np.bincount(rows, weights[columns], len(soft_labels))
-        surplus = sigmoid(margins) - soft_labels
-        return (np.logaddexp(0, margins) - soft_labels * margins).sum(), np.bincount(columns, surplus[rows], len(names))
+        margins = starts + np.bincount(rows, weights[columns], len(shown))
+        slopes = sigmoid(margins) - soft_labels
+        return (np.logaddexp(0, margins) - soft_labels * margins).sum(), np.bincount(columns, slopes[rows], len(names))
 
     return dict(zip(names.to_pylist(), minimize(loss, len(names), penalty=penalty).tolist(), strict=True))

@@ -104,10 +104,10 @@ def _lead_in(name: str) -> int:
 
 
 def strict_format(span: Candidate) -> int:
-    # A short password may look like anything, so only its context can tell.
-    if span.kind not in _STRICT_FORMATS or (span.kind == "secret" and len(span.text) < 16):
+    # A short password may look like anything, and a key like a checksum, so only their context can tell.
+    if span.kind not in _STRICT_FORMATS or (span.kind == "secret" and (len(span.text) < 16 or counter_cue_word(span))):
         return ABSTAIN
-    return YES if _STRICT_FORMATS[span.kind].fullmatch(span.text) else NO
+    return YES if _STRICT_FORMATS[span.kind].fullmatch(span.text) and valid_number(span) != NO else NO
 
 
 def valid_number(span: Candidate) -> int:
@@ -131,7 +131,7 @@ def known_surname(span: Candidate) -> int:
 
 
 def known_beginning(span: Candidate) -> int:
-    if span.text.startswith(_KNOWN_BEGINNINGS.get(span.kind, ())):
+    if span.text.startswith(_KNOWN_BEGINNINGS.get(span.kind, ())) and valid_number(span) != NO:
         return YES
     return NO if span.kind == "secret" and span.text == digits_of(span.text) else ABSTAIN
 
@@ -165,12 +165,11 @@ def votes_on(span: Candidate) -> list[int]:
     return [labeler(span) for labeler in LABELERS]
 
 
-def features_of(span: Candidate, votes: list[int]) -> list[str]:
-    """What the classifier sees: the votes, and the shape, length and preceding word that no labeler knows."""
+def features_of(span: Candidate) -> list[str]:
+    """What the classifier sees beside the votes: the shape, length and preceding word that no labeler knows."""
     shape = re.sub(r"\d+", "9", re.sub(r"[^\W\d_]+", "a", span.text))
-    own = ("", f"shape {shape[:12]}", f"length {len(span.text).bit_length()}", f"after {span.words_before[-1:]}")
-    cast = (f"{labeler.__name__} {vote}" for labeler, vote in zip(LABELERS, votes, strict=True) if vote)
-    return [*(f"{span.kind} {feature}" for feature in own), *cast]
+    own = (f"shape {shape[:12]}", f"length {len(span.text).bit_length()}", f"after {span.words_before[-1:]}")
+    return [f"{span.kind} {feature}" for feature in own]
 
 
 def _is_iban(text: str) -> bool:

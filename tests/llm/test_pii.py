@@ -1,7 +1,9 @@
 """Certain and learned spans. Every name, number, address and key here is made up for the tests."""
 
 import hashlib
+import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,9 +88,9 @@ def test_very_long_runs_are_read_to_their_end(classifier, piece):
     assert classifier.spans(text)[-1] == ("email", len(text) - 15, len(text), True)
 
 
-def test_a_corpus_without_candidates_leaves_the_certain_spans(spark):
+def test_a_corpus_without_candidates_leaves_the_certain_spans_and_the_votes(spark):
     untrained = train_span_classifier(documents(spark, [None, "nothing here"]))
-    assert untrained.redacted("John Smith, 192.0.2.1") == "John Smith, [IP]"
+    assert untrained.redacted("John Smith, North Pole, 192.0.2.1") == "[NAME], North Pole, [IP]"
 
 
 def test_a_common_vote_pattern_does_not_crowd_a_rare_one_out_of_training(spark):
@@ -111,3 +113,60 @@ def test_the_report_keeps_every_certain_span_and_adds_the_secrets(spark, sample_
         assert digest == hashlib.sha256(",".join(certain).encode()).hexdigest()
         assert set(certain) <= set(spans.split(",")) and spans.count("secret") >= text.count('token = "')
         assert not spans or re.search("[0-9@]", text)
+
+
+@pytest.fixture(scope="module")
+def sample_classifier(spark, data_dir):
+    """Trained on a corpus that holds no person's name at all."""
+    return train_span_classifier(queries.read_table(spark, str(data_dir / "sf0.1"), "documents"))
+
+
+def test_clear_votes_stand_for_a_kind_that_the_corpus_never_showed(sample_classifier):
+    texts = ("Dear John Smith", "Dr Maria Garcia", "My name is Anna Weber", "see 4111111111111112")
+    expected = ["Dear [NAME]", "Dr [NAME]", "My name is [NAME]", "see 4111111111111112"]
+    assert list(map(sample_classifier.redacted, texts)) == expected
+
+
+def planted(draw):
+    """For each kind, a phrase with such data and a harmless one that looks alike."""
+
+    def digits(count):
+        return "".join(draw.choices("123456789", k=count))
+
+    card, key = "4" + digits(14), f"{draw.getrandbits(160):040x}"
+    valid, invalid = (next(card + last for last in "0123456789" if luhn(card + last) == ok) for ok in (True, False))
+    person = f"{draw.choice(['Anna', 'John', 'Priya'])} {draw.choice(['Weber', 'Lee', 'Okonkwo'])}"
+    account = digits(18)
+    return {
+        "email": (f"mail u{digits(3)} [at] example [dot] org", f"see you@{draw.choice(VOCABULARY)}"),
+        "ip": (f"from 192.0.2.{digits(2)}", f"version 300.{digits(1)}.2.1"),
+        "card": (f"paid with {valid}", f"number {invalid}"),
+        "phone": (f"call 555-010-{digits(4)}", f"order {digits(4)} {digits(3)} {digits(4)}"),
+        "ssn": (f"ssn 1{digits(2)}-{digits(2)}-{digits(4)}", f"part 9{digits(2)}-00-{digits(4)}"),
+        "iban": (f"iban DE{98 - int(account + '131400') % 97:02d}{account}", f"code DE00ABCD{digits(8)}"),
+        "secret": (f"token: {key}", f"commit {key}"),
+        "name": (f"{draw.choice(['signed', 'dear', 'met'])} {person}", f"in {prose(draw.random(), 2).title()}"),
+        "address": (f"lives at {digits(2)} Maple Street", "the 0 Zero Way"),
+    }
+
+
+def recall_and_precision(classifier, rounds=200):
+    draw, caught, wrong = random.Random(0), Counter(), Counter()
+    for seed in range(rounds):
+        for kind, phrases in planted(draw).items():
+            for counts, phrase in zip((caught, wrong), phrases, strict=True):
+                spans = classifier.spans(f"{prose(seed, 5)} {phrase} {prose(-seed, 5).lower()}")
+                counts[kind] += any(span.kind == kind for span in spans)
+    return {kind: (hits / rounds, hits / max(hits + wrong[kind], 1)) for kind, hits in caught.items()}
+
+
+def test_planted_data_of_every_kind_is_found_and_its_lookalikes_are_not(sample_classifier):
+    figures = recall_and_precision(sample_classifier)
+    assert {kind: pair for kind, pair in figures.items() if min(pair) < 0.9} == {}
+
+
+def test_the_reports_added_spans_equal_a_plain_loop(spark, sample_corpus):
+    docs = queries.read_table(spark, sample_corpus, "documents")
+    spans = map(train_span_classifier(docs).spans, by_id(docs, "text"))
+    expected = [",".join("{}:{}:{}".format(*span) for span in own) for own in spans]
+    assert by_id(queries.personal_data_spans(spark, sample_corpus), "spans") == expected
