@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import evaluate_once, free_name, or_zero
+from stallkeeper.functions.columns import evaluate_once, free_name, let, or_zero
 from stallkeeper.functions.documents import record
-from stallkeeper.llm.documents import ascii_lower, attach, let, whole_text, with_fields
+from stallkeeper.llm.documents import ascii_lower, attach, whole_text, with_fields
 from stallkeeper.llm.learning.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from stallkeeper.llm.learning.samples import at_most
 from stallkeeper.session import materialize
@@ -24,6 +24,8 @@ SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A suffix's block rate is pulled towards the overall rate with the weight of this many URLs.
 _PRIOR_URLS = 20
+# Statistics are kept once without each fold of hosts, for training, and once without none.
+_FOLDS, _NO_FOLD = 5, -1
 
 
 @dataclass(frozen=True)
@@ -73,13 +75,17 @@ def match_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 def label_urls(pages: DataFrame, rules: Sequence[UrlRule], spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
     """Training labels (`url`, `verdict`) for a crawl that has none from people.
 
-    A URL is blocked if its host has one of `spam_words`, and otherwise allowed if a rule allows it.
-    The trees never see those words, so they must learn what such URLs look like. Block rules give no
-    labels: they also fence off harmless sections, and the trees would learn to block their likes.
+    A URL is blocked if its host has one of `spam_words`, and otherwise allowed if a rule allows it. Block
+    rules give no labels: they also fence off harmless sections, and the trees would learn to block their likes.
+    A few spam hosts may share a spelling by chance, so each URL is also given with the words of its host all
+    joined by dots, and with the first two joined by a hyphen.
     """
     is_spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(spam_words)))
     verdict = F.when(is_spam, "block").when(F.col("verdict") == "allow", "allow")
-    return match_rules(pages.select("url"), rules).select("url", verdict.alias("verdict")).dropna(subset="verdict")
+    labelled = match_rules(pages.select("url"), rules).withColumn("verdict", verdict).dropna(subset="verdict")
+    dotted = F.translate("host", "-", ".")
+    hosts = (F.col("host"), dotted, F.regexp_replace(dotted, r"\A([^.]*)\.(?=.*\.)", "$1-"))
+    return labelled.select(F.explode(F.array(*(F.replace("url", "host", host) for host in hosts))).alias("url"), "verdict")
 
 
 def train_url_model(
@@ -88,18 +94,24 @@ def train_url_model(
     """Learn from `labelled` rows with a `url` and a `verdict`; those that are neither allowed nor blocked are ignored.
 
     Suffix statistics cover all distinct labelled URLs, and the trees are fitted to up to
-    `max_training_urls` of them. Without any, the model allows everything.
+    `max_training_urls` of them. The trees see a URL with the statistics of the other folds of hosts, so that
+    no label leaks into its own features. Without any label, the model allows everything.
     """
-    blocked = (F.col("verdict") == "block").cast("int").alias("blocked")
-    examples = labelled.where(F.col("verdict").isin("allow", "block")).select(whole_text("url").alias("url"), blocked)
+    url, blocked = whole_text("url"), (F.col("verdict") == "block").cast("int").alias("blocked")
+    fold = F.pmod(F.hash(F.translate(host_of(url), "-", ".")), F.lit(_FOLDS)).alias("fold")
+    examples = labelled.where(F.col("verdict").isin("allow", "block")).select(url.alias("url"), blocked, fold)
     examples = materialize(examples.distinct())
     block_rate = examples.agg(or_zero(F.avg("blocked"))).first()[0]
-    smoothed = (F.sum("blocked") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
-    by_suffix = examples.select(F.explode(F.array(*_suffixes())).alias("suffix"), "blocked").groupBy("suffix")
-    suffixes = materialize(by_suffix.agg(F.array(smoothed, F.log1p(F.count("*"))).alias("statistics")))
 
-    chosen = materialize(at_most(examples, max_training_urls))
-    sample = sorted(_with_features(chosen, "features", suffixes, block_rate).select("features", "blocked").collect())
+    by_fold = examples.select("fold", "blocked", F.explode(F.array(*_suffixes())).alias("suffix")).groupBy("suffix", "fold")
+    counts = by_fold.agg(F.sum("blocked").alias("blocked"), F.count("*").alias("urls"))
+    others = counts.withColumn("fold", F.explode(F.array_remove(F.lit([*range(_FOLDS), _NO_FOLD]), F.col("fold"))))
+    smoothed = (F.sum("blocked") + _PRIOR_URLS * block_rate) / (F.sum("urls") + _PRIOR_URLS)
+    statistics = F.array(smoothed, F.log1p(F.sum("urls"))).alias("statistics")
+    suffixes = materialize(others.groupBy(F.concat_ws(" ", "fold", "suffix").alias("suffix")).agg(statistics))
+
+    chosen = _with_features(materialize(at_most(examples, max_training_urls)), "features", suffixes, block_rate, "fold")
+    sample = sorted(chosen.select("features", "blocked").collect())
     features, labels = np.array([row.features for row in sample]), np.array([row.blocked for row in sample])
     return UrlModel(fit_boosted_trees(features, labels, boosting), suffixes, block_rate)
 
@@ -142,6 +154,7 @@ def lexical_features(url: Column) -> dict[str, Column]:
         "host_entropy": _entropy(host),
         "parameters": count(query, "[^&]+"),
         "query_length": F.length(query),
+        "spam_words": F.size(F.array_intersect(F.split(host, "[^a-z]+"), F.lit(list(SPAM_WORDS)))),
     }
 
 
@@ -172,12 +185,15 @@ def _suffixes() -> list[Column]:
     ]
 
 
-def _with_features(pages: DataFrame, name: str, suffixes: DataFrame, block_rate: float) -> DataFrame:
+def _with_features(
+    pages: DataFrame, name: str, suffixes: DataFrame, block_rate: float, fold: str | None = None
+) -> DataFrame:
     """Add the feature vector as `name`. A suffix that no labelled URL has gets the overall block rate."""
     joined = []
     for suffix in _suffixes():
         joined.append(free_name(pages, "statistics"))
-        pages = attach(pages, suffix, suffixes.withColumnRenamed("statistics", joined[-1]))
+        key = F.concat_ws(" ", fold or F.lit(_NO_FOLD), suffix)
+        pages = attach(pages, key, suffixes.withColumnRenamed("statistics", joined[-1]))
     lexical = F.array(*(feature.cast("double") for feature in lexical_features(whole_text("url")).values()))
     statistics = (F.coalesce(column, F.lit([block_rate, 0.0])) for column in joined)
     return evaluate_once(pages, name, F.concat(lexical, *statistics)).drop(*joined)

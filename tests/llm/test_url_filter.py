@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -17,7 +18,7 @@ from stallkeeper.llm.url_filter import (
     match_rules,
     train_url_model,
 )
-from tests.llm.corpus import VOCABULARY, by_id, frame
+from tests.llm.corpus import VOCABULARY, by_id, frame, margin_by_hand
 from tests.shop import records, values
 
 RULED = {
@@ -90,3 +91,46 @@ def test_on_the_sample_the_trees_block_spam_hosts_only(spark, sample_corpus):
     unruled = values(queries.url_verdicts(spark, sample_corpus).where("rule IS NULL"), "host", "verdict")
     assert all((verdict == "block") == any(word in host for word in SPAM_WORDS) for host, verdict in unruled)
     assert {verdict for _, verdict in unruled} == {"allow", "block"}
+
+
+def test_of_equally_long_rules_the_first_wins(spark):
+    rules = [UrlRule("block", "a.test", "/"), UrlRule("allow", "test", "/x/")]
+    verdicts = (values(match_rules(pages(spark, ["http://a.test/x/"]), order), "verdict") for order in (rules, rules[::-1]))
+    assert list(verdicts) == [["block"], ["allow"]]
+
+
+def test_a_suffix_that_only_one_host_has_does_not_give_its_label_away(spark):
+    draw = random.Random(1)
+    hosts = [("".join(draw.sample("bcdefgijklmnoqruvwyz", 6)), draw.choice(["allow", "block"])) for _ in range(60)]
+    examples = [(f"http://a.{suffix}/{page}", verdict) for suffix, verdict in hosts for page in "ABCDEFGH"]
+    model = train_url_model(frame(spark, "url string, verdict string", examples))
+    host_suffix_rate = len(lexical_features(F.col("url")))
+    assert f"feature={host_suffix_rate}," not in repr(model.trees)
+
+
+def plain_features(url, statistics):
+    host, path, query = re.search(r"://([^/?#]*)([^?#]*)\??([^#]*)", url).groups()
+
+    def entropy(text):
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    lengths = (len(part) for part in (url, host, path, host.split("."), re.findall("[^/]+", path)))
+    digits = (sum(map(str.isdigit, text)) / len(text) for text in (url, host))
+    spelling = (host.count("-"), url.count("%"), *digits, entropy(url), entropy(host))
+    spam = len(set(re.findall("[a-z]+", host)) & set(SPAM_WORDS))
+    extension = "".join(re.findall(r"\.(\w{1,8})$", path))
+    suffixes = (*statistics(f"-1 host {host.split('.')[-1]}"), *statistics(f"-1 file {extension}"))
+    return [*lengths, *spelling, len(re.findall("[^&]+", query)), len(query), spam, *suffixes]
+
+
+def test_the_sample_model_ignores_hyphens_and_the_report_equals_a_plain_loop(spark, sample_corpus):
+    crawl = queries.read_table(spark, sample_corpus, "pages")
+    model = train_url_model(label_urls(crawl, queries.URL_RULES))
+    unseen = pages(spark, ["https://www.uni-town.test/", "http://casino.test/poker"])
+    assert by_id(judge_urls(unseen, [], model), "verdict", key="page_id") == ["allow", "block"]
+
+    known = dict(values(model.suffixes))
+    urls = by_id(crawl, "url", key="page_id")
+    features = (plain_features(url, lambda suffix: known.get(suffix, [model.block_rate, 0])) for url in urls)
+    expected = [1 / (1 + math.exp(-margin_by_hand(model.trees, vector))) for vector in features]
+    assert by_id(queries.url_verdicts(spark, sample_corpus), "block_score", key="page_id") == pytest.approx(expected)
