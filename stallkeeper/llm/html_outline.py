@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -14,6 +15,7 @@ _BLOCKS = _PROSE | frozenset(
     """address article aside caption center dd details dialog div dl dt fieldset figcaption figure footer form header
     hgroup hr legend li main menu nav ol section summary table tbody td tfoot th thead tr ul""".split()
 )
+_LISTS, _ITEMS = frozenset("dl ol table ul".split()), frozenset("dd dt li tbody td tfoot th thead tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 _FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
@@ -24,23 +26,33 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
     "tr": ({"tr"}, {"table"}),
 }
-# Words in a class, id or role that mark menus, page frames, notices, adverts and reader comments.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related
-    share sidebar social sponsor sponsored subscribe""".split()
+# Words in a class, id or role that mark notices, adverts, teasers and reader comments.
+_FOREIGN_NAMES = frozenset(
+    """ad ads advert advertisement adverts comment comments consent cookie cookies newsletter notice popup promo related
+    share social sponsor sponsored subscribe""".split()
+)
+# Words that mark menus and page frames. A layout may also use them, or a form, to wrap the article itself.
+_FRAME_NAMES = frozenset(
+    """banner breadcrumb breadcrumbs complementary contentinfo footer form header masthead menu nav navbar navigation
+    sidebar""".split()
+)
+# Words that only tell where or what shape a part is. Beside any other word, as in "market-share", a name marks nothing.
+_QUALIFIERS = frozenset(
+    """area bar block bottom box buttons container left links list main page posts primary right section site slot top
+    widget wrapper""".split()
 )
-# A class that starts with one of these describes an element without naming its part, as in "has-sidebar".
-_QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 # An element is a list of links if it has this many, and no word outside them and its subheadings.
 _FEWEST_LISTED_LINKS = 3
 _SUBHEADINGS = _HEADINGS - {"h1"}
+# A slot is a part beside the story with no prose and at most so many characters, such as an advert or a footer.
+_LONGEST_SLOT = 300
 
 _BLOCK = pa.struct([("text", pa.string()), ("in_article", pa.bool_()), ("is_furniture", pa.bool_())])
 # A subtree holds the blocks from `first` up to `end`. It `may_be_content` if it is prose, lies in or around an
-# article, or is known by its place alone.
+# article, or is known by its place alone. Its `part` is one of these if authors write such elements, or else null.
+TEXT, SUBHEADING = 0, 1
 _SUBTREE = pa.struct(
-    [("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("may_be_content", pa.bool_())]
+    {"hash": pa.int64(), "first": pa.int32(), "end": pa.int32(), "may_be_content": pa.bool_(), "part": pa.int8()}
 )
 OUTLINE = pa.struct([("blocks", pa.list_(_BLOCK)), ("subtrees", pa.list_(_SUBTREE))])
 
@@ -49,14 +61,15 @@ def outline(html: str) -> dict:
     """The `OUTLINE` of a page: its visible blocks in order, and the block elements that hold any.
 
     A subtree's hash covers its tags and texts but no attributes, which often vary from page to page.
-    A list of links outside an article is given once more, with a hash of its place: the tags and
-    class names that lead to it. That recurs even if the links, as under "latest posts", never do.
+    A list of links outside an article, and a slot beside the element that holds the title and its paragraphs,
+    are given once more with a hash of their place: the tags and class names that lead to them. That recurs even
+    if their text, as under "latest posts", never does. An item of a list or a table counts only with the whole.
     Unclosed and stray tags are tolerated, and the time taken is linear at any depth of nesting.
     """
     reader = _OutlineReader()
     reader.feed(html)
     reader.close()
-    return {"blocks": reader.blocks, "subtrees": reader.subtrees}
+    return {"blocks": reader.blocks_with_furniture(), "subtrees": reader.subtrees + reader.slots_beside_story()}
 
 
 @dataclass
@@ -67,7 +80,7 @@ class _Element:
     links_before: int = 0
     first_block: int = 0
     in_article: bool = False
-    in_furniture: bool = False
+    marks: frozenset[str] = frozenset()
     in_title_area: bool = False
     in_link: bool = False
     is_unseen: bool = False
@@ -83,7 +96,35 @@ class _OutlineReader(HTMLParser):
         self._pieces: list[str] = []
         self._last_article_block = -1
         self._last_worded_block = -1
+        self._last_block_of: dict[str, int] = {}
         self._links = 0
+        self._characters_before = [0]
+        self._marked: list[tuple[int, int, bool]] = []
+        self._slots: list[tuple] = []
+        self._story: tuple[int, int] | None = None
+
+    def blocks_with_furniture(self) -> list[tuple]:
+        """Tell of each block whether the markup declares it as furniture.
+
+        A frame that holds an article and most of the page's other text is only a wrapper.
+        """
+
+        def covered(ranges: list[tuple[int, int]]) -> list[bool]:
+            changes = [0] * (len(self.blocks) + 1)
+            for first, end in ranges:
+                changes[first] += 1
+                changes[end] -= 1
+            return [depth > 0 for depth in accumulate(changes[:-1])]
+
+        certain = [(first, end) for first, end, may_wrap in self._marked if not may_wrap]
+        sizes = (len(text) * (not gone) for (text, _), gone in zip(self.blocks, covered(certain), strict=True))
+        before = [0, *accumulate(sizes)]
+        small = [(first, end) for first, end, _ in self._marked if 2 * (before[end] - before[first]) <= before[-1]]
+        return [(*block, gone) for block, gone in zip(self.blocks, covered(certain + small), strict=True)]
+
+    def slots_beside_story(self) -> list[tuple]:
+        first, end = self._story or (0, len(self.blocks))
+        return [slot for slot in self._slots if slot[2] <= first or slot[1] >= end]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -116,17 +157,17 @@ class _OutlineReader(HTMLParser):
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent, is_block, names = self._open[-1], tag in _BLOCKS, _names(attributes)
         is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        parts = set() if is_article else (_FURNITURE & {tag}) | (_FURNITURE_NAMES & names)
+        parts = frozenset() if is_article else (_FURNITURE & {tag}).union(*map(_furniture_words, names))
         # An article's own header holds its title, beside bylines and buttons.
         is_title_area = parent.in_article and parts == {"header"}
         return _Element(
             tag,
             digest=xxhash.xxh64(tag) if is_block else parent.digest,
-            place=xxhash.xxh64_intdigest(" ".join([tag, *sorted(names)]), parent.place) if is_block else parent.place,
+            place=xxhash.xxh64_intdigest(" ".join([tag, *names]), parent.place) if is_block else parent.place,
             links_before=self._links,
             first_block=len(self.blocks),
             in_article=parent.in_article or is_article,
-            in_furniture=parent.in_furniture or (bool(parts) and not is_title_area),
+            marks=frozenset() if is_title_area else parts,
             in_title_area=(parent.in_title_area or is_title_area) and tag not in _HEADINGS,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             is_unseen=parent.is_unseen or tag in _UNSEEN or "hidden" in attributes or (bool(parts) and not is_block),
@@ -157,10 +198,34 @@ class _OutlineReader(HTMLParser):
         digest, held = element.digest.digest(), (element.first_block, len(self.blocks))
         self._open[-1].digest.update(digest)
         touches_article = self._last_article_block >= element.first_block
-        self.subtrees.append((int.from_bytes(digest, signed=True), *held, touches_article or element.tag in _PROSE))
-        has_own_words = self._last_worded_block >= element.first_block
+        has_own_words, tag = self._last_worded_block >= element.first_block, element.tag
+        if not (tag in _ITEMS and has_own_words):
+            is_text = tag in _PROSE or (tag in _LISTS and has_own_words)
+            part = SUBHEADING if tag in _SUBHEADINGS else TEXT if is_text else None
+            self.subtrees.append((int.from_bytes(digest, signed=True), *held, touches_article or tag in _PROSE, part))
+        if element.marks:
+            may_wrap = touches_article and element.marks <= _FRAME_NAMES and (tag == "form" or tag not in _FURNITURE)
+            self._marked.append((*held, may_wrap and not element.in_article))
+
+        self._last_block_of[tag] = len(self.blocks) - 1
+        prose = {name for name in _PROSE if self._last_block_of.get(name, -1) >= element.first_block}
+        by_place = (element.place - 2**63, *held, True, None)
         if self._links - element.links_before >= _FEWEST_LISTED_LINKS and not (has_own_words or touches_article):
-            self.subtrees.append((element.place - 2**63, *held, True))
+            self.subtrees.append(by_place)
+        elif not (prose or touches_article):
+            if self._characters_before[-1] - self._characters_before[element.first_block] <= _LONGEST_SLOT:
+                self._slots.append(by_place)
+            else:
+                self._forget_slots_from(element.first_block)
+        elif self._story is None and prose >= {"h1", "p"}:
+            self._story = held
+        elif self._story is None or element.first_block > self._story[0]:
+            self._forget_slots_from(element.first_block)
+
+    def _forget_slots_from(self, first_block: int) -> None:
+        """The short parts of a long text, or of one with prose, are no slots."""
+        while self._slots and self._slots[-1][1] >= first_block:
+            self._slots.pop()
 
     def _end_block(self) -> None:
         text, self._pieces = " ".join("".join(self._pieces).split()), []
@@ -170,10 +235,19 @@ class _OutlineReader(HTMLParser):
         element.digest.update(f"{text}\n")
         if element.in_article:
             self._last_article_block = len(self.blocks)
-        self.blocks.append((text, element.in_article, element.in_furniture or element.in_title_area))
+        if element.in_title_area:
+            self._marked.append((len(self.blocks), len(self.blocks) + 1, False))
+        self.blocks.append((text, element.in_article))
+        self._characters_before.append(self._characters_before[-1] + len(text))
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    """The words in an element's class, id and role."""
+def _names(attributes: dict[str, str | None]) -> list[str]:
+    """An element's classes, id and role, without the numbers that they end in."""
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).lower().split()
-    return {word for name in names if not name.startswith(_QUALIFIERS) for word in re.split(r"[-_]|\d+$", name)}
+    return sorted({name.rstrip("0123456789") for name in names})
+
+
+def _furniture_words(name: str) -> set[str]:
+    """The words of a name that mark furniture, if the whole name does."""
+    words = set(re.findall("[^-_]+", name)) - _QUALIFIERS
+    return words if words <= _FOREIGN_NAMES | _FRAME_NAMES else set()

@@ -1,14 +1,15 @@
 """Extracting the main text of web pages by removing each site's template (Gibson, Punera and Tomkins 2005)."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import free_name
+from stallkeeper.functions.columns import free_name, is_true, let
 from stallkeeper.functions.documents import record
-from stallkeeper.llm.documents import attach, let, per_row, store_compressed, whole_text, with_fields
-from stallkeeper.llm.html_outline import OUTLINE, outline
+from stallkeeper.llm.documents import attach, per_row, store_compressed, whole_text, with_fields
+from stallkeeper.llm.html_outline import OUTLINE, SUBHEADING, outline
 from stallkeeper.llm.url_filter import host_of
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.session import materialize, scratch_path
@@ -37,10 +38,10 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     """Replace the `html` of `pages` by their main `text`, and add `n_template_blocks`.
 
     Element subtrees are hashed and counted per host of the `url`, and those that recur are deleted,
-    as are lists of changing links that recur in one place; `n_template_blocks` counts the blocks of
-    text that they held. Of what remains, blocks go that the markup declares as menus, frames, adverts,
-    forms or comments, because these may differ on every page. If an article is marked, only its
-    blocks stay. Blocks are joined by line breaks.
+    as are lists of changing links and short slots that recur in one place; `n_template_blocks` counts the
+    blocks of text that they held. Recurring prose amid a page's own text stays. Of what remains, blocks go
+    that the markup declares as menus, frames, adverts, forms or comments, because these may differ on every
+    page. If an article is marked, only its blocks stay. Blocks are joined by line breaks.
 
     Pages with the same content count once, so copies do not turn an article into a template. A page
     without a host has no template. Null, empty or textless HTML gives an empty text.
@@ -118,22 +119,41 @@ def _hashes_by(key: str, subtrees: DataFrame, name: str) -> DataFrame:
 
 
 def _without_template(page: Column, template: Column) -> Column:
-    """The blocks of a page that lie in no subtree of the template."""
+    """The blocks of a page that lie in no subtree of the template.
+
+    Authors repeat headings and stock phrases. So recurring prose stays if it stands amid the page's own text,
+    and a subheading also if it opens that text.
+    """
+    blocks = page["blocks"]
 
     def is_template(subtree: Column) -> Column:
         return F.array_contains(template, F.xxhash64(subtree["hash"], subtree["may_be_content"]))
 
-    def numbers_in(subtree: Column) -> Column:
-        return F.sequence(subtree["first"], subtree["end"] - 1)
+    def numbers_outside(subtrees: Column) -> Column:
+        deleted = F.flatten(F.transform(subtrees, lambda subtree: F.sequence(subtree["first"], subtree["end"] - 1)))
+        return F.array_except(F.transform(blocks, lambda _, number: number), deleted)
+
+    def stands_amid(subtree: Column, own: Column) -> Column:
+        first, last = F.get(own, 0), F.try_element_at(own, F.lit(-1))
+        opens = (subtree["part"] == SUBHEADING) & (subtree["end"] == first)
+        return is_true(opens | (subtree["part"].isNotNull() & (subtree["first"] > first) & (subtree["end"] <= last)))
+
+    def remaining(recurring: Column) -> Column:
+        own_numbers = _main_part(numbers_outside(recurring), lambda number: blocks[number])
+        return let(own_numbers, lambda own: numbers_outside(F.filter(recurring, lambda one: ~stands_amid(one, own))))
 
-    deleted = F.flatten(F.transform(F.filter(page["subtrees"], is_template), numbers_in))
-    remaining = F.array_except(F.transform(page["blocks"], lambda _, number: number), deleted)
-    return F.transform(remaining, lambda number: page["blocks"][number])
+    return F.transform(let(F.filter(page["subtrees"], is_template), remaining), lambda number: blocks[number])
 
 
 def _main_text(blocks: Column) -> Column:
-    def joined(wanted: Column) -> Column:
-        article = F.filter(wanted, lambda block: block["in_article"])
-        return F.array_join(F.when(F.size(article) > 0, article).otherwise(wanted)["text"], "\n")
+    return F.array_join(_main_part(blocks, lambda block: block)["text"], "\n")
+
+
+def _main_part(items: Column, block_of: Callable[[Column], Column]) -> Column:
+    """The `items` whose blocks are no furniture. If some of these lie in an article, only those."""
+
+    def preferring_article(wanted: Column) -> Column:
+        article = F.filter(wanted, lambda item: block_of(item)["in_article"])
+        return F.when(F.size(article) > 0, article).otherwise(wanted)
 
-    return let(F.filter(blocks, lambda block: ~block["is_furniture"]), joined)
+    return let(F.filter(items, lambda item: ~block_of(item)["is_furniture"]), preferring_article)

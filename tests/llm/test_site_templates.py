@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +23,11 @@ SINGLE_PAGES = {
     "<div class='cookie-notice'>c</div><div class='has-sidebar'>kept</div><div id=comments><article>r": "kept",
     "<p>teaser</p><article><header><h1>Title</h1>by someone</header><p>a <span class=ad>x</span>b": "Title\na b",
     "<p>shown<span hidden>not</span></p><svg><text>no</text></svg><p>too": "shown\ntoo",
+    "<div class='page sidebar-left'><article><p>Story.</article><div class=sidebar>Side matter": "Story.",
+    "<form><div class=sticky-header><nav>Home</nav><article><p>Story.": "Story.",
+    "<div class=sidebar><article>Teaser</article></div><p>The longer story.": "The longer story.",
+    "<article><section id=related-work><p>Work</section><h2 id=market-share>Share</h2><p class=share-bar>x": "Work\nShare",
+    "<p>See the <a class=related-link>annual report</a> now.": "See the annual report now.",
     "<div>x" * 20_000: "\n".join("x" * 20_000),
 }
 
@@ -93,11 +99,61 @@ def test_copies_and_often_quoted_lines_are_no_template(spark):
     assert found == [("The same story.", 0)] * 30 + [(f"Story {n}." + "\nA saying." * (n < 6), 1) for n in range(12)]
 
 
-def test_every_sample_page_gives_exactly_its_article(spark, data_dir):
-    def article_of(page):
-        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
+def test_recurring_items_headings_and_phrases_amid_a_pages_own_text_stay(spark):
+    def recipe(n):
+        return f"<h1>Dish {n}</h1><ul><li>{n} eggs{'<li>1 tsp salt' * (n < 4)}</ul>"
 
-    pages = pq.read_table(data_dir / "sf0.1" / "pages.parquet").sort_by("page_id")["html"].to_pylist()
-    extracted = queries.page_main_text(spark, str(data_dir / "sf0.1"))
-    assert by_id(extracted, "text", "n_chars", key="page_id") == [(text, len(text)) for text in map(article_of, pages)]
+    def article(n):
+        return f"<article><h2>Ingredients</h2><p>{n} eggs.<p>Stir.<div>Advert</div><p>Bake {n} min.<p>Follow us!"
+
+    pages = [*(("https://a.test/", recipe(n)) for n in range(400)), *(("https://b.test/", article(n)) for n in range(4))]
+    assert extract(spark, pages) == [
+        *((f"Dish {n}\n{n} eggs" + "\n1 tsp salt" * (n < 4), 0) for n in range(400)),
+        *((f"Ingredients\n{n} eggs.\nStir.\nBake {n} min.", 2) for n in range(4)),
+    ]
+
+
+def test_short_slots_beside_the_story_go_but_not_the_parts_of_a_long_text(spark):
+    def page(n):
+        more = f"<div><div>{'Long ' * 70}{n}</div><div>Short {n}</div></div>"
+        return f"<div>Offer {n}</div><div><h1>Title {n}</h1><p>Lead {n}</p><div>Caption {n}</div></div>{more}"
+
+    expected = [(f"Title {n}\nLead {n}\nCaption {n}\n{'Long ' * 70}{n}\nShort {n}", 1) for n in range(5)]
+    assert extract(spark, [("https://site.test/", page(n)) for n in range(5)]) == expected
+
+
+def plain_text(markup):
+    blocks = re.split("</?(?:p|h1|div|li)>", markup)
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
+
+
+def inside(tag, page):
+    return re.search(f"(?s)<{tag}[^>]*>(.*?)</{tag}>", page)[1]
+
+
+@pytest.fixture(scope="module")
+def sample_pages(data_dir):
+    pages = pq.read_table(data_dir / "sf0.1" / "pages.parquet").sort_by("page_id")
+    return list(zip(pages["url"].to_pylist(), pages["html"].to_pylist(), strict=True))
+
+
+def test_every_sample_page_gives_exactly_its_article(spark, data_dir, sample_pages):
+    extracted = by_id(queries.page_main_text(spark, str(data_dir / "sf0.1")), "text", "n_chars", key="page_id")
+    assert extracted == [(text := plain_text(inside("article", page)), len(text)) for _, page in sample_pages]
+
+
+def test_templates_alone_give_the_sample_articles_when_no_markup_tells(spark, sample_pages):
+    neutral = [(url, re.sub("<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page)) for url, page in sample_pages]
+    articles = [plain_text(inside("article", page)) for _, page in sample_pages]
+    found = [text for text, _ in extract(spark, neutral + [(None, page) for _, page in neutral])]
+    assert found[: len(articles)] == articles
+    assert not any(map(str.__eq__, found[len(articles) :], articles))
+
+
+def test_equal_subtrees_go_exactly_where_a_plain_count_finds_them_on_four_articles_of_a_host(spark, sample_pages):
+    parts = [(url.split("/")[2], inside("div", page), inside("article", page)) for url, page in sample_pages]
+    different = {(host, plain_text(advert), plain_text(story)) for host, advert, story in parts}
+    counts = Counter(seen[:2] for seen in different)
+    expected = [int(counts[host, plain_text(advert)] >= 4) for host, advert, _ in parts]
+    found = extract(spark, [(f"https://{host}/", f"<div>{advert}</div>{story}") for host, advert, story in parts])
+    assert [deleted for _, deleted in found] == expected and sum(expected) > 100
