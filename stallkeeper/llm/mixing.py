@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import evaluate_once, or_zero
+from stallkeeper.functions.columns import evaluate_once, let, or_zero
 from stallkeeper.functions.documents import record
-from stallkeeper.llm.documents import attach, document_key, let, whole_text
+from stallkeeper.llm.documents import attach, document_key, whole_text
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import Position, scan
 from stallkeeper.session import materialize, scratch_path, scratch_scope
@@ -58,7 +58,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     Null is a source like any other. A source without a positive weight gives nothing, and one listed
     twice has the sum. A document without words gets no copies. Repeated rows are rounded together,
-    as one document of their combined size.
+    as one document of their combined size. Documents of equal size have equal chances, which hashes of
+    the seed, their ids and their texts settle.
     """
     return attach(docs, F.struct(document_key(), _source_key()), _plan(docs, weights, mix))
 

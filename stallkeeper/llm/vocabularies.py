@@ -1,4 +1,7 @@
-"""Ready-made tokenizers, reduced to what attribution needs: where each token starts and ends."""
+"""Ready-made tokenizers, reduced to what attribution needs: where each token starts and ends.
+
+Each loader imports its own library, so only that of the vocabulary in use has to be installed.
+"""
 
 import base64
 import os
@@ -6,9 +9,6 @@ from collections.abc import Callable
 
 import numpy as np
 import regex
-import sentencepiece
-import tiktoken
-import tokenizers
 from pyspark.sql import SparkSession
 
 from stallkeeper.sources import filesystem
@@ -50,6 +50,8 @@ def load_vocabulary(spark: SparkSession, path: str) -> SpanEncoder:
 
 
 def _load_ranks(content: bytes) -> SpanEncoder:
+    import tiktoken
+
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("words", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
@@ -74,6 +76,8 @@ def _load_ranks(content: bytes) -> SpanEncoder:
 
 
 def _load_tokenizer(content: bytes) -> SpanEncoder:
+    import tokenizers
+
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -82,6 +86,8 @@ def _load_tokenizer(content: bytes) -> SpanEncoder:
 
 
 def _load_pieces(content: bytes) -> SpanEncoder:
+    import sentencepiece
+
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda text: _as_arrays(processor.encode_as_offset_mapping(text)["offsets"])
 

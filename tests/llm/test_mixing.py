@@ -1,5 +1,9 @@
 """Targets follow the weights, and rounding meets them without favouring any document."""
 
+import math
+from collections import Counter
+from itertools import cycle
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +75,20 @@ def test_the_sample_mix_misses_no_target_by_more_than_half_a_document(spark, sam
     assert all(abs(row["taken"] - row["target"]) <= row["longest"] / 2 for row in sources)
     assert sum(row["target"] for row in sources) == pytest.approx(sum(values(planned, "size")))
     assert planned.where("taken > 3 * size").isEmpty()
+
+
+def test_the_sample_mix_rounds_the_rates_that_a_plain_loop_finds(spark, sample_corpus):
+    docs = by_id(queries.read_table(spark, sample_corpus, "documents"), "source", "text")
+    words, sizes = [len(text.encode().split()) for _, text in docs], Counter()
+    for (source, _), size in zip(docs, words, strict=True):
+        sizes[source] += size
+    weights, targets = dict(zip(sorted(sizes), cycle((5, 2, 1)))), {}
+    while len(targets) < len(sizes):
+        per_weight = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = [source for source, weight in weights.items() if weight * per_weight > 3 * sizes[source]]
+        targets |= {name: min(weights.pop(name) * per_weight, 3 * sizes[name]) for name in full or list(weights)}
+
+    found = by_id(queries.source_mix(spark, sample_corpus), "size", "source_size", "target", "taken")
+    for (source, _), size, (*figures, taken) in zip(docs, words, found, strict=True):
+        assert figures == [size, sizes[source], pytest.approx(targets[source])]
+        assert taken in [size * whole(targets[source] / sizes[source]) for whole in (math.floor, math.ceil)]
