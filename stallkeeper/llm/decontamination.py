@@ -1,6 +1,6 @@
 """Finding and removing training documents that hold passages of a benchmark. DataFrame functions only."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import or_zero
@@ -23,7 +23,8 @@ def measure_contamination(
     they are at least `hit_percent` of the document.
 
     A null or empty document is clean, and such an item has no window. Items that share an id count
-    as one. An item without an id hits words but is not listed.
+    as one. An item without an id hits words but is not listed. A row that is stored several times
+    gets the same result as if it were stored once.
 
     Those columns always count exact occurrences. With `slop`, `n_near_hit`, `near_item_ids` and
     `near_contaminated` are added, which also count occurrences whose words each lie up to `slop`
@@ -50,22 +51,6 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return starts.select("item_id", F.slice("terms", "start", window_words).alias("terms")).distinct()
 
 
-def window_occurrences(index: PositionalIndex, benchmark: DataFrame, window_words: int, slop: int = 0) -> DataFrame:
-    """Where windows occur: `doc`, `item_id` and the word positions from `start` up to `end`.
-
-    With `slop`, lightly reworded passages are found too, and `positions` and `is_exact` are added; see
-    `PositionalIndex.search` and `PositionalIndex.locate`.
-    """
-    windows = materialize(benchmark_windows(benchmark, window_words))
-    phrases = materialize(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
-    owners = lookup_join(windows, phrases, "terms").select("phrase_id", "item_id", F.size("terms").alias("length"))
-    matches, located = materialize(index.search(phrases, slop)), []
-    if slop:
-        matches, located = materialize(index.locate(matches, phrases, slop)), ["positions", "is_exact"]
-    matches = lookup_join(matches, materialize(owners), "phrase_id")
-    return matches.select("doc", "item_id", "start", (F.col("start") + F.col("length")).alias("end"), *located)
-
-
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int) -> DataFrame:
     """The hit words and the items of each `doc` that has any. The index is freed once they are known."""
     if slop < 0:
@@ -73,26 +58,25 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int) -
     spark = docs.sparkSession
     result_path = scratch_path(spark)
     with scratch_scope(spark):
-        found = window_occurrences(PositionalIndex.build(docs, scratch_path(spark)), benchmark, window_words, slop)
-        if not slop:
-            return materialize(_exact_hits(found), path=result_path)
-        hits = _near_hits(found).join(_exact_hits(found.where("is_exact")), "doc", "left")
+        windows = materialize(benchmark_windows(benchmark, window_words))
+        distinct = windows.select("terms").distinct()
+        phrases = materialize(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
+        owners = materialize(lookup_join(windows, phrases, "terms").select("phrase_id", "item_id"))
+        matches = materialize(PositionalIndex.build(docs, scratch_path(spark)).search(phrases, slop))
+        if slop:
+            near = _per_document(matches, owners).toDF("doc", "n_near_hit", "near_item_ids")
+            hits = near.join(_per_document(matches.where("is_exact"), owners), "doc", "left")
+        else:
+            sized = lookup_join(matches, phrases.select("phrase_id", F.size("terms").alias("length")), "phrase_id")
+            hits = _per_document(sized.withColumn("positions", F.expr("sequence(start, start + length - 1)")), owners)
         return materialize(hits, path=result_path)
 
 
-def _exact_hits(occurrences: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-    totals = (F.sum("newly_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    return occurrences.withColumn("newly_hit", newly_hit).groupBy("doc").agg(*totals)
-
-
-def _near_hits(occurrences: DataFrame) -> DataFrame:
-    words = occurrences.select("doc", "item_id", F.explode("positions").alias("position"))
-    return words.groupBy("doc").agg(
-        F.size(F.collect_set("position")).cast("long").alias("n_near_hit"),
-        F.array_sort(F.collect_set("item_id")).alias("near_item_ids"),
-    )
+def _per_document(matches: DataFrame, owners: DataFrame) -> DataFrame:
+    """Words are counted before the items join in, so a window that many items share multiplies no positions."""
+    words = matches.select("doc", F.explode("positions")).distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
+    items = lookup_join(matches.select("doc", "phrase_id").distinct(), owners, "phrase_id")
+    return words.join(items.groupBy("doc").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")), "doc")
 
 
 def _measured(docs: DataFrame, hits: DataFrame, hit_percent: int) -> DataFrame:

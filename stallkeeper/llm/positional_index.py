@@ -19,6 +19,8 @@ _SEPARATORS = "".join(character for character in map(chr, range(128)) if not cha
 # After this many of its rarest terms, hardly a candidate of a phrase is left that is not a match.
 _SELECTIVE_TERMS = 3
 
+_POSTING, _MATCH = ["doc", "position", "term"], ["phrase_id", "doc", "start"]
+
 
 def terms_of(text: ColumnOrName) -> Column:
     """The terms of a text in order, with A-Z in lower case. One translation does it in a quarter of a regex's time."""
@@ -60,28 +62,18 @@ class PositionalIndex:
 
         The list of a phrase's rarest term, shifted by that term's offset, proposes the starts. These
         are intersected with the shifted lists of the next rarest terms, and only the survivors with
-        the long lists of the common ones.
+        the long lists of the common ones. With slop, a match also tells the `positions` of its words
+        and whether it `is_exact`. The postings are scanned three times.
         """
-        steps = materialize(self._rarest_first(phrases))
-        rank = F.col("rank")
-        anchors = materialize(steps.where(rank == 1))
-        anchored = lookup_join(_smeared(self._lists_of(anchors), slop), anchors, "term")
-        starts = anchored.select("phrase_id", "doc", (F.col("position") - F.col("offset")).alias("start"))
-        candidates = starts.where(F.col("start") >= 0)
-        for ranks in (rank.between(2, _SELECTIVE_TERMS), rank > _SELECTIVE_TERMS):
-            candidates = self._intersect(materialize(candidates), steps.where(ranks).drop("rank"), slop)
-        return candidates.distinct()
-
-    def locate(self, matches: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-        """Add to the `matches` of a `search` the `positions` of the words that match, and whether each `is_exact`."""
-        numbered = F.posexplode("terms").alias("offset", "term")
-        terms = materialize(phrases.select("phrase_id", F.size("terms").alias("length"), numbered))
-        expected = lookup_join(matches, terms, "phrase_id").withColumn("position", F.col("start") + F.col("offset"))
-        lists, _ = split_by_documents(self._lists_of(terms), "doc", matches)
-        nearby = _smeared(lists.withColumn("found_at", F.col("position")), slop)
-        is_exact = F.count_if(F.col("found_at") == F.col("position")) == F.max("length")
-        by_match = expected.join(nearby, ["doc", "position", "term"]).groupBy("phrase_id", "doc", "start")
-        return by_match.agg(F.collect_set("found_at").alias("positions"), is_exact.alias("is_exact"))
+        steps, rank = materialize(self._rarest_first(phrases)), F.col("rank")
+        rare = PositionalIndex(materialize(self._lists_of(steps.where(rank <= _SELECTIVE_TERMS)).drop("term_hash")))
+        anchored = lookup_join(rare.postings, materialize(steps.where(rank == 1)), "term")
+        starts = _smeared(anchored, slop).withColumn("start", F.col("position") - F.col("offset")).select(_MATCH)
+        proposed = materialize(starts.where(F.col("start") >= 0))
+        survivors = materialize(rare._intersect(proposed, steps.where(rank.between(2, _SELECTIVE_TERMS)), slop))
+        if slop:
+            return self._locate(survivors, steps, slop)
+        return self._intersect(survivors, steps.where(rank > _SELECTIVE_TERMS), slop)
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
         """The postings whose term hashes like one of `terms`. Numbers are much quicker to look up than strings."""
@@ -89,19 +81,35 @@ class PositionalIndex:
         return lookup_join(self.postings.select("*", _term_hash()), wanted, "term_hash", "left_semi")
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
-        """Each term of each phrase with its `offset` there and its `rank` by frequency in the corpus."""
-        terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
+        """Each term of each phrase of some `length`, with its `offset` there and its `rank` by corpus frequency."""
+        numbered = F.posexplode("terms").alias("offset", "term")
+        terms = phrases.select("phrase_id", F.size("terms").alias("length"), numbered)
         frequencies = materialize(self._lists_of(terms).groupBy("term_hash").agg(F.count("*").alias("frequency")))
         rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
         counted = lookup_join(terms.select("*", _term_hash()), frequencies, "term_hash", "left")
-        return counted.select("phrase_id", "term", "offset", F.row_number().over(rarity).alias("rank"))
+        return counted.select(*terms.columns, F.row_number().over(rarity).alias("rank"))
 
     def _intersect(self, candidates: DataFrame, steps: DataFrame, slop: int) -> DataFrame:
-        """The candidates for which the index has every posting that `steps` expect."""
+        """Once each, the candidates for which the index has every posting that `steps` expect."""
+        expected, lists = self._expected_and_found(candidates, steps)
+        unmet = expected.join(_smeared(lists, slop), _POSTING, "left_anti")
+        return candidates.join(unmet, _MATCH, "left_anti").distinct()
+
+    def _locate(self, candidates: DataFrame, steps: DataFrame, slop: int) -> DataFrame:
+        """Like `_intersect`, with the words that match. A repeated row repeats its postings, so offsets count once."""
+        expected, lists = self._expected_and_found(candidates, steps)
+        met = expected.join(_smeared(lists.withColumn("found_at", F.col("position")), slop), _POSTING)
+        matches = met.groupBy(*_MATCH, "length").agg(
+            F.collect_set("found_at").alias("positions"),
+            F.size(F.collect_set("offset")).alias("near"),
+            F.size(F.collect_set(F.when(F.col("found_at") == F.col("position"), F.col("offset")))).alias("exact"),
+        )
+        whole = matches.where(F.col("near") == F.col("length"))
+        return whole.select(*_MATCH, "positions", (F.col("exact") == F.col("length")).alias("is_exact"))
+
+    def _expected_and_found(self, candidates: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
         expected = lookup_join(candidates, steps, "phrase_id").withColumn("position", F.col("start") + F.col("offset"))
-        lists, _ = split_by_documents(self._lists_of(steps), "doc", expected)
-        unmet = expected.join(_smeared(lists, slop), ["doc", "position", "term"], "left_anti")
-        return candidates.join(unmet, ["phrase_id", "doc", "start"], "left_anti")
+        return expected, split_by_documents(self._lists_of(steps), "doc", candidates)[0]
 
 
 def _term_hash() -> Column:

@@ -105,10 +105,25 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path, s
     ]
 
 
-def test_the_report_equals_its_sql(spark, sample_corpus):
+def assert_report_equals_its_sql(spark, folder, pattern=""):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{sample_corpus}/{table}.parquet").create_view(table)
+            connection.read_parquet(f"{folder}/{table}.parquet{pattern}").distinct().create_view(table)
         expected = pa.table(connection.sql(sql_of(queries.benchmark_contamination)))
     assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(queries.benchmark_contamination(spark, sample_corpus).toArrow(), expected)
+    report = queries.benchmark_contamination(spark, folder)
+    assert report.count() == queries.read_table(spark, folder, "documents").count()
+    assert_same_rows(report.distinct().toArrow(), expected)
+
+
+def test_the_report_equals_its_sql(spark, sample_corpus):
+    assert_report_equals_its_sql(spark, sample_corpus)
+
+
+def test_the_report_is_the_same_for_rows_stored_once_twice_and_thirteen_times(spark, tmp_path):
+    item = prose("item", 20)
+    texts = [item, f"{prose(1)} {item}", item.replace(" ", " extra ", 9).replace(" extra ", " ", 8), prose(2)]
+    rows = [(100 * copies + at, text) for copies in (1, 2, 13) for at, text in enumerate(texts) for _ in range(copies)]
+    frame(spark, "doc_id long, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, ITEMS, [(1, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert_report_equals_its_sql(spark, str(tmp_path), "/*.parquet")

@@ -47,7 +47,7 @@ def graded(docs):
 
 def contamination(docs):
     benchmark = frame(docs.sparkSession, "item_id long, text string", [(1, prose(2))])
-    return decontamination.measure_contamination(docs, benchmark)
+    return decontamination.measure_contamination(docs, benchmark, slop=1)
 
 
 def toxicity_score(docs):
@@ -80,11 +80,11 @@ def personal_data(docs):
 
 
 def token_count(docs):
-    return token_counts.count_tokens(docs, installed_vocabulary(), token_counts.paragraph_sections())
+    return token_counts.count_tokens(docs, installed_vocabulary(), token_counts.sentence_sections())
 
 
 ADDED = {
-    contamination: "n_words n_hit item_ids contaminated",
+    contamination: "n_words n_hit item_ids contaminated n_near_hit near_item_ids near_contaminated",
     toxicity_score: "score",
     main_text: "n_template_blocks",
     url_verdict: "host path rule verdict block_score",
@@ -140,6 +140,21 @@ def test_an_operator_keeps_every_row_and_all_other_columns(operator_results, odd
     assert len({repr(row) for row in table.to_pylist()}) == len(set(ROWS))
 
 
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        (contamination, "n_hit", lambda text: 80 * (text == prose(2))),
+        (contamination, "near_contaminated", lambda text: text == prose(2)),
+        (mix_plan, "size", lambda text: len(text.split())),
+        (rule_verdict, "n_words", lambda text: len(text.split())),
+        (personal_data, "spans", lambda text: []),
+    ],
+)
+def test_odd_rows_get_the_values_that_their_text_alone_calls_for(operator_results, query, column, expected):
+    rows = operator_results[query].result()[0].to_pylist()
+    assert [row[column] for row in rows] == [expected(row["text"] or "") for row in rows]
+
+
 @each_operator
 def test_an_empty_table_gives_an_empty_result_with_the_same_columns(operator_results, query):
     full, empty = operator_results[query].result()
