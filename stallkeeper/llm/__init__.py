@@ -1,6 +1,6 @@
-"""Preparing text corpora for language-model training: extraction, filters, deduplication and mixing.
+"""Preparing text corpora for language-model training: extraction, filters, deduplication, search and mixing.
 
-Documents have the columns `doc_id` and `text`. All operators follow the same conventions:
+Documents have the columns `doc_id` and `text`. Unless it states otherwise, an operator follows these conventions:
 
 - An operator returns its input rows with its own columns added. Other columns pass through, and
   one that bears the name of an added column is replaced.

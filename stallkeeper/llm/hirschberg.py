@@ -20,7 +20,8 @@ def cheapest_path(steps: Sequence[Step], start: int, closing_costs: dict[int, in
         return []
     middle = (len(steps) + 1) // 2
     ahead, behind = _forward(steps[:middle], start), _backward(steps[middle:], closing_costs)
-    _, _, crossing = min((cost + behind[state], rank, state) for state, (cost, rank) in ahead.items() if state in behind)
+    through = {state: (cost + behind[state], rank) for state, (cost, rank) in ahead.items() if state in behind}
+    crossing = min(through, key=through.get)
     if len(steps) == 1:
         return [crossing]
     return cheapest_path(steps[:middle], start, {crossing: 0}) + cheapest_path(steps[middle:], crossing, closing_costs)

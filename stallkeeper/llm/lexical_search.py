@@ -62,7 +62,7 @@ class SearchIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, shard_bytes: int = 2**23) -> Self:
-        """Index all of `docs` into the new folder `path`, without a shuffle. A shard has about `shard_bytes` of text."""
+        """Index all of `docs` into the new folder `path` without a shuffle, about `shard_bytes` of text to a shard."""
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, shard in enumerate(rebatched(batches, shard_bytes)):

@@ -24,7 +24,7 @@ SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A suffix's block rate is pulled towards the overall rate with the weight of this many URLs.
 _PRIOR_URLS = 20
-# Statistics are kept once without each fold of hosts, for training, and once without none.
+# Statistics are kept once without each fold of hosts, for training, and once over all.
 _FOLDS, _NO_FOLD = 5, -1
 
 
@@ -85,7 +85,8 @@ def label_urls(pages: DataFrame, rules: Sequence[UrlRule], spam_words: Sequence[
     labelled = match_rules(pages.select("url"), rules).withColumn("verdict", verdict).dropna(subset="verdict")
     dotted = F.translate("host", "-", ".")
     hosts = (F.col("host"), dotted, F.regexp_replace(dotted, r"\A([^.]*)\.(?=.*\.)", "$1-"))
-    return labelled.select(F.explode(F.array(*(F.replace("url", "host", host) for host in hosts))).alias("url"), "verdict")
+    spellings = F.array(*(F.replace("url", "host", host) for host in hosts))
+    return labelled.select(F.explode(spellings).alias("url"), "verdict")
 
 
 def train_url_model(
@@ -103,7 +104,7 @@ def train_url_model(
     examples = materialize(examples.distinct())
     block_rate = examples.agg(or_zero(F.avg("blocked"))).first()[0]
 
-    by_fold = examples.select("fold", "blocked", F.explode(F.array(*_suffixes())).alias("suffix")).groupBy("suffix", "fold")
+    by_fold = examples.withColumn("suffix", F.explode(F.array(*_suffixes()))).groupBy("suffix", "fold")
     counts = by_fold.agg(F.sum("blocked").alias("blocked"), F.count("*").alias("urls"))
     others = counts.withColumn("fold", F.explode(F.array_remove(F.lit([*range(_FOLDS), _NO_FOLD]), F.col("fold"))))
     smoothed = (F.sum("blocked") + _PRIOR_URLS * block_rate) / (F.sum("urls") + _PRIOR_URLS)

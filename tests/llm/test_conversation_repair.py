@@ -76,7 +76,8 @@ def test_the_costs_choose_the_edits(spark):
 def test_an_empty_table_and_columns_of_the_same_name(spark):
     schema = f"{TURNS}, conv string, part string, position int, audit int"
     assert repair_conversations(frame(spark, schema, [])).count() == 0
-    assert whole(repair_conversations(frame(spark, schema, [(1, 0, "user", "Hi.", "a", "b", 5, 6)])))[1]["audit"] == "KI"
+    turns = frame(spark, schema, [(1, 0, "user", "Hi.", "a", "b", 5, 6)])
+    assert whole(repair_conversations(turns))[1]["audit"] == "KI"
 
 
 def test_repaired_sample_conversations_have_legal_roles(spark, sample_corpus):

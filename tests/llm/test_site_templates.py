@@ -26,7 +26,7 @@ SINGLE_PAGES = {
     "<div class='page sidebar-left'><article><p>Story.</article><div class=sidebar>Side matter": "Story.",
     "<form><div class=sticky-header><nav>Home</nav><article><p>Story.": "Story.",
     "<div class=sidebar><article>Teaser</article></div><p>The longer story.": "The longer story.",
-    "<article><section id=related-work><p>Work</section><h2 id=market-share>Share</h2><p class=share-bar>x": "Work\nShare",
+    "<article><section id=related-work><p>A</section><h2 id=market-share>B</h2><p class=share-bar>x": "A\nB",
     "<p>See the <a class=related-link>annual report</a> now.": "See the annual report now.",
     "<div>x" * 20_000: "\n".join("x" * 20_000),
 }
@@ -106,7 +106,7 @@ def test_recurring_items_headings_and_phrases_amid_a_pages_own_text_stay(spark):
     def article(n):
         return f"<article><h2>Ingredients</h2><p>{n} eggs.<p>Stir.<div>Advert</div><p>Bake {n} min.<p>Follow us!"
 
-    pages = [*(("https://a.test/", recipe(n)) for n in range(400)), *(("https://b.test/", article(n)) for n in range(4))]
+    pages = [("https://a.test/", recipe(n)) for n in range(400)] + [("https://b.test/", article(n)) for n in range(4)]
     assert extract(spark, pages) == [
         *((f"Dish {n}\n{n} eggs" + "\n1 tsp salt" * (n < 4), 0) for n in range(400)),
         *((f"Ingredients\n{n} eggs.\nStir.\nBake {n} min.", 2) for n in range(4)),

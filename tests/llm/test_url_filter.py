@@ -95,8 +95,8 @@ def test_on_the_sample_the_trees_block_spam_hosts_only(spark, sample_corpus):
 
 def test_of_equally_long_rules_the_first_wins(spark):
     rules = [UrlRule("block", "a.test", "/"), UrlRule("allow", "test", "/x/")]
-    verdicts = (values(match_rules(pages(spark, ["http://a.test/x/"]), order), "verdict") for order in (rules, rules[::-1]))
-    assert list(verdicts) == [["block"], ["allow"]]
+    page = pages(spark, ["http://a.test/x/"])
+    assert [values(match_rules(page, order), "verdict") for order in (rules, rules[::-1])] == [["block"], ["allow"]]
 
 
 def test_a_suffix_that_only_one_host_has_does_not_give_its_label_away(spark):
