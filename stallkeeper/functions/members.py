@@ -21,9 +21,11 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 def members_of(text: ColumnOrName) -> Column:
     """The members of the valid JSON in `text`, or null if it is no object. Of a repeated key the last counts."""
-    entries = last_of_each(F.map_entries(_parse_marked(text, "{", MEMBERS)), "key")
-    plain = F.transform(entries, lambda one: F.struct(F.replace(one["key"], F.lit(_STRING_MARK)), _unmarked(one["value"])))
-    return F.map_from_entries(plain)
+
+    def plain(entry: Column) -> Column:
+        return F.struct(F.replace(entry["key"], F.lit(_STRING_MARK)), _unmarked(entry["value"]))
+
+    return F.map_from_entries(F.transform(last_of_each(F.map_entries(_parse_marked(text, "{", MEMBERS)), "key"), plain))
 
 
 def array_entries(text: ColumnOrName) -> Column:

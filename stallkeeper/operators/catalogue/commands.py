@@ -25,7 +25,8 @@ def aim_commands(variants: DataFrame, commands: DataFrame) -> DataFrame:
     arrivals = variants.where(F.col("sku").isNotNull()).select(
         "sku", F.col("added_by").alias("command_id"), F.struct(*PLACE).alias("place")
     )
-    aimed = commands_of(commands, "update", "offer").select("command_id", "command", "sku", "price", "stock", *ATTRIBUTES)
+    arguments = ("sku", "price", "stock", *ATTRIBUTES)
+    aimed = commands_of(commands, "update", "offer").select("command_id", "command", *arguments)
     timeline = aimed.unionByName(arrivals, allowMissingColumns=True)
     found = scan(timeline, ["sku"], ["command_id", "place"], target=RunningMin("place")).where(F.col("place").isNull())
 

@@ -51,7 +51,8 @@ def read_products(records: DataFrame) -> DataFrame:
     flat_fields = F.map_filter(members, lambda key, _: key.isin(*PRODUCT_FIELDS))
     fields = {name: F.nvl2(base, base[name], given[name]) for name in PRODUCT_FIELDS}
     base_members = F.nvl2(base, members_of(members["base_product"]), flat_fields)
-    lost = (_if_lost(name, given[name], read) for name, read in (("base_product", base), ("variants", F.col("entries"))))
+    parts = {"base_product": base, "variants": F.col("entries")}
+    lost = (_if_lost(name, given[name], read) for name, read in parts.items())
     products = parsed.select(
         "file_id",
         "kind",
@@ -150,7 +151,8 @@ def read_offers(records: DataFrame) -> DataFrame:
     typed = {name: given[name].try_cast(types[name]) for name in OFFER_FIELDS}
     unreadable = F.array_compact(F.array(*(_if_lost(name, given[name], value) for name, value in typed.items())))
     extras = extras_of(members_of("record"), **{name: value_text(value) for name, value in typed.items()})
-    return with_json(records, "record", texts(*typed)).withColumns({**typed, "extras": extras, "unreadable": unreadable})
+    parsed = with_json(records, "record", texts(*typed))
+    return parsed.withColumns({**typed, "extras": extras, "unreadable": unreadable})
 
 
 def offer_record() -> Column:

@@ -162,7 +162,8 @@ def apply_patches(variants: DataFrame, patches: DataFrame) -> DataFrame:
     """
     before = F.col("variant.attributes")
     after = record(**{name: F.when(before[name].isNotNull(), F.coalesce(name, before[name])) for name in ATTRIBUTES})
-    extras = without_members(F.col("variant.attribute_extras"), **{name: F.col(name).isNotNull() for name in ATTRIBUTES})
+    is_given = {name: F.col(name).isNotNull() for name in ATTRIBUTES}
+    extras = without_members(F.col("variant.attribute_extras"), **is_given)
     variant = F.col("variant").withField("attributes", F.when(before.isNotNull(), after))
     columns = {"variant": variant.withField("attribute_extras", extras), "commands": or_zero("commands")}
     return variants.join(patches, PLACE, "left").withColumns(columns).drop(*ATTRIBUTES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import is_true
+from stallkeeper.functions.columns import is_true, or_zero
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.sequences import RunningSum, scan
 
@@ -15,10 +15,18 @@ def packed_orders(answers: DataFrame, events: DataFrame) -> DataFrame:
     return first.join(finalizes.groupBy("event_id").agg(F.min("happened_at").alias("booked_at")), "event_id")
 
 
-def with_running_totals(booked: DataFrame) -> DataFrame:
-    """Add `used_to_date`: the component's units in all orders packed up to and including this one."""
-    running = scan(booked, ["component_id"], ["event_id"], used_to_date=RunningSum("units"))
-    return running.select("order_id", "component_id", "event_id", "booked_at", "units", "used_to_date")
+def with_running_totals(booked: DataFrame, before: DataFrame) -> DataFrame:
+    """Add `used_to_date`: the component's `units` from `before`, and in all orders up to and including this one."""
+    running = scan(booked, ["component_id"], ["event_id"], used=RunningSum("units"))
+    carried = lookup_join(running, before.withColumnRenamed("units", "before"), "component_id", "left")
+    used_to_date = (F.col("used") + or_zero("before")).alias("used_to_date")
+    return carried.select("order_id", "component_id", "event_id", "booked_at", "units", used_to_date)
+
+
+def total_units(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Each component's `units` in two tables together."""
+    both = one.select("component_id", "units").union(other.select("component_id", "units"))
+    return both.groupBy("component_id").agg(F.sum("units").alias("units"))
 
 
 def unbooked_lines(lines: DataFrame, listings: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ def outbox_entries(outcomes: DataFrame, requests: DataFrame, endpoints: tuple[st
     request. A pending order needs one more. That is open if `requests` has it, and is then given in full, and
     is blocked if it could not be written.
     """
-    read = F.coalesce("call_ids", F.array())
-    needed = F.when(F.col("outcome") == status.PENDING, F.array_append(read, F.lit(None).cast("bigint"))).otherwise(read)
+    read, is_pending = F.coalesce("call_ids", F.array()), F.col("outcome") == status.PENDING
+    needed = F.when(is_pending, F.array_append(read, F.lit(None).cast("bigint"))).otherwise(read)
     steps = outcomes.select("order_id", F.posexplode(needed).alias("step", "call_id")).distinct()
     numbered = steps.select(
         "order_id",

@@ -1,5 +1,6 @@
 """Jobs that replay the packing benches' requests and book what was packed."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.operators.catalogue.inventory import component_demand
@@ -7,6 +8,7 @@ from stallkeeper.operators.core.joins import having_key_in, unseen
 from stallkeeper.operators.fulfillment import sessions, usage
 from stallkeeper.operators.fulfillment.work_orders import order_requirements
 from stallkeeper.operators.orders.documents import explode_order_lines
+from stallkeeper.plans.inputs import rows_of_new_files
 from stallkeeper.plans.jobs import repeatable_job
 from stallkeeper.session import materialize
 from stallkeeper.sources.warehouse import Run
@@ -25,24 +27,43 @@ def replay_packing_sessions(run: Run) -> None:
 
 @repeatable_job
 def post_component_usage(run: Run) -> None:
-    """Book the components of the newly packed orders as withdrawals. Returns all withdrawals with running totals.
+    """Book the components of the newly packed orders as withdrawals. Returns those that it wrote, with running totals.
 
-    An order keeps the units that it was booked with, even if a bill of materials changes later. Its
-    place in the running totals follows the benches' requests, however late these arrive.
+    Only orders with new requests are replayed, and those that could not be booked so far. An order keeps the units
+    that it was booked with, even if a bill of materials changes later. Its place in the running totals follows the
+    benches' requests, however late these arrive.
     """
-    orders, events, listings = map(run.read, ("shop_orders", "scan_events", "shop_listings"))
-    requirements = materialize(order_requirements(orders, run.read("catalogue_products")))
+    with_news = rows_of_new_files(run, "scan_events").select("order_id").dropna()
+    touched = materialize(with_news.union(run.read("unbooked_orders")).distinct())
+    orders, events, earlier = (
+        having_key_in(run.read(table), touched, "order_id")
+        for table in ("shop_orders", "scan_events", "component_withdrawals")
+    )
+    requirements, earlier = map(materialize, (order_requirements(orders, run.read("catalogue_products")), earlier))
     answers = sessions.classify_scans(sessions.distinct_requests(events), requirements)
     packed = materialize(usage.packed_orders(answers, events))
 
-    earlier = run.read("component_withdrawals").select("order_id", "component_id", "units")
-    unbooked = materialize(unseen(packed, earlier, "order_id"))
+    unbooked, listings = materialize(unseen(packed, earlier, "order_id")), run.read("shop_listings")
     lines = explode_order_lines(having_key_in(orders, unbooked, "order_id"))
     lines = materialize(lines.select("order_id", "line_no", "sku", "quantity"))
     reported = unseen(run.read("unbooked_lines"), unbooked, "order_id")
     run.replace("unbooked_lines", reported.unionByName(usage.unbooked_lines(lines, listings)))
 
-    units = earlier.unionByName(component_demand(lines, listings).drop("lines"))
-    booked = run.save_result(usage.with_running_totals(materialize(units.join(packed, "order_id"))))
-    run.replace("component_withdrawals", booked)
-    run.replace("component_usage", booked.groupBy("component_id").agg(F.sum("units").alias("units")))
+    demand = component_demand(lines, listings).drop("lines")
+    booked = materialize(earlier.select(demand.columns).union(demand).join(packed, "order_id"))
+    unknown = unseen(touched, requirements.where(F.col("requires").isNotNull()), "order_id")
+    run.replace("unbooked_orders", unknown.union(unseen(unbooked, booked, "order_id").select("order_id")))
+    _rebook(run, earlier.select(booked.columns), booked)
+
+
+def _rebook(run: Run, earlier: DataFrame, booked: DataFrame) -> None:
+    """Put `booked` in place of the `earlier` withdrawals of some orders. Totals change from the first difference on."""
+    differing = earlier.subtract(booked).union(booked.subtract(earlier))
+    is_later = F.col("event_id") >= F.lit(differing.agg(F.min("event_id")).first()[0])
+    superseded = run.read("component_withdrawals").where(is_later).select(booked.columns)
+    rebooked = materialize(unseen(superseded, earlier, "order_id").unionByName(booked.where(is_later)))
+
+    taken_back = superseded.withColumn("units", -F.col("units"))
+    before = materialize(usage.total_units(run.read("component_usage"), taken_back))
+    run.upsert("component_withdrawals", run.save_result(usage.with_running_totals(rebooked, before)), superseded)
+    run.replace("component_usage", usage.total_units(before, rebooked))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallkeeper.operators.catalogue.products import commands_of
-from stallkeeper.operators.core.joins import lookup_join
+from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.core.sequences import Position, scan
 from stallkeeper.plans import journal
 from stallkeeper.session import materialize
@@ -28,6 +28,16 @@ def new_calls(run: Run, endpoint: str) -> DataFrame:
     return _beyond_cursor(run, endpoint, run.read("api_calls").where(F.col("endpoint") == endpoint), "call_id")
 
 
+def rows_of_new_files(run: Run, table: str) -> DataFrame:
+    """For ids that come in any order: the rows of the source files that the job has not seen, among a few others."""
+    source, identity = run.warehouse.source, ["path", "modified_at", "job"]
+    listed = files.read_whole_files(run.spark, source.location(table)).withColumn("job", F.lit(run.job))
+    fresh = materialize(unseen(listed.select(identity), run.read("read_files"), identity))
+    run.append("read_files", fresh)
+    oldest = fresh.agg(F.unix_micros(F.min("modified_at"))).first()[0]
+    return source.read(table).where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
+
+
 def newly_written(run: Run, table: str) -> DataFrame:
     """The rows that jobs have added to a table since this job last ran. Its first column is its serial id."""
     written = run.warehouse.read_stored(table, run.start.stored(table))
@@ -70,7 +80,8 @@ def _json_files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
     empty files gives one file without a body, so that the job reports it as it does any other empty file.
     """
     if not files.has_content(spark, path):
-        pages = spark.sql("SELECT 1L AS file_id, string(NULL) AS body, 0 AS records_before, timestamp(NULL) AS landed_at")
+        unknown = files.null_columns("body string, landed_at timestamp")
+        pages = spark.range(1).selectExpr("1L AS file_id", "0 AS records_before", *unknown)
     elif landed.RECORDS_FIELD[kind] is None:
         pages = read_json_pages(spark, path)
     else:

@@ -42,11 +42,12 @@ def append_status_events(
 def append_outcome_events(run: Run, outcomes: DataFrame, event_time: datetime | None = None) -> None:
     """Make every `outcome` but pending its order's status."""
     decided = outcomes.where(F.col("outcome") != status.PENDING)
-    append_status_events(run, decided.withColumnsRenamed({"outcome": "status", "details": "notes"}), event_time=event_time)
+    events = decided.withColumnsRenamed({"outcome": "status", "details": "notes"})
+    append_status_events(run, events, event_time=event_time)
 
 
 def append_call_audit(run: Run, outcomes: DataFrame, requests: DataFrame, calls: DataFrame) -> None:
-    """Record those of the `calls` that are in the outcomes' `call_ids`, each once and with the request that it answers."""
+    """Record the `calls` in the outcomes' `call_ids`, each once and with the request that it answers."""
     used = unseen(outcomes.select(F.explode("call_ids").alias("call_id")), run.read("call_audit"), "call_id")
     calls = having_key_in(calls, used, "call_id")
     payloads = requests.groupBy(F.col("order_id").alias("related_id"), "endpoint").agg(

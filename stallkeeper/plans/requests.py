@@ -53,13 +53,26 @@ def refresh_outbox(run: Run, sender: Sender = Sender()) -> None:
 
 
 def update_outbox(run: Run, *steps: exchanges.Exchange) -> DataFrame:
-    """Replace the entries of some steps in `request_outbox` and `open_requests`. Returns the whole outbox."""
-    entries = [outbox.outbox_entries(step.outcomes, step.requests(), step.answers.step.endpoints) for step in steps]
-    replaced = [endpoint for step in steps for endpoint in step.answers.step.endpoints]
-    others = run.read("request_outbox").where(~F.col("endpoint").isin(replaced))
-    whole = run.replace_and_read("request_outbox", reduce(DataFrame.unionByName, entries, others))
+    """Replace the entries of some steps in `request_outbox` and `open_requests`. Returns these entries."""
+    entries = (outbox.outbox_entries(step.outcomes, step.requests(), step.answers.step.endpoints) for step in steps)
+    endpoints = [endpoint for step in steps for endpoint in step.answers.step.endpoints]
+    return _replace_entries(run, endpoints, reduce(DataFrame.unionByName, entries))
+
+
+def offer(run: Run, endpoint: str, unanswered: DataFrame) -> None:
+    """Make some requests the open ones, in place of all that the outbox held for an `endpoint`.
+
+    This is for the courier's steps, whose tries have no limit. Their answered ones are only in the audit.
+    """
+    _replace_entries(run, [endpoint], unanswered.withColumn("state", F.lit(outbox.OPEN)))
+
+
+def _replace_entries(run: Run, endpoints: list[str], entries: DataFrame) -> DataFrame:
+    is_replaced = F.col("endpoint").isin(endpoints)
+    others = run.read("request_outbox").where(~is_replaced)
+    whole = run.replace_and_read("request_outbox", others.unionByName(entries, allowMissingColumns=True))
     run.replace("open_requests", whole.where(F.col("state") == outbox.OPEN))
-    return whole
+    return whole.where(is_replaced)
 
 
 def _list_once(run: Run, due: DataFrame, table_by_endpoint: dict[str, str]) -> None:

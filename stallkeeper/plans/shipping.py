@@ -10,12 +10,12 @@ from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.operators.orders import calls as log
 from stallkeeper.operators.orders import status
-from stallkeeper.operators.shipping import courier, postal, shipments, tracking
+from stallkeeper.operators.shipping import courier, shipments, tracking
 from stallkeeper.plans import exchanges, journal
 from stallkeeper.plans.answers import COURIER_UPDATE, Answers
 from stallkeeper.plans.inputs import new_calls
 from stallkeeper.plans.jobs import job, repeatable_job
-from stallkeeper.plans.requests import update_outbox
+from stallkeeper.plans.requests import offer, update_outbox
 from stallkeeper.session import materialize
 from stallkeeper.settings import Sender
 from stallkeeper.sources.warehouse import Run
@@ -100,12 +100,16 @@ def create_courier_labels(run: Run, sender: Sender = Sender()) -> None:
     journal.append_status_events(run, explode_numbered(noted, "events", "step", "status"), order=("order_id", "step"))
     _insert_shipments(run, labels)
 
+    untried = requests.join(outcomes.where(F.col("outcome") == status.PENDING), "order_id", "left_semi")
+    unreported = updates.join(outcomes.where(F.col("outcome") == status.LABEL_CREATED), "order_id", "left_semi")
+    offer(run, log.PROCESS_SHIPMENT, untried.union(unreported).union(exchange.next_requests.select(requests.columns)))
+
 
 @job
 def follow_up_courier_updates(run: Run) -> None:
     """Mark courier orders shipped whose marketplace answer came only after the run that stored their label.
 
-    The update is requested again for the orders that are still not shipped.
+    An update that the marketplace has refused is requested again under the next number.
     """
     queue = courier.courier_shipments(exchanges.labelled_shipments(run))
     answers = Answers(run, COURIER_UPDATE, queue)
@@ -113,9 +117,12 @@ def follow_up_courier_updates(run: Run) -> None:
     by_courier = outcomes.withColumn("label_url", F.lit(None).cast("string"))
     requests = tracking.tracking_requests(by_courier, log.SHIP_WITH_TRACKING)
     is_shipped, has_failed = F.col("outcome") == status.SHIPPED, F.col("outcome") == courier.UPDATE_FAILED
-    run.replace("courier_followup_requests", requests.where(~is_shipped))
-
     per_order = first_per_key(outcomes, "order_id", ~is_shipped, "shipment_id")
+    own = requests.join(per_order, "shipment_id", "left_semi")
+    retries = log.retry_requests(own, per_order.where(has_failed), answers.calls, courier.RETRY_PAUSE)
+    due = own.where(F.col("outcome") == status.PENDING).unionByName(retries, allowMissingColumns=True)
+    offer(run, log.SHIP_WITH_TRACKING, run.replace_and_read("courier_followup_requests", due))
+
     journal.append_call_audit(run, outcomes, requests, answers.calls)
     journal.append_failures(run, per_order.where(has_failed), COURIER_PROCESS, requests)
     journal.append_run_summary(run, outcomes, is_shipped, has_failed)

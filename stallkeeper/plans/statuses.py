@@ -50,7 +50,7 @@ def take_in_status_events(run: Run) -> None:
 
 
 def store_delivered_events(run: Run) -> Numbering:
-    """Store the outside events that follow a job's own, so that more can be numbered after them. Save what this returns."""
+    """Store the outside events that came after a job's own. The caller must save the numbering that this returns."""
     numbering = Numbering.from_cursors(run.start.cursors)
     if numbering is None:
         last_id = history_tail(run).agg(F.coalesce(F.max("history_id"), F.lit(-1))).first()[0]

@@ -29,7 +29,8 @@ requests AS (
     SELECT order_id, if(order_id IN (SELECT order_id FROM opened), sequel, opening), NULL
     FROM steps WHERE outcome = 'pending'
 )
-SELECT order_id, endpoint, row_number() OVER (PARTITION BY order_id, endpoint ORDER BY call_id NULLS LAST)::INT AS attempt,
+SELECT order_id, endpoint,
+    row_number() OVER (PARTITION BY order_id, endpoint ORDER BY call_id NULLS LAST)::INT AS attempt,
     CASE
         WHEN call_id IS NOT NULL THEN 'answered'
         WHEN endpoint = 'CreateShipment' AND order_id NOT IN (SELECT order_id FROM sound) THEN 'blocked'

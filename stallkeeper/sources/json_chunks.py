@@ -53,7 +53,8 @@ def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     `middle` holds the whole `records` between these, with commas. A chunk without a border is all `head`.
     """
     for chunk in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
-        text, is_array, in_string, depth = (chunk[name][0].as_py() for name in ("text", "is_array", "in_string", "depth"))
+        (told,) = chunk.select(["text", "is_array", "in_string", "depth"]).to_pylist()
+        text, is_array, in_string, depth = told.values()
         data = np.frombuffer(text, np.uint8) * (_after_odd_quotes(text) == in_string)
         depths = depth + np.cumsum(_DESCENT[data], dtype=np.int64)
         borders = np.flatnonzero((data == ord("," if is_array else "\n")) & (depths == int(is_array))).tolist()

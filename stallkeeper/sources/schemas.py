@@ -137,6 +137,8 @@ JOB_TABLES = {
     "component_withdrawals": """
         order_id string, component_id bigint, event_id bigint, booked_at timestamp, units bigint,
         used_to_date bigint""",
+    "unbooked_orders": "order_id string",
+    "read_files": "job string, path string, modified_at timestamp",
     "component_usage": "component_id bigint, units bigint",
     "unbooked_lines": "order_id string, line_no int, sku string, reason string",
     "open_sessions": """
@@ -177,6 +179,7 @@ KEYS = {
     "failure_rates": ["window_start", "service"],
     "reply_decisions": ["thread_id", "template"],
     "packing_sessions": ["order_id"],
+    "component_withdrawals": ["event_id", "component_id"],
 }
 
 # The headers of the marketplace's ledger download, in file order, by table column.

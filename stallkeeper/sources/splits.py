@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -31,7 +32,7 @@ def runs_by(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple[tupl
 
     def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in filter(len, batches):
-            changes = np.logical_or.reduce([np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in key])
+            changes = reduce(pc.or_, (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in key))
             for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
                 yield tuple(batch[name][start].as_py() for name in key), batch[start:end]
 

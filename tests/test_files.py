@@ -85,7 +85,8 @@ def test_every_file_of_a_long_list_is_a_json_array(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(files, "_RECORDS_PER_FILE", 2)
     halves = "posexplode(array('{\"id\":', id || '}')) AS (piece_no, text)"
     pieces = spark.range(23, 0, -1).selectExpr("id AS position", halves)
-    files.write_json_arrays(pieces.selectExpr("*", "piece_no = 0 AS opens", "NOT opens AS closes"), str(tmp_path / "out"))
+    pieces = pieces.selectExpr("*", "piece_no = 0 AS opens", "NOT opens AS closes")
+    files.write_json_arrays(pieces, str(tmp_path / "out"))
     expected = [{"id": number} for number in range(1, 24)]
     assert [one for part in sorted(tmp_path.rglob("part-*")) for one in json.loads(part.read_text())] == expected
     assert read_back(spark, tmp_path / "out") == expected

@@ -68,7 +68,7 @@ def test_a_refused_courier_update_is_one_failure_until_a_later_answer_ships_the_
     for clock in (first, second):
         outcomes = shipping.follow_up_courier_updates(shop.warehouse, clock)
         assert values(outcomes, "outcome", "call_id", "status_code") == [("update_failed", 3, 500)]
-    assert shop.table("courier_followup_requests", "path") == ["/orders/A/ship"]
+    assert shop.table("courier_followup_requests", "path", "attempt") == [("/orders/A/ship", 3)]
 
     shop.add("api_calls", update, update)
     assert values(shipping.follow_up_courier_updates(shop.warehouse, third), "outcome", "call_id") == [("shipped", 4)]
@@ -159,6 +159,16 @@ def test_packed_orders_are_booked_once_in_the_order_of_packing(shop):
     reasons = dict(shop.table("unbooked_lines", "line_no", "reason"))
     assert reasons == {2: "no_quantity", 3: "no_components", 4: "no_listing"}
 
+    pack("unpacked", 30, "finalize")
+    pack("imported_later", 40, "start", "finalize")
+    added = fulfillment.post_component_usage(shop.warehouse, LATER)
+    assert values(added, "order_id", "used_to_date") == [("unpacked", 10)]
+    shop.add_orders("accepted", "imported_later")
+    pack("late", 5, "start", "finalize")
+    rewritten = fulfillment.post_component_usage(shop.warehouse, LATER)
+    assert values(rewritten, "event_id") == [6, 30, 41]
+    assert shop.table("component_withdrawals", "event_id", "used_to_date") == [(2, 2), (6, 8), (30, 10), (41, 12)]
+
 
 def test_the_sample_shops_withdrawals_follow_from_its_sessions_and_its_demand(spark, data_dir):
     folder, packed_by, used, expected = str(data_dir / "sf0.01"), {}, Counter(), []

@@ -55,8 +55,8 @@ def test_a_damaged_csv_in_many_splits_and_batches_equals_a_plain_loop(spark, sho
     rejects = []
     with small_splits(spark, split_bytes), session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
         options = {"on_malformed": rejects.append, "max_record_lines": max_lines}
-        found = [(line, cells) for line, *cells in values(read_split_csv(spark, shop.file("a.csv", text), [*"abc"], **options))]
-    found += values(rejects[0], "record_no", "reason")
+        rows = values(read_split_csv(spark, shop.file("a.csv", text), ["a", "b", "c"], **options))
+    found = [(line, cells) for line, *cells in rows] + values(rejects[0], "record_no", "reason")
     assert sorted(found) == list(read_one_by_one(text.split("\n"), 3, max_lines))[1:]
 
 
@@ -83,7 +83,8 @@ def test_exports_mappings_and_identifier_lists_quarantine_their_malformed_record
     manifest = exports.export_courier_manifest(shop.warehouse, NOW, export_path=export, mapping_path=mapping)
     assert values(manifest, "reference", "attention") == [("A", "1x new"), ("C", "2x other")]
     listed = shop.file("list.csv", 'identifier,reason\n1,lost\n2,"damaged\n3,late\n')
-    assert values(cancellations.request_cancellations(shop.warehouse, NOW, list_path=listed), "identifier") == ["1", "3"]
+    targets = cancellations.request_cancellations(shop.warehouse, NOW, list_path=listed)
+    assert values(targets, "identifier") == ["1", "3"]
     assert [row for row in shop.table("quarantine", "kind", "record_no", "reason") if row[1]] == [
         ("cancel_by_shipment_id", 3, "unclosed_quote"),
         ("order_export", 3, "unclosed_quote"),
@@ -95,7 +96,8 @@ def pages_by_file(spark, shop, texts, **options):
     for number, text in enumerate(texts):
         shop.file(f"lists/{number:02d}.json", text)
     with small_splits(spark, 900):
-        pages = values(read_json_pages(spark, str(shop.folder / "lists"), **options), "file_id", "records_before", "body")
+        read = read_json_pages(spark, str(shop.folder / "lists"), **options)
+    pages = values(read, "file_id", "records_before", "body")
     return [[page[1:] for page in pages if page[0] == file_id] for file_id in range(1, len(texts) + 1)]
 
 
@@ -108,7 +110,8 @@ def tricky_records(count):
 def test_json_of_any_layout_is_read_in_small_pages(spark, shop, large_data_plans):
     records = tricky_records(60)
     lines = "\r\n \n".join(map(json.dumps, records))
-    layouts = [json.dumps(records, separators=(",", ":")), "\ufeff\n" + json.dumps(records, indent=1), lines, lines + "\n"]
+    arrays = [json.dumps(records, separators=(",", ":")), "\ufeff\n" + json.dumps(records, indent=1)]
+    layouts = [*arrays, lines, lines + "\n"]
     *files, empty, blank, single = pages_by_file(spark, shop, [*layouts, "[ ]", " \n", "[{}]"], page_bytes=200)
     assert (empty, blank, single) == ([(0, "[ ]")], [(0, None)], [(0, "[{}]")])
     for pages in files:
@@ -120,7 +123,8 @@ def test_json_of_any_layout_is_read_in_small_pages(spark, shop, large_data_plans
 def test_a_damaged_json_file_gives_one_invalid_page_and_spares_the_others(spark, shop):
     whole = json.dumps([{"id": number} for number in range(200)])
     damaged = [
-        *(whole[:-1], whole[:-4], whole[:-1] + ",]", whole + whole, whole + ",1", "[,1]", "<html>", '{"a":1}\n1,2\n3\n'),
+        *(whole[:-1], whole[:-4], whole[:-1] + ",]", whole + whole, whole + ",1"),
+        *("[,1]", "<html>", '{"a":1}\n1,2\n3\n'),
         *(whole.replace('{"id": 50}', wrong) for wrong in ("", '{"id: 50}', '{"id": 50', '{"id": 50}]', "{id: 50}")),
     ]
     sound, *files = pages_by_file(spark, shop, [whole, *damaged], page_bytes=100, max_record_bytes=500)

@@ -17,17 +17,22 @@ from tests.odd_shop import OddShop
 from tests.shop import LATER, NOW, records, values
 from tests.test_catalogue import add_one_by_one, catalogue_of
 
-ODD_VALUES = '{"z":[1,"1",10.50,1E400,-0.0,true,"true",null,"null"],"a":{"é\\"":"{\\\\\\n"},"":123456789012345678901234567890}'
+ODD_VALUES = (
+    '{"z":[1,"1",10.50,1E400,-0.0,true,"true",null,"null"],"a":{"é\\"":"{\\\\\\n"},"":123456789012345678901234567890}'
+)
 PRODUCTS = f"""[
   {{"warranty": {{"years": 2}}, "brand": "beside the base product", "nothing": null,
-    "base_product": {{"product_id": "p", "brand": "Acme", "model": 14, "series": null, "description": null, "eol": false}},
+    "base_product": {{"product_id": "p", "brand": "Acme", "model": 14, "series": null, "description": null,
+                     "eol": false}},
     "variants": [
       {{"sku": "S", "attributes": {{"screen": 15.60, "ram": 8, "storage": 512, "ports": ["usb"]}}, "upc": 12,
         "weight": "1.5", "odd": {ODD_VALUES}, "images": [{{"url": "u"}}], "barcodes": {{"ssd": 7}}}},
       {{"sku": "T", "attributes": {{"ram": "4GB", "touch": true}}, "upc": null, "weight": 1.5}}]}},
   {{"base_product": {{"product_id": "q", "brand": "B", "model": "M", "series": null, "description": null}},
     "variants": [], "retired": "2024"}}]"""
-OFFERS = '[{"sku": "S", "price": 9, "stock": 1, "note": {"by": "Ana"}}, {"sku": "T", "price": "7.5", "stock": 2, "note": 5}]'
+OFFERS = """[
+  {"sku": "S", "price": 9, "stock": 1, "note": {"by": "Ana"}},
+  {"sku": "T", "price": "7.5", "stock": 2, "note": 5}]"""
 
 
 def exact(text):
@@ -133,14 +138,16 @@ def apply_one_by_one(products, offers, commands):
         for variant_no, variant in enumerate(product["variants"] or [], 1):
             sku, attributes = (variant["sku"], variant["attributes"] or {}) if variant else (None, {})
             history = (added_by.get(id(variant)), updates.get(id(variant), 0), *offers.get(sku, (None, None)))
-            overview.append((position, variant_no, product["product_id"], sku, *map(attributes.get, ATTRIBUTES), *history))
+            place = (position, variant_no, product["product_id"], sku)
+            overview.append((*place, *map(attributes.get, ATTRIBUTES), *history))
     return overview, rejected
 
 
 def test_mixed_commands_on_the_sample_shop_equal_a_plain_loop(spark, data_dir):
     folder = data_dir / "sf0.01"
     products, commands = (
-        records(spark.read.parquet(str(folder / f"catalogue_{name}.parquet")).orderBy(1)) for name in ("products", "commands")
+        records(spark.read.parquet(str(folder / f"catalogue_{name}.parquet")).orderBy(1))
+        for name in ("products", "commands")
     )
     assert values(catalogue_command_run(spark, str(folder))) == apply_one_by_one(products, {}, commands)[0]
 

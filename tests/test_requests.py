@@ -52,6 +52,20 @@ def test_a_courier_order_keeps_getting_its_next_attempt_and_each_is_listed_once(
     assert shop.table("courier_requests", "attempt") == [1, 7, 8]
 
 
+def test_the_courier_cycle_offers_each_try_once_until_the_order_is_shipped(shop):
+    shop.add_orders("accepted", "A")
+    script = [courier_label("A", None, error="Closed"), courier_label("A", "K1")]
+    script += [call("A", "ShipWithTracking", code=code) for code in (500, 200)]
+    sent = []
+    for clock, answer in zip(clocks(5), [*script, call(None, "Ping")], strict=True):
+        shipping.follow_up_courier_updates(shop.warehouse, clock)
+        shipping.create_courier_labels(shop.warehouse, clock)
+        sent += shop.table("open_requests", "endpoint", "attempt")
+        shop.add("api_calls", answer)
+    assert sent == [(endpoint, attempt) for endpoint in ("ProcessShipment", "ShipWithTracking") for attempt in (1, 2)]
+    assert statuses(shop.warehouse) == {"A": "shipped"}
+
+
 def test_a_sender_without_a_memory_sends_nothing_twice(shop):
     shop.add_orders("pending_acceptance", "A")
     script = [
@@ -95,7 +109,7 @@ def random_answer(draw, name):
     simple = [call(name, endpoint, code=code) for endpoint in ("AcceptOrder", "UpdateTracking", "MarkAsShipped")]
     poll = call(name, "GetOrderStatus", {"order_state": draw.choice(["SHIPPING", "WAITING", "WAITING"])})
     labels = [postal_label(name, name), courier_label(name, draw.choice([name, "taken"]))]
-    refusals = [call(name, endpoint, code=500) for endpoint in ("CreateShipment", "ProcessShipment", "ShipWithTracking")]
+    refusals = [call(name, step, code=500) for step in ("CreateShipment", "ProcessShipment", "ShipWithTracking")]
     return draw.choice([*simple, poll, poll, *labels, *refusals, call(name, "ShipWithTracking")])
 
 
@@ -159,7 +173,8 @@ def event(order_id, status, age_hours):
 def test_outside_events_whose_ids_collide_with_a_jobs_own_are_all_kept(spark, shop):
     shop.add_orders("pending_acceptance", "first", "put_back", "late")
     shop.add("shop_orders", {"order_id": "second"})
-    shop.add("api_calls", *(answer for name in ("first", "put_back", "late", "second") for answer in polls(name, "SHIPPING")))
+    for name in ("first", "put_back", "late", "second"):
+        shop.add("api_calls", *polls(name, "SHIPPING"))
     cycles.status_intake_cycle(shop.warehouse, NOW)
 
     pending = {"second": 3, "put_back": 24, "late": 30}

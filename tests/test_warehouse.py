@@ -95,7 +95,8 @@ def test_random_upserts_appends_and_retractions_keep_the_ranges_apart_and_small(
     @repeatable_job
     def change(run, upserted, retracted, appended):
         def rows(entries):
-            given = spark.createDataFrame([(*key, value) for key, value in entries], "thread_id string, template int, message_id long")
+            schema = "thread_id string, template int, message_id long"
+            given = spark.createDataFrame([(*key, value) for key, value in entries], schema)
             return given.selectExpr("*", "NULL AS due_at", "NULL AS state").coalesce(1)
 
         run.upsert("reply_decisions", rows(upserted.items()), rows((key, None) for key in retracted))
