@@ -71,8 +71,3 @@ def per_row(function: Callable, result_type: pa.DataType) -> Callable[..., Colum
         return pa.concat_arrays([pa.array(list(islice(results, ROWS_AT_ONCE)), result_type) for _ in starts])
 
     return F.arrow_udf(apply, from_arrow_type(result_type))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even where `body` uses it inside an array function."""
-    return F.transform(F.array(value), body)[0]

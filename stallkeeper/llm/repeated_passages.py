@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import free_name
+from stallkeeper.functions.columns import free_name, let
 from stallkeeper.functions.documents import record
 from stallkeeper.llm.document_filter import split_by_documents
-from stallkeeper.llm.documents import attach, let, per_row
+from stallkeeper.llm.documents import attach, per_row
 from stallkeeper.llm.stretches import Stretches
 from stallkeeper.llm.suffix_array import least_among_equals
 from stallkeeper.llm.text_batches import borders_of, bytes_and_borders, ranges, rebatched, runs_of
@@ -165,9 +165,9 @@ def _marks(texts: DataFrame, sharding: _Sharding) -> DataFrame:
     def match(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _match_shard(parcels, sharding)
 
-    parcels = texts.mapInArrow(deal, "shard long, places binary, texts binary, marks binary")
+    parcels = texts.mapInArrow(deal, "shard int, places binary, texts binary, marks binary")
     tasks = max(shuffle_partitions(texts.sparkSession), min(sharding.shards, _MOST_TASKS))
-    return parcels.repartition(tasks, "shard").groupBy("shard").applyInArrow(match, _MARKS)
+    return parcels.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(match, _MARKS)
 
 
 def _gathered(parts: Iterable[Stretches], text_bytes: int) -> Iterator[Stretches]:
@@ -184,7 +184,7 @@ def _gathered(parts: Iterable[Stretches], text_bytes: int) -> Iterator[Stretches
 
 def _parcels(stretches: Stretches, sharding: _Sharding) -> Iterator[pa.RecordBatch]:
     """A compressed row for each shard. Copies are settled here, so a group of them sends each stretch once."""
-    schema = pa.schema({"shard": pa.int64(), **dict.fromkeys(("places", "texts", "marks"), pa.binary())})
+    schema = pa.schema({"shard": pa.int32(), **dict.fromkeys(("places", "texts", "marks"), pa.binary())})
     stretches, marks = _without_copies(stretches)
     if len(marks):
         # Any shard can pass these marks on.
