@@ -54,7 +54,10 @@ TEXT, SUBHEADING = 0, 1
 _SUBTREE = pa.struct(
     {"hash": pa.int64(), "first": pa.int32(), "end": pa.int32(), "may_be_content": pa.bool_(), "part": pa.int8()}
 )
-OUTLINE = pa.struct([("blocks", pa.list_(_BLOCK)), ("subtrees", pa.list_(_SUBTREE))])
+# `content` is a hash of what the markup alone leaves of the text. A page is `marked` if that lies in an article.
+OUTLINE = pa.struct(
+    {"blocks": pa.list_(_BLOCK), "subtrees": pa.list_(_SUBTREE), "content": pa.int64(), "marked": pa.bool_()}
+)
 
 
 def outline(html: str) -> dict:
@@ -69,10 +72,18 @@ def outline(html: str) -> dict:
     reader = _OutlineReader()
     reader.feed(html)
     reader.close()
-    return {"blocks": reader.blocks_with_furniture(), "subtrees": reader.subtrees + reader.slots_beside_story()}
-
-
-@dataclass
+    blocks = reader.blocks_with_furniture()
+    article = [text for text, in_article, is_furniture in blocks if in_article and not is_furniture]
+    content = "\n".join(article or (text for text, _, is_furniture in blocks if not is_furniture))
+    return {
+        "blocks": blocks,
+        "subtrees": reader.subtrees + reader.slots_beside_story(),
+        "content": xxhash.xxh64_intdigest(content) - 2**63,
+        "marked": bool(article),
+    }
+
+
+@dataclass(slots=True)
 class _Element:
     tag: str
     digest: xxhash.xxh64
@@ -83,6 +94,8 @@ class _Element:
     marks: frozenset[str] = frozenset()
     in_title_area: bool = False
     in_link: bool = False
+    in_subheading: bool = False
+    block_depth: int = 0
     is_unseen: bool = False
 
 
@@ -96,7 +109,8 @@ class _OutlineReader(HTMLParser):
         self._pieces: list[str] = []
         self._last_article_block = -1
         self._last_worded_block = -1
-        self._last_block_of: dict[str, int] = {}
+        self._last_prose_block = -1
+        self._last_block_of = {"h1": -1, "p": -1}
         self._links = 0
         self._characters_before = [0]
         self._marked: list[tuple[int, int, bool]] = []
@@ -139,14 +153,15 @@ class _OutlineReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         # A late end tag of an inline element, as in <b><p>one</b> two</p>, does not end the block.
-        depth = self._innermost({tag})
-        if depth and (tag in _BLOCKS or tag in _UNSEEN or depth > self._innermost(_BLOCKS)):
+        depth = self._innermost(tag)
+        if depth and (tag in _BLOCKS or tag in _UNSEEN or depth > self._open[-1].block_depth):
             self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        element = self._open[-1]
+        if not element.is_unseen:
             self._pieces.append(data)
-            if not self._open[-1].in_link and any(map(str.isalnum, data)) and not self._innermost(_SUBHEADINGS):
+            if not (element.in_link or element.in_subheading) and any(map(str.isalnum, data)):
                 self._last_worded_block = len(self.blocks)
 
     def close(self) -> None:
@@ -170,19 +185,22 @@ class _OutlineReader(HTMLParser):
             marks=frozenset() if is_title_area else parts,
             in_title_area=(parent.in_title_area or is_title_area) and tag not in _HEADINGS,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            in_subheading=parent.in_subheading or tag in _SUBHEADINGS,
+            block_depth=len(self._open) if is_block else parent.block_depth,
             is_unseen=parent.is_unseen or tag in _UNSEEN or "hidden" in attributes or (bool(parts) and not is_block),
         )
 
-    def _innermost(self, tags) -> int:
-        """The depth of the innermost open element among `tags`, or 0."""
-        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
+    def _innermost(self, tag: str) -> int:
+        """The depth of the innermost open element with this tag, or 0."""
+        return depths[-1] if (depths := self._depths.get(tag)) else 0
 
     def _end_implied(self, tag: str) -> None:
-        if depth := self._innermost({"p"}):
-            self._close_from(depth)
-        ended, within = _IMPLIED_ENDS.get(tag, ((), ()))
-        if (depth := self._innermost(ended)) > self._innermost(within):
+        if depth := self._innermost("p"):
             self._close_from(depth)
+        if tag in _IMPLIED_ENDS:
+            ended, within = (max(map(self._innermost, tags)) for tags in _IMPLIED_ENDS[tag])
+            if ended > within:
+                self._close_from(ended)
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -199,7 +217,7 @@ class _OutlineReader(HTMLParser):
         self._open[-1].digest.update(digest)
         touches_article = self._last_article_block >= element.first_block
         has_own_words, tag = self._last_worded_block >= element.first_block, element.tag
-        if not (tag in _ITEMS and has_own_words):
+        if tag not in _ITEMS:
             is_text = tag in _PROSE or (tag in _LISTS and has_own_words)
             part = SUBHEADING if tag in _SUBHEADINGS else TEXT if is_text else None
             self.subtrees.append((int.from_bytes(digest, signed=True), *held, touches_article or tag in _PROSE, part))
@@ -207,27 +225,26 @@ class _OutlineReader(HTMLParser):
             may_wrap = touches_article and element.marks <= _FRAME_NAMES and (tag == "form" or tag not in _FURNITURE)
             self._marked.append((*held, may_wrap and not element.in_article))
 
-        self._last_block_of[tag] = len(self.blocks) - 1
-        prose = {name for name in _PROSE if self._last_block_of.get(name, -1) >= element.first_block}
+        if tag in _PROSE:
+            self._last_prose_block = self._last_block_of[tag] = len(self.blocks) - 1
+        has_prose = self._last_prose_block >= element.first_block
+        if self._story is None and min(self._last_block_of["h1"], self._last_block_of["p"]) >= element.first_block:
+            self._story = held
+        if self._story is None or element.first_block > self._story[0]:
+            # Only a whole neighbour of the story is a slot, and no short part of a longer text.
+            while self._slots and self._slots[-1][1] >= element.first_block:
+                self._slots.pop()
+
         by_place = (element.place - 2**63, *held, True, None)
+        characters = self._characters_before[-1] - self._characters_before[element.first_block]
         if self._links - element.links_before >= _FEWEST_LISTED_LINKS and not (has_own_words or touches_article):
             self.subtrees.append(by_place)
-        elif not (prose or touches_article):
-            if self._characters_before[-1] - self._characters_before[element.first_block] <= _LONGEST_SLOT:
-                self._slots.append(by_place)
-            else:
-                self._forget_slots_from(element.first_block)
-        elif self._story is None and prose >= {"h1", "p"}:
-            self._story = held
-        elif self._story is None or element.first_block > self._story[0]:
-            self._forget_slots_from(element.first_block)
-
-    def _forget_slots_from(self, first_block: int) -> None:
-        """The short parts of a long text, or of one with prose, are no slots."""
-        while self._slots and self._slots[-1][1] >= first_block:
-            self._slots.pop()
+        elif characters <= _LONGEST_SLOT and not (has_prose or touches_article):
+            self._slots.append(by_place)
 
     def _end_block(self) -> None:
+        if not self._pieces:
+            return
         text, self._pieces = " ".join("".join(self._pieces).split()), []
         if not text:
             return
@@ -243,7 +260,9 @@ class _OutlineReader(HTMLParser):
 
 def _names(attributes: dict[str, str | None]) -> list[str]:
     """An element's classes, id and role, without the numbers that they end in."""
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).lower().split()
+    if not attributes:
+        return []
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).lower().split()
     return sorted({name.rstrip("0123456789") for name in names})
 
 

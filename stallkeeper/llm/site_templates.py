@@ -90,9 +90,7 @@ def site_templates(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
 
 def _recurring_subtrees(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
     """The subtrees on enough pages of a host. One `is_certain` by its share, or beside enough different articles."""
-    content = F.xxhash64(_main_text(F.col("blocks"))).alias("content")
-    marked = F.exists("blocks", lambda block: block["in_article"] & ~block["is_furniture"]).alias("marked")
-    pages = outlines.where(F.col("host") != "").select("host", content, marked, "subtrees")
+    pages = outlines.where(F.col("host") != "")
     # A null hash, which every page gets, counts the pages themselves in the same aggregation.
     with_page = F.array_append("subtrees", F.lit(None).cast(pages.schema["subtrees"].dataType.elementType))
     subtrees = pages.select("host", "content", "marked", F.inline(with_page))
@@ -126,8 +124,11 @@ def _without_template(page: Column, template: Column) -> Column:
     """
     blocks = page["blocks"]
 
-    def is_template(subtree: Column) -> Column:
-        return F.array_contains(template, F.xxhash64(subtree["hash"], subtree["may_be_content"]))
+    def key_of(subtree: Column) -> Column:
+        return F.xxhash64(subtree["hash"], subtree["may_be_content"])
+
+    def having(keys: Column) -> Column:
+        return F.filter(page["subtrees"], lambda subtree: F.array_contains(keys, key_of(subtree)))
 
     def numbers_outside(subtrees: Column) -> Column:
         deleted = F.flatten(F.transform(subtrees, lambda subtree: F.sequence(subtree["first"], subtree["end"] - 1)))
@@ -142,7 +143,9 @@ def _without_template(page: Column, template: Column) -> Column:
         own_numbers = _main_part(numbers_outside(recurring), lambda number: blocks[number])
         return let(own_numbers, lambda own: numbers_outside(F.filter(recurring, lambda one: ~stands_amid(one, own))))
 
-    return F.transform(let(F.filter(page["subtrees"], is_template), remaining), lambda number: blocks[number])
+    # A host's template is far longer than a page, and is gone through only once.
+    recurring_subtrees = let(F.array_intersect(template, F.transform(page["subtrees"], key_of)), having)
+    return F.transform(let(recurring_subtrees, remaining), lambda number: blocks[number])
 
 
 def _main_text(blocks: Column) -> Column:
