@@ -8,12 +8,12 @@ refinement (see `suffix_array`). Hashes only choose a shard or rule a match out.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stallkeeper.functions.columns import free_name, let
 from stallkeeper.functions.documents import record
@@ -117,12 +117,16 @@ def _with_spans(docs: DataFrame, name: str, window: int, shard_bytes: int) -> Da
     """Add the repeated spans as `name`. Only the documents that may have any go through the join."""
     if window < 1:
         raise ValueError(f"min_bytes must be positive: {window}")
+
+    def spans_of(marks: pa.Array) -> pa.Array:
+        return pa.array((_spans(own.values.to_numpy(), window) for own in marks), _SPANS)
+
     key = free_name(docs, "doc")
     keyed = _with_key(docs, key)
     texts = keyed.select(f"{key}.*", _text_bytes().alias("text")).where(F.col("doc_id").isNotNull())
     by_document = _marks(texts, _plan_shards(texts, window, shard_bytes)).groupBy("doc_id", "variant")
     gathered = by_document.agg(F.flatten(F.collect_list(F.array("start", "windows", "same_as"))).alias("marks"))
-    resolved = per_row(partial(_spans, window=window), _SPANS)("marks").alias(name)
+    resolved = F.arrow_udf(spans_of, from_arrow_type(_SPANS))("marks").alias(name)
     spans = materialize(gathered.select(F.struct("doc_id", "variant").alias("doc"), resolved)).where(F.size(name) > 0)
 
     suspects, others = split_by_documents(keyed.drop(name), key, spans)
@@ -200,7 +204,7 @@ def _parcels(stretches: Stretches, sharding: _Sharding) -> Iterator[pa.RecordBat
 
 
 def _match_shard(parcels: Iterable[pa.RecordBatch], sharding: _Sharding) -> Iterator[pa.RecordBatch]:
-    """The marks of one shard. If copies from many tasks swell it, they are settled as they come."""
+    """The marks of one shard. Equal stretches are sorted once, and a swollen shard sheds their copies early."""
     held, size, room = [], 0, 2 * _OVERLAP * sharding.shard_bytes
     for parcel in (parcel for batch in parcels for parcel in batch.to_pylist()):
         if parcel["marks"]:
@@ -214,7 +218,8 @@ def _match_shard(parcels: Iterable[pa.RecordBatch], sharding: _Sharding) -> Iter
             yield _as_batch(marks)
     if held:
         stretches, held = Stretches.joined(held), None
-        stretches = stretches.contested()
+        stretches, marks = _without_copies(stretches.contested())
+        yield _as_batch(marks)
         yield from (_as_batch(_repeats(portion)) for portion in _portions(stretches, sharding.buckets(stretches)))
 
 
@@ -267,9 +272,9 @@ def _as_batch(marks: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: values.astype(kind) for (name, kind), values in columns})
 
 
-def _spans(marks: list[int], window: int) -> list[tuple[int, int]]:
+def _spans(marks: np.ndarray, window: int) -> list[tuple[int, int]]:
     """The maximal runs of bytes that lie in a repeated window, from all marks of one document."""
-    starts, windows, same_as = np.array(marks).reshape(-1, 3).T
+    starts, windows, same_as = marks.reshape(-1, 3).T
     is_repeat, is_known = np.zeros((starts + windows).max(), bool), same_as == _REPEAT
     is_repeat[ranges(starts[is_known], windows[is_known])] = True
     followers, leaders = (ranges(firsts[~is_known], windows[~is_known]) for firsts in (starts, same_as))
