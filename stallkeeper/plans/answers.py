@@ -49,11 +49,14 @@ class Answers:
         self.calls = materialize(calls.withColumnRenamed("order_id", "related_id"))
 
     def carry_over(self, waiting: DataFrame) -> None:
-        """Leave the orders that are still `waiting` to the next run, each with the calls in its `call_ids`."""
-        needed = waiting.select("order_id", F.explode_outer("call_ids").alias("call_id")).distinct()
-        calls = log.calls_to(self.calls, *self.step.endpoints)
-        counts = log.tries_so_far(calls).select("order_id", "endpoint", "tries")
+        """Leave the orders that are still `waiting` to the next run, each with the calls in its `call_ids`.
+
+        Its last call to each endpoint is kept too, with the number of tries so far.
+        """
+        calls = log.calls_of(self.calls, waiting, *self.step.endpoints)
+        counts = log.tries_so_far(calls).select("order_id", "endpoint", "tries", "after_call_id")
+        needed = waiting.select(F.explode("call_ids").alias("call_id")).union(counts.select("after_call_id"))
         kept = having_key_in(calls.drop("tries"), needed, "call_id").join(counts, ["order_id", "endpoint"])
-        self._run.replace(self.step.table, needed.join(kept, ["order_id", "call_id"], "left"))
+        self._run.replace(self.step.table, waiting.select("order_id").distinct().join(kept, "order_id", "left"))
         if (highest := self._new.agg(F.max("call_id")).first()[0]) is not None:
             self._run.move_cursor("call_id", highest, owner=self.step.table)

@@ -41,7 +41,7 @@ def test_a_job_takes_the_shops_settings(shop, run, capsys):
 
 def test_a_job_takes_its_options_and_prints_its_exports(shop, run, capsys):
     shop.add("ledger_entries", *[{"order_id": "A"}] * 3)
-    run("run", "analyse_settlement", "--ledger-path", shop.file("ledger.csv", "Date,Cycle,Order ID\n,,B\n"))
+    run("run", "analyse_settlement", "--ledger-path", shop.file("ledger.csv", "Date,Cycle,Order ID\n,,B,,,,,,,,\n"))
     assert capsys.readouterr().out == f"statements\t{shop.warehouse.export_location('statements')}\n"
     assert [line["order_id"] for line in shop.json_export("statements")] == ["B", "B"]
 

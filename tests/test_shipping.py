@@ -95,7 +95,7 @@ def test_every_decided_order_gets_one_postal_shipment(shop):
         ("waiting", "pending", 1),
         ("wrong", "shipping_failed", 1),
     ]
-    assert len(shop.table("postal_requests")) == 5
+    assert shop.table("postal_requests", "attempt") == [1] * 5 + [2]
     jobs.create_postal_labels(shop.warehouse, LATER)
     assert shop.table("shipments", "shipment_id", "order_id", "tracking_pin", "label_pdf_path") == [
         (1, "good", "0012", "labels/postal/good_20250701000000.pdf"),
