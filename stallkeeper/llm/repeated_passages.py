@@ -37,7 +37,7 @@ _SAMPLED_ONE_IN = 32
 _MOST_TASKS = 2**18
 # Stretches overlap, and take about this many times the bytes of their text.
 _OVERLAP = 4
-_BYTES_SORTED_AT_ONCE = 2**18
+_BYTES_CUT_AT_ONCE, _BYTES_SORTED_AT_ONCE = 2**20, 2**18
 _STRETCHES_SPLIT_AT_ONCE = 2**12
 
 
@@ -91,7 +91,7 @@ class _Sharding:
         return min(_CELLS_PER_SHARD * self.shards, _MOST_CELLS)
 
     def stretches(self, docs: Iterable[pa.RecordBatch]) -> Iterator[Stretches]:
-        for batch in rebatched(docs, self.shard_bytes):
+        for batch in rebatched(docs, min(self.shard_bytes, _BYTES_CUT_AT_ONCE)):
             yield from Stretches.of_documents(batch, self.window)
 
     def spread(self, stretches: Stretches) -> Iterator[Stretches]:
@@ -190,6 +190,7 @@ def _parcels(stretches: Stretches, sharding: _Sharding) -> Iterator[pa.RecordBat
     """A compressed row for each shard. Copies are settled here, so a group of them sends each stretch once."""
     schema = pa.schema({"shard": pa.int32(), **dict.fromkeys(("places", "texts", "marks"), pa.binary())})
     stretches, marks = _without_copies(stretches)
+    pa.default_memory_pool().release_unused()
     if len(marks):
         # Any shard can pass these marks on.
         parcel = {"shard": int(marks.sum()) % sharding.shards, "marks": marks.tobytes()}
@@ -218,6 +219,7 @@ def _match_shard(parcels: Iterable[pa.RecordBatch], sharding: _Sharding) -> Iter
             yield _as_batch(marks)
     if held:
         stretches, held = Stretches.joined(held), None
+        pa.default_memory_pool().release_unused()
         stretches, marks = _without_copies(stretches.contested())
         yield _as_batch(marks)
         yield from (_as_batch(_repeats(portion)) for portion in _portions(stretches, sharding.buckets(stretches)))
@@ -246,17 +248,19 @@ def _repeats(stretches: Stretches) -> np.ndarray:
 
 def _without_copies(stretches: Stretches) -> tuple[Stretches, np.ndarray]:
     """Of equal stretches, keep the first in each document that has their least id, and mark the others."""
-    codes = stretches.texts.dictionary_encode().indices.to_numpy()
-    equals = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    places = stretches.places.take(equals)
-    equals = equals[np.lexsort((places["start"], places["variant"], places["doc_id"], codes[equals]))]
-    places = stretches.places.take(equals)
-
-    first_of_all = np.repeat(*runs_of(codes[equals]))
-    first_in_document = np.repeat(*runs_of(codes[equals], places["doc_id"], places["variant"]))
+    hashes = stretches.first_window_hashes()
+    by_hash = np.argsort(hashes)
+    _, sizes = runs_of(hashes[by_hash])
+    equals = by_hash[np.repeat(sizes > 1, sizes)]
+    codes, places = stretches.texts.take(equals).dictionary_encode().indices.to_numpy(), stretches.places.take(equals)
+    in_order = np.lexsort((places["start"], places["variant"], places["doc_id"], codes))
+    equals, codes, places = equals[in_order], codes[in_order], places.take(in_order)
+
+    first_of_all = np.repeat(*runs_of(codes))
+    first_in_document = np.repeat(*runs_of(codes, places["doc_id"], places["variant"]))
     is_repeat = places["doc_id"] > places["doc_id"][first_of_all]
     same_as = np.where(is_repeat, _REPEAT, places["start"][first_in_document])
-    is_settled, is_kept = same_as != places["start"], np.ones(len(codes), bool)
+    is_settled, is_kept = same_as != places["start"], np.ones(len(hashes), bool)
     is_kept[equals[is_settled]] = False
     marks = _as_marks(places, 0, stretches.window_counts()[equals], same_as)
     return stretches.take(np.flatnonzero(is_kept)), marks[is_settled]

@@ -11,17 +11,21 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Grams:
-    """Reads the strings at given positions of a text word by word. Zero bytes follow the text."""
+    """Reads the strings at given positions of a text word by word."""
 
     def __init__(self, text: np.ndarray):
-        padded = np.concatenate([text, np.zeros(_GRAM, np.uint8)])
-        self.words = np.ndarray(len(text) + 1, "<u8", padded, strides=(1,))
+        self._text = text
+
+    def padded_words(self) -> np.ndarray:
+        """The word at each position and at the end, as if zero bytes followed. This alone copies the text."""
+        return _words(np.concatenate([self._text, np.zeros(_GRAM, np.uint8)]))
 
     def parts(self, starts: np.ndarray | slice, length: int) -> list[np.ndarray]:
         """Words that together hold exactly the `length` bytes from each start."""
         if length < _GRAM:
-            return [self.words[starts] & np.uint64(256**length - 1)]
-        return [self.words[offset:][starts] for offset in (*range(0, length - _GRAM, _GRAM), length - _GRAM)]
+            return [self.padded_words()[starts] & np.uint64(256**length - 1)]
+        words = _words(self._text)
+        return [words[offset:][starts] for offset in (*range(0, length - _GRAM, _GRAM), length - _GRAM)]
 
     def hashes(self, starts: np.ndarray | slice, length: int) -> np.ndarray:
         mixed = _ODD_MULTIPLIER
@@ -40,7 +44,7 @@ def sort_suffixes(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarra
     Its parts get new pointers at once. Buckets are finished a wave at a time, so later ones sort by
     pointers that already stand for long strings, and skip all of those bytes in one step.
     """
-    grams = Grams(text).words.byteswap()
+    grams = Grams(text).padded_words().byteswap()
     order = np.argsort(grams)
     is_wanted = np.zeros(len(order), bool)
     is_wanted[starts] = True
@@ -79,3 +83,7 @@ def least_among_equals(text: np.ndarray, starts: np.ndarray, values: np.ndarray,
     at_position[starts] = values
     at_position[in_order] = np.repeat(np.minimum.reduceat(at_position[in_order], heads), sizes)
     return at_position[starts]
+
+
+def _words(text: np.ndarray) -> np.ndarray:
+    return np.ndarray(max(len(text) - _GRAM + 1, 0), "<u8", text, strides=(1,))
