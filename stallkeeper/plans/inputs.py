@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallkeeper.operators.catalogue.products import commands_of
-from stallkeeper.operators.core.joins import lookup_join, unseen
-from stallkeeper.operators.core.sequences import Position, scan
+from stallkeeper.operators.core.joins import unseen
 from stallkeeper.plans import journal
 from stallkeeper.session import materialize
 from stallkeeper.sources import files, landed
+from stallkeeper.sources.feed_pages import read_feed_pages
 from stallkeeper.sources.split_json import read_json_pages
 from stallkeeper.sources.warehouse import Run
 
@@ -75,9 +75,8 @@ def dataset_records(spark: SparkSession, kind: str, path: str) -> DataFrame:
 def _json_files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
     """The files under a path like rows of `landed_files`, numbered by name.
 
-    A list may be of any size, and may also come as JSON Lines, so that a job can read its own export. A feed
-    page is one answer of the marketplace, and is read whole. A path that is missing or holds only
-    empty files gives one file without a body, so that the job reports it as it does any other empty file.
+    A file may be of any size. A list may also come as JSON Lines, so that a job can read its own export. A path
+    that is missing or holds only empty files gives one file without a body, which the job reports as empty.
     """
     if not files.has_content(spark, path):
         unknown = files.null_columns("body string, landed_at timestamp")
@@ -85,10 +84,7 @@ def _json_files_at(spark: SparkSession, kind: str, path: str) -> DataFrame:
     elif landed.RECORDS_FIELD[kind] is None:
         pages = read_json_pages(spark, path)
     else:
-        found = files.read_whole_files(spark, path)
-        numbers = materialize(scan(found.select("path"), [], ["path"], file_id=Position()))
-        contents = (F.col("content").cast("string").alias("body"), F.col("modified_at").alias("landed_at"))
-        pages = lookup_join(found, numbers, "path").select("file_id", *contents)
+        pages = read_feed_pages(spark, path, landed.RECORDS_FIELD[kind])
     return pages.withColumn("kind", F.lit(kind))
 
 

@@ -18,8 +18,9 @@ DELIMITER = "{"
 
 CHUNK_SCHEMA = """
     file string, modified_micros bigint, split bigint, chunk_no bigint, text binary, opens_array boolean,
-    quotes bigint, descent_if_outside bigint, descent_if_inside bigint"""
+    size bigint, quotes bigint, descent_if_outside bigint, descent_if_inside bigint"""
 CUT_SCHEMA = "file_id bigint, position bigint, head binary, middle binary, records bigint, tail binary"
+OUTLINE_SCHEMA = "file_id bigint, position bigint, text binary"
 
 _CUT = pa.schema({"head": pa.binary(), "middle": pa.binary(), "records": pa.int64(), "tail": pa.binary()})
 _SPACE = b" \t\r\n"
@@ -40,6 +41,7 @@ def summarize(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[p
                     "chunk_no": [number],
                     "text": [text],
                     "opens_array": pa.array([filled.startswith(b"[") if filled else None], pa.bool_()),
+                    "size": [len(text)],
                     "quotes": [int(is_quoted[-1:].sum())],
                     "descent_if_outside": [int(descents[~is_quoted].sum())],
                     "descent_if_inside": [int(descents[is_quoted].sum())],
@@ -52,11 +54,8 @@ def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     `middle` holds the whole `records` between these, with commas. A chunk without a border is all `head`.
     """
-    for chunk in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
-        (told,) = chunk.select(["text", "is_array", "in_string", "depth"]).to_pylist()
-        text, is_array, in_string, depth = told.values()
-        data = np.frombuffer(text, np.uint8) * (_after_odd_quotes(text) == in_string)
-        depths = depth + np.cumsum(_DESCENT[data], dtype=np.int64)
+    for chunk, text, data, depths in _structured(batches):
+        is_array = chunk["is_array"][0].as_py()
         borders = np.flatnonzero((data == ord("," if is_array else "\n")) & (depths == int(is_array))).tolist()
         parts = {"head": text}
         if borders:
@@ -68,6 +67,30 @@ def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([chunk["file_id"], chunk["position"], *columns], ["file_id", "position", *_CUT.names])
 
 
+def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each chunk to its share of the top level. An object there is emptied, and an array is [start, end]."""
+    for chunk, text, data, depths in _structured(batches):
+        descents, offset = _DESCENT[data], chunk["offset"][0].as_py()
+        parts, kept_from = [], 0 if chunk["depth"][0].as_py() <= 1 else len(text)
+        for at in np.flatnonzero(((descents > 0) & (depths == 2)) | ((descents < 0) & (depths == 1))).tolist():
+            if descents[at] > 0:
+                parts += [text[kept_from : at + 1], b"%d" % (offset + at) if text[at] == ord("[") else b""]
+                kept_from = len(text)
+            else:
+                parts.append(b",%d" % (offset + at + 1) if text[at] == ord("]") else b"")
+                kept_from = at
+        kept = pa.array([b"".join([*parts, text[kept_from:]])])
+        yield pa.record_batch([chunk["file_id"], chunk["position"], kept], ["file_id", "position", "text"])
+
+
+def _structured(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes, np.ndarray, np.ndarray]]:
+    """Each chunk with its text, its bytes with zeros for those in strings, and the depth after each byte."""
+    for chunk in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
+        text, in_string, depth = (chunk[name][0].as_py() for name in ("text", "in_string", "depth"))
+        data = np.frombuffer(text, np.uint8) * (_after_odd_quotes(text) == in_string)
+        yield chunk, text, data, depth + np.cumsum(_DESCENT[data], dtype=np.int64)
+
+
 def _chunks(pieces: Iterable[pa.RecordBatch], chunk_bytes: int, begins_file: bool) -> Iterator[bytes]:
     chunk, delimiter = bytearray(), b"" if begins_file else DELIMITER.encode()
     for piece in (piece for batch in pieces for piece in batch["text"].to_pylist()):

@@ -19,12 +19,14 @@ from stallkeeper.session import materialize
 from stallkeeper.sources import json_chunks
 from stallkeeper.sources.splits import read_pieces
 
+PAGE_BYTES, MAX_RECORD_BYTES = 2**18, 2**28
+
 _CHUNK = ["file", "split", "chunk_no"]
 _ENDLESS = "A record that does not end."
 
 
 def read_json_pages(
-    spark: SparkSession, path: str, *, page_bytes: int = 2**18, max_record_bytes: int = 2**28
+    spark: SparkSession, path: str, *, page_bytes: int = PAGE_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
     """The files under `path` as pages of about `page_bytes`, each with a small JSON array as its `body`.
 
@@ -33,37 +35,52 @@ def read_json_pages(
     partial records: its only page is the first text that could not be read, which is no valid JSON. So does
     a file in which no record ends within `max_record_bytes`, as happens after a stray quote.
     """
-    pieces = read_pieces(spark, path, json_chunks.DELIMITER).withColumn("text", F.col("text").cast("binary"))
-    summarize = partial(json_chunks.summarize, chunk_bytes=page_bytes)
-    chunks = materialize(pieces.mapInArrow(summarize, json_chunks.CHUNK_SCHEMA))
-    files = materialize(_files(chunks))
-    starts = materialize(lookup_join(_starts(chunks), files.select("file", "file_id", "is_array"), "file"))
-    told = lookup_join(chunks.select(*_CHUNK, "text"), starts, _CHUNK)
-    cuts = materialize(told.mapInArrow(json_chunks.cut, json_chunks.CUT_SCHEMA))
+    chunks = chunks_of(read_pieces(spark, path, json_chunks.DELIMITER), page_bytes)
+    files = materialize(numbered(files_of(chunks), "file_id", ["file"]))
+    return cut_into_pages(with_starts(chunks, files), files, max_record_bytes)
 
-    middles = cuts.where("records > 0").select(
-        "file_id", (2 * F.col("position") - 1).alias("page_no"), fill("[{}]", "middle").alias("body"), "records"
-    )
-    return _judged(materialize(_counted(middles.unionByName(_seams(cuts, files, max_record_bytes)))), files)
 
+def chunks_of(pieces: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The pieces of files joined into stored chunks, each with a count of its quotes and brackets."""
+    summarize = partial(json_chunks.summarize, chunk_bytes=chunk_bytes)
+    as_bytes = pieces.withColumn("text", F.col("text").cast("binary"))
+    return materialize(as_bytes.mapInArrow(summarize, json_chunks.CHUNK_SCHEMA))
 
-def _files(chunks: DataFrame) -> DataFrame:
+
+def files_of(chunks: DataFrame) -> DataFrame:
+    """Each `file` with its time, its number of `chunks`, and whether it `is_array`."""
     opening = F.when(F.col("opens_array").isNotNull(), F.struct("split", "chunk_no"))
     described = chunks.groupBy("file").agg(
         F.timestamp_micros(F.max("modified_micros")).alias("landed_at"),
         is_true(F.min_by("opens_array", opening)).alias("is_array"),
         F.count("*").alias("chunks"),
     )
-    return numbered(materialize(described), "file_id", ["file"])
+    return materialize(described)
+
+
+def with_starts(chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """The `text` of each chunk of the numbered `files`, with where and how it starts."""
+    starts = materialize(lookup_join(_starts(chunks), files.select("file", "file_id", "is_array"), "file"))
+    return lookup_join(chunks.select(*_CHUNK, "text", "size"), starts, _CHUNK)
+
+
+def cut_into_pages(chunks: DataFrame, files: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The pages of `read_json_pages`, from the chunks of `with_starts`."""
+    cuts = materialize(chunks.mapInArrow(json_chunks.cut, json_chunks.CUT_SCHEMA))
+    middles = cuts.where("records > 0").select(
+        "file_id", (2 * F.col("position") - 1).alias("page_no"), fill("[{}]", "middle").alias("body"), "records"
+    )
+    return _judged(materialize(_counted(middles.unionByName(_seams(cuts, files, max_record_bytes)))), files)
 
 
 def _starts(chunks: DataFrame) -> DataFrame:
-    """Each chunk's `position` in its file, and whether it starts `in_string` and at which `depth`."""
+    """Each chunk's `position` and byte `offset` in its file, and whether it starts `in_string` and at which `depth`."""
     in_file = Window.partitionBy("file").orderBy("split", "chunk_no")
     in_string = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
     descent = F.when(F.col("in_string"), F.col("descent_if_inside")).otherwise(F.col("descent_if_outside"))
     counted = chunks.withColumns({"position": F.row_number().over(in_file).cast("bigint"), "in_string": in_string})
-    return counted.select(*_CHUNK, "position", "in_string", (F.sum(descent).over(in_file) - descent).alias("depth"))
+    depth, offset = (F.sum(step).over(in_file) - step for step in (descent, F.col("size")))
+    return counted.select(*_CHUNK, "position", "in_string", depth.alias("depth"), offset.alias("offset"))
 
 
 def _seams(cuts: DataFrame, files: DataFrame, max_record_bytes: int) -> DataFrame:
