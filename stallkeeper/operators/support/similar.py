@@ -6,12 +6,12 @@ or a typo, are searched once, as one *wording*. The search takes two passes:
 
 1. Each question is compared with one answer from each of its MinHash buckets. That is linear work,
    however crowded a bucket is, and it gives most questions a good match.
-2. Banded MinHash looks for any answer that beats this match by more than the tolerance, comparing
-   all pairs that share a bucket. It starts with wide bands, which only near copies share, and goes on
-   to narrower ones. A question drops out once an answer that good would almost surely have turned up.
+2. Banded MinHash looks for any answer that beats this match by more than the tolerance. It starts
+   with wide bands, which only near copies share, and goes on to narrower ones. A question drops out
+   once an answer that good would almost surely have turned up.
 
-A question thus only ever meets buckets in which even its best answer is rare. More answers mean better
-matches and earlier exits, so the work grows far more slowly than the number of all pairs.
+More answers mean better matches and earlier exits. Questions without any match stay to the end, where
+stock phrases crowd their buckets. These are split by rare words, which loses no match (see `buckets`).
 """
 
 import random
@@ -26,6 +26,7 @@ from stallkeeper.functions.text import words
 from stallkeeper.operators.core.joins import lookup_join
 from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import Following, scan
+from stallkeeper.operators.support.buckets import bucket_mates
 from stallkeeper.operators.support.messages import TECHNICIAN, is_from_customer, is_from_person
 from stallkeeper.session import materialize
 
@@ -79,13 +80,14 @@ def similar_questions(messages: DataFrame, threshold: float = 0.5, tolerance: fl
 
 
 def _with_wording(turns: DataFrame) -> DataFrame:
-    """Keep each turn's `size` and the `words` that both sides use. Turns without any drop out."""
+    """Keep each turn's `size` and the `words` that both sides use, rarest first. Turns without any drop out."""
     single = turns.withColumn("size", F.size("words")).withColumn("word", F.explode("words")).drop("words")
-    sides = single.groupBy("word").agg((F.min("is_open") != F.max("is_open")).alias("on_both"))
+    on_both = F.min("is_open") != F.max("is_open")
+    sides = single.groupBy("word").agg(on_both.alias("on_both"), F.count("*").alias("uses"))
     return (
-        lookup_join(single, materialize(sides.where("on_both")), "word", "left_semi")
+        lookup_join(single, materialize(sides.where("on_both")), "word")
         .groupBy("message_id", "thread_id", "is_open", "answer_id", "size")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("words"))
         .withColumn("wording", F.unhex(F.md5(F.concat_ws(" ", "size", "words"))))
     )
 
@@ -119,11 +121,12 @@ def _match(questions: DataFrame, answers: _Answers, threshold: float, tolerance:
     is_attainable = goal * F.col("size") <= F.size("words") + 1e-9
     for width, bands in _BANDS_BY_WIDTH.items():
         aiming = asked.join(best.select("wording", "similarity"), "wording", "left")
-        probes = materialize(_buckets(aiming.where(is_attainable & (goal < surely_found)), [width] * bands))
+        aiming = aiming.where(is_attainable & (goal < surely_found)).withColumn("goal", goal)
+        probes = materialize(_buckets(aiming, [width] * bands))
         if probes.isEmpty():
             break
-        indexed = _buckets(answers.wordings, [width] * bands).withColumnRenamed("wording", "candidate")
-        better = _scored(lookup_join(indexed, probes, "bucket"), asked, answers.wordings)
+        pairs = bucket_mates(probes, _buckets(answers.wordings, [width] * bands), aiming, answers.wordings)
+        better = _scored(pairs, asked, answers.wordings)
         best = materialize(_best(best.unionByName(better), threshold))
         surely_found = (_SURE_COLLISIONS / bands) ** (1 / width)
 
