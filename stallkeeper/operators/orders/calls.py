@@ -29,7 +29,13 @@ PROCESS_SHIPMENT = "ProcessShipment"
 SERVER_ERROR = 500
 
 # The HTTP method of the endpoints that do not take PUT.
-_METHODS = {GET_ORDER_STATUS: "GET", CREATE_SHIPMENT: "POST", PROCESS_SHIPMENT: "POST"}
+_METHODS = {
+    GET_ORDER_STATUS: "GET",
+    CREATE_SHIPMENT: "POST",
+    VOID_SHIPMENT: "DELETE",
+    REQUEST_REFUND: "POST",
+    PROCESS_SHIPMENT: "POST",
+}
 
 
 def effective_status_code(code: ColumnOrName = "status_code") -> Column:
@@ -92,7 +98,7 @@ def followup_requests(waiting: DataFrame, endpoint: str, path: Column, attempt:
     """A marketplace request without a body for each order, due a `pause` after the last of its `call_ids`."""
     request = request_columns(MARKETPLACE, endpoint, path, F.lit(None).cast("string")) | {
         "attempt": attempt,
-        "not_before": _after_pause(pause),
+        "not_before": after_pause(pause),
         "after_call_id": F.array_max("call_ids"),
     }
     return waiting.where(F.size("call_ids") > 0).withColumns(request).select("order_id", *request).distinct()
@@ -114,9 +120,10 @@ def retry_requests(requests: DataFrame, failed: DataFrame, calls: DataFrame, pau
     """The `requests` of the `failed` orders that were tried, each under its next number and due after a `pause`."""
     tried = tries_so_far(calls.withColumnRenamed("related_id", "order_id"))
     again = requests.join(failed, "order_id", "left_semi").join(tried, ["order_id", "endpoint"])
-    numbered = again.withColumns({"attempt": F.col("tries") + 1, "not_before": _after_pause(pause)})
+    numbered = again.withColumns({"attempt": F.col("tries") + 1, "not_before": after_pause(pause)})
     return numbered.select(*requests.columns, "after_call_id")
 
 
-def _after_pause(pause: timedelta) -> Column:
+def after_pause(pause: timedelta) -> Column:
+    """When a request is due that has to wait after `last_called_at`."""
     return F.timestamp_micros(F.unix_micros("last_called_at") + pause // timedelta(microseconds=1))

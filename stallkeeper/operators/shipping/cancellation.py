@@ -1,9 +1,11 @@
 """Cancelling postal shipments: void the label, or ask for a refund if the parcel was handed over."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import is_true
+from stallkeeper.functions.columns import is_true, or_zero
 from stallkeeper.functions.documents import record
 from stallkeeper.functions.markup import xml_document
 from stallkeeper.functions.text import fill, is_filled
@@ -71,7 +73,10 @@ def cancellation_requests(targets: DataFrame, sender: Sender) -> DataFrame:
 
 
 def cancellation_outcomes(targets: DataFrame, calls: DataFrame) -> DataFrame:
-    """The outcome of each listed shipment, from the latest void and refund answers for its order."""
+    """The outcome of each listed shipment, from the latest void and refund answers for its order.
+
+    `next_call` is the endpoint whose answer is still missing, or whose last call met a fault that may pass.
+    """
     shipments = listed_shipments(targets)
     requested = shipments.where(F.col("disposition") == "request")
     answered = shipments.join(_latest_answers(calls, requested), "order_id", "left")
@@ -99,6 +104,11 @@ def cancellation_outcomes(targets: DataFrame, calls: DataFrame) -> DataFrame:
         .when(outcome == REFUND_REQUESTED, fill("A refund was requested under ticket {}.", last["ticket"]))
         .when(outcome == CANCELLATION_FAILED, _describe_failure(last))
     )
+    may_pass = last["network_error"] | (last["status_code"] >= log.SERVER_ERROR)
+    next_call = (
+        F.when(outcome == status.PENDING, F.nvl2("void", F.lit(log.REQUEST_REFUND), F.lit(log.VOID_SHIPMENT)))
+        .when((F.col("disposition") == "request") & ~outcome.isin(*ORDER_EVENTS) & may_pass, last["endpoint"])
+    )
     return decided.select(
         "shipment_id",
         "order_id",
@@ -107,9 +117,29 @@ def cancellation_outcomes(targets: DataFrame, calls: DataFrame) -> DataFrame:
         F.when(outcome == REFUND_REQUESTED, last["ticket"]).alias("ticket"),
         details.alias("details"),
         F.array_compact(F.array("void.call_id", "refund.call_id")).alias("call_ids"),
+        next_call.alias("next_call"),
     )
 
 
+def open_cancellation_requests(
+    requests: DataFrame, outcomes: DataFrame, calls: DataFrame, max_attempts: int, pause: timedelta
+) -> DataFrame:
+    """The one request that each undecided shipment needs next, in the columns of all request tables.
+
+    A refund is only asked for once the void was refused as handed over. A call that got no answer or a server
+    error is repeated a `pause` later, up to `max_attempts` for each endpoint. Any other refusal is final.
+    """
+    void = log.request_columns(log.POSTAL, log.VOID_SHIPMENT, F.col("void_url"), F.lit(None).cast("string"))
+    refund = log.request_columns(log.POSTAL, log.REQUEST_REFUND, F.col("refund_url"), F.col("refund_body"))
+    both = requests.select("shipment_id", "order_id", F.inline(F.array(record(**void), record(**refund))))
+    needed = outcomes.select("shipment_id", F.col("next_call").alias("endpoint"))
+    tried = log.tries_so_far(log.calls_to(calls, log.VOID_SHIPMENT, log.REQUEST_REFUND))
+    numbering = {"attempt": (or_zero("tries") + 1).cast("int"), "not_before": log.after_pause(pause)}
+    due = both.join(needed, ["shipment_id", "endpoint"]).join(tried, ["order_id", "endpoint"], "left")
+    numbered = due.withColumns(numbering).where(F.col("attempt") <= max_attempts)
+    return numbered.select("order_id", *void).distinct()
+
+
 def changes_status() -> Column:
     """Whether an outcome becomes the shipment's status."""
     return F.col("outcome").isin(CANCELLED, REFUND_REQUESTED, CANCELLATION_FAILED)

@@ -29,6 +29,7 @@ POSTAL_LABEL = Step("awaiting_postal_label", (log.CREATE_SHIPMENT,))
 TRACKING = Step("awaiting_tracking", (log.UPDATE_TRACKING, log.MARK_AS_SHIPPED))
 COURIER_LABEL = Step("awaiting_courier_label", (log.PROCESS_SHIPMENT, log.SHIP_WITH_TRACKING))
 COURIER_UPDATE = Step("awaiting_courier_update", (log.PROCESS_SHIPMENT, log.SHIP_WITH_TRACKING))
+CANCELLATION = Step("awaiting_cancellation", (log.VOID_SHIPMENT, log.REQUEST_REFUND))
 
 
 class Answers:

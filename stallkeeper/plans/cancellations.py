@@ -1,12 +1,15 @@
 """Jobs that cancel the shipments named in lists of identifiers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.text import fill
 from stallkeeper.operators.orders import calls as log
-from stallkeeper.operators.shipping import cancellation, shipments
+from stallkeeper.operators.shipping import cancellation, postal, shipments
 from stallkeeper.plans import journal
+from stallkeeper.plans.answers import CANCELLATION, Answers
 from stallkeeper.plans.inputs import new_files
 from stallkeeper.plans.jobs import job
 from stallkeeper.session import materialize
@@ -36,24 +39,32 @@ def cancel_shipments(
     list_path: str | None = None,
     id_type: str = "shipment_id",
     column: str = "identifier",
+    max_attempts: int = 3,
+    pause_seconds: int = postal.RETRY_PAUSE.seconds,
 ) -> None:
     """Cancel the listed shipments: void each label, or ask for a refund if it was already handed over.
 
     `column` of the CSV at `list_path` holds identifiers of `id_type`. Without a path, all landed
     lists are read again, because a shipment stays pending until its answers are recorded.
+    `open_cancellation_requests` is replaced by what this run's shipments need to have sent next.
     """
     targets = materialize(_cancellation_targets(run, list_path, id_type, column))
     requests = _write_cancellation_requests(run, targets, sender)
-    outcomes = run.save_result(cancellation.cancellation_outcomes(targets, run.read("api_calls")))
+    answers = Answers(run, CANCELLATION, requests)
+    outcomes = run.save_result(cancellation.cancellation_outcomes(targets, answers.calls))
+    outcome = F.col("outcome")
+    is_final = outcome.isin(*cancellation.ORDER_EVENTS)
+    answers.carry_over(outcomes.where(~is_final).join(requests.select("shipment_id"), "shipment_id", "left_semi"))
+    pause = timedelta(seconds=pause_seconds)
+    due = cancellation.open_cancellation_requests(requests, outcomes, answers.calls, max_attempts, pause)
+    run.replace("open_cancellation_requests", due)
 
     changed = outcomes.where(cancellation.changes_status()).withColumnRenamed("details", "notes")
     patches = changed.select("shipment_id", F.col("new_status").alias("status"), "notes")
     run.upsert("shipments", shipments.patch_shipments(run.read("shipments"), patches))
     refunds = requests.withColumns({"endpoint": F.lit(log.REQUEST_REFUND), "body": F.col("refund_body")})
-    journal.append_call_audit(run, outcomes, refunds, run.read("api_calls"))
+    journal.append_call_audit(run, outcomes, refunds, answers.calls)
 
-    outcome = F.col("outcome")
-    is_final = outcome.isin(*cancellation.ORDER_EVENTS)
     journal.append_run_summary(run, outcomes, is_final, outcome.isin(cancellation.CANCELLATION_FAILED, "error"))
     event = F.coalesce(*(F.when(outcome == final, name) for final, name in cancellation.ORDER_EVENTS.items()))
     journal.append_status_events(run, changed.where(is_final).withColumn("status", event), order=("shipment_id",))

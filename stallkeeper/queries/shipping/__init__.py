@@ -111,7 +111,15 @@ def courier_label_archive(spark: SparkSession, data: Data, as_of: datetime = DEF
 
 def bulk_shipment_cancellation(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Cancel the shipments named in the landed lists, and return each one's outcome."""
-    return cancel_shipments(trial_warehouse(spark, data), as_of).drop("details", "call_ids")
+    return cancel_shipments(trial_warehouse(spark, data), as_of).drop("details", "call_ids", "next_call")
+
+
+def cancellation_outbox_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Cancel the listed shipments, and return the void or refund request that each undecided one needs next."""
+    warehouse = trial_warehouse(spark, data)
+    cancel_shipments(warehouse, as_of)
+    due = warehouse.read("open_cancellation_requests")
+    return due.select("order_id", "endpoint", "method", "path", "attempt", "not_before")
 
 
 def cancellation_requests(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:

@@ -84,6 +84,8 @@ JOB_TABLES = {
     "awaiting_tracking": _AWAITING,
     "awaiting_courier_label": _AWAITING,
     "awaiting_courier_update": _AWAITING,
+    "awaiting_cancellation": _AWAITING,
+    "open_cancellation_requests": _REQUESTS,
     "cancellation_requests": """
         shipment_id bigint, order_id string, void_url string, refund_url string, refund_body string""",
     "current_status": "order_id string, status string, changed_at timestamp, history_id bigint",
