@@ -44,9 +44,15 @@ class Bm25:
     k1_tenths: int = 8
     b_percent: int = 75
 
-    def impacts(self, counts: np.ndarray, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
-        """What a term's `counts` in documents of some `lengths` add to their scores, per unit of its weight."""
-        norms = 100 - self.b_percent + self.b_percent * lengths * documents // terms
+    def norms(self, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
+        """How much documents of some `lengths` damp their terms, in percent of what one of mean length does.
+
+        The product is taken in Python's integers. For a long text among very many, it outgrows 64 bits.
+        """
+        return (100 - self.b_percent + self.b_percent * documents * lengths.astype(object) // terms).astype(np.int64)
+
+    def impacts(self, counts: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """What a term's `counts` in documents with some `norms` add to their scores, per unit of its weight."""
         return 1_000_000_000 * counts // (1000 * counts + self.k1_tenths * norms)
 
 
@@ -196,7 +202,8 @@ def _best_of_shard(lists: pa.Table, k: int, scoring: Bm25, documents: int, terms
     lists = lists.filter((pc.field("term") != _ROSTER) & (pc.field("weight") > 0)).sort_by("corpus_df")
 
     slots, counts = (pc.list_flatten(lists[name]).to_numpy().astype(np.int64) for name in ("slots", "counts"))
-    impacts, borders = scoring.impacts(counts, lengths[slots], documents, terms), borders_of(lists["df"].to_numpy())
+    impacts = scoring.impacts(counts, scoring.norms(lengths, documents, terms)[slots])
+    borders = borders_of(lists["df"].to_numpy())
     postings = [(slots[start:end], impacts[start:end]) for start, end in zip(borders[:-1], borders[1:], strict=True)]
     uses = lists["uses"].combine_chunks()
     used_term = pc.list_parent_indices(uses).to_numpy()

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stallkeeper.llm.lexical_search import SearchIndex, accumulate, rank_documents
+from stallkeeper.llm.lexical_search import Bm25, SearchIndex, accumulate, rank_documents
 from stallkeeper.llm.queries import benchmark_search
 from stallkeeper.queries import sql_of
 from tests.duck import assert_same_rows
@@ -58,6 +58,12 @@ def test_a_common_term_opens_no_accumulator_but_still_counts():
     assert (survivors.tolist(), scores.tolist()) == ([3, 7], [54, 53])
 
 
+def test_a_long_text_among_a_hundred_billion_is_scored_exactly():
+    lengths, size, total = [1, 500, 2_000_000, 2**31 - 1], 10**11, 500 * 10**11 + 7
+    expected = [3 * 10**9 // (3000 + 8 * (25 + 75 * length * size // total)) for length in lengths]
+    assert Bm25().impacts(np.full(4, 3), Bm25().norms(np.array(lengths), size, total)).tolist() == expected
+
+
 def test_the_report_equals_its_sql(spark, sample_corpus):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
