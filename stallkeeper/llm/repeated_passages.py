@@ -3,17 +3,23 @@
 One suffix array of a corpus fits no task. So the suffixes are dealt out to shards by a q-gram, such that
 those with equal first bytes meet (see `stretches`), and each shard sorts its own by bucket-pointer
 refinement (see `suffix_array`). Hashes only choose a shard or rule a match out. Bytes decide every match.
+
+Suffixes travel in compressed parcels. With millions of shards each parcel would hold a single stretch, so they
+are then dealt out in passes, as in a radix sort: to wide ranges of shards first, and from there to narrower ones.
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from stallkeeper.functions.columns import free_name, let
 from stallkeeper.functions.documents import record
@@ -29,12 +35,15 @@ from stallkeeper.session import materialize, shuffle_partitions
 _MARKS = "doc_id long, variant long, start int, windows int, same_as int"
 _REPEAT = -1
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_PARCEL = pa.schema({"shard": pa.int32(), **dict.fromkeys(("places", "texts", "marks"), pa.binary())})
 
 # Anchors are counted in cells, and a cell with over eight times the mean is crowded. So at most an
 # eighth of `_MOST_CELLS` are, which bounds what the driver collects and sends to the tasks.
 _CELLS_PER_SHARD, _MOST_CELLS, _CROWDING = 64, 2**24, 8
 _SAMPLED_ONE_IN = 32
 _MOST_TASKS = 2**18
+# One pass deals what a task holds out to at most so many parcels.
+_FAN_OUT = 2**12
 # Stretches overlap, and take about this many times the bytes of their text.
 _OVERLAP = 4
 _BYTES_CUT_AT_ONCE, _BYTES_SORTED_AT_ONCE = 2**20, 2**18
@@ -90,6 +99,14 @@ class _Sharding:
     def cells(self) -> int:
         return min(_CELLS_PER_SHARD * self.shards, _MOST_CELLS)
 
+    def strides(self) -> list[int]:
+        """For each pass, how many consecutive shards share a parcel. In the last pass, each has its own."""
+        passes = 1
+        while _FAN_OUT**passes < self.shards:
+            passes += 1
+        fan_out = math.ceil(self.shards ** (1 / passes))
+        return [fan_out**later for later in reversed(range(passes))]
+
     def stretches(self, docs: Iterable[pa.RecordBatch]) -> Iterator[Stretches]:
         for batch in rebatched(docs, min(self.shard_bytes, _BYTES_CUT_AT_ONCE)):
             yield from Stretches.of_documents(batch, self.window)
@@ -162,15 +179,16 @@ def _plan_shards(texts: DataFrame, window: int, shard_bytes: int) -> _Sharding:
 
 
 def _marks(texts: DataFrame, sharding: _Sharding) -> DataFrame:
-    def deal(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in _gathered(sharding.stretches(docs), _OVERLAP * sharding.shard_bytes):
-            yield from _parcels(gathered, sharding)
-
     def match(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _match_shard(parcels, sharding)
 
-    parcels = texts.mapInArrow(deal, "shard int, places binary, texts binary, marks binary")
+    (widest, *narrower), schema = sharding.strides(), from_arrow_schema(_PARCEL)
     tasks = max(shuffle_partitions(texts.sparkSession), min(sharding.shards, _MOST_TASKS))
+    parcels = texts.mapInArrow(partial(_deal, sharding=sharding, stride=widest), schema)
+    for stride in narrower:
+        # In a fixed order, so that a task that is run again sends the same parcels as before.
+        arrived = parcels.repartitionById(tasks, "shard").sortWithinPartitions("marks", "shard", "places")
+        parcels = arrived.mapInArrow(partial(_relay, sharding=sharding, stride=stride), schema)
     return parcels.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(match, _MARKS)
 
 
@@ -186,22 +204,43 @@ def _gathered(parts: Iterable[Stretches], text_bytes: int) -> Iterator[Stretches
         yield Stretches.joined(held)
 
 
-def _parcels(stretches: Stretches, sharding: _Sharding) -> Iterator[pa.RecordBatch]:
-    """A compressed row for each shard. Copies are settled here, so a group of them sends each stretch once."""
-    schema = pa.schema({"shard": pa.int32(), **dict.fromkeys(("places", "texts", "marks"), pa.binary())})
-    stretches, marks = _without_copies(stretches)
+def _deal(docs: Iterable[pa.RecordBatch], sharding: _Sharding, stride: int) -> Iterator[pa.RecordBatch]:
+    """The first pass. Copies are settled here, so a group of them sends each stretch once."""
+    for gathered in _gathered(sharding.stretches(docs), _OVERLAP * sharding.shard_bytes):
+        distinct, marks = _without_copies(gathered)
+        yield from _parcels(sharding.spread(distinct), marks, sharding, stride)
+        del distinct, marks
+
+
+def _relay(parcels: Iterable[pa.RecordBatch], sharding: _Sharding, stride: int) -> Iterator[pa.RecordBatch]:
+    """A later pass, in which the copies that came from different tasks are settled too."""
+    rows = (parcel for batch in parcels for parcel in batch.to_pylist())
+    for has_marks, alike in groupby(rows, lambda parcel: bool(parcel["marks"])):
+        if has_marks:
+            yield from (pa.RecordBatch.from_pylist([parcel], _PARCEL) for parcel in alike)
+            continue
+        parts = (Stretches.unpacked(sharding.window, parcel["places"], parcel["texts"]) for parcel in alike)
+        for distinct, marks in map(_without_copies, _gathered(parts, _OVERLAP * sharding.shard_bytes)):
+            yield from _parcels([distinct], marks, sharding, stride)
+
+
+def _parcels(
+    parts: Iterable[Stretches], marks: np.ndarray, sharding: _Sharding, stride: int
+) -> Iterator[pa.RecordBatch]:
+    """A compressed row for each range of `stride` shards. It goes to any one of these, so they share the next pass."""
     pa.default_memory_pool().release_unused()
     if len(marks):
         # Any shard can pass these marks on.
         parcel = {"shard": int(marks.sum()) % sharding.shards, "marks": marks.tobytes()}
-        yield pa.RecordBatch.from_pylist([parcel], schema)
-    for part in sharding.spread(stretches):
-        shards = sharding.buckets(part) % sharding.shards
-        by_shard, parcels = np.argsort(shards, kind="stable"), []
-        for head, size in zip(*runs_of(shards[by_shard]), strict=True):
-            places, texts = part.take(by_shard[head : head + size]).packed()
-            parcels.append({"shard": int(shards[by_shard[head]]), "places": places, "texts": texts})
-        yield pa.RecordBatch.from_pylist(parcels, schema)
+        yield pa.RecordBatch.from_pylist([parcel], _PARCEL)
+    for part in parts:
+        firsts = sharding.buckets(part) % sharding.shards // stride * stride
+        by_range, parcels = np.argsort(firsts, kind="stable"), []
+        for head, size in zip(*runs_of(firsts[by_range]), strict=True):
+            places, texts = part.take(by_range[head : head + size]).packed()
+            shard = int(firsts[by_range[head]]) + zlib.crc32(places) % stride
+            parcels.append({"shard": shard, "places": places, "texts": texts})
+        yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
 
 def _match_shard(parcels: Iterable[pa.RecordBatch], sharding: _Sharding) -> Iterator[pa.RecordBatch]:

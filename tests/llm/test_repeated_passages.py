@@ -78,17 +78,50 @@ def test_a_repeat_needs_fifty_bytes_within_one_earlier_document(spark):
     assert [spans for spans, _ in found(spark, rows)] == [[], [], [(51, 101)], []]
 
 
-@pytest.mark.parametrize(("window", "shard_bytes"), [(50, 2**23), (50, 20_000), (7, 20_000)])
-def test_odd_rows_hot_phrases_and_copies_equal_brute_force(spark, window, shard_bytes):
+def odd_rows_hot_phrases_and_copies():
     draw, shared, long_text = random.Random(0), prose("shared", 30), prose("long", 20_000)
     rows = [(1000 + at, f"{prose(at, 6)} all rights reserved by us {prose(-at, 6)}") for at in range(600)]
     rows += [(draw.randrange(50), f"{prose(at, 5)} {shared[draw.randrange(90) :]} {shared}") for at in range(100)]
     rows += [(2000 + at, shared) for at in range(300)] + [(2000, shared), (None, shared), (None, long_text)]
     rows += [(-(2**63), None), (-5, ""), (60, "=" * 70_000), (61, "=" * 55), (59, "=" * 50), (62, "ab" * 400)]
     rows += [(70, long_text), (2**63 - 1, long_text[999:90_000]), (71, "é☃" * 40), (72, "☃é" * 30), (73, "\0" * 99)]
+    return rows
+
+
+@pytest.mark.parametrize(("window", "shard_bytes"), [(50, 2**23), (50, 20_000), (7, 20_000)])
+def test_odd_rows_hot_phrases_and_copies_equal_brute_force(spark, window, shard_bytes):
+    rows = odd_rows_hot_phrases_and_copies()
     assert found(spark, rows, window, 8, shard_bytes=shard_bytes) == list(by_brute_force(rows, window))
 
 
+def test_dealing_in_three_passes_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_FAN_OUT", 3)
+    rows = odd_rows_hot_phrases_and_copies()
+    shard_bytes = sum(len((text or "").encode()) for doc_id, text in rows if doc_id is not None) // 13
+    assert repeated_passages._Sharding(50, shard_bytes, 14).strides() == [9, 3, 1]
+    assert found(spark, rows, 50, 8, shard_bytes=shard_bytes) == list(by_brute_force(rows, 50))
+
+
+def test_parcels_stay_full_among_millions_of_shards_and_reach_the_right_one(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_FAN_OUT", 64)
+    sharding = repeated_passages._Sharding(50, 2**23, 12_000_000, np.empty(0, np.int64))
+    texts = [prose(at, 200).encode() for at in range(20)]
+    docs = pa.record_batch({"doc_id": range(20), "variant": [0] * 20, "text": texts})
+    widest, *narrower = sharding.strides()
+    parcels = list(repeated_passages._deal([docs], sharding, widest))
+    assert sum(map(len, parcels)) <= 65
+    for stride in narrower:
+        parcels = list(repeated_passages._relay(parcels, sharding, stride))
+
+    def delivered(batches):
+        rows = (row for batch in batches for row in batch.to_pylist() if row["places"])
+        opened = ((row["shard"], Stretches.unpacked(50, row["places"], row["texts"])) for row in rows)
+        return sorted((shard, place) for shard, part in opened for place in part.places.tolist())
+
+    assert len(delivered(parcels)) > 500
+    assert delivered(parcels) == delivered(repeated_passages._deal([docs], sharding, 1))
+
+
 def test_a_phrase_in_every_document_swells_no_shard(spark):
     texts = [f"{prose(at, 3)} all rights reserved by the owner of it {prose(-at, 3)}" for at in range(1, 4000)]
     docs = documents(spark, texts).selectExpr("doc_id", "0L AS variant", "CAST(text AS binary) AS text")
