@@ -10,7 +10,7 @@ from stallkeeper.sources.schemas import EXPORT_HEADERS
 # The statuses of export rows that the label job reads and writes.
 AWAITING_SHIPMENT, SHIPPED, FAILED = "Awaiting shipment", "Shipped", "Failed"
 
-SEPARATORS = {"export_tsv": "\t", "export_csv": ","}
+SEPARATORS = {kind: landed.SEPARATOR[kind] for kind in ("export_tsv", "export_csv")}
 
 # The shipping and billing columns that should agree, by the label used in warnings.
 COMPARED_FIELDS = {

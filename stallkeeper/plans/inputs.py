@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallkeeper.functions.text import or_empty
 from stallkeeper.operators.catalogue.products import commands_of
-from stallkeeper.operators.core.joins import unseen
+from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.plans import journal
 from stallkeeper.session import materialize
 from stallkeeper.sources import files, landed
@@ -18,6 +19,14 @@ def new_files(run: Run, *kinds: str) -> DataFrame:
     return _beyond_cursor(run, "+".join(kinds), landed.of_kind(run.read("landed_files"), *kinds), "file_id")
 
 
+def comparable_files(run: Run, found: DataFrame) -> DataFrame:
+    """Landed files with a `body` to find copies by. A page of a large file repeats another only if the files do."""
+    if not run.has("landed_paths"):
+        return found
+    parts = run.read("landed_paths").dropna(subset="part_key").select("file_id", "part_key")
+    return lookup_join(found, parts, "file_id", "left").withColumn("body", F.concat(or_empty("part_key"), "body"))
+
+
 def new_commands(run: Run, *kinds: str) -> DataFrame:
     """The commands of some kinds that arrived since the job last ran."""
     return _beyond_cursor(run, "+".join(kinds), commands_of(run.read("catalogue_commands"), *kinds), "command_id")

@@ -6,26 +6,33 @@ from pyspark.sql import functions as F
 
 from stallkeeper.functions.times import instant
 from stallkeeper.operators import quality
-from stallkeeper.operators.core.joins import lookup_join, narrowed_to, unseen
+from stallkeeper.operators.core.joins import lookup_join, unseen
 from stallkeeper.operators.core.sequences import with_serial_ids
 from stallkeeper.plans import journal
 from stallkeeper.plans.inputs import new_files
 from stallkeeper.plans.jobs import repeatable_job
-from stallkeeper.sources import landed
-from stallkeeper.sources.files import read_whole_files, write_json_documents
+from stallkeeper.session import materialize
+from stallkeeper.sources import landed, landing
+from stallkeeper.sources.files import write_json_documents
 from stallkeeper.sources.warehouse import Run
 
 
 @repeatable_job
-def land_files(run: Run, kind: str, path: str) -> None:
-    """Add the new and the changed files under `path` to `landed_files`, oldest first."""
-    found = read_whole_files(run.spark, path).withColumn("kind", F.lit(kind))
-    identity = ["modified_at", "path", "kind"]
-    fresh = unseen(found.select(identity), run.read("landed_paths"), identity)
-    numbered = run.save_result(with_serial_ids(fresh, "file_id", identity, run.read_if_present("landed_files")))
+def land_files(run: Run, kind: str, path: str, page_bytes: int = landing.PAGE_BYTES) -> None:
+    """Add the new and the changed files under `path` to `landed_files`, oldest first. Returns the ids that they got.
+
+    A file that is compressed or has over `page_bytes` lands as pages of about that size, under consecutive ids.
+    A line of a delimited file with an unclosed quote is quarantined, and the rest of the file lands without it.
+    """
+    folder, identity = landing.DropFolder(run.spark, kind, path, page_bytes), ["modified_at", "path", "kind"]
+    fresh = materialize(unseen(folder.listing(), run.read("landed_paths"), identity))
+    pages = folder.pages(fresh, journal.quarantine_as(run, kind))
+    order, earlier = [*identity, "page_no"], run.read_if_present("landed_files")
+    places = materialize(pages.select(*order, "part_key"))
+    numbered = run.save_result(with_serial_ids(places, "file_id", order, earlier))
     run.append("landed_paths", numbered)
-    contents = {"landed_at": instant(run.as_of), "body": F.col("content").cast("string")}
-    run.append("landed_files", narrowed_to(found, numbered, identity).join(numbered, identity).withColumns(contents))
+    filled = lookup_join(pages.select("path", "page_no", "body"), numbered, ["path", "page_no"])
+    run.append("landed_files", filled.withColumn("landed_at", instant(run.as_of)))
 
 
 @repeatable_job

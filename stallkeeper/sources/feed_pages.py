@@ -14,9 +14,8 @@ from stallkeeper.operators.core.sequences import numbered
 from stallkeeper.session import materialize
 from stallkeeper.sources import json_chunks, split_json
 from stallkeeper.sources.files import read_whole_files
-from stallkeeper.sources.splits import read_pieces
+from stallkeeper.sources.splits import is_small_file, read_pieces
 
-_COMPRESSED = r"\.(gz|bz2|deflate)$"
 _OFFSETS = r"(?<=\[)[0-9]+(,[0-9]+)?"
 _TOO_LONG = "Too much text beside the records."
 
@@ -26,6 +25,7 @@ def read_feed_pages(
     path: str,
     field: str,
     *,
+    only: Column | str = "true",
     whole_bytes: int = 2**22,
     page_bytes: int = split_json.PAGE_BYTES,
     max_record_bytes: int = split_json.MAX_RECORD_BYTES,
@@ -35,13 +35,14 @@ def read_feed_pages(
     A file that is compressed or has over `whole_bytes` is cut into pages of about `page_bytes`, which keep no
     other field. `file_id` numbers the files by path, and `records_before` counts the records on a file's earlier
     pages. A file that is not such an object gives no partial records, but one page that is unusable too. So does
-    one in which a record, or all that lies beside the records, has over `max_record_bytes`.
+    one in which a record, or all that lies beside the records, has over `max_record_bytes`. `only` chooses files
+    as in `read_pieces`.
     """
-    is_small = (F.col("_metadata.file_size") <= whole_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    found = read_whole_files(spark, path)
+    is_small, found = is_small_file(whole_bytes), read_whole_files(spark, path).where(only)
     listed = found.select("path", F.col("_metadata.file_path").alias("file"), is_small.alias("is_small"))
     names = materialize(numbered(materialize(listed), "file_id", ["path"]))
     whole = lookup_join(found.where(is_small), names, "path").select(
+        "file",
         "file_id",
         F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")).alias("body"),
         F.lit(0).cast("bigint").alias("records_before"),
@@ -49,7 +50,7 @@ def read_feed_pages(
     )
     if names.where("NOT is_small").isEmpty():
         return whole
-    chunks = split_json.chunks_of(read_pieces(spark, path, json_chunks.DELIMITER).where(~is_small), page_bytes)
+    chunks = split_json.chunks_of(read_pieces(spark, path, json_chunks.DELIMITER, only).where(~is_small), page_bytes)
     files = materialize(split_json.files_of(chunks).join(names.select("file", "file_id"), "file"))
     return whole.unionByName(_cut(split_json.with_starts(chunks, files), files, field, max_record_bytes))
 
@@ -74,7 +75,7 @@ def _cut(chunks: DataFrame, files: DataFrame, field: str, max_bytes: int) -> Dat
     shapeless = outlines.where(records.isNull()).withColumn("text", F.regexp_replace("text", _OFFSETS, ""))
     unusable = lookup_join(shapeless.unionByName(envelopes.where("NOT is_json")), files, "file_id")
     return pages.withColumn("body", F.concat(F.lit(f'{{"{field}":'), "body", F.lit("}"))).unionByName(
-        unusable.select("file_id", F.col("text").alias("body"), F.lit(0).alias("records_before"), "landed_at")
+        unusable.select("file", "file_id", F.col("text").alias("body"), F.lit(0).alias("records_before"), "landed_at")
     )
 
 

@@ -30,6 +30,17 @@ RECORDS_FIELD = {
 # The kinds that arrive in `landed_files`. The others are only ever given by path.
 JSON_KINDS = tuple(kind for kind in RECORDS_FIELD if kind not in ("catalogue", "offers"))
 
+# What separates the cells in each kind of delimited file.
+SEPARATOR = {
+    "ledger_csv": ",",
+    "export_csv": ",",
+    "export_tsv": "\t",
+    "sku_mapping": ",",
+    "cancel_by_shipment_id": ",",
+    "cancel_by_order_id": ",",
+    "cancel_by_tracking_pin": ",",
+}
+
 _RECORDS_PER_RUN = 1000
 
 

@@ -104,7 +104,7 @@ JOB_TABLES = {
     "rejected_commands": """
         command_id bigint, command string, sku string, reason string, job string, recorded_at timestamp""",
     "constraint_violations": "rule string, row_key string",
-    "landed_paths": "file_id bigint, kind string, path string, modified_at timestamp",
+    "landed_paths": "file_id bigint, kind string, path string, modified_at timestamp, part_key string",
     "order_lines": """
         order_line_id string, order_id string, line_no int, sku string, quantity int, price decimal(18,2),
         raw_line_data string, occurrences bigint""",

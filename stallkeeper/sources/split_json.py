@@ -7,7 +7,7 @@ The windows over a file see a few numbers per chunk, and never its text.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallkeeper.functions.columns import is_true, or_zero
@@ -22,21 +22,33 @@ from stallkeeper.sources.splits import read_pieces
 PAGE_BYTES, MAX_RECORD_BYTES = 2**18, 2**28
 
 _CHUNK = ["file", "split", "chunk_no"]
+_PAGE = ["file", "file_id", "body", "records_before", "landed_at"]
 _ENDLESS = "A record that does not end."
 
 
 def read_json_pages(
-    spark: SparkSession, path: str, *, page_bytes: int = PAGE_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    only: Column | str = "true",
+    page_bytes: int = PAGE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """The files under `path` as pages of about `page_bytes`, each with a small JSON array as its `body`.
 
     `file_id` numbers the files by path, and `records_before` counts the records on a file's earlier pages.
     A blank file has one page with a null body. A file that is neither an array nor JSON Lines gives no
     partial records: its only page is the first text that could not be read, which is no valid JSON. So does
-    a file in which no record ends within `max_record_bytes`, as happens after a stray quote.
+    a file in which no record ends within `max_record_bytes`, as happens after a stray quote. `only` chooses
+    files as in `read_pieces`.
     """
-    chunks = chunks_of(read_pieces(spark, path, json_chunks.DELIMITER), page_bytes)
+    chunks = chunks_of(read_pieces(spark, path, json_chunks.DELIMITER, only), page_bytes)
     files = materialize(numbered(files_of(chunks), "file_id", ["file"]))
+    is_page = F.col("is_array") & (F.col("chunks") == 1) & (F.col("bytes") <= max_record_bytes)
+    if files.where(~is_page).isEmpty():
+        # A hand-kept list is mostly so short that it is a page as it stands.
+        whole = {"body": F.col("text").cast("string"), "records_before": F.lit(0).cast("bigint")}
+        return lookup_join(chunks, files, "file").withColumns(whole).select(_PAGE)
     return cut_into_pages(with_starts(chunks, files), files, max_record_bytes)
 
 
@@ -48,12 +60,13 @@ def chunks_of(pieces: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def files_of(chunks: DataFrame) -> DataFrame:
-    """Each `file` with its time, its number of `chunks`, and whether it `is_array`."""
+    """Each `file` with its time, its `chunks` and `bytes`, and whether it `is_array`."""
     opening = F.when(F.col("opens_array").isNotNull(), F.struct("split", "chunk_no"))
     described = chunks.groupBy("file").agg(
         F.timestamp_micros(F.max("modified_micros")).alias("landed_at"),
         is_true(F.min_by("opens_array", opening)).alias("is_array"),
         F.count("*").alias("chunks"),
+        F.sum("size").alias("bytes"),
     )
     return materialize(described)
 
@@ -129,9 +142,9 @@ def _judged(pages: DataFrame, files: DataFrame) -> DataFrame:
         F.coalesce(page_no == only_page, records > 0).alias("is_kept"),
         F.nvl2(only_page, F.lit(0), F.sum(records).over(whole_file.orderBy(page_no)) - records).alias("records_before"),
     )
-    kept = materialize(lookup_join(placed.where("is_kept"), files.drop("file"), "file_id"))
+    kept = materialize(lookup_join(placed.where("is_kept"), files, "file_id"))
 
     # A text that only our brackets made valid, such as the nothing between two commas, loses the closing one.
     spoiled = F.when(records.isNull() & F.col("is_json"), F.regexp_replace("body", r"\]\s*+\z", ""))
-    body = spoiled.when(F.col("is_array") | ~records.eqNullSafe(0), F.col("body")).alias("body")
-    return lookup_join(pages, kept, ["file_id", "page_no"]).select("file_id", body, "records_before", "landed_at")
+    body = spoiled.when(F.col("is_array") | ~records.eqNullSafe(0), F.col("body"))
+    return lookup_join(pages, kept, ["file_id", "page_no"]).withColumn("body", body).select(_PAGE)

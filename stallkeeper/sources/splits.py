@@ -10,16 +10,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Executors then need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_COMPRESSED = r"\.(gz|bz2|deflate)$"
 
-def read_pieces(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
-    """The `text` between the delimiters in each `file` under `path`. `split` is where the piece's split starts."""
-    return spark.read.text(path, lineSep=delimiter, recursiveFileLookup=True).select(
+
+def is_small_file(most_bytes: int) -> Column:
+    """Whether a file's text surely has at most so many bytes. Spark tells that from the listing."""
+    return (F.col("_metadata.file_size") <= most_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def read_pieces(spark: SparkSession, path: str, delimiter: str, only: Column | str = "true") -> DataFrame:
+    """The `text` between the delimiters in each `file` under `path`. `split` is where the piece's split starts.
+
+    `only` is a condition on the `_metadata` of a file. Those that fail it are not opened.
+    """
+    pieces = spark.read.text(path, lineSep=delimiter, recursiveFileLookup=True)
+    return pieces.where(only).select(
         F.col("_metadata.file_path").alias("file"),
         F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
         F.col("_metadata.file_block_start").alias("split"),
