@@ -56,7 +56,10 @@ class DropFolder:
             cut = self._json_pages(is_recent & ~self._is_small)
         hashes = materialize(cut.groupBy("file").agg(F.bit_xor(F.xxhash64("page_no", "body")).alias("part_key")))
         parts = lookup_join(cut, hashes, "file").withColumn("part_key", F.concat_ws("/", F.hex("part_key"), "page_no"))
-        return lookup_join(lookup_join(whole, hashes, "file", "left_anti").unionByName(parts), wanted, "file")
+        # A file with nothing to cut still lands, or every later run would open it again.
+        blank = wanted.where("NOT is_small").select("file", F.lit(0), F.lit(""), F.lit(None))
+        uncut = lookup_join(whole.union(blank), hashes, "file", "left_anti")
+        return lookup_join(uncut.unionByName(parts), wanted, "file")
 
     def _json_pages(self, only: Column) -> DataFrame:
         spark, path, size = self._spark, self._path, self._page_bytes

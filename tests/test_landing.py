@@ -46,12 +46,13 @@ def test_delimited_files_land_as_pages_with_their_own_headers(spark, shop, large
     drop(shop, "z wide.tsv", "\ufeff" + tab_separated(wide))
     drop(shop, "narrow.tsv.gz", tab_separated(narrow))
     drop(shop, "bare.tsv.gz", "Quantity")
+    drop(shop, "empty.tsv.gz", "")
     drop(shop, "small.tsv", small)
     with small_splits(spark, 2000):
         land(shop, "export_tsv", 500)
 
-    ids, (*pages, last) = zip(*shop.table("landed_files", "file_id", "body"), strict=True)
-    assert list(ids) == list(range(1, len(ids) + 1)) and last == small
+    ids, (*pages, empty, last) = zip(*shop.table("landed_files", "file_id", "body"), strict=True)
+    assert list(ids) == list(range(1, len(ids) + 1)) and (empty, last) == ("", small)
     assert max(len(page.encode()) for page in pages) < 600
     files = {}
     for header, *rows in (csv.reader(io.StringIO(page, newline=""), delimiter="\t") for page in pages):
