@@ -87,6 +87,14 @@ def courier_update_followup(spark: SparkSession, data: Data, as_of: datetime = D
     return outcomes.drop("details", "call_ids", "deciding_ids")
 
 
+def courier_outbox_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Follow up on courier labels and create new ones, and return the numbered requests that are then open."""
+    warehouse = trial_warehouse(spark, data)
+    jobs.follow_up_courier_updates(warehouse, as_of)
+    jobs.create_courier_labels(warehouse, as_of)
+    return warehouse.read("open_requests").select("order_id", "endpoint", "attempt", "not_before")
+
+
 def courier_cycle_run(spark: SparkSession, data: Data, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Import new orders, label everything shippable with the courier, and return each order's outcome."""
     return courier_cycle(trial_warehouse(spark, data), as_of).report
