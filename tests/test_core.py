@@ -12,7 +12,7 @@ from stallkeeper.operators.core.keyed import first_per_key
 from stallkeeper.operators.core.sequences import Following, Position, Previous, RunningSum, scan, with_serial_ids
 from stallkeeper.operators.core.slices import SLICE, slice_groups
 from tests.shop import values
-from tests.tuning import session_setting
+from tests.tuning import session_setting, shuffled_rows
 
 
 def skewed(spark, count):
@@ -111,6 +111,35 @@ def test_a_search_for_recent_keys_and_an_old_one_skips_the_files_between(spark,
     assert file_scan.metrics().apply("numOutputRows").value() <= 20_000
 
 
+@pytest.mark.parametrize("key", ["id", "concat(400000000 + id, '-A')"])
+def test_the_ranges_of_many_keys_are_found_without_shuffling_the_keys(spark, key):
+    stored = spark.range(0, 1_000_000, 1, 4).selectExpr("id AS number", f"{key} AS key")
+    wanted = spark.range(900_000, 1_000_000, 5, 4).selectExpr(f"{key} AS key")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"), shuffled_rows(spark) as shuffled:
+        found = having_key_in(stored, wanted, "key")
+    assert 0 < sum(shuffled) <= 200
+    assert values(found, "number") == list(range(900_000, 1_000_000, 5))
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "nullif(id - 1000, 0)",
+        "timestamp_seconds(id * 3600)",
+        "concat(repeat('same ', 5), id)",
+        "elt(int(id % 4) + 1, '', null, concat('顧客', id), concat(id, '😀'))",
+        "string(null)",
+    ],
+)
+def test_the_ranges_of_odd_and_repeated_keys_lose_no_row(spark, key):
+    stored = spark.range(20_000).selectExpr("id", f"{key} AS key")
+    wanted = spark.range(0, 2000, 25).union(spark.range(0, 2000, 50)).selectExpr(f"{key} AS key")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10000"):
+        assert fits_broadcast(wanted) and not fits_broadcast(stored)
+        found = having_key_in(stored, wanted, "key")
+    assert values(found, "id") == values(stored.join(wanted, "key", "left_semi"), "id")
+
+
 def test_the_first_row_per_key_is_picked_before_the_shuffle(spark, capsys):
     first_per_key(skewed(spark, 100), "key", "id").explain()
     assert "Partial" in capsys.readouterr().out.partition("Exchange")[2]

@@ -1,6 +1,6 @@
 """Making a few rows take the plans that are meant for many, and looking at those plans."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -44,6 +44,32 @@ def rows_scanned(rows: DataFrame, folder: str = "") -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
 
 
+@contextmanager
+def shuffled_rows(spark) -> Iterator[list[int]]:
+    """How many rows each shuffle moves, of everything that is fetched inside the block."""
+    counts, frame = [], type(spark.range(0))
+
+    def record_shuffles(step) -> None:
+        if step.metrics().contains("shuffleRecordsWritten"):
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        for index in range(step.children().size()):
+            record_shuffles(step.children().apply(index))
+
+    def recording(fetch: Callable) -> Callable:
+        def fetch_and_record(rows: DataFrame):
+            fetched = fetch(rows)
+            record_shuffles(rows._jdf.queryExecution().executedPlan())
+            return fetched
+
+        return fetch_and_record
+
+    with (
+        mock.patch.multiple(frame, collect=recording(frame.collect), toArrow=recording(frame.toArrow)),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        yield counts
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The physical plan of everything that is written inside the block."""
