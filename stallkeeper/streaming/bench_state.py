stream_fulfillment_sessions: make fewer state round trips per order

Symptom: The packing stream spent most of its CPU in Python, in its two keyed-state stages.
Evidence: Each order cost seven round trips to the state store and two Arrow batches. For 73,376 orders the stages took 55 s and 61 s of task time, with 1 s of JVM CPU each.
Fix: The orders of a block of ids share 64 state keys, still bounded by the block, and an order within one block no longer writes to the map. That leaves three round trips per order. The state's layout changes, so an existing checkpoint cannot be resumed.
Effect: at 1 GB of input CPU 1960 -> 1541 s, shuffle 0.29 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 10284 -> 6055 s, shuffle 1.75 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 54 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2417 -> 1548 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -2,10 +2,14 @@
 
 The first keeps an order's requests in blocks of ids, and sums up what each block does to a session. The second
 keeps these summaries in a map and chains them. A late request changes one block, and no other is replayed.
+
+Each key, and each read or write of its state, is a round trip between Python and the JVM that costs far more
+than the rules do. So the orders of a block share a few keys, and an order within one block never touches the map.
 """
 
 import json
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
@@ -25,46 +29,59 @@ SESSION_SCHEMA = "order_id string, events bigint, sessions bigint, finalized big
 
 
 class BlockSummaries(StatefulProcessor):
-    """Keyed by order and block. A request that comes again counts once."""
+    """Keyed by block and a shard of its orders, whose `steps` come as JSON. A request that comes again counts once."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._steps = handle.getValueState("steps", _STEPS)
+        self._steps = handle.getValueState("steps", "by_order string")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timers: TimerValues) -> Iterator[Row]:
-        (known,), arrived = self._steps.get() or ([],), list(rows)
-        new = (tuple(step.values()) for row in arrived for step in row.steps)
-        by_id = {step[0]: step for step in (*new, *map(tuple, known))}
-        if len(by_id) > len(known):
-            in_order, required = [by_id[event_id] for event_id in sorted(by_id)], max(row.required for row in arrived)
-            self._steps.update((in_order,))
-            summary = summarize((*step[1:], required) for step in in_order)
-            yield Row(order_id=key[0], block=key[1], events=len(in_order), summary=json.dumps(summary))
+        arrivals = defaultdict(list)
+        for row in rows:
+            arrivals[row.order_id].append(row)
+
+        (stored,) = self._steps.get() or ("{}",)
+        by_order = json.loads(stored)
+        for order_id, arrived in arrivals.items():
+            known = by_order.get(order_id, [])
+            new = (list(step.values()) for row in arrived for step in json.loads(row.steps))
+            by_id = {step[0]: step for step in (*new, *known)}
+            if len(by_id) > len(known):
+                in_order = by_order[order_id] = [by_id[event_id] for event_id in sorted(by_id)]
+                required = max(row.required for row in arrived)
+                summary = summarize((*step[1:], required) for step in in_order)
+                yield Row(order_id=order_id, block=key[0], events=len(in_order), summary=json.dumps(summary))
+        self._steps.update((json.dumps(by_order),))
 
 
 class OrderSessions(StatefulProcessor):
-    """Keyed by order. It remembers how things stood before the last block, so requests in order read no earlier one."""
+    """Keyed by order. Its last block is kept apart, with how things stood before it.
+
+    So requests in order read no earlier block, and only the earlier ones are in the map.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._summaries = handle.getMapState("summaries", "block bigint", "events bigint, summary string")
-        self._before_last = handle.getValueState(
-            "before_last", "block bigint, events bigint, finalized bigint, missing array<int>"
+        self._earlier = handle.getMapState("summaries", "block bigint", "events bigint, summary string")
+        self._last = handle.getValueState(
+            "last", "block bigint, size bigint, summary string, events bigint, finalized bigint, missing array<int>"
         )
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timers: TimerValues) -> Iterator[Row]:
-        changed = {row.block: (row.events, row.summary) for row in rows}
-        for block, entry in changed.items():
-            self._summaries.updateValue((block,), entry)
+        entries = {row.block: (row.events, row.summary) for row in rows}
+        last_block, size, summary, events, finalized, missing = self._last.get() or (min(entries), 0, None, 0, 0, None)
+        entries.setdefault(last_block, (size, summary))
+        blocks = sorted(entries)
+        for block in blocks[:-1]:
+            self._earlier.updateValue((block,), entries[block])
 
-        last_block, events, finalized, missing = self._before_last.get() or (min(changed), 0, 0, None)
-        blocks = sorted({last_block, *changed})
         if blocks[0] < last_block:
-            blocks, events, finalized, missing = sorted(block for (block,) in self._summaries.keys()), 0, 0, None
+            blocks = [*sorted(block for (block,) in self._earlier.keys()), blocks[-1]]
+            events, finalized, missing = 0, 0, None
         for block in blocks:
+            size, summary = entries.get(block) or self._earlier.getValue((block,))
             if block == blocks[-1]:
-                self._before_last.update((block, events, finalized, missing))
-            count, summary = changed.get(block) or self._summaries.getValue((block,))
+                self._last.update((block, size, summary, events, finalized, missing))
             missing, ended = after_slice(json.loads(summary), missing)
-            events, finalized = events + count, finalized + ended
+            events, finalized = events + size, finalized + ended
 
         is_open = missing is not None
         counts = {"events": events, "sessions": finalized + is_open, "finalized": finalized}

@@ -12,8 +12,9 @@ from stallkeeper.sources.warehouse import Run, Warehouse
 from stallkeeper.streaming import bench_state
 from stallkeeper.streaming.runner import Feed, Pace, keep_in_state
 
-# This bounds an entry of the state. It must not change while a stream's checkpoint is in use.
-_IDS_PER_BLOCK = 2**15
+# A block bounds an entry of the state, and its shards spread it over tasks. Neither number may change while a
+# stream's checkpoint is in use.
+_IDS_PER_BLOCK, _SHARDS_PER_BLOCK = 2**15, 64
 
 
 def stream_packing_sessions(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -29,7 +30,10 @@ def stream_packing_sessions(warehouse: Warehouse, pace: Pace = Pace()) -> Stream
         return sessions.request_blocks(events.where(F.col("order_id").isNotNull()), requirements, _IDS_PER_BLOCK)
 
     def follow(arriving: DataFrame) -> DataFrame:
-        summaries = arriving.groupBy("order_id", "block").transformWithState(
+        shard = F.pmod(F.xxhash64("order_id"), F.lit(_SHARDS_PER_BLOCK))
+        # Python reads one JSON text much faster than Spark converts a list of structs for it.
+        sharded = arriving.withColumns({"shard": shard, "steps": F.to_json("steps", {"ignoreNullFields": "false"})})
+        summaries = sharded.groupBy("block", "shard").transformWithState(
             bench_state.BlockSummaries(), bench_state.SUMMARY_SCHEMA, "append", "none"
         )
         return summaries.groupBy("order_id").transformWithState(

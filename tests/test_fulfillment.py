@@ -129,6 +129,19 @@ def test_the_stream_follows_sessions_through_restarts_and_late_requests(bench, m
         assert bench.table("packing_sessions") == summarize(replay_one_by_one(arrived.values()))
 
 
+def test_the_orders_of_a_block_share_state_entries_and_keep_their_own_sessions(bench, monkeypatch):
+    monkeypatch.setattr("stallkeeper.streaming.fulfillment._SHARDS_PER_BLOCK", 1, raising=False)
+    events = random_events(200)
+    nameless = {"event_id": 1, "order_id": "", "event_type": None, "barcode": None, "label_ok": None}
+    for batch in (events[1::2] * 2, [nameless, *events[::2], *events[:50]]):
+        bench.add("scan_events", *batch)
+        query = stream_packing_sessions(bench.warehouse)
+        query.awaitTermination()
+    expected = [("", 1, 0, 0, False, None), *summarize(replay_one_by_one(events))]
+    assert bench.table("packing_sessions") == expected
+    assert [step.numRowsTotal for step in query.lastProgress.stateOperators] == [len(expected), 1]
+
+
 STEPS = st.tuples(st.sampled_from(["start", "scan", "scan", "finalize", None]), st.integers(0, 2), st.booleans())
 
 
