op1_benchmark_contamination: shuffle each phrase candidate once

Symptom: The phrase search shuffled 243 MB for 0.10 GB of documents.
Evidence: Each candidate was expanded to a row per term and each posting to a row per position of slop before the join, and the joined rows were shuffled again. The two intersections made 229 of the 243 MB.
Fix: Candidates and postings meet once, by document and section of 64 positions, and the terms are compared after that join. The index and its rarest-first order are unchanged; the phrases are broadcast only if they fit the threshold.
Effect: at 0.6 GB of input CPU 833 -> 774 s, shuffle 1.18 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.97 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 203 -> 136 MB; at 6 GB of input CPU 5418 -> 4497 s, shuffle 14.04 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 29.72 GB, longest task 50 -> 54 s, peak JVM execution memory of a task 940 -> 210 MB; with hot keys, at 0.6 GB of input CPU 615 -> 522 s, shuffle 0.84 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.84 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 135 MB.

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallkeeper.functions.columns import ColumnOrName
+from stallkeeper.functions.columns import ColumnOrName, evaluate_once
 from stallkeeper.llm.document_filter import split_by_documents
 from stallkeeper.llm.documents import document_key, store_compressed, whole_text
 from stallkeeper.operators.core.joins import lookup_join
@@ -19,7 +19,10 @@ _SEPARATORS = "".join(character for character in map(chr, range(128)) if not cha
 # After this many of its rarest terms, hardly a candidate of a phrase is left that is not a match.
 _SELECTIVE_TERMS = 3
 
-_POSTING, _MATCH = ["doc", "position", "term"], ["phrase_id", "doc", "start"]
+# Candidates meet the postings in sections of so many positions, so that no row or task holds a whole long document.
+_SECTION_LENGTH = 64
+
+_SECTION, _MATCH = ["doc", "section"], ["phrase_id", "doc", "start"]
 
 
 def terms_of(text: ColumnOrName) -> Column:
@@ -81,9 +84,8 @@ class PositionalIndex:
         return lookup_join(self.postings.select("*", _term_hash()), wanted, "term_hash", "left_semi")
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
-        """Each term of each phrase of some `length`, with its `offset` there and its `rank` by corpus frequency."""
-        numbered = F.posexplode("terms").alias("offset", "term")
-        terms = phrases.select("phrase_id", F.size("terms").alias("length"), numbered)
+        """Each term of each phrase, with its `offset` there and its `rank` by corpus frequency."""
+        terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
         frequencies = materialize(self._lists_of(terms).groupBy("term_hash").agg(F.count("*").alias("frequency")))
         rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
         counted = lookup_join(terms.select("*", _term_hash()), frequencies, "term_hash", "left")
@@ -91,25 +93,47 @@ class PositionalIndex:
 
     def _intersect(self, candidates: DataFrame, steps: DataFrame, slop: int) -> DataFrame:
         """Once each, the candidates for which the index has every posting that `steps` expect."""
-        expected, lists = self._expected_and_found(candidates, steps)
-        unmet = expected.join(_smeared(lists, slop), _POSTING, "left_anti")
-        return candidates.join(unmet, _MATCH, "left_anti").distinct()
+        compared = self._expected_and_found(candidates, steps, slop)
+        return compared.where(F.col("expected").isNull() | _all_found(slop)).select(_MATCH).distinct()
 
     def _locate(self, candidates: DataFrame, steps: DataFrame, slop: int) -> DataFrame:
-        """Like `_intersect`, with the words that match. A repeated row repeats its postings, so offsets count once."""
-        expected, lists = self._expected_and_found(candidates, steps)
-        met = expected.join(_smeared(lists.withColumn("found_at", F.col("position")), slop), _POSTING)
-        matches = met.groupBy(*_MATCH, "length").agg(
-            F.collect_set("found_at").alias("positions"),
-            F.size(F.collect_set("offset")).alias("near"),
-            F.size(F.collect_set(F.when(F.col("found_at") == F.col("position"), F.col("offset")))).alias("exact"),
-        )
-        whole = matches.where(F.col("near") == F.col("length"))
-        return whole.select(*_MATCH, "positions", (F.col("exact") == F.col("length")).alias("is_exact"))
-
-    def _expected_and_found(self, candidates: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
-        expected = lookup_join(candidates, steps, "phrase_id").withColumn("position", F.col("start") + F.col("offset"))
-        return expected, split_by_documents(self._lists_of(steps), "doc", candidates)[0]
+        """Like `_intersect` for distinct candidates, with the words that match."""
+        matches = self._expected_and_found(candidates, steps, slop).where(_all_found(slop))
+        words = F.filter("found", lambda posting: F.exists("expected", lambda step: _meets(posting, step, slop)))
+        return matches.select(*_MATCH, words["position"].alias("positions"), _all_found(0).alias("is_exact"))
+
+    def _expected_and_found(self, candidates: DataFrame, steps: DataFrame, slop: int) -> DataFrame:
+        """Each candidate with the steps `expected` of it and the postings `found` within its reach.
+
+        A candidate is shuffled once, not once per term. A posting goes to each section from which a candidate
+        can reach it, which for most is only their own. A repeated row repeats its postings; they count once.
+        """
+        reach = (steps.agg(F.max("offset")).first()[0] or 0) + slop
+        expected = steps.groupBy("phrase_id").agg(F.collect_list(F.struct("offset", "term")).alias("expected"))
+        asked = lookup_join(candidates, materialize(expected), "phrase_id", "left")
+
+        start, position = F.col("start"), F.col("position")
+        lists, _ = split_by_documents(self._lists_of(steps), "doc", candidates)
+        reached_from = F.sequence(_section_of(F.greatest(position - reach, F.lit(0))), _section_of(position + slop))
+        # Grouping before the shuffle would have each task sort all the postings that it scans.
+        dealt = lists.select("doc", F.explode(reached_from).alias("section"), "position", "term").repartition(*_SECTION)
+        sections = dealt.groupBy(_SECTION).agg(F.collect_set(F.struct("position", "term")).alias("postings"))
+
+        met = asked.withColumn("section", _section_of(start)).join(sections, _SECTION, "left")
+        found = F.filter("postings", lambda posting: posting["position"].between(start - slop, start + reach))
+        return evaluate_once(met, "found", found)
+
+
+def _section_of(position: Column) -> Column:
+    return F.floor(position / _SECTION_LENGTH)
+
+
+def _meets(posting: Column, step: Column, slop: int) -> Column:
+    return (F.abs(posting["position"] - F.col("start") - step["offset"]) <= slop) & (posting["term"] == step["term"])
+
+
+def _all_found(slop: int) -> Column:
+    return F.forall("expected", lambda step: F.exists("found", lambda posting: _meets(posting, step, slop)))
 
 
 def _term_hash() -> Column:

@@ -14,6 +14,7 @@ from stallkeeper.queries import sql_of
 from tests.duck import assert_same_rows
 from tests.llm.corpus import by_id, documents, frame, prose
 from tests.shop import values
+from tests.tuning import session_setting, shuffled_rows
 
 ITEMS = "item_id long, text string"
 
@@ -105,6 +106,24 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path, s
     ]
 
 
+def test_matches_at_every_place_of_odd_rows_are_shuffled_once_and_not_per_term(spark, tmp_path):
+    phrase = [f"w{number}" for number in range(13)]
+    rows = [(place or None, " ".join(["hay"] * place + phrase)) for place in range(140)]
+    docs = frame(spark, "doc_id long, text string", [*rows, rows[0], rows[60], (None, None), (200, "")])
+    index = PositionalIndex.build(docs, str(tmp_path / "index"))
+    found = index.search(frame(spark, "phrase_id int, terms array<string>", [(1, phrase), (2, ["w0", None])]), slop=1)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), shuffled_rows(spark) as counts:
+        matches = found.collect()
+
+    assert len(matches) == 3 * len(rows) - 1
+    assert {(row.doc.doc_id or 0, row.start, row.is_exact, *sorted(row.positions)) for row in matches} == {
+        (place, start, start == place, *range(place, place + 13))
+        for place in range(140)
+        for start in range(max(place - 1, 0), place + 2)
+    }
+    assert sum(counts) < 2 * 13 * len(rows)
+
+
 def assert_report_equals_its_sql(spark, folder, pattern=""):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
